@@ -1,0 +1,26 @@
+"""Money arithmetic in whole cents.
+
+Amounts have two decimals, which doubles can't hold exactly, so their sums vary with the order of the rows.
+Whole cents add up exactly (to 2^53, and as well as any double beyond), so a retried task, a different
+batch boundary or a difference of running totals gives the very same figure.
+"""
+
+
+def cents(amount: str) -> str:
+    """An amount as a whole number of cents."""
+    return f"rint({amount} * 100)"
+
+
+def money(total_cents: str) -> str:
+    """A total of cents as an amount, 0 when there was nothing to add up."""
+    return f"coalesce({total_cents}, 0) / 100"
+
+
+def mean_money(total_cents: str, count: str) -> str:
+    """The mean amount behind a total and a count, 0 when the count is 0 or missing."""
+    return f"coalesce(try_divide({total_cents} / 100, {count}), 0)"
+
+
+def total_where(condition: str, column: str = "cents") -> str:
+    """The sum of a column over the rows that meet a condition."""
+    return f"sum(if({condition}, {column}, NULL))"

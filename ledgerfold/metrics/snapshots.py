@@ -1,0 +1,177 @@
+"""The customer, account and loan metrics, for one date or many in a single pass over the ledger."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from ledgerfold.functions.dates import BIRTH_PIVOT, age_years, birth_date, utc_day
+from ledgerfold.functions.money import mean_money, money
+from ledgerfold.metrics.activity import (
+    ACTIVITY_FEATURES,
+    FLOW_SUMS,
+    WINDOW_DAYS,
+    WINDOW_TOTALS,
+    account_days,
+    window_ledger,
+)
+from ledgerfold.metrics.holders import account_holders, to_holders
+from ledgerfold.operators.relational import aggregate, stack
+from ledgerfold.operators.snapshots import on_dates, totals_on_dates, trailing
+from ledgerfold.session import materialize
+from ledgerfold.sources.bank import Bank
+from ledgerfold.sources.layouts import IS_ACTIVE_LOAN
+
+METRIC_TABLES = ("customer_metrics", "account_metrics", "loan_metrics")
+
+# An instalment falls due every 30 days.
+DAYS_PER_INSTALMENT = 30
+
+_ACCOUNT_FEATURES = (
+    "datediff(feature_date, opened_date) AS account_tenure_days",
+    *ACTIVITY_FEATURES,
+    f"{money('order_cents')} AS account_standing_order_amount_sum",
+)
+
+# Counts and amounts are 0 where there is nothing to add up; an unknown age, tenure or recency stays null.
+_CUSTOMER_FEATURES = (
+    f"{age_years('born', 'feature_date')} AS customer_age_years",
+    "datediff(feature_date, opened_date) AS customer_tenure_days",
+    "accounts AS customer_num_accounts",
+    "owned AS customer_num_owner_accounts",
+    "entrusted AS customer_num_disponent_accounts",
+    "int(cards > 0) AS customer_has_card_flag",
+    "cards AS customer_num_cards",
+    "datediff(feature_date, issue_date) AS customer_card_recency_days",
+    f"{mean_money('balance_cents', 'balance_days')} AS customer_avg_account_balance_30d",
+    "coalesce(max_balance, 0) AS customer_max_account_balance_30d",
+    "coalesce(txn_count, 0) AS customer_total_txn_count_30d",
+    f"{money('amount_cents')} AS customer_total_txn_amount_30d",
+    f"{mean_money('amount_cents', 'amount_count')} AS customer_avg_txn_amount_30d",
+    f"{money('credit_cents')} AS customer_credit_txn_amount_30d",
+    f"{money('debit_cents')} AS customer_debit_txn_amount_30d",
+    f"{money('zeroifnull(credit_cents) - zeroifnull(debit_cents)')} AS customer_net_cashflow_30d",
+    f"{money('salary_cents')} AS customer_salary_inflow_30d",
+    "coalesce(loan_count, 0) AS customer_loan_count_active",
+    f"{money('loan_cents')} AS customer_total_loan_amount_active",
+    f"{money('order_cents')} AS customer_standing_order_amount_monthly",
+)
+
+# least() skips nulls, so without its guard a loan of unknown age would look fully paid.
+_LOAN_FEATURES = (
+    "datediff(feature_date, start_date) AS loan_age_days",
+    "amount AS loan_amount",
+    "duration AS loan_duration_months",
+    "payments AS loan_monthly_payment_amount",
+    f"""CASE WHEN duration = 0 THEN 0
+             WHEN start_date IS NOT NULL
+             THEN least(datediff(feature_date, start_date) / {DAYS_PER_INSTALMENT}, duration) / duration
+        END AS loan_paid_installment_ratio""",
+)
+
+
+@dataclass(frozen=True)
+class Snapshots:
+    """The metric tables of a bank on some dates: one row per entity and ``feature_date``.
+
+    With ``hide_later``, a date doesn't see the accounts, cards and loans that came after it, as a backfill
+    needs; those of unknown date are always seen. ``birth_pivot`` and ``raised_birth_months`` say how birth
+    numbers are read, and ``active_loans`` which loans count towards a customer's debt.
+    """
+
+    bank: Bank
+    dates: Sequence[date]
+    hide_later: bool = False
+    birth_pivot: int = BIRTH_PIVOT
+    raised_birth_months: bool = False
+    active_loans: str = IS_ACTIVE_LOAN
+    stored_totals: DataFrame | None = None
+
+    def tables(self, names: Sequence[str] = METRIC_TABLES) -> dict[str, DataFrame]:
+        """Several tables by name. Account totals that two of them share are computed here, once."""
+        source = self
+        if {"customer_metrics", "account_metrics"} <= set(names):
+            source = replace(self, stored_totals=materialize(self._account_totals(with_loans=True)))
+        return {name: source.table(name) for name in names}
+
+    def table(self, name: str) -> DataFrame:
+        builders = dict(zip(METRIC_TABLES, (self.customers, self.accounts, self.loans)))
+        if name not in builders:
+            raise ValueError(f"Unknown metric table {name!r}; choose from {', '.join(METRIC_TABLES)}")
+        return builders[name]()
+
+    def loans(self) -> DataFrame:
+        """Each loan's age and terms, and the share of its instalments that time has made due."""
+        loans = on_dates(self._seen_from(self.bank.loans, "start_date"), self.dates)
+        return loans.selectExpr("loan_id", "feature_date", *_LOAN_FEATURES)
+
+    def accounts(self) -> DataFrame:
+        """Each account's tenure, 30-day turnover, mean closing balance and standing orders."""
+        totals = self._account_totals(with_loans=False).where("listed")
+        return totals.selectExpr("account_id", "feature_date", *_ACCOUNT_FEATURES)
+
+    def customers(self) -> DataFrame:
+        """Each client's age, accounts and cards, and the activity, loans and orders of those accounts.
+
+        Only account totals cross the bridge to the holders, never single transactions. The mean balance
+        pools the closing balances of all the client's account-days; it isn't a mean of account means.
+        """
+        holders = account_holders(self.bank.rights)
+        facts = stack(
+            on_dates(stack(self._client_profiles(holders), self._client_cards()), self.dates),
+            to_holders(self._account_totals(with_loans=True), holders),
+        )
+        summed = ("balance_cents", "balance_days", "loan_count", "loan_cents", "order_cents")
+        greatest = ("born", "accounts", "owned", "entrusted", "issue_date", "max_balance")
+        totals = aggregate(
+            facts,
+            ["client_id", "feature_date"],
+            *FLOW_SUMS,
+            *(f"sum({column}) AS {column}" for column in summed),
+            *(f"max({column}) AS {column}" for column in greatest),
+            "min(opened_date) AS opened_date",
+            "count(card_id) AS cards",
+        )
+        return totals.where("accounts IS NOT NULL").selectExpr("client_id", "feature_date", *_CUSTOMER_FEATURES)
+
+    def _seen_from(self, facts: DataFrame, day: str) -> DataFrame:
+        return facts.selectExpr("*", f"{day} AS valid_from") if self.hide_later else facts
+
+    def _account_totals(self, with_loans: bool) -> DataFrame:
+        """Totals per date for every account id that occurs; ``listed`` marks those of the account table."""
+        if self.stored_totals is not None:
+            return self.stored_totals
+        bank = self.bank
+        facts = [
+            trailing(account_days(window_ledger(bank, self.dates)), "trans_date", WINDOW_DAYS),
+            self._seen_from(bank.accounts.selectExpr("account_id", "opened_date", "true AS listed"), "opened_date"),
+            aggregate(bank.orders, ["account_id"], "sum(cents) AS order_cents"),
+        ]
+        totals = ["max(listed) AS listed", "min(opened_date) AS opened_date", "sum(order_cents) AS order_cents"]
+        if with_loans:
+            active = bank.loans.where(self.active_loans)
+            per_day = aggregate(active, ["account_id", "start_date"], "count(*) AS loans", "sum(cents) AS lent")
+            facts.append(self._seen_from(per_day, "start_date"))
+            totals += ["sum(loans) AS loan_count", "sum(lent) AS loan_cents"]
+        return totals_on_dates(facts, "account_id", self.dates, *WINDOW_TOTALS, *totals)
+
+    def _client_profiles(self, holders: DataFrame) -> DataFrame:
+        """What doesn't change with the date: one row per client with birth date and account counts."""
+        born = birth_date("birth_number", self.birth_pivot, self.raised_birth_months)
+        clients = self.bank.clients.selectExpr("client_id", f"{born} AS born", "true AS is_client")
+        profiles = aggregate(
+            stack(clients, holders),
+            ["client_id"],
+            "max(is_client) AS is_client",
+            "max(born) AS born",
+            "count(account_id) AS accounts",
+            "count_if(is_owner) AS owned",
+            "count_if(is_disponent) AS entrusted",
+        )
+        return profiles.where("is_client")
+
+    def _client_cards(self) -> DataFrame:
+        cards = self.bank.cards.selectExpr("disp_id", "card_id", f"{utc_day('issued')} AS issue_date")
+        held = cards.join(self.bank.rights.select("disp_id", "client_id"), "disp_id")
+        return self._seen_from(held, "issue_date")

@@ -1,0 +1,333 @@
+"""Plans for the further account, client and loan features."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerfold.analytics import balances, clients, credit, payments, reach
+from ledgerfold.plans.common import (
+    ACCOUNTS_SQL,
+    AS_OF,
+    CLOSING_ENTRIES_SQL,
+    CREDITS_SQL,
+    DEBITS_SQL,
+    DISTINCT_LEDGER_SQL,
+    HISTORY_START,
+    HOLDERS_SQL,
+    LEDGER_SQL,
+    LOANS_SQL,
+    REPORT_YEAR,
+    SALARIES_SQL,
+    sql_dates,
+    sql_field,
+    sql_total,
+)
+from ledgerfold.schedule import every_day
+from ledgerfold.session import scratch_folder
+from ledgerfold.sources.bank import Bank
+from ledgerfold.sources.stored import StoredTable, by_month
+
+
+def _sql_client_entries(days: str = "30", clients: str = "bank_client") -> str:
+    """Every client, joined to the transactions of their accounts in the window before the as-of date."""
+    return f"""
+{clients} c LEFT JOIN (SELECT * FROM ({HOLDERS_SQL}) JOIN ({LEDGER_SQL}) USING (account_id)) t
+ON t.client_id = c.client_id AND DATE '{AS_OF}' - trans_date BETWEEN 0 AND {days}"""
+
+
+def daily_closing_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's last transaction and closing balance for every day of its history."""
+    return balances.closing_balances(Bank.in_folder(spark, data_dir))
+
+
+CLOSING_BALANCES_SQL = f"""
+SELECT account_id, trans_date, trans_id AS closing_trans_id, balance AS closing_balance, txn_count
+FROM ({CLOSING_ENTRIES_SQL})
+JOIN (SELECT account_id, trans_date, count(DISTINCT trans_id) AS txn_count FROM ({LEDGER_SQL}) GROUP BY ALL)
+USING (account_id, trans_date)"""
+
+
+def calendar_average_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's balance averaged over all 31 calendar days of the window."""
+    return balances.carried_balances(Bank.in_folder(spark, data_dir), AS_OF)
+
+
+CARRIED_BALANCES_SQL = f"""
+WITH daily AS (
+    SELECT account_id, balance FROM ({LEDGER_SQL}), range(31) days(back)
+    WHERE balance IS NOT NULL AND trans_date <= DATE '{AS_OF}' - back::INT
+    QUALIFY row_number() OVER (PARTITION BY account_id, back ORDER BY trans_date DESC, trans_id DESC) = 1
+)
+SELECT account_id, count(balance)::INT AS known_days, (count(*) FILTER (balance < 0))::INT AS overdrawn_days,
+       avg(balance) AS avg_balance, min(balance) AS min_balance
+FROM bank_account LEFT JOIN daily USING (account_id) GROUP BY ALL"""
+
+
+def monthly_account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A gapless monthly series per account with turnover and opening and closing balances."""
+    return balances.monthly_statements(Bank.in_folder(spark, data_dir))
+
+
+MONTHLY_STATEMENTS_SQL = f"""
+WITH entries AS (SELECT *, date_trunc('month', trans_date)::DATE AS booked FROM ({DISTINCT_LEDGER_SQL})),
+months AS (
+    SELECT account_id, unnest(generate_series(min(booked), max(booked), INTERVAL 1 MONTH))::DATE AS month
+    FROM entries GROUP BY account_id
+)
+SELECT account_id, month, count(*) FILTER (booked = month) AS txn_count,
+       {sql_total("booked = month AND type = 'CREDIT'")} AS credit_amount,
+       {sql_total("booked = month AND type = 'DEBIT'")} AS debit_amount,
+       last(balance ORDER BY trans_date, trans_id) FILTER (balance IS NOT NULL AND booked < month) AS opening_balance,
+       last(balance ORDER BY trans_date, trans_id) FILTER (balance IS NOT NULL AND booked <= month) AS closing_balance
+FROM months JOIN entries USING (account_id) GROUP BY account_id, month"""
+
+
+def overdraft_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which an account closed its days overdrawn."""
+    return balances.overdrafts(Bank.in_folder(spark, data_dir))
+
+
+OVERDRAFTS_SQL = f"""
+WITH days AS (
+    SELECT account_id, trans_date, arg_max(balance, trans_id) AS balance
+    FROM ({LEDGER_SQL}) WHERE balance IS NOT NULL GROUP BY ALL
+), starts AS (
+    SELECT account_id, trans_date AS start_date FROM days
+    QUALIFY balance < 0 AND lag(balance, 1, 0) OVER (PARTITION BY account_id ORDER BY trans_date) >= 0
+), spells AS (
+    SELECT account_id, start_date, min(trans_date) FILTER (trans_date > start_date AND balance >= 0) AS end_date
+    FROM starts JOIN days USING (account_id) GROUP BY ALL
+)
+SELECT account_id, start_date, end_date, (end_date - start_date)::INT AS length_days, min(balance) AS lowest_balance
+FROM spells JOIN days USING (account_id)
+WHERE trans_date >= start_date AND (end_date IS NULL OR trans_date < end_date) GROUP BY ALL"""
+
+
+def client_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's birth date and age, also for birth numbers with a raised month."""
+    return clients.birth_dates(Bank.in_folder(spark, data_dir), AS_OF)
+
+
+BIRTH_DATES_SQL = f"""
+WITH parts AS (
+    SELECT client_id, birth_number[:2]::INT AS yy, birth_number[3:4]::INT AS mm, birth_number[5:6]::INT AS dd
+    FROM bank_client WHERE regexp_matches(birth_number, '^[0-9]{{6}}')
+), births AS (
+    SELECT client_id, mm > 50 AS month_raised,
+           try_cast(concat_ws('-', yy + if(yy >= 54, 1900, 2000), mm - if(mm > 50, 50, 0), dd) AS DATE) AS birth_date
+    FROM parts WHERE birth_date IS NOT NULL
+)
+SELECT client_id, birth_date, month_raised, floor((DATE '{AS_OF}' - birth_date) / 365.25)::BIGINT AS age_years
+FROM bank_client LEFT JOIN births USING (client_id)"""
+
+
+def client_district_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client with typed figures of the home district."""
+    return clients.district_features(Bank.in_folder(spark, data_dir))
+
+
+DISTRICT_FEATURES_SQL = f"""
+SELECT client_id, a2 AS district_name, a3 AS region, a4 AS inhabitants, a11 AS average_salary,
+       a13 - {sql_field("a12", "double")} AS unemployment_change, a16 - {sql_field("a15", "bigint")} AS crime_change,
+       1000 * a16::DOUBLE / nullif(a4, 0) AS crimes_per_1000
+FROM bank_client LEFT JOIN bank_district ON district_id = a1"""
+
+
+def multi_window_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's cash flow over the last 7, 30, 90 and 365 days."""
+    return clients.cashflow_windows(Bank.in_folder(spark, data_dir), AS_OF)
+
+
+CASHFLOW_WINDOWS_SQL = f"""
+SELECT c.client_id, window_days, count(trans_id) AS txn_count, count(DISTINCT trans_date) AS active_days,
+       {CREDITS_SQL} AS credit_amount, {DEBITS_SQL} AS debit_amount, {SALARIES_SQL} AS salary_inflow,
+       coalesce(avg(amount), 0) AS avg_amount
+FROM {_sql_client_entries("window_days", "(SELECT *, unnest([7, 30, 90, 365]) AS window_days FROM bank_client)")}
+GROUP BY ALL"""
+
+
+def client_spending_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's 30-day debits split by purpose."""
+    return clients.spending_mix(Bank.in_folder(spark, data_dir), AS_OF)
+
+
+SPENDING_MIX_SQL = f"""
+SELECT c.client_id, {DEBITS_SQL} AS debit_amount,
+       {sql_total("type = 'DEBIT' AND k_symbol = 'HOUSEHOLD'")} AS household_amount,
+       {sql_total("type = 'DEBIT' AND k_symbol = 'INSURANCE'")} AS insurance_amount,
+       {sql_total("type = 'DEBIT' AND k_symbol = 'LEASING'")} AS leasing_amount,
+       {sql_total("type = 'DEBIT' AND k_symbol = 'LOAN'")} AS loan_amount,
+       {sql_total("type = 'DEBIT' AND k_symbol = 'SHOPPING'")} AS shopping_amount,
+       round(debit_amount - household_amount - insurance_amount - leasing_amount - loan_amount - shopping_amount, 2)
+       AS other_amount
+FROM {_sql_client_entries()} GROUP BY c.client_id"""
+
+
+def district_peer_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's 30-day inflow ranked among the clients of the same district."""
+    return clients.peer_ranks(Bank.in_folder(spark, data_dir), AS_OF)
+
+
+PEER_RANKS_SQL = f"""
+SELECT *, rank() OVER (PARTITION BY district_id ORDER BY credit_amount DESC) AS district_rank,
+       cume_dist() OVER (PARTITION BY district_id ORDER BY credit_amount) AS peer_share,
+       median(credit_amount) OVER (PARTITION BY district_id) AS district_median
+FROM (SELECT c.client_id, district_id, {CREDITS_SQL} AS credit_amount FROM {_sql_client_entries()}
+      WHERE district_id IS NOT NULL GROUP BY ALL)"""
+
+
+def salary_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How steadily each account receives its salary."""
+    return payments.salary_patterns(Bank.in_folder(spark, data_dir), AS_OF)
+
+
+SALARY_PATTERNS_SQL = f"""
+WITH pay AS (SELECT * FROM ({DISTINCT_LEDGER_SQL}) WHERE k_symbol = 'SALARY' AND trans_date <= DATE '{AS_OF}'),
+gaps AS (
+    SELECT account_id, trans_date - lag(trans_date) OVER (PARTITION BY account_id ORDER BY trans_date) AS gap
+    FROM (SELECT DISTINCT account_id, trans_date FROM pay)
+), rhythm AS (
+    SELECT account_id, count(*) AS pay_days, median(gap)::DOUBLE AS median_gap_days, max(gap)::INT AS max_gap_days
+    FROM gaps GROUP BY ALL
+)
+SELECT account_id, pay_days, median_gap_days, max_gap_days, (DATE '{AS_OF}' - max(trans_date))::INT AS days_since_last,
+       count(DISTINCT partner_ref) AS payer_count, {sql_total()} / pay_days AS mean_pay
+FROM rhythm JOIN pay USING (account_id) GROUP BY 1, 2, 3, 4"""
+
+
+def missed_standing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months of the report year in which a standing order wasn't carried out."""
+    return payments.missed_orders(Bank.in_folder(spark, data_dir), REPORT_YEAR)
+
+
+MISSED_ORDERS_SQL = f"""
+WITH expected AS (
+    SELECT DISTINCT order_id, make_date({REPORT_YEAR}, m, 1) AS month, account_id, amount, partner_ref, m
+    FROM bank_order JOIN ({ACCOUNTS_SQL}) USING (account_id), range(1, 13) months(m)
+    WHERE partner_ref IS NOT NULL AND amount IS NOT NULL AND make_date({REPORT_YEAR}, m, 1) > opened_date
+), debits AS (SELECT *, date_trunc('month', trans_date)::DATE AS month FROM ({LEDGER_SQL}) WHERE type = 'DEBIT'),
+missed AS (
+    SELECT *, m - row_number() OVER (PARTITION BY order_id ORDER BY m) AS run
+    FROM expected ANTI JOIN debits USING (account_id, partner_ref, amount, month)
+)
+SELECT order_id, month, account_id, amount,
+       (row_number() OVER (PARTITION BY order_id, run ORDER BY m))::INT AS missed_in_a_row
+FROM missed"""
+
+
+def unusual_debits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The debits far above what the same account spent in the preceding ninety days."""
+    return payments.outlying_debits(Bank.in_folder(spark, data_dir))
+
+
+OUTLYING_DEBITS_SQL = f"""
+WITH debits AS (SELECT * FROM ({DISTINCT_LEDGER_SQL}) WHERE type = 'DEBIT' AND amount IS NOT NULL)
+SELECT d.trans_id, d.account_id, d.trans_date, d.amount, count(*) AS baseline_count,
+       avg(b.amount) AS baseline_mean, stddev_samp(b.amount) AS baseline_stddev,
+       (d.amount - baseline_mean) / baseline_stddev AS z_score
+FROM debits d JOIN debits b ON b.account_id = d.account_id AND d.trans_date - b.trans_date BETWEEN 1 AND 90
+GROUP BY 1, 2, 3, 4 HAVING baseline_count >= 10 AND baseline_stddev >= 1 AND z_score > 3"""
+
+
+def loan_origination_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loan's account as it was known just before the loan began, next to the loan's outcome."""
+    return credit.origination_features(Bank.in_folder(spark, data_dir))
+
+
+ORIGINATION_FEATURES_SQL = f"""
+WITH loans AS (SELECT * FROM ({LOANS_SQL}) WHERE start_date IS NOT NULL),
+activity AS (
+    SELECT loan_id, count(trans_id) AS txn_count, {CREDITS_SQL} AS credit_amount, {DEBITS_SQL} AS debit_amount,
+           min(balance) AS min_balance
+    FROM loans l LEFT JOIN ({DISTINCT_LEDGER_SQL}) t
+    ON t.account_id = l.account_id AND start_date - trans_date BETWEEN 1 AND 90 AND posted_at < start_date
+    GROUP BY ALL
+)
+SELECT loan_id, start_date, txn_count, credit_amount, debit_amount, min_balance,
+       (start_date - opened_date)::INT AS account_tenure_days,
+       (SELECT count(*) FROM loans e WHERE e.account_id = l.account_id AND e.start_date < l.start_date) AS earlier_loans,
+       CASE WHEN status IN ('A', 'B', 'C', 'D') THEN status IN ('B', 'D') END AS defaulted
+FROM loans l JOIN activity USING (loan_id) LEFT JOIN ({ACCOUNTS_SQL}) a ON a.account_id = l.account_id"""
+
+
+def debt_service_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each owner's monthly instalments and standing orders compared with their monthly income."""
+    return credit.debt_service(Bank.in_folder(spark, data_dir), AS_OF)
+
+
+DEBT_SERVICE_SQL = f"""
+WITH amounts AS (
+    SELECT account_id, 'income' AS kind, money FROM ({DISTINCT_LEDGER_SQL})
+    WHERE type = 'CREDIT' AND k_symbol IN ('SALARY', 'PENSION')
+      AND trans_date >= DATE '{AS_OF}' - INTERVAL 3 MONTHS AND trans_date < DATE '{AS_OF}'
+    UNION ALL SELECT account_id, 'loan', payments FROM bank_loan WHERE status IN ('A', 'C')
+    UNION ALL SELECT account_id, 'order', amount FROM (SELECT DISTINCT * FROM bank_order)
+)
+SELECT client_id, {sql_total("kind = 'income'")} / 3 AS monthly_income, {sql_total("kind = 'loan'")} AS loan_payments,
+       {sql_total("kind = 'order'")} AS standing_orders,
+       CASE WHEN monthly_income > 0 THEN (loan_payments + standing_orders) / monthly_income END AS debt_service_ratio
+FROM (SELECT DISTINCT client_id, account_id FROM bank_disp WHERE type = 'OWNER') LEFT JOIN amounts USING (account_id)
+GROUP BY client_id"""
+
+
+def loan_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The instalments due on each loan in the report year, compared with those paid."""
+    return credit.arrears(Bank.in_folder(spark, data_dir), REPORT_YEAR)
+
+
+ARREARS_SQL = f"""
+WITH counted AS (
+    SELECT loan_id, payments,
+           (SELECT count(*) FROM range(1, 13) months(m)
+            WHERE date_diff('month', start_date, make_date({REPORT_YEAR}, m, 1)) BETWEEN 1 AND duration) AS due_count,
+           (SELECT count(DISTINCT trans_id) FROM ({LEDGER_SQL}) t
+            WHERE t.account_id = l.account_id AND type = 'DEBIT' AND k_symbol = 'LOAN' AND t.amount = payments
+              AND year(trans_date) = {REPORT_YEAR} AND trans_date > start_date) AS paid_count
+    FROM ({LOANS_SQL}) l WHERE account_id IS NOT NULL AND start_date IS NOT NULL AND duration > 0 AND payments > 0
+)
+SELECT loan_id, due_count, paid_count, greatest(due_count - paid_count, 0) AS missed_count,
+       missed_count * payments AS arrears_amount
+FROM counted"""
+
+
+def loan_portfolio_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan volume, active exposure and default rate by region and start year, with subtotals."""
+    return credit.portfolio_rollup(Bank.in_folder(spark, data_dir))
+
+
+PORTFOLIO_SQL = f"""
+SELECT level, if(level LIKE 'region%', a3, NULL) AS region,
+       if(level LIKE '%year', year(start_date), NULL)::INT AS start_year, count(*) AS loan_count,
+       {sql_total(amount="amount")} AS total_amount, {sql_total("status IN ('A', 'C')", "amount")} AS active_amount,
+       avg((status IN ('B', 'D'))::INT) FILTER (status IN ('A', 'B', 'C', 'D')) AS default_rate
+FROM ({LOANS_SQL}) LEFT JOIN bank_account USING (account_id) LEFT JOIN bank_district ON district_id = a1,
+     (VALUES ('region_year'), ('region'), ('year'), ('all')) levels(level)
+GROUP BY ALL"""
+
+
+def approx_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day of the history, how many different clients were active in its 30-day window."""
+    return reach.active_clients(Bank.in_folder(spark, data_dir), HISTORY_START, AS_OF)
+
+
+ACTIVE_CLIENTS_SQL = f"""
+SELECT feature_date, count(DISTINCT client_id) AS active_clients
+FROM ({sql_dates(every_day(HISTORY_START, AS_OF))})
+LEFT JOIN (SELECT DISTINCT client_id, trans_date FROM bank_disp JOIN ({LEDGER_SQL}) USING (account_id))
+ON trans_date BETWEEN feature_date - 30 AND feature_date
+GROUP BY ALL"""
+
+
+def approx_distinct_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sketch of each account's outside partners per month, and estimate their number from those."""
+    table = StoredTable(spark, scratch_folder(spark, "partner-sketches"), by_month("month"))
+    reach.add_partner_sketches(table, Bank.in_folder(spark, data_dir).ledger())
+    return reach.partner_counts(table.read())
+
+
+def approx_heavy_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outside accounts that take part in at least 0.5% of the transactions that have one."""
+    return reach.heavy_partners(Bank.in_folder(spark, data_dir))
+
+
+HEAVY_PARTNERS_SQL = """
+SELECT partner_ref, count(*) AS txn_count FROM bank_trans WHERE partner_ref IS NOT NULL
+GROUP BY partner_ref HAVING count(*) * 200 >= (SELECT count(partner_ref) FROM bank_trans)"""

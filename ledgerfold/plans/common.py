@@ -1,0 +1,89 @@
+"""The standard reporting calendar, and the DuckDB fragments that the plans' statements share."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from ledgerfold.schedule import month_starts
+from ledgerfold.sources.layouts import LAYOUTS
+
+AS_OF = date(2026, 1, 1)
+HISTORY_START = date(2025, 2, 1)
+MONTHLY_SNAPSHOTS = month_starts(HISTORY_START, AS_OF)
+REPORT_YEAR = 2025
+
+
+def sql_day(text: str) -> str:
+    return f"CASE WHEN regexp_full_match({text}, '[0-9]{{6}}') THEN try_strptime('20' || {text}, '%Y%m%d')::DATE END"
+
+
+def sql_instant(text: str) -> str:
+    shape = "[0-9]{6} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_strptime('20' || {text}, '%Y%m%d %H:%M:%S') END"
+
+
+def sql_utc(instant: str) -> str:
+    """An instant as a zoneless UTC timestamp, whatever DuckDB's time zone is."""
+    return f"make_timestamp(epoch_us({instant}))"
+
+
+def sql_dates(dates: Sequence[date]) -> str:
+    return f"SELECT unnest([{', '.join(repr(day.isoformat()) for day in dates)}])::DATE AS feature_date"
+
+
+def sql_field(text: str, kind: str) -> str:
+    if kind == "string":
+        return f"nullif({text}, '')"
+    if kind in ("date", "timestamp"):
+        return sql_day(text) if kind == "date" else sql_instant(text)
+    shape = r"-?[0-9]+(\.[0-9]+)?" if kind == "double" else "-?[0-9]+"
+    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_cast({text} AS {kind}) END"
+
+
+# Cutting a line at its quotes leaves the quoted text at the even positions; only the rest holds separators.
+SPLIT_LINES_SQL = """
+SELECT *, string_split(array_to_string(list_transform(string_split(line, '"'),
+    lambda part, i: CASE WHEN i % 2 = 1 THEN replace(part, ';', chr(10)) ELSE part END), ''), chr(10)) AS fields
+FROM export_lines"""
+
+
+def sql_typed_lines(table: str) -> str:
+    """A table's data lines with their ``fields`` and one typed column for each."""
+    columns = (f'{sql_field(f"fields[{i}]", kind)} AS "{name}"' for i, (name, kind) in enumerate(LAYOUTS[table].items(), 1))
+    return f"""
+SELECT *, {", ".join(columns)} FROM ({SPLIT_LINES_SQL})
+WHERE table_name = '{table}' AND line_no <> 1 AND trim(line, ' ') <> ''"""
+
+
+# Money is added up as decimals, so that the expected totals are exact.
+TRANSACTIONS_SQL = f"""
+SELECT * REPLACE ({sql_utc("posted_at")} AS posted_at), {sql_day("date")} AS trans_date,
+       amount::DECIMAL(28, 2) AS money
+FROM bank_trans"""
+LEDGER_SQL = f"SELECT * FROM ({TRANSACTIONS_SQL}) WHERE account_id IS NOT NULL AND trans_date IS NOT NULL"
+DISTINCT_LEDGER_SQL = f"SELECT DISTINCT * FROM ({LEDGER_SQL})"
+ACCOUNTS_SQL = f"SELECT *, {sql_day('date')} AS opened_date FROM bank_account"
+LOANS_SQL = f"SELECT *, {sql_day('date')} AS start_date FROM bank_loan"
+HOLDERS_SQL = "SELECT DISTINCT client_id, account_id FROM bank_disp"
+REQUESTS_SQL = f"SELECT * REPLACE ({sql_utc('event_timestamp')} AS event_timestamp) FROM feature_requests"
+
+
+def sql_total(condition: str = "true", amount: str = "money") -> str:
+    return f"coalesce(sum({amount}::DECIMAL(28, 2)) FILTER ({condition}), 0)::DOUBLE"
+
+
+CREDITS_SQL = sql_total("type = 'CREDIT'")
+DEBITS_SQL = sql_total("type = 'DEBIT'")
+SALARIES_SQL = sql_total("k_symbol = 'SALARY'")
+
+CLOSING_ENTRIES_SQL = f"""
+SELECT * FROM ({LEDGER_SQL})
+QUALIFY row_number() OVER (PARTITION BY account_id, trans_date ORDER BY trans_id DESC) = 1"""
+
+ACTIVITY_HISTORY_SQL = f"""
+WITH days AS (
+    SELECT account_id, trans_date, count(*) AS n, sum(money) AS money FROM ({LEDGER_SQL}) GROUP BY ALL
+), closed AS (SELECT days.*, balance FROM days JOIN ({CLOSING_ENTRIES_SQL}) USING (account_id, trans_date))
+SELECT d.account_id, (d.trans_date + 1)::TIMESTAMP AS feature_timestamp, sum(w.n)::BIGINT AS txn_count,
+       {sql_total(amount="w.money")} AS amount_sum, coalesce(avg(w.balance), 0) AS avg_balance
+FROM days d JOIN closed w ON w.account_id = d.account_id AND d.trans_date - w.trans_date BETWEEN 0 AND 30
+GROUP BY ALL"""

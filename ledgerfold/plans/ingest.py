@@ -1,0 +1,151 @@
+"""Plans that validate, load and correct the bank's deliveries."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerfold.ingest.corrections import (
+    correct_loan_metrics,
+    correct_transactions,
+    store_loan_metrics,
+    store_transactions,
+)
+from ledgerfold.ingest.lines import infer_schemas, sort_out_lines
+from ledgerfold.ingest.transactions import TransactionTables
+from ledgerfold.plans.common import (
+    AS_OF,
+    LOANS_SQL,
+    SPLIT_LINES_SQL,
+    TRANSACTIONS_SQL,
+    sql_field,
+    sql_total,
+    sql_typed_lines,
+)
+from ledgerfold.plans.metrics import sql_loan_metrics
+from ledgerfold.session import scratch_folder
+from ledgerfold.sources.adhoc import run_statement
+from ledgerfold.sources.bank import DATE_NAMES, Bank, read_lines
+from ledgerfold.sources.layouts import LAYOUTS, id_column
+
+# Totalled per account before the join, so that the busiest account reaches it as a few rows.
+LOAD_CHECK_STATEMENT = """
+WITH per_account AS (
+    SELECT account_id, type, count(*) AS entries, sum(rint(amount * 100)) AS cents
+    FROM bank_trans GROUP BY account_id, type
+)
+SELECT frequency, type, sum(entries) AS txn_count, sum(cents) / 100 AS amount_sum
+FROM per_account LEFT JOIN bank_account USING (account_id)
+GROUP BY frequency, type"""
+
+
+def adhoc_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check a load with a SQL statement: transactions by statement cycle and type."""
+    bank = Bank.in_folder(spark, data_dir)
+    return run_statement(spark, LOAD_CHECK_STATEMENT, {f"bank_{name}": bank.raw(name) for name in ("account", "trans")})
+
+
+TURNOVER_BY_FREQUENCY_SQL = """
+SELECT frequency, type, count(*) AS txn_count, sum(amount::DECIMAL(28, 2))::DOUBLE AS amount_sum
+FROM bank_trans LEFT JOIN bank_account USING (account_id) GROUP BY ALL"""
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sound lines of a delivery as typed tables, and return the faulty ones with their reason."""
+    return sort_out_lines(read_lines(spark, data_dir), scratch_folder(spark, "lines"))["quarantine"].read()
+
+
+def _sql_faults(table: str) -> str:
+    """Every fault of every line of a table, ranked so that the lowest rank is the one to report."""
+    faults = [
+        f"(0, 'field_count', NULL, len(fields) <> {len(LAYOUTS[table])})",
+        f"(1, 'missing_id', '{id_column(table)}', fields[1] = '')",
+    ]
+    for position, (name, kind) in enumerate(LAYOUTS[table].items(), 1):
+        rank, reason = (200, "bad_date") if kind in ("date", "timestamp") else (100, "bad_number")
+        faults.append(f"""({rank + position}, '{reason}', '{name}', "{name}" IS NULL AND fields[{position}] <> '')""")
+    return f"""
+SELECT line_id, table_name, file_name, line_no, reason, column_name, line, rank
+FROM ({sql_typed_lines(table)}), LATERAL (VALUES {", ".join(faults)}) f(rank, reason, column_name, applies)
+WHERE applies"""
+
+
+FAULTY_LINES_SQL = f"""
+SELECT * EXCLUDE (rank) FROM ({" UNION ALL ".join(map(_sql_faults, LAYOUTS))})
+QUALIFY rank = min(rank) OVER (PARTITION BY line_id)"""
+
+
+def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer the type of each delivered column from all its values."""
+    return infer_schemas(read_lines(spark, data_dir))
+
+
+INFERRED_TYPES_SQL = f"""
+WITH cells AS (
+    SELECT table_name, line_id, line_no, generate_subscripts(fields, 1)::INT AS field_no, unnest(fields) AS cell
+    FROM ({SPLIT_LINES_SQL})
+), header AS (
+    SELECT table_name, field_no, cell AS column_name FROM cells WHERE line_no = 1
+    QUALIFY line_id = min(line_id) OVER (PARTITION BY table_name)
+), kinds AS (
+    SELECT table_name, field_no, CASE
+        {" ".join(f"WHEN {sql_field('cell', k)} IS NOT NULL THEN '{k}'" for k in ("int", "bigint", "double", "timestamp"))}
+        ELSE 'string' END AS kind
+    FROM cells WHERE line_no <> 1 AND cell <> ''
+)
+SELECT table_name, field_no, column_name,
+       CASE WHEN bool_and(kind = 'int') THEN 'int' WHEN bool_and(kind IN ('int', 'bigint')) THEN 'bigint'
+            WHEN bool_and(kind IN ('int', 'bigint', 'double')) THEN 'double'
+            WHEN bool_and(kind = 'timestamp') THEN 'timestamp' ELSE 'string' END AS inferred_type,
+       count(kind) AS value_count, count(*) FILTER (kind = 'string') AS string_count
+FROM header LEFT JOIN kinds USING (table_name, field_no) GROUP BY ALL"""
+
+
+def incremental_trans_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the transactions as one delivery per posting month, and summarize the stored tables."""
+    tables = TransactionTables(spark, scratch_folder(spark, "transactions"))
+    tables.load_by_posting_month(Bank.in_folder(spark, data_dir).raw("trans"))
+    return tables.summary()
+
+
+LOADED_PERIODS_SQL = f"""
+SELECT if(account_id IS NULL OR trans_date IS NULL, 'rejected', strftime(trans_date, '%Y-%m')) AS period,
+       count(*) AS row_count, {sql_total()} AS amount_sum,
+       count(account_id) FILTER (date_trunc('month', posted_at) > date_trunc('month', trans_date)) AS late_count,
+       max(trans_id) AS max_trans_id
+FROM (SELECT DISTINCT * FROM ({TRANSACTIONS_SQL})) GROUP BY ALL"""
+
+
+def _sql_corrected(table: str, stored: str, columns: str) -> str:
+    key = id_column(table)
+    return f"""
+WITH stored AS (SELECT DISTINCT {columns} FROM ({stored})),
+changes AS (
+    SELECT {columns} FROM (SELECT *, date AS {DATE_NAMES[table]} FROM ({sql_typed_lines(table)}))
+    WHERE len(fields) = {len(LAYOUTS[table])} AND {key} IS NOT NULL
+    QUALIFY line_id = max(line_id) OVER (PARTITION BY {key})
+)
+SELECT *, if({key} IN (SELECT {key} FROM stored), 'replaced', 'inserted') AS action FROM changes
+UNION ALL SELECT *, 'kept' FROM stored ANTI JOIN changes USING ({key})"""
+
+
+def merge_trans_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the transactions, merge the delivered corrections into them, and return the stored rows."""
+    table = store_transactions(Bank.in_folder(spark, data_dir), scratch_folder(spark, "transactions"))
+    correct_transactions(table, read_lines(spark, data_dir))
+    return table.read().select("trans_id", "account_id", "trans_date", "type", "amount", "balance", "action")
+
+
+CORRECTED_TRANSACTIONS_SQL = _sql_corrected(
+    "trans", TRANSACTIONS_SQL, "trans_id, account_id, trans_date, type, amount, balance"
+)
+
+
+def upsert_loan_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the loan metrics, recompute those of the delivered loans, and return the stored rows."""
+    table = store_loan_metrics(Bank.in_folder(spark, data_dir), scratch_folder(spark, "loan-metrics"), AS_OF)
+    correct_loan_metrics(table, read_lines(spark, data_dir))
+    return table.read()
+
+
+CORRECTED_LOAN_METRICS_SQL = f"""
+WITH corrected AS ({_sql_corrected("loan", LOANS_SQL, "loan_id, start_date, amount, duration, payments")})
+SELECT * FROM ({sql_loan_metrics([AS_OF], loans="FROM corrected")})
+JOIN (SELECT loan_id, action FROM corrected) USING (loan_id)"""

@@ -1,0 +1,273 @@
+"""Plans that build, backfill and maintain the metric tables."""
+
+import uuid
+from collections.abc import Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerfold.metrics.build import backfill, build_tables, snapshot_table
+from ledgerfold.metrics.nightly import NightlyRefresh, publish_turnover, restate_turnover
+from ledgerfold.metrics.periods import txn_count_periods
+from ledgerfold.metrics.snapshots import Snapshots
+from ledgerfold.operators.relational import stack
+from ledgerfold.plans.common import (
+    ACCOUNTS_SQL,
+    AS_OF,
+    CLOSING_ENTRIES_SQL,
+    CREDITS_SQL,
+    DEBITS_SQL,
+    HISTORY_START,
+    HOLDERS_SQL,
+    LEDGER_SQL,
+    LOANS_SQL,
+    MONTHLY_SNAPSHOTS,
+    SALARIES_SQL,
+    sql_dates,
+    sql_instant,
+    sql_total,
+)
+from ledgerfold.quality.profile import summarize_features
+from ledgerfold.schedule import every_day
+from ledgerfold.session import scratch_folder
+from ledgerfold.sources.bank import Bank
+from ledgerfold.sources.catalog import ensure_database
+from ledgerfold.store.definitions import BANK_SERVICE
+from ledgerfold.store.registry import catalog_sources
+
+DAILY_SNAPSHOTS = every_day(date(2025, 12, 1), AS_OF)
+REFRESH_NIGHTS = every_day(AS_OF, AS_OF + timedelta(3))
+
+
+def scratch_database(spark: SparkSession) -> str:
+    """A new database whose tables lie in scratch space."""
+    database = f"ledgerfold_{uuid.uuid4().hex}"
+    ensure_database(spark, database, scratch_folder(spark, "database"))
+    return database
+
+
+def _sql_seen(day: str, hide_later: bool) -> str:
+    return f"({day} IS NULL OR {day} <= feature_date)" if hide_later else "true"
+
+
+def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty features of every client on the as-of date."""
+    return Snapshots(Bank.in_folder(spark, data_dir), [AS_OF]).customers()
+
+
+def sql_customer_metrics(dates: Sequence[date], hide_later: bool = False) -> str:
+    return f"""
+WITH dates AS ({sql_dates(dates)}),
+held AS (SELECT * FROM ({HOLDERS_SQL}), dates),
+people AS (
+    SELECT client_id, CASE WHEN regexp_matches(birth_number, '^[0-9]{{6}}') THEN try_strptime(
+        if(birth_number[:2] >= '54', '19', '20') || birth_number[:6], '%Y%m%d')::DATE END AS born
+    FROM bank_client
+), roles AS (
+    SELECT client_id, count(DISTINCT account_id) AS accounts,
+           count(DISTINCT account_id) FILTER (type = 'OWNER') AS owned,
+           count(DISTINCT account_id) FILTER (type = 'DISPONENT') AS entrusted
+    FROM bank_disp GROUP BY ALL
+), openings AS (
+    SELECT client_id, feature_date, min(opened_date) AS opened
+    FROM held JOIN ({ACCOUNTS_SQL}) USING (account_id) WHERE {_sql_seen("opened_date", hide_later)} GROUP BY ALL
+), cards AS (
+    SELECT client_id, feature_date, count(*) AS card_count, max(issue_day) AS last_issue
+    FROM (SELECT disp_id, ({sql_instant("issued")})::DATE AS issue_day FROM bank_card)
+    JOIN bank_disp USING (disp_id), dates WHERE {_sql_seen("issue_day", hide_later)} GROUP BY ALL
+), balances AS (
+    SELECT client_id, feature_date, avg(balance) AS mean_balance, max(balance) AS max_balance
+    FROM held JOIN ({CLOSING_ENTRIES_SQL}) USING (account_id)
+    WHERE feature_date - trans_date BETWEEN 0 AND 30 GROUP BY ALL
+), flows AS (
+    SELECT client_id, feature_date, count(*) AS n, {sql_total()} AS total, avg(amount) AS mean_amount,
+           {CREDITS_SQL} AS credits, {DEBITS_SQL} AS debits, {SALARIES_SQL} AS salaries
+    FROM held JOIN ({LEDGER_SQL}) USING (account_id)
+    WHERE feature_date - trans_date BETWEEN 0 AND 30 GROUP BY ALL
+), debts AS (
+    SELECT client_id, feature_date, count(*) AS loan_count, {sql_total(amount="amount")} AS lent
+    FROM held JOIN ({LOANS_SQL}) USING (account_id)
+    WHERE status IN ('A', 'C') AND {_sql_seen("start_date", hide_later)} GROUP BY ALL
+), standing AS (
+    SELECT client_id, feature_date, {sql_total(amount="amount")} AS ordered
+    FROM held JOIN bank_order USING (account_id) GROUP BY ALL
+)
+SELECT client_id, feature_date,
+       floor((feature_date - born) / 365.25)::BIGINT AS customer_age_years,
+       (feature_date - opened)::INT AS customer_tenure_days,
+       coalesce(accounts, 0) AS customer_num_accounts,
+       coalesce(owned, 0) AS customer_num_owner_accounts,
+       coalesce(entrusted, 0) AS customer_num_disponent_accounts,
+       (card_count IS NOT NULL)::INT AS customer_has_card_flag,
+       coalesce(card_count, 0) AS customer_num_cards,
+       (feature_date - last_issue)::INT AS customer_card_recency_days,
+       coalesce(mean_balance, 0) AS customer_avg_account_balance_30d,
+       coalesce(max_balance, 0) AS customer_max_account_balance_30d,
+       coalesce(n, 0) AS customer_total_txn_count_30d,
+       coalesce(total, 0) AS customer_total_txn_amount_30d,
+       coalesce(mean_amount, 0) AS customer_avg_txn_amount_30d,
+       coalesce(credits, 0) AS customer_credit_txn_amount_30d,
+       coalesce(debits, 0) AS customer_debit_txn_amount_30d,
+       coalesce(round(credits - debits, 2), 0) AS customer_net_cashflow_30d,
+       coalesce(salaries, 0) AS customer_salary_inflow_30d,
+       coalesce(loan_count, 0) AS customer_loan_count_active,
+       coalesce(lent, 0) AS customer_total_loan_amount_active,
+       coalesce(ordered, 0) AS customer_standing_order_amount_monthly
+FROM (SELECT * FROM people, dates) LEFT JOIN roles USING (client_id)
+LEFT JOIN openings USING (client_id, feature_date) LEFT JOIN cards USING (client_id, feature_date)
+LEFT JOIN balances USING (client_id, feature_date) LEFT JOIN flows USING (client_id, feature_date)
+LEFT JOIN debts USING (client_id, feature_date) LEFT JOIN standing USING (client_id, feature_date)"""
+
+
+CUSTOMER_METRICS_SQL = sql_customer_metrics([AS_OF])
+
+
+def account_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five features of every account on the as-of date."""
+    return Snapshots(Bank.in_folder(spark, data_dir), [AS_OF]).accounts()
+
+
+def sql_account_metrics(dates: Sequence[date], hide_later: bool = False) -> str:
+    return f"""
+WITH dates AS ({sql_dates(dates)}),
+flows AS (
+    SELECT account_id, feature_date, count(*) AS n, {sql_total()} AS total
+    FROM ({LEDGER_SQL}), dates WHERE feature_date - trans_date BETWEEN 0 AND 30 GROUP BY ALL
+), balances AS (
+    SELECT account_id, feature_date, avg(balance) AS mean_balance
+    FROM ({CLOSING_ENTRIES_SQL}), dates WHERE feature_date - trans_date BETWEEN 0 AND 30 GROUP BY ALL
+), standing AS (SELECT account_id, {sql_total(amount="amount")} AS ordered FROM bank_order GROUP BY ALL)
+SELECT account_id, feature_date, (feature_date - opened_date)::INT AS account_tenure_days,
+       coalesce(n, 0) AS account_txn_count_30d, coalesce(total, 0) AS account_txn_amount_sum_30d,
+       coalesce(mean_balance, 0) AS account_avg_balance_30d,
+       coalesce(ordered, 0) AS account_standing_order_amount_sum
+FROM (SELECT * FROM ({ACCOUNTS_SQL}), dates WHERE {_sql_seen("opened_date", hide_later)})
+LEFT JOIN flows USING (account_id, feature_date) LEFT JOIN balances USING (account_id, feature_date)
+LEFT JOIN standing USING (account_id)"""
+
+
+ACCOUNT_METRICS_SQL = sql_account_metrics([AS_OF])
+
+
+def loan_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five features of every loan on the as-of date."""
+    return Snapshots(Bank.in_folder(spark, data_dir), [AS_OF]).loans()
+
+
+def sql_loan_metrics(dates: Sequence[date], hide_later: bool = False, loans: str = LOANS_SQL) -> str:
+    return f"""
+SELECT loan_id, feature_date, (feature_date - start_date)::INT AS loan_age_days, amount AS loan_amount,
+       duration AS loan_duration_months, payments AS loan_monthly_payment_amount,
+       CASE WHEN duration = 0 THEN 0 WHEN loan_age_days / 30 < duration THEN loan_age_days / 30 / duration
+            WHEN loan_age_days / 30 >= duration THEN 1 END::DOUBLE AS loan_paid_installment_ratio
+FROM ({loans}), ({sql_dates(dates)}) WHERE {_sql_seen("start_date", hide_later)}"""
+
+
+LOAN_METRICS_SQL = sql_loan_metrics([AS_OF])
+
+METRIC_STATEMENTS = {
+    "customer_metrics": sql_customer_metrics,
+    "account_metrics": sql_account_metrics,
+    "loan_metrics": sql_loan_metrics,
+}
+
+
+def build_metric_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the three metric tables in the catalog, and summarize each feature as it was written."""
+    database = scratch_database(spark)
+    build_tables(spark, database, AS_OF, Bank.in_folder(spark, data_dir))
+    written = catalog_sources(spark, database, BANK_SERVICE)
+    summaries = {view.source: summarize_features(written[view.source], list(view.features)) for view in BANK_SERVICE.views}
+    return stack(*(summary.selectExpr(f"'{name}' AS table_name", "*") for name, summary in summaries.items()))
+
+
+METRIC_SUMMARY_SQL = "\nUNION ALL".join(
+    f"""
+SELECT '{view.source}' AS table_name, feature, count(*) AS row_count, count(*) - count(value) AS null_count,
+       min(value) AS min_value, max(value) AS max_value, sum(value) AS total
+FROM (SELECT unnest({list(view.features)}) AS feature, unnest([{", ".join(view.features)}])::DOUBLE AS value
+      FROM ({METRIC_STATEMENTS[view.source]([AS_OF])}))
+GROUP BY feature"""
+    for view in BANK_SERVICE.views
+)
+
+
+def _backfilled(spark: SparkSession, data_dir: str, name: str, dates: Sequence[date]) -> DataFrame:
+    folder = scratch_folder(spark, "snapshots")
+    return backfill(spark, Bank.in_folder(spark, data_dir), folder, dates, [name])[name].read()
+
+
+def backfill_account_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a month of daily account snapshots, and return the stored rows."""
+    return _backfilled(spark, data_dir, "account_metrics", DAILY_SNAPSHOTS)
+
+
+DAILY_ACCOUNT_SNAPSHOTS_SQL = sql_account_metrics(DAILY_SNAPSHOTS, hide_later=True)
+
+
+def backfill_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a year of monthly customer snapshots, and return the stored rows."""
+    return _backfilled(spark, data_dir, "customer_metrics", MONTHLY_SNAPSHOTS)
+
+
+MONTHLY_CUSTOMER_SNAPSHOTS_SQL = sql_customer_metrics(MONTHLY_SNAPSHOTS, hide_later=True)
+
+
+def sql_account_windows(dates: Sequence[date], condition: str = "true") -> str:
+    """Every account on every date, joined to the transactions of its window that meet the condition."""
+    return f"""
+SELECT a.account_id, feature_date, t.* EXCLUDE (account_id)
+FROM (SELECT * FROM bank_account, ({sql_dates(dates)})) a LEFT JOIN ({LEDGER_SQL}) t
+ON t.account_id = a.account_id AND feature_date - trans_date BETWEEN 0 AND 30 AND {condition}"""
+
+
+def refresh_account_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the nightly refresh four nights in a row, and return the snapshots it stored."""
+    bank = Bank.in_folder(spark, data_dir)
+    refresh = NightlyRefresh(spark, scratch_folder(spark, "refresh"))
+    for night in REFRESH_NIGHTS:
+        refresh.run(bank, night)
+    return refresh.snapshots.read()
+
+
+NIGHTLY_SNAPSHOTS_SQL = f"""
+SELECT account_id, feature_date, count(trans_id) AS account_txn_count_30d,
+       {sql_total()} AS account_txn_amount_sum_30d,
+       coalesce(avg(balance) FILTER (from_last = 1), 0) AS account_avg_balance_30d
+FROM (SELECT *, row_number() OVER (PARTITION BY account_id, feature_date, trans_date ORDER BY trans_id DESC)
+             AS from_last
+      FROM ({sql_account_windows(REFRESH_NIGHTS, "posted_at::DATE <= feature_date")}))
+GROUP BY ALL"""
+
+
+def restate_late_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish monthly turnover as it was known then, restate it for late postings, and list the changes."""
+    bank = Bank.in_folder(spark, data_dir)
+    table = snapshot_table(spark, scratch_folder(spark, "restate"), "account_turnover")
+    publish_turnover(bank, table, MONTHLY_SNAPSHOTS)
+    return restate_turnover(bank, table)
+
+
+RESTATED_SNAPSHOTS_SQL = f"""
+SELECT account_id, feature_date, count(*) FILTER (posted_at::DATE <= feature_date) AS published_count,
+       count(trans_id) AS restated_count, {sql_total("posted_at::DATE <= feature_date")} AS published_amount,
+       {sql_total()} AS restated_amount
+FROM ({sql_account_windows(MONTHLY_SNAPSHOTS)})
+GROUP BY account_id, feature_date HAVING max(posted_at)::DATE > feature_date"""
+
+
+def feature_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily 30-day transaction count of every account as periods of unchanged value."""
+    return txn_count_periods(Bank.in_folder(spark, data_dir), HISTORY_START, AS_OF)
+
+
+TXN_COUNT_PERIODS_SQL = f"""
+WITH daily AS (
+    SELECT account_id, feature_date, count(trans_id) AS n
+    FROM ({sql_account_windows(every_day(HISTORY_START, AS_OF))}) GROUP BY ALL
+), runs AS (
+    SELECT *, feature_date - (row_number() OVER (PARTITION BY account_id, n ORDER BY feature_date))::INT AS run
+    FROM daily
+)
+SELECT account_id, min(feature_date) AS valid_from, max(feature_date) AS valid_to, n AS account_txn_count_30d
+FROM runs GROUP BY account_id, n, run"""

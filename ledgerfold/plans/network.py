@@ -1,0 +1,51 @@
+"""Plans over the networks of shared accounts and transfers."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerfold.network.households import exposure, households
+from ledgerfold.network.transfers import centrality, distance_from_default
+from ledgerfold.plans.common import AS_OF, CREDITS_SQL, DEBITS_SQL, LEDGER_SQL, sql_total
+from ledgerfold.sources.bank import Bank
+
+
+def client_households(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the clients into households connected through shared accounts."""
+    return households(Bank.in_folder(spark, data_dir))
+
+
+HOUSEHOLDS_SQL = """
+WITH RECURSIVE known AS (SELECT DISTINCT client_id, account_id FROM bank_disp SEMI JOIN bank_client USING (client_id)),
+connected(client_id, other) AS (
+    SELECT client_id, client_id FROM bank_client
+    UNION SELECT c.client_id, b.client_id
+    FROM connected c JOIN known a ON a.client_id = c.other JOIN known b ON b.account_id = a.account_id
+)
+SELECT client_id, min(other) AS household_id, count(*) AS household_size FROM connected GROUP BY ALL"""
+
+
+def household_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the loans and 30-day cash flow of each household, counting shared accounts once."""
+    bank = Bank.in_folder(spark, data_dir)
+    return exposure(bank, households(bank), AS_OF)
+
+
+HOUSEHOLD_EXPOSURE_SQL = f"""
+WITH members AS ({HOUSEHOLDS_SQL}),
+held AS (SELECT DISTINCT household_id, household_size, account_id FROM members LEFT JOIN bank_disp USING (client_id)),
+amounts AS (
+    SELECT account_id, type, money, false AS is_loan FROM ({LEDGER_SQL}) WHERE DATE '{AS_OF}' - trans_date BETWEEN 0 AND 30
+    UNION ALL SELECT account_id, NULL, amount, true FROM bank_loan WHERE status IN ('A', 'C')
+)
+SELECT household_id, household_size AS client_count, count(DISTINCT account_id) AS account_count,
+       {sql_total("is_loan")} AS active_loan_amount, {CREDITS_SQL} AS credit_amount, {DEBITS_SQL} AS debit_amount
+FROM held LEFT JOIN amounts USING (account_id) GROUP BY ALL"""
+
+
+def transfer_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each account's importance in the network of transfers inside the bank."""
+    return centrality(Bank.in_folder(spark, data_dir))
+
+
+def defaulted_loan_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the transfers that separate each account from an account with a defaulted loan."""
+    return distance_from_default(Bank.in_folder(spark, data_dir))

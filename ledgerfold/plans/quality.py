@@ -1,0 +1,253 @@
+"""Plans that check the source tables and monitor the features."""
+
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerfold.functions.dates import day_literal
+from ledgerfold.metrics.activity import activity_history
+from ledgerfold.metrics.snapshots import Snapshots
+from ledgerfold.plans.common import (
+    ACTIVITY_HISTORY_SQL,
+    AS_OF,
+    LEDGER_SQL,
+    REQUESTS_SQL,
+    TRANSACTIONS_SQL,
+    sql_day,
+    sql_instant,
+    sql_total,
+)
+from ledgerfold.plans.metrics import CUSTOMER_METRICS_SQL, customer_metrics, sql_customer_metrics
+from ledgerfold.quality.audit import publish_audited
+from ledgerfold.quality.distributions import correlations, estimate_quantiles, population_stability
+from ledgerfold.quality.freshness import coverage_by_ttl, monthly_snapshot_error
+from ledgerfold.quality.profile import profile_columns
+from ledgerfold.quality.sources import check_expectations, find_orphans, posting_delays, reconcile_balances
+from ledgerfold.session import materialize, read_settings, scratch_folder
+from ledgerfold.sources.bank import Bank, read_requests
+from ledgerfold.sources.layouts import LAYOUTS, RAW_TEXT_COLUMNS
+from ledgerfold.sources.stored import StoredTable
+from ledgerfold.store.definitions import ACTIVITY_VIEW, CUSTOMER_FEATURES
+
+CANDIDATE_TTL_DAYS = (1, 7, 30, 90)
+DRIFT_BASELINE = date(2025, 7, 1)
+
+
+def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every column of the eight source tables as they are stored."""
+    bank = Bank.in_folder(spark, data_dir)
+    return profile_columns({f"bank_{table}": bank.raw(table) for table in LAYOUTS})
+
+
+def _sql_profile(table: str, name: str, is_text: bool) -> str:
+    text_figures = f"count(*) FILTER (replace({name}, ' ', '') = ''), max(length({name}))::INT"
+    return f"""
+SELECT 'bank_{table}', '{name}', count(*), count(*) - count({name}), count(DISTINCT {name}),
+       {text_figures if is_text else "NULL::BIGINT, NULL::INT"}
+FROM bank_{table}"""
+
+
+_COLUMN_PROFILES = [
+    _sql_profile(table, name, kind == "string" or name in RAW_TEXT_COLUMNS)
+    for table, layout in LAYOUTS.items()
+    for name, kind in layout.items()
+]
+COLUMN_PROFILE_SQL = f"""
+SELECT * FROM ({" UNION ALL ".join(_COLUMN_PROFILES)})
+AS profile(table_name, column_name, row_count, null_count, distinct_count, blank_count, max_length)"""
+
+
+def source_expectations(spark: SparkSession, data_dir: str, settings_file: str | Path | None = None) -> DataFrame:
+    """Check the source tables against the metrics' assumptions, with the tolerance of a JSON settings file."""
+    return check_expectations(Bank.in_folder(spark, data_dir), read_settings(settings_file))
+
+
+EXPECTATIONS_SQL = f"""
+WITH outcomes(rule, ok) AS (
+    SELECT 'account_date', {sql_day("date")} IS NOT NULL FROM bank_account
+    UNION ALL SELECT 'loan_date', {sql_day("date")} IS NOT NULL FROM bank_loan
+    UNION ALL SELECT 'trans_date', {sql_day("date")} IS NOT NULL FROM bank_trans
+    UNION ALL SELECT 'card_issued', {sql_instant("issued")} IS NOT NULL FROM bank_card
+    UNION ALL SELECT 'disp_type', type IN ('OWNER', 'DISPONENT') FROM bank_disp
+    UNION ALL SELECT 'trans_type', type IN ('CREDIT', 'DEBIT') FROM bank_trans
+    UNION ALL SELECT 'loan_status', status IN ('A', 'B', 'C', 'D') FROM bank_loan
+    UNION ALL SELECT 'trans_amount', amount > 0 FROM bank_trans
+    UNION ALL SELECT 'loan_total', abs(amount - duration * payments) <= 0.005 FROM bank_loan
+    UNION ALL SELECT 'trans_unique', row_number() OVER (PARTITION BY trans_id) = 1 FROM bank_trans
+    UNION ALL SELECT 'account_owner', (SELECT count(DISTINCT client_id) = 1 FROM bank_disp d
+                                       WHERE d.account_id = a.account_id AND type = 'OWNER') FROM bank_account a
+)
+SELECT rule, count(*) AS checked_rows, count(*) FILTER (ok IS NOT TRUE) AS failed_rows,
+       failed_rows * 100 <= checked_rows AS passed
+FROM outcomes GROUP BY rule"""
+
+
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ids that rows point to but that don't exist."""
+    return find_orphans(Bank.in_folder(spark, data_dir))
+
+
+ORPHANS_SQL = "\nUNION ALL".join(
+    f"""
+SELECT 'bank_{table}' AS table_name, '{column}' AS column_name, {column} AS missing_id, count(*) AS row_count
+FROM bank_{table} WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT {target}) GROUP BY {column}"""
+    for tables, column, target in (
+        (("disp", "loan", "order", "trans"), "account_id", "account_id FROM bank_account"),
+        (("trans",), "partner_id", "account_id FROM bank_account"),
+        (("disp",), "client_id", "client_id FROM bank_client"),
+        (("card",), "disp_id", "disp_id FROM bank_disp"),
+        (("account", "client"), "district_id", "a1 FROM bank_district"),
+    )
+    for table in tables
+)
+
+
+def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ledger entries whose balance doesn't follow from the entry before."""
+    return reconcile_balances(Bank.in_folder(spark, data_dir))
+
+
+BALANCE_GAPS_SQL = """
+WITH chained AS (
+    SELECT trans_id, account_id, lag(trans_id) OVER booked AS previous_trans_id, balance,
+           round(lag(balance) OVER booked + CASE type WHEN 'CREDIT' THEN amount WHEN 'DEBIT' THEN -amount END, 2)
+           AS expected_balance
+    FROM (SELECT DISTINCT * FROM bank_trans WHERE account_id IS NOT NULL)
+    WINDOW booked AS (PARTITION BY account_id ORDER BY trans_id)
+)
+SELECT *, round(balance - expected_balance, 2) AS gap FROM chained WHERE gap <> 0"""
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure, month by month, how late transactions are posted."""
+    return posting_delays(Bank.in_folder(spark, data_dir))
+
+
+POSTING_DELAYS_SQL = f"""
+WITH delays AS (
+    SELECT DISTINCT trans_id, date_trunc('month', trans_date)::DATE AS month,
+           (posted_at::DATE - trans_date)::INT AS delay
+    FROM ({TRANSACTIONS_SQL}) WHERE trans_date IS NOT NULL
+)
+SELECT month, count(*) AS txn_count, count(*) FILTER (delay > 0) AS late_count,
+       count(*) FILTER (delay > 30) AS beyond_window_count,
+       list(delay ORDER BY delay)[(count(*) * 99 + 99) // 100] AS p99_delay_days, max(delay) AS max_delay_days
+FROM delays GROUP BY month"""
+
+
+def audit_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the plausible customer rows, hold back the others, and list the rules they broke."""
+    folder = scratch_folder(spark, "audit")
+    published, quarantine = (StoredTable(spark, f"{folder}/{name}") for name in ("published", "quarantine"))
+    return publish_audited(customer_metrics(spark, data_dir), published, quarantine)
+
+
+AUDIT_FINDINGS_SQL = f"""
+SELECT client_id, rule, value FROM ({CUSTOMER_METRICS_SQL}), LATERAL (VALUES
+    ('negative_age', customer_age_years::DOUBLE),
+    ('negative_tenure', customer_tenure_days),
+    ('negative_card_recency', customer_card_recency_days),
+    ('unknown_role', customer_num_accounts - customer_num_owner_accounts - customer_num_disponent_accounts),
+    ('untyped_amount', round(
+        customer_total_txn_amount_30d - customer_credit_txn_amount_30d - customer_debit_txn_amount_30d, 2))
+) findings(rule, value)
+WHERE CASE rule WHEN 'unknown_role' THEN value > 0 WHEN 'untyped_amount' THEN value <> 0 ELSE value < 0 END"""
+
+
+def feature_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many requests would find live account features under four times-to-live."""
+    history = activity_history(Bank.in_folder(spark, data_dir))
+    return coverage_by_ttl(read_requests(spark, data_dir), ACTIVITY_VIEW, history, CANDIDATE_TTL_DAYS)
+
+
+COVERAGE_SQL = f"""
+WITH ages AS (
+    SELECT request_id, r.account_id IS NOT NULL AND event_timestamp IS NOT NULL AS keyed,
+           min(epoch_us(event_timestamp) - epoch_us(feature_timestamp)) AS age
+    FROM ({REQUESTS_SQL}) r LEFT JOIN ({ACTIVITY_HISTORY_SQL}) h
+    ON h.account_id = r.account_id AND feature_timestamp <= event_timestamp GROUP BY ALL
+)
+SELECT ttl_days, count(*) FILTER (NOT keyed) AS no_key_count,
+       count(*) FILTER (keyed AND age IS NULL) AS no_history_count,
+       count(*) FILTER (age <= ttl_days * 86400000000) AS hit_count,
+       count(*) FILTER (age > ttl_days * 86400000000) AS expired_count,
+       avg(age / 3600000000) FILTER (age <= ttl_days * 86400000000) AS mean_hit_age_hours
+FROM (SELECT unnest({list(CANDIDATE_TTL_DAYS)}) AS ttl_days) LEFT JOIN ages ON true GROUP BY ttl_days"""
+
+
+def feature_staleness_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far monthly snapshots stray from fresh account features as they age."""
+    return monthly_snapshot_error(read_requests(spark, data_dir), Bank.in_folder(spark, data_dir))
+
+
+STALENESS_SQL = f"""
+WITH paired AS (
+    SELECT request_id, (day(event_timestamp) - 1)::INT AS age_days, money,
+           event_timestamp::DATE - trans_date BETWEEN 0 AND 30 AS fresh,
+           date_trunc('month', event_timestamp)::DATE - trans_date BETWEEN 0 AND 30 AS served
+    FROM ({REQUESTS_SQL}) LEFT JOIN ({LEDGER_SQL}) USING (account_id)
+    WHERE account_id IS NOT NULL AND event_timestamp IS NOT NULL
+), errors AS (
+    SELECT request_id, age_days, abs(count(*) FILTER (fresh) - count(*) FILTER (served)) AS count_error,
+           abs({sql_total("fresh")} - {sql_total("served")}) AS amount_error
+    FROM paired GROUP BY ALL
+)
+SELECT age_days, count(*) AS request_count, count(*) FILTER (count_error > 0) AS changed_count,
+       avg(count_error) AS mean_count_error, avg(amount_error) AS mean_amount_error
+FROM errors GROUP BY ALL"""
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the population stability of each customer feature over half a year."""
+    dates = (DRIFT_BASELINE, AS_OF)
+    snapshots = materialize(Snapshots(Bank.in_folder(spark, data_dir), dates).customers())
+    baseline, current = (snapshots.where(f"feature_date = {day_literal(day)}") for day in dates)
+    return population_stability(baseline, current, list(CUSTOMER_FEATURES))
+
+
+DRIFT_SQL = f"""
+WITH cells AS (
+    SELECT feature_date = DATE '{DRIFT_BASELINE}' AS early, unnest({list(CUSTOMER_FEATURES)}) AS feature,
+           unnest([{", ".join(CUSTOMER_FEATURES)}])::DOUBLE AS value
+    FROM ({sql_customer_metrics([DRIFT_BASELINE, AS_OF])})
+), ordered AS (
+    SELECT feature, list(value ORDER BY value) FILTER (early AND value IS NOT NULL) AS sorted,
+           count(*) FILTER (early) AS n, avg(value) FILTER (early) AS baseline_mean,
+           avg(value) FILTER (NOT early) AS current_mean
+    FROM cells GROUP BY feature
+), described AS (
+    SELECT * EXCLUDE (sorted), list_transform(range(1, 10), lambda k: sorted[(k * len(sorted) + 9) // 10]) AS edges
+    FROM ordered
+), bins AS (
+    SELECT feature, n, baseline_mean, current_mean,
+           if(value IS NULL, 11, 10 - len(list_filter(edges, lambda edge: value - edge <= 0.000001))) AS bin,
+           count(*) FILTER (early) + 0.5::DOUBLE AS was, count(*) FILTER (NOT early) + 0.5::DOUBLE AS now
+    FROM cells JOIN described USING (feature) GROUP BY ALL
+)
+SELECT feature, sum((now - was) / (n + 5.5) * ln(now / was)) AS psi, baseline_mean, current_mean
+FROM bins GROUP BY ALL"""
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate all pairs of customer features, to spot redundant ones."""
+    return correlations(customer_metrics(spark, data_dir), list(CUSTOMER_FEATURES))
+
+
+CORRELATIONS_SQL = f"""
+WITH cells AS (
+    SELECT client_id, unnest({list(CUSTOMER_FEATURES)}) AS feature,
+           unnest([{", ".join(CUSTOMER_FEATURES)}])::DOUBLE AS value
+    FROM ({CUSTOMER_METRICS_SQL})
+), pairs AS (
+    SELECT a.feature AS feature_a, b.feature AS feature_b, a.value + 0 * b.value AS x, b.value + 0 * a.value AS y
+    FROM cells a JOIN cells b ON a.client_id = b.client_id AND a.feature < b.feature
+)
+SELECT feature_a, feature_b, count(x) AS pair_count,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
+FROM pairs GROUP BY ALL"""
+
+
+def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate seven quantiles of every customer feature."""
+    return estimate_quantiles(customer_metrics(spark, data_dir), list(CUSTOMER_FEATURES))

@@ -1,0 +1,221 @@
+"""Plans that declare, retrieve, serve and maintain features."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerfold.metrics.activity import ACCOUNT_DAY, account_days, account_windows, activity_history, window_ledger
+from ledgerfold.metrics.build import backfill, snapshot_table
+from ledgerfold.metrics.snapshots import Snapshots
+from ledgerfold.operators.relational import aggregate
+from ledgerfold.plans.common import (
+    ACTIVITY_HISTORY_SQL,
+    AS_OF,
+    MONTHLY_SNAPSHOTS,
+    REQUESTS_SQL,
+    TRANSACTIONS_SQL,
+    sql_total,
+)
+from ledgerfold.plans.metrics import METRIC_STATEMENTS, sql_account_windows
+from ledgerfold.session import scratch_folder
+from ledgerfold.sources.bank import Bank, read_requests
+from ledgerfold.sources.layouts import IS_DEBIT
+from ledgerfold.sources.stored import StoredTable, by_month
+from ledgerfold.store.definitions import ACCOUNT_VIEW, ACTIVITY_VIEW, BANK_SERVICE, CUSTOMER_VIEW, LOAN_VIEW
+from ledgerfold.store.history import add_features, expire_history
+from ledgerfold.store.on_demand import features_at_request_time
+from ledgerfold.store.registry import Registry
+from ledgerfold.store.retrieval import service_features, view_features
+from ledgerfold.store.serving import ServingTables
+from ledgerfold.store.views import FeatureService, FeatureView
+
+SERVING_START, SERVING_END = date(2025, 6, 1), date(2025, 12, 15)
+INCREMENTAL_RUN_ENDS = (date(2025, 7, 1), date(2025, 10, 1), AS_OF)
+RETENTION_CUTOFF = date(2025, 10, 1)
+EXTENDED_HISTORY, EXTENDED_DATES = MONTHLY_SNAPSHOTS[-4:], MONTHLY_SNAPSHOTS[-2:]
+SCORING_FEATURES = (
+    ("customer_metrics", "customer_net_cashflow_30d"),
+    ("customer_metrics", "customer_salary_inflow_30d"),
+    ("account_metrics", "account_avg_balance_30d"),
+    ("loan_metrics", "loan_paid_installment_ratio"),
+)
+
+
+def stored_activity(spark: SparkSession, data_dir: str, view: FeatureView = ACTIVITY_VIEW) -> StoredTable:
+    """The account activity history with the view's features, stored by month."""
+    history = activity_history(Bank.in_folder(spark, data_dir))
+    table = StoredTable(spark, scratch_folder(spark, view.source), by_month(view.event_time))
+    table.overwrite(history.select(view.key, view.event_time, *view.features))
+    return table
+
+
+def sql_view(view: FeatureView, dates: Sequence[date], hide_later: bool = False) -> str:
+    features = ", ".join(f"{name}::{kind} AS {name}" for name, kind in view.features.items())
+    return f"""
+SELECT {view.key}, feature_date::TIMESTAMP AS feature_timestamp, {features}
+FROM ({METRIC_STATEMENTS[view.source](dates, hide_later)})"""
+
+
+def _sql_live_rows(key: str, history: str) -> str:
+    return f"""
+SELECT request_id, h.* EXCLUDE ({key}) FROM ({REQUESTS_SQL}) JOIN ({history}) h USING ({key})
+WHERE feature_timestamp BETWEEN event_timestamp - INTERVAL 720 HOURS AND event_timestamp
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY feature_timestamp DESC) = 1"""
+
+
+def apply_feature_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check and register the three views and their service, and return the customer view's rows."""
+    snapshots = Snapshots(Bank.in_folder(spark, data_dir), [AS_OF])
+    sources = {view.source: snapshots.table(view.source) for view in BANK_SERVICE.views}
+    registry = Registry(spark, scratch_folder(spark, "registry"))
+    registry.apply(BANK_SERVICE, sources)
+    view = registry.views()[CUSTOMER_VIEW.name]
+    return view.conform(sources[view.source])
+
+
+CUSTOMER_VIEW_SQL = sql_view(CUSTOMER_VIEW, [AS_OF])
+
+
+def historical_account_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each request the account activity that was live at its time, from the stored history."""
+    requests = read_requests(spark, data_dir).select("request_id", "account_id", "event_timestamp")
+    return view_features(requests, ACTIVITY_VIEW, stored_activity(spark, data_dir).read())
+
+
+REQUESTED_ACTIVITY_SQL = f"""
+SELECT request_id, account_id, event_timestamp, feature_timestamp, txn_count AS account_txn_count_30d,
+       amount_sum::FLOAT AS account_txn_amount_sum_30d, avg_balance::FLOAT AS account_avg_balance_30d
+FROM ({REQUESTS_SQL}) LEFT JOIN ({_sql_live_rows("account_id", ACTIVITY_HISTORY_SQL)}) USING (request_id)"""
+
+
+def feature_service_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each request all thirty features as of its time, from a stored year of monthly snapshots."""
+    stored = backfill(spark, Bank.in_folder(spark, data_dir), scratch_folder(spark, "snapshots"), MONTHLY_SNAPSHOTS)
+    sources = {name: table.read() for name, table in stored.items()}
+    return service_features(read_requests(spark, data_dir), BANK_SERVICE, sources)
+
+
+REQUESTED_FEATURES_SQL = f"SELECT * FROM ({REQUESTS_SQL})" + "".join(
+    f"""
+LEFT JOIN (SELECT * EXCLUDE (feature_timestamp)
+           FROM ({_sql_live_rows(view.key, sql_view(view, MONTHLY_SNAPSHOTS, True))})) USING (request_id)"""
+    for view in BANK_SERVICE.views
+)
+
+
+def materialize_online_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each entity's latest monthly snapshot within the serving range as key-value rows."""
+    in_range = [day for day in MONTHLY_SNAPSHOTS if SERVING_START <= day <= SERVING_END]
+    sources = Snapshots(Bank.in_folder(spark, data_dir), in_range, hide_later=True).tables()
+    serving = ServingTables(spark, scratch_folder(spark, "serving"), BANK_SERVICE)
+    return serving.publish_key_values(sources, SERVING_START, SERVING_END)
+
+
+KEY_VALUES_SQL = "\nUNION ALL".join(
+    f"""
+SELECT '{view.name}' AS view_name, {view.key} AS entity_id, unnest({list(view.features)}) AS feature,
+       feature_timestamp,
+       unnest([{", ".join(n if k == "bigint" else "NULL" for n, k in view.features.items())}]) AS int_value,
+       unnest([{", ".join(n if k == "float" else "NULL" for n, k in view.features.items())}]) AS float_value
+FROM (SELECT * FROM ({sql_view(view, MONTHLY_SNAPSHOTS, True)})
+      WHERE feature_timestamp BETWEEN DATE '{SERVING_START}' AND DATE '{SERVING_END}'
+      QUALIFY feature_timestamp = max(feature_timestamp) OVER (PARTITION BY {view.key}))"""
+    for view in BANK_SERVICE.views
+)
+
+
+def materialize_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the account serving table up to date in three runs, each taking only what is new."""
+    view = ACTIVITY_VIEW.only("account_txn_count_30d", "account_txn_amount_sum_30d")
+    sources = {view.source: stored_activity(spark, data_dir, view).read()}
+    serving = ServingTables(spark, scratch_folder(spark, "serving"), FeatureService("activity", (view,)))
+    for end in INCREMENTAL_RUN_ENDS:
+        serving.catch_up(sources, end)
+    return serving.table(view.name).read()
+
+
+SERVED_ACTIVITY_SQL = f"""
+SELECT account_id, feature_timestamp, txn_count AS account_txn_count_30d,
+       amount_sum::FLOAT AS account_txn_amount_sum_30d,
+       CASE {" ".join(f"WHEN feature_timestamp <= DATE '{end}' THEN DATE '{end}'" for end in INCREMENTAL_RUN_ENDS)}
+       END AS run_end
+FROM ({ACTIVITY_HISTORY_SQL}) WHERE feature_timestamp <= DATE '{INCREMENTAL_RUN_ENDS[-1]}'
+QUALIFY feature_timestamp = max(feature_timestamp) OVER (PARTITION BY account_id)"""
+
+
+def online_batch_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the current features, and fetch four of them for every request's entities."""
+    serving = ServingTables(spark, scratch_folder(spark, "serving"), BANK_SERVICE)
+    serving.publish(Snapshots(Bank.in_folder(spark, data_dir), [AS_OF]).tables(), AS_OF, AS_OF)
+    found = serving.lookup(read_requests(spark, data_dir), SCORING_FEATURES)
+    return found.select("request_id", "client_found", "account_found", "loan_found", *(f for _, f in SCORING_FEATURES))
+
+
+LOOKED_UP_FEATURES_SQL = f"""
+SELECT request_id, c.client_id IS NOT NULL AS client_found, a.account_id IS NOT NULL AS account_found,
+       l.loan_id IS NOT NULL AS loan_found, {", ".join(feature for _, feature in SCORING_FEATURES)}
+FROM feature_requests r
+LEFT JOIN ({sql_view(CUSTOMER_VIEW, [AS_OF])}) c ON c.client_id = r.client_id
+LEFT JOIN ({sql_view(ACCOUNT_VIEW, [AS_OF])}) a ON a.account_id = r.account_id
+LEFT JOIN ({sql_view(LOAN_VIEW, [AS_OF])}) l ON l.loan_id = r.loan_id"""
+
+
+def request_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute each request's account features from the transactions posted by its exact instant."""
+    return features_at_request_time(read_requests(spark, data_dir), Bank.in_folder(spark, data_dir).transactions)
+
+
+REQUEST_TIME_FEATURES_SQL = f"""
+WITH known AS (
+    SELECT request_id, t.*, posted_at >= event_timestamp - INTERVAL 720 HOURS AS recent
+    FROM ({REQUESTS_SQL}) r LEFT JOIN (SELECT DISTINCT * FROM ({TRANSACTIONS_SQL})) t
+    ON t.account_id = r.account_id AND posted_at <= event_timestamp
+    WHERE r.account_id IS NOT NULL AND event_timestamp IS NOT NULL
+), answers AS (
+    SELECT request_id, count(*) FILTER (recent) AS txn_count,
+           {sql_total("recent AND type = 'CREDIT'")} AS credit_amount,
+           {sql_total("recent AND type = 'DEBIT'")} AS debit_amount,
+           arg_max(balance, trans_id) FILTER (balance IS NOT NULL) AS last_balance
+    FROM known GROUP BY ALL
+)
+SELECT * FROM (SELECT request_id FROM feature_requests) LEFT JOIN answers USING (request_id)"""
+
+
+def expire_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the stored account activity that no request from the cut-off on can reach."""
+    return expire_history(ACTIVITY_VIEW, stored_activity(spark, data_dir), RETENTION_CUTOFF)
+
+
+RETENTION_REPORT_SQL = f"""
+WITH judged AS (
+    SELECT account_id, feature_timestamp, feature_timestamp > DATE '{RETENTION_CUTOFF}' OR (
+        feature_timestamp >= DATE '{RETENTION_CUTOFF}' - 30 AND feature_timestamp = max(feature_timestamp)
+            FILTER (feature_timestamp <= DATE '{RETENTION_CUTOFF}') OVER (PARTITION BY account_id)) AS kept
+    FROM ({ACTIVITY_HISTORY_SQL})
+)
+SELECT account_id, count(*) FILTER (kept) AS kept_rows, count(*) FILTER (NOT kept) AS removed_rows,
+       min(feature_timestamp) FILTER (kept) AS oldest_kept
+FROM judged GROUP BY ALL"""
+
+
+def extend_feature_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store four months of one feature, add the largest debit for the last two, and read it all back."""
+    bank = Bank.in_folder(spark, data_dir)
+    view = ACTIVITY_VIEW.only("account_txn_count_30d")
+    table = snapshot_table(spark, scratch_folder(spark, "snapshots"), view.source)
+    days = account_days(window_ledger(bank, EXTENDED_HISTORY))
+    counts = "zeroifnull(sum(txn_count)) AS account_txn_count_30d"
+    table.overwrite(account_windows(bank.accounts, days, EXTENDED_HISTORY, counts))
+
+    debits = aggregate(window_ledger(bank, EXTENDED_DATES).where(IS_DEBIT), ACCOUNT_DAY, "max(amount) AS amount")
+    largest = account_windows(bank.accounts, debits, EXTENDED_DATES, "zeroifnull(max(amount)) AS account_max_debit_30d")
+    extended = add_features(view, table, largest, account_max_debit_30d="float")
+    return extended.conform(table.read(), "feature_date").select(view.key, "feature_date", *extended.features)
+
+
+EXTENDED_HISTORY_SQL = f"""
+SELECT account_id, feature_date, count(trans_id) AS account_txn_count_30d,
+       CASE WHEN feature_date >= DATE '{EXTENDED_DATES[0]}'
+            THEN coalesce(max(amount) FILTER (type = 'DEBIT'), 0) END::FLOAT AS account_max_debit_30d
+FROM ({sql_account_windows(EXTENDED_HISTORY)}) GROUP BY account_id, feature_date"""

@@ -1,0 +1,136 @@
+"""Plans that read a table as a stream until its backlog is done, and return the table they maintained."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from ledgerfold.ingest.transactions import TransactionTables
+from ledgerfold.plans.common import (
+    ACTIVITY_HISTORY_SQL,
+    CREDITS_SQL,
+    DEBITS_SQL,
+    HOLDERS_SQL,
+    LEDGER_SQL,
+    REQUESTS_SQL,
+    SALARIES_SQL,
+    TRANSACTIONS_SQL,
+    sql_total,
+)
+from ledgerfold.plans.store import stored_activity
+from ledgerfold.session import scratch_folder
+from ledgerfold.sources.bank import Bank, extract_path, requests_path
+from ledgerfold.sources.layouts import REQUESTS_SCHEMA, extract_schema
+from ledgerfold.sources.stored import StoredTable
+from ledgerfold.store.definitions import ACTIVITY_VIEW
+from ledgerfold.streaming import aggregates
+from ledgerfold.streaming.ingest import deduplicate_feed
+from ledgerfold.streaming.requests import answer_requests
+from ledgerfold.streaming.runner import read_feed
+from ledgerfold.streaming.transfers import TransferMatcher
+
+
+def _transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_feed(spark, extract_path(data_dir, "trans"), extract_schema("trans"))
+
+
+def _maintained(feed: DataFrame, start: Callable[..., StreamingQuery], **arguments) -> DataFrame:
+    path = scratch_folder(feed.sparkSession, "stream")
+    start(feed, path=path, **arguments).awaitTermination()
+    return StoredTable(feed.sparkSession, path).read()
+
+
+def stream_trans_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the transaction feed into a clean table with every usable transaction exactly once."""
+    folder = scratch_folder(spark, "stream")
+    deduplicate_feed(_transaction_feed(spark, data_dir), folder).awaitTermination()
+    clean = TransactionTables(spark, folder).accepted.read()
+    return clean.select("trans_id", "account_id", "trans_date", "type", "amount", "balance", "posted_at")
+
+
+CLEAN_TRANSACTIONS_SQL = f"""
+SELECT DISTINCT trans_id, account_id, trans_date, type, amount, balance, posted_at FROM ({LEDGER_SQL})"""
+
+
+def stream_daily_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain each account's daily totals and closing balances from the transaction feed."""
+    return _maintained(_transaction_feed(spark, data_dir), aggregates.daily_account_totals).drop("closing_trans_id")
+
+
+DAILY_TOTALS_SQL = f"""
+SELECT account_id, trans_date, count(*) AS txn_count, {sql_total()} AS amount_sum, {CREDITS_SQL} AS credit_amount,
+       {DEBITS_SQL} AS debit_amount, arg_max_null(balance, trans_id) AS closing_balance
+FROM ({LEDGER_SQL}) GROUP BY ALL"""
+
+
+def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain each account's activity in 30-day windows of posting time that start every 10 days."""
+    return _maintained(_transaction_feed(spark, data_dir), aggregates.sliding_activity)
+
+
+SLIDING_ACTIVITY_SQL = f"""
+SELECT account_id, make_timestamp((floor(epoch(posted_at::DATE) / 864000)::BIGINT - back) * 864000000000) AS window_start,
+       window_start + INTERVAL 30 DAYS AS window_end, count(*) AS txn_count, {sql_total()} AS amount_sum,
+       max(amount) AS max_amount
+FROM ({TRANSACTIONS_SQL}), range(3) slides(back) WHERE account_id IS NOT NULL GROUP BY 1, 2"""
+
+
+def stream_latest_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve each account's current balance from the transaction feed."""
+    return _maintained(_transaction_feed(spark, data_dir), aggregates.latest_balances)
+
+
+LATEST_BALANCES_SQL = f"""
+SELECT account_id, trans_id, trans_date, balance, posted_at FROM ({LEDGER_SQL}) WHERE balance IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY trans_date DESC, trans_id DESC) = 1"""
+
+
+def stream_client_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain each client's monthly cash flow from the transaction feed."""
+    rights = Bank.in_folder(spark, data_dir).rights
+    return _maintained(_transaction_feed(spark, data_dir), aggregates.client_cashflow, rights=rights)
+
+
+MONTHLY_CASHFLOW_SQL = f"""
+SELECT client_id, date_trunc('month', trans_date)::DATE AS month, count(*) AS txn_count,
+       {CREDITS_SQL} AS credit_amount, {DEBITS_SQL} AS debit_amount, {SALARIES_SQL} AS salary_inflow,
+       round(credit_amount - debit_amount, 2) AS net_cashflow
+FROM ({HOLDERS_SQL}) JOIN ({LEDGER_SQL}) USING (account_id) GROUP BY 1, 2"""
+
+
+def stream_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the stream of requests from the stored account activity, and return the log of answers."""
+    view = ACTIVITY_VIEW.only("account_txn_count_30d")
+    requests = read_feed(spark, requests_path(data_dir), REQUESTS_SCHEMA).drop("client_id", "loan_id")
+    answers = _maintained(requests, answer_requests, view=view, history=stored_activity(spark, data_dir, view).read())
+    return answers.select("request_id", "status", "feature_timestamp", *view.features)
+
+
+ANSWER_LOG_SQL = f"""
+WITH latest AS (
+    SELECT request_id, max(feature_timestamp) AS stamp, arg_max(txn_count, feature_timestamp) AS txn_count,
+           CASE WHEN r.account_id IS NULL OR event_timestamp IS NULL THEN 'no_key' WHEN stamp IS NULL THEN 'no_history'
+                WHEN stamp < event_timestamp - INTERVAL 720 HOURS THEN 'expired' ELSE 'hit' END AS status
+    FROM ({REQUESTS_SQL}) r LEFT JOIN ({ACTIVITY_HISTORY_SQL}) h
+    ON h.account_id = r.account_id AND feature_timestamp <= event_timestamp
+    GROUP BY request_id, r.account_id, event_timestamp
+)
+SELECT request_id, status, if(status = 'hit', stamp, NULL) AS feature_timestamp,
+       if(status = 'hit', txn_count, NULL) AS account_txn_count_30d
+FROM latest"""
+
+
+def stream_transfer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match each internal transfer's debit with a credit posted within an hour of it."""
+    matcher = TransferMatcher(spark, scratch_folder(spark, "stream"))
+    matcher.start(_transaction_feed(spark, data_dir)).awaitTermination()
+    return matcher.debits()
+
+
+MATCHED_TRANSFERS_SQL = """
+SELECT d.trans_id AS debit_trans_id, d.account_id, d.partner_id, d.amount, min(c.trans_id) AS credit_trans_id
+FROM bank_trans d LEFT JOIN (SELECT * FROM bank_trans WHERE type = 'CREDIT') c
+ON c.account_id = d.partner_id AND c.partner_id = d.account_id AND c.amount = d.amount
+   AND abs(epoch_us(c.posted_at) - epoch_us(d.posted_at)) <= 3600000000
+WHERE d.type = 'DEBIT' AND d.account_id IS NOT NULL AND d.partner_id IS NOT NULL AND d.amount IS NOT NULL
+GROUP BY ALL"""

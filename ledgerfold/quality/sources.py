@@ -1,0 +1,154 @@
+"""Checks of the source tables against what the metrics assume about them."""
+
+from collections.abc import Mapping
+from decimal import Decimal
+
+from pyspark.sql import DataFrame
+
+from ledgerfold.functions.dates import utc_day
+from ledgerfold.functions.money import cents
+from ledgerfold.metrics.activity import WINDOW_DAYS, once_each
+from ledgerfold.operators.relational import aggregate, stack
+from ledgerfold.operators.running import running
+from ledgerfold.sources.bank import Bank
+from ledgerfold.sources.layouts import (
+    IS_ACTIVE_LOAN,
+    IS_CREDIT,
+    IS_DEBIT,
+    IS_DEFAULTED_LOAN,
+    IS_DISPONENT,
+    IS_OWNER,
+    id_column,
+)
+
+ALLOWED_SHARE_SETTING = "allowed_failure_share"
+DEFAULT_ALLOWED_SHARE = 0.01
+
+# What every row of a table should satisfy, by rule name. A null fails.
+ROW_RULES = {
+    "account": {"account_date": "opened_date IS NOT NULL", "account_owner": "has_one_owner"},
+    "card": {"card_issued": "issued IS NOT NULL"},
+    "disp": {"disp_type": f"{IS_OWNER} OR {IS_DISPONENT}"},
+    "loan": {
+        "loan_date": "start_date IS NOT NULL",
+        "loan_status": f"{IS_ACTIVE_LOAN} OR {IS_DEFAULTED_LOAN}",
+        "loan_total": "abs(amount - duration * payments) <= 0.005",
+    },
+    "trans": {
+        "trans_date": "trans_date IS NOT NULL",
+        "trans_type": f"{IS_CREDIT} OR {IS_DEBIT}",
+        "trans_amount": "amount > 0",
+    },
+}
+
+# For each table, its columns that hold the id of another table's row.
+FOREIGN_KEYS = {
+    "account": {"district_id": "district"},
+    "card": {"disp_id": "disp"},
+    "client": {"district_id": "district"},
+    "disp": {"account_id": "account", "client_id": "client"},
+    "loan": {"account_id": "account"},
+    "order": {"account_id": "account"},
+    "trans": {"account_id": "account", "partner_id": "account"},
+}
+
+
+def check_expectations(bank: Bank, settings: Mapping | None = None) -> DataFrame:
+    """Per rule: the rows checked, the rows that fail, and whether their share is within the allowed one.
+
+    The share comes from the setting ``allowed_failure_share``. A failing rule doesn't stop the others.
+    """
+    share = Decimal(str((settings or {}).get(ALLOWED_SHARE_SETTING, DEFAULT_ALLOWED_SHARE)))
+    if not 0 <= share <= 1:
+        raise ValueError(f"{ALLOWED_SHARE_SETTING} must lie between 0 and 1, not {share}")
+    owners = aggregate(
+        bank.rights.where(IS_OWNER), ["account_id"], "min(client_id) = max(client_id) AS has_one_owner"
+    )
+    tables = {
+        "account": bank.accounts.join(owners, "account_id", "left"),
+        "card": bank.cards,
+        "disp": bank.rights,
+        "loan": bank.loans,
+        "trans": bank.transactions,
+    }
+    results = [_count_failures(tables[table], rules) for table, rules in ROW_RULES.items()]
+    copies = bank.transactions.selectExpr(
+        "'trans_unique' AS rule", "count(*) AS checked_rows", "count(*) - count(DISTINCT trans_id) AS failed_rows"
+    )
+    return stack(*results, copies).selectExpr("*", f"failed_rows <= checked_rows * {share:f}BD AS passed")
+
+
+def _count_failures(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    failures = [f"count_if(({condition}) IS NOT TRUE) AS {rule}" for rule, condition in rules.items()]
+    per_rule = ", ".join(f"'{rule}', checked, {rule}" for rule in rules)
+    counts = rows.selectExpr("count(*) AS checked", *failures)
+    return counts.selectExpr(f"stack({len(rules)}, {per_rule}) AS (rule, checked_rows, failed_rows)")
+
+
+def find_orphans(bank: Bank) -> DataFrame:
+    """The ids that rows point to but their table lacks, with the number of pointing rows."""
+    targets = sorted({target for links in FOREIGN_KEYS.values() for target in links.values()})
+    pointers = []
+    for table, links in FOREIGN_KEYS.items():
+        each = ", ".join(f"'{column}', {targets.index(target)}, bigint({column})" for column, target in links.items())
+        columns = f"stack({len(links)}, {each}) AS (column_name, target, missing_id)"
+        pointers.append(bank.raw(table).selectExpr(f"'bank_{table}' AS table_name", columns))
+    wanted = aggregate(
+        stack(*pointers).where("missing_id IS NOT NULL"),
+        ["table_name", "column_name", "missing_id"],
+        "count(*) AS row_count",
+        # Joining on an aggregate keeps the join above the grouping, where frequent ids are already reduced.
+        "max(target) AS target",
+    )
+    present = [
+        bank.raw(table).selectExpr(f"{number} AS target", f"bigint({id_column(table)}) AS missing_id")
+        for number, table in enumerate(targets)
+    ]
+    orphans = wanted.join(stack(*present), ["target", "missing_id"], "left_anti")
+    return orphans.select("table_name", "column_name", "missing_id", "row_count")
+
+
+def reconcile_balances(bank: Bank) -> DataFrame:
+    """The credits and debits whose balance doesn't follow from the account's entry before them."""
+    booked = bank.transactions.where("account_id IS NOT NULL")
+    movement = f"CASE WHEN {IS_CREDIT} THEN cents WHEN {IS_DEBIT} THEN -cents END AS movement"
+    chained = running(
+        once_each(booked, "account_id", "balance", movement),
+        ["account_id"],
+        ["trans_id"],
+        {"previous": ("max", "struct(trans_id, balance)")},
+        include_current=False,
+        shaped_like=booked,
+    )
+    expected = f"({cents('previous.balance')} + movement)"
+    return chained.selectExpr(
+        "trans_id",
+        "account_id",
+        "previous.trans_id AS previous_trans_id",
+        "balance",
+        f"{expected} / 100 AS expected_balance",
+        f"({cents('balance')} - {expected}) / 100 AS gap",
+    ).where("gap != 0")
+
+
+def posting_delays(bank: Bank) -> DataFrame:
+    """Per booking month, how many days after their date transactions were posted.
+
+    The 99th percentile is exact: it is read off a histogram of whole days, which stays small.
+    """
+    delay = f"datediff({utc_day('posted_at')}, trans_date) AS delay"
+    delays = once_each(bank.transactions, "trunc(trans_date, 'month') AS month", delay)
+    histogram = aggregate(delays, ["month", "delay"], "count(*) AS entries").selectExpr(
+        "*",
+        "sum(entries) OVER (PARTITION BY month ORDER BY delay) AS covered",
+        "sum(entries) OVER (PARTITION BY month) AS total",
+    )
+    return aggregate(
+        histogram,
+        ["month"],
+        "sum(entries) AS txn_count",
+        "sum(if(delay > 0, entries, 0)) AS late_count",
+        f"sum(if(delay > {WINDOW_DAYS}, entries, 0)) AS beyond_window_count",
+        "min(if(covered * 100 >= total * 99, delay, NULL)) AS p99_delay_days",
+        "max(delay) AS max_delay_days",
+    ).where("max_delay_days IS NOT NULL")

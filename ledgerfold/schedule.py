@@ -1,0 +1,33 @@
+"""Lists of dates for which jobs run."""
+
+from collections.abc import Iterable
+from datetime import date, timedelta
+
+Span = tuple[date, date]
+
+
+def every_day(first: date, last: date) -> list[date]:
+    """Every day from ``first`` through ``last``."""
+    return [first + timedelta(offset) for offset in range((last - first).days + 1)]
+
+
+def month_starts(first: date, last: date) -> list[date]:
+    """Every first of a month from ``first`` through ``last``."""
+    return [day for day in every_day(first, last) if day.day == 1]
+
+
+def shift_months(day: date, months: int) -> date:
+    """The first day of the month that lies ``months`` after the month of ``day``."""
+    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
+    return date(year, month + 1, 1)
+
+
+def trailing_spans(dates: Iterable[date], days: int) -> list[Span]:
+    """The fewest spans that cover each date and the ``days`` before it, both ends included."""
+    spans: list[Span] = []
+    for last in sorted(dates):
+        first = last - timedelta(days)
+        if spans and first <= spans[-1][1] + timedelta(1):
+            first = spans.pop()[0]
+        spans.append((first, last))
+    return spans

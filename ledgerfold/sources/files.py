@@ -1,0 +1,113 @@
+"""Folder listings and small JSON records on any file system that Spark can reach."""
+
+import json
+import uuid
+from bisect import bisect_left
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+
+class Entry(NamedTuple):
+    """A file or folder found by a listing."""
+
+    path: str
+    size: int
+    modified: int
+
+
+class Folder:
+    """A folder addressed through Hadoop's file system API, so it may be local, on HDFS or in a bucket."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        given = self._path_class(str(path))
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._root = self._fs.makeQualified(given)
+        self.path: str = self._root.toString()
+
+    def _child(self, name: str):
+        return self._path_class(f"{self.path}/{name}")
+
+    def uri_path(self) -> str:
+        """The folder's path as it appears inside a URI: percent-encoded, without scheme and host."""
+        return self._root.toUri().getRawPath()
+
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
+    def names(self, subfolder: str) -> list[str]:
+        """The names of the entries directly inside a subfolder."""
+        return [status.getPath().getName() for status in self._fs.listStatus(self._child(subfolder))]
+
+    def matching(self, pattern: str) -> list[Entry]:
+        """The entries that match a glob pattern, ordered by path."""
+        found = self._fs.globStatus(self._child(pattern)) or []
+        return sorted(Entry(s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in found)
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all. Fails if the name is taken."""
+        draft = f"draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        self.rename(draft, name)
+
+    def rename(self, old: str, new: str) -> None:
+        """Give an entry a new name without ever replacing another one."""
+        target = self._child(new)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._child(old), target):
+            raise FileExistsError(f"Could not create {self.path}/{new}; is another writer at work?")
+
+    def temporary_subfolder(self, prefix: str) -> str:
+        """Create a uniquely named subfolder that is removed again when this application ends."""
+        created = self._child(f"{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(created)
+        self._fs.deleteOnExit(created)
+        return created.toString()
+
+
+class Journal:
+    """Numbered JSON records in a folder. The highest number is the current one; none is ever changed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+        self._number = 0
+        self._record: dict = {}
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:010d}.json"
+
+    def _is_free(self, number: int) -> bool:
+        return not self._folder.exists(self._name(number))
+
+    def latest(self) -> dict:
+        """The current record, empty if there is none. Takes few lookups however long the journal is."""
+        reach = 1
+        while not self._is_free(self._number + reach):
+            reach *= 2
+        if reach > 1:
+            unseen = range(self._number + 1, self._number + reach)
+            self._number += bisect_left(unseen, True, key=self._is_free)
+            self._record = json.loads(self._folder.read_text(self._name(self._number)))
+        return self._record
+
+    def append(self, record: dict, after: dict) -> None:
+        """Make ``record`` current, unless someone else has added one since ``after`` was read."""
+        if self.latest() != after:
+            raise FileExistsError(f"{self._folder.path} was changed by another writer")
+        text = json.dumps(record, indent=1)
+        self._folder.create_text(self._name(self._number + 1), text)
+        self._number, self._record = self._number + 1, json.loads(text)
