@@ -31,8 +31,13 @@ def origination_features(bank: Bank, *further_columns: str, days: int = 90) -> D
     loans = bank.loans.where("start_date IS NOT NULL")
     starts = aggregate(loans.where("account_id IS NOT NULL"), start, "count(*) AS loans")
 
+    # Most of the ledger precedes no loan closely; one join removes it before the costlier steps.
+    reach = aggregate(starts, ["account_id"], "min(start_date) AS first_start", "max(start_date) AS last_start")
+    relevant = lookup(bank.ledger(), reach, ["account_id"], "inner").where(
+        f"trans_date BETWEEN date_sub(first_start, {days}) AND last_start"
+    )
     first_visible = f"date_add(greatest(trans_date, {utc_day('posted_at')}), 1) AS visible_from"
-    entries = once_each(bank.ledger(), *ACCOUNT_DAY, first_visible, "type", "cents", "balance")
+    entries = once_each(relevant, *ACCOUNT_DAY, first_visible, "type", "cents", "balance")
     totals = {
         "txn_count": "count(*)",
         "credit_cents": total_where(IS_CREDIT),

@@ -61,9 +61,8 @@ def outlying_debits(
     each earlier day. Only days whose largest debit stands out are joined back to the transactions.
     """
     debits = bank.ledger().where(f"{IS_DEBIT} AND amount IS NOT NULL")
-    entries = once_each(debits, *ACCOUNT_DAY, "amount")
     days = aggregate(
-        entries,
+        once_each(debits, *ACCOUNT_DAY, "amount"),
         ACCOUNT_DAY,
         "count(*) AS n",
         "sum(amount) AS total",
@@ -86,7 +85,7 @@ def outlying_debits(
         .selectExpr("* EXCEPT (earlier)", f"explode(array(sqrt({squares} / (baseline_count - 1)))) AS baseline_stddev")
         .where(f"baseline_stddev >= {min_stddev} AND {z_score('largest')} > {min_z_score}")
     )
-    scored = lookup(entries, suspect_days, ACCOUNT_DAY, "inner").selectExpr(
+    scored = lookup(debits, suspect_days, ACCOUNT_DAY, "inner").selectExpr(
         "trans_id",
         *ACCOUNT_DAY,
         "amount",
@@ -95,4 +94,4 @@ def outlying_debits(
         "baseline_stddev",
         f"{z_score('amount')} AS z_score",
     )
-    return scored.where(f"z_score > {min_z_score}")
+    return scored.where(f"z_score > {min_z_score}").distinct()

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from ledgerfold.functions.dates import as_day, as_instant, utc_day
 from ledgerfold.functions.money import cents, money
-from ledgerfold.operators.relational import aggregate
+from ledgerfold.operators.relational import aggregate, without_keys
 from ledgerfold.session import concurrently, scratch_folder
 from ledgerfold.sources.bank import ledger
 from ledgerfold.sources.stored import StoredTable, by_month, no_rows
@@ -29,7 +29,8 @@ class TransactionTables:
     def load(self, delivery: DataFrame, name: str) -> None:
         """Add a delivery unless it is recorded as finished. After a stop, loading it again completes it."""
         unfinished = [table for table in (self.accepted, self.rejected) if name not in _deliveries(table)]
-        self._add(delivery, {table: {"deliveries": [*_deliveries(table), name]} for table in unfinished})
+        if unfinished:
+            self._add(delivery, {table: {"deliveries": [*_deliveries(table), name]} for table in unfinished})
         log.info("Delivery %s %s", name, "is loaded" if unfinished else "was loaded before")
 
     def add(self, delivery: DataFrame) -> None:
@@ -76,27 +77,25 @@ class TransactionTables:
         }
 
     def _add(self, delivery: DataFrame, progress: dict[StoredTable, dict]) -> None:
-        rows = self._split(delivery)
-        concurrently(self.spark, lambda table: append_unseen(table, rows[table], **progress[table]), progress)
-
-
-def append_unseen(table: StoredTable, rows: DataFrame, **progress) -> None:
-    """Append the transactions whose ``trans_id`` the table lacks, each once.
+        """Append to each table the transactions whose ``trans_id`` it lacks, each once.
 
-    Copies agree in every column, so an earlier one lies in the same partition and has the same posting
-    time. Only those partitions are searched, and only if the rows were posted no later than some stored one.
-    """
-    latest = table.progress().get("latest_posting")
-    times = ("min(unix_micros(posted_at)) AS first", "max(unix_micros(posted_at)) AS last")
-    spans = aggregate(rows, [f"{table.label} AS label"], *times).collect()
-    suspect = [span.label for span in spans if latest is not None and span.first <= latest]
-    unseen = rows.distinct()
-    if suspect:
-        earliest = min(span.first for span in spans)
-        stored = table.read(suspect).where(f"posted_at >= timestamp_micros({earliest})")
-        unseen = unseen.join(stored.select("trans_id"), "trans_id", "left_anti")
-    postings = [span.last for span in spans] + ([] if latest is None else [latest])
-    table.append(unseen, latest_posting=max(postings, default=None), **progress)
+        Copies agree in every column, so an earlier one has the same posting time and lies in the same
+        partition. Only those partitions are searched, and none if all the rows were posted after the stored.
+        """
+        rows = self._split(delivery)
+        posted = f"unix_micros({as_instant('posted_at', dict(delivery.dtypes)['posted_at'])})"
+        first, last = delivery.selectExpr(f"min({posted})", f"max({posted})").first()
+
+        def append_unseen(table: StoredTable) -> None:
+            latest = table.progress().get("latest_posting")
+            unseen = rows[table].distinct()
+            if None not in (first, latest) and first <= latest:
+                stored = table.read(table.partitions_of(rows[table])).where(f"{posted} >= {first}")
+                unseen = without_keys(unseen, stored, ["trans_id"])
+            latest = max((moment for moment in (latest, last) if moment is not None), default=None)
+            table.append(unseen, latest_posting=latest, **progress[table])
+
+        concurrently(self.spark, append_unseen, progress)
 
 
 def _deliveries(table: StoredTable) -> list[str]:

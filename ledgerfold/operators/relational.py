@@ -32,6 +32,16 @@ def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(restated, list(keys), how)
 
 
+def without_keys(rows: DataFrame, present: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key isn't among ``present``.
+
+    Spark would move an anti join below a grouping of ``rows``, where a frequent key isn't reduced yet. An
+    outer join stays where it is put.
+    """
+    matched = rows.join(present.selectExpr(*keys, "true AS _present"), list(keys), "left")
+    return matched.where("_present IS NULL").select(*rows.columns)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key in the given order.
 

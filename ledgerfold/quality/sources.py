@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from ledgerfold.functions.dates import utc_day
 from ledgerfold.functions.money import cents
 from ledgerfold.metrics.activity import WINDOW_DAYS, once_each
-from ledgerfold.operators.relational import aggregate, stack
+from ledgerfold.operators.relational import aggregate, stack, without_keys
 from ledgerfold.operators.running import running
 from ledgerfold.sources.bank import Bank
 from ledgerfold.sources.layouts import (
@@ -93,19 +93,13 @@ def find_orphans(bank: Bank) -> DataFrame:
         each = ", ".join(f"'{column}', {targets.index(target)}, bigint({column})" for column, target in links.items())
         columns = f"stack({len(links)}, {each}) AS (column_name, target, missing_id)"
         pointers.append(bank.raw(table).selectExpr(f"'bank_{table}' AS table_name", columns))
-    wanted = aggregate(
-        stack(*pointers).where("missing_id IS NOT NULL"),
-        ["table_name", "column_name", "missing_id"],
-        "count(*) AS row_count",
-        # Joining on an aggregate keeps the join above the grouping, where frequent ids are already reduced.
-        "max(target) AS target",
-    )
+    named = ["table_name", "column_name", "missing_id", "target"]
+    wanted = aggregate(stack(*pointers).where("missing_id IS NOT NULL"), named, "count(*) AS row_count")
     present = [
         bank.raw(table).selectExpr(f"{number} AS target", f"bigint({id_column(table)}) AS missing_id")
         for number, table in enumerate(targets)
     ]
-    orphans = wanted.join(stack(*present), ["target", "missing_id"], "left_anti")
-    return orphans.select("table_name", "column_name", "missing_id", "row_count")
+    return without_keys(wanted, stack(*present), ["target", "missing_id"]).drop("target")
 
 
 def reconcile_balances(bank: Bank) -> DataFrame:

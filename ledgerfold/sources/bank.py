@@ -1,6 +1,6 @@
 """The bank's source tables, with their dates typed, wherever they are kept."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import cache, cached_property
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.functions.dates import as_day, as_instant, day_literal, is_day
 from ledgerfold.functions.money import cents
-from ledgerfold.schedule import Span
+from ledgerfold.schedule import Span, every_day
 from ledgerfold.sources.catalog import qualified
 from ledgerfold.sources.layouts import LAYOUTS, LINES_SCHEMA, REQUESTS_SCHEMA, extract_schema
 
@@ -16,6 +16,7 @@ from ledgerfold.sources.layouts import LAYOUTS, LINES_SCHEMA, REQUESTS_SCHEMA, e
 DATE_NAMES = {"account": "opened_date", "loan": "start_date", "trans": "trans_date"}
 # The days that yyMMdd text can name.
 FIRST_DAY, LAST_DAY = date(2000, 1, 1), date(2099, 12, 31)
+MAX_LISTED_DAYS = 400
 
 
 def typed(rows: DataFrame, table: str) -> DataFrame:
@@ -42,20 +43,33 @@ def typed(rows: DataFrame, table: str) -> DataFrame:
 def ledger(trans: DataFrame, *spans: Span) -> DataFrame:
     """The typed transactions that have an account and a valid date, within the spans if any are given.
 
-    yyMMdd text sorts like the days it names, so the spans are tested on the stored column. That lets the
-    Parquet scan skip whole row groups, and only the surviving rows are parsed.
+    The spans are tested on the stored column, so that they reach the scan and only surviving rows are parsed.
     """
     stored_type = dict(trans.dtypes)["date"]
     if stored_type == "string":
-        valid = is_day("date")
-        clipped = [(max(first, FIRST_DAY), min(last, LAST_DAY)) for first, last in spans]
-        ranges = [f"date BETWEEN '{a:%y%m%d}' AND '{b:%y%m%d}'" if a <= b else "false" for a, b in clipped]
+        dated = _text_within(spans) if spans else is_day("date")
     else:
         day = as_day("date", stored_type)
-        valid = f"{day} IS NOT NULL"
         ranges = [f"{day} BETWEEN {day_literal(first)} AND {day_literal(last)}" for first, last in spans]
-    within = " OR ".join(ranges) or "true"
-    return typed(trans.where(f"account_id IS NOT NULL AND ({within}) AND {valid}"), "trans")
+        dated = " OR ".join(ranges) or f"{day} IS NOT NULL"
+    return typed(trans.where(f"account_id IS NOT NULL AND ({dated})"), "trans")
+
+
+def _text_within(spans: Sequence[Span]) -> str:
+    """The condition that yyMMdd text names a day within the spans.
+
+    Junk such as '?' stretches the minimum and maximum of every Parquet row group, so a range can't skip any.
+    A list of days is tested against the row group's dictionary instead, which can.
+    """
+    spans = [(max(first, FIRST_DAY), min(last, LAST_DAY)) for first, last in spans]
+    spans = [(first, last) for first, last in spans if first <= last]
+    if not spans:
+        return "false"
+    if sum((last - first).days + 1 for first, last in spans) <= MAX_LISTED_DAYS:
+        listed = ", ".join(f"'{day:%y%m%d}'" for span in spans for day in every_day(*span))
+        return f"date IN ({listed})"
+    ranges = " OR ".join(f"date BETWEEN '{first:%y%m%d}' AND '{last:%y%m%d}'" for first, last in spans)
+    return f"({ranges}) AND {is_day('date')}"
 
 
 class Bank:
