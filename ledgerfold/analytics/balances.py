@@ -1,72 +1,74 @@
-"""Features of an account's balance over time."""
+"""Features of an account's balance over time.
+
+The windows here run over days or months that are already aggregated, so the calendar bounds their length.
+"""
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from ledgerfold.functions.dates import day_literal, month_number
-from ledgerfold.functions.money import cents, money
-from ledgerfold.metrics.activity import FLOW_TOTALS, WINDOW_DAYS, account_days, distinct_entries
-from ledgerfold.operators.relational import aggregate, stack
-from ledgerfold.sources.bank import FIRST_DAY, Bank
+from ledgerfold.functions.dates import month_number
+from ledgerfold.functions.totals import total
+from ledgerfold.metrics.activity import WINDOW_DAYS, account_days, flows
+from ledgerfold.operators.relational import not_null
+from ledgerfold.sources.bank import FIRST_DAY, Bank, once_each
 
 
 def closing_balances(bank: Bank) -> DataFrame:
     """Per account and day with a transaction: the last one, the balance after it, and how many there were."""
-    days = account_days(distinct_entries(bank.ledger()))
+    days = account_days(once_each(bank.ledger(), "account_id", "trans_date", "balance"), ["txn_count"])
     return days.select("account_id", "trans_date", "closing_trans_id", "closing_balance", "txn_count")
 
 
 def carried_balances(bank: Bank, as_of: date, days: int = WINDOW_DAYS) -> DataFrame:
     """Each account's balance over all calendar days of the window, carried over days without a transaction.
 
-    Everything before the window collapses into its first day. A closing balance is then weighted by the
-    days for which it stands, so no row is made for the quiet days.
+    Everything before the window collapses into its first day. A closing balance is then weighted by the days
+    for which it stands, so no row is made for the quiet days.
     """
-    first, end = day_literal(as_of - timedelta(days)), day_literal(as_of + timedelta(1))
-    closings = aggregate(
-        bank.ledger((FIRST_DAY, as_of)).where("balance IS NOT NULL"),
-        ["account_id", f"greatest(trans_date, {first}) AS since"],
-        "max_by(balance, struct(trans_date, trans_id)) AS balance",
-    )
-    until = f"coalesce(lead(since) OVER (PARTITION BY account_id ORDER BY since), {end})"
-    standing = stack(bank.accounts.selectExpr("account_id", "true AS listed"), closings).selectExpr(
-        "*", f"zeroifnull(datediff({until}, since)) AS days"
+    closings = (
+        not_null(bank.ledger((FIRST_DAY, as_of)), "balance")
+        .groupBy("account_id", F.greatest("trans_date", F.lit(as_of - timedelta(days))).alias("since"))
+        .agg(F.max_by("balance", F.struct("trans_date", "trans_id")).alias("balance"))
     )
-    totals = aggregate(
-        standing,
-        ["account_id"],
-        "max(listed) AS listed",
-        "int(sum(days)) AS known_days",
-        "int(sum(if(balance < 0, days, 0))) AS overdrawn_days",
-        f"try_divide(sum({cents('balance')} * days) / 100, sum(days)) AS avg_balance",
-        "min(balance) AS min_balance",
+    next_closing = F.lead("since").over(Window.partitionBy("account_id").orderBy("since"))
+    standing = closings.withColumn("days", F.datediff(F.coalesce(next_closing, F.lit(as_of + timedelta(1))), "since"))
+    averages = standing.groupBy("account_id").agg(
+        total("days").cast("int").alias("known_days"),
+        total("days", F.col("balance") < 0).cast("int").alias("overdrawn_days"),
+        (F.sum(F.col("balance") * F.col("days")) / F.sum("days")).alias("avg_balance"),
+        F.min("balance").alias("min_balance"),
     )
-    return totals.where("listed").drop("listed")
+    all_accounts = bank.accounts.select("account_id").join(averages, "account_id", "left")
+    return all_accounts.fillna(0, ["known_days", "overdrawn_days"])
 
 
 def monthly_statements(bank: Bank) -> DataFrame:
     """Turnover and opening and closing balance for every month from an account's first entry to its last."""
-    months = aggregate(
-        distinct_entries(bank.ledger()),
-        ["account_id", "trunc(trans_date, 'month') AS month"],
-        *FLOW_TOTALS,
-        "max_by(balance, if(balance IS NULL, NULL, struct(trans_date, trans_id))) AS last_balance",
+    turnover = ("txn_count", "credit_amount", "debit_amount")
+    position = F.when(F.isnotnull("balance"), F.struct("trans_date", "trans_id"))
+    months = (
+        once_each(bank.ledger(), "account_id", "trans_date", "type", "amount", "balance")
+        .groupBy("account_id", F.trunc("trans_date", "month").alias("month"))
+        .agg(*flows(*turnover), F.max_by("balance", position).alias("last_balance"))
     )
-    in_order = "PARTITION BY account_id ORDER BY month"
-    carried = months.selectExpr(
-        "*",
-        f"last(last_balance, true) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS opening",
-        f"last(last_balance, true) OVER ({in_order}) AS closing_balance",
-        f"lead({month_number('month')}) OVER ({in_order}) - {month_number('month')} - 1 AS empty_months",
+    by_month = Window.partitionBy("account_id").orderBy("month")
+    known_balance = F.last("last_balance", ignorenulls=True)
+    carried = months.withColumns(
+        {
+            "opening_balance": known_balance.over(by_month.rowsBetween(Window.unboundedPreceding, -1)),
+            "closing_balance": known_balance.over(by_month),
+            "empty_months": F.zeroifnull(month_number(F.lead("month").over(by_month)) - month_number("month") - 1),
+        }
     )
-    return carried.selectExpr("*", "explode(sequence(0, zeroifnull(empty_months))) AS later").selectExpr(
+    # Each month with entries also makes the rows of the empty months that follow it.
+    has_entries = F.col("offset") == 0
+    return carried.withColumn("offset", F.explode(F.sequence(F.lit(0), "empty_months"))).select(
         "account_id",
-        "add_months(month, later) AS month",
-        "if(later = 0, txn_count, 0) AS txn_count",
-        f"if(later = 0, {money('credit_cents')}, 0) AS credit_amount",
-        f"if(later = 0, {money('debit_cents')}, 0) AS debit_amount",
-        "if(later = 0, opening, closing_balance) AS opening_balance",
+        F.add_months("month", "offset").alias("month"),
+        *(F.when(has_entries, F.col(name)).otherwise(0).alias(name) for name in turnover),
+        F.when(has_entries, F.col("opening_balance")).otherwise(F.col("closing_balance")).alias("opening_balance"),
         "closing_balance",
     )
 
@@ -75,16 +77,16 @@ def overdrafts(bank: Bank) -> DataFrame:
     """The periods in which an account closed its days overdrawn, with their length and lowest balance.
 
     A spell ends on the next day that closes at 0 or more, so that day identifies it: walking the days
-    backwards, it is the earliest such day seen so far.
+    backwards, it is the earliest such day seen so far. A spell that is still open has no end.
     """
-    days = account_days(bank.ledger().where("balance IS NOT NULL"))
-    recovery = "min(if(closing_balance >= 0, trans_date, NULL)) OVER (PARTITION BY account_id ORDER BY trans_date DESC)"
-    spells = aggregate(
-        days.selectExpr("*", f"{recovery} AS end_date").where("closing_balance < 0"),
-        ["account_id", "end_date"],
-        "min(trans_date) AS start_date",
-        "min(closing_balance) AS lowest_balance",
-    )
-    return spells.selectExpr(
-        "account_id", "start_date", "end_date", "datediff(end_date, start_date) AS length_days", "lowest_balance"
+    is_overdrawn = F.col("closing_balance") < 0
+    backwards = Window.partitionBy("account_id").orderBy(F.desc("trans_date"))
+    spells = (
+        account_days(not_null(bank.ledger(), "balance"), ["txn_count"])
+        .withColumn("end_date", F.min(F.when(~is_overdrawn, F.col("trans_date"))).over(backwards))
+        .where(is_overdrawn)
+        .groupBy("account_id", "end_date")
+        .agg(F.min("trans_date").alias("start_date"), F.min("closing_balance").alias("lowest_balance"))
     )
+    length = F.datediff("end_date", "start_date").alias("length_days")
+    return spells.select("account_id", "start_date", "end_date", length, "lowest_balance")

@@ -1,20 +1,22 @@
-"""Client features: birth dates, home district, cash flow over several windows, spending and peer rank."""
+"""Client features: birth date, home district, cash flow over several windows, spending and rank among peers."""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ledgerfold.functions.dates import age_years, birth_date, day_literal, has_raised_month
+from ledgerfold.functions.births import age_years, birth_date, has_raised_month
+from ledgerfold.functions.codes import has_purpose, is_credit, is_debit
+from ledgerfold.functions.day_bits import count_days, day_run, word_names
 from ledgerfold.functions.fields import parse_field
-from ledgerfold.functions.money import mean_money, money, total_where
-from ledgerfold.metrics.activity import FLOW_TOTALS, FLOWS, window_ledger
-from ledgerfold.metrics.holders import client_totals
-from ledgerfold.operators.relational import aggregate, lookup
-from ledgerfold.operators.running import running
-from ledgerfold.session import materialize
+from ledgerfold.functions.totals import round_to_cents, total, totals
+from ledgerfold.metrics.activity import flow_values, flows, window_ledger
+from ledgerfold.metrics.holders import per_client
+from ledgerfold.operators.relational import not_null, skew_join
+from ledgerfold.operators.running import cumulative_counts
+from ledgerfold.scratch import materialize
 from ledgerfold.sources.bank import Bank
-from ledgerfold.sources.layouts import IS_DEBIT
 
 CASHFLOW_WINDOWS = (7, 30, 90, 365)
 SPENDING_PURPOSES = ("HOUSEHOLD", "INSURANCE", "LEASING", "LOAN", "SHOPPING")
@@ -22,26 +24,26 @@ SPENDING_PURPOSES = ("HOUSEHOLD", "INSURANCE", "LEASING", "LOAN", "SHOPPING")
 
 def birth_dates(bank: Bank, as_of: date) -> DataFrame:
     """Each client's birth date and age, also where the birth number has its month raised by 50."""
-    born = bank.clients.selectExpr("*", f"{birth_date('birth_number', raised_months=True)} AS birth_date")
-    return born.selectExpr(
+    number = F.col("birth_number")
+    return bank.clients.withColumn("birth_date", birth_date(number, raised_months=True)).select(
         "client_id",
         "birth_date",
-        f"if(birth_date IS NULL, NULL, {has_raised_month('birth_number')}) AS month_raised",
-        f"{age_years('birth_date', day_literal(as_of))} AS age_years",
+        F.when(F.isnotnull("birth_date"), has_raised_month(number)).alias("month_raised"),
+        age_years("birth_date", F.lit(as_of)).alias("age_years"),
     )
 
 
 def district_features(bank: Bank) -> DataFrame:
-    """Each client with figures of the home district; a placeholder such as '?' counts as unknown."""
-    districts = bank.districts.selectExpr(
-        "a1 AS district_id",
-        "a2 AS district_name",
-        "a3 AS region",
-        "a4 AS inhabitants",
-        "a11 AS average_salary",
-        f"a13 - {parse_field('a12', 'double')} AS unemployment_change",
-        f"try_subtract(a16, {parse_field('a15', 'bigint')}) AS crime_change",
-        "try_divide(1000D * a16, a4) AS crimes_per_1000",
+    """Each client with figures of the home district. A placeholder such as '?' counts as unknown."""
+    districts = bank.districts.select(
+        F.col("a1").alias("district_id"),
+        F.col("a2").alias("district_name"),
+        F.col("a3").alias("region"),
+        F.col("a4").alias("inhabitants"),
+        F.col("a11").alias("average_salary"),
+        (F.col("a13") - parse_field(F.col("a12"), "double")).alias("unemployment_change"),
+        F.try_subtract("a16", parse_field(F.col("a15"), "bigint")).alias("crime_change"),
+        F.try_divide(F.col("a16") * 1000.0, "a4").alias("crimes_per_1000"),
     )
     return bank.clients.select("client_id", "district_id").join(districts, "district_id", "left").drop("district_id")
 
@@ -49,70 +51,69 @@ def district_features(bank: Bank) -> DataFrame:
 def cashflow_windows(bank: Bank, as_of: date, windows: Sequence[int] = CASHFLOW_WINDOWS) -> DataFrame:
     """Each client's cash flow and number of active days over several trailing windows, from one scan.
 
-    Distinct days don't add up across accounts. Each account therefore carries one bit per day, packed into
-    a few integers, and a client's days are the bits set in any of their accounts.
+    All windows travel side by side in one row per account, with the account's active days as bits.
     """
     windows = sorted(set(windows))
-    words = range(windows[-1] // 64 + 1)
-    ledger = window_ledger(bank, [as_of], windows[-1]).selectExpr(
-        "*", f"datediff({day_literal(as_of)}, trans_date) AS age"
+    words = word_names(windows[-1] + 1)
+    age = F.col("age")
+    sums = {f"{name}_{days}": total(value, age <= days) for name, value in flow_values().items() for days in windows}
+    per_account = (
+        window_ledger(bank, [as_of], windows[-1])
+        .withColumn("age", F.datediff(F.lit(as_of), "trans_date"))
+        .groupBy("account_id")
+        .agg(
+            *(value.alias(name) for name, value in sums.items()),
+            *(F.bit_or(day_run(age, word)).alias(name) for word, name in enumerate(words)),
+        )
     )
-    measures = {f"{name}_{days}": (total, days) for days in windows for name, total in FLOWS.items()}
-    per_account = aggregate(
-        ledger,
-        ["account_id"],
-        *(f"{total} FILTER (WHERE age <= {days}) AS {name}" for name, (total, days) in measures.items()),
-        *(f"bit_or(if(age div 64 = {word}, shiftleft(1L, age % 64), 0)) AS days_{word}" for word in words),
-    )
-    per_client = client_totals(
-        bank.clients,
-        bank.rights,
-        per_account,
-        *(f"sum({name}) AS {name}" for name in measures),
-        *(f"zeroifnull(bit_or(days_{word})) AS days_{word}" for word in words),
-    )
-    return per_client.selectExpr("client_id", f"inline(array({', '.join(map(_window_features, windows))}))")
+    clients = per_client(bank, per_account, *totals(*sums), *(F.zeroifnull(F.bit_or(w)).alias(w) for w in words))
+    return clients.select("client_id", F.inline(F.array(*(_window_features(days, words) for days in windows))))
 
 
-def _window_features(days: int) -> str:
-    whole_words, last_bit = divmod(days, 64)
-    bits = [*(f"days_{word}" for word in range(whole_words)), f"shiftleft(days_{whole_words}, {63 - last_bit})"]
-    return f"""struct(
-        {days} AS window_days,
-        zeroifnull(txn_count_{days}) AS txn_count,
-        bigint({" + ".join(f"bit_count({word})" for word in bits)}) AS active_days,
-        {money(f"credit_cents_{days}")} AS credit_amount,
-        {money(f"debit_cents_{days}")} AS debit_amount,
-        {money(f"salary_cents_{days}")} AS salary_inflow,
-        {mean_money(f"amount_cents_{days}", f"amount_count_{days}")} AS avg_amount)"""
+def _window_features(days: int, words: list[str]) -> Column:
+    return F.struct(
+        F.lit(days).alias("window_days"),
+        F.col(f"txn_count_{days}").alias("txn_count"),
+        count_days(words, days).alias("active_days"),
+        *(F.col(f"{name}_{days}").alias(name) for name in ("credit_amount", "debit_amount", "salary_inflow")),
+        F.zeroifnull(F.try_divide(f"amount_sum_{days}", f"amount_count_{days}")).alias("avg_amount"),
+    )
 
 
 def spending_mix(bank: Bank, as_of: date, purposes: Sequence[str] = SPENDING_PURPOSES) -> DataFrame:
     """Each client's 30-day debits, split into one column per purpose and one for all the rest."""
-    parts = {purpose.lower(): f"k_symbol = '{purpose}'" for purpose in purposes}
-    parts = {"debit": "true", **parts, "other": f"({' OR '.join(parts.values())}) IS NOT TRUE"}
-    debits = window_ledger(bank, [as_of]).where(IS_DEBIT)
-    per_account = aggregate(debits, ["account_id"], *(f"{total_where(test)} AS {name}" for name, test in parts.items()))
-    amounts = [f"{money(f'sum({name})')} AS {name}_amount" for name in parts]
-    return client_totals(bank.clients, bank.rights, per_account, *amounts)
+    amounts = {
+        "debit_amount": total("amount"),
+        **{f"{purpose.lower()}_amount": total("amount", has_purpose(purpose)) for purpose in purposes},
+        "other_amount": total("amount", F.isnull("k_symbol") | ~has_purpose(*purposes)),
+    }
+    debits = window_ledger(bank, [as_of]).where(is_debit())
+    per_account = debits.groupBy("account_id").agg(*(amount.alias(name) for name, amount in amounts.items()))
+    return per_client(bank, per_account, *totals(*amounts))
 
 
 def peer_ranks(bank: Bank, as_of: date) -> DataFrame:
-    """Each client's 30-day inflow with its rank, its percentile and the median among the district's clients.
+    """Each client's 30-day inflow, with its rank, its percentile and the median among the district's clients.
 
-    Districts are few and huge, so they aren't sorted one per task: all three figures follow from a running
+    Districts are few and huge, so they aren't sorted one per task. All three figures follow from a running
     count over each district's distinct amounts.
     """
-    per_account = aggregate(window_ledger(bank, [as_of]), ["account_id"], *FLOW_TOTALS)
-    totals = ("max(district_id) AS district_id", f"{money('sum(credit_cents)')} AS credit_amount")
-    inflows = materialize(client_totals(bank.clients.where("district_id IS NOT NULL"), bank.rights, per_account, *totals))
-
-    level = ["district_id", "credit_amount"]
-    ties = aggregate(inflows, level, "count(*) AS tied")
-    levels = running(ties, ["district_id"], ["credit_amount"], {"not_above": ("sum", "tied")}, shaped_like=inflows)
-    sized = materialize(lookup(levels, aggregate(inflows, ["district_id"], "count(*) AS peers"), ["district_id"]))
-    middle = sized.where("peers BETWEEN 2 * (not_above - tied) AND 2 * not_above")
-    medians = aggregate(middle, ["district_id"], "avg(credit_amount) AS district_median")
-    return lookup(lookup(inflows, sized, level), medians, ["district_id"]).selectExpr(
-        "client_id", *level, "peers - not_above + 1 AS district_rank", "not_above / peers AS peer_share", "district_median"
+    per_account = window_ledger(bank, [as_of]).where(is_credit()).groupBy("account_id").agg(*flows("amount_sum"))
+    clients = per_client(
+        bank,
+        per_account,
+        F.max("district_id").alias("district_id"),
+        round_to_cents(total("amount_sum")).alias("credit_amount"),
+    )
+    inflows = materialize(not_null(clients, "district_id"))
+    levels = cumulative_counts(inflows, ["district_id"], "credit_amount")
+
+    peers, not_above = F.col("group_size"), F.col("not_above")
+    in_the_middle = levels.where((peers / 2).between(not_above - F.col("tied"), not_above))
+    medians = in_the_middle.groupBy("district_id").agg(F.avg("credit_amount").alias("district_median"))
+    return skew_join(inflows.join(levels, ["district_id", "credit_amount"]), medians, ["district_id"]).select(
+        *inflows.columns,
+        (peers - not_above + 1).alias("district_rank"),
+        (not_above / peers).alias("peer_share"),
+        "district_median",
     )

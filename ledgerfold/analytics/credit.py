@@ -1,116 +1,70 @@
-"""Credit risk features: what was known at origination, debt service, arrears and the portfolio."""
+"""Credit risk: the burden of debt on an income, instalments in arrears, and the loan portfolio."""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.dates import month_number, utc_day
-from ledgerfold.functions.money import cents, money, total_where
-from ledgerfold.metrics.activity import ACCOUNT_DAY, once_each
-from ledgerfold.operators.as_of import range_join, totals_around
-from ledgerfold.operators.relational import aggregate, lookup, stack
-from ledgerfold.schedule import shift_months
-from ledgerfold.sources.bank import Bank
-from ledgerfold.sources.layouts import IS_ACTIVE_LOAN, IS_CREDIT, IS_DEBIT, IS_DEFAULTED_LOAN, IS_OWNER
+from ledgerfold.days import month_start, whole_year
+from ledgerfold.functions.codes import defaulted, has_purpose, is_active_loan, is_credit, is_debit, is_owner
+from ledgerfold.functions.dates import month_number
+from ledgerfold.functions.totals import round_to_cents, total, totals
+from ledgerfold.operators.as_of import totals_after
+from ledgerfold.operators.relational import not_null, skew_join, union_all
+from ledgerfold.sources.bank import Bank, once_each
 
-IS_INCOME = f"{IS_CREDIT} AND k_symbol IN ('SALARY', 'PENSION')"
-IS_INSTALMENT = f"{IS_DEBIT} AND k_symbol = 'LOAN'"
-DEFAULTED = f"CASE WHEN {IS_DEFAULTED_LOAN} THEN true WHEN {IS_ACTIVE_LOAN} THEN false END"
+INCOME_PURPOSES = ("SALARY", "PENSION")
+# The names of the levels of a cube over region and year, in the order of their grouping id.
+PORTFOLIO_LEVELS = ["region_year", "region", "year", "all"]
 
 
-def origination_features(bank: Bank, *further_columns: str, days: int = 90) -> DataFrame:
-    """Each dated loan with its account's activity in the days before it began, and its outcome.
+def debt_service(bank: Bank, as_of: date, income_months: int = 3) -> DataFrame:
+    """Each owner's monthly instalments and standing orders against the mean income of the last full months.
 
-    Only transactions both dated and posted before the start count, so nothing leaks from the future. A
-    transaction is thus visible to the loans that start within a range of days. Both sides are reduced to
-    days, and a start day meets only the ranges that reach into its own stretch of the calendar.
-    ``further_columns`` are added as they are; they may use the loan's columns and the balance totals.
+    A jointly owned account counts fully for each owner. The ratio is null without an income.
     """
-    start = ["account_id", "start_date"]
-    loans = bank.loans.where("start_date IS NOT NULL")
-    starts = aggregate(loans.where("account_id IS NOT NULL"), start, "count(*) AS loans")
-
-    # Most of the ledger precedes no loan closely; one join removes it before the costlier steps.
-    reach = aggregate(starts, ["account_id"], "min(start_date) AS first_start", "max(start_date) AS last_start")
-    relevant = lookup(bank.ledger(), reach, ["account_id"], "inner").where(
-        f"trans_date BETWEEN date_sub(first_start, {days}) AND last_start"
-    )
-    first_visible = f"date_add(greatest(trans_date, {utc_day('posted_at')}), 1) AS visible_from"
-    entries = once_each(relevant, *ACCOUNT_DAY, first_visible, "type", "cents", "balance")
-    totals = {
-        "txn_count": "count(*)",
-        "credit_cents": total_where(IS_CREDIT),
-        "debit_cents": total_where(IS_DEBIT),
-        "balance_cents": f"sum({cents('balance')})",
-        "balance_count": "count(balance)",
-        "overdrawn_count": "count_if(balance < 0)",
-    }
-    ranges = aggregate(
-        entries,
-        ["account_id", "visible_from", f"date_add(trans_date, {days}) AS visible_to"],
-        *(f"{total} AS {name}" for name, total in totals.items()),
-        "min(balance) AS min_balance",
-    )
-    visible = range_join(starts.select(*start), ranges, "account_id", "start_date", ("visible_from", "visible_to"), days)
-    sums = [f"sum({name}) AS {name}" for name in ("loans", *totals)]
-    per_start = aggregate(stack(starts, visible), start, *sums, "min(min_balance) AS min_balance").selectExpr(
-        "*", "sum(loans) OVER (PARTITION BY account_id ORDER BY start_date) - loans AS earlier_loans"
-    )
-
-    with_account = loans.join(bank.accounts.select("account_id", "opened_date"), "account_id", "left")
-    return lookup(with_account, per_start, start).selectExpr(
-        "loan_id",
-        "start_date",
-        "zeroifnull(txn_count) AS txn_count",
-        f"{money('credit_cents')} AS credit_amount",
-        f"{money('debit_cents')} AS debit_amount",
-        "min_balance",
-        "datediff(start_date, opened_date) AS account_tenure_days",
-        "zeroifnull(earlier_loans) AS earlier_loans",
-        f"{DEFAULTED} AS defaulted",
-        *further_columns,
+    months = (month_start(as_of, -income_months), month_start(as_of) - timedelta(1))
+    earnings = bank.ledger(months).where(is_credit() & has_purpose(*INCOME_PURPOSES))
+    amounts = union_all(
+        once_each(earnings, "account_id", F.col("amount").alias("income")),
+        bank.loans.where(is_active_loan()).select("account_id", F.col("payments").alias("loan_payments")),
+        bank.orders.select("order_id", "account_id", F.col("amount").alias("standing_orders")).distinct(),
     )
+    sums = totals("income", "loan_payments", "standing_orders")
+    owned = bank.dispositions.where(is_owner()).select("client_id", "account_id").distinct()
+    owners = skew_join(owned, amounts.groupBy("account_id").agg(*sums), ["account_id"]).groupBy("client_id").agg(*sums)
 
-
-def debt_service(bank: Bank, as_of: date, income_months: int = 3) -> DataFrame:
-    """Each owner's instalments and standing orders against the mean income of the last full months."""
-    span = (shift_months(as_of, -income_months), shift_months(as_of, 0) - timedelta(1))
-    amounts = stack(
-        once_each(bank.ledger(span).where(IS_INCOME), "account_id", "cents AS income"),
-        bank.loans.where(IS_ACTIVE_LOAN).selectExpr("account_id", f"{cents('payments')} AS instalments"),
-        bank.orders.selectExpr("order_id", "account_id", "cents AS orders").distinct(),
-    )
-    sums = [f"sum({column}) AS {column}" for column in ("income", "instalments", "orders")]
-    owned = bank.rights.where(IS_OWNER).select("client_id", "account_id").distinct()
-    owners = aggregate(lookup(owned, aggregate(amounts, ["account_id"], *sums), ["account_id"]), ["client_id"], *sums)
-    return owners.selectExpr(
+    income, burden = F.col("income") / income_months, F.col("loan_payments") + F.col("standing_orders")
+    return owners.select(
         "client_id",
-        f"{money('income')} / {income_months} AS monthly_income",
-        f"{money('instalments')} AS loan_payments",
-        f"{money('orders')} AS standing_orders",
-    ).selectExpr(
-        "*", "if(monthly_income > 0, (loan_payments + standing_orders) / monthly_income, NULL) AS debt_service_ratio"
+        income.alias("monthly_income"),
+        "loan_payments",
+        "standing_orders",
+        F.when(round_to_cents(F.col("income")) > 0, burden / income).alias("debt_service_ratio"),
     )
 
 
 def arrears(bank: Bank, year: int) -> DataFrame:
-    """Per loan, the instalments due in a year against the debits of that amount made after its start."""
+    """Per loan, the instalments due in a year against the loan debits of that amount made after its start."""
     key = ["account_id", "payments"]
-    loans = bank.loans.where("account_id IS NOT NULL AND start_date IS NOT NULL AND duration > 0 AND payments > 0")
-    debits = bank.ledger((date(year, 1, 1), date(year, 12, 31))).where(IS_INSTALMENT)
-    instalments = once_each(debits, "account_id", "amount AS payments", "trans_date AS start_date")
-    per_day = aggregate(instalments, [*key, "start_date"], "count(*) AS debits")
-    paid = totals_around(loans, per_day, key, "start_date", "1 FOLLOWING AND UNBOUNDED FOLLOWING", {"paid": "sum(debits)"})
+    loans = not_null(bank.loans, "account_id", "start_date").where((F.col("duration") > 0) & (F.col("payments") > 0))
+    debits = bank.ledger(whole_year(year)).where(is_debit() & has_purpose("LOAN"))
+    instalments = once_each(debits, "account_id", F.col("amount").alias("payments"), F.col("trans_date").alias("day"))
+    starts = loans.withColumn("day", F.col("start_date"))
+    paid = totals_after(starts, instalments.groupBy(*key, "day").count(), key, "day", {"paid": F.sum("count")})
 
     # Instalment k falls due k months after the start month.
-    in_january = f"({year * 12} - {month_number('start_date')})"
-    due = f"greatest(0, floor(least(duration, {in_january} + 11)) - greatest(1, {in_january}) + 1)"
-    counts = lookup(loans, paid, [*key, "start_date"]).selectExpr(
-        "loan_id", "payments", f"{due} AS due_count", "zeroifnull(paid) AS paid_count"
+    in_january = year * 12 - month_number("start_date")
+    first_due, last_due = F.greatest(in_january, F.lit(1)), F.floor(F.least(in_january + 11, "duration"))
+    due_count, paid_count = F.greatest(last_due - first_due + 1, F.lit(0)), F.zeroifnull("paid")
+    missed_count = F.greatest(due_count - paid_count, F.lit(0))
+    return skew_join(starts, paid, [*key, "day"]).select(
+        "loan_id",
+        due_count.alias("due_count"),
+        paid_count.alias("paid_count"),
+        missed_count.alias("missed_count"),
+        (missed_count * F.col("payments")).alias("arrears_amount"),
     )
-    missed = "greatest(0, due_count - paid_count)"
-    return counts.selectExpr("* EXCEPT (payments)", f"{missed} AS missed_count", f"{missed} * payments AS arrears_amount")
 
 
 def portfolio_rollup(bank: Bank) -> DataFrame:
@@ -118,29 +72,27 @@ def portfolio_rollup(bank: Bank) -> DataFrame:
 
     Loans are totalled before each join, first per account and then per district.
     """
-    measures = {
-        "loans": "count(*)",
-        "lent": "sum(cents)",
-        "active": total_where(IS_ACTIVE_LOAN),
-        "defaults": f"count_if({IS_DEFAULTED_LOAN})",
-        "rated": f"count({DEFAULTED})",
-    }
-    sums = [f"sum({name}) AS {name}" for name in measures]
-    per_account = aggregate(
-        bank.loans,
-        ["account_id", "year(start_date) AS start_year"],
-        *(f"{total} AS {name}" for name, total in measures.items()),
+    per_account = bank.loans.groupBy("account_id", F.year("start_date").alias("start_year")).agg(
+        F.count("*").alias("loan_count"),
+        total("amount").alias("total_amount"),
+        total("amount", is_active_loan()).alias("active_amount"),
+        F.count_if(defaulted()).alias("defaults"),
+        F.count(defaulted()).alias("outcomes"),
+    )
+    volumes = totals("loan_count", "total_amount", "active_amount")
+    per_district = (
+        per_account.join(bank.accounts.select("account_id", "district_id"), "account_id", "left")
+        .groupBy("district_id", "start_year")
+        .agg(*volumes, *totals("defaults", "outcomes"))
     )
-    placed = per_account.join(bank.accounts.select("account_id", "district_id"), "account_id", "left")
-    regions = bank.districts.selectExpr("a1 AS district_id", "a3 AS region")
-    per_district = aggregate(placed, ["district_id", "start_year"], *sums).join(regions, "district_id", "left")
-    level = "array('region_year', 'region', 'year', 'all')[int(grouping_id())] AS level"
-    return per_district.cube("region", "start_year").agg(*map(F.expr, (level, *sums))).selectExpr(
-        "level",
-        "region",
-        "start_year",
-        "loans AS loan_count",
-        f"{money('lent')} AS total_amount",
-        f"{money('active')} AS active_amount",
-        "try_divide(defaults, rated) AS default_rate",
+    regions = bank.districts.select(F.col("a1").alias("district_id"), F.col("a3").alias("region"))
+    return (
+        per_district.join(regions, "district_id", "left")
+        .cube("region", "start_year")
+        .agg(
+            F.get(F.lit(PORTFOLIO_LEVELS), F.grouping_id().cast("int")).alias("level"),
+            *volumes,
+            F.try_divide(F.sum("defaults"), F.sum("outcomes")).alias("default_rate"),
+        )
+        .select("level", "region", "start_year", "loan_count", "total_amount", "active_amount", "default_rate")
     )

@@ -1,54 +1,66 @@
-"""Patterns in an account's payments: its salary, its standing orders and debits out of the ordinary."""
+"""Patterns in an account's payments: its salary, its standing orders, and debits out of the ordinary."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from ledgerfold.functions.dates import day_literal, month_number
-from ledgerfold.functions.money import money
-from ledgerfold.metrics.activity import ACCOUNT_DAY, once_each
-from ledgerfold.operators.relational import aggregate, lookup
-from ledgerfold.sources.bank import FIRST_DAY, Bank
-from ledgerfold.sources.layouts import IS_DEBIT, IS_SALARY
+from ledgerfold.days import whole_year
+from ledgerfold.functions.codes import has_purpose, is_debit
+from ledgerfold.functions.dates import month_number
+from ledgerfold.functions.totals import total
+from ledgerfold.metrics.activity import ACCOUNT_DAY
+from ledgerfold.operators.relational import not_null, skew_join, with_columns_once
+from ledgerfold.sources.bank import FIRST_DAY, Bank, once_each
 
 
 def salary_patterns(bank: Bank, as_of: date) -> DataFrame:
     """How steadily each account receives a salary: pay days, the gaps between them, payers and mean pay."""
-    salaries = bank.ledger((FIRST_DAY, as_of)).where(IS_SALARY)
-    pay_days = aggregate(once_each(salaries, *ACCOUNT_DAY, "cents"), ACCOUNT_DAY, "sum(cents) AS cents")
-    gap = "datediff(trans_date, lag(trans_date) OVER (PARTITION BY account_id ORDER BY trans_date))"
-    rhythm = aggregate(
-        pay_days.selectExpr("*", f"{gap} AS gap"),
-        ["account_id"],
-        "count(*) AS pay_days",
-        "median(gap) AS median_gap_days",
-        "max(gap) AS max_gap_days",
-        f"datediff({day_literal(as_of)}, max(trans_date)) AS days_since_last",
-        f"{money('sum(cents)')} / count(*) AS mean_pay",
+    salaries = bank.ledger((FIRST_DAY, as_of)).where(has_purpose("SALARY"))
+    pay_days = once_each(salaries, *ACCOUNT_DAY, "amount").groupBy(*ACCOUNT_DAY).agg(F.sum("amount").alias("pay"))
+    previous = F.lag("trans_date").over(Window.partitionBy("account_id").orderBy("trans_date"))
+    rhythm = (
+        pay_days.withColumn("gap", F.datediff("trans_date", previous))
+        .groupBy("account_id")
+        .agg(
+            F.count("*").alias("pay_days"),
+            F.median("gap").alias("median_gap_days"),
+            F.max("gap").alias("max_gap_days"),
+            F.datediff(F.lit(as_of), F.max("trans_date")).alias("days_since_last"),
+            total("pay").alias("pay"),
+        )
     )
-    payers = aggregate(salaries, ["account_id"], "count(DISTINCT partner_ref) AS payer_count")
-    return rhythm.join(payers, "account_id").selectExpr("* EXCEPT (mean_pay)", "mean_pay")
+    payers = salaries.groupBy("account_id").agg(F.count_distinct("partner_ref").alias("payer_count"))
+    return rhythm.join(payers, "account_id").withColumn("mean_pay", F.col("pay") / F.col("pay_days")).drop("pay")
 
 
 def missed_orders(bank: Bank, year: int) -> DataFrame:
-    """The months of a year in which no debit carried out a standing order, and the run of misses so far.
+    """The months of a year in which no debit carried out a standing order, and the run of misses up to each.
 
-    An order is expected from the month after its account opened. Its settled months, paid or not yet
-    expected, are the bits of one integer, so only the missed months ever become rows.
+    An order is expected from the month after its account opened. The months in which a payment was made are
+    the bits of one integer, so an order meets one row however often it was paid.
     """
     payment = ["account_id", "partner_ref", "amount"]
-    debits = bank.ledger((date(year, 1, 1), date(year, 12, 31))).where(IS_DEBIT)
-    paid = aggregate(debits, payment, "bit_or(shiftleft(1, month(trans_date))) AS paid_months")
-    accounts = bank.accounts.where("opened_date IS NOT NULL").selectExpr(
-        "account_id", f"greatest(0, least(12, {month_number('opened_date')} - {year * 12} + 1)) AS opening_month"
+    debits = not_null(bank.ledger(whole_year(year)), *payment).where(is_debit())
+    month_bit = F.call_function("shiftleft", F.lit(1), F.month("trans_date"))
+    paid = debits.groupBy(payment).agg(F.bit_or(month_bit).alias("paid_months"))
+    accounts = not_null(bank.accounts, "opened_date").select(
+        "account_id", (month_number("opened_date") - year * 12 + 1).alias("opening_month")
     )
-    orders = bank.orders.select("order_id", *payment).dropna().distinct().join(accounts, "account_id")
-    months = lookup(orders, paid, payment).selectExpr(
-        "*", "zeroifnull(paid_months) | (shiftleft(2, opening_month) - 1) AS settled", "explode(sequence(1, 12)) AS m"
-    )
-    last_settled = "length(bin(settled & (shiftleft(1, m) - 1))) - 1"
-    return months.where("bit_get(settled, m) = 0").selectExpr(
-        "order_id", f"make_date({year}, m, 1) AS month", "account_id", "amount", f"m - ({last_settled}) AS missed_in_a_row"
+    orders = not_null(bank.orders, *payment).select("order_id", *payment).distinct().join(accounts, "account_id")
+
+    def is_settled(month: Column) -> Column:
+        return (month <= F.col("opening_month")) | (F.bit_get(F.zeroifnull("paid_months"), month) == 1)
+
+    month = F.col("month")
+    last_settled = F.zeroifnull(F.array_max(F.filter(F.sequence(F.lit(1), month), is_settled)))
+    months = skew_join(orders, paid, payment).withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    return months.where(~is_settled(month)).select(
+        "order_id",
+        F.make_date(F.lit(year), month, F.lit(1)).alias("month"),
+        "account_id",
+        "amount",
+        (month - last_settled).alias("missed_in_a_row"),
     )
 
 
@@ -57,41 +69,44 @@ def outlying_debits(
 ) -> DataFrame:
     """The debits that lie far above the same account's debits of the preceding days.
 
-    All debits of a day share one baseline, which is pooled from the count, mean and squared deviations of
-    each earlier day. Only days whose largest debit stands out are joined back to the transactions.
+    All debits of a day share one baseline. Only the days whose largest debit stands out are joined back to
+    their transactions.
     """
-    debits = bank.ledger().where(f"{IS_DEBIT} AND amount IS NOT NULL")
-    days = aggregate(
-        once_each(debits, *ACCOUNT_DAY, "amount"),
-        ACCOUNT_DAY,
-        "count(*) AS n",
-        "sum(amount) AS total",
-        "var_pop(amount) * count(*) AS squares",
-        "max(amount) AS largest",
-    )
-    frame = f"RANGE BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING"
-    before = f"OVER (PARTITION BY account_id ORDER BY unix_date(trans_date) {frame})"
-    pooled = days.selectExpr(
-        *ACCOUNT_DAY,
-        "largest",
-        f"sum(n) {before} AS baseline_count",
-        f"sum(total) {before} / sum(n) {before} AS baseline_mean",
-        f"collect_list(struct(n, total, squares)) {before} AS earlier",
-    )
-    squares = "aggregate(earlier, 0D, (sum, day) -> sum + day.squares + day.n * pow(day.total / day.n - baseline_mean, 2))"
-    z_score = "try_divide({} - baseline_mean, baseline_stddev)".format
-    suspect_days = (
-        pooled.where(f"baseline_count >= {max(min_count, 2)} AND largest > baseline_mean")
-        .selectExpr("* EXCEPT (earlier)", f"explode(array(sqrt({squares} / (baseline_count - 1)))) AS baseline_stddev")
-        .where(f"baseline_stddev >= {min_stddev} AND {z_score('largest')} > {min_z_score}")
+    debits = not_null(bank.ledger(), "amount").where(is_debit())
+
+    def z_score(amount: str) -> Column:
+        return F.try_divide(F.col(amount) - F.col("baseline_mean"), "baseline_stddev")
+
+    baselines = _daily_baselines(once_each(debits, *ACCOUNT_DAY, "amount"), baseline_days, min_count)
+    suspect_days = baselines.where((F.col("baseline_stddev") >= min_stddev) & (z_score("largest") > min_z_score))
+    scored = skew_join(debits, suspect_days, ACCOUNT_DAY, "inner").withColumn("z_score", z_score("amount"))
+    figures = ("amount", "baseline_count", "baseline_mean", "baseline_stddev", "z_score")
+    return once_each(scored.where(F.col("z_score") > min_z_score), *ACCOUNT_DAY, *figures)
+
+
+def _daily_baselines(debits: DataFrame, baseline_days: int, min_count: int) -> DataFrame:
+    """The baseline of each account-day that has enough earlier debits and one above their mean.
+
+    The spread is pooled from each earlier day's own mean and squared deviations. A running sum of squares would
+    be cheaper, but loses all precision when the amounts are large and alike.
+    """
+    days = debits.groupBy(*ACCOUNT_DAY).agg(
+        F.count("*").alias("n"),
+        F.avg("amount").alias("mean"),
+        F.var_pop("amount").alias("variance"),
+        F.max("amount").alias("largest"),
     )
-    scored = lookup(debits, suspect_days, ACCOUNT_DAY, "inner").selectExpr(
-        "trans_id",
-        *ACCOUNT_DAY,
-        "amount",
-        "baseline_count",
-        "baseline_mean",
-        "baseline_stddev",
-        f"{z_score('amount')} AS z_score",
+    before = Window.partitionBy("account_id").orderBy(F.unix_date("trans_date")).rangeBetween(-baseline_days, -1)
+    count, mean = F.col("baseline_count"), F.col("baseline_mean")
+    pooled = days.withColumns(
+        {
+            "baseline_count": F.sum("n").over(before),
+            "baseline_sum": F.sum(F.col("n") * F.col("mean")).over(before),
+            "earlier_days": F.collect_list(F.struct("n", "mean", "variance")).over(before),
+        }
+    ).withColumn("baseline_mean", F.col("baseline_sum") / count)
+    squares = F.aggregate(
+        "earlier_days", F.lit(0.0), lambda so_far, day: so_far + day.n * (day.variance + (day.mean - mean) ** 2)
     )
-    return scored.where(f"z_score > {min_z_score}").distinct()
+    candidates = pooled.where((count >= min_count) & (F.col("largest") > mean))
+    return with_columns_once(candidates, {"baseline_stddev": F.sqrt(F.try_divide(squares, count - 1))})

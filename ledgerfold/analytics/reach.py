@@ -1,54 +1,53 @@
 """Counts of distinct clients and partners, from summaries that stay small however many rows there are."""
 
 from datetime import date, timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.dates import day_literal
+from ledgerfold.days import every_day
+from ledgerfold.functions.day_bits import WORD_DAYS, day_run, word_names
 from ledgerfold.metrics.activity import WINDOW_DAYS
 from ledgerfold.metrics.holders import to_holders
-from ledgerfold.operators.relational import aggregate, stack
+from ledgerfold.operators.melt import numbered
+from ledgerfold.operators.relational import not_null
 from ledgerfold.sources.bank import Bank
 from ledgerfold.sources.stored import StoredTable
 
-# HyperLogLog sketches of at most 2^14 registers (8 KB): a standard error of 0.8%, and exact for small counts.
+# HyperLogLog sketches of at most 2^14 registers: a standard error of 0.8%, and exact for small counts.
 SKETCH_BITS = 14
+# A frequent-items sketch of m counters is off by at most 3.5 / m of the rows.
+FREQUENT_ITEMS_ERROR = 3.5
 
 
 def active_clients(bank: Bank, first: date, last: date) -> DataFrame:
     """For every day of the range, the number of clients with a transaction in its 30-day window.
 
-    A transaction sets one bit for each day on which it makes its account active, 64 days to an integer.
-    Bits merge across transactions and accounts like a sketch does, but they take less room and lose nothing,
-    so the counts are exact.
+    A transaction sets the bits of the days on which it makes its account active. Bits merge across transactions
+    and accounts like a sketch does, but they take less room and lose nothing, so the counts are exact.
     """
-    days = (last - first).days + 1
-    words = range(-(-days // 64))
-    ledger = bank.ledger((first - timedelta(WINDOW_DAYS), last)).selectExpr(
-        "account_id", f"datediff(trans_date, {day_literal(first)}) AS day"
+    days = every_day(first, last)
+    words = word_names(len(days))
+    ledger = bank.ledger((first - timedelta(WINDOW_DAYS), last))
+    per_account = (
+        ledger.withColumn("day", F.datediff("trans_date", F.lit(first)))
+        .groupBy("account_id")
+        .agg(*(F.bit_or(day_run(F.col("day"), word, WINDOW_DAYS + 1)).alias(name) for word, name in enumerate(words)))
     )
-    per_account = aggregate(ledger, ["account_id"], *(f"bit_or({_covered(word)}) AS days_{word}" for word in words))
-    merged = [f"bit_or(days_{word}) AS days_{word}" for word in words]
-    per_client = aggregate(to_holders(per_account, bank.rights), ["client_id"], *merged)
-
-    each_word = f"posexplode(array({', '.join(f'days_{word}' for word in words)})) AS (word, bits)"
-    patterns = aggregate(per_client.selectExpr(each_word), ["word", "bits"], "count(*) AS clients")
-    nobody = ledger.sparkSession.range(len(words), numPartitions=1).selectExpr("int(id) AS word")
-    per_day = aggregate(
-        stack(patterns, nobody).selectExpr("*", "explode(sequence(0, 63)) AS bit"),
-        [f"date_add({day_literal(first)}, word * 64 + bit) AS feature_date"],
-        "zeroifnull(sum(bit_get(bits, bit) * clients)) AS active_clients",
+    by_client = to_holders(per_account, bank.dispositions).groupBy("client_id")
+    per_day = (
+        by_client.agg(F.array(*map(F.bit_or, words)).alias("words"))
+        .select(F.posexplode("words").alias("word", "bits"))
+        # Most clients share a few patterns, such as being active throughout; each is unpacked once.
+        .groupBy("word", "bits")
+        .count()
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(WORD_DAYS - 1))))
+        .groupBy((F.col("word") * WORD_DAYS + F.col("bit")).alias("number"))
+        .agg(F.sum(F.bit_get("bits", "bit") * F.col("count")).alias("clients"))
     )
-    return per_day.where(f"feature_date <= {day_literal(last)}")
-
-
-def _covered(word: int) -> str:
-    """The bits of one 64-day word whose window holds a transaction on ``day``."""
-    window, offset = f"{2 ** (WINDOW_DAYS + 1) - 1}L", f"(day - {word * 64})"
-    return f"""CASE WHEN {offset} BETWEEN 0 AND 63 THEN shiftleft({window}, {offset})
-                    WHEN {offset} BETWEEN -{WINDOW_DAYS} AND -1 THEN shiftright({window}, -{offset})
-                    ELSE 0 END"""
+    calendar = numbered(ledger.sparkSession, feature_date=days).join(per_day, "number", "left")
+    return calendar.select("feature_date", F.zeroifnull("clients").alias("active_clients"))
 
 
 def add_partner_sketches(table: StoredTable, ledger: DataFrame) -> None:
@@ -56,27 +55,30 @@ def add_partner_sketches(table: StoredTable, ledger: DataFrame) -> None:
 
     Sketches ignore what they have seen before, so deliveries may overlap or be added again.
     """
-    month = ["account_id", "month"]
-    dated = ledger.where("partner_ref IS NOT NULL").selectExpr("*", "trunc(trans_date, 'month') AS month")
+    key = ["account_id", "month"]
+    dated = not_null(ledger, "partner_ref").withColumn("month", F.trunc("trans_date", "month"))
     # Hashed first, because the sketch would skip an empty string.
-    sketches = aggregate(dated, month, f"hll_sketch_agg(xxhash64(partner_ref), {SKETCH_BITS}) AS partners")
-    table.merge(sketches, lambda both: aggregate(both, month, "hll_union_agg(partners) AS partners"))
+    sketches = dated.groupBy(key).agg(F.hll_sketch_agg(F.xxhash64("partner_ref"), SKETCH_BITS).alias("partners"))
+    table.merge(sketches, lambda rows: rows.groupBy(key).agg(F.hll_union_agg("partners").alias("partners")))
 
 
 def partner_counts(sketches: DataFrame) -> DataFrame:
-    """Per account, its months with an outside partner and an estimate of the different partners in all."""
-    estimate = "hll_sketch_estimate(hll_union_agg(partners)) AS partner_count"
-    return aggregate(sketches, ["account_id"], "count(*) AS month_count", estimate)
+    """Per account, its months with an outside partner, and an estimate of the different partners in all of them."""
+    return sketches.groupBy("account_id").agg(
+        F.count("*").alias("month_count"), F.hll_sketch_estimate(F.hll_union_agg("partners")).alias("partner_count")
+    )
 
 
-def heavy_partners(bank: Bank, share: float = 0.005) -> DataFrame:
+def heavy_partners(bank: Bank, share: float = 0.005, error: float = 0.0005) -> DataFrame:
     """The outside accounts that take part in at least ``share`` of the transactions that have one.
 
-    A frequent-items summary proposes a bounded number of candidates and can't miss a heavy one. A second
-    scan counts those exactly, so the long tail of rare partners is never shuffled.
+    One frequent-items sketch per task is all that is shuffled. A count is off by at most ``error`` of those
+    transactions. No partner of that share is missed, and none below ``share - 2 * error`` is listed.
     """
-    partners = bank.raw("trans").select("partner_ref").where("partner_ref IS NOT NULL")
-    candidates = partners.freqItems(["partner_ref"], share * 0.9).first()[0]
-    proposed = F.when(F.col("partner_ref").isin(candidates), F.col("partner_ref")).alias("partner_ref")
-    counts = partners.groupBy(proposed).agg(F.expr("count(*) AS txn_count"))
-    return counts.where(F.col("txn_count") >= counts.selectExpr(f"sum(txn_count) * {share}BD").scalar()).dropna()
+    if not 0 < 2 * error < share:
+        raise ValueError("The error must be positive and below half the share")
+    most, counters = ceil(1 / (share - 2 * error)), ceil(FREQUENT_ITEMS_ERROR / error)
+    top = F.call_function("approx_top_k", "partner_ref", F.lit(most), F.lit(max(counters, most)))
+    sketched = not_null(bank.transactions, "partner_ref").agg(F.count("*").alias("all_rows"), top.alias("top"))
+    heavy = sketched.select("all_rows", F.inline("top")).where(F.col("count") >= F.col("all_rows") * (share - error))
+    return heavy.select(F.col("item").alias("partner_ref"), F.col("count").alias("txn_count"))

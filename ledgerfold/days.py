@@ -1,8 +1,9 @@
-"""Lists of dates for which jobs run."""
+"""Lists and spans of the dates for which jobs run."""
 
 from collections.abc import Iterable
 from datetime import date, timedelta
 
+# A first and a last day, both included.
 Span = tuple[date, date]
 
 
@@ -16,14 +17,19 @@ def month_starts(first: date, last: date) -> list[date]:
     return [day for day in every_day(first, last) if day.day == 1]
 
 
-def shift_months(day: date, months: int) -> date:
-    """The first day of the month that lies ``months`` after the month of ``day``."""
-    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
+def month_start(day: date, months_later: int = 0) -> date:
+    """The first day of the month of ``day``, or of the month that lies ``months_later`` after it."""
+    year, month = divmod(day.year * 12 + day.month - 1 + months_later, 12)
     return date(year, month + 1, 1)
 
 
+def whole_year(year: int) -> Span:
+    """The span of a calendar year."""
+    return date(year, 1, 1), date(year, 12, 31)
+
+
 def trailing_spans(dates: Iterable[date], days: int) -> list[Span]:
-    """The fewest spans that cover each date and the ``days`` before it, both ends included."""
+    """The fewest spans that cover each date and the ``days`` before it."""
     spans: list[Span] = []
     for last in sorted(dates):
         first = last - timedelta(days)

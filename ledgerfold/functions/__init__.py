@@ -1,5 +1 @@
-"""Scalar building blocks.
-
-Each function takes and returns Spark SQL expression text, so it composes inside ``selectExpr``, ``where``
-and ``spark.sql`` alike. None of them raises on dirty input or depends on the session's time zone.
-"""
+"""Column functions. All stay in the JVM, none raises on dirty input, and none depends on the session's time zone."""

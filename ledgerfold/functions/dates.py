@@ -1,120 +1,107 @@
-"""Days and instants in the bank's text formats, and UTC calendar arithmetic."""
+"""Days and instants in the bank's text formats, and calendar arithmetic in UTC."""
 
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime, time, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SECONDS_PER_DAY = 86_400
 
 # The bank writes a day as yyMMdd and an instant as yyMMdd HH:mm:ss. These patterns match real ones only.
-_DAYS_OF_ANY_YEAR = (
-    "(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31"
-)
-_LEAP_DAY = "(?:[02468][048]|[13579][26])0229"
-_DAY = f"(?:[0-9][0-9](?:{_DAYS_OF_ANY_YEAR})|{_LEAP_DAY})"
+_UP_TO_THE_28TH = "(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])"
+_MONTH_ENDS = "(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31"
+_LEAP_YEARS = "[02468][048]|[13579][26]"
+_DAY = f"(?:[0-9][0-9](?:{_UP_TO_THE_28TH}|{_MONTH_ENDS})|(?:{_LEAP_YEARS})0229)"
 _TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
-# Birth numbers: two-digit years from 54 on are 19yy, and the month may be raised by 50.
-BIRTH_PIVOT = 54
-BIRTH_MONTH_OFFSET = 50
-DAYS_PER_YEAR = 365.25
 
-
-def is_day(text: str) -> str:
+def is_day(text: Column) -> Column:
     """Whether the text is exactly a real yyMMdd day."""
-    return rf"{text} RLIKE r'\A{_DAY}\z'"
+    return text.rlike(rf"\A{_DAY}\z")
 
 
-def is_instant(text: str) -> str:
+def is_instant(text: Column) -> Column:
     """Whether the text is exactly a real yyMMdd HH:mm:ss instant."""
-    return rf"{text} RLIKE r'\A{_DAY} {_TIME}\z'"
-
+    return text.rlike(rf"\A{_DAY} {_TIME}\z")
 
-def _day_of_digits(digits: str, pivot: int | None = None) -> str:
-    number = f"try_cast({digits} AS INT)"
-    century = "2000" if pivot is None else f"if({number} div 10000 >= {pivot}, 1900, 2000)"
-    return f"make_date({century} + {number} div 10000, {number} div 100 % 100, {number} % 100)"
 
+def parse_day(text: Column, pivot: int | None = None) -> Column:
+    """The date that yyMMdd text names, else null. Years are 20yy, or 19yy from ``pivot`` on.
 
-def parse_day(text: str, pivot: int | None = None) -> str:
-    """The date that yyMMdd text names, else null. Years are 20yy, or 19yy from ``pivot`` on."""
+    This is on the path of every ledger row, where it is about three times as fast as ``try_to_date``.
+    """
     if pivot is not None and not 1 <= pivot <= 99:
         raise ValueError(f"The century pivot must lie between 1 and 99, not {pivot}")
-    return f"CASE WHEN {is_day(text)} THEN {_day_of_digits(text, pivot)} END"
+    return F.when(is_day(text), _leading_day(text, pivot))
 
 
-def parse_instant(text: str) -> str:
+def parse_instant(text: Column) -> Column:
     """The UTC timestamp that yyMMdd HH:mm:ss text names, else null."""
-    day = _day_of_digits(f"substr({text}, 1, 6)")
-    hours, minutes, seconds = (f"try_cast(substr({text}, {start}, 2) AS INT)" for start in (8, 11, 14))
-    elapsed = f"unix_date({day}) * 86400L + {hours} * 3600 + {minutes} * 60 + {seconds}"
-    return f"CASE WHEN {is_instant(text)} THEN timestamp_seconds({elapsed}) END"
+    time_of_day = _two_digits(text, 8) * 3600 + _two_digits(text, 11) * 60 + _two_digits(text, 14)
+    return F.when(is_instant(text), F.timestamp_seconds(_seconds_until(_leading_day(text)) + time_of_day))
 
 
-def as_day(column: str, column_type: str) -> str:
-    """A column as a date, parsing it only if it isn't one yet: a second parse would null every value."""
-    if column_type in ("date", "timestamp_ntz"):
-        return f"CAST({column} AS DATE)"
-    if column_type == "timestamp":
+def as_day(rows: DataFrame, name: str) -> Column:
+    """A column as a date, parsed only if it isn't one yet: a second parse would null every value."""
+    column, kind = F.col(name), dict(rows.dtypes)[name]
+    if kind in ("date", "timestamp_ntz"):
+        return column.cast("date")
+    if kind == "timestamp":
         return utc_day(column)
-    if column_type in ("int", "bigint"):
-        return parse_day(f"format_string('%06d', {column})")
+    if kind in ("int", "bigint"):
+        # Schema inference reads yyMMdd as a number and drops the leading zero of the years up to 2009.
+        return parse_day(F.format_string("%06d", column))
     return parse_day(column)
 
 
-def as_instant(column: str, column_type: str) -> str:
-    """A column as a timestamp; dates and zoneless timestamps are taken as UTC, text is parsed."""
-    if column_type == "timestamp":
+def as_instant(rows: DataFrame, name: str) -> Column:
+    """A column as a timestamp. Dates and zoneless timestamps are taken as UTC, and text is parsed."""
+    column, kind = F.col(name), dict(rows.dtypes)[name]
+    if kind == "timestamp":
         return column
-    if column_type == "timestamp_ntz":
-        return f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {column}))"
-    if column_type == "date":
+    if kind == "timestamp_ntz":
+        return F.concat(column.cast("string"), F.lit("Z")).cast("timestamp")
+    if kind == "date":
         return midnight(column)
     return parse_instant(column)
 
 
-def has_raised_month(birth_number: str) -> str:
-    """Whether a birth number starts with six digits whose month carries the offset."""
-    return rf"{birth_number} RLIKE r'\A[0-9][0-9][56][0-9][0-9][0-9]'"
-
-
-def birth_date(birth_number: str, pivot: int = BIRTH_PIVOT, raised_months: bool = False) -> str:
-    """The day in a birth number's first six characters. Raised months are null unless asked for."""
-    digits = f"substr({birth_number}, 1, 6)"
-    if raised_months:
-        lowered = f"lpad(string(try_cast({digits} AS INT) - {BIRTH_MONTH_OFFSET * 100}), 6, '0')"
-        digits = f"if({has_raised_month(birth_number)}, {lowered}, {digits})"
-    return parse_day(digits, pivot)
+def utc_day(instant: Column | str) -> Column:
+    """The UTC day on which a timestamp falls."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def age_years(born: str, on: str) -> str:
-    """Whole years of average length between two dates, negative for a birth in the future."""
-    return f"floor(datediff({on}, {born}) / {DAYS_PER_YEAR}D)"
+def midnight(day: Column | str) -> Column:
+    """The timestamp at which a date begins in UTC."""
+    return F.timestamp_seconds(_seconds_until(day))
 
 
-def utc_day(instant: str) -> str:
-    """The UTC day on which a timestamp falls."""
-    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
+def month_number(day: Column | str) -> Column:
+    """Calendar months counted from January of year 0, so that a difference is a number of months."""
+    return F.year(day) * 12 + F.month(day) - 1
 
 
-def midnight(day: str) -> str:
-    """The timestamp at which a date begins in UTC."""
-    return f"timestamp_seconds(unix_date({day}) * 86400L)"
+def in_utc(moment: date | datetime) -> datetime:
+    """A zone-aware datetime to compare timestamp columns with. A date means its midnight, and no zone means UTC."""
+    if not isinstance(moment, datetime):
+        moment = datetime.combine(moment, time())
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def month_number(day: str) -> str:
-    """Calendar months counted from year 0, so that a difference is a number of months."""
-    return f"(year({day}) * 12 + month({day}) - 1)"
+def microseconds(duration: timedelta) -> int:
+    """A duration in the unit of ``unix_micros``. Intervals would stretch with daylight saving time."""
+    return duration // timedelta(microseconds=1)
 
 
-def day_literal(day: date) -> str:
-    """A Python date as SQL."""
-    return f"DATE '{day.isoformat()}'"
+def _two_digits(text: Column, position: int) -> Column:
+    return text.substr(position, 2).try_cast("int")
 
 
-def utc_instant(moment: date | datetime) -> datetime:
-    """A zone-aware datetime; a date means its midnight and a naive datetime means UTC."""
-    if not isinstance(moment, datetime):
-        moment = datetime.combine(moment, time())
-    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+def _leading_day(text: Column, pivot: int | None = None) -> Column:
+    year = _two_digits(text, 1)
+    century = 2000 if pivot is None else F.when(year >= pivot, 1900).otherwise(2000)
+    return F.make_date(year + century, _two_digits(text, 3), _two_digits(text, 5))
 
 
-def instant_literal(moment: date | datetime) -> str:
-    """A Python date or datetime as a SQL timestamp with an explicit zone."""
-    return f"TIMESTAMP '{utc_instant(moment).isoformat()}'"
+def _seconds_until(day: Column | str) -> Column:
+    return F.unix_date(day).cast("bigint") * SECONDS_PER_DAY

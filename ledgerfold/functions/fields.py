@@ -1,5 +1,8 @@
 """Fields of semicolon-delimited lines, and their strict conversion to typed values."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from ledgerfold.functions.dates import is_instant, parse_day, parse_instant
 
 SEPARATOR = ";"
@@ -11,31 +14,31 @@ _DECIMAL_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 _FIELD = '"?((?<=")[^"]*+(?=";)|[^;]*+)"?;'
 
 
-def split_fields(line: str) -> str:
+def split_fields(line: Column | str) -> Column:
     """The line's fields as an array, unquoted and untrimmed. A separator inside quotes is data."""
-    return f"regexp_extract_all(concat({line}, '{SEPARATOR}'), r'{_FIELD}', 1)"
+    return F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(_FIELD), 1)
 
 
-def parse_field(text: str, field_type: str) -> str:
-    """The text as a value of the type, null if it is empty or unreadable.
+def parse_field(text: Column, kind: str) -> Column:
+    """The text as a value of a Spark type, null if it is empty or unreadable.
 
-    Stricter than a cast, which would also take padded numbers, exponents, NaN and Infinity.
+    This is stricter than a cast, which would also take padded numbers, exponents, NaN and Infinity.
     """
-    if field_type == "string":
-        return f"nullif({text}, '')"
-    if field_type == "date":
+    if kind == "string":
+        return F.nullif(text, F.lit(""))
+    if kind == "date":
         return parse_day(text)
-    if field_type == "timestamp":
+    if kind == "timestamp":
         return parse_instant(text)
-    pattern = _DECIMAL_NUMBER if field_type == "double" else _WHOLE_NUMBER
-    return f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS {field_type}) END"
+    return F.when(text.rlike(_DECIMAL_NUMBER if kind == "double" else _WHOLE_NUMBER), text.try_cast(kind))
 
 
-def narrowest_type(text: str) -> str:
+def narrowest_type(text: Column) -> Column:
     """The first of 'int', 'bigint', 'double', 'timestamp' and 'string' that can hold the text."""
-    fits_int = f"try_cast({text} AS BIGINT) BETWEEN -2147483648 AND 2147483647"
-    return f"""CASE
-        WHEN {parse_field(text, "bigint")} IS NOT NULL THEN if({fits_int}, 'int', 'bigint')
-        WHEN {text} RLIKE r'{_DECIMAL_NUMBER}' THEN 'double'
-        WHEN {is_instant(text)} THEN 'timestamp'
-        ELSE 'string' END"""
+    whole = parse_field(text, "bigint")
+    return (
+        F.when(whole.between(-(2**31), 2**31 - 1), "int")
+        .when(text.rlike(_DECIMAL_NUMBER), F.when(whole.isNull(), "double").otherwise("bigint"))
+        .when(is_instant(text), "timestamp")
+        .otherwise("string")
+    )

@@ -1,49 +1,50 @@
 """Upserting delivered corrections into stored transactions and loan metrics.
 
-Both tables carry an ``action`` that says how a row relates to the first load: 'kept', 'replaced' or
-'inserted'. Applying the same changes again leaves every row, and its action, as it is.
+Both tables carry an ``action`` that says how a row relates to the first load: 'kept', 'replaced' or 'inserted'.
+Applying the same changes again leaves every row, and its action, as it is.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerfold.ingest.lines import delivered_changes
-from ledgerfold.metrics.snapshots import Snapshots
+from ledgerfold.metrics.loans import loan_features
 from ledgerfold.sources.bank import Bank, typed
 from ledgerfold.sources.stored import StoredTable, by_hash, by_month
 
 
 def store_transactions(bank: Bank, path: str) -> StoredTable:
     """Store every transaction once, typed and by month, as the target of later corrections."""
-    rows = typed(bank.raw("trans").distinct(), "trans").drop("cents")
+    rows = bank.transactions.distinct().withColumn("action", F.lit("kept"))
     table = StoredTable(rows.sparkSession, path, by_month("trans_date"))
-    table.overwrite(rows.selectExpr("*", "'kept' AS action"))
+    table.overwrite(rows)
     return table
 
 
 def correct_transactions(table: StoredTable, lines: DataFrame) -> None:
     """Replace or insert whole transactions. One whose date changes moves to its new month."""
-    _upsert(table, typed(delivered_changes(lines, "trans"), "trans").drop("cents"), "trans_id")
+    _upsert(table, typed(delivered_changes(lines, "trans"), "trans"), "trans_id")
 
 
 def store_loan_metrics(bank: Bank, path: str, as_of: date) -> StoredTable:
     """Store the loan metrics of one date as the target of later corrections."""
-    rows = Snapshots(bank, [as_of]).loans()
+    rows = loan_features(bank.loans, [as_of]).withColumn("action", F.lit("kept"))
     table = StoredTable(rows.sparkSession, path, by_hash(rows.sparkSession, "loan_id"))
-    table.overwrite(rows.selectExpr("*", "'kept' AS action"), as_of=as_of.isoformat())
+    table.overwrite(rows, as_of=as_of.isoformat())
     return table
 
 
 def correct_loan_metrics(table: StoredTable, lines: DataFrame) -> None:
     """Compute the metrics of the delivered loans only, for the table's date, and upsert them."""
-    changed = Bank.of({"loan": delivered_changes(lines, "loan")})
-    _upsert(table, Snapshots(changed, [date.fromisoformat(table.progress()["as_of"])]).loans(), "loan_id")
+    as_of = date.fromisoformat(table.progress()["as_of"])
+    _upsert(table, loan_features(typed(delivered_changes(lines, "loan"), "loan"), [as_of]), "loan_id")
 
 
 def _upsert(table: StoredTable, changes: DataFrame, key: str) -> None:
-    table.upsert(
-        changes.selectExpr("*", "'inserted' AS action"),
-        [key],
-        on_match={"action": "if(stored.action = 'inserted', 'inserted', 'replaced')"},
-    )
+    def with_action(new_rows: DataFrame, replaced: DataFrame) -> DataFrame:
+        of_first_load = replaced.where(F.col("action") != "inserted").select(key, F.lit("replaced").alias("action"))
+        return new_rows.join(of_first_load, key, "left").fillna({"action": "inserted"})
+
+    table.upsert(changes, [key], with_action)

@@ -1,90 +1,36 @@
-"""From a folder of delimited files to catalog tables, and on to served features."""
-
-import hashlib
-import logging
-from datetime import date
+"""Loading a folder of delimited files into catalog tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerfold.metrics.build import build_tables
-from ledgerfold.metrics.snapshots import METRIC_TABLES
-from ledgerfold.operators.relational import latest_per_key
+from ledgerfold.operators.relational import latest_per_key, not_null
 from ledgerfold.quality.profile import profile_columns
-from ledgerfold.session import concurrently
-from ledgerfold.sources.catalog import ensure_database, overwrite_tables, qualified
+from ledgerfold.sources.catalog import Database
 from ledgerfold.sources.delimited import Delivery
-from ledgerfold.sources.files import Journal
 from ledgerfold.sources.layouts import LAYOUTS, id_column
-from ledgerfold.store.definitions import BANK_SERVICE
-from ledgerfold.store.registry import Registry, catalog_sources
-from ledgerfold.store.serving import ServingTables
-
-log = logging.getLogger(__name__)
-
-
-def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed rows of the transaction files, damaged and repeated ones included, with their file's name."""
-    return Delivery(spark, folder).read("trans").drop("line_order").withColumnRenamed("date", "trans_date")
 
 
 def ingest_files(spark: SparkSession, folder: str, database: str, *, newest_only: bool = False) -> dict[str, int]:
     """Overwrite the eight source tables of a database from their files, and return their row counts.
 
-    Nothing is written unless every table has files. With ``newest_only``, rows without an id are dropped
-    and an id that was sent several times keeps its last line.
+    Nothing is written unless every table has files, and the tables are replaced together. With
+    ``newest_only``, rows without an id are dropped and an id that was sent several times keeps its last line.
     """
     delivery = Delivery(spark, folder)
-    files = delivery.files()
-
-    def load(table: str) -> DataFrame:
-        rows = delivery.read(table, files[table])
+    tables = {}
+    for table in delivery.files():
+        rows = delivery.read(table)
         if newest_only:
-            key = id_column(table)
-            rows = latest_per_key(rows.where(f"{key} IS NOT NULL"), [key], ["line_order"])
-        return rows.select(*LAYOUTS[table])
-
-    return overwrite_tables(spark, database, dict(zip(files, concurrently(spark, load, files))))
+            rows = latest_per_key(not_null(rows, id_column(table)), [id_column(table)], ["line_order"])
+        tables[table] = rows.drop("file_name", "line_order")
+    return Database(spark, database).overwrite(tables)
 
 
 def load_report(spark: SparkSession, database: str) -> DataFrame:
-    """Rows, nulls and distinct values of every column of the eight loaded tables."""
-    profile = profile_columns({table: spark.table(qualified(database, table)) for table in LAYOUTS})
-    return profile.drop("blank_count", "max_length")
-
-
-def serve_from_files(spark: SparkSession, folder: str, database: str, as_of: date) -> ServingTables:
-    """Load the files, build the metric tables, check the views against them and publish serving rows.
-
-    Finished stages are recorded in the database's folder. A restart with the same files and date goes on
-    with the first stage that is unfinished or whose tables are gone; other files or another date start over.
-    """
-    delivered = Delivery(spark, folder).files()
-    run = hashlib.sha256(repr((delivered, as_of)).encode()).hexdigest()
-    location = ensure_database(spark, database)
-    serving = ServingTables(spark, f"{location}/serving", BANK_SERVICE)
+    """The rows, nulls and distinct values of every column of the eight loaded tables."""
+    loaded = Database(spark, database)
+    return profile_columns({table: loaded.table(table) for table in LAYOUTS}).drop("blank_count", "max_length")
 
-    def publish() -> None:
-        sources = catalog_sources(spark, database, BANK_SERVICE)
-        Registry(spark, f"{location}/registry").apply(BANK_SERVICE, sources)
-        serving.publish(sources, as_of, as_of)
 
-    stages = (
-        ("load", LAYOUTS, lambda: ingest_files(spark, folder, database, newest_only=True)),
-        ("build", METRIC_TABLES, lambda: build_tables(spark, database, as_of)),
-        ("publish", (), publish),
-    )
-    journal = Journal(spark, f"{location}/runs")
-    recorded = journal.latest()
-    resumable = recorded["finished"] if recorded.get("run") == run else []
-    finished: list[str] = []
-    for name, tables, work in stages:
-        if name in resumable and all(spark.catalog.tableExists(qualified(database, t)) for t in tables):
-            log.info("Stage %s is already done", name)
-        else:
-            resumable = []
-            journal.append({"run": run, "finished": finished}, after=journal.latest())
-            work()
-        finished.append(name)
-    # A complete run leaves nothing to resume: the tables may be rebuilt by other jobs before the next one.
-    journal.append({"completed": run}, after=journal.latest())
-    return serving
+def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed rows of the transaction files, damaged and repeated ones included, with their file's name."""
+    return Delivery(spark, folder).read("trans").drop("line_order").withColumnRenamed("date", "trans_date")

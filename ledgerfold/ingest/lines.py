@@ -1,91 +1,63 @@
-"""Validation and type discovery for a delivery that is archived as one row per line."""
+"""Validating a delivery that is archived as one row per line."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ledgerfold.functions.fields import narrowest_type, parse_field, split_fields
-from ledgerfold.operators.relational import aggregate, latest_per_key, stack
-from ledgerfold.session import concurrently
+from ledgerfold.functions.fields import parse_field, split_fields
+from ledgerfold.operators.relational import latest_per_key, not_null, union_all, with_columns_once
+from ledgerfold.session import run_concurrently
 from ledgerfold.sources.layouts import LAYOUTS, id_column
 from ledgerfold.sources.stored import StoredTable
 
+QUARANTINE = "quarantine"
 QUARANTINE_COLUMNS = ("line_id", "table_name", "file_name", "line_no", "reason", "column_name", "line")
 
-_NUMBER_TYPES = ("int", "bigint", "double")
-_DATE_TYPES = ("date", "timestamp")
+# Why a field that isn't empty can be unreadable, in the order of reporting, and the types each reason covers.
+_UNREADABLE = {"bad_number": ("int", "bigint", "double"), "bad_date": ("date", "timestamp")}
 
 
-def checked_lines(lines: DataFrame, table: str) -> DataFrame:
-    """A table's data lines with their typed fields, and the ``reason`` and ``column_name`` of the first fault.
+def parse_lines(lines: DataFrame, table: str) -> DataFrame:
+    """A table's lines, without headers and blank ones, with their ``fields`` and a typed column for each.
 
-    The reasons, in the order they are tested, are field_count, missing_id, bad_number and bad_date. Both
-    columns are null for a sound line. Headers and blank lines are left out.
+    ``is_complete`` says whether a line has as many fields as the table has columns.
     """
-    layout = LAYOUTS[table]
-    text = {name: f"get(fields, {position})" for position, name in enumerate(layout)}
-    values = ", ".join(f"{parse_field(text[name], kind)} AS {name}" for name, kind in layout.items())
-
-    faults = [(f"size(fields) != {len(layout)}", "field_count", "string(NULL)")]
-    faults.append((f"{text[id_column(table)]} = ''", "missing_id", f"'{id_column(table)}'"))
-    for reason, kinds in (("bad_number", _NUMBER_TYPES), ("bad_date", _DATE_TYPES)):
-        unreadable = [name for name, kind in layout.items() if kind in kinds]
-        faults += [(f"{name} IS NULL AND {text[name]} != ''", reason, f"'{name}'") for name in unreadable]
-    cases = " ".join(f"WHEN {test} THEN array('{reason}', {column})" for test, reason, column in faults)
-
-    # Filters aren't pushed through inline(), so each line is split and parsed once whatever follows.
-    return (
-        lines.where(f"table_name = '{table}' AND line_no != 1 AND trim(line) != ''")
-        .selectExpr("*", f"{split_fields('line')} AS fields")
-        .selectExpr("*", f"inline(array(struct({values})))")
-        .selectExpr("*", f"CASE {cases} END AS fault")
-        .selectExpr(*lines.columns, *layout, "fault[0] AS reason", "fault[1] AS column_name")
-    )
+    is_data = (F.col("table_name") == table) & (F.col("line_no") != 1) & (F.trim("line") != "")
+    values = {name: parse_field(text, LAYOUTS[table][name]) for name, text in _field_texts(table).items()}
+    values["is_complete"] = F.size("fields") == len(LAYOUTS[table])
+    return with_columns_once(lines.where(is_data).withColumn("fields", split_fields("line")), values)
+
+
+def check_lines(lines: DataFrame, table: str) -> DataFrame:
+    """The parsed lines with the ``reason`` and ``column_name`` of their first fault, both null for a sound one.
+
+    The reasons, in the order they are tested, are field_count, missing_id, bad_number and bad_date.
+    """
+    texts, key = _field_texts(table), id_column(table)
+    fault = F.when(~F.col("is_complete"), F.lit(["field_count", None]))
+    fault = fault.when(texts[key] == "", F.lit(["missing_id", key]))
+    for reason, kinds in _UNREADABLE.items():
+        for name in (name for name, kind in LAYOUTS[table].items() if kind in kinds):
+            fault = fault.when(F.isnull(name) & (texts[name] != ""), F.lit([reason, name]))
+    checked = parse_lines(lines, table).withColumn("fault", fault)
+    return checked.withColumns({"reason": F.get("fault", 0), "column_name": F.get("fault", 1)}).drop("fault")
 
 
 def sort_out_lines(lines: DataFrame, folder: str) -> dict[str, StoredTable]:
-    """Store sound lines as typed rows, one table each, and faulty ones in the table ``quarantine``."""
-    spark = lines.sparkSession
-    checked = {table: checked_lines(lines, table) for table in LAYOUTS}
-    rows = {"quarantine": stack(*(c.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS) for c in checked.values()))}
-    rows |= {table: checked[table].where("reason IS NULL").select(*LAYOUTS[table]) for table in LAYOUTS}
-    tables = {name: StoredTable(spark, f"{folder}/{name}") for name in rows}
-    concurrently(spark, lambda name: tables[name].overwrite(rows[name]), tables)
+    """Store sound lines as typed rows, one table each, and the faulty ones in the table ``quarantine``."""
+    checked = {table: check_lines(lines, table) for table in LAYOUTS}
+    rows = {QUARANTINE: union_all(*(not_null(part, "reason").select(*QUARANTINE_COLUMNS) for part in checked.values()))}
+    rows |= {table: checked[table].where(F.isnull("reason")).select(*LAYOUTS[table]) for table in LAYOUTS}
+    tables = {name: StoredTable(lines.sparkSession, f"{folder}/{name}") for name in rows}
+    run_concurrently(lines.sparkSession, lambda name: tables[name].overwrite(rows[name]), tables)
     return tables
 
 
 def delivered_changes(lines: DataFrame, table: str) -> DataFrame:
-    """The newest typed row of each id among a table's lines that have all their fields and a readable id."""
+    """The newest typed row of each id, among a table's lines that have all their fields and a readable id."""
     key = id_column(table)
-    usable = checked_lines(lines, table).where(f"{key} IS NOT NULL AND reason IS DISTINCT FROM 'field_count'")
+    usable = not_null(parse_lines(lines, table), key).where("is_complete")
     return latest_per_key(usable, [key], ["line_id"]).select(*LAYOUTS[table])
 
 
-def infer_schemas(lines: DataFrame) -> DataFrame:
-    """Per table and header field, the narrowest type that holds all its values, and how many are plain text.
-
-    A few text values among many show where dirt, and not the data's nature, would decide an inferred type.
-    """
-    each_field = f"posexplode({split_fields('line')}) AS (position, text)"
-    headers = aggregate(lines.where("line_no = 1"), ["table_name"], "min_by(line, line_id) AS line")
-    values = lines.where("line_no != 1").selectExpr("table_name", each_field).where("text != ''")
-    kinds = ("bigint", "double", "timestamp", "string")
-    counts = aggregate(
-        values.selectExpr("table_name", "position", f"{narrowest_type('text')} AS kind"),
-        ["table_name", "position"],
-        "count(*) AS value_count",
-        *(f"count_if(kind = '{kind}') AS {kind}_count" for kind in kinds),
-    )
-    inferred = """CASE
-        WHEN timestamp_count = value_count THEN 'timestamp'
-        WHEN value_count IS NULL OR string_count + timestamp_count > 0 THEN 'string'
-        WHEN double_count > 0 THEN 'double'
-        WHEN bigint_count > 0 THEN 'bigint'
-        ELSE 'int' END"""
-    columns = headers.selectExpr("table_name", each_field).join(counts, ["table_name", "position"], "left")
-    return columns.selectExpr(
-        "table_name",
-        "position + 1 AS field_no",
-        "text AS column_name",
-        f"{inferred} AS inferred_type",
-        "zeroifnull(value_count) AS value_count",
-        "zeroifnull(string_count) AS string_count",
-    )
+def _field_texts(table: str) -> dict[str, Column]:
+    return {name: F.get("fields", position) for position, name in enumerate(LAYOUTS[table])}

@@ -2,101 +2,102 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-from ledgerfold.functions.dates import as_day, as_instant, utc_day
-from ledgerfold.functions.money import cents, money
-from ledgerfold.operators.relational import aggregate, without_keys
-from ledgerfold.session import concurrently, scratch_folder
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerfold.functions.dates import as_day, utc_day
+from ledgerfold.functions.totals import total
+from ledgerfold.operators.relational import union_all, without_keys
+from ledgerfold.scratch import scratch_path
+from ledgerfold.session import run_concurrently
 from ledgerfold.sources.bank import ledger
-from ledgerfold.sources.stored import StoredTable, by_month, no_rows
+from ledgerfold.sources.stored import StoredTable, by_month
 
 log = logging.getLogger(__name__)
 
 
 class TransactionTables:
-    """The table ``accepted``, stored by booking month, and ``rejected``, stored by posting month.
+    """The table ``accepted``, stored by booking month, and the table ``rejected``, stored by posting month.
 
     Rows without an account or a valid date are rejected, and kept as they came so that they can be repaired.
+    Deliveries only ever add files, so the months that one doesn't touch stay as they are.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.accepted = StoredTable(spark, f"{folder}/accepted", by_month("trans_date"))
-        self.rejected = StoredTable(spark, f"{folder}/rejected", by_month(utc_day("posted_at")))
+        self.rejected = StoredTable(spark, f"{folder}/rejected", by_month("posted_at"))
 
-    def load(self, delivery: DataFrame, name: str) -> None:
-        """Add a delivery unless it is recorded as finished. After a stop, loading it again completes it."""
-        unfinished = [table for table in (self.accepted, self.rejected) if name not in _deliveries(table)]
-        if unfinished:
-            self._add(delivery, {table: {"deliveries": [*_deliveries(table), name]} for table in unfinished})
-        log.info("Delivery %s %s", name, "is loaded" if unfinished else "was loaded before")
+    def create(self, like: DataFrame) -> None:
+        """Make both tables readable before the first delivery, whose columns will be those of ``like``."""
+        for table, rows in self._split(like).items():
+            table.create(rows.schema)
 
     def add(self, delivery: DataFrame) -> None:
         """Add the transactions that aren't stored yet. Adding the same rows again changes nothing."""
-        self._add(delivery, {self.accepted: {}, self.rejected: {}})
+        self._add(delivery, delivery.agg(*_extent()).first())
 
     def load_by_posting_month(self, backlog: DataFrame) -> None:
         """Work off a backlog as one delivery per UTC month of posting, oldest first.
 
-        The backlog is split up in one pass, so that no delivery has to read the others.
+        Each table records the deliveries it has finished, so a restart resumes with the next one. A month that
+        has grown since counts as a new delivery. The backlog is split up in one pass, so that no delivery has
+        to read the others.
         """
-        posted = as_instant("posted_at", dict(backlog.dtypes)["posted_at"])
-        months = StoredTable(self.spark, scratch_folder(self.spark, "backlog"), by_month(utc_day(posted)))
+        self.create(backlog)
+        months = StoredTable(self.spark, scratch_path(self.spark, "backlog"), by_month("posted_at"))
         months.overwrite(backlog)
-        for month in months.partitions():
-            self.load(months.read([month]), month)
+        by_delivery = months.read().groupBy(months.partitioning.label(backlog).alias("month"))
+        for extent in sorted(by_delivery.agg(*_extent()).collect()):
+            self._add(months.read([extent.month]), extent, name=f"{extent.month} ({extent.row_count} rows)")
 
     def summary(self) -> DataFrame:
-        """Per booking month, and for the rejects: rows, amount, late postings and the highest id."""
-        late = f"trunc({utc_day('posted_at')}, 'month') > trans_date"
-        accepted = self.accepted.read().selectExpr(
-            "substr(string(trans_date), 1, 7) AS period", "trans_id", "amount", f"{late} AS late"
+        """Per booking month, and for the rejects: rows, amount, rows posted in a later month, and the highest id."""
+        accepted, rejected = self.accepted.read(), self.rejected.read()
+        is_late = F.trunc(utc_day("posted_at"), "month") > F.col("trans_date")
+        rows = union_all(
+            accepted.withColumns({"period": self.accepted.partitioning.label(accepted), "is_late": is_late}),
+            rejected.withColumn("period", F.lit("rejected")),
         )
-        rejected = self.rejected.read().selectExpr("'rejected' AS period", "trans_id", "amount", "false AS late")
-        return aggregate(
-            accepted.unionByName(rejected),
-            ["period"],
-            "count(*) AS row_count",
-            money(f"sum({cents('amount')})") + " AS amount_sum",
-            "count_if(late) AS late_count",
-            "max(trans_id) AS max_trans_id",
+        return rows.groupBy("period").agg(
+            F.count("*").alias("row_count"),
+            total("amount").alias("amount_sum"),
+            F.count_if("is_late").alias("late_count"),
+            F.max("trans_id").alias("max_trans_id"),
         )
 
-    def create(self, delivery_schema: StructType) -> None:
-        """Make both tables readable before the first delivery."""
-        for table, rows in self._split(no_rows(self.spark, delivery_schema)).items():
-            table.create(rows.schema)
-
     def _split(self, delivery: DataFrame) -> dict[StoredTable, DataFrame]:
-        undated = f"{as_day('date', dict(delivery.dtypes)['date'])} IS NULL"
-        return {
-            self.accepted: ledger(delivery).drop("cents"),
-            self.rejected: delivery.where(f"account_id IS NULL OR {undated}"),
-        }
+        unusable = F.isnull("account_id") | as_day(delivery, "date").isNull()
+        return {self.accepted: ledger(delivery), self.rejected: delivery.where(unusable)}
 
-    def _add(self, delivery: DataFrame, progress: dict[StoredTable, dict]) -> None:
-        """Append to each table the transactions whose ``trans_id`` it lacks, each once.
+    def _add(self, delivery: DataFrame, extent: Row, name: str | None = None) -> None:
+        if extent.row_count:
+            rows = self._split(delivery)
+            run_concurrently(self.spark, lambda table: _append_unseen(table, rows[table], extent, name), rows)
 
-        Copies agree in every column, so an earlier one has the same posting time and lies in the same
-        partition. Only those partitions are searched, and none if all the rows were posted after the stored.
-        """
-        rows = self._split(delivery)
-        posted = f"unix_micros({as_instant('posted_at', dict(delivery.dtypes)['posted_at'])})"
-        first, last = delivery.selectExpr(f"min({posted})", f"max({posted})").first()
 
-        def append_unseen(table: StoredTable) -> None:
-            latest = table.progress().get("latest_posting")
-            unseen = rows[table].distinct()
-            if None not in (first, latest) and first <= latest:
-                stored = table.read(table.partitions_of(rows[table])).where(f"{posted} >= {first}")
-                unseen = without_keys(unseen, stored, ["trans_id"])
-            latest = max((moment for moment in (latest, last) if moment is not None), default=None)
-            table.append(unseen, latest_posting=latest, **progress[table])
+def _extent() -> list[Column]:
+    """Aggregates for a delivery's size, and its first and last posting time in microseconds."""
+    posted = F.unix_micros("posted_at")
+    return [F.count("*").alias("row_count"), F.min(posted).alias("first_posting"), F.max(posted).alias("last_posting")]
 
-        concurrently(self.spark, append_unseen, progress)
 
+def _append_unseen(table: StoredTable, rows: DataFrame, extent: Row, name: str | None) -> None:
+    """Append the transactions whose ``trans_id`` the table lacks, each once, and record the delivery.
 
-def _deliveries(table: StoredTable) -> list[str]:
-    return table.progress().get("deliveries", [])
+    Copies agree in every column, so an earlier one has the same posting time and lies in the same partition.
+    Only those partitions are searched, and none if the whole delivery was posted after everything stored.
+    """
+    progress = table.progress()
+    finished = progress.get("deliveries", [])
+    if name in finished:
+        log.info("%s already has the delivery %s", table.path, name)
+        return
+    unseen = rows.distinct()
+    stored_through = progress.get("last_posting", extent.first_posting - 1)
+    if extent.first_posting <= stored_through:
+        same_time = F.col("posted_at") >= F.timestamp_micros(F.lit(extent.first_posting))
+        unseen = without_keys(unseen, table.read(table.partitions_of(rows)).where(same_time), ["trans_id"])
+    deliveries = [*finished, name] if name else finished
+    table.append(unseen, last_posting=max(stored_through, extent.last_posting), deliveries=deliveries)
+    table.compact()

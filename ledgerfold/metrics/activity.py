@@ -1,76 +1,52 @@
-"""Account activity by day and by trailing window: what all transaction features are built from.
+"""Account activity by day and by trailing window, which the transaction features are built from.
 
-The ledger is always reduced to one row per account and day first. That aggregation combines rows before
-the shuffle, and afterwards even the busiest account has no more rows than the calendar has days.
+The ledger is reduced to one row per account and day first. That aggregation combines rows before the shuffle,
+and afterwards even the busiest account has no more rows than the calendar has days.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from ledgerfold.functions.money import cents, mean_money, money, total_where
-from ledgerfold.operators.relational import aggregate
-from ledgerfold.operators.snapshots import totals_on_dates, trailing
-from ledgerfold.schedule import trailing_spans
+from ledgerfold.days import trailing_spans
+from ledgerfold.functions.codes import has_purpose, is_credit, is_debit
+from ledgerfold.functions.totals import total, totals
+from ledgerfold.operators.relational import union_all
+from ledgerfold.operators.snapshots import counted_for, on_dates
 from ledgerfold.sources.bank import Bank
-from ledgerfold.sources.layouts import IS_CREDIT, IS_DEBIT, IS_SALARY
 
 # A "30d" feature covers its date and the 30 days before it, which makes 31 calendar days.
 WINDOW_DAYS = 30
-WINDOW_FRAME = f"{WINDOW_DAYS} PRECEDING AND CURRENT ROW"
-
-ACCOUNT_DAY = ["account_id", "trans_date"]
 
+ACCOUNT_DAY = ("account_id", "trans_date")
 # Measures of a set of transactions that add up over days, accounts and deliveries.
-FLOWS = {
-    "txn_count": "count(*)",
-    "amount_count": "count(cents)",
-    "amount_cents": "sum(cents)",
-    "credit_cents": total_where(IS_CREDIT),
-    "debit_cents": total_where(IS_DEBIT),
-    "salary_cents": total_where(IS_SALARY),
-}
-FLOW_TOTALS = tuple(f"{total} AS {name}" for name, total in FLOWS.items())
-FLOW_SUMS = tuple(f"sum({name}) AS {name}" for name in FLOWS)
-
-# Totals over account-days. Means are kept as sum and count, so that they can be pooled across accounts.
-WINDOW_TOTALS = (
-    *FLOW_SUMS,
-    f"sum({cents('closing_balance')}) AS balance_cents",
-    "count(closing_balance) AS balance_days",
-    "max(closing_balance) AS max_balance",
-)
-
-# The account features that follow from the window totals.
-ACTIVITY_FEATURES = (
-    "coalesce(txn_count, 0) AS account_txn_count_30d",
-    f"{money('amount_cents')} AS account_txn_amount_sum_30d",
-    f"{mean_money('balance_cents', 'balance_days')} AS account_avg_balance_30d",
-)
-
-
-def once_each(transactions: DataFrame, *columns: str) -> DataFrame:
-    """``trans_id`` and the given columns, without the copies that at-least-once delivery leaves.
-
-    Copies agree in every column, so dropping them after the projection is exact and shuffles the least.
-    """
-    return transactions.selectExpr("trans_id", *columns).distinct()
+FLOWS = ("txn_count", "amount_count", "amount_sum", "credit_amount", "debit_amount", "salary_inflow")
 
 
-def distinct_entries(ledger: DataFrame) -> DataFrame:
-    """Each transaction once, with the columns that flows and balances are made from.
+def flow_values() -> dict[str, Column]:
+    """What one transaction adds to each of the ``FLOWS``. A salary counts whatever its type."""
+    amount = F.col("amount")
+    return {
+        "txn_count": F.lit(1),
+        "amount_count": amount.isNotNull().cast("int"),
+        "amount_sum": amount,
+        "credit_amount": F.when(is_credit(), amount),
+        "debit_amount": F.when(is_debit(), amount),
+        "salary_inflow": F.when(has_purpose("SALARY"), amount),
+    }
 
-    The columns are aggregated and not grouped by, so that Spark prunes those that nothing reads, and the
-    codes travel as flags, which keeps the aggregation on its fast path.
-    """
-    flags = {"is_credit": IS_CREDIT, "is_debit": IS_DEBIT, "is_salary": IS_SALARY}
-    values = {name: name for name in ("account_id", "trans_date", "cents", "balance")} | flags
-    return aggregate(ledger, ["trans_id"], *(f"max({value}) AS {name}" for name, value in values.items())).selectExpr(
-        "*",
-        "CASE WHEN is_credit THEN 'CREDIT' WHEN is_debit THEN 'DEBIT' END AS type",
-        "if(is_salary, 'SALARY', NULL) AS k_symbol",
-    )
+
+def flows(*names: str) -> list[Column]:
+    """The named ``FLOWS`` as aggregates over transactions."""
+    values = flow_values()
+    return [total(values[name]).alias(name) for name in names]
+
+
+def closing_entry(trans_id: str = "trans_id", balance: str = "balance") -> list[Column]:
+    """Aggregates for the highest id and its balance, which stays null if it is null."""
+    return [F.max(trans_id).alias("closing_trans_id"), F.max_by(balance, trans_id).alias("closing_balance")]
 
 
 def window_ledger(bank: Bank, dates: Sequence[date], days: int = WINDOW_DAYS) -> DataFrame:
@@ -78,40 +54,62 @@ def window_ledger(bank: Bank, dates: Sequence[date], days: int = WINDOW_DAYS) ->
     return bank.ledger(*trailing_spans(dates, days))
 
 
-def account_days(ledger: DataFrame) -> DataFrame:
+def account_days(ledger: DataFrame, measures: Sequence[str] = FLOWS) -> DataFrame:
     """Per account and day with a transaction: its flows, and the balance after its highest ``trans_id``."""
-    closing = ("max(trans_id) AS closing_trans_id", "max_by(balance, trans_id) AS closing_balance")
-    return aggregate(ledger, ACCOUNT_DAY, *FLOW_TOTALS, *closing)
+    return ledger.groupBy(*ACCOUNT_DAY).agg(*flows(*measures), *closing_entry())
 
 
-def merge_account_days(parts: DataFrame) -> DataFrame:
+def combine_account_days(parts: DataFrame) -> DataFrame:
     """Combine account-days that were computed from separate deliveries."""
-    closing = (
-        "max(closing_trans_id) AS closing_trans_id",
-        "max_by(closing_balance, closing_trans_id) AS closing_balance",
-    )
-    return aggregate(parts, ACCOUNT_DAY, *FLOW_SUMS, *closing)
+    measures = [name for name in FLOWS if name in parts.columns]
+    return parts.groupBy(*ACCOUNT_DAY).agg(*totals(*measures), *closing_entry("closing_trans_id", "closing_balance"))
+
 
+def in_windows(days: DataFrame, other_facts: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Account-days repeated for the dates whose window holds them, with other facts on their own dates.
 
-def account_windows(accounts: DataFrame, days: DataFrame, dates: Sequence[date], *totals: str) -> DataFrame:
-    """One row per account and date, with totals over the rows of ``days`` in that date's window."""
-    facts = [accounts.selectExpr("account_id", "true AS listed"), trailing(days, "trans_date", WINDOW_DAYS)]
-    windows = totals_on_dates(facts, "account_id", dates, "max(listed) AS listed", *totals)
+    Both must have a bounded number of rows per account. They are shuffled by account before they are
+    repeated, so the shuffle doesn't grow with the number of dates, and grouping the result needs no other.
+    """
+    facts = union_all(counted_for(days, "trans_date", WINDOW_DAYS), other_facts)
+    return on_dates(facts.repartition("account_id"), dates)
+
+
+def account_windows(accounts: DataFrame, days: DataFrame, dates: Sequence[date], *features: Column) -> DataFrame:
+    """One row per account and ``feature_date``, with aggregates over the rows of ``days`` in that date's window."""
+    facts = in_windows(days, accounts.select("account_id", F.lit(True).alias("listed")), dates)
+    windows = facts.groupBy("account_id", "feature_date").agg(F.max("listed").alias("listed"), *features)
     return windows.where("listed").drop("listed")
 
 
+def trailing_days() -> WindowSpec:
+    """The window of each row of a table of account-days."""
+    by_day = Window.partitionBy("account_id").orderBy(F.unix_date("trans_date"))
+    return by_day.rangeBetween(-WINDOW_DAYS, Window.currentRow)
+
+
 def activity_history(bank: Bank) -> DataFrame:
-    """The activity features after each day on which an account had a transaction.
+    """The three 30-day account features after each day on which the account had a transaction.
 
     A day's figures are complete only when it is over, so their ``feature_date`` is the next day.
     """
-    over = f"OVER (PARTITION BY account_id ORDER BY unix_date(trans_date) RANGE BETWEEN {WINDOW_FRAME})"
-    windows = account_days(bank.ledger()).selectExpr(
+    window = trailing_days()
+    return account_days(bank.ledger(), ["txn_count", "amount_sum"]).select(
         "account_id",
-        "date_add(trans_date, 1) AS feature_date",
-        f"sum(txn_count) {over} AS txn_count",
-        f"sum(amount_cents) {over} AS amount_cents",
-        f"sum({cents('closing_balance')}) {over} AS balance_cents",
-        f"count(closing_balance) {over} AS balance_days",
+        F.date_add("trans_date", 1).alias("feature_date"),
+        F.sum("txn_count").over(window).alias("account_txn_count_30d"),
+        F.sum("amount_sum").over(window).alias("account_txn_amount_sum_30d"),
+        F.zeroifnull(F.avg("closing_balance").over(window)).alias("account_avg_balance_30d"),
     )
-    return windows.selectExpr("account_id", "feature_date", *ACTIVITY_FEATURES)
+
+
+def transaction_counts(bank: Bank, dates: Sequence[date]) -> DataFrame:
+    """Each account's 30-day transaction count on the dates."""
+    days = window_ledger(bank, dates).groupBy(*ACCOUNT_DAY).count()
+    return account_windows(bank.accounts, days, dates, total("count").alias("account_txn_count_30d"))
+
+
+def largest_debits(bank: Bank, dates: Sequence[date]) -> DataFrame:
+    """Each account's largest debit in the 30-day window of the dates, 0 if it has none."""
+    days = window_ledger(bank, dates).where(is_debit()).groupBy(*ACCOUNT_DAY).agg(F.max("amount").alias("amount"))
+    return account_windows(bank.accounts, days, dates, F.zeroifnull(F.max("amount")).alias("account_max_debit_30d"))

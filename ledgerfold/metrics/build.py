@@ -1,35 +1,69 @@
-"""Jobs that store the metric tables: the current date in the catalog, and a history by date."""
+"""Building the three metric tables, and storing them: one date in the catalog, or a history by date."""
 
 import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from ledgerfold.metrics.snapshots import METRIC_TABLES, Snapshots
-from ledgerfold.session import concurrently
+from ledgerfold.metrics.accounts import account_features, account_totals
+from ledgerfold.metrics.customers import customer_features
+from ledgerfold.metrics.loans import loan_features
+from ledgerfold.metrics.rules import CURRENT, HISTORICAL, MetricRules
+from ledgerfold.scratch import materialize
+from ledgerfold.session import run_concurrently
 from ledgerfold.sources.bank import Bank
-from ledgerfold.sources.catalog import overwrite_tables
-from ledgerfold.sources.stored import Partitioning, StoredTable
+from ledgerfold.sources.catalog import Database
+from ledgerfold.sources.stored import StoredTable, by_date
 
 log = logging.getLogger(__name__)
 
-BY_FEATURE_DATE = Partitioning("feature_date")
+CUSTOMERS, ACCOUNTS, LOANS = METRIC_TABLES = ("customer_metrics", "account_metrics", "loan_metrics")
 DATES_PER_PASS = 32
 
 
-def build_tables(spark: SparkSession, database: str, as_of: date, bank: Bank | None = None) -> dict[str, int]:
+def metric_tables(
+    bank: Bank, dates: Sequence[date], names: Sequence[str] = METRIC_TABLES, rules: MetricRules = CURRENT
+) -> dict[str, DataFrame]:
+    """The named metric tables, each with one row per entity and ``feature_date``.
+
+    When both the customer and the account table are wanted, the totals that they share are computed right
+    away and kept in scratch space, so that the ledger is read once.
+    """
+    unknown = [name for name in names if name not in METRIC_TABLES]
+    if unknown:
+        raise ValueError(f"Unknown metric table {', '.join(unknown)}; choose from {', '.join(METRIC_TABLES)}")
+    per_account = account_totals(bank, dates, rules) if CUSTOMERS in names or ACCOUNTS in names else None
+    if CUSTOMERS in names and ACCOUNTS in names:
+        per_account = materialize(per_account)
+    builders = {
+        CUSTOMERS: lambda: customer_features(bank, per_account, dates, rules),
+        ACCOUNTS: lambda: account_features(per_account),
+        LOANS: lambda: loan_features(bank.loans, dates, rules),
+    }
+    return {name: builders[name]() for name in names}
+
+
+def metric_table(bank: Bank, dates: Sequence[date], name: str, rules: MetricRules = CURRENT) -> DataFrame:
+    """One metric table. Nothing is computed until it is used."""
+    return metric_tables(bank, dates, [name], rules)[name]
+
+
+def build_tables(
+    spark: SparkSession, database: str, as_of: date, bank: Bank | None = None, rules: MetricRules = CURRENT
+) -> dict[str, int]:
     """Overwrite the three metric tables of a database for one date, and return their row counts.
 
-    The source tables are those of the same database unless ``bank`` says otherwise.
+    The source tables are those of the same database unless ``bank`` says otherwise. The three tables are
+    replaced together, so they are always of one date.
     """
-    snapshots = Snapshots(bank or Bank.in_database(spark, database), [as_of])
-    return overwrite_tables(spark, database, snapshots.tables())
+    target = Database(spark, database)
+    return target.overwrite(metric_tables(bank or Bank(target.table), [as_of], rules=rules))
 
 
 def snapshot_table(spark: SparkSession, folder: str, name: str) -> StoredTable:
     """The history of one metric table, stored by ``feature_date``."""
-    return StoredTable(spark, f"{folder}/{name}", BY_FEATURE_DATE)
+    return StoredTable(spark, f"{folder}/{name}", by_date("feature_date"))
 
 
 def backfill(
@@ -39,25 +73,28 @@ def backfill(
     dates: Sequence[date],
     names: Sequence[str] = METRIC_TABLES,
     *,
+    rules: MetricRules = HISTORICAL,
     recompute: bool = False,
     dates_per_pass: int = DATES_PER_PASS,
 ) -> dict[str, StoredTable]:
     """Store snapshots of the named metric tables for the dates, each without what came after it.
 
-    Dates are computed and committed several at a time, from one read of their part of the ledger. Finished
-    dates are skipped, so a restart completes the missing ones; ``recompute`` replaces them instead. No
-    other date is ever touched.
+    Several dates at a time are computed from one read of their part of the ledger, and committed. Finished
+    dates are skipped, so a restart completes the missing ones; ``recompute`` replaces them instead. No other
+    date is ever touched.
     """
     tables = {name: snapshot_table(spark, folder, name) for name in names}
-    finished = {name: set() if recompute else set(table.partitions()) for name, table in tables.items()}
-    missing = sorted({day for day in dates for name in names if day.isoformat() not in finished[name]})
+    finished = set() if recompute else set.intersection(*(set(table.partitions()) for table in tables.values()))
+    missing = sorted({day for day in dates if day.isoformat() not in finished})
     for start in range(0, len(missing), dates_per_pass):
-        _store_dates(spark, bank, tables, missing[start : start + dates_per_pass])
+        batch = missing[start : start + dates_per_pass]
+        _store_dates(spark, tables, metric_tables(bank, batch, names, rules), batch)
     return tables
 
 
-def _store_dates(spark: SparkSession, bank: Bank, tables: dict[str, StoredTable], dates: list[date]) -> None:
-    rows = Snapshots(bank, dates, hide_later=True).tables(list(tables))
+def _store_dates(
+    spark: SparkSession, tables: dict[str, StoredTable], rows: dict[str, DataFrame], dates: list[date]
+) -> None:
     labels = [day.isoformat() for day in dates]
-    concurrently(spark, lambda name: tables[name].replace(labels, rows[name]), tables)
+    run_concurrently(spark, lambda name: tables[name].replace(labels, rows[name]), tables)
     log.info("Stored %s for %d dates through %s", ", ".join(tables), len(dates), dates[-1])

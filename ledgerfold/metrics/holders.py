@@ -1,24 +1,30 @@
-"""The many-to-many bridge between clients and accounts. Every holder sees the whole of an account."""
+"""The many-to-many bridge between clients and accounts. Every holder sees the whole of an account.
 
-from pyspark.sql import DataFrame
+Only figures that are already totalled per account cross the bridge, never single transactions.
+"""
 
-from ledgerfold.operators.relational import aggregate, lookup, stack
-from ledgerfold.sources.layouts import IS_DISPONENT, IS_OWNER
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from ledgerfold.functions.codes import is_disponent, is_owner
+from ledgerfold.operators.relational import skew_join, totals_per_entity
+from ledgerfold.sources.bank import Bank
 
-def account_holders(rights: DataFrame) -> DataFrame:
-    """One row per client and account, however many rights link them, with the client's roles."""
-    roles = (f"bool_or({IS_OWNER}) AS is_owner", f"bool_or({IS_DISPONENT}) AS is_disponent")
-    return aggregate(rights, ["client_id", "account_id"], *roles)
+
+def account_holders(dispositions: DataFrame) -> DataFrame:
+    """One row per client and account, however many dispositions link them, with the client's roles."""
+    return dispositions.groupBy("client_id", "account_id").agg(
+        F.bool_or(is_owner()).alias("is_owner"), F.bool_or(is_disponent()).alias("is_disponent")
+    )
 
 
 def to_holders(per_account: DataFrame, holders: DataFrame) -> DataFrame:
-    """Repeat figures that are already totalled per account for each holder, under their ``client_id``."""
+    """Repeat each account's figures for all its holders, under their ``client_id``."""
     pairs = holders.select("client_id", "account_id")
-    return lookup(pairs, per_account, ["account_id"], "inner").drop("account_id")
+    return skew_join(pairs, per_account, ["account_id"], "inner").drop("account_id")
 
 
-def client_totals(clients: DataFrame, rights: DataFrame, per_account: DataFrame, *totals: str) -> DataFrame:
-    """One row per client, with totals over the client's own row and the figures of all their accounts."""
-    facts = stack(clients.selectExpr("*", "true AS listed"), to_holders(per_account, account_holders(rights)))
-    return aggregate(facts, ["client_id"], "max(listed) AS listed", *totals).where("listed").drop("listed")
+def per_client(bank: Bank, per_account: DataFrame, *features: Column) -> DataFrame:
+    """One row per client, with aggregates over the client's own row and the figures of all their accounts."""
+    held = to_holders(per_account, account_holders(bank.dispositions))
+    return totals_per_entity(bank.clients, held, ["client_id"], *features)

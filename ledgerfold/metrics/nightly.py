@@ -1,34 +1,24 @@
-"""Keeping account snapshots right as transactions arrive: the nightly refresh and restatement."""
+"""Rolling the 30-day account features forward night by night, without rereading the ledger."""
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from ledgerfold.functions.dates import day_literal, instant_literal, utc_day
-from ledgerfold.functions.money import cents, money
-from ledgerfold.metrics.activity import (
-    ACCOUNT_DAY,
-    ACTIVITY_FEATURES,
-    WINDOW_DAYS,
-    WINDOW_TOTALS,
-    account_days,
-    account_windows,
-    merge_account_days,
-    window_ledger,
-)
+from ledgerfold.functions.dates import in_utc
+from ledgerfold.functions.totals import round_to_cents, total
+from ledgerfold.metrics.activity import WINDOW_DAYS, account_days, account_windows, combine_account_days
 from ledgerfold.metrics.build import snapshot_table
-from ledgerfold.operators.relational import aggregate, stack
-from ledgerfold.operators.snapshots import on_dates, trailing
+from ledgerfold.operators.relational import union_all
 from ledgerfold.sources.bank import LAST_DAY, Bank
 from ledgerfold.sources.stored import StoredTable
 
 
 class NightlyRefresh:
-    """Rolls the 30-day account features forward from newly posted transactions only.
+    """The tables of the nightly refresh, in a folder.
 
-    The saved state holds one row per account and day that can still fall into a window, together with the
-    last night it includes. A night moves the state on first and derives its snapshot from it second, so
+    ``state`` holds one row per account and day that can still fall into a window, and records the last night
+    it includes. A night moves the state on first and derives its row of ``snapshots`` from it second, so
     stopping between the two, or running a night again, counts nothing twice.
     """
 
@@ -37,7 +27,7 @@ class NightlyRefresh:
         self.snapshots = snapshot_table(spark, folder, "account_activity")
 
     def run(self, bank: Bank, night: date) -> None:
-        """Add the snapshot of ``night``, knowing the transactions posted up to the end of that UTC day."""
+        """Add the snapshot of ``night``, which knows the transactions posted up to the end of that UTC day."""
         if night.isoformat() in self.snapshots.partitions():
             return
         saved = self.state.progress().get("posted_through")
@@ -45,74 +35,24 @@ class NightlyRefresh:
         if previous and night < previous:
             raise ValueError(f"The saved state has moved on to {previous}; {night} needs a backfill")
         if night != previous:
-            self._advance(bank, previous, night)
-        windows = account_windows(bank.accounts, self.state.read(), [night], *WINDOW_TOTALS)
-        rows = windows.selectExpr("account_id", "feature_date", *ACTIVITY_FEATURES)
-        self.snapshots.replace([night.isoformat()], rows)
+            self._advance_state(bank, previous, night)
+        snapshot = account_windows(
+            bank.accounts,
+            self.state.read(),
+            [night],
+            total("txn_count").alias("account_txn_count_30d"),
+            round_to_cents(total("amount_sum")).alias("account_txn_amount_sum_30d"),
+            F.zeroifnull(F.avg("closing_balance")).alias("account_avg_balance_30d"),
+        )
+        self.snapshots.replace([night.isoformat()], snapshot)
 
-    def _advance(self, bank: Bank, previous: date | None, night: date) -> None:
-        # Entries dated ahead of their posting are kept too: they belong to the windows of later nights.
+    def _advance_state(self, bank: Bank, previous: date | None, night: date) -> None:
         oldest = night - timedelta(WINDOW_DAYS)
-        posted = bank.ledger((oldest, LAST_DAY)).where(f"posted_at < {instant_literal(night + timedelta(1))}")
-        if previous is None:
-            days = account_days(posted)
-        else:
-            fresh = account_days(posted.where(f"posted_at >= {instant_literal(previous + timedelta(1))}"))
-            carried = self.state.read().where(f"trans_date >= {day_literal(oldest)}")
-            days = merge_account_days(stack(carried, fresh))
+        # Entries dated ahead of their posting are kept too: they belong to the windows of later nights.
+        posted = bank.ledger((oldest, LAST_DAY)).where(F.col("posted_at") < in_utc(night + timedelta(1)))
+        if previous:
+            posted = posted.where(F.col("posted_at") >= in_utc(previous + timedelta(1)))
+        days = account_days(posted, ["txn_count", "amount_sum"])
+        if previous:
+            days = combine_account_days(union_all(self.state.read().where(F.col("trans_date") >= oldest), days))
         self.state.overwrite(days, posted_through=night.isoformat())
-
-
-def publish_turnover(bank: Bank, table: StoredTable, dates: Sequence[date]) -> None:
-    """Store each account's 30-day count and sum as they were known at the end of each date.
-
-    The ``published_`` columns keep those figures for the record; restatement changes only the features.
-    """
-    known = "FILTER (WHERE posted_date <= feature_date)"
-    windows = account_windows(
-        bank.accounts,
-        _by_posting_day(window_ledger(bank, dates)),
-        dates,
-        f"coalesce(sum(txn_count) {known}, 0) AS published_count",
-        f"{money(f'sum(amount_cents) {known}')} AS published_amount",
-    )
-    features = ("published_count AS account_txn_count_30d", "published_amount AS account_txn_amount_sum_30d")
-    table.replace([day.isoformat() for day in dates], windows.selectExpr("*", *features))
-
-
-def restate_turnover(bank: Bank, table: StoredTable) -> DataFrame:
-    """Correct the stored snapshots whose window gained a transaction later, and return the corrections.
-
-    Only the late transactions are aggregated. They are added to the published figures and not to the
-    current ones, so restating again is harmless.
-    """
-    dates = [date.fromisoformat(label) for label in table.partitions()]
-    key = ["account_id", "feature_date"]
-    if dates:
-        late = _by_posting_day(window_ledger(bank, dates).where(f"{utc_day('posted_at')} > trans_date"))
-        unseen = on_dates(trailing(late, "trans_date", WINDOW_DAYS), dates).where("posted_date > feature_date")
-        missed = aggregate(unseen, key, "sum(txn_count) AS late_count", "sum(amount_cents) AS late_cents")
-        restated = table.read().join(missed, key).selectExpr(
-            *key,
-            "published_count",
-            "published_amount",
-            "published_count + late_count AS account_txn_count_30d",
-            f"({cents('published_amount')} + zeroifnull(late_cents)) / 100 AS account_txn_amount_sum_30d",
-        )
-        table.upsert(restated, key)
-    return (
-        table.read()
-        .where("account_txn_count_30d > published_count")
-        .selectExpr(
-            *key,
-            "published_count",
-            "account_txn_count_30d AS restated_count",
-            "published_amount",
-            "account_txn_amount_sum_30d AS restated_amount",
-        )
-    )
-
-
-def _by_posting_day(ledger: DataFrame) -> DataFrame:
-    keys = [*ACCOUNT_DAY, f"{utc_day('posted_at')} AS posted_date"]
-    return aggregate(ledger, keys, "count(*) AS txn_count", "sum(cents) AS amount_cents")

@@ -2,39 +2,41 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from ledgerfold.functions.dates import day_literal
 from ledgerfold.metrics.activity import WINDOW_DAYS
-from ledgerfold.operators.relational import aggregate, stack
+from ledgerfold.operators.relational import union_all
 from ledgerfold.sources.bank import Bank
 
 
 def txn_count_periods(bank: Bank, first: date, last: date) -> DataFrame:
     """Per account, the longest runs of days with the same 30-day transaction count, covering the range.
 
-    The count changes only when a transaction enters the window or leaves it, so the periods follow from a
-    running sum of those steps and the daily snapshots are never built.
+    The count changes only when a transaction enters the window or leaves it. The periods follow from a running
+    sum of those steps, at most one a day, and the daily snapshots are never built.
     """
-    begin, end = day_literal(first), day_literal(last)
-    enters = f"greatest(trans_date, {begin}), 1"
-    leaves = f"date_add(trans_date, {WINDOW_DAYS + 1}), -1"
-    ledger = bank.ledger((first - timedelta(WINDOW_DAYS), last))
-    steps = ledger.selectExpr("account_id", f"stack(2, {enters}, {leaves}) AS (valid_from, step)")
-    openings = bank.accounts.selectExpr("account_id", f"{begin} AS valid_from", "0 AS step", "true AS opens")
-    changes = aggregate(
-        stack(steps.where(f"valid_from <= {end}"), openings),
-        ["account_id", "valid_from"],
-        "sum(step) AS step",
-        "max(opens) AS opens",
-    ).where("opens OR step != 0")
-
-    in_order = "OVER (PARTITION BY account_id ORDER BY valid_from)"
-    periods = changes.selectExpr(
+    enters = F.greatest("trans_date", F.lit(first))
+    leaves = F.date_add("trans_date", WINDOW_DAYS + 1)
+    steps = bank.ledger((first - timedelta(WINDOW_DAYS), last)).select(
+        "account_id", F.stack(F.lit(2), enters, F.lit(1), leaves, F.lit(-1)).alias("valid_from", "step")
+    )
+    # Every listed account has a period from the first day on, even if nothing happens then.
+    openings = bank.accounts.select(
+        "account_id", F.lit(first).alias("valid_from"), F.lit(0).alias("step"), F.lit(True).alias("listed")
+    )
+    changes = (
+        union_all(steps.where(F.col("valid_from") <= last), openings)
+        .groupBy("account_id", "valid_from")
+        .agg(F.sum("step").alias("step"), F.max("listed").alias("listed"))
+        .where(F.col("listed") | (F.col("step") != 0))
+    )
+    by_day = Window.partitionBy("account_id").orderBy("valid_from")
+    periods = changes.select(
         "account_id",
         "valid_from",
-        f"coalesce(date_sub(lead(valid_from) {in_order}, 1), {end}) AS valid_to",
-        f"sum(step) {in_order} AS account_txn_count_30d",
-        f"max(opens) {in_order} AS listed",
+        F.coalesce(F.date_sub(F.lead("valid_from").over(by_day), 1), F.lit(last)).alias("valid_to"),
+        F.sum("step").over(by_day).alias("account_txn_count_30d"),
+        F.max("listed").over(by_day).alias("listed"),
     )
     return periods.where("listed").drop("listed")

@@ -1,26 +1,18 @@
 """How unusual each account's latest snapshot is, given its own history and that of all accounts.
 
-Per feature, an account is modelled as varying around a level of its own. Both that level and the size of its
-swings are estimated from its earlier snapshots and drawn towards the population's, the more so the shorter
-its history. A busy account is therefore not unusual for being busy, nor a new one for having no past.
+Per signal, an account is modelled as varying around a level of its own. Both that level and the size of its
+swings are estimated from its earlier snapshots and drawn towards the population's, the more so the shorter its
+history is. A busy account is therefore not unusual for being busy, nor a new one for having no past.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
-from ledgerfold.functions.dates import day_literal
-from ledgerfold.models.classifier import signed_log
-from ledgerfold.operators.relational import aggregate
-from ledgerfold.session import materialize
+from ledgerfold.functions.totals import signed_log
+from ledgerfold.scratch import materialize
 
-# The behaviours that are watched, on scales where swings are roughly proportional.
-SIGNALS = {
-    "txn_count": signed_log("account_txn_count_30d"),
-    "turnover": signed_log("account_txn_amount_sum_30d / 1000"),
-    "balance": signed_log("account_avg_balance_30d / 10000"),
-    "uncovered_orders": signed_log("greatest(0, account_standing_order_amount_sum - account_txn_amount_sum_30d) / 1000"),
-}
 # The population's swings weigh as much as this many snapshots of the account's own.
 PRIOR_SNAPSHOTS = 4
 MIN_VARIANCE = 1e-4
@@ -29,49 +21,73 @@ MIN_VARIANCE = 1e-4
 def score_anomalies(snapshots: DataFrame, latest: date, threshold: float = 3.0) -> DataFrame:
     """Score the account metrics of ``latest`` against the earlier snapshots since each account opened.
 
-    ``score`` is the root mean square of the signals' z-scores, ``main_signal`` the one that strays furthest
-    and ``main_z_score`` by how much. ``is_unusual`` marks scores above the threshold.
+    ``score`` is the root mean square of the signals' z-scores, ``main_signal`` the one that strays furthest, and
+    ``main_z_score`` says by how much. ``is_unusual`` marks the scores above the threshold.
     """
-    on_latest = f"feature_date = {day_literal(latest)}"
-    earlier = f"FILTER (WHERE feature_date < {day_literal(latest)} AND (account_tenure_days < 0) IS NOT TRUE)"
-    per_signal = [
-        total
-        for name, value in SIGNALS.items()
-        for total in (
-            f"max({value}) FILTER (WHERE {on_latest}) AS {name}",
-            f"avg({value}) {earlier} AS {name}_mean",
-            f"zeroifnull(var_pop({value}) {earlier}) * count(*) {earlier} AS {name}_squares",
-        )
-    ]
-    counts = (f"count(*) {earlier} AS n", f"bool_or({on_latest}) AS is_current")
-    accounts = materialize(aggregate(snapshots, ["account_id"], *counts, *per_signal))
-    population = accounts.selectExpr(*map(_population, SIGNALS)).first()
-
-    z_scores = accounts.where("is_current").selectExpr(
-        "account_id", "n", *(f"{_z_score(name, *learned)} AS {name}" for name, learned in zip(SIGNALS, population))
-    )
-    furthest = f"greatest({', '.join(f'struct(abs({s}) AS size, {s!r} AS signal, {s} AS z)' for s in SIGNALS)})"
-    score = f"sqrt(({' + '.join(f'{name} * {name}' for name in SIGNALS)}) / {len(SIGNALS)})"
-    return z_scores.selectExpr(
+    signals = _signals()
+    accounts = materialize(_account_statistics(snapshots.withColumns(signals), list(signals), latest))
+    population = accounts.agg(*(_population_statistics(name).alias(name) for name in signals)).first()
+    z_scores = accounts.where("is_current").withColumns({name: _z_score(name, population[name]) for name in signals})
+
+    strays = [F.struct(F.abs(name), F.lit(name).alias("signal"), F.col(name).alias("z_score")) for name in signals]
+    furthest = F.greatest(*strays)
+    score = F.sqrt(sum(F.col(name) ** 2 for name in signals) / len(signals))
+    return z_scores.select(
         "account_id",
-        f"{day_literal(latest)} AS feature_date",
-        "n AS history_snapshots",
-        f"{score} AS score",
-        f"{furthest}.signal AS main_signal",
-        f"{furthest}.z AS main_z_score",
-        f"{score} > {threshold} AS is_unusual",
+        F.lit(latest).alias("feature_date"),
+        "history_snapshots",
+        score.alias("score"),
+        furthest["signal"].alias("main_signal"),
+        furthest["z_score"].alias("main_z_score"),
+        (score > threshold).alias("is_unusual"),
+    )
+
+
+def _signals() -> dict[str, Column]:
+    """The behaviours that are watched, on scales where swings are roughly proportional."""
+    turnover = F.col("account_txn_amount_sum_30d")
+    uncovered_orders = F.greatest(F.col("account_standing_order_amount_sum") - turnover, F.lit(0))
+    return {
+        "txn_count": signed_log(F.col("account_txn_count_30d")),
+        "turnover": signed_log(turnover / 1_000),
+        "balance": signed_log(F.col("account_avg_balance_30d") / 10_000),
+        "uncovered_orders": signed_log(uncovered_orders / 1_000),
+    }
+
+
+def _account_statistics(snapshots: DataFrame, signals: list[str], latest: date) -> DataFrame:
+    """Per account and signal: the latest value, and the mean and the squared deviations of the earlier ones."""
+    is_latest = F.col("feature_date") == latest
+    is_history = (F.col("feature_date") < latest) & (F.zeroifnull("account_tenure_days") >= 0)
+    statistics = [F.count_if(is_history).alias("history_snapshots"), F.bool_or(is_latest).alias("is_current")]
+    for name in signals:
+        earlier = F.when(is_history, F.col(name))
+        statistics += [
+            F.max(F.when(is_latest, F.col(name))).alias(name),
+            F.avg(earlier).alias(f"{name}_mean"),
+            F.zeroifnull(F.var_pop(earlier) * F.count(earlier)).alias(f"{name}_squares"),
+        ]
+    return snapshots.groupBy("account_id").agg(*statistics)
+
+
+def _population_statistics(name: str) -> Column:
+    """The mean ``level`` of the accounts, the variance ``between`` their levels, and the one ``within`` them."""
+    within = F.try_divide(F.sum(f"{name}_squares"), F.sum(_degrees_of_freedom()))
+    return F.struct(
+        F.zeroifnull(F.avg(f"{name}_mean")).alias("level"),
+        F.greatest(F.var_pop(f"{name}_mean"), F.lit(MIN_VARIANCE)).alias("between"),
+        F.greatest(within, F.lit(MIN_VARIANCE)).alias("within"),
     )
 
 
-def _population(name: str) -> str:
-    """The mean of the accounts' levels, the variance between them, and the pooled variance within them."""
-    within = f"try_divide(sum({name}_squares), sum(greatest(n - 1, 0)))"
-    variances = (f"greatest({variance}, {MIN_VARIANCE}D)" for variance in (f"var_pop({name}_mean)", within))
-    return f"array(zeroifnull(avg({name}_mean)), {', '.join(variances)})"
+def _z_score(name: str, population: Row) -> Column:
+    level, between, within = population
+    swings = (F.col(f"{name}_squares") + PRIOR_SNAPSHOTS * within) / (_degrees_of_freedom() + PRIOR_SNAPSHOTS)
+    # The weight of the population's level: 1 without a history, and falling as the history grows.
+    doubt = within / (within + F.col("history_snapshots") * between)
+    expected = doubt * level + (1 - doubt) * F.zeroifnull(f"{name}_mean")
+    return (F.col(name) - expected) / F.sqrt(swings + doubt * between)
 
 
-def _z_score(name: str, level: float, between: float, within: float) -> str:
-    swings = f"(({name}_squares + {PRIOR_SNAPSHOTS * within!r}D) / (greatest(n - 1, 0) + {PRIOR_SNAPSHOTS}))"
-    doubt = f"({within!r}D / ({within!r}D + n * {between!r}D))"
-    expected = f"({doubt} * {level!r}D + (1 - {doubt}) * zeroifnull({name}_mean))"
-    return f"({name} - {expected}) / sqrt({swings} + {doubt} * {between!r}D)"
+def _degrees_of_freedom() -> Column:
+    return F.greatest(F.col("history_snapshots") - 1, F.lit(0))

@@ -3,32 +3,26 @@
 import logging
 from datetime import date, timedelta
 
-from ledgerfold.functions.dates import day_literal, utc_day
-from ledgerfold.metrics.snapshots import Snapshots
-from ledgerfold.models.classifier import Scored, add_scores, area_under_roc, fit_classifier, signed_log
-from ledgerfold.operators.relational import aggregate
-from ledgerfold.session import materialize
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgerfold.functions.dates import utc_day
+from ledgerfold.functions.totals import signed_log
+from ledgerfold.metrics.build import CUSTOMERS, metric_table
+from ledgerfold.models.classifier import Scored, add_scores, area_under_roc, fit_classifier
+from ledgerfold.scratch import materialize
 from ledgerfold.sources.bank import Bank
 from ledgerfold.store.definitions import CUSTOMER_FEATURES
 
 log = logging.getLogger(__name__)
 
 HORIZON_DAYS = 150
-
+PENALTY = 0.01
+MONEY_UNIT = 10_000
 # Card features would give the outcome away, and loan status has no history to look back on.
-_USABLE = {name: kind for name, kind in CUSTOMER_FEATURES.items() if "_card" not in name and "_loan_" not in name}
-_AGE = "if(customer_age_years >= 0, customer_age_years, NULL)"
-INPUTS = (
-    _AGE,
-    "customer_age_years < 0",
-    "customer_age_years IS NULL",
-    "customer_tenure_days IS NULL",
-    *(
-        signed_log(f"{name} / 10000" if kind == "float" else name)
-        for name, kind in _USABLE.items()
-        if name != "customer_age_years"
-    ),
-)
+USABLE_FEATURES = {
+    name: kind for name, kind in CUSTOMER_FEATURES.items() if "_card" not in name and "_loan_" not in name
+}
 
 
 def score_card_propensity(
@@ -37,17 +31,36 @@ def score_card_propensity(
     """Score the clients without a card on ``score_on`` by their chance to take one within the horizon."""
     if learn_on + timedelta(horizon_days) > score_on:
         raise ValueError(f"The outcomes of {learn_on} aren't known yet on {score_on}")
-    cards = bank.cards.select("disp_id", "issued").join(bank.rights, "disp_id")
-    first_cards = aggregate(cards, ["client_id"], f"min({utc_day('issued')}) AS first_card")
-    snapshots = Snapshots(bank, [learn_on, score_on]).customers().select("client_id", "feature_date", *_USABLE)
-    candidates = materialize(
-        snapshots.join(first_cards, "client_id", "left")
-        .where("(first_card <= feature_date) IS NOT TRUE")
-        .selectExpr("*", f"(datediff(first_card, feature_date) <= {horizon_days}) IS TRUE AS took_card")
-    )
-    earlier, later = (candidates.where(f"feature_date = {day_literal(day)}") for day in (learn_on, score_on))
-    fit_classifier(earlier, INPUTS, "took_card", model_path, penalty=0.01)
-    scored = add_scores(later, INPUTS, model_path).select("client_id", "took_card", "score")
+    candidates = materialize(_candidates(bank, [learn_on, score_on], horizon_days))
+    earlier, later = (candidates.where(F.col("feature_date") == day) for day in (learn_on, score_on))
+    inputs = _inputs()
+    fit_classifier(earlier, inputs, "took_card", model_path, PENALTY)
+    scored = add_scores(later, inputs, model_path).select("client_id", "took_card", "score")
     report = {"auc": area_under_roc(scored, "took_card")}
     log.info("Card propensity model: %s", report)
     return Scored(scored, report)
+
+
+def _candidates(bank: Bank, dates: list[date], horizon_days: int) -> DataFrame:
+    """The features of the clients who have no card on a date, and whether they ``took_card`` soon after."""
+    cards = bank.cards.select("disp_id", "issued").join(bank.dispositions, "disp_id")
+    first_cards = cards.groupBy("client_id").agg(utc_day(F.min("issued")).alias("first_card"))
+    days_to_card = F.datediff("first_card", "feature_date")
+    return (
+        metric_table(bank, dates, CUSTOMERS)
+        .select("client_id", "feature_date", *USABLE_FEATURES)
+        .join(first_cards, "client_id", "left")
+        .where(days_to_card.isNull() | (days_to_card > 0))
+        .withColumn("took_card", days_to_card.isNotNull() & (days_to_card <= horizon_days))
+    )
+
+
+def _inputs() -> list[Column]:
+    # A negative age belongs to someone born before the century pivot, so it marks the oldest clients.
+    age = F.col("customer_age_years")
+    sizes = [
+        signed_log(F.col(name) / (MONEY_UNIT if kind == "float" else 1))
+        for name, kind in USABLE_FEATURES.items()
+        if name != "customer_age_years"
+    ]
+    return [F.when(age >= 0, age), age < 0, age.isNull(), F.isnull("customer_tenure_days"), *sizes]

@@ -1,56 +1,48 @@
-"""Regularised logistic regression over SQL expressions, shared by the yes-or-no models."""
+"""Regularised logistic regression, shared by the models with a yes-or-no outcome."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.operators.relational import aggregate
-
 # Scores are rounded, so that the order in which tasks add up the gradient doesn't show in them.
 SCORE_DECIMALS = 6
 
 
 class Scored(NamedTuple):
-    """A model's output rows, and figures on how well it does on data it hasn't learned from."""
+    """A model's output rows, and figures on how well it does on data that it hasn't learned from."""
 
     rows: DataFrame
     report: dict[str, float | None]
 
 
-def signed_log(value: str) -> str:
-    """Compresses amounts that span orders of magnitude, keeping their sign."""
-    return f"signum({value}) * log1p(abs({value}))"
-
+def input_vector(inputs: Sequence[Column]) -> Column:
+    """The inputs as the vector ``features``. True counts as 1, and a null as 0."""
+    return array_to_vector(F.array(*(F.zeroifnull(value.cast("double")) for value in inputs))).alias("features")
 
-def with_inputs(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Add the vector ``features``; a null input counts as 0."""
-    values = ", ".join(f"coalesce(double({expression}), 0)" for expression in inputs)
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
 
-
-def fit_classifier(examples: DataFrame, inputs: Sequence[str], outcome: str, path: str, penalty: float) -> None:
-    """Learn a boolean outcome and save the model in a new folder. Without examples it gives even odds."""
-    training = with_inputs(examples, inputs).selectExpr("features", f"double({outcome}) AS label")
-    if training.isEmpty():
-        training = with_inputs(examples.sparkSession.range(2).selectExpr("double(id) AS label"), ["0"] * len(inputs))
+def fit_classifier(examples: DataFrame, inputs: Sequence[Column], outcome: str, path: str, penalty: float) -> None:
+    """Learn a boolean outcome and save the model in a new folder. Without examples, the model gives even odds."""
+    training = examples.select(input_vector(inputs), F.col(outcome).cast("double").alias("label"))
+    if examples.isEmpty():
+        one_of_each = examples.sparkSession.range(2).withColumnRenamed("id", "label")
+        training = one_of_each.select(input_vector([F.lit(0)] * len(inputs)), "label")
     LogisticRegression(family="binomial", regParam=penalty, maxIter=50).fit(training).save(path)
 
 
-def add_scores(rows: DataFrame, inputs: Sequence[str], path: str) -> DataFrame:
+def add_scores(rows: DataFrame, inputs: Sequence[Column], path: str) -> DataFrame:
     """Add the ``score``, the probability of the outcome under the saved model."""
-    scored = LogisticRegressionModel.load(path).transform(with_inputs(rows, inputs))
+    scored = LogisticRegressionModel.load(path).transform(rows.select("*", input_vector(inputs)))
     return scored.select(*rows.columns, F.round(vector_to_array("probability")[1], SCORE_DECIMALS).alias("score"))
 
 
 def area_under_roc(scored: DataFrame, outcome: str) -> float | None:
-    """The chance that a positive outscores a negative, ties counting half; None if either kind is absent.
-
-    It is exact. Rounded scores take at most a million values, and only their histogram is sorted.
-    """
-    counts = aggregate(scored, ["score"], f"count_if({outcome}) AS hits", f"count_if(NOT {outcome}) AS misses")
-    beaten = counts.selectExpr("*", "sum(misses) OVER (PARTITION BY score IS NULL ORDER BY score) - misses / 2 AS beaten")
-    return beaten.selectExpr("try_divide(sum(hits * beaten), double(sum(hits)) * sum(misses))").first()[0]
+    """The chance that a positive outscores a negative, ties counting half; None if either kind is absent."""
+    labelled = scored.select("score", F.col(outcome).cast("double").alias("label"))
+    if labelled.select("label").distinct().count() < 2:
+        return None
+    return BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(labelled)

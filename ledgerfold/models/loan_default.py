@@ -3,43 +3,44 @@
 import logging
 from datetime import date
 
-from ledgerfold.analytics.credit import origination_features
-from ledgerfold.functions.dates import day_literal
-from ledgerfold.models.classifier import Scored, add_scores, area_under_roc, fit_classifier, signed_log
-from ledgerfold.session import materialize
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ledgerfold.analytics.origination import loans_at_origination
+from ledgerfold.functions.totals import signed_log
+from ledgerfold.models.classifier import Scored, add_scores, area_under_roc, fit_classifier
+from ledgerfold.operators.relational import not_null
+from ledgerfold.scratch import materialize
 from ledgerfold.sources.bank import Bank
 
 log = logging.getLogger(__name__)
 
-_FURTHER_COLUMNS = (
-    "amount",
-    "duration",
-    "payments",
-    "try_divide(balance_cents / 100, balance_count) AS mean_balance",
-    "try_divide(overdrawn_count, balance_count) AS overdrawn_share",
-)
-# Balances count in units of 10,000, so that the logarithm doesn't magnify the sign of a small one.
-INPUTS = (
-    signed_log("min_balance / 10000"),
-    signed_log("mean_balance / 10000"),
-    "min_balance < 0",
-    "min_balance IS NULL",
-    "overdrawn_share",
-    signed_log("credit_amount / 10000"),
-    signed_log("debit_amount / 10000"),
-    signed_log("txn_count"),
-    signed_log("payments / 1000"),
-    signed_log("duration / 12"),
-    signed_log("account_tenure_days / 365"),
-)
+PENALTY = 0.02
+# The unit in which each input is taken before its logarithm, so that small values don't count for much.
+INPUT_UNITS = {
+    "min_balance": 10_000,
+    "mean_balance": 10_000,
+    "credit_amount": 10_000,
+    "debit_amount": 10_000,
+    "txn_count": 1,
+    "payments": 1_000,
+    "duration": 12,
+    "account_tenure_days": 365,
+}
 
 
 def score_defaults(bank: Bank, held_out_from: date, model_path: str) -> Scored:
     """Learn from the loans that began before ``held_out_from``, and score all loans of known outcome."""
-    loans = origination_features(bank, *_FURTHER_COLUMNS).where("defaulted IS NOT NULL")
-    loans = materialize(loans.selectExpr("*", f"start_date >= {day_literal(held_out_from)} AS held_out"))
-    fit_classifier(loans.where("NOT held_out"), INPUTS, "defaulted", model_path, penalty=0.02)
-    scored = add_scores(loans, INPUTS, model_path).select("loan_id", "held_out", "defaulted", "score")
+    known = not_null(loans_at_origination(bank), "defaulted")
+    loans = materialize(known.withColumn("held_out", F.col("start_date") >= held_out_from))
+    inputs = _inputs()
+    fit_classifier(loans.where(~F.col("held_out")), inputs, "defaulted", model_path, PENALTY)
+    scored = add_scores(loans, inputs, model_path).select("loan_id", "held_out", "defaulted", "score")
     report = {"held_out_auc": area_under_roc(scored.where("held_out"), "defaulted")}
     log.info("Loan default model: %s", report)
     return Scored(scored, report)
+
+
+def _inputs() -> list[Column]:
+    sizes = [signed_log(F.col(name) / unit) for name, unit in INPUT_UNITS.items()]
+    return [*sizes, F.col("min_balance") < 0, F.isnull("min_balance"), F.col("overdrawn_share")]

@@ -4,85 +4,105 @@ import logging
 from datetime import date, timedelta
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
-
-from ledgerfold.functions.dates import day_literal, month_number
-from ledgerfold.functions.money import money, total_where
-from ledgerfold.metrics.activity import once_each
-from ledgerfold.models.classifier import Scored, with_inputs
-from ledgerfold.operators.relational import aggregate, stack
-from ledgerfold.schedule import shift_months
-from ledgerfold.session import materialize
-from ledgerfold.sources.bank import Bank
-from ledgerfold.sources.layouts import IS_DEBIT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgerfold.days import month_start
+from ledgerfold.functions.codes import is_debit
+from ledgerfold.functions.dates import month_number
+from ledgerfold.functions.totals import round_to_cents, total
+from ledgerfold.models.classifier import Scored, input_vector
+from ledgerfold.operators.relational import totals_per_entity, union_all
+from ledgerfold.scratch import materialize
+from ledgerfold.sources.bank import Bank, once_each
 
 log = logging.getLogger(__name__)
 
 HISTORY_MONTHS = 10
-
-
-def _median(values: str) -> str:
-    middle = (f"get(sort_array({values}), int((size({values}) - {lower}) div 2))" for lower in (0, 1))
-    return f"({' + '.join(middle)}) / 2"
-
-
-# ``past`` holds the monthly outflows since the account opened, newest first.
-INPUTS = (
-    _median("past"),
-    _median("slice(past, 1, 3)"),
-    "try_divide(aggregate(past, 0D, (total, month) -> total + month), size(past))",
-    "array_min(past)",
-    "get(past, 0)",
-    "if(get(past, 0) > 0, orders, 0)",
-)
+RECENT_MONTHS = 3
+# Fitting in this unit starts the solver near the right scale, and leaves the weights the same.
+MONEY_UNIT = 10_000
+# Weights are rounded, so that the order in which tasks add up the gradient doesn't show in the forecasts.
+WEIGHT_DECIMALS = 4
 
 
 def forecast_outflows(bank: Bank, month: date) -> Scored:
-    """Forecast every account's debits in a month from earlier ones, next to the previous and actual figure.
+    """Forecast every account's debits in a month from the earlier ones, next to the previous and the actual figure.
 
-    The model learns how the month before followed from its own past. Monthly debits have a heavy tail, so it
-    is fitted with a loss close to the absolute error, which aims at a typical month and not at the mean.
+    The model learns how the month before followed from its own past. Monthly debits have a heavy tail, so it is
+    fitted with a loss close to the absolute error, which aims at a typical month and not at the mean.
     """
     accounts = materialize(_monthly_outflows(bank, month))
-    weights = _fit(_with_past(accounts, 1).where("age >= 1").selectExpr("*", "outflows[1] AS label"))
-    forecast = " + ".join(f"{weight!r}D * zeroifnull({value})" for weight, value in zip(weights, INPUTS))
-    rows = _with_past(accounts, 0).selectExpr(
+    inputs = _inputs()
+    weights = _fit_weights(_with_past(accounts.where(F.col("age_months") >= 1), months_back=1), inputs)
+    forecast = sum(F.zeroifnull(value) * weight for value, weight in zip(inputs, weights))
+    rows = _with_past(accounts, months_back=0).select(
         "account_id",
-        "outflows[1] AS previous_outflow",
-        "outflows[0] AS actual_outflow",
-        f"round(greatest(0, {forecast}), 2) AS forecast",
+        F.get("outflows", 1).alias("previous_outflow"),
+        F.col("outflow").alias("actual_outflow"),
+        round_to_cents(F.greatest(forecast, F.lit(0.0))).alias("forecast"),
     )
-    errors = (f"avg(abs({guess} - actual_outflow)) AS {guess}_mae" for guess in ("forecast", "previous_outflow"))
-    report = rows.selectExpr(*errors).first().asDict()
+    guesses = ("forecast", "previous_outflow")
+    errors = [F.avg(F.abs(F.col(guess) - F.col("actual_outflow"))).alias(f"{guess}_mae") for guess in guesses]
+    report = rows.agg(*errors).first().asDict()
     log.info("Outflow forecast: %s", report)
     return Scored(rows, report)
 
 
 def _monthly_outflows(bank: Bank, month: date) -> DataFrame:
-    """Per account: its ``age`` in months, its standing orders, and its ``outflows`` from ``month`` backwards."""
-    months_back = f"{month_number(day_literal(month))} - {month_number('{0}')}".format
-    span = (shift_months(month, -HISTORY_MONTHS - 1), shift_months(month, 1) - timedelta(1))
-    facts = stack(
-        bank.accounts.selectExpr("account_id", f"coalesce({months_back('opened_date')}, {HISTORY_MONTHS + 1}) AS age"),
-        bank.orders.selectExpr("order_id", "account_id", "cents AS order_cents").distinct(),
-        once_each(bank.ledger(span).where(IS_DEBIT), "account_id", "cents", f"{months_back('trans_date')} AS back"),
+    """Per account: ``age_months``, its standing ``orders``, and its ``outflows`` from ``month`` backwards."""
+
+    def months_back(day: str) -> Column:
+        return month_number(F.lit(month)) - month_number(day)
+
+    oldest = HISTORY_MONTHS + 1
+    debits = bank.ledger((month_start(month, -oldest), month_start(month, 1) - timedelta(1))).where(is_debit())
+    facts = union_all(
+        bank.orders.select("order_id", "account_id", F.col("amount").alias("order_amount")).distinct(),
+        once_each(debits, "account_id", "amount", months_back("trans_date").alias("back")),
     )
-    outflows = ", ".join(money(total_where(f"back = {back}")) for back in range(HISTORY_MONTHS + 2))
-    totals = ("max(age) AS age", f"{money('sum(order_cents)')} AS orders", f"array({outflows}) AS outflows")
-    return aggregate(facts, ["account_id"], *totals).where("age IS NOT NULL")
+    outflows = [round_to_cents(total("amount", F.col("back") == back)) for back in range(oldest + 1)]
+    return totals_per_entity(
+        bank.accounts,
+        facts,
+        ["account_id"],
+        F.coalesce(F.max(months_back("opened_date")), F.lit(oldest)).alias("age_months"),
+        round_to_cents(total("order_amount")).alias("orders"),
+        F.array(outflows).alias("outflows"),
+    )
+
+
+def _with_past(accounts: DataFrame, months_back: int) -> DataFrame:
+    """Add one month's ``outflow``, and as its ``past`` the earlier ones since the account opened, newest first."""
+    known_months = F.greatest(F.least(F.col("age_months") - months_back, F.lit(HISTORY_MONTHS)), F.lit(0))
+    past = F.slice("outflows", F.lit(months_back + 2), known_months)
+    return accounts.withColumns({"outflow": F.get("outflows", months_back), "past": past})
 
 
-def _with_past(accounts: DataFrame, back: int) -> DataFrame:
-    known_months = f"greatest(0, least({HISTORY_MONTHS}, age - {back}))"
-    return accounts.selectExpr("*", f"slice(outflows, {back + 2}, {known_months}) AS past")
+def _inputs() -> list[Column]:
+    past = F.col("past")
+    last_month = F.get(past, 0)
+    return [
+        _median(past),
+        _median(F.slice(past, 1, RECENT_MONTHS)),
+        F.try_divide(F.aggregate(past, F.lit(0.0), lambda so_far, month: so_far + month), F.size(past)),
+        F.array_min(past),
+        last_month,
+        F.when(last_month > 0, F.col("orders")),
+    ]
 
 
-def _fit(examples: DataFrame) -> list[float]:
-    """The weight of each input; the plain median if there is nothing to learn from."""
-    if examples.where("label != 0 AND array_max(past) > 0").isEmpty():
-        return [1.0] + [0.0] * (len(INPUTS) - 1)
-    regression = LinearRegression(loss="huber", epsilon=1.1, fitIntercept=False, maxIter=60, tol=1e-5)
-    # Fitting in units of 10,000 starts the solver near the right scale, and leaves the weights the same.
-    scaled = with_inputs(examples, [f"({value}) / 10000" for value in INPUTS])
-    model = regression.fit(scaled.selectExpr("features", "label / 10000 AS label"))
-    return [round(float(weight), 4) for weight in model.coefficients]
+def _median(values: Column) -> Column:
+    ordered, size = F.sort_array(values), F.size(values)
+    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+
+
+def _fit_weights(examples: DataFrame, inputs: list[Column]) -> list[float]:
+    """The weight of each input. With nothing to learn from, the forecast is the plain median."""
+    if examples.where((F.col("outflow") != 0) & (F.array_max("past") > 0)).isEmpty():
+        return [1.0] + [0.0] * (len(inputs) - 1)
+    scaled = examples.select(
+        input_vector([value / MONEY_UNIT for value in inputs]), (F.col("outflow") / MONEY_UNIT).alias("label")
+    )
+    model = LinearRegression(loss="huber", epsilon=1.1, fitIntercept=False, maxIter=60, tol=1e-5).fit(scaled)
+    return [round(float(weight), WEIGHT_DECIMALS) for weight in model.coefficients]

@@ -1,78 +1,97 @@
 """Predicting the purpose of transactions that don't state one.
 
-The model is a set of majority rules at several levels of detail. An entry takes the purpose from the most
-specific rule that covers it: its outside partner, else its kind and size, else its kind alone. Learning is
-one aggregation and predicting is a few joins, so the number of partners is no limit.
+The model is a set of majority rules at several levels of detail. An entry takes the purpose of the most specific
+rule that covers it: its outside partner, else its kind and size, else its kind alone. Learning is one
+aggregation and predicting is a few joins, so the number of partners is no limit.
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.dates import instant_literal
-from ledgerfold.metrics.activity import once_each
+from ledgerfold.functions.dates import in_utc
 from ledgerfold.models.classifier import Scored
-from ledgerfold.operators.relational import aggregate
-from ledgerfold.session import materialize
-from ledgerfold.sources.bank import Bank
+from ledgerfold.operators.relational import not_null
+from ledgerfold.scratch import materialize
+from ledgerfold.sources.bank import Bank, once_each
 
 log = logging.getLogger(__name__)
 
 # The bank's codes for an entry's purpose, type and operation.
-PURPOSES = ("SALARY", "PENSION", "HOUSEHOLD", "INSURANCE", "LEASING", "LOAN", "INTEREST", "FEE", "SHOPPING")
-TYPES = ("CREDIT", "DEBIT")
-OPERATIONS = ("TRANSFER", "CARD", "CASH", "ORDER", "BANK")
+PURPOSES = ["SALARY", "PENSION", "HOUSEHOLD", "INSURANCE", "LEASING", "LOAN", "INTEREST", "FEE", "SHOPPING"]
+TYPES = ["CREDIT", "DEBIT"]
+OPERATIONS = ["TRANSFER", "CARD", "CASH", "ORDER", "BANK"]
 
+# Amounts fall into bands that are about 40% wide.
+BANDS_PER_LOG_UNIT = 3
+HIGHEST_BAND = 99
+RULES_SCHEMA = "level int, context bigint, purpose int"
 
-def _position(value: str, codes: tuple[str, ...]) -> str:
-    return f"CASE {value} {' '.join(f'WHEN {code!r} THEN {number}' for number, code in enumerate(codes, 1))} END"
 
+def predict_purposes(bank: Bank, test_from: date, model_path: str) -> Scored:
+    """Learn from the labelled entries posted before ``test_from``, and predict every entry's purpose."""
+    stated = F.nullifzero(_code_number(F.col("k_symbol"), PURPOSES)).alias("purpose")
+    is_early = (F.col("posted_at") < in_utc(test_from)).alias("is_early")
+    entries = materialize(once_each(bank.transactions, *traits(), stated, is_early))
+    fit_purposes(not_null(entries, "purpose").where("is_early"), model_path)
+
+    row_set = F.when(F.isnull("purpose"), "unlabelled").when(F.col("is_early"), "train").otherwise("test")
+    rows = apply_purposes(entries, model_path).select(
+        "trans_id", row_set.alias("row_set"), _purpose_name(F.col("purpose")).alias("label"), "predicted"
+    )
+    is_right = (F.col("predicted") == F.col("label")).cast("int")
+    report = rows.where(F.col("row_set") == "test").agg(F.avg(is_right).alias("test_accuracy")).first().asDict()
+    log.info("Transaction purpose model: %s", report)
+    return Scored(rows, report)
 
-# What a rule may look at. Kind and size take a few dozen values each; a partner is known by its hash.
-TRAITS = (
-    f"zeroifnull({_position('upper(trim(type))', TYPES)}) * 100"
-    f" + zeroifnull({_position('upper(trim(operation))', OPERATIONS)}) * 10 + int(partner_ref IS NOT NULL) AS kind",
-    "if(amount IS NULL, -1, int(least(3 * log1p(abs(amount)), 99))) AS size",
-    "if(partner_ref IS NULL, NULL, xxhash64(partner_ref)) AS partner",
-)
-# The context of a rule at each level, from the most specific to the most general.
-CONTEXTS = ("if(partner IS NULL, NULL, xxhash64(partner, kind))", "kind * 1000L + size", "bigint(kind)", "0L")
+
+def traits() -> list[Column]:
+    """What the rules look at in a transaction: its ``kind``, the ``band`` of its amount and its ``partner``."""
+    has_partner = F.isnotnull("partner_ref")
+    type_number = _code_number(F.upper(F.trim("type")), TYPES)
+    operation_number = _code_number(F.upper(F.trim("operation")), OPERATIONS)
+    band = F.least(F.log1p(F.abs("amount")) * BANDS_PER_LOG_UNIT, F.lit(HIGHEST_BAND))
+    return [
+        (type_number * 100 + operation_number * 10 + has_partner.cast("int")).alias("kind"),
+        band.cast("int").alias("band"),
+        F.when(has_partner, F.xxhash64("partner_ref")).alias("partner"),
+    ]
 
 
 def fit_purposes(examples: DataFrame, model_path: str) -> None:
-    """Save, for every context among the examples, its most frequent ``purpose``."""
-    contexts = examples.selectExpr("purpose", f"posexplode(array({', '.join(CONTEXTS)})) AS (level, context)")
-    votes = ", ".join(f"count_if(purpose = {number})" for number in range(1, len(PURPOSES) + 1))
-    counted = aggregate(contexts.where("context IS NOT NULL"), ["level", "context"], f"array({votes}) AS votes")
-    counted.selectExpr("level", "context", "int(array_position(votes, array_max(votes))) AS purpose").write.parquet(model_path)
+    """Save the most frequent ``purpose`` of every context among examples that have the ``traits``."""
+    contexts = examples.select("purpose", F.posexplode(F.array(_contexts())).alias("level", "context"))
+    votes = F.array(*(F.count_if(F.col("purpose") == number) for number in range(1, len(PURPOSES) + 1)))
+    winner = F.array_position(votes, F.array_max(votes)).cast("int").alias("purpose")
+    not_null(contexts, "context").groupBy("level", "context").agg(winner).write.parquet(model_path)
 
 
 def apply_purposes(entries: DataFrame, model_path: str) -> DataFrame:
-    """Add ``predicted``, from the saved rules, to entries that have the ``TRAITS``."""
-    rules = entries.sparkSession.read.schema("level int, context bigint, purpose int").parquet(model_path)
-    matched = entries
-    for level, context in enumerate(CONTEXTS):
-        of_level = rules.where(f"level = {level}").selectExpr(f"context AS context_{level}", f"purpose AS rule_{level}")
-        # Only the rules for partners grow with the data.
-        matched = matched.join(F.broadcast(of_level) if level else of_level, F.expr(f"{context} = context_{level}"), "left")
-    chosen = f"coalesce({', '.join(f'rule_{level}' for level in range(len(CONTEXTS)))}, 1)"
-    return matched.selectExpr(*entries.columns, f"{_purpose_name(chosen)} AS predicted")
+    """Add ``predicted``, from the saved rules, to entries that have the ``traits``."""
+    rules = entries.sparkSession.read.schema(RULES_SCHEMA).parquet(model_path)
+    matched, verdicts = entries, []
+    for level, context in enumerate(_contexts()):
+        verdicts.append(f"verdict_{level}")
+        of_level = rules.where(F.col("level") == level).select("context", F.col("purpose").alias(verdicts[-1]))
+        # Only the partners' rules grow with the data; kinds and bands make 3,600 contexts at most.
+        of_level = F.broadcast(of_level) if level else of_level
+        matched = matched.withColumn("context", context).join(of_level, "context", "left")
+    return matched.select(*entries.columns, _purpose_name(F.coalesce(*verdicts, F.lit(1))).alias("predicted"))
 
 
-def predict_purposes(bank: Bank, test_from: date, model_path: str) -> Scored:
-    """Learn from the labelled entries posted before ``test_from``, and predict every entry's purpose."""
-    labelled = (f"{_position('k_symbol', PURPOSES)} AS purpose", f"posted_at < {instant_literal(test_from)} AS early")
-    entries = materialize(once_each(bank.transactions, *TRAITS, *labelled))
-    fit_purposes(entries.where("purpose IS NOT NULL AND early"), model_path)
-    predicted = apply_purposes(entries, model_path).selectExpr("*", f"{_purpose_name('purpose')} AS label")
-    accuracy = predicted.where("purpose IS NOT NULL AND NOT early").selectExpr("avg(int(predicted = label))").first()[0]
-    report = {"test_accuracy": accuracy}
-    log.info("Transaction purpose model: %s", report)
-    row_set = "CASE WHEN purpose IS NULL THEN 'unlabelled' WHEN early THEN 'train' ELSE 'test' END AS row_set"
-    return Scored(predicted.selectExpr("trans_id", row_set, "label", "predicted"), report)
+def _contexts() -> list[Column]:
+    """The context of an entry at each level, from the most specific to the most general."""
+    by_partner = F.when(F.isnotnull("partner"), F.xxhash64("partner", "kind"))
+    return [by_partner, F.xxhash64("kind", "band"), F.xxhash64("kind")]
+
+
+def _code_number(value: Column, codes: Sequence[str]) -> Column:
+    """The position of a code, from 1; 0 for any other value."""
+    return F.zeroifnull(F.array_position(F.lit(codes), value)).cast("int")
 
 
-def _purpose_name(number: str) -> str:
-    return f"element_at(array{PURPOSES!r}, {number})"
+def _purpose_name(number: Column) -> Column:
+    return F.element_at(F.lit(PURPOSES), number)

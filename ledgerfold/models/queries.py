@@ -1,19 +1,19 @@
-"""Plans that fit a model, save it, and score with it."""
+"""Ready-made queries that fit a model, save it, and score with it."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerfold.metrics.snapshots import Snapshots
+from ledgerfold.metrics.build import ACCOUNTS, metric_table
+from ledgerfold.metrics.queries import customer_metrics
 from ledgerfold.models.anomaly import score_anomalies
 from ledgerfold.models.card_propensity import score_card_propensity
 from ledgerfold.models.loan_default import score_defaults
 from ledgerfold.models.outflow import forecast_outflows
 from ledgerfold.models.purpose import predict_purposes
 from ledgerfold.models.segments import fit_segments
-from ledgerfold.plans.common import AS_OF, MONTHLY_SNAPSHOTS
-from ledgerfold.plans.metrics import customer_metrics
-from ledgerfold.session import scratch_folder
+from ledgerfold.plans.calendar import AS_OF, MONTHLY_SNAPSHOTS
+from ledgerfold.scratch import scratch_path
 from ledgerfold.sources.bank import Bank
 
 LOANS_HELD_OUT_FROM = date(2025, 9, 1)
@@ -22,19 +22,15 @@ FORECAST_MONTH = date(2025, 12, 1)
 PURPOSES_TESTED_FROM = date(2025, 11, 1)
 
 
-def _model_path(spark: SparkSession) -> str:
-    return f"{scratch_folder(spark, 'model')}/fitted"
-
-
 def loan_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each loan's probability of default, learning only from the earlier loans."""
-    return score_defaults(Bank.in_folder(spark, data_dir), LOANS_HELD_OUT_FROM, _model_path(spark)).rows
+    return score_defaults(Bank.in_folder(spark, data_dir), LOANS_HELD_OUT_FROM, scratch_path(spark, "model")).rows
 
 
 def card_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how likely each client without a card is to take one."""
     bank = Bank.in_folder(spark, data_dir)
-    return score_card_propensity(bank, CARDS_LEARNED_ON, CARDS_SCORED_ON, _model_path(spark)).rows
+    return score_card_propensity(bank, CARDS_LEARNED_ON, CARDS_SCORED_ON, scratch_path(spark, "model")).rows
 
 
 def account_outflow_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +40,14 @@ def account_outflow_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the clients into six behavioural segments."""
-    return fit_segments(customer_metrics(spark, data_dir), _model_path(spark))
+    return fit_segments(customer_metrics(spark, data_dir), scratch_path(spark, "model"))
 
 
 def transaction_purpose_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every transaction's purpose, learning only from the earlier labelled ones."""
-    return predict_purposes(Bank.in_folder(spark, data_dir), PURPOSES_TESTED_FROM, _model_path(spark)).rows
+    return predict_purposes(Bank.in_folder(spark, data_dir), PURPOSES_TESTED_FROM, scratch_path(spark, "model")).rows
 
 
 def account_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how unusual each account's latest monthly snapshot is against the year before it."""
-    return score_anomalies(Snapshots(Bank.in_folder(spark, data_dir), MONTHLY_SNAPSHOTS).accounts(), AS_OF)
+    return score_anomalies(metric_table(Bank.in_folder(spark, data_dir), MONTHLY_SNAPSHOTS, ACCOUNTS), AS_OF)

@@ -1,13 +1,14 @@
 """Behavioural segments of clients, by k-means over their balance, cash-flow and debt features."""
 
-import json
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ledgerfold.models.classifier import signed_log, with_inputs
-from ledgerfold.operators.relational import aggregate
-from ledgerfold.session import materialize
+from ledgerfold.functions.totals import signed_log
+from ledgerfold.models.classifier import input_vector
+from ledgerfold.scratch import materialize
 from ledgerfold.sources.files import Folder
 
 FEATURES = (
@@ -21,44 +22,65 @@ FEATURES = (
 )
 MODEL_FILE = "segments.json"
 
+Point = list[float]
+
+
+@dataclass(frozen=True)
+class SegmentModel:
+    """A client's point is ``(signed_log(feature) - offset) * factor``, and its segment the nearest of ``centres``.
+
+    The solver stops a little short of its fixed point, so the segments' own ``means`` are kept as well.
+    """
+
+    offsets: Point
+    factors: Point
+    centres: list[Point]
+    means: list[Point]
+
 
 def fit_segments(customers: DataFrame, model_folder: str, segments: int = 6) -> DataFrame:
     """Find the segments, save their scaling and centres, and return each client's segment and distance."""
     customers = materialize(customers.select("client_id", *FEATURES))
-    spreads = [f"array(avg({value}), stddev_pop({value}), max({value}) - min({value}))" for value in map(signed_log, FEATURES)]
-    statistics = customers.selectExpr(*spreads).first()
-    scaling = {name: [mean, 1 / sd] if width else [0.0, 0.0] for name, (mean, sd, width) in zip(FEATURES, statistics)}
-
-    points = _scaled(customers, scaling)
+    offsets, factors = _fit_scaling(customers)
+    points = _scaled(customers, offsets, factors)
     centres = [[0.0] * len(FEATURES)]
-    if any(factor for _, factor in scaling.values()):
-        fitted = KMeans(k=segments, seed=0, maxIter=100, tol=1e-3).fit(with_inputs(points, FEATURES))
+    if any(factors):
+        vectors = points.select(input_vector([F.col(name) for name in FEATURES]))
+        fitted = KMeans(k=segments, seed=0, maxIter=100, tol=1e-3).fit(vectors)
         centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
-    # The solver stops a little short of its fixed point, so the segments' own means are taken separately.
-    means = aggregate(_assigned(points, centres), ["segment"], f"array({', '.join(f'avg({f})' for f in FEATURES)})")
-    found = dict(means.collect())
-    model = {"scaling": scaling, "centres": centres, "means": [found.get(i, c) for i, c in enumerate(centres)]}
-    Folder(customers.sparkSession, model_folder).create_text(MODEL_FILE, json.dumps(model, indent=1))
+    found = dict(_with_segment(points, centres).groupBy("segment").agg(F.array(*map(F.avg, FEATURES))).collect())
+    means = [found.get(segment, centre) for segment, centre in enumerate(centres)]
+    model = SegmentModel(offsets, factors, centres, means)
+    Folder(customers.sparkSession, model_folder).create_json(MODEL_FILE, asdict(model))
     return assign_segments(customers, model_folder)
 
 
 def assign_segments(customers: DataFrame, model_folder: str) -> DataFrame:
     """Each client's segment under a saved model, and the distance to that segment's mean point."""
-    model = json.loads(Folder(customers.sparkSession, model_folder).read_text(MODEL_FILE))
-    assigned = _assigned(_scaled(customers, model["scaling"]), model["centres"])
-    return assigned.selectExpr("client_id", "segment", f"sqrt({_squared_distances(model['means'])}[segment]) AS distance")
+    model = SegmentModel(**Folder(customers.sparkSession, model_folder).read_json(MODEL_FILE))
+    assigned = _with_segment(_scaled(customers, model.offsets, model.factors), model.centres)
+    own_mean = F.get(F.lit(model.means), "segment")
+    distance = F.sqrt(_squared_distance([own_mean[axis] for axis in range(len(FEATURES))]))
+    return assigned.select("client_id", "segment", distance.alias("distance"))
+
+
+def _fit_scaling(customers: DataFrame) -> tuple[Point, Point]:
+    """Offsets and factors that give each feature mean 0 and standard deviation 1, or make a constant one 0."""
+    values = [signed_log(F.col(name)) for name in FEATURES]
+    offsets = [F.zeroifnull(F.avg(value)) for value in values]
+    factors = [F.zeroifnull(F.when(F.min(value) < F.max(value), F.stddev_pop(value) ** -1)) for value in values]
+    return tuple(customers.agg(F.array(offsets), F.array(factors)).first())
 
 
-def _scaled(customers: DataFrame, scaling: dict[str, list[float]]) -> DataFrame:
-    columns = [f"({signed_log(name)} - {mean!r}D) * {factor!r}D AS {name}" for name, (mean, factor) in scaling.items()]
-    return customers.selectExpr("client_id", *columns)
+def _scaled(customers: DataFrame, offsets: Point, factors: Point) -> DataFrame:
+    scaling = zip(FEATURES, offsets, factors)
+    return customers.withColumns({name: (signed_log(F.col(name)) - offset) * by for name, offset, by in scaling})
 
 
-def _squared_distances(centres: list[list[float]]) -> str:
-    sums = (" + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(FEATURES, centre)) for centre in centres)
-    return f"array({', '.join(sums)})"
+def _squared_distance(point: Point | list[Column]) -> Column:
+    return sum((F.col(name) - coordinate) ** 2 for name, coordinate in zip(FEATURES, point))
 
 
-def _assigned(points: DataFrame, centres: list[list[float]]) -> DataFrame:
-    measured = points.selectExpr("*", f"{_squared_distances(centres)} AS distances")
-    return measured.selectExpr(*points.columns, "int(array_position(distances, array_min(distances))) - 1 AS segment")
+def _with_segment(points: DataFrame, centres: list[Point]) -> DataFrame:
+    measured = points.withColumn("distances", F.array(*map(_squared_distance, centres)))
+    return measured.withColumn("segment", F.array_position("distances", F.array_min("distances")).cast("int") - 1)

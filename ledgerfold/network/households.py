@@ -3,56 +3,53 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerfold.functions.money import money
-from ledgerfold.metrics.activity import FLOW_TOTALS, window_ledger
+from ledgerfold.functions.codes import is_active_loan
+from ledgerfold.functions.totals import totals
+from ledgerfold.metrics.activity import flows, window_ledger
 from ledgerfold.operators.graphs import connected_components
-from ledgerfold.operators.relational import aggregate, lookup, stack
-from ledgerfold.session import materialize
+from ledgerfold.operators.relational import skew_join, union_all
+from ledgerfold.scratch import materialize
 from ledgerfold.sources.bank import Bank
-from ledgerfold.sources.layouts import IS_ACTIVE_LOAN
 
 
 def households(bank: Bank) -> DataFrame:
     """Each client's ``household_id`` and ``household_size``.
 
-    An account links each of its holders to its lowest one only. That connects the same clients as linking
-    all pairs would, with no more edges than there are rights.
+    An account links each of its holders to its lowest one only. That connects the same clients as linking every
+    two would, with no more edges than there are dispositions.
     """
-    rights = _rights_of_known_clients(bank)
-    first_holders = aggregate(rights, ["account_id"], "min(client_id) AS dst", "max(client_id) AS last")
-    links = lookup(rights, first_holders.where("dst < last"), ["account_id"], "inner")
-    members = materialize(connected_components(links.selectExpr("client_id AS src", "dst")))
-    sized = aggregate(members, ["component"], "min(node) AS lowest", "count(*) AS members")
-    linked = lookup(members, sized, ["component"]).withColumnRenamed("node", "client_id")
-    return bank.clients.join(linked, "client_id", "left").selectExpr(
-        "client_id", "coalesce(lowest, client_id) AS household_id", "coalesce(members, 1) AS household_size"
+    holders = _known_holders(bank)
+    lowest = holders.groupBy("account_id").agg(F.min("client_id").alias("dst"))
+    links = skew_join(holders, lowest, ["account_id"], "inner").withColumnRenamed("client_id", "src")
+    members = materialize(connected_components(links).withColumnRenamed("node", "client_id"))
+    named = members.groupBy("component").agg(F.min("client_id").alias("lowest"), F.count("*").alias("size"))
+    return bank.clients.join(skew_join(members, named, ["component"]), "client_id", "left").select(
+        "client_id",
+        F.coalesce("lowest", "client_id").alias("household_id"),
+        F.coalesce("size", F.lit(1)).alias("household_size"),
     )
 
 
 def exposure(bank: Bank, members: DataFrame, as_of: date) -> DataFrame:
-    """Per household of ``members``, its active loans and 30-day cash flow, counting each account once.
+    """Per household of ``members``, its active loans and its 30-day cash flow, counting each account once.
 
     All holders of an account are in one household, so the account is credited to its lowest holder alone.
     """
-    facts = stack(
-        _rights_of_known_clients(bank),
-        bank.loans.where(IS_ACTIVE_LOAN).selectExpr("account_id", "cents AS loan_cents"),
-        window_ledger(bank, [as_of]).select("account_id", "type", "k_symbol", "cents"),
+    amounts = ("active_loan_amount", "credit_amount", "debit_amount")
+    facts = union_all(
+        _known_holders(bank),
+        bank.loans.where(is_active_loan()).select("account_id", F.col("amount").alias("active_loan_amount")),
+        window_ledger(bank, [as_of]).select("account_id", "type", "amount"),
     )
-    accounts = aggregate(facts, ["account_id"], "min(client_id) AS client_id", "sum(loan_cents) AS loan_cents", *FLOW_TOTALS)
-    sums = [f"sum({column}) AS {column}" for column in ("loan_cents", "credit_cents", "debit_cents")]
-    per_client = aggregate(accounts, ["client_id"], "count(*) AS accounts", *sums)
-    return aggregate(
-        members.join(per_client, "client_id", "left"),
-        ["household_id"],
-        "count(*) AS client_count",
-        "zeroifnull(sum(accounts)) AS account_count",
-        f"{money('sum(loan_cents)')} AS active_loan_amount",
-        f"{money('sum(credit_cents)')} AS credit_amount",
-        f"{money('sum(debit_cents)')} AS debit_amount",
+    accounts = facts.groupBy("account_id").agg(
+        F.min("client_id").alias("client_id"), *totals("active_loan_amount"), *flows("credit_amount", "debit_amount")
     )
+    clients = accounts.groupBy("client_id").agg(F.count("*").alias("account_count"), *totals(*amounts))
+    by_household = members.join(clients, "client_id", "left").groupBy("household_id")
+    return by_household.agg(F.count("*").alias("client_count"), *totals("account_count", *amounts))
 
 
-def _rights_of_known_clients(bank: Bank) -> DataFrame:
-    return bank.rights.select("client_id", "account_id").join(bank.clients, "client_id", "left_semi")
+def _known_holders(bank: Bank) -> DataFrame:
+    return bank.dispositions.select("client_id", "account_id").join(bank.clients, "client_id", "left_semi")

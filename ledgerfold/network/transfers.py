@@ -1,35 +1,37 @@
 """The network of transfers between the bank's own accounts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerfold.metrics.activity import once_each
+from ledgerfold.functions.codes import defaulted, is_debit
 from ledgerfold.operators.graphs import nearest_sources, pagerank
-from ledgerfold.operators.relational import aggregate
-from ledgerfold.sources.bank import Bank
-from ledgerfold.sources.layouts import IS_DEBIT, IS_DEFAULTED_LOAN
-
-_IS_TRANSFER = f"{IS_DEBIT} AND account_id != partner_id"
+from ledgerfold.sources.bank import Bank, once_each
 
 
 def centrality(bank: Bank, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each account's PageRank, with edges weighted by the money transferred along them."""
-    transfers = bank.transactions.where(f"{_IS_TRANSFER} AND amount > 0")
-    entries = once_each(transfers, "account_id AS src", "partner_id AS dst", "amount")
-    edges = _between_accounts(bank, aggregate(entries, ["src", "dst"], "sum(amount) AS weight"))
-    scores = pagerank(bank.accounts.selectExpr("account_id AS node"), edges, iterations, damping)
-    return scores.withColumnRenamed("node", "account_id")
+    transfers = once_each(_transfers(bank).where(F.col("amount") > 0), "src", "dst", "amount")
+    edges = _between_accounts(bank, transfers.groupBy("src", "dst").agg(F.sum("amount").alias("weight")))
+    return pagerank(_accounts_as(bank, "node"), edges, iterations, damping).withColumnRenamed("node", "account_id")
 
 
 def distance_from_default(bank: Bank) -> DataFrame:
     """How many transfers lead to each account from the nearest one with a defaulted loan; null if none do."""
-    accounts = bank.accounts.select("account_id")
-    defaulted = accounts.join(bank.loans.where(IS_DEFAULTED_LOAN).select("account_id").distinct(), "account_id")
-    pairs = bank.transactions.where(_IS_TRANSFER).selectExpr("account_id AS src", "partner_id AS dst").distinct()
-    reached = nearest_sources(defaulted.selectExpr("account_id AS node"), _between_accounts(bank, pairs))
-    return accounts.join(reached.toDF("account_id", "hops", "source_account_id"), "account_id", "left")
+    in_default = bank.loans.where(defaulted()).select(F.col("account_id").alias("node")).distinct()
+    sources = in_default.join(_accounts_as(bank, "node"), "node")
+    edges = _between_accounts(bank, _transfers(bank).select("src", "dst").distinct())
+    reached = nearest_sources(sources, edges).withColumnsRenamed({"node": "account_id", "source": "source_account_id"})
+    return bank.accounts.select("account_id").join(reached, "account_id", "left")
+
+
+def _transfers(bank: Bank) -> DataFrame:
+    debits = bank.transactions.where(is_debit() & (F.col("account_id") != F.col("partner_id")))
+    return debits.withColumnsRenamed({"account_id": "src", "partner_id": "dst"})
 
 
 def _between_accounts(bank: Bank, edges: DataFrame) -> DataFrame:
-    for end in ("src", "dst"):
-        edges = edges.join(bank.accounts.selectExpr(f"account_id AS {end}"), end)
-    return edges
+    return edges.join(_accounts_as(bank, "src"), "src").join(_accounts_as(bank, "dst"), "dst")
+
+
+def _accounts_as(bank: Bank, name: str) -> DataFrame:
+    return bank.accounts.select(F.col("account_id").alias(name))

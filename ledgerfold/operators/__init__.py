@@ -1 +1 @@
-"""DataFrame operators that know nothing about banking and stay parallel when one key is very frequent."""
+"""DataFrame operators that know nothing about banking, and stay parallel when one key holds much of the data."""

@@ -3,44 +3,13 @@
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from ledgerfold.functions.dates import utc_day
-from ledgerfold.operators.relational import lookup, stack
-from ledgerfold.operators.running import running
-
-UP_TO_THE_DAY = "UNBOUNDED PRECEDING AND CURRENT ROW"
-
-
-def totals_around(
-    probes: DataFrame, daily: DataFrame, keys: Sequence[str], day: str, frame: str, totals: Mapping[str, str]
-) -> DataFrame:
-    """For each distinct key and day of ``probes``, aggregate the rows of ``daily`` in a range of days.
-
-    ``frame`` gives the range relative to the probed day, such as ``30 PRECEDING AND CURRENT ROW``. Both
-    sides are laid on one timeline per key, whose length the calendar bounds however frequent the key is.
-    """
-    marks = probes.select(*keys, day).dropna().distinct().selectExpr("*", "true AS _probed")
-    over = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY unix_date({day}) RANGE BETWEEN {frame})"
-    columns = [f"{total} {over} AS {name}" for name, total in totals.items()]
-    return stack(marks, daily).selectExpr(*keys, day, "_probed", *columns).where("_probed").drop("_probed")
-
-
-def range_join(
-    points: DataFrame, ranges: DataFrame, key: str, day: str, bounds: tuple[str, str], stretch_days: int
-) -> DataFrame:
-    """Match each point with the ranges of its key that contain its day, both bounds included.
-
-    The calendar is cut into stretches that become part of the join key, so a point is compared only with
-    the ranges that reach into its own stretch. Stretches as long as a typical range work best.
-    """
-    first, last = bounds
-    stretch = f"int(floor(unix_date({{}}) / {stretch_days}))".format
-    spread = ranges.where(f"{first} <= {last}").selectExpr(
-        "*", f"explode(sequence({stretch(first)}, {stretch(last)})) AS _stretch"
-    )
-    matched = points.selectExpr("*", f"{stretch(day)} AS _stretch").join(spread, [key, "_stretch"])
-    return matched.where(f"{day} BETWEEN {first} AND {last}").drop("_stretch")
+from ledgerfold.functions.dates import microseconds
+from ledgerfold.operators.relational import not_null, union_all
+from ledgerfold.operators.running import running_max, with_running
 
 
 def as_of_join(
@@ -51,44 +20,74 @@ def as_of_join(
     stamp: str,
     ttl: timedelta | None = None,
     *,
-    stamped_at_midnight: bool = False,
-    probes: DataFrame | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Give each request the columns of its key's latest history row stamped at or before its time.
 
-    They are all null if there is no such row, or if it is more than ``ttl`` older than the request. A row
-    is taken whole, so a null in it is never filled from an older one. Of rows with the same stamp the
-    greatest wins, which makes the result repeatable.
+    They are all null if there is no such row, or if it is more than ``ttl`` older than the request. A row is
+    taken whole, so a null in it is never filled from an older one. Of rows with the same stamp the greatest
+    wins, which makes the result repeatable.
 
-    Set ``stamped_at_midnight`` if all stamps are UTC midnights: a day's requests then share one answer.
-    ``probes`` may name a cheaper frame with the same keys and times as ``requests``.
+    Both sides are merged into one timeline per key, in one shuffle and without fan-out. A key that is hot on
+    either side is split. ``sample_from`` may name a cheaper frame with the keys and times of ``requests``.
     """
     values = [stamp, *(column for column in history.columns if column not in (key, stamp))]
-    slot = utc_day if stamped_at_midnight else "unix_micros({})".format
-    rows = history.where(f"{key} IS NOT NULL AND {stamp} IS NOT NULL").selectExpr(
-        key, f"{slot(stamp)} AS _slot", f"struct({', '.join(values)}) AS _row"
+    rows = not_null(history, key, stamp).select(
+        F.col(key).alias("_entity"), F.col(stamp).alias("_time"), F.struct(*values).alias("_row")
     )
-    asked = (requests if probes is None else probes).selectExpr(key, f"{slot(request_time)} AS _slot")
-    if stamped_at_midnight:
-        answers = totals_around(asked, rows, [key], "_slot", UP_TO_THE_DAY, {"_found": "max(_row)"})
-    else:
-        answers = _latest_by_instant(asked, rows, key)
-
-    matched = lookup(requests.selectExpr("*", f"{slot(request_time)} AS _slot"), answers, [key, "_slot"])
-    age = f"unix_micros({request_time}) - unix_micros(_found.{stamp})"
-    live = "true" if ttl is None else f"{age} <= {ttl // timedelta(microseconds=1)}"
-    kept = [f"`{column}`" for column in requests.columns]
-    return matched.selectExpr(*kept, *(f"if({live}, _found.{value}, NULL) AS {value}" for value in values))
-
-
-def _latest_by_instant(asked: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    marks = asked.dropna().selectExpr("*", "1 AS _probed")
-    rows = rows.selectExpr("*", "0 AS _probed")
-    timeline = running(
-        stack(marks.distinct(), rows),
-        [key],
-        ["_slot", "_probed"],
-        {"_found": ("max", "_row")},
-        shaped_like=stack(marks, rows),
+    timeline = with_running(
+        union_all(_placed(requests, key, request_time), rows),
+        ["_entity"],
+        ["_time", "_request"],
+        {"_latest": running_max("_row")},
+        sample_from=None if sample_from is None else union_all(_placed(sample_from, key, request_time), rows),
     )
-    return timeline.where("_probed = 1").select(key, "_slot", "_found")
+    found = F.col("_latest")
+    if ttl is not None:
+        found = F.when(F.unix_micros("_time") - F.unix_micros(found[stamp]) <= microseconds(ttl), found)
+    answered = timeline.where(F.isnotnull("_request")).withColumn("_latest", found).select("*", "_latest.*")
+    return answered.drop("_entity", "_time", "_request", "_row", "_latest")
+
+
+def _placed(requests: DataFrame, key: str, request_time: str) -> DataFrame:
+    """Put requests on the timeline.
+
+    ``_request`` is null for history rows, which sorts them before the requests of the same instant. Being a
+    hash, it also lets a burst of requests for one key and instant be split.
+    """
+    fields = [field for field in requests.schema if isinstance(field.dataType, AtomicType)]
+    spread = F.hash(*(f"`{field.name}`" for field in fields))
+    return requests.withColumns({"_entity": F.col(key), "_time": F.col(request_time), "_request": spread})
+
+
+def totals_after(
+    probes: DataFrame, daily: DataFrame, keys: Sequence[str], day: str, totals: Mapping[str, Column]
+) -> DataFrame:
+    """For each distinct key and day of ``probes``, aggregates over the key's rows of ``daily`` on later days.
+
+    ``daily`` has one row per key and day, so the calendar bounds each timeline however hot its key is.
+    """
+    marks = not_null(probes, *keys, day).select(*keys, day).distinct().withColumn("_probed", F.lit(True))
+    later_days = (
+        Window.partitionBy(*keys).orderBy(F.unix_date(day).desc()).rangeBetween(Window.unboundedPreceding, -1)
+    )
+    timeline = union_all(marks, daily).withColumns({name: total.over(later_days) for name, total in totals.items()})
+    return timeline.where("_probed").select(*keys, day, *totals)
+
+
+def range_join(
+    points: DataFrame, ranges: DataFrame, key: str, day: str, bounds: tuple[str, str], bin_days: int
+) -> DataFrame:
+    """Match each point with the ranges of its key that contain its day, both bounds included.
+
+    The calendar is cut into bins that become part of the join key, so a point is compared only with the
+    ranges that reach into its own bin. Bins as long as a typical range work best.
+    """
+    first, last = map(F.col, bounds)
+
+    def bin_of(column: Column) -> Column:
+        return F.floor(F.unix_date(column) / bin_days)
+
+    spread = ranges.where(first <= last).withColumn("_bin", F.explode(F.sequence(bin_of(first), bin_of(last))))
+    matched = points.withColumn("_bin", bin_of(F.col(day))).join(spread, [key, "_bin"])
+    return matched.where(F.col(day).between(first, last)).drop("_bin")

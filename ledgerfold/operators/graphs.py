@@ -1,85 +1,101 @@
 """Graph algorithms as repeated joins and aggregations.
 
-Every iteration is written to shared scratch space. That keeps the plans short, lets Spark pick each join's
+Every iteration is written to shared scratch space. That keeps the plans short, lets Spark choose each join's
 strategy from the real sizes, and means that a lost executor costs at most the iteration under way.
 """
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerfold.operators.relational import aggregate, lookup, stack
-from ledgerfold.session import materialize, scratch_folder
+from ledgerfold.functions.totals import total
+from ledgerfold.operators.relational import skew_join, union_all
+from ledgerfold.scratch import materialize
+
+# A search keeps this many levels as separate tables before it merges them into one.
+MAX_SEPARATE_LEVELS = 16
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A ``component`` label, the same for all connected nodes, for each ``node`` with an edge to another.
+    """For each ``node`` with an edge to another, a ``component`` label that all connected nodes share.
 
-    ``edges`` has the columns ``src`` and ``dst``; their direction plays no part. This is randomised
-    contraction (Boegeholz, Brand and Todor, 2020): every node merges into whichever of itself and its
-    neighbours hashes lowest. The graph shrinks by a constant factor each time, even along chains, so the
-    number of iterations grows with the logarithm of its size and not with its diameter.
+    ``edges`` has the columns ``src`` and ``dst``; their direction plays no part. This is randomised contraction
+    (Boegeholz, Brand and Todor, 2020): every node merges into whichever of itself and its neighbours hashes
+    lowest. The graph shrinks by a constant factor each time, even along chains, so the number of iterations
+    grows with the logarithm of its size and not with its diameter.
     """
-    folder = scratch_folder(edges.sparkSession, "components")
-    merges = []
-    for level in count():
-        simple = edges.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-        edges = materialize(simple.distinct(), f"{folder}/edges-{level}")
-        if merges and edges.isEmpty():
-            break
-        lower = f"if(xxhash64(src, {level}) < xxhash64(dst, {level}), src, dst)"
-        offers = edges.selectExpr("explode(array(src, dst)) AS node", f"{lower} AS offered")
-        merged = aggregate(offers, ["node"], f"min_by(offered, xxhash64(offered, {level})) AS component")
-        merges.append(materialize(merged, f"{folder}/merges-{level}"))
-        for end, other in (("src", "dst"), ("dst", "src")):
-            renamed = edges.join(merges[-1].withColumnRenamed("node", end), end)
-            edges = renamed.selectExpr(other, f"component AS {end}")
+    merges: list[DataFrame] = []
+    edges = _simple_graph(edges)
+    while not merges or not edges.isEmpty():
+        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
+        edges = _simple_graph(_contract(edges, merges[-1]))
     return reduce(_follow_merges, reversed(merges))
 
 
+def _simple_graph(edges: DataFrame) -> DataFrame:
+    ends = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    return materialize(ends.where(F.col("src") != F.col("dst")).distinct())
+
+
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    salt = F.lit(seed)
+    lower_end = F.when(F.xxhash64("src", salt) < F.xxhash64("dst", salt), F.col("src")).otherwise(F.col("dst"))
+    offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), lower_end.alias("offered"))
+    return offers.groupBy("node").agg(F.min_by("offered", F.xxhash64("offered", salt)).alias("component"))
+
+
+def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    for end in ("src", "dst"):
+        edges = edges.join(merges.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("component", end)
+    return edges
+
+
 def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    onward = later.selectExpr("node AS component", "component AS onward")
-    return earlier.join(onward, "component", "left").selectExpr("node", "coalesce(onward, component) AS component")
+    followed = earlier.join(later.toDF("component", "onward"), "component", "left")
+    return followed.select("node", F.coalesce("onward", "component").alias("component"))
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The ``score`` of each ``node`` after a fixed number of iterations, starting from equal scores.
 
-    ``edges`` has one row per ``src`` and ``dst``, both nodes, with a positive ``weight``. A node without
-    edges spreads its score over all nodes. That share and the teleport are the same for everyone and make
-    the scores add up to 1, so they are one number per iteration and only what flows along edges is stored.
+    ``edges`` has one row per ``src`` and ``dst``, both nodes, with a positive ``weight``. A node without edges
+    spreads its score over all nodes. That share and the teleport are the same for every node and make the
+    scores add up to 1, so they are a single number, and only what flows along edges is stored.
     """
-    folder = scratch_folder(nodes.sparkSession, "pagerank")
     node_count = max(nodes.count(), 1)
-    edges = materialize(edges, f"{folder}/edges")
-    outgoing = aggregate(edges, ["src"], "sum(weight) AS outgoing")
-    shares = lookup(edges, outgoing, ["src"]).selectExpr("src AS node", "dst", "weight / outgoing AS share")
-    shares = materialize(shares, f"{folder}/shares")
+    edges = materialize(edges.withColumnRenamed("src", "node"))
+    outgoing = edges.groupBy("node").agg(F.sum("weight").alias("outgoing"))
+    share = damping * F.col("weight") / F.col("outgoing")
+    shares = materialize(skew_join(edges, outgoing, ["node"]).select("node", "dst", share.alias("share")))
 
-    received, common = nodes.limit(0).selectExpr("node", "0D AS received"), 1 / node_count
-    for iteration in range(iterations):
-        flow = f"sum((zeroifnull(received) + {common!r}D) * share) * {damping!r}D AS received"
-        passed = aggregate(shares.join(received, "node", "left"), ["dst AS node"], flow)
-        received = materialize(passed, f"{folder}/received-{iteration}")
-        common = (1 - received.selectExpr("zeroifnull(sum(received))").first()[0]) / node_count
-    return nodes.join(received, "node", "left").selectExpr("node", f"zeroifnull(received) + {common!r}D AS score")
+    received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
+    score = F.lit(1 / node_count)
+    for _ in range(iterations):
+        passed = shares.join(received, "node", "left").groupBy(F.col("dst").alias("node"))
+        received = materialize(passed.agg(F.sum(score * F.col("share")).alias("received")))
+        common = (1 - received.select(total("received")).first()[0]) / node_count
+        score = F.zeroifnull("received") + common
+    return nodes.join(received, "node", "left").select("node", score.alias("score"))
 
 
 def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each ``node`` that a source reaches: the fewest ``hops``, and the lowest ``source`` that near.
+    """For each ``node`` that a source reaches: the fewest ``hops``, and the lowest ``source`` that is so near.
 
-    ``sources`` has a column ``node`` and ``edges`` lead from ``src`` to ``dst``. The search advances from all
-    sources at once, one level at a time, until a level is empty. Each node is written once.
+    ``sources`` has a column ``node``, and ``edges`` lead from ``src`` to ``dst``. The search advances from all
+    sources at once, one level at a time, until a level is empty.
     """
-    spark = edges.sparkSession
-    folder = scratch_folder(spark, "nearest")
-    edges = materialize(edges.selectExpr("src AS node", "dst"), f"{folder}/edges")
-    levels = [f"{folder}/level-0"]
-    frontier = materialize(sources.selectExpr("node", "0 AS hops", "node AS source").distinct(), levels[0])
+    edges = materialize(edges.withColumnRenamed("src", "node"))
+    frontier = materialize(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")).distinct())
+    levels = [frontier]
     while not frontier.isEmpty():
-        nearest = aggregate(frontier.join(edges, "node"), ["dst AS node"], "min(hops) + 1 AS hops", "min(source) AS source")
-        reached = spark.read.schema(frontier.schema).parquet(*levels)
-        levels.append(f"{folder}/level-{len(levels)}")
-        frontier = materialize(nearest.join(reached, "node", "left_anti"), levels[-1])
-    return spark.read.schema(frontier.schema).parquet(*levels)
+        if len(levels) > MAX_SEPARATE_LEVELS:
+            levels = [materialize(union_all(*levels))]
+        neighbours = (
+            frontier.join(edges, "node")
+            .groupBy(F.col("dst").alias("node"))
+            .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
+        )
+        frontier = materialize(neighbours.join(union_all(*levels), "node", "left_anti"))
+        levels.append(frontier)
+    return union_all(*levels)

@@ -1,45 +1,51 @@
-"""Grouping, stacking and joining."""
+"""Unions, joins and per-key selection."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
-def aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
-    """Group by the keys and compute the aggregates; both are SQL expressions with optional aliases."""
-    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, aggregates))
+def union_all(*frames: DataFrame) -> DataFrame:
+    """All rows of the frames, matched by column name. A column is null where a frame lacks it."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
-def stack(*frames: DataFrame) -> DataFrame:
-    """All rows of the frames, matched by column name; a column is null where a frame lacks it.
+def totals_per_entity(entities: DataFrame, facts: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """One row per entity, with aggregates over its own row and its facts. Facts of unknown entities are dropped.
 
-    Stacking facts and grouping them once replaces a chain of outer joins on the same key. It takes one
-    shuffle, and a very frequent key is reduced before that shuffle.
+    This does the work of a left join and a grouping in one shuffle, before which a hot key is already
+    reduced. The aggregates also see the entity's own row, so count a column of the facts and not ``*``.
     """
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
+    rows = union_all(entities.withColumn("_listed", F.lit(True)), facts)
+    return rows.groupBy(*keys).agg(F.max("_listed").alias("_listed"), *totals).where("_listed").drop("_listed")
 
 
-def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows whose keys may be badly skewed to values that have only a few rows per key.
+def skew_join(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows whose keys may be badly skewed to values that were just aggregated by those keys.
 
     Adaptive execution broadcasts the values if it measures them to be small, and otherwise splits the
-    oversized partitions of ``rows``. It can split only when both sides come straight from a shuffle, which
-    isn't so for values that were just grouped by the same keys. Restating the keys gives them that shuffle.
+    oversized partitions of ``rows``. It splits only when both sides come straight from a shuffle, so the
+    values' keys are restated as expressions, which hides their partitioning and gives them that shuffle.
     """
-    restated = values.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys})
-    return rows.join(restated, list(keys), how)
+    return rows.join(values.withColumns({key: F.greatest(key, key) for key in keys}), list(keys), how)
 
 
 def without_keys(rows: DataFrame, present: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key isn't among ``present``.
+    """The rows whose key isn't in ``present``, which has each key once.
 
-    Spark would move an anti join below a grouping of ``rows``, where a frequent key isn't reduced yet. An
-    outer join stays where it is put.
+    The optimizer would move an anti join below an aggregation of ``rows``, where a hot key isn't reduced
+    yet. An outer join stays where it is put.
     """
-    matched = rows.join(present.selectExpr(*keys, "true AS _present"), list(keys), "left")
-    return matched.where("_present IS NULL").select(*rows.columns)
+    matched = rows.join(present.select(*keys, F.lit(True).alias("_present")), list(keys), "left")
+    return matched.where(F.isnull("_present")).select(*rows.columns)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -47,6 +53,19 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
     Spark applies the rank filter before the shuffle as well, so each task sends on one row per key.
     """
-    descending = ", ".join(f"{column} DESC" for column in order)
-    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {descending})"
-    return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    return rows.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def not_null(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows that have a value in all the columns. Unlike ``dropna``, the test reaches the Parquet scan."""
+    return rows.where(reduce(lambda left, right: left & right, map(F.isnotnull, columns)))
+
+
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns so that they are computed once per row.
+
+    The optimizer copies a projection's expressions into every filter that it moves below it. It doesn't do
+    that with the output of a generator.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))

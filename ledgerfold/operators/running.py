@@ -1,107 +1,160 @@
 """Running aggregates per key that stay parallel when one key holds much of the data.
 
-A plain window sorts all rows of a key in one task. Here a frequent key is cut into blocks of consecutive
-rows. Each block is scanned on its own and then combined with the total of the blocks before it. A sample
-only chooses where to cut; the result is exact wherever the cuts fall.
+A plain window sorts all rows of a key in one task. Here a hot key is cut into blocks of consecutive rows.
+Each block is scanned by its own window and then combined with the total of the blocks before it. A sample
+only chooses where to cut: every row is used, and the result is exact wherever the cuts fall.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.operators.relational import aggregate
+from ledgerfold.operators.relational import skew_join, union_all
+from ledgerfold.scratch import materialize
 
 MIN_BLOCK_ROWS_SETTING = "spark.ledgerfold.minBlockRows"
-DEFAULT_MIN_BLOCK_ROWS = 20_000
+DEFAULT_MIN_BLOCK_ROWS = 50_000
 BLOCKS_PER_PARTITION = 4
+MAX_BLOCKS = 50_000
 SAMPLES_PER_BLOCK = 20
 
-_COMBINE = {
-    "sum": "coalesce({0} + {1}, {0}, {1})",
-    "max": "greatest({0}, {1})",
-    "min": "least({0}, {1})",
-}
 
+class Running(NamedTuple):
+    """What to aggregate, with which function, and how to combine the results of two stretches of rows."""
 
-def running(
+    value: Column | str
+    aggregate: Callable[[Column | str], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def running_sum(value: Column | str) -> Running:
+    """The sum so far; null until the first value."""
+    return Running(value, F.sum, lambda earlier, later: F.coalesce(earlier + later, earlier, later))
+
+
+def running_max(value: Column | str) -> Running:
+    """The greatest value so far. Of a struct that begins with the order's columns, that is the latest one."""
+    return Running(value, F.max, F.greatest)
+
+
+def running_min(value: Column | str) -> Running:
+    """The least value so far."""
+    return Running(value, F.min, F.least)
+
+
+def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    totals: Mapping[str, tuple[str, str]],
+    totals: Mapping[str, Running],
     *,
     include_current: bool = True,
-    shaped_like: DataFrame | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add to each row aggregates over the rows of its key that come before it, and by default itself.
+    """Add to each row aggregates over the earlier rows of its key, and by default over the row itself.
 
-    ``totals`` maps a new column to a function (sum, max or min) and the expression it aggregates. Keys must
-    not be null. Rows that tie in ``order`` stay in one block and follow each other in any order.
-    ``shaped_like`` is sampled instead of ``rows``; pass it when something cheaper has similar keys and order.
+    Rows that tie in ``order`` stay in one block, so end the order with something nearly unique. Finding the
+    hot keys takes two light passes right away; ``sample_from`` may name a frame for them that is cheaper to
+    read than ``rows`` and has about the same keys and order.
     """
-    position = "struct(" + ", ".join(f"{column} AS _{index}" for index, column in enumerate(order)) + ")"
-    cuts = _cut_points(rows if shaped_like is None else shaped_like, keys, position)
-    blocked = rows.withColumn("_block", F.lit(0)) if cuts is None else _with_block(rows, keys, position, *cuts)
-
-    frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {'CURRENT ROW' if include_current else '1 PRECEDING'}"
-    in_block = f"OVER (PARTITION BY {', '.join(keys)}, _block ORDER BY {', '.join(order)} {frame})"
-    scanned = blocked.selectExpr(
-        "*", *(f"{function}({value}) {in_block} AS {name}" for name, (function, value) in totals.items())
-    )
+    cuts = _choose_cuts(rows if sample_from is None else sample_from, keys, order)
+    blocked = rows.withColumn("_block", F.lit(0)) if cuts is None else cuts.number_blocks(rows, "left")
+    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
+    scanned = blocked.withColumns({name: total.aggregate(total.value).over(so_far) for name, total in totals.items()})
     if cuts is None:
         return scanned.drop("_block")
 
-    # One row per block of a frequent key: a few times the number of shuffle partitions at most.
-    carried = F.broadcast(_totals_before_block(blocked.where("_block IS NOT NULL"), keys, totals))
-    combined = {
-        name: F.expr(_COMBINE[function].format(name, f"_before_{name}")) for name, (function, _) in totals.items()
-    }
-    return scanned.join(carried, [*keys, "_block"], "left").withColumns(combined).select(*rows.columns, *totals)
+    has_value = reduce(lambda left, right: left | right, (F.isnotnull(total.value) for total in totals.values()))
+    # One row per block, so about MAX_BLOCKS at most.
+    carried = F.broadcast(_totals_before_block(cuts.number_blocks(rows.where(has_value), "inner"), cuts, totals))
+    combined = {name: total.combine(F.col(f"_before_{name}"), F.col(name)) for name, total in totals.items()}
+    return scanned.join(carried, "_block", "left").withColumns(combined).drop(*carried.columns)
 
 
-def _cut_points(rows: DataFrame, keys: Sequence[str], position: str) -> tuple[DataFrame, int] | None:
-    """The sorted cut positions of each frequent key and the most that any has; None if no key is frequent.
+def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The exact distribution of a value in each group, from which ranks and quantiles follow.
 
-    The sample, and so the result, is bounded by the number of shuffle partitions and not by the data.
-    The cuts are fetched once, so that every branch of the plan and every retried task sees the same ones.
+    There is one row per group and distinct value. It counts the rows that have that value (``tied``), those
+    that have it or a lower one (``not_above``), and all rows of the group (``group_size``).
+    """
+    counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("tied")))
+    sizes = counts.groupBy(*keys).agg(F.sum("tied").alias("group_size"))
+    return skew_join(with_running(counts, keys, [value], {"not_above": running_sum("tied")}), sizes, keys)
+
+
+class _Cuts(NamedTuple):
+    """Where the hot keys are cut. ``table`` has each one's sorted cuts and the number of its first block."""
+
+    table: DataFrame
+    most_per_key: int
+    key: Column
+    position: Column
+
+    def number_blocks(self, rows: DataFrame, how: str) -> DataFrame:
+        """Add ``_block`` by a binary search in the key's cuts. Other keys get null, or go in an inner join."""
+        found = rows.join(F.broadcast(self.table), self.key == F.col("_key"), how)
+        found = found.withColumns({"_position": self.position, "_passed": F.lit(0)})
+        passed = F.col("_passed")
+        for power in reversed(range(self.most_per_key.bit_length())):
+            reached = F.get("_cuts", passed + (2**power - 1)) <= F.col("_position")
+            found = found.withColumn("_passed", passed + F.when(reached, 2**power).otherwise(0))
+        numbered = found.withColumn("_block", F.col("_first_block") + passed)
+        return numbered.drop("_position", "_passed", *self.table.columns)
+
+    def blocks(self) -> DataFrame:
+        """Every ``_block``, with the ``_first_block`` of its key."""
+        last_block = F.col("_first_block") + F.size("_cuts")
+        return self.table.select("_first_block", F.explode(F.sequence("_first_block", last_block)).alias("_block"))
+
+
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    """Cuts for the keys that have more rows than a block should; None if there is no such key.
+
+    The sample is bounded by the number of blocks and not by the data. The cuts are fetched once, so that
+    every branch of the plan and every retried task sees the same ones.
     """
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    smallest = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
+    blocks = min(int(spark.conf.get("spark.sql.shuffle.partitions")) * BLOCKS_PER_PARTITION, MAX_BLOCKS)
     row_count = rows.count()
-    block_rows = max(row_count // (partitions * BLOCKS_PER_PARTITION), smallest, 1)
+    block_rows = max(row_count // blocks, int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS))), 1)
     if row_count <= block_rows:
         return None
+
+    key, position = F.struct(*keys), F.struct(*order)
     step = min(SAMPLES_PER_BLOCK, block_rows)
-    sample = rows.selectExpr(*keys, f"{position} AS _position").sample(step / block_rows, seed=0)
-    cuts = (
-        aggregate(sample, keys, "sort_array(collect_list(_position)) AS _sampled")
-        .where(f"size(_sampled) > {step}")
-        .selectExpr(*keys, f"filter(_sampled, (value, index) -> index > 0 AND index % {step} = 0) AS _cuts")
+    sampled = F.sort_array(F.collect_list(position))
+    hot_keys = (
+        rows.select(*keys, *order)
+        .sample(step / block_rows, seed=0)
+        .groupBy(key.alias("_key"))
+        .agg(F.filter(sampled, lambda _, index: (index > 0) & (index % step == 0)).alias("_cuts"))
+        .where(F.size("_cuts") > 0)
         .toArrow()
     )
-    if not cuts.num_rows:
+    sizes = [len(cuts) for cuts in hot_keys["_cuts"]]
+    if not sizes:
         return None
-    return spark.createDataFrame(cuts), max(len(positions) for positions in cuts["_cuts"])
-
-
-def _with_block(rows: DataFrame, keys: Sequence[str], position: str, cuts: DataFrame, most: int) -> DataFrame:
-    """Number the blocks of frequent keys by a binary search in their cuts; other keys get a null block."""
-    found = rows.join(F.broadcast(cuts), list(keys), "left")
-    found = found.selectExpr("*", f"{position} AS _position", "if(_cuts IS NULL, NULL, 0) AS _block")
-    for bit in reversed(range(most.bit_length())):
-        passed = f"get(_cuts, _block + {2**bit - 1}) <= _position"
-        found = found.withColumn("_block", F.expr(f"_block + if({passed}, {2**bit}, 0)"))
-    return found.drop("_cuts", "_position")
-
-
-def _totals_before_block(
-    blocked: DataFrame, keys: Sequence[str], totals: Mapping[str, tuple[str, str]]
-) -> DataFrame:
-    per_block = aggregate(
-        blocked, [*keys, "_block"], *(f"{function}({value}) AS {name}" for name, (function, value) in totals.items())
-    )
-    earlier = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return per_block.selectExpr(
-        *keys, "_block", *(f"{function}({name}) {earlier} AS _before_{name}" for name, (function, _) in totals.items())
+    first_blocks = list(accumulate((size + 1 for size in sizes[:-1]), initial=0))
+    table = spark.createDataFrame(hot_keys.append_column("_first_block", [first_blocks]))
+    return _Cuts(table, max(sizes), key, position)
+
+
+def _totals_before_block(hot_rows: DataFrame, cuts: _Cuts, totals: Mapping[str, Running]) -> DataFrame:
+    """For every block, even one without a value of its own, the aggregates over its key's earlier blocks."""
+    values = hot_rows.select("_block", *(total.value for total in totals.values())).toDF("_block", *totals)
+    per_block = (
+        union_all(cuts.blocks(), values)
+        .groupBy("_block")
+        .agg(
+            F.max("_first_block").alias("_first_block"),
+            *(total.aggregate(name).alias(name) for name, total in totals.items()),
+        )
     )
+    earlier = Window.partitionBy("_first_block").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = [total.aggregate(name).over(earlier).alias(f"_before_{name}") for name, total in totals.items()]
+    return per_block.select("_block", *before)

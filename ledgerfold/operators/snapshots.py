@@ -1,37 +1,30 @@
-"""Totals of time-bounded facts on a list of snapshot dates."""
+"""Computing many snapshot dates in one pass: each fact says on which dates it counts."""
 
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerfold.functions.dates import day_literal
-from ledgerfold.operators.relational import aggregate, stack
 
+def counted_from(facts: DataFrame, day: str) -> DataFrame:
+    """Make each fact count from its day on. A fact whose day is unknown counts on every date."""
+    return facts.withColumn("_from", F.col(day))
 
-def trailing(facts: DataFrame, day: str, days: int) -> DataFrame:
-    """Make each fact count on its own day and the ``days`` after it: a window with both ends included."""
-    return facts.selectExpr("*", f"{day} AS valid_from", f"date_add({day}, {days}) AS valid_to")
 
+def counted_for(facts: DataFrame, day: str, days: int) -> DataFrame:
+    """Make each fact count on its own day and the ``days`` after it, as a trailing window needs."""
+    return facts.withColumns({"_from": F.col(day), "_through": F.date_add(day, days)})
 
-def on_dates(facts: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Repeat each fact, with a ``feature_date``, for the dates on which it counts.
 
-    Those run from ``valid_from`` through ``valid_to``; a bound that is null or absent doesn't limit them.
-    """
-    literals = [day_literal(day) for day in sorted(set(dates))]
-    if not literals:
+def on_dates(facts: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Repeat each fact, with a ``feature_date``, for those of the dates on which it counts; by default, for all."""
+    if not dates:
         raise ValueError("At least one snapshot date is needed")
-    each = literals[0] if len(literals) == 1 else f"explode(array({', '.join(literals)}))"
-    limits = {"valid_from": "valid_from > feature_date", "valid_to": "valid_to < feature_date"}
-    within = [f"({limits[column]}) IS NOT TRUE" for column in facts.columns if column in limits]
-    return facts.selectExpr("*", f"{each} AS feature_date").where(" AND ".join(within) or "true").drop(*limits)
-
-
-def totals_on_dates(facts: Sequence[DataFrame], key: str, dates: Sequence[date], *totals: str) -> DataFrame:
-    """Aggregate the facts that count on each date, per key.
-
-    The facts must already be reduced to a bounded number per key, such as one a day. They are shuffled
-    before they are repeated, so the shuffle doesn't grow with the number of dates.
-    """
-    return aggregate(on_dates(stack(*facts).repartition(key), dates), [key, "feature_date"], *totals)
+    dates = sorted(set(dates))
+    dated = facts.withColumn("feature_date", F.lit(dates[0]) if len(dates) == 1 else F.explode(F.lit(dates)))
+    if "_from" in facts.columns:
+        dated = dated.where(F.isnull("_from") | (F.col("_from") <= F.col("feature_date")))
+    if "_through" in facts.columns:
+        dated = dated.where(F.isnull("_through") | (F.col("_through") >= F.col("feature_date")))
+    return dated.drop("_from", "_through")

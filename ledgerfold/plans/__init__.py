@@ -1,7 +1 @@
-"""Ready-made runs of the jobs for the standard reporting calendar.
-
-Every plan is a function of ``(spark, data_dir)``, where ``data_dir`` holds the source tables as Parquet,
-and returns a DataFrame. Plans that store tables put them in a new scratch folder. Where SQL can state a
-plan's result, a DuckDB statement stands next to it as an independent specification that the tests compare
-it with.
-"""
+"""Runs that put the jobs together: the reporting calendar, the ready-made queries, and files to serving."""

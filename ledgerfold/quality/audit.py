@@ -1,34 +1,43 @@
 """The plausibility gate between building customer features and publishing them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ledgerfold.functions.money import cents
-from ledgerfold.session import materialize
+from ledgerfold.functions.totals import round_to_cents
+from ledgerfold.scratch import materialize
 from ledgerfold.sources.stored import StoredTable
 
-_UNTYPED = "customer_total_txn_amount_30d - customer_credit_txn_amount_30d - customer_debit_txn_amount_30d"
 
-# Each rule names a value and the comparison that makes it implausible. A null breaks no rule.
-CUSTOMER_RULES = {
-    "negative_age": ("customer_age_years", "< 0"),
-    "negative_tenure": ("customer_tenure_days", "< 0"),
-    "negative_card_recency": ("customer_card_recency_days", "< 0"),
-    "unknown_role": ("customer_num_accounts - customer_num_owner_accounts - customer_num_disponent_accounts", "> 0"),
-    "untyped_amount": (f"{cents(f'({_UNTYPED})')} / 100", "!= 0"),
-}
+def publish_audited(customers: DataFrame, published: StoredTable, quarantine: StoredTable) -> DataFrame:
+    """Publish the customer rows that break no rule, quarantine the others, and return what those broke.
 
+    The rows are checked in scratch space and both tables are written from that one copy, so readers never see
+    an unchecked row and each client ends up in exactly one table.
+    """
+    checked = materialize(customers.withColumn("findings", _findings()))
+    is_plausible = F.size("findings") == 0
+    quarantine.overwrite(checked.where(~is_plausible))
+    published.overwrite(checked.where(is_plausible).drop("findings"))
+    return quarantine.read().select("client_id", F.inline("findings"))
 
-def publish_audited(metrics: DataFrame, published: StoredTable, quarantine: StoredTable) -> DataFrame:
-    """Publish the customer rows that break no rule, quarantine the others, and return what they broke.
 
-    The rows are checked in scratch space, and both tables are written from that one copy, so readers never
-    see an unchecked row and each client ends up in exactly one table.
-    """
-    findings = ", ".join(
-        f"if(({value}) {test}, named_struct('rule', '{rule}', 'value', double({value})), NULL)"
-        for rule, (value, test) in CUSTOMER_RULES.items()
-    )
-    checked = materialize(metrics.selectExpr("*", f"array_compact(array({findings})) AS findings"))
-    quarantine.overwrite(checked.where("size(findings) > 0"))
-    published.overwrite(checked.where("size(findings) = 0").drop("findings"))
-    return quarantine.read().selectExpr("client_id", "inline(findings)")
+def _findings() -> Column:
+    """The array of the rules that a row breaks, each with the offending value. A null breaks no rule."""
+    age, tenure = F.col("customer_age_years"), F.col("customer_tenure_days")
+    card_recency = F.col("customer_card_recency_days")
+    in_a_role = F.col("customer_num_owner_accounts") + F.col("customer_num_disponent_accounts")
+    without_role = F.col("customer_num_accounts") - in_a_role
+    typed_amount = F.col("customer_credit_txn_amount_30d") + F.col("customer_debit_txn_amount_30d")
+    untyped_amount = round_to_cents(F.col("customer_total_txn_amount_30d") - typed_amount)
+    rules = {
+        "negative_age": (age, age < 0),
+        "negative_tenure": (tenure, tenure < 0),
+        "negative_card_recency": (card_recency, card_recency < 0),
+        "unknown_role": (without_role, without_role > 0),
+        "untyped_amount": (untyped_amount, untyped_amount != 0),
+    }
+    findings = [
+        F.when(is_broken, F.struct(F.lit(rule).alias("rule"), value.cast("double").alias("value")))
+        for rule, (value, is_broken) in rules.items()
+    ]
+    return F.array_compact(F.array(findings))

@@ -1,19 +1,21 @@
-"""How features are distributed: quantiles, drift between two dates, and correlations."""
+"""How features are distributed: their quantiles, their drift between two dates, and their correlations."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.operators.relational import aggregate, stack
-from ledgerfold.operators.running import running
-from ledgerfold.quality.profile import every_number, feature_values, name_at
-from ledgerfold.session import materialize
+from ledgerfold.functions.totals import total
+from ledgerfold.operators.melt import melt_numbers, numbered
+from ledgerfold.operators.relational import not_null, union_all
+from ledgerfold.operators.running import cumulative_counts
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
 DRIFT_BINS = 10
-# A value this close above an edge still belongs to the edge's bin, so rounding noise doesn't count as drift.
+NULL_BIN = DRIFT_BINS
+# A value this close above an edge still belongs to the edge's bin, so that rounding noise isn't taken for drift.
 EDGE_TOLERANCE = 1e-6
 # Rows added to every bin, so that an empty one has a finite logarithm.
 BIN_SMOOTHING = 0.5
@@ -22,132 +24,93 @@ BIN_SMOOTHING = 0.5
 def estimate_quantiles(
     rows: DataFrame, features: Sequence[str], percentiles: Sequence[int] = PERCENTILES, accuracy: int = 5000
 ) -> DataFrame:
-    """Per feature and percentile, one of its values whose rank is off by at most 1/``accuracy`` of them."""
-    fractions = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
-    sketched = aggregate(
-        stack(feature_values(rows, features), every_number(rows, len(features))),
-        ["number"],
-        "count(value) AS value_count",
-        f"approx_percentile(value, array({fractions}), {accuracy}) AS quantiles",
+    """Per feature and percentile, one of its values whose rank is off by at most 1/``accuracy`` of their number."""
+    quantiles = F.approx_percentile("value", [percentile / 100 for percentile in percentiles], accuracy)
+    by_feature = melt_numbers(rows, features).groupBy("number")
+    sketched = by_feature.agg(F.count("value").alias("values"), quantiles.alias("quantiles"))
+    return (
+        numbered(rows.sparkSession, feature=features)
+        .join(sketched, "number", "left")
+        .select("*", F.posexplode(F.lit(list(percentiles))).alias("position", "percentile"))
+        .select(
+            "feature",
+            "percentile",
+            F.zeroifnull("values").alias("value_count"),
+            F.get("quantiles", "position").alias("quantile"),
+        )
     )
-    each = ", ".join(f"{percentile}, quantiles[{position}]" for position, percentile in enumerate(percentiles))
-    return sketched.selectExpr("*", f"stack({len(percentiles)}, {each}) AS (percentile, quantile)").selectExpr(
-        f"{name_at(features)} AS feature", "percentile", "value_count", "quantile"
-    )
-
-
-def exact_edges(values: DataFrame, bins: int) -> DataFrame:
-    """Per ``number``, the array of the smallest values that 1, 2, ... ``bins`` - 1 in ``bins`` don't exceed.
-
-    Exact quantiles come from a running count over the distinct values, so no task holds a whole feature.
-    """
-    counts = materialize(aggregate(values.where("value IS NOT NULL"), ["number", "value"], "count(*) AS cells"))
-    totals = F.broadcast(aggregate(counts, ["number"], "sum(cells) AS total"))
-    ranked = running(counts, ["number"], ["value"], {"covered": ("sum", "cells")}).join(totals, "number")
-    edges = ", ".join(f"min(if(covered * {bins} >= total * {k}, value, NULL))" for k in range(1, bins))
-    return aggregate(ranked, ["number"], f"array({edges}) AS edges")
 
 
 def population_stability(baseline: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature, the population stability index over the baseline's deciles and a bin for nulls.
+    """Per feature, its two means and the population stability index over the baseline's deciles and the nulls.
 
-    The baseline is read twice, so pass a stored table.
+    The index is 0 for an unchanged feature; above 0.25 is commonly read as a major shift. The baseline is read
+    twice, so pass a stored table.
     """
-    before = feature_values(baseline, features, "true AS is_baseline")
-    after = feature_values(current, features, "false AS is_baseline")
+    cells = {"baseline": melt_numbers(baseline, features), "current": melt_numbers(current, features)}
+    value = F.col("value")
+    edges_below = sum((value - F.get("edges", k) > EDGE_TOLERANCE).cast("int") for k in range(DRIFT_BINS - 1))
+    bin_number = F.when(value.isNull(), NULL_BIN).otherwise(F.coalesce(edges_below, F.lit(DRIFT_BINS - 1)))
     # One row per feature.
-    edges = F.broadcast(exact_edges(before, DRIFT_BINS))
-    below_edge = " ".join(f"WHEN value - edges[{k}] <= {EDGE_TOLERANCE}D THEN {k}" for k in range(DRIFT_BINS - 1))
-    binned = stack(before, after).join(edges, "number", "left").selectExpr(
-        "number",
-        "is_baseline",
-        "value",
-        f"CASE WHEN value IS NULL THEN {DRIFT_BINS} {below_edge} ELSE {DRIFT_BINS - 1} END AS bin",
-    )
-    all_bins = every_number(baseline, len(features)).selectExpr("*", f"explode(sequence(0, {DRIFT_BINS})) AS bin")
-    sides = {"baseline": "is_baseline", "current": "NOT is_baseline"}
-    bins = aggregate(
-        stack(binned, all_bins),
-        ["number", "bin"],
-        *(f"count_if({side}) + {BIN_SMOOTHING}D AS {name}_rows" for name, side in sides.items()),
-        *(f"sum(if({side}, value, NULL)) AS {name}_total" for name, side in sides.items()),
-        *(f"count(if({side}, value, NULL)) AS {name}_values" for name, side in sides.items()),
-    )
-    shares = [f"{name}_rows / sum({name}_rows) OVER (PARTITION BY number) AS {name}_share" for name in sides]
-    return aggregate(
-        bins.selectExpr("*", *shares),
-        ["number"],
-        "sum((current_share - baseline_share) * ln(current_share / baseline_share)) AS psi",
-        *(f"try_divide(sum({name}_total), sum({name}_values)) AS {name}_mean" for name in sides),
-    ).selectExpr(f"{name_at(features)} AS feature", "* EXCEPT (number)")
+    edges = F.broadcast(_exact_edges(cells["baseline"]))
+    both = union_all(*(rows.withColumn("side", F.lit(side)) for side, rows in cells.items()))
+    binned = both.join(edges, "number", "left").select("number", "side", "value", bin_number.alias("bin"))
+
+    labels = numbered(baseline.sparkSession, feature=features)
+    empty_bins = labels.select("number", F.explode(F.sequence(F.lit(0), F.lit(NULL_BIN))).alias("bin"))
+    per_bin, shares, means = [], {}, []
+    for side in cells:
+        of_side = F.col("side") == side
+        per_bin += [
+            (F.count_if(of_side) + BIN_SMOOTHING).alias(side),
+            total(value, of_side).alias(f"{side}_sum"),
+            F.count_if(of_side & value.isNotNull()).alias(f"{side}_values"),
+        ]
+        shares[side] = F.col(side) / F.sum(side).over(Window.partitionBy("number"))
+        means.append(F.try_divide(F.sum(f"{side}_sum"), F.sum(f"{side}_values")).alias(f"{side}_mean"))
+    bins = union_all(binned, empty_bins).groupBy("number", "bin").agg(*per_bin).withColumns(shares)
+
+    before, after = map(F.col, cells)
+    stability = bins.groupBy("number").agg(F.sum((after - before) * F.ln(after / before)).alias("psi"), *means)
+    return labels.join(stability, "number").drop("number")
+
+
+def _exact_edges(cells: DataFrame) -> DataFrame:
+    """Per feature, the array of the smallest values that one, two, ... nine tenths of its values don't exceed."""
+    ranked = cumulative_counts(not_null(cells, "value"), ["number"], "value")
+    covered, size = F.col("not_above") * DRIFT_BINS, F.col("group_size")
+    edges = [F.min(F.when(covered >= size * k, F.col("value"))) for k in range(1, DRIFT_BINS)]
+    return ranked.groupBy("number").agg(F.array(edges).alias("edges"))
 
 
 def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The Pearson correlation of each pair of features, over the rows in which both are present.
+    """The Pearson correlation of every two features, over the rows in which both are present.
 
-    Each task reduces its rows to moments per pair, which are then pooled. The moments are centred, so large
-    values with a small spread lose no precision. A feature that is constant within a pair gives null.
+    It is null if either is constant among those rows. Rows are never paired with each other: each one updates
+    the moments of every two of its own cells, and only those moments are shuffled.
     """
     names = sorted(features)
-    values = rows.selectExpr(*(f"double({name}) AS {name}" for name in names))
-    moments = values.mapInArrow(_pair_moments(len(names)), _MOMENTS_SCHEMA)
-    pairs = every_number(rows, len(names) - 1).selectExpr(
-        "number AS a", f"explode(sequence(number + 1, {len(names) - 1})) AS b", "0D AS n"
+    firsts, seconds = zip(*combinations(range(len(names)), 2))
+    cells = (
+        rows.select(F.array(names).cast("array<double>").alias("values"))
+        .select("values", F.posexplode("values").alias("a", "x"))
+        .select("a", "x", F.posexplode("values").alias("b", "y"))
+        .where(F.col("a") < F.col("b"))
     )
-    shifts = [
-        f"mean_{side} - try_divide(sum(n * mean_{side}) OVER (PARTITION BY a, b), sum(n) OVER (PARTITION BY a, b))"
-        f" AS shift_{side}"
-        for side in "ab"
-    ]
-    pooled = aggregate(
-        stack(moments, pairs).selectExpr("*", *shifts),
-        ["a", "b"],
-        "bigint(sum(n)) AS pair_count",
-        "sum(products + n * shift_a * shift_b) AS products",
-        *(f"sum(squares_{side} + n * shift_{side} * shift_{side}) AS squares_{side}" for side in "ab"),
-        *(f"max(squares_{side}) > 0 OR min(mean_{side}) < max(mean_{side}) AS varies_{side}" for side in "ab"),
+    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    # Spark's corr would raise on a constant feature in ANSI mode.
+    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    moments = not_null(cells, "x", "y").groupBy("a", "b").agg(
+        F.count("*").alias("pair_count"),
+        F.when(both_vary, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))).alias("correlation"),
     )
-    ratio = "try_divide(products, sqrt(squares_a) * sqrt(squares_b))"
-    return pooled.selectExpr(
-        f"{name_at(names, 'a')} AS feature_a",
-        f"{name_at(names, 'b')} AS feature_b",
-        "pair_count",
-        f"if(varies_a AND varies_b, greatest(-1D, least(1D, {ratio})), NULL) AS correlation",
+    labels = numbered(
+        rows.sparkSession,
+        a=firsts,
+        b=seconds,
+        feature_a=[names[a] for a in firsts],
+        feature_b=[names[b] for b in seconds],
+    )
+    return labels.join(moments, ["a", "b"], "left").select(
+        "feature_a", "feature_b", F.zeroifnull("pair_count").alias("pair_count"), "correlation"
     )
-
-
-_MOMENTS_SCHEMA = (
-    "a int, b int, n double, mean_a double, mean_b double, squares_a double, squares_b double, products double"
-)
-
-
-def _pair_moments(width: int):
-    """A task function that emits moments per pair for each pattern of nulls among its rows.
-
-    Rows with the same pattern form a dense matrix, whose centred cross-products are one multiplication.
-    Values are taken relative to the pattern's first row, so a constant feature has a spread of exactly 0.
-    """
-
-    def reduce_rows(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        patterns = {}
-        for batch in batches:
-            matrix = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-            packed = np.ascontiguousarray(np.packbits(np.isnan(matrix), axis=1))
-            kinds, kind_of_row = np.unique(packed.view(f"V{packed.shape[1]}").ravel(), return_inverse=True)
-            for position, kind in enumerate(kinds):
-                part = matrix[kind_of_row == position]
-                origin, n, sums, products = patterns.get(kind.tobytes(), (part[0].copy(), 0, 0, 0))
-                part = np.nan_to_num(part - origin)
-                patterns[kind.tobytes()] = (origin, n + len(part), sums + part.sum(0), products + part.T @ part)
-        for origin, n, sums, products in patterns.values():
-            a, b = (index.astype("int32") for index in np.triu_indices(width, 1))
-            present = ~np.isnan(origin[a] + origin[b])
-            a, b = a[present], b[present]
-            means, centred = origin + sums / n, products - np.outer(sums, sums) / n
-            columns = [a, b, np.full(len(a), float(n)), means[a], means[b], centred[a, a], centred[b, b], centred[a, b]]
-            yield pa.record_batch(columns, ["a", "b", "n", "mean_a", "mean_b", "squares_a", "squares_b", "products"])
-
-    return reduce_rows

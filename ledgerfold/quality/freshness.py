@@ -1,80 +1,68 @@
 """Evidence for choosing a time-to-live and a refresh rate."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ledgerfold.functions.dates import utc_day
-from ledgerfold.metrics.activity import WINDOW_FRAME, account_days
+from ledgerfold.functions.dates import microseconds, utc_day
+from ledgerfold.functions.totals import round_to_cents, total
+from ledgerfold.metrics.activity import ACCOUNT_DAY, flows, trailing_days
 from ledgerfold.operators.as_of import as_of_join
-from ledgerfold.operators.relational import aggregate, stack
+from ledgerfold.operators.relational import not_null, union_all
 from ledgerfold.sources.bank import Bank
 from ledgerfold.store.retrieval import REQUEST_TIME, require_columns
 from ledgerfold.store.views import STAMP, FeatureView
 
-MICROS_PER_HOUR = 3_600_000_000
-
 
 def coverage_by_ttl(requests: DataFrame, view: FeatureView, source: DataFrame, ttl_days: Sequence[int]) -> DataFrame:
-    """For each candidate time-to-live, how many requests would find live features and why the rest wouldn't.
+    """For each candidate time-to-live, how many requests would find live features, and why the rest wouldn't.
 
-    A request's age is found once, without a limit, and then held against all the candidates.
+    The age of a request's features is found once, without a limit, and then held against all the candidates.
     """
     require_columns(requests, [view.key, REQUEST_TIME])
-    matched = as_of_join(
-        requests.select(view.key, REQUEST_TIME),
-        view.only().conform(source),
-        view.key,
-        REQUEST_TIME,
-        STAMP,
-        stamped_at_midnight=dict(source.dtypes)[view.event_time] == "date",
-    )
-    ages = matched.selectExpr(
-        f"{view.key} IS NOT NULL AND {REQUEST_TIME} IS NOT NULL AS keyed",
-        f"unix_micros({REQUEST_TIME}) - unix_micros({STAMP}) AS age",
-    )
-    outcomes = []
-    for days in ttl_days:
-        limit = days * 24 * MICROS_PER_HOUR
-        outcomes.append(f"""struct(
-            {days} AS ttl_days,
-            count_if(NOT keyed) AS no_key_count,
-            count_if(keyed AND age IS NULL) AS no_history_count,
-            count_if(age <= {limit}) AS hit_count,
-            count_if(age > {limit}) AS expired_count,
-            avg(if(age <= {limit}, age, NULL)) / {MICROS_PER_HOUR} AS mean_hit_age_hours)""")
-    return ages.selectExpr(f"array({', '.join(outcomes)}) AS outcomes").selectExpr("inline(outcomes)")
+    stamps = view.only().conform(source)
+    matched = as_of_join(requests, stamps, view.key, REQUEST_TIME, STAMP)
+    has_key = F.isnotnull(view.key) & F.isnotnull(REQUEST_TIME)
+    age = F.unix_micros(REQUEST_TIME) - F.unix_micros(STAMP)
+
+    def outcomes(days: int) -> Column:
+        is_live = age <= microseconds(timedelta(days))
+        return F.struct(
+            F.lit(days).alias("ttl_days"),
+            F.count_if(~has_key).alias("no_key_count"),
+            F.count_if(has_key & age.isNull()).alias("no_history_count"),
+            F.count_if(is_live).alias("hit_count"),
+            F.count_if(~is_live).alias("expired_count"),
+            (F.avg(F.when(is_live, age)) / microseconds(timedelta(hours=1))).alias("mean_hit_age_hours"),
+        )
+
+    return matched.agg(F.array(*map(outcomes, ttl_days)).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def monthly_snapshot_error(requests: DataFrame, bank: Bank) -> DataFrame:
-    """By a snapshot's age in days, how far its 30-day count and sum are from those of the request's own day.
+    """By a monthly snapshot's age in days, how far its 30-day count and sum are from those of the request's day.
 
-    Requests are counted per account and day, and each such day is placed on the account's timeline twice:
-    where it is, and on the first of its month with the opposite sign. The two windows then cancel out
-    to the error.
+    Requests are counted per account and day. Each such day is placed on the account's timeline twice: where it
+    is, and with the opposite sign on the first of its month. The two windows then add up to the error.
     """
-    keyed = requests.where(f"account_id IS NOT NULL AND {REQUEST_TIME} IS NOT NULL")
-    asked = aggregate(keyed, ["account_id", f"{utc_day(REQUEST_TIME)} AS asked_on"], "count(*) AS requests")
-    probes = asked.selectExpr("*", "stack(2, asked_on, 1, trunc(asked_on, 'month'), -1) AS (trans_date, sign)")
-    over = f"OVER (PARTITION BY account_id ORDER BY unix_date(trans_date) RANGE BETWEEN {WINDOW_FRAME})"
-    windows = stack(probes, account_days(bank.ledger())).selectExpr(
-        "account_id",
-        "asked_on",
-        "requests",
-        f"sign * coalesce(sum(txn_count) {over}, 0) AS txn_count",
-        f"sign * coalesce(sum(amount_cents) {over}, 0) AS amount_cents",
+    by_day = not_null(requests, "account_id", REQUEST_TIME).groupBy("account_id", utc_day(REQUEST_TIME).alias("day"))
+    both_dates = F.stack(F.lit(2), "day", F.lit(1), F.trunc("day", "month"), F.lit(-1)).alias("trans_date", "sign")
+    probes = by_day.agg(F.count("*").alias("requests")).select("*", both_dates)
+    days = bank.ledger().groupBy(*ACCOUNT_DAY).agg(*flows("txn_count", "amount_sum"))
+    windows = union_all(probes, days).withColumns(
+        {name: F.sum(name).over(trailing_days()) for name in ("txn_count", "amount_sum")}
     )
-    errors = aggregate(
-        windows.where("asked_on IS NOT NULL"),
-        ["account_id", "asked_on", "requests"],
-        "abs(sum(txn_count)) AS count_error",
-        "abs(sum(amount_cents)) AS cents_error",
+
+    sign, weight = F.col("sign"), F.col("requests")
+    errors = not_null(windows, "day").groupBy("account_id", "day", "requests").agg(
+        F.abs(total(sign * F.col("txn_count"))).cast("double").alias("count_error"),
+        F.abs(total(sign * round_to_cents(F.col("amount_sum")))).alias("amount_error"),
     )
-    return aggregate(
-        errors,
-        ["day(asked_on) - 1 AS age_days"],
-        "sum(requests) AS request_count",
-        "sum(if(count_error > 0, requests, 0)) AS changed_count",
-        "sum(double(count_error) * requests) / sum(requests) AS mean_count_error",
-        "sum(cents_error * requests) / 100 / sum(requests) AS mean_amount_error",
+    return errors.groupBy((F.day("day") - 1).alias("age_days")).agg(
+        F.sum(weight).alias("request_count"),
+        total(weight, F.col("count_error") > 0).alias("changed_count"),
+        (F.sum(weight * F.col("count_error")) / F.sum(weight)).alias("mean_count_error"),
+        (F.sum(weight * F.col("amount_error")) / F.sum(weight)).alias("mean_amount_error"),
     )

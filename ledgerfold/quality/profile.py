@@ -1,86 +1,85 @@
-"""Column statistics of any tables, each read once."""
+"""Statistics of the columns of any tables, each column read once."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ledgerfold.operators.relational import aggregate, stack
+from ledgerfold.functions.totals import total
+from ledgerfold.operators.melt import melt_numbers, numbered
+from ledgerfold.operators.relational import union_all
 
-# Every value is carried in one of three slots: whole number, fraction or text.
-_SLOTS = {
-    "int": "bigint({}), double(NULL), string(NULL)",
-    "bigint": "{}, double(NULL), string(NULL)",
-    "date": "bigint(unix_date({})), double(NULL), string(NULL)",
-    "timestamp": "unix_micros({}), double(NULL), string(NULL)",
-    "float": "bigint(NULL), double({}), string(NULL)",
-    "double": "bigint(NULL), {}, string(NULL)",
-}
-_TEXT_SLOT = "bigint(NULL), double(NULL), string({})"
+# Every value is carried in the one of these columns that suits its type.
+_SLOTS = {"whole": "bigint", "fraction": "double", "text": "string"}
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column: rows, nulls, the exact number of distinct values, blanks and the longest text.
+    """Per table and column: rows, nulls and the exact number of distinct values; for text, blanks and length.
 
     Cells are counted per value first, which shrinks repetitive columns before the shuffle and spreads the
-    others over all tasks. Blanks and length are given for string columns only.
+    others over all tasks.
     """
-    columns = [(table, name, kind) for table, rows in tables.items() for name, kind in rows.dtypes]
-    cells = []
+    columns, cells = [], []
     for table, rows in tables.items():
-        slots = [
-            f"{number}, " + _SLOTS.get(kind, _TEXT_SLOT).format(f"`{name}`")
-            for number, (owner, name, kind) in enumerate(columns)
-            if owner == table
-        ]
-        cells.append(rows.selectExpr(f"stack({len(slots)}, {', '.join(slots)}) AS (number, whole, fraction, text)"))
-    values = aggregate(stack(*cells), ["number", "whole", "fraction", "text"], "count(*) AS cells")
-
-    is_null = "whole IS NULL AND fraction IS NULL AND text IS NULL"
-    statistics = aggregate(
-        stack(values, every_number(values, len(columns)).selectExpr("number", "0L AS cells")),
-        ["number"],
-        "sum(cells) AS row_count",
-        f"sum(if({is_null}, cells, 0)) AS null_count",
-        f"count_if(NOT ({is_null})) AS distinct_count",
-        "sum(if(trim(text) = '', cells, 0)) AS blank_count",
-        "max(length(text)) AS max_length",
+        cells.append(_cells(rows, first_number=len(columns)))
+        columns += [(table, name, kind == "string") for name, kind in rows.dtypes]
+    is_null = F.isnull("whole") & F.isnull("fraction") & F.isnull("text")
+    statistics = (
+        union_all(*cells)
+        .groupBy("number", *_SLOTS)
+        .count()
+        .groupBy("number")
+        .agg(
+            F.sum("count").alias("row_count"),
+            total("count", is_null).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
+            total("count", F.trim("text") == "").alias("blank_count"),
+            F.max(F.length("text")).alias("max_length"),
+        )
     )
-    table_name, column_name, column_type = (name_at(part) for part in zip(*columns))
-    return statistics.selectExpr(
-        f"{table_name} AS table_name",
-        f"{column_name} AS column_name",
-        "row_count",
-        "null_count",
-        "distinct_count",
-        f"if({column_type} = 'string', blank_count, NULL) AS blank_count",
-        f"if({column_type} = 'string', max_length, NULL) AS max_length",
+    table_names, column_names, is_text = zip(*columns)
+    labels = numbered(statistics.sparkSession, table_name=table_names, column_name=column_names, is_text=is_text)
+    return labels.join(statistics, "number", "left").select(
+        "table_name",
+        "column_name",
+        *(F.zeroifnull(name).alias(name) for name in ("row_count", "null_count", "distinct_count")),
+        F.when(F.col("is_text"), F.zeroifnull("blank_count")).alias("blank_count"),
+        F.when(F.col("is_text"), F.col("max_length")).alias("max_length"),
     )
 
 
-def feature_values(rows: DataFrame, features: Sequence[str], *kept: str) -> DataFrame:
-    """One row per row and feature, with the feature's position as ``number`` and its ``value`` as a double."""
-    values = ", ".join(f"{number}, double({feature})" for number, feature in enumerate(features))
-    return rows.selectExpr(*kept, f"stack({len(features)}, {values}) AS (number, value)")
-
-
-def name_at(names: Sequence[str], number: str = "number") -> str:
-    """The SQL expression that turns a position back into its name."""
-    return f"array({', '.join(map(repr, names))})[{number}]"
-
-
-def every_number(rows: DataFrame, count: int) -> DataFrame:
-    """One valueless row per position. Stacked onto the values, it keeps an empty table in a report."""
-    return rows.sparkSession.range(count, numPartitions=1).selectExpr("int(id) AS number")
-
-
 def summarize_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per numeric feature: the table's rows, and the feature's nulls, minimum, maximum and total."""
-    return aggregate(
-        stack(feature_values(rows, features, "true AS stored"), every_number(rows, len(features))),
-        ["number"],
-        "count(stored) AS row_count",
-        "count(stored) - count(value) AS null_count",
-        "min(value) AS min_value",
-        "max(value) AS max_value",
-        "sum(value) AS total",
-    ).selectExpr(f"{name_at(features)} AS feature", "* EXCEPT (number)")
+    statistics = (
+        melt_numbers(rows, features)
+        .groupBy("number")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull("value")).alias("null_count"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.sum("value").alias("total"),
+        )
+    )
+    summary = numbered(rows.sparkSession, feature=features).join(statistics, "number", "left")
+    return summary.fillna(0, ["row_count", "null_count"]).drop("number")
+
+
+def _cells(rows: DataFrame, first_number: int) -> DataFrame:
+    empty = {slot: F.lit(None).cast(kind) for slot, kind in _SLOTS.items()}
+    cells = []
+    for number, (name, kind) in enumerate(rows.dtypes, first_number):
+        cells += [F.lit(number), *(empty | _slot(F.col(f"`{name}`"), kind)).values()]
+    return rows.select(F.stack(F.lit(len(rows.columns)), *cells).alias("number", *_SLOTS))
+
+
+def _slot(value: Column, kind: str) -> dict[str, Column]:
+    if kind == "timestamp":
+        return {"whole": F.unix_micros(value)}
+    if kind == "date":
+        return {"whole": F.unix_date(value).cast("bigint")}
+    if kind in ("int", "bigint"):
+        return {"whole": value.cast("bigint")}
+    if kind in ("float", "double"):
+        return {"fraction": value.cast("double")}
+    return {"text": value.cast("string")}

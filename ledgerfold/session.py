@@ -1,33 +1,35 @@
-"""The Spark session, its shared scratch space and concurrent job submission."""
+"""The Spark session, job settings, and submitting several jobs at once."""
 
 import json
-import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-from ledgerfold.sources.files import Folder
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
-
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with adaptive execution, which the joins rely on to split their skewed partitions."""
-    defaults = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        "spark.ui.enabled": "false",
-    }
-    builder = SparkSession.builder.appName("ledgerfold").config(map=defaults | (settings or {}))
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Joins leave it to adaptive execution to broadcast what it measures as small and to split hot keys.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column expression makes building a plan five times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session tuned for these jobs. Their results are the same in any other session."""
+    builder = SparkSession.builder.appName("ledgerfold").config(map={**SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -39,34 +41,8 @@ def read_settings(path: str | Path | None) -> dict:
     return settings
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lives as long as this application.
-
-    Every executor must reach it, so a machine-local folder stands in only for a local session.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerfold-"))
-        shared = context.getCheckpointDir()
-    return Folder(spark, shared).temporary_subfolder(purpose)
-
-
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write the rows to a new folder, by default in scratch space, and read them back.
-
-    The copy survives lost executors, has no lineage, and tells the planner its real size.
-    """
-    spark = rows.sparkSession
-    path = path or f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run a job for each item side by side, so that small jobs fill the gaps of large ones."""
+def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run a job for each item side by side, so that small jobs use the cores that large ones leave idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in running]
+        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in futures]

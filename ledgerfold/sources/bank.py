@@ -2,14 +2,15 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from functools import cache, cached_property
+from functools import cache, cached_property, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerfold.functions.dates import as_day, as_instant, day_literal, is_day
-from ledgerfold.functions.money import cents
-from ledgerfold.schedule import Span, every_day
-from ledgerfold.sources.catalog import qualified
+from ledgerfold.days import Span, every_day
+from ledgerfold.functions.dates import as_day, as_instant, is_day
+from ledgerfold.sources.catalog import Database
 from ledgerfold.sources.layouts import LAYOUTS, LINES_SCHEMA, REQUESTS_SCHEMA, extract_schema
 
 # What the column called "date" means in each table.
@@ -19,61 +20,11 @@ FIRST_DAY, LAST_DAY = date(2000, 1, 1), date(2099, 12, 31)
 MAX_LISTED_DAYS = 400
 
 
-def typed(rows: DataFrame, table: str) -> DataFrame:
-    """Bring the columns that are present to their declared types, whether they come raw or typed.
-
-    ``date`` gets a name that says what it means, and ``amount`` gains a twin called ``cents``.
-    """
-    columns = []
-    for name, found in rows.dtypes:
-        declared = LAYOUTS[table].get(name.lower())
-        if declared == "date":
-            columns.append(f"{as_day(name, found)} AS {DATE_NAMES[table]}")
-        elif declared == "timestamp":
-            columns.append(f"{as_instant(name, found)} AS {name}")
-        elif declared in (None, found):
-            columns.append(f"`{name}`")
-        else:
-            columns.append(f"try_cast({name} AS {declared}) AS {name}")
-        if name == "amount":
-            columns.append(f"{cents('try_cast(amount AS DOUBLE)')} AS cents")
-    return rows.selectExpr(*columns)
-
-
-def ledger(trans: DataFrame, *spans: Span) -> DataFrame:
-    """The typed transactions that have an account and a valid date, within the spans if any are given.
-
-    The spans are tested on the stored column, so that they reach the scan and only surviving rows are parsed.
-    """
-    stored_type = dict(trans.dtypes)["date"]
-    if stored_type == "string":
-        dated = _text_within(spans) if spans else is_day("date")
-    else:
-        day = as_day("date", stored_type)
-        ranges = [f"{day} BETWEEN {day_literal(first)} AND {day_literal(last)}" for first, last in spans]
-        dated = " OR ".join(ranges) or f"{day} IS NOT NULL"
-    return typed(trans.where(f"account_id IS NOT NULL AND ({dated})"), "trans")
-
-
-def _text_within(spans: Sequence[Span]) -> str:
-    """The condition that yyMMdd text names a day within the spans.
+class Bank:
+    """Lazy access to the source tables; a job opens only those it asks for.
 
-    Junk such as '?' stretches the minimum and maximum of every Parquet row group, so a range can't skip any.
-    A list of days is tested against the row group's dictionary instead, which can.
+    ``raw(table)`` gives a table as it is stored, and the properties give it in its declared types.
     """
-    spans = [(max(first, FIRST_DAY), min(last, LAST_DAY)) for first, last in spans]
-    spans = [(first, last) for first, last in spans if first <= last]
-    if not spans:
-        return "false"
-    if sum((last - first).days + 1 for first, last in spans) <= MAX_LISTED_DAYS:
-        listed = ", ".join(f"'{day:%y%m%d}'" for span in spans for day in every_day(*span))
-        return f"date IN ({listed})"
-    ranges = " OR ".join(f"date BETWEEN '{first:%y%m%d}' AND '{last:%y%m%d}'" for first, last in spans)
-    return f"({ranges}) AND {is_day('date')}"
-
-
-class Bank:
-    """Lazy access to the source tables. A job opens only those it asks for."""
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self.raw = cache(open_table)
@@ -86,7 +37,7 @@ class Bank:
     @classmethod
     def in_database(cls, spark: SparkSession, database: str) -> "Bank":
         """Catalog tables, as the file ingest leaves them."""
-        return cls(lambda table: spark.table(qualified(database, table)))
+        return cls(Database(spark, database).table)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Bank":
@@ -95,48 +46,106 @@ class Bank:
 
     @cached_property
     def accounts(self) -> DataFrame:
+        """One row per account, with its ``opened_date``."""
         return typed(self.raw("account"), "account")
 
     @cached_property
     def cards(self) -> DataFrame:
+        """One row per card, which belongs to a disposition."""
         return typed(self.raw("card"), "card")
 
     @cached_property
     def clients(self) -> DataFrame:
+        """One row per client."""
         return typed(self.raw("client"), "client")
 
     @cached_property
-    def rights(self) -> DataFrame:
-        """Which client may use which account, as owner or disponent."""
+    def dispositions(self) -> DataFrame:
+        """One row per right of a client to use an account, as its owner or a disponent."""
         return typed(self.raw("disp"), "disp")
 
     @cached_property
     def districts(self) -> DataFrame:
+        """One row per district."""
         return typed(self.raw("district"), "district")
 
     @cached_property
     def loans(self) -> DataFrame:
+        """One row per loan, with its ``start_date``."""
         return typed(self.raw("loan"), "loan")
 
     @cached_property
     def orders(self) -> DataFrame:
+        """The monthly standing orders, copies included."""
         return typed(self.raw("order"), "order")
 
     @cached_property
     def transactions(self) -> DataFrame:
-        """All transactions, including those without an account or a valid date."""
+        """All transactions with their ``trans_date``, including copies and those without an account or a date."""
         return typed(self.raw("trans"), "trans")
 
     def ledger(self, *spans: Span) -> DataFrame:
-        """The transactions with an account and a valid date, within the spans if any are given."""
+        """The transactions that have an account and a valid date, within the spans if any are given."""
         return ledger(self.raw("trans"), *spans)
 
 
+def typed(rows: DataFrame, table: str) -> DataFrame:
+    """Bring the columns that are present to the table's declared types, whether they come raw or typed."""
+    conversions = {}
+    for name, found in rows.dtypes:
+        declared = LAYOUTS[table].get(name.lower(), found)
+        if declared != found:
+            convert = {"date": as_day, "timestamp": as_instant}.get(declared)
+            conversions[name] = convert(rows, name) if convert else F.col(name).try_cast(declared)
+    rows = rows.withColumns(conversions)
+    return rows.withColumnRenamed("date", DATE_NAMES[table]) if table in DATE_NAMES else rows
+
+
+def ledger(trans: DataFrame, *spans: Span) -> DataFrame:
+    """The typed transactions that have an account and a valid date, within the spans if any are given.
+
+    The spans are tested on the stored column, so that they reach the scan and only surviving rows are parsed.
+    """
+    if dict(trans.dtypes)["date"] == "string":
+        dated = _text_within(spans) if spans else is_day(F.col("date"))
+    else:
+        day = as_day(trans, "date")
+        dated = reduce(or_, (day.between(*span) for span in spans)) if spans else day.isNotNull()
+    return typed(trans.where(F.isnotnull("account_id") & dated), "trans")
+
+
+def once_each(transactions: DataFrame, *columns: Column | str) -> DataFrame:
+    """``trans_id`` and the given columns, without the copies that at-least-once delivery leaves.
+
+    Copies agree in every column, so dropping them after the projection is exact and shuffles the least.
+    """
+    return transactions.select("trans_id", *columns).distinct()
+
+
+def _text_within(spans: Sequence[Span]) -> Column:
+    """The condition that yyMMdd text names a day within the spans.
+
+    Junk such as '?' stretches the minimum and maximum of every Parquet row group, so a range can't skip any.
+    A list of days is tested against the row group's dictionary instead, which can.
+    """
+    spans = [(max(first, FIRST_DAY), min(last, LAST_DAY)) for first, last in spans]
+    spans = [(first, last) for first, last in spans if first <= last]
+    if not spans:
+        return F.lit(False)
+    if sum((last - first).days + 1 for first, last in spans) <= MAX_LISTED_DAYS:
+        listed = ", ".join(f"'{day:%y%m%d}'" for span in spans for day in every_day(*span))
+        return F.expr(f"date IN ({listed})")
+    text = F.col("date")
+    return reduce(or_, (text.between(f"{first:%y%m%d}", f"{last:%y%m%d}") for first, last in spans)) & is_day(text)
+
+
 def extract_path(folder: str, table: str) -> str:
+    """Where a folder of extracts keeps a source table."""
     return f"{folder}/bank_{table}.parquet"
 
 
 def requests_path(folder: str) -> str:
+    """Where a folder of extracts keeps the feature requests."""
     return f"{folder}/feature_requests.parquet"
 
 

@@ -1,44 +1,97 @@
 """Parquet tables in the session's catalog."""
 
 import logging
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from ledgerfold.session import concurrently
+from ledgerfold.scratch import materialize, scratch_path
+from ledgerfold.session import run_concurrently
+from ledgerfold.sources.files import Folder, Journal
 
 log = logging.getLogger(__name__)
 
 
-def qualified(*names: str) -> str:
-    """A database or table name, quoted so that words such as ``order`` are safe in SQL."""
-    return ".".join("`" + name.replace("`", "``") + "`" for name in names)
+class Database:
+    """A catalog database, which is created, at ``location`` if that is given, when it is missing.
 
+    Spark's own overwrite drops a table before its successor is complete. Here new tables are written to new
+    folders first, and the catalog is pointed at them only when all are there. The database's journal records
+    that switch, so a run that stops in the middle of it is completed when the database is next opened, and
+    the tables come back in a catalog that doesn't outlive its session.
+    """
 
-def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> str:
-    """Create the database if it is missing, and return the folder that holds its tables."""
-    statement = f"CREATE DATABASE IF NOT EXISTS {qualified(database)}"
-    if location:
-        escaped = location.replace("\\", "\\\\").replace("'", "\\'")
-        statement += f" LOCATION '{escaped}'"
-    spark.sql(statement)
-    return spark.catalog.getDatabase(database).locationUri
+    def __init__(self, spark: SparkSession, name: str, location: str | None = None):
+        self.spark = spark
+        self.name = name
+        if not spark.catalog.databaseExists(_quoted(name)):
+            placed = " LOCATION :location" if location else ""
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name)}{placed}", {"location": location})
+        self.location: str = spark.catalog.getDatabase(_quoted(name)).locationUri
+        self._journal = Journal(spark, f"{self.location}/journal")
+        self._register_recorded_tables()
 
+    def table(self, table: str) -> DataFrame:
+        """The rows of a table."""
+        return self.spark.table(_quoted(self.name, table))
 
-def overwrite_tables(spark: SparkSession, database: str, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Replace the named tables and return their row counts.
+    def use(self) -> None:
+        """Let SQL statements name the tables without the database."""
+        self.spark.catalog.setCurrentDatabase(_quoted(self.name))
 
-    Each table is pinned to its own folder in the database, so that files left by a stopped run are
-    replaced instead of blocking the next one. Rows are counted from the written Parquet footers, which
-    spares running the query a second time.
-    """
-    location = ensure_database(spark, database)
+    def overwrite(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Replace the named tables together, and return their row counts.
+
+        Rows are counted from the written Parquet footers, which spares running each query a second time.
+        """
+        version = f"versions/{uuid.uuid4().hex}"
+
+        def write(table: str) -> int:
+            return materialize(tables[table], f"{self.location}/{version}/{table}").count()
+
+        row_counts = dict(zip(tables, run_concurrently(self.spark, write, tables)))
+        written = {
+            table: {"folder": f"{version}/{table}", "schema": rows.schema.jsonValue()} for table, rows in tables.items()
+        }
+        record = self._journal.latest()
+        self._journal.append({"tables": record.get("tables", {}) | written, "switching": list(tables)}, after=record)
+        self._register_recorded_tables()
+        for table, row_count in row_counts.items():
+            log.info("%s.%s now holds %d rows", self.name, table, row_count)
+        return row_counts
 
-    def overwrite(table: str) -> int:
-        name = qualified(database, table)
-        tables[table].write.saveAsTable(name, format="parquet", mode="overwrite", path=f"{location}/{table}")
-        row_count = spark.table(name).count()
-        log.info("%s.%s now holds %d rows", database, table, row_count)
-        return row_count
+    def table_folders(self) -> dict[str, str]:
+        """The folder of each table written by ``overwrite``, within the database's. Every write has a new one."""
+        return {table: entry["folder"] for table, entry in self._journal.latest().get("tables", {}).items()}
 
-    return dict(zip(tables, concurrently(spark, overwrite, tables)))
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced tables and stopped runs. They stay for running readers until you remove them."""
+        root = Folder(self.spark, self.location)
+        used = {f"{root.path}/{folder}" for folder in self.table_folders().values()}
+        return [entry.path for entry in root.matching("versions/*/*") if entry.path not in used]
+
+    def _register_recorded_tables(self) -> None:
+        record = self._journal.latest()
+        for table, entry in record.get("tables", {}).items():
+            name = _quoted(self.name, table)
+            listed = self.spark.catalog.tableExists(name)
+            if listed and table not in record["switching"]:
+                continue
+            if listed:
+                self.spark.sql(f"DROP TABLE {name}")
+            schema = StructType.fromJson(entry["schema"])
+            self.spark.catalog.createTable(name, f"{self.location}/{entry['folder']}", "parquet", schema)
+        if record.get("switching"):
+            self._journal.append(record | {"switching": []}, after=record)
+
+
+def scratch_database(spark: SparkSession) -> Database:
+    """A new database whose tables lie in scratch space."""
+    return Database(spark, f"ledgerfold_{uuid.uuid4().hex}", scratch_path(spark, "database"))
+
+
+def _quoted(*names: str) -> str:
+    """A database or table name, quoted so that words such as ``order`` are safe in SQL."""
+    return ".".join("`" + name.replace("`", "``") + "`" for name in names)

@@ -7,16 +7,16 @@ Fields are read as text and converted afterwards. Schema inference would read ev
 leading zero of early dates, and let a single dirty value change a column's type.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.fields import QUOTE, SEPARATOR, parse_field
 from ledgerfold.sources.files import Entry, Folder
 from ledgerfold.sources.layouts import LAYOUTS
 
-_OPTIONS = {
+_CSV_OPTIONS = {
     "header": True,
     "sep": SEPARATOR,
     "quote": QUOTE,
@@ -25,13 +25,6 @@ _OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-# Orders rows like the lines they came from, also when a file is split over several tasks.
-_LINE_ORDER = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
-
-
-def _pattern(table: str) -> str:
-    return f"{{{table}.csv,{table}_*.csv,{table}/*}}"
-
 
 class Delivery:
     """A folder of delimited files."""
@@ -42,33 +35,39 @@ class Delivery:
 
     def files(self, tables: Iterable[str] = LAYOUTS) -> dict[str, list[Entry]]:
         """The files of each table. Raises, naming all of them, if any table has none."""
-        found = {table: self.folder.matching(_pattern(table)) for table in tables}
+        found = {table: self.folder.matching(_file_pattern(table)) for table in tables}
         missing = [table for table, entries in found.items() if not entries]
         if missing:
             raise FileNotFoundError(f"{self.folder.path} has no files for: {', '.join(missing)}")
         return found
 
-    def read(self, table: str, files: Sequence[Entry] | None = None) -> DataFrame:
-        """One typed row per line that isn't a header or blank, with ``file_name`` and ``line_order``.
+    def read(self, table: str) -> DataFrame:
+        """One typed row per line that isn't a header or blank, with its ``file_name`` and ``line_order``.
 
         Missing, empty and unreadable fields are null, surplus ones are dropped, and text is never trimmed.
+        ``line_order`` sorts rows like the lines they came from, also when a file is split over several tasks.
         """
-        paths = [entry.path for entry in files or self.files([table])[table]]
-        text = self.spark.read.schema(_text_schema(table)).options(**_OPTIONS).csv(paths)
-        return self._typed(text, table, F.expr(f"{_LINE_ORDER} AS line_order"))
+        paths = [entry.path for entry in self.files([table])[table]]
+        text = self.spark.read.schema(_text_schema(table)).options(**_CSV_OPTIONS).csv(paths)
+        line_order = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+        return text.select(*self._typed_columns(table), line_order.alias("line_order"))
 
     def watch(self, table: str, **source_options) -> DataFrame:
         """The same rows, without ``line_order``, as a stream of the files that arrive."""
-        reader = self.spark.readStream.schema(_text_schema(table)).options(**_OPTIONS, **source_options)
-        return self._typed(reader.csv(f"{self.folder.path}/{_pattern(table)}"), table)
+        reader = self.spark.readStream.schema(_text_schema(table)).options(**_CSV_OPTIONS, **source_options)
+        return reader.csv(f"{self.folder.path}/{_file_pattern(table)}").select(self._typed_columns(table))
 
-    def _typed(self, text: DataFrame, table: str, *more) -> DataFrame:
+    def _typed_columns(self, table: str) -> list[Column]:
         in_folder = rf"\Q{self.folder.uri_path()}\E/(?:{table}/)?([^/]+)"
         encoded_name = F.regexp_extract("_metadata.file_path", in_folder, 1)
         # URL decoding would take a plus for a space.
         file_name = F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
-        fields = [F.expr(f"{parse_field(name, kind)} AS {name}") for name, kind in LAYOUTS[table].items()]
-        return text.select(file_name.alias("file_name"), *fields, *more)
+        fields = [parse_field(F.col(name), kind).alias(name) for name, kind in LAYOUTS[table].items()]
+        return [file_name.alias("file_name"), *fields]
+
+
+def _file_pattern(table: str) -> str:
+    return f"{{{table}.csv,{table}_*.csv,{table}/*}}"
 
 
 def _text_schema(table: str) -> str:

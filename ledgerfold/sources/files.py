@@ -20,45 +20,39 @@ class Folder:
     """A folder addressed through Hadoop's file system API, so it may be local, on HDFS or in a bucket."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        given = self._path_class(str(path))
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._hadoop_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._fs.makeQualified(given)
         self.path: str = self._root.toString()
 
-    def _child(self, name: str):
-        return self._path_class(f"{self.path}/{name}")
-
     def uri_path(self) -> str:
         """The folder's path as it appears inside a URI: percent-encoded, without scheme and host."""
         return self._root.toUri().getRawPath()
 
     def exists(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
         return self._fs.exists(self._child(name))
 
-    def names(self, subfolder: str) -> list[str]:
-        """The names of the entries directly inside a subfolder."""
-        return [status.getPath().getName() for status in self._fs.listStatus(self._child(subfolder))]
-
     def matching(self, pattern: str) -> list[Entry]:
         """The entries that match a glob pattern, ordered by path."""
         found = self._fs.globStatus(self._child(pattern)) or []
-        return sorted(Entry(s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in found)
+        return sorted(Entry(item.getPath().toString(), item.getLen(), item.getModificationTime()) for item in found)
 
-    def read_text(self, name: str) -> str:
+    def read_json(self, name: str) -> dict:
+        """The object in a small JSON file."""
         stream = self._fs.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all. Fails if the name is taken."""
+    def create_json(self, name: str, content: dict) -> None:
+        """Create a small JSON file that appears whole or not at all. Fails if the name is taken."""
         draft = f"draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._child(draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(json.dumps(content, indent=1).encode()))
         finally:
             stream.close()
         self.rename(draft, name)
@@ -77,37 +71,43 @@ class Folder:
         self._fs.deleteOnExit(created)
         return created.toString()
 
+    def _child(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
 
 class Journal:
-    """Numbered JSON records in a folder. The highest number is the current one; none is ever changed."""
+    """Numbered JSON records in a folder. The highest number is the current one, and none is ever changed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        self._number = 0
-        self._record: dict = {}
+        self._last_seen: tuple[int, dict] = (0, {})
 
-    @staticmethod
-    def _name(number: int) -> str:
-        return f"{number:010d}.json"
+    def latest(self) -> dict:
+        """The current record, empty if there is none."""
+        return self._current()[1]
 
-    def _is_free(self, number: int) -> bool:
-        return not self._folder.exists(self._name(number))
+    def append(self, record: dict, after: dict) -> None:
+        """Make ``record`` the current one, unless someone else has replaced ``after`` in the meantime."""
+        number, current = self._current()
+        if current != after:
+            raise FileExistsError(f"{self._folder.path} was changed by another writer")
+        self._folder.create_json(_record_name(number + 1), record)
 
-    def latest(self) -> dict:
-        """The current record, empty if there is none. Takes few lookups however long the journal is."""
+    def _current(self) -> tuple[int, dict]:
+        """Find the highest number by doubling and bisecting, which stays fast when a stream has run for years."""
+        number, record = self._last_seen
         reach = 1
-        while not self._is_free(self._number + reach):
+        while not self._is_free(number + reach):
             reach *= 2
         if reach > 1:
-            unseen = range(self._number + 1, self._number + reach)
-            self._number += bisect_left(unseen, True, key=self._is_free)
-            self._record = json.loads(self._folder.read_text(self._name(self._number)))
-        return self._record
+            number += bisect_left(range(number + 1, number + reach), True, key=self._is_free)
+            record = self._folder.read_json(_record_name(number))
+            self._last_seen = number, record
+        return number, record
 
-    def append(self, record: dict, after: dict) -> None:
-        """Make ``record`` current, unless someone else has added one since ``after`` was read."""
-        if self.latest() != after:
-            raise FileExistsError(f"{self._folder.path} was changed by another writer")
-        text = json.dumps(record, indent=1)
-        self._folder.create_text(self._name(self._number + 1), text)
-        self._number, self._record = self._number + 1, json.loads(text)
+    def _is_free(self, number: int) -> bool:
+        return not self._folder.exists(_record_name(number))
+
+
+def _record_name(number: int) -> str:
+    return f"{number:010d}.json"

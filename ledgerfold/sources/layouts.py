@@ -1,4 +1,4 @@
-"""Column layouts and code values of the bank's tables."""
+"""Column layouts of the bank's tables."""
 
 # Columns of each table in the order of the delivered fields; the first one identifies a row.
 LAYOUTS: dict[str, dict[str, str]] = {
@@ -60,26 +60,15 @@ LAYOUTS: dict[str, dict[str, str]] = {
 RAW_TEXT_COLUMNS = ("date", "issued")
 
 LINES_SCHEMA = "line_id bigint, table_name string, file_name string, line_no bigint, line string"
-REQUESTS_SCHEMA = (
-    "request_id bigint, client_id bigint, account_id bigint, loan_id bigint, event_timestamp timestamp"
-)
-
-# Conditions on the code columns. Codes match exactly: 'debit' and 'DEBIT ' are unknown types.
-IS_CREDIT = "type = 'CREDIT'"
-IS_DEBIT = "type = 'DEBIT'"
-IS_SALARY = "k_symbol = 'SALARY'"
-IS_OWNER = "type = 'OWNER'"
-IS_DISPONENT = "type = 'DISPONENT'"
-IS_ACTIVE_LOAN = "status IN ('A', 'C')"
-IS_DEFAULTED_LOAN = "status IN ('B', 'D')"
+REQUESTS_SCHEMA = "request_id bigint, client_id bigint, account_id bigint, loan_id bigint, event_timestamp timestamp"
 
 
 def id_column(table: str) -> str:
+    """The column that identifies a row of the table."""
     return next(iter(LAYOUTS[table]))
 
 
 def extract_schema(table: str) -> str:
     """The schema of a table's Parquet extract."""
-    return ", ".join(
-        f"{name} {'string' if name in RAW_TEXT_COLUMNS else kind}" for name, kind in LAYOUTS[table].items()
-    )
+    kinds = {name: "string" if name in RAW_TEXT_COLUMNS else kind for name, kind in LAYOUTS[table].items()}
+    return ", ".join(f"{name} {kind}" for name, kind in kinds.items())

@@ -1,192 +1,205 @@
 """Partitioned Parquet tables that change all at once or not at all.
 
-Spark's own overwrite removes the old files before the new ones are complete. Here every change is written
-to a new folder, and becomes visible by one small journal record that lists the folders of each partition.
-A stopped job therefore leaves the previous table, and the record can carry the job's progress, so that data
-and progress never disagree. A table takes one writer at a time.
+Incremental jobs must survive being stopped, and plain Parquet has no transactions. So every change is
+written by Spark to a new folder, and becomes visible through one small journal record that lists the folders
+of each partition. The record also carries the job's progress, so that data and progress never disagree. A
+table takes one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerfold.session import materialize
+from ledgerfold.functions.dates import as_day
+from ledgerfold.operators.relational import no_rows, union_all
+from ledgerfold.scratch import materialize
 from ledgerfold.sources.files import Folder, Journal
 
-Folders = dict[str, list[str]]
+# Appending leaves one folder per write in a partition; beyond this many, compaction rewrites it as one.
+MAX_FOLDERS_PER_PARTITION = 100
 
 
 class Partitioning(NamedTuple):
-    """How rows are split into folders: by a column, or by a label that an expression derives for it."""
+    """How a table's rows are split into partitions. Use ``by_date``, ``by_month`` or ``by_hash``."""
+
+    kind: str = "none"
+    column: str = ""
+    buckets: int = 0
+
+    def label(self, rows: DataFrame) -> Column:
+        """The label of each row's partition."""
+        if self.kind == "date":
+            return F.col(self.column).cast("string")
+        if self.kind == "month":
+            return F.coalesce(as_day(rows, self.column).cast("string").substr(1, 7), F.lit("undated"))
+        if self.kind == "hash":
+            return F.pmod(F.xxhash64(self.column), self.buckets).cast("string")
+        return F.lit("all")
 
-    column: str
-    expression: str | None = None
+    @property
+    def folder_column(self) -> str:
+        """What the folders are named after. Naming them after a date column lets Spark prune by it."""
+        return self.column if self.kind == "date" else "part"
 
 
-UNPARTITIONED = Partitioning("part", "'all'")
+UNPARTITIONED = Partitioning()
 
 
-def by_month(day: str) -> Partitioning:
-    """Partitions labelled yyyy-MM, and 'undated' for rows whose day is null."""
-    return Partitioning("period", f"coalesce(substr(string({day}), 1, 7), 'undated')")
+def by_date(column: str) -> Partitioning:
+    """Partitions labelled yyyy-MM-dd, by a date column that is never null."""
+    return Partitioning("date", column)
 
 
-def by_hash(spark: SparkSession, key: str) -> Partitioning:
-    """One partition per core of the cluster that creates the table."""
-    return Partitioning("bucket", f"pmod(xxhash64({key}), {spark.sparkContext.defaultParallelism})")
+def by_month(column: str) -> Partitioning:
+    """Partitions labelled yyyy-MM, by a date or a timestamp's UTC day, and 'undated' for nulls."""
+    return Partitioning("month", column)
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+def by_hash(spark: SparkSession, column: str) -> Partitioning:
+    """Partitions by the hash of a key, one for each core of the cluster that creates the table."""
+    return Partitioning("hash", column, spark.sparkContext.defaultParallelism)
 
 
 class StoredTable:
-    """A table in a folder. ``partitioning`` applies when it is created; later the stored one is used."""
+    """A table in a folder. ``partitioning`` applies when it is created; later the recorded one is used.
+
+    Every method that changes the table takes keyword arguments, which it records as progress.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning = UNPARTITIONED):
         self.spark = spark
         self.path = str(path)
         self._data = Folder(spark, f"{path}/data")
         self._journal = Journal(spark, f"{path}/journal")
-        self._partitioning = Partitioning(*self._journal.latest().get("partitioning", partitioning))
+        self.partitioning = Partitioning(*self._journal.latest().get("partitioning", partitioning))
 
     def exists(self) -> bool:
+        """Whether anything, if only a schema, has been written."""
         return bool(self._journal.latest())
 
     def partitions(self) -> list[str]:
         """The labels of the partitions that hold rows."""
         return sorted(self._journal.latest().get("folders", {}))
 
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The labels of the partitions to which the rows belong."""
+        return sorted(label for (label,) in rows.select(self.partitioning.label(rows)).distinct().collect())
+
     def progress(self) -> dict:
         """What the writers have recorded about their work so far."""
         return self._journal.latest().get("progress", {})
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The table, or some of its partitions, as it is now; later changes don't affect the result."""
+        """The table, or some of its partitions, as it is now. Later changes don't affect the result."""
         state = self._journal.latest()
         if not state:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        return self._scan(state["folders"], StructType.fromJson(state["schema"]), partitions)
-
-    @property
-    def label(self) -> str:
-        """The SQL expression for the label of a row's partition."""
-        return f"string({self._partitioning.expression or self._partitioning.column})"
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The labels of the partitions to which the rows belong."""
-        return sorted(row[0] for row in rows.selectExpr(self.label).distinct().collect())
+        schema, folders = StructType.fromJson(state["schema"]), state["folders"]
+        labels = folders if partitions is None else folders.keys() & set(partitions)
+        paths = [f"{self._data.path}/{folder}" for label in sorted(labels) for folder in folders[label]]
+        if not paths:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(StructType(list(schema)).add("write", "string"))
+        return reader.option("basePath", self._data.path).parquet(*paths).to(schema)
 
     def create(self, schema: StructType) -> None:
         """Make the table readable, and empty, unless it exists."""
         if not self.exists():
-            self._commit({}, schema, [], [], {})
+            self._commit({}, schema, {}, {})
 
-    def overwrite(self, rows: DataFrame, **progress) -> None:
-        """Replace the whole table."""
+    def replace(self, partitions: Iterable[str], rows: DataFrame, **progress) -> None:
+        """Drop some partitions and add the rows, in one step.
+
+        The rows may bring new columns, which are null in the partitions that stay.
+        """
         state = self._journal.latest()
-        self._commit(state, rows.schema, state.get("folders", {}), [self._write(rows)], progress)
+        self._check_columns(state, rows)
+        dropped = set(partitions)
+        folders = {label: kept for label, kept in state.get("folders", {}).items() if label not in dropped}
+        for label, folder in self._write(rows).items():
+            folders[label] = [*folders.get(label, []), folder]
+        self._commit(state, rows.schema, folders, progress)
 
     def append(self, rows: DataFrame, **progress) -> None:
         """Add rows, leaving all stored files as they are."""
-        state = self._journal.latest()
-        self._commit(state, self._widened(state, rows), [], [self._write(rows)], progress)
+        self.replace([], rows, **progress)
 
-    def replace(self, partitions: Iterable[str], rows: DataFrame, **progress) -> None:
-        """Replace some partitions by the rows. Columns that the rows add are null in all other partitions."""
+    def overwrite(self, rows: DataFrame, **progress) -> None:
+        """Replace the whole table, schema included."""
         state = self._journal.latest()
-        self._commit(state, self._widened(state, rows), partitions, [self._write(rows)], progress)
+        self._commit(state, rows.schema, {label: [folder] for label, folder in self._write(rows).items()}, progress)
 
     def upsert(
-        self, changes: DataFrame, keys: list[str], on_match: Mapping[str, str] | None = None, **progress
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        revise: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+        **progress,
     ) -> None:
-        """Replace or insert whole rows by key. Only partitions that lose a row are rewritten.
+        """Replace or insert whole rows, one per key. Only partitions that lose a row are rewritten.
 
-        ``changes`` has one row per key. For those that replace a row, ``on_match`` may override columns with
-        expressions that see the replaced row as ``stored``.
+        A row may move to another partition. ``revise`` gets the changes and the stored rows that they
+        replace, and returns what to store in their place.
         """
-        state = self._journal.latest()
-        schema = self._widened(state, changes)
-        rows = changes = materialize(changes)
-        changed_keys = changes.select(*keys)
-        losing = self.partitions_of(self.read().join(changed_keys, keys, "left_semi")) if state else []
-        if losing and on_match:
-            replaced = self.read(losing).join(changed_keys, keys, "left_semi")
-            overrides = {name: F.expr(f"if(stored IS NULL, {name}, {new})") for name, new in on_match.items()}
-            matched = changes.join(replaced.selectExpr(*keys, "struct(*) AS stored"), keys, "left")
-            rows = matched.withColumns(overrides).select(*changes.columns)
-        written = [self._write(rows)]
-        if losing:
-            written.append(self._write(self.read(losing).join(changed_keys, keys, "left_anti")))
-        self._commit(state, schema, losing, written, progress)
-
-    def merge(self, changes: DataFrame, reduce: Callable[[DataFrame], DataFrame], **progress) -> None:
-        """Fold changes into the partitions they belong to.
-
-        ``changes`` has one row per key, and ``reduce`` turns stored and changed rows together into one row
-        per key again. A key must always belong to the same partition.
+        keys, changes = list(keys), materialize(changes)
+        self.create(changes.schema)
+        losing = self.partitions_of(self.read().join(changes, keys, "left_semi"))
+        stored = self.read(losing)
+        new_rows = revise(changes, stored.join(changes, keys, "left_semi")) if revise else changes
+        self.replace(losing, stored.join(changes, keys, "left_anti").unionByName(new_rows), **progress)
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress) -> None:
+        """Fold changes, one per key, into the partitions they belong to. Other partitions aren't read.
+
+        ``combine`` turns stored rows and changes together into one row per key again. A key must always
+        belong to the same partition.
         """
-        state = self._journal.latest()
-        schema = self._widened(state, changes)
-        written = self._write(changes)
-        shared = written.keys() & state.get("folders", {}).keys()
-        if shared:
-            both = self.read(shared).unionByName(self._scan(written, schema, shared))
-            written = {label: written[label] for label in written.keys() - shared} | self._write(reduce(both))
-        self._commit(state, schema, shared, [written], progress)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer uses. They stay for running readers until you remove them."""
+        touched = set(self.partitions())
+        if touched:
+            changes = materialize(changes)
+            touched &= set(self.partitions_of(changes))
+        self.replace(touched, combine(union_all(self.read(touched), changes)) if touched else changes, **progress)
+
+    def compact(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
+        """Rewrite the partitions that many small appends have scattered."""
+        folders = self._journal.latest().get("folders", {})
+        scattered = [label for label in folders if len(folders[label]) > max_folders]
+        if scattered:
+            self.replace(scattered, self.read(scattered))
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced rows and stopped runs. They stay for running readers until you remove them."""
         current = self._journal.latest().get("folders", {}).values()
         used = {f"{self._data.path}/{folder}" for folders in current for folder in folders}
         return [entry.path for entry in self._data.matching("write=*/*=*") if entry.path not in used]
 
-    def _widened(self, state: dict, rows: DataFrame) -> StructType:
-        """The schema after writing the rows: they may add columns, but not drop or retype any."""
+    def _check_columns(self, state: dict, rows: DataFrame) -> None:
         given = dict(rows.dtypes)
         for field in StructType.fromJson(state["schema"]) if state else []:
             if given.get(field.name) != field.dataType.simpleString():
                 raise ValueError(f"{self.path} needs a column {field.name} {field.dataType.simpleString()}")
-        return rows.schema
-
-    def _write(self, rows: DataFrame) -> Folders:
-        column, expression = self._partitioning
-        if expression:
-            rows = rows.selectExpr("*", f"{expression} AS {column}")
-        if self._partitioning != UNPARTITIONED:
-            # Gathers small partitions into few files, and splits a large one over many tasks.
-            rows = rows.hint("rebalance", column)
-        target = f"write={uuid.uuid4().hex}"
-        rows.write.partitionBy(column).parquet(f"{self._data.path}/{target}")
-        created = [name for name in self._data.names(target) if name.startswith(f"{column}=")]
-        return {name.split("=", 1)[1]: [f"{target}/{name}"] for name in created}
 
-    def _scan(self, folders: Folders, schema: StructType, labels: Iterable[str] | None = None) -> DataFrame:
-        chosen = folders if labels is None else sorted(folders.keys() & set(labels))
-        paths = [f"{self._data.path}/{folder}" for label in chosen for folder in folders[label]]
-        if not paths:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(StructType(list(schema)).add("write", "string"))
-        return reader.option("basePath", self._data.path).parquet(*paths).select(*schema.names)
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write the rows to a new folder, and return the subfolder of each partition."""
+        column = self.partitioning.folder_column
+        labelled = rows.withColumn(column, self.partitioning.label(rows))
+        if self.partitioning != UNPARTITIONED:
+            # Gathers a small partition into one file, and splits a large one over many tasks.
+            labelled = labelled.hint("rebalance", column)
+        target = f"write={uuid.uuid4().hex}"
+        labelled.write.partitionBy(column).parquet(f"{self._data.path}/{target}")
+        labels = [entry.path.rpartition("=")[2] for entry in self._data.matching(f"{target}/{column}=*")]
+        return {label: f"{target}/{column}={label}" for label in labels}
 
-    def _commit(
-        self, state: dict, schema: StructType, dropped: Iterable[str], added: list[Folders], progress: dict
-    ) -> None:
-        dropped = set(dropped)
-        folders = {label: kept for label, kept in state.get("folders", {}).items() if label not in dropped}
-        for written in added:
-            for label, new in written.items():
-                folders[label] = folders.get(label, []) + new
+    def _commit(self, state: dict, schema: StructType, folders: dict[str, list[str]], progress: dict) -> None:
         record = {
-            "partitioning": self._partitioning,
+            "partitioning": self.partitioning,
             "progress": state.get("progress", {}) | progress,
             "folders": folders,
-            "schema": schema.jsonValue(),
+            "schema": schema.toNullable().jsonValue(),
         }
         self._journal.append(record, after=state)

@@ -1,53 +1,71 @@
-"""Upkeep of stored feature histories: expiring what no request can reach, and adding features."""
+"""Stored feature histories: writing one, expiring what no request can reach, and adding features."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerfold.functions.dates import as_instant, instant_literal, utc_instant
-from ledgerfold.operators.relational import aggregate, latest_per_key, stack
-from ledgerfold.sources.stored import StoredTable
-from ledgerfold.store.retrieval import stamped_between
+from ledgerfold.functions.dates import in_utc
+from ledgerfold.metrics.activity import activity_history
+from ledgerfold.operators.relational import latest_per_key, union_all
+from ledgerfold.scratch import materialize
+from ledgerfold.sources.bank import Bank
+from ledgerfold.sources.stored import StoredTable, by_month
+from ledgerfold.store.definitions import ACTIVITY_VIEW
 from ledgerfold.store.views import FeatureView
 
 
+def store_history(view: FeatureView, rows: DataFrame, path: str) -> StoredTable:
+    """Store the columns that a view needs, by the month of their event time."""
+    view.check(rows)
+    table = StoredTable(rows.sparkSession, path, by_month(view.event_time))
+    table.overwrite(rows.select(view.key, view.event_time, *view.features))
+    return table
+
+
+def store_activity(bank: Bank, path: str, view: FeatureView = ACTIVITY_VIEW) -> StoredTable:
+    """Compute and store the history of the account activity view, or of a narrowed version of it."""
+    return store_history(view, activity_history(bank), path)
+
+
 def expire_history(view: FeatureView, table: StoredTable, cutoff: date) -> DataFrame:
-    """Remove the rows that no request at or after ``cutoff`` can be served, and report per entity.
+    """Remove the rows that no request at or after ``cutoff`` can be served, and report on each entity.
 
-    What stays is everything stamped after the cut-off, and each entity's last row before that if it is
-    still live then. The table must be stored by the day or month of its event time: partitions out of
-    reach are dropped without being read, and those after the cut-off aren't touched.
+    What stays is everything stamped after the cut-off, and each entity's last row up to it if that is still
+    live then. Partitions out of reach are dropped whole, and those after the cut-off aren't touched, so only
+    one time-to-live's worth of rows is rewritten.
     """
+    if table.partitioning.kind not in ("date", "month") or table.partitioning.column != view.event_time:
+        raise ValueError(f"{table.path} must be stored by the date or month of {view.event_time}")
     before = table.read()
-    stamp = as_instant(view.event_time, dict(before.dtypes)[view.event_time])
-    horizon = utc_instant(cutoff) - view.ttl
-    old = [label for label in table.partitions() if label <= cutoff.isoformat()]
+    stamp, end, horizon = view.stamp(before), in_utc(cutoff), in_utc(cutoff) - view.ttl
+
+    # Labels are ISO dates or their beginnings, so they compare as text.
+    old = [label for label in table.partitions() if label <= end.isoformat()]
     in_reach = table.read(label for label in old if label >= horizon.isoformat()[: len(label)])
-    last_live = latest_per_key(
-        stamped_between(view, in_reach, horizon, cutoff), [view.key], [view.event_time, *view.features]
-    )
-    table.replace(old, stack(last_live, in_reach.where(f"{stamp} > {instant_literal(cutoff)}")))
-
-    both = stack(before.selectExpr(view.key, "true AS had"), table.read().selectExpr(view.key, f"{stamp} AS kept"))
-    return aggregate(
-        both,
-        [view.key],
-        "count(kept) AS kept_rows",
-        "count(had) - count(kept) AS removed_rows",
-        "min(kept) AS oldest_kept",
+    live_at_cutoff = view.stamped_between(in_reach, F.lit(horizon), F.lit(end))
+    last_live = latest_per_key(live_at_cutoff, [view.key], [view.event_time, *view.features])
+    table.replace(old, union_all(last_live, in_reach.where(stamp > end)))
+
+    both = union_all(before.select(view.key, stamp.alias("had")), table.read().select(view.key, stamp.alias("kept")))
+    return both.groupBy(view.key).agg(
+        F.count("kept").alias("kept_rows"),
+        (F.count("had") - F.count("kept")).alias("removed_rows"),
+        F.min("kept").alias("oldest_kept"),
     )
 
 
 def add_features(view: FeatureView, table: StoredTable, values: DataFrame, **features: str) -> FeatureView:
-    """Add features, given as name and type, to a view whose history is stored; return the extended view.
+    """Add features, given as name and type, to a view whose history is stored, and return the extended view.
 
-    ``values`` holds them per key and event time. Only the partitions it covers are rewritten; all other
-    rows keep their files and read the new features as null.
+    ``values`` holds them per key and event time. Only the partitions it covers are rewritten; all other rows
+    keep their files and read the new features as null.
     """
     extended = view.extended(**features)
     key = [view.key, view.event_time]
+    values = materialize(values.select(*key, *features))
     covered = table.partitions_of(values)
-    rows = table.read(covered).drop(*features).join(values.select(*key, *features), key, "left")
+    rows = table.read(covered).drop(*features).join(values, key, "left")
     extended.check(rows)
     table.replace(covered, rows)
     return extended

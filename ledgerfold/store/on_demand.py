@@ -3,55 +3,69 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgerfold.functions.codes import is_credit, is_debit
+from ledgerfold.functions.dates import microseconds
+from ledgerfold.functions.totals import round_to_cents, total
 from ledgerfold.metrics.activity import WINDOW_DAYS
-from ledgerfold.operators.relational import aggregate, stack
-from ledgerfold.operators.running import running
-from ledgerfold.sources.layouts import IS_CREDIT, IS_DEBIT
+from ledgerfold.operators.relational import not_null, union_all
+from ledgerfold.operators.running import running_max, running_sum, with_running
 from ledgerfold.store.retrieval import REQUEST_TIME, require_columns
 
+DEFAULT_WINDOW = timedelta(WINDOW_DAYS)
+
 
 def features_at_request_time(
-    requests: DataFrame, transactions: DataFrame, window: timedelta = timedelta(WINDOW_DAYS)
+    requests: DataFrame, transactions: DataFrame, window: timedelta = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Per ``request_id``: count, credits and debits posted within the window, and the last known balance.
+    """Per ``request_id``: the count, credits and debits posted within the window, and the last known balance.
 
-    A window's total is the account's running total at its end minus the one just before its start. Each
-    request therefore puts two marks on the account's timeline and is never joined to single transactions.
-    Requests without an account or a time get nulls.
+    A window's total is the account's running total at its end minus the one just before its start. Each request
+    therefore puts two marks on the account's timeline, with the signs 1 and -1, and is never joined to single
+    transactions. Requests without an account or a time get nulls.
     """
     require_columns(requests, ["request_id", "account_id", REQUEST_TIME])
-    postings = transactions.where("account_id IS NOT NULL").selectExpr(
-        "account_id",
-        "unix_micros(posted_at) AS moment",
-        "0 AS sign",
-        "trans_id AS id",
-        f"if({IS_CREDIT}, cents, NULL) AS credit",
-        f"if({IS_DEBIT}, cents, NULL) AS debit",
-        "balance",
-    )
-    keyed = f"account_id IS NOT NULL AND {REQUEST_TIME} IS NOT NULL"
-    end = f"unix_micros({REQUEST_TIME})"
-    ends = f"stack(2, {end}, 1, {end} - {window // timedelta(microseconds=1) + 1}L, -1) AS (moment, sign)"
-    marks = requests.where(keyed).selectExpr("account_id", ends, "request_id AS id")
-    timeline = running(
-        stack(postings.distinct(), marks),
+    postings, marks = _postings(transactions), _marks(requests, window)
+    sign = F.col("sign")
+    timeline = with_running(
+        union_all(postings.distinct(), marks),
         ["account_id"],
-        ["moment", "abs(sign)", "id"],
+        # Postings have no request id, which sorts them before the marks of the same instant.
+        ["moment", "request_id", "trans_id"],
         {
-            "entries": ("sum", "int(sign = 0)"),
-            "credits": ("sum", "credit"),
-            "debits": ("sum", "debit"),
-            "newest": ("max", "if(balance IS NULL, NULL, struct(id, balance))"),
+            "entries": running_sum(F.when(F.isnotnull("trans_id"), 1)),
+            "credits": running_sum("credit_cents"),
+            "debits": running_sum("debit_cents"),
+            "newest": running_max(F.when(F.isnotnull("balance"), F.struct("trans_id", "balance"))),
         },
-        shaped_like=stack(postings, marks),
+        sample_from=union_all(postings, marks),
     )
-    answers = aggregate(
-        timeline.where("sign != 0"),
-        ["id AS request_id"],
-        "sum(sign * entries) AS txn_count",
-        "sum(sign * zeroifnull(credits)) / 100 AS credit_amount",
-        "sum(sign * zeroifnull(debits)) / 100 AS debit_amount",
-        "max(if(sign = 1, newest.balance, NULL)) AS last_balance",
+    answers = not_null(timeline, "request_id").groupBy("request_id").agg(
+        total(sign * F.col("entries")).alias("txn_count"),
+        round_to_cents(total(sign * F.col("credits")) / 100).alias("credit_amount"),
+        round_to_cents(total(sign * F.col("debits")) / 100).alias("debit_amount"),
+        F.max(F.when(sign == 1, F.col("newest.balance"))).alias("last_balance"),
     )
-    return stack(answers, requests.where(f"NOT ({keyed})").select("request_id"))
+    unanswerable = requests.where(F.isnull("account_id") | F.isnull(REQUEST_TIME))
+    return union_all(answers, unanswerable.select("request_id"))
+
+
+def _postings(transactions: DataFrame) -> DataFrame:
+    # Running totals grow far beyond a window's. In cents they are whole numbers, which doubles add exactly.
+    cents = F.col("amount") * 100
+    return not_null(transactions, "account_id", "posted_at").select(
+        "account_id",
+        F.unix_micros("posted_at").alias("moment"),
+        "trans_id",
+        F.when(is_credit(), cents).alias("credit_cents"),
+        F.when(is_debit(), cents).alias("debit_cents"),
+        "balance",
+    )
+
+
+def _marks(requests: DataFrame, window: timedelta) -> DataFrame:
+    end = F.unix_micros(REQUEST_TIME)
+    before_start = end - microseconds(window) - 1
+    both = F.stack(F.lit(2), end, F.lit(1), before_start, F.lit(-1)).alias("moment", "sign")
+    return not_null(requests, "account_id", REQUEST_TIME).select("account_id", "request_id", both)

@@ -6,24 +6,18 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerfold.sources.catalog import qualified
 from ledgerfold.sources.files import Journal
 from ledgerfold.store.views import Entity, FeatureService, FeatureView
 
 
-def catalog_sources(spark: SparkSession, database: str, service: FeatureService) -> dict[str, DataFrame]:
-    """The source of each of the service's views, as a table of the database."""
-    return {view.source: spark.table(qualified(database, view.source)) for view in service.views}
-
-
 class Registry:
-    """Applied views and services, kept as JSON in a shared folder with all earlier versions."""
+    """Applied views and services, kept as JSON in a shared folder with all their earlier versions."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._journal = Journal(spark, path)
 
     def apply(self, service: FeatureService, sources: Mapping[str, DataFrame]) -> list[str]:
-        """Check the service's views against their sources and record them; return the names that changed.
+        """Check the service's views against their sources, record them, and return the names that changed.
 
         Nothing is recorded if any view is rejected, or if all declarations are as before.
         """
@@ -31,7 +25,7 @@ class Registry:
             view.check(sources[view.source])
         applied = self._journal.latest()
         declared = {
-            "views": {view.name: _describe(view) for view in service.views},
+            "views": {view.name: _to_json(view) for view in service.views},
             "services": {service.name: [view.name for view in service.views]},
         }
         changed = [
@@ -41,13 +35,15 @@ class Registry:
             if applied.get(kind, {}).get(name) != entry
         ]
         if changed:
-            self._journal.append({kind: applied.get(kind, {}) | new for kind, new in declared.items()}, applied)
+            self._journal.append({kind: applied.get(kind, {}) | new for kind, new in declared.items()}, after=applied)
         return changed
 
     def views(self) -> dict[str, FeatureView]:
-        return {name: _restore(entry) for name, entry in self._journal.latest().get("views", {}).items()}
+        """The applied views by name."""
+        return {name: _from_json(entry) for name, entry in self._journal.latest().get("views", {}).items()}
 
     def service(self, name: str) -> FeatureService:
+        """An applied service, with its views as they were last applied."""
         services = self._journal.latest().get("services", {})
         if name not in services:
             raise ValueError(f"No service {name} has been applied")
@@ -55,12 +51,13 @@ class Registry:
         return FeatureService(name, tuple(views[view] for view in services[name]))
 
 
-def _describe(view: FeatureView) -> dict:
+def _to_json(view: FeatureView) -> dict:
+    # Features are kept as a list, because a change of their order is a change of the view.
     features = [[name, kind] for name, kind in view.features.items()]
     return asdict(view) | {"features": features, "ttl": view.ttl.total_seconds()}
 
 
-def _restore(entry: dict) -> FeatureView:
+def _from_json(entry: dict) -> FeatureView:
     parts = {
         "entity": Entity(**entry["entity"]),
         "features": dict(entry["features"]),

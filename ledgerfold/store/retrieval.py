@@ -1,107 +1,68 @@
 """Point-in-time retrieval: the features that a request could have been served at its own time."""
 
-from collections.abc import Mapping
-from datetime import UTC, date, datetime, timedelta
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerfold.functions.dates import as_instant, day_literal, instant_literal, utc_instant
+from ledgerfold.functions.dates import as_instant, microseconds
 from ledgerfold.operators.as_of import as_of_join
-from ledgerfold.store.views import STAMP, FeatureService, FeatureView
+from ledgerfold.store.views import STAMP, TIME_TYPES, FeatureService, FeatureView
 
 REQUEST_TIME = "event_timestamp"
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_MICROSECOND = timedelta(microseconds=1)
-
-
-def stamped_between(
-    view: FeatureView, source: DataFrame, start: date | datetime | None, end: date | datetime | None
-) -> DataFrame:
-    """The source's rows stamped from ``start`` through ``end``, tested so that the scan can skip the rest."""
-    view.check(source)
-    kind = dict(source.dtypes)[view.event_time]
-    limits = []
-    if kind == "date":
-        if start:
-            limits.append(f"{view.event_time} > {day_literal((utc_instant(start) - _MICROSECOND).date())}")
-        if end:
-            limits.append(f"{view.event_time} <= {day_literal(utc_instant(end).date())}")
-    else:
-        stamp = as_instant(view.event_time, kind)
-        limits = [f"{stamp} {test} {instant_literal(at)}" for test, at in ((">=", start), ("<=", end)) if at]
-    return source.where(" AND ".join(limits) or "true")
+_ASKED_AT = "_asked_at"
 
 
 def view_features(
     requests: DataFrame, view: FeatureView, source: DataFrame, request_time: str = REQUEST_TIME
 ) -> DataFrame:
-    """Each request with ``feature_timestamp`` and the features of one view; null where no row is live."""
-    timed = _timed(requests, [view], request_time)
-    return _attach(timed, timed, view, source, _time_span(timed)).drop("_asked_at")
+    """Each request with ``feature_timestamp`` and the features of one view, all null where no row is live."""
+    timed = _timed(requests, [view.key], request_time)
+    history = _within_reach(view, source, *_time_span(timed))
+    return as_of_join(timed, history, view.key, _ASKED_AT, STAMP, view.ttl).drop(_ASKED_AT)
 
 
 def service_features(
-    requests: DataFrame,
-    service: FeatureService,
-    sources: Mapping[str, DataFrame],
-    request_time: str = REQUEST_TIME,
+    requests: DataFrame, service: FeatureService, sources: Mapping[str, DataFrame], request_time: str = REQUEST_TIME
 ) -> DataFrame:
-    """Each request with the features of all the service's views, looked up independently of each other."""
-    timed = _timed(requests, service.views, request_time)
-    span = _time_span(timed)
+    """Each request with the features of all the service's views, which are looked up independently.
+
+    ``sources`` holds each view's source table by name. A feature whose name is taken gets its view's as a prefix.
+    """
+    timed = _timed(requests, [view.key for view in service.views], request_time)
+    first, last = _time_span(timed)
     answered = timed
     for view in service.views:
-        names = service.output_names(view, requests.columns)
-        answered = _attach(answered, timed, view, sources[view.source], span, names | {STAMP: "_stamp"})
+        names = service.renamed_on_clash(view, requests.columns) | {STAMP: "_stamp"}
+        history = _within_reach(view, sources[view.source], first, last).withColumnsRenamed(names)
+        answered = as_of_join(answered, history, view.key, _ASKED_AT, "_stamp", view.ttl, sample_from=timed)
         answered = answered.drop("_stamp")
-    return answered.drop("_asked_at")
+    return answered.drop(_ASKED_AT)
 
 
-def require_columns(rows: DataFrame, columns: list[str]) -> None:
-    missing = [column for column in dict.fromkeys(columns) if column not in rows.columns]
+def require_columns(requests: DataFrame, columns: Iterable[str]) -> None:
+    """Raise, naming all of them, if the requests lack any of the columns."""
+    missing = [column for column in dict.fromkeys(columns) if column not in requests.columns]
     if missing:
         raise ValueError(f"The requests lack the column {', '.join(missing)}")
 
 
-def _timed(requests: DataFrame, views, request_time: str) -> DataFrame:
-    require_columns(requests, [*(view.key for view in views), request_time])
+def _timed(requests: DataFrame, keys: list[str], request_time: str) -> DataFrame:
+    require_columns(requests, [*keys, request_time])
     kind = dict(requests.dtypes)[request_time]
-    if kind not in ("date", "timestamp", "timestamp_ntz"):
+    if kind not in TIME_TYPES:
         raise ValueError(f"The request time {request_time} must be a timestamp or a date, not {kind}")
-    return requests.selectExpr("*", f"{as_instant(request_time, kind)} AS _asked_at")
+    return requests.withColumn(_ASKED_AT, as_instant(requests, request_time))
 
 
 def _time_span(timed: DataFrame) -> tuple[int, int]:
-    """The first and last request time in microseconds; history outside their reach needn't be read."""
-    return tuple(timed.selectExpr(*(f"zeroifnull(unix_micros({f}(_asked_at)))" for f in ("min", "max"))).first())
+    """The first and the last request time in microseconds."""
+    asked_at = F.unix_micros(_ASKED_AT)
+    return tuple(timed.agg(F.zeroifnull(F.min(asked_at)), F.zeroifnull(F.max(asked_at))).first())
 
 
-def _instant(micros: int) -> datetime | None:
-    """The instant, or None for no limit if it lies outside the years that Python can express."""
-    try:
-        return _EPOCH + (micros - 1) * _MICROSECOND + _MICROSECOND
-    except OverflowError:
-        return None
-
-
-def _attach(
-    answered: DataFrame,
-    timed: DataFrame,
-    view: FeatureView,
-    source: DataFrame,
-    span: tuple[int, int],
-    names: Mapping[str, str] | None = None,
-) -> DataFrame:
-    names = names or {STAMP: STAMP}
-    in_reach = stamped_between(view, source, _instant(span[0] - view.ttl // _MICROSECOND), _instant(span[1]))
-    return as_of_join(
-        answered,
-        view.conform(in_reach).withColumnsRenamed(names),
-        view.key,
-        "_asked_at",
-        names[STAMP],
-        view.ttl,
-        stamped_at_midnight=dict(source.dtypes)[view.event_time] == "date",
-        probes=timed,
-    )
+def _within_reach(view: FeatureView, source: DataFrame, first: int, last: int) -> DataFrame:
+    """The view's rows that some request can be served. The rest of a long history isn't read."""
+    start, end = (F.timestamp_micros(F.lit(moment)) for moment in (first - microseconds(view.ttl), last))
+    return view.conform(view.stamped_between(source, start, end))

@@ -1,4 +1,4 @@
-"""Serving tables: each entity's latest features, ready for batch scoring or a key-value bulk load."""
+"""Serving tables: each entity's latest features, ready for batch scoring or a bulk load into a key-value store."""
 
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
@@ -6,111 +6,118 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.dates import day_literal, utc_instant
-from ledgerfold.operators.relational import latest_per_key, lookup, stack
-from ledgerfold.session import concurrently
+from ledgerfold.functions.dates import in_utc
+from ledgerfold.operators.relational import latest_per_key, not_null, union_all
+from ledgerfold.session import run_concurrently
 from ledgerfold.sources.stored import StoredTable, by_hash
-from ledgerfold.store.retrieval import require_columns, stamped_between
+from ledgerfold.store.retrieval import require_columns
 from ledgerfold.store.views import STAMP, FeatureService, FeatureView
 
+# A date stands for its midnight, and a datetime without a zone for UTC.
 Moment = date | datetime
 
 
 def latest_rows(view: FeatureView, source: DataFrame, start: Moment | None, end: Moment) -> DataFrame:
     """Each entity's newest row stamped from ``start`` through ``end``, in the view's types."""
-    if start and utc_instant(start) > utc_instant(end):
+    if start and in_utc(start) > in_utc(end):
         raise ValueError(f"The range starts at {start}, after its end {end}")
-    rows = view.conform(stamped_between(view, source, start, end)).where(f"{view.key} IS NOT NULL")
-    return latest_per_key(rows, [view.key], [STAMP, *view.features])
+    in_range = view.stamped_between(source, F.lit(in_utc(start)) if start else None, F.lit(in_utc(end)))
+    return latest_per_key(not_null(view.conform(in_range), view.key), [view.key], [STAMP, *view.features])
 
 
 def key_values(view: FeatureView, rows: DataFrame) -> DataFrame:
-    """A view's rows as one row per entity and feature, with the value in the column of its type."""
-    slots = {"bigint": "{}, float(NULL)", "int": "bigint({}), float(NULL)", "float": "bigint(NULL), {}"}
-    unfit = [name for name, kind in view.features.items() if kind not in slots]
-    if unfit:
-        raise ValueError(f"The key-value table holds integers and floats only, not {', '.join(unfit)}")
-    entries = ", ".join(f"'{name}', {slots[kind].format(name)}" for name, kind in view.features.items())
-    unpivoted = rows.selectExpr(
-        view.key, STAMP, f"stack({len(view.features)}, {entries}) AS (feature, int_value, float_value)"
-    )
-    return unpivoted.selectExpr(
-        f"'{view.name}' AS view_name", f"{view.key} AS entity_id", "feature", STAMP, "int_value", "float_value"
+    """A view's rows as one row per entity and feature, with the value in the column for its type."""
+    no_int, no_float = F.lit(None).cast("bigint"), F.lit(None).cast("float")
+    cells = []
+    for name, kind in view.features.items():
+        if kind not in ("int", "bigint", "float"):
+            raise ValueError(f"The key-value table holds integers and floats only, and {name} is a {kind}")
+        values = (no_int, F.col(name)) if kind == "float" else (F.col(name).cast("bigint"), no_float)
+        cells += [F.lit(name), STAMP, *values]
+    return rows.select(
+        F.lit(view.name).alias("view_name"),
+        F.col(view.key).alias("entity_id"),
+        F.stack(F.lit(len(view.features)), *cells).alias("feature", STAMP, "int_value", "float_value"),
     )
 
 
 class ServingTables:
-    """The serving tables of a service, in a folder. A stopped run leaves each of them as it was."""
+    """The serving tables of a service, in a folder. A stopped run leaves each of them as it was.
+
+    The methods that publish take ``sources``, each view's source table by name.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, service: FeatureService):
         self.spark = spark
         self.folder = folder
         self.service = service
+        self.views = [view for view in service.views if view.online]
 
     def table(self, view_name: str) -> StoredTable:
-        """A view's table: one row per entity, with ``run_end``, the end date of the run that took it."""
+        """A view's table: one row per entity, with ``run_end``, the end date of the run that took the row."""
         view = self.service.view(view_name)
         if not view.online:
             raise ValueError(f"View {view_name} isn't served")
         return StoredTable(self.spark, f"{self.folder}/{view_name}", by_hash(self.spark, view.key))
 
-    def publish_key_values(self, sources: Mapping[str, DataFrame], start: Moment, end: Moment) -> DataFrame:
-        """Replace the key-value table by the latest features stamped in the range, and return its rows."""
-        rows = [key_values(view, latest_rows(view, sources[view.source], start, end)) for view in self._served()]
-        table = StoredTable(self.spark, f"{self.folder}/key_values")
-        table.overwrite(stack(*rows))
-        return table.read()
-
     def publish(self, sources: Mapping[str, DataFrame], start: Moment | None, end: Moment) -> None:
         """Replace each view's table by the latest rows stamped in the range."""
 
         def publish_view(view: FeatureView) -> None:
-            rows = self._taken(view, sources[view.source], start, end)
-            self.table(view.name).overwrite(rows, taken_through=utc_instant(end).isoformat())
+            rows = _taken_rows(view, sources[view.source], start, end)
+            self.table(view.name).overwrite(rows, taken_through=in_utc(end).isoformat())
 
-        concurrently(self.spark, publish_view, self._served())
+        run_concurrently(self.spark, publish_view, self.views)
+
+    def publish_key_values(self, sources: Mapping[str, DataFrame], start: Moment | None, end: Moment) -> DataFrame:
+        """Replace the one key-value table of all views by the latest features in the range, and return its rows."""
+        rows = [key_values(view, latest_rows(view, sources[view.source], start, end)) for view in self.views]
+        table = StoredTable(self.spark, f"{self.folder}/key_values")
+        table.overwrite(union_all(*rows))
+        return table.read()
 
     def catch_up(self, sources: Mapping[str, DataFrame], end: Moment) -> None:
-        """Upsert the rows stamped since each table's last run, up to and including ``end``.
+        """Upsert into each view's table the rows stamped since its last run, up to and including ``end``.
 
         The end is saved with the rows. A run that ends no later than the saved one has nothing to take, so
         replaying it can't put an older row in place of a newer one.
         """
 
         def catch_up_view(view: FeatureView) -> None:
-            table = self.table(view.name)
-            saved = table.progress().get("taken_through")
-            start = datetime.fromisoformat(saved) + timedelta(microseconds=1) if saved else None
-            if start is None or start <= utc_instant(end):
-                table.merge(
-                    self._taken(view, sources[view.source], start, end),
-                    lambda both: latest_per_key(both, [view.key], [STAMP]),
-                    taken_through=utc_instant(end).isoformat(),
-                )
-
-        concurrently(self.spark, catch_up_view, self._served())
+            saved = self.taken_through(view.name)
+            if saved and saved >= in_utc(end):
+                return
+            start = saved + timedelta(microseconds=1) if saved else None
+            self.table(view.name).merge(
+                _taken_rows(view, sources[view.source], start, end),
+                lambda rows: latest_per_key(rows, [view.key], [STAMP]),
+                taken_through=in_utc(end).isoformat(),
+            )
+
+        run_concurrently(self.spark, catch_up_view, self.views)
+
+    def taken_through(self, view_name: str) -> datetime | None:
+        """The end of the last run that a view's table has finished."""
+        saved = self.table(view_name).progress().get("taken_through")
+        return datetime.fromisoformat(saved) if saved else None
 
     def lookup(self, entities: DataFrame, features: Iterable[tuple[str, str]]) -> DataFrame:
         """Add the wanted features, given as view and feature names, to a batch of entities of any size.
 
-        Each view also adds ``<entity>_found``, which tells an unserved entity from a null feature.
+        Each view also adds ``<entity>_found``, which tells an entity that isn't served from a null feature.
         """
         wanted = self.service.only(features)
         require_columns(entities, [view.key for view in wanted.views])
-        found = entities
+        found, flags, values = entities, [], []
         for view in wanted.views:
             flag = f"{view.entity.name}_found"
-            flag = f"{view.name}__{flag}" if flag in found.columns else flag
-            names = wanted.output_names(view, entities.columns)
-            columns = [f"{feature} AS {name}" for feature, name in names.items()]
-            served = self.table(view.name).read().selectExpr(view.key, f"true AS {flag}", *columns)
-            found = lookup(found, served, [view.key]).withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
-        return found.select(*entities.columns, *(name for name in found.columns if name not in entities.columns))
-
-    def _served(self) -> list[FeatureView]:
-        return [view for view in self.service.views if view.online]
-
-    @staticmethod
-    def _taken(view: FeatureView, source: DataFrame, start: Moment | None, end: Moment) -> DataFrame:
-        run_end = day_literal(utc_instant(end).date())
-        return latest_rows(view, source, start, end).selectExpr("*", f"{run_end} AS run_end")
+            flags.append(f"{view.name}__{flag}" if flag in found.columns else flag)
+            served = self.table(view.name).read().select(view.key, *view.features)
+            served = served.withColumnsRenamed(wanted.renamed_on_clash(view, entities.columns))
+            values += served.columns[1:]
+            found = found.join(served.withColumn(flags[-1], F.lit(True)), view.key, "left")
+        return found.select(*entities.columns, *(F.isnotnull(flag).alias(flag) for flag in flags), *values)
+
+
+def _taken_rows(view: FeatureView, source: DataFrame, start: Moment | None, end: Moment) -> DataFrame:
+    return latest_rows(view, source, start, end).withColumn("run_end", F.lit(in_utc(end).date()))

@@ -1,15 +1,17 @@
-"""Feature views: typed, time-stamped contracts over metric tables."""
+"""Feature views and services: what consumers may rely on, whatever else the metric tables hold."""
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ledgerfold.functions.dates import as_instant
+from ledgerfold.functions.dates import as_instant, utc_day
 
 STAMP = "feature_timestamp"
 
+TIME_TYPES = ("date", "timestamp", "timestamp_ntz")
 _WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
 _NUMBERS = (*_WHOLE_NUMBERS, "float", "double", "decimal")
 # The types a feature can be declared with, and the source types each may be made from.
@@ -21,7 +23,6 @@ _SOURCE_TYPES = {
     "boolean": ("boolean",),
     "string": ("string",),
 }
-_TIME_TYPES = ("date", "timestamp", "timestamp_ntz")
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ class Entity:
 
 @dataclass(frozen=True)
 class FeatureView:
-    """Features of an entity, as found in the table ``source``.
+    """Features of an entity, by name and type, as found in the table ``source``.
 
     A row describes its entity from ``event_time`` on, for at most ``ttl``. Views that are ``online`` are
     published to the serving tables.
@@ -59,29 +60,43 @@ class FeatureView:
 
     @property
     def key(self) -> str:
+        """The column that identifies the view's entity."""
         return self.entity.key
 
     def check(self, source: DataFrame) -> None:
-        """Raise, naming every column, if the source lacks one the view needs or has it in an unfit type."""
+        """Raise, naming every such column, if the source lacks one that the view needs or has it in an unfit type."""
         found = {name: kind.split("(")[0] for name, kind in source.dtypes}
-        needed = {self.key: _WHOLE_NUMBERS, self.event_time: _TIME_TYPES}
+        needed = {self.key: _WHOLE_NUMBERS, self.event_time: TIME_TYPES}
         needed |= {feature: _SOURCE_TYPES[kind] for feature, kind in self.features.items()}
-        faults = [
-            f"{name} is {found.get(name, 'missing')}" for name, fit in needed.items() if found.get(name) not in fit
-        ]
-        if faults:
-            raise ValueError(f"View {self.name} doesn't fit its source {self.source}: {', '.join(faults)}")
+        unfit = [name for name, fit in needed.items() if found.get(name) not in fit]
+        if unfit:
+            faults = ", ".join(f"{name} is {found.get(name, 'missing')}" for name in unfit)
+            raise ValueError(f"View {self.name} doesn't fit its source {self.source}: {faults}")
 
     def conform(self, source: DataFrame, *kept: str) -> DataFrame:
-        """The source's key, ``feature_timestamp``, the features in their declared types, and ``kept``."""
+        """The source's key, the ``kept`` columns, ``feature_timestamp``, and the features in their declared types."""
         self.check(source)
-        return source.selectExpr(
-            f"CAST({self.key} AS BIGINT) AS {self.key}",
-            f"{as_instant(self.event_time, dict(source.dtypes)[self.event_time])} AS {STAMP}",
-            *(f"CAST({feature} AS {kind}) AS {feature}" for feature, kind in self.features.items()),
+        return source.select(
+            F.col(self.key).cast("bigint"),
             *kept,
+            self.stamp(source).alias(STAMP),
+            *(F.col(feature).cast(kind) for feature, kind in self.features.items()),
         )
 
+    def stamp(self, source: DataFrame) -> Column:
+        """The event time of the source's rows as a timestamp; a date means its midnight in UTC."""
+        return as_instant(source, self.event_time)
+
+    def stamped_between(self, source: DataFrame, start: Column | None, end: Column) -> DataFrame:
+        """The source's rows stamped from the timestamp ``start``, if there is one, through ``end``."""
+        self.check(source)
+        rows = source.where(self.stamp(source) <= end if start is None else self.stamp(source).between(start, end))
+        if dict(source.dtypes)[self.event_time] != "date":
+            return rows
+        # Said once more in terms of the stored column, so that the scan can skip partitions and row groups.
+        day = F.col(self.event_time)
+        return rows.where(day <= utc_day(end) if start is None else day.between(utc_day(start), utc_day(end)))
+
     def only(self, *features: str) -> "FeatureView":
         """The view narrowed to some of its features."""
         unknown = [feature for feature in features if feature not in self.features]
@@ -109,6 +124,7 @@ class FeatureService:
             raise ValueError(f"Service {self.name} lists a view twice")
 
     def view(self, name: str) -> FeatureView:
+        """The view of that name."""
         for view in self.views:
             if view.name == name:
                 return view
@@ -121,8 +137,7 @@ class FeatureService:
             wanted.setdefault(view, []).append(feature)
         return replace(self, views=tuple(self.view(view).only(*names) for view, names in wanted.items()))
 
-    def output_names(self, view: FeatureView, taken: Iterable[str]) -> dict[str, str]:
-        """The column name for each of a view's features: its own, or ``<view>__<feature>`` on a clash."""
+    def renamed_on_clash(self, view: FeatureView, taken: Iterable[str]) -> dict[str, str]:
+        """``<view>__<feature>`` for each of the view's features whose name is taken or used by another view."""
         others = {feature for other in self.views if other.name != view.name for feature in other.features}
-        clashing = others.union(taken)
-        return {name: f"{view.name}__{name}" if name in clashing else name for name in view.features}
+        return {name: f"{view.name}__{name}" for name in others.union(taken).intersection(view.features)}

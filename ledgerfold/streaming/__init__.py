@@ -1,6 +1,7 @@
-"""Streams that keep tables current as transactions and requests arrive.
+"""Structured Streaming jobs that keep tables current as transactions and requests arrive.
 
-A transaction may be handed over weeks after its booking day and must still count, so no stream here drops
-rows behind a watermark. The stored table is the state: each micro-batch reads only the partitions it
-touches and commits its changes together with its batch number, which makes a replay harmless.
+A transaction may be handed over weeks after its booking day and must still count, so no stream here drops rows
+behind a watermark, and Spark's state store would grow without end. The stored table is the state instead: each
+micro-batch reads only the partitions it touches, and commits its changes together with its batch number, which
+makes a replay harmless.
 """

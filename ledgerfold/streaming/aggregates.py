@@ -1,50 +1,27 @@
 """Aggregates of the transaction feed. Each function starts a stream that maintains the table at ``path``."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerfold.functions.dates import utc_day
-from ledgerfold.functions.money import cents, money
-from ledgerfold.metrics.activity import ACCOUNT_DAY, FLOW_TOTALS, account_days
+from ledgerfold.functions.totals import round_to_cents, totals
+from ledgerfold.metrics.activity import account_days, combine_account_days, flows
 from ledgerfold.metrics.holders import account_holders, to_holders
-from ledgerfold.operators.relational import aggregate, latest_per_key
-from ledgerfold.sources.bank import ledger, typed
+from ledgerfold.operators.relational import latest_per_key, not_null
+from ledgerfold.sources.bank import ledger
 from ledgerfold.sources.stored import StoredTable, by_hash, by_month
-from ledgerfold.streaming.runner import maintain
-
-_FLOW_COLUMNS = ("account_id", "trans_date", "type", "k_symbol", "cents")
-
-
-def _added(*amounts: str) -> list[str]:
-    """Aggregates that add up a count and the given amounts, exactly."""
-    return ["sum(txn_count) AS txn_count", *(f"sum({cents(amount)}) / 100 AS {amount}" for amount in amounts)]
+from ledgerfold.streaming.runner import merge_batches
 
 
 def daily_account_totals(feed: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Per account and booking day: turnover and closing balance. A late row revises its day, however old."""
 
     def summarize(batch: DataFrame) -> DataFrame:
-        return account_days(batch).selectExpr(
-            *ACCOUNT_DAY,
-            "txn_count",
-            f"{money('amount_cents')} AS amount_sum",
-            f"{money('credit_cents')} AS credit_amount",
-            f"{money('debit_cents')} AS debit_amount",
-            "closing_balance",
-            "closing_trans_id",
-        )
-
-    def reduce(parts: DataFrame) -> DataFrame:
-        return aggregate(
-            parts,
-            ACCOUNT_DAY,
-            *_added("amount_sum", "credit_amount", "debit_amount"),
-            "max_by(closing_balance, closing_trans_id) AS closing_balance",
-            "max(closing_trans_id) AS closing_trans_id",
-        )
+        return account_days(batch, ["txn_count", "amount_sum", "credit_amount", "debit_amount"])
 
+    entries = ledger(feed).select("account_id", "trans_date", "trans_id", "type", "amount", "balance")
     table = StoredTable(feed.sparkSession, path, by_month("trans_date"))
-    return maintain(ledger(feed).select(*_FLOW_COLUMNS, "trans_id", "balance"), table, summarize, reduce, every)
+    return merge_batches(entries, table, summarize, combine_account_days, every)
 
 
 def sliding_activity(
@@ -56,57 +33,52 @@ def sliding_activity(
     """
     if window_days % slide_days:
         raise ValueError("The window must be a whole number of slides")
-    key = ["account_id", "window_start", "window_end"]
+    slide, length = f"{slide_days} days", f"{window_days} days"
 
-    def reduce(parts: DataFrame) -> DataFrame:
-        return aggregate(parts, key, *_added("amount_sum"), "max(max_amount) AS max_amount")
+    def combine(parts: DataFrame) -> DataFrame:
+        windows = parts.groupBy("account_id", "window_start", "window_end")
+        return windows.agg(*totals("txn_count", "amount_sum"), F.max("max_amount").alias("max_amount"))
 
     def summarize(batch: DataFrame) -> DataFrame:
-        slide = f"timestamp_seconds(unix_seconds(posted_at) - pmod(unix_seconds(posted_at), {slide_days * 86400}))"
-        totals = ("count(*) AS txn_count", f"{money('sum(cents)')} AS amount_sum", "max(amount) AS max_amount")
-        slides = aggregate(batch, ["account_id", f"{slide} AS slide"], *totals)
-        windows = slides.selectExpr("*", f"window(slide, '{window_days} days', '{slide_days} days') AS span")
-        return reduce(windows.selectExpr("*", "span.start AS window_start", "span.end AS window_end"))
+        slides = (
+            batch.withColumn("slide_start", F.window("posted_at", slide).start)
+            .groupBy("account_id", "slide_start")
+            .agg(*flows("txn_count", "amount_sum"), F.max("amount").alias("max_amount"))
+            .withColumn("span", F.window("slide_start", length, slide))
+        )
+        return combine(slides.withColumns({"window_start": F.col("span.start"), "window_end": F.col("span.end")}))
 
-    posted = typed(feed.select("account_id", "posted_at", "amount").where("account_id IS NOT NULL"), "trans")
-    table = StoredTable(feed.sparkSession, path, by_month(utc_day("window_start")))
-    return maintain(posted, table, summarize, reduce, every)
+    entries = not_null(feed, "account_id").select("account_id", "posted_at", "amount")
+    table = StoredTable(feed.sparkSession, path, by_month("window_start"))
+    return merge_batches(entries, table, summarize, combine, every)
 
 
 def latest_balances(feed: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Each account's newest balance by booking day and id. An older entry that arrives later loses."""
+    """Each account's newest balance by booking day and id. An older entry that arrives later changes nothing."""
 
     def newest(rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, ["account_id"], ["trans_date", "trans_id"])
 
-    entries = ledger(feed).where("balance IS NOT NULL")
+    entries = not_null(ledger(feed), "balance").select("account_id", "trans_id", "trans_date", "balance", "posted_at")
     table = StoredTable(feed.sparkSession, path, by_hash(feed.sparkSession, "account_id"))
-    columns = ("account_id", "trans_id", "trans_date", "balance", "posted_at")
-    return maintain(entries.select(*columns), table, newest, newest, every)
+    return merge_batches(entries, table, newest, newest, every)
 
 
-def client_cashflow(feed: DataFrame, rights: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+def client_cashflow(feed: DataFrame, dispositions: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Per client and booking month, the cash flow of all their accounts.
 
     A batch is totalled per account before it is repeated for the holders.
     """
-    amounts = ("credit_amount", "debit_amount", "salary_inflow", "net_cashflow")
-    holders = account_holders(rights)
+    measures = ("txn_count", "credit_amount", "debit_amount", "salary_inflow")
+    holders = account_holders(dispositions)
 
-    def reduce(parts: DataFrame) -> DataFrame:
-        return aggregate(parts, ["client_id", "month"], *_added(*amounts))
+    def combine(parts: DataFrame) -> DataFrame:
+        months = parts.groupBy("client_id", "month").agg(*totals(*measures))
+        return months.withColumn("net_cashflow", round_to_cents(F.col("credit_amount") - F.col("debit_amount")))
 
     def summarize(batch: DataFrame) -> DataFrame:
-        months = aggregate(batch, ["account_id", "trunc(trans_date, 'month') AS month"], *FLOW_TOTALS).selectExpr(
-            "account_id",
-            "month",
-            "txn_count",
-            f"{money('credit_cents')} AS credit_amount",
-            f"{money('debit_cents')} AS debit_amount",
-            f"{money('salary_cents')} AS salary_inflow",
-            f"{money('zeroifnull(credit_cents) - zeroifnull(debit_cents)')} AS net_cashflow",
-        )
-        return reduce(to_holders(months, holders))
+        return combine(to_holders(batch.groupBy("account_id", "month").agg(*flows(*measures)), holders))
 
-    table = StoredTable(feed.sparkSession, path, by_month("month"))
-    return maintain(ledger(feed).select(*_FLOW_COLUMNS), table, summarize, reduce, every)
+    month = F.trunc("trans_date", "month").alias("month")
+    entries = ledger(feed).select("account_id", month, "type", "k_symbol", "amount")
+    return merge_batches(entries, StoredTable(feed.sparkSession, path, by_month("month")), summarize, combine, every)

@@ -1,44 +1,52 @@
 """Streams that land transactions in typed tables exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerfold.functions.money import cents, money
+from ledgerfold.functions.totals import total
 from ledgerfold.ingest.transactions import TransactionTables
-from ledgerfold.operators.relational import aggregate
 from ledgerfold.sources.delimited import Delivery
-from ledgerfold.sources.stored import StoredTable
-from ledgerfold.streaming.runner import append_batches, batch_limit, for_each_batch
+from ledgerfold.sources.layouts import LAYOUTS
+from ledgerfold.streaming.runner import batch_limit, stream_writer
+
+INGESTED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ({"file_name": "string"} | LAYOUTS["trans"]).items())
 
 
 def ingest_arriving_files(
     spark: SparkSession, folder: str, path: str, every: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Watch a folder and append the typed rows of each transaction file, with its name, to a table."""
+    """Watch a folder and append the typed rows of each transaction file, with its name, to a Parquet table.
+
+    Spark's file sink logs the files of every finished batch, so a restart loses and doubles nothing.
+    """
     rows = Delivery(spark, folder).watch("trans", **batch_limit(files_per_batch))
-    return append_batches(rows, StoredTable(spark, path), lambda batch: batch, every)
+    return stream_writer(rows, path, every).format("parquet").start(f"{path}/rows")
+
+
+def read_ingested(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the batches that ``ingest_arriving_files`` has finished."""
+    return spark.read.schema(INGESTED_SCHEMA).parquet(f"{path}/rows")
 
 
 def file_summary(ingested: DataFrame) -> DataFrame:
-    """Per ingested file: its rows, how many lack an id or a date, the dates it spans and its turnover."""
-    return aggregate(
-        ingested,
-        ["file_name"],
-        "count(*) AS row_count",
-        "count_if(trans_id IS NULL) AS null_id_count",
-        "count_if(date IS NULL) AS null_date_count",
-        "min(date) AS first_date",
-        "max(date) AS last_date",
-        money(f"sum({cents('amount')})") + " AS amount_sum",
+    """Per ingested file: its rows, how many lack an id or a date, the dates it spans, and its turnover."""
+    return ingested.groupBy("file_name").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("trans_id")).alias("null_id_count"),
+        F.count_if(F.isnull("date")).alias("null_date_count"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        total("amount").alias("amount_sum"),
     )
 
 
 def deduplicate_feed(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Turn an at-least-once feed into the ``TransactionTables`` of a folder, each transaction once.
+    """Turn an at-least-once feed into the ``TransactionTables`` of a folder, with each transaction once.
 
-    The tables themselves say what has been seen, so a copy is recognised however late it comes, and a
-    replayed batch adds nothing.
+    The tables themselves say what has been seen, so a copy is recognised however late it comes, and a replayed
+    batch adds nothing.
     """
     tables = TransactionTables(feed.sparkSession, folder)
-    tables.create(feed.schema)
-    return for_each_batch(feed, folder, lambda batch, _: tables.add(batch), every)
+    tables.create(feed)
+    return stream_writer(feed, folder, every).foreachBatch(lambda batch, _: tables.add(batch)).start()

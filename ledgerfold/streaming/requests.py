@@ -1,11 +1,11 @@
 """Answering a stream of feature requests from a stored history."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerfold.operators.relational import aggregate, lookup
-from ledgerfold.session import materialize
-from ledgerfold.sources.stored import StoredTable
+from ledgerfold.scratch import materialize
+from ledgerfold.sources.stored import StoredTable, by_month
 from ledgerfold.store.retrieval import REQUEST_TIME, view_features
 from ledgerfold.store.views import STAMP, FeatureView
 from ledgerfold.streaming.runner import append_batches
@@ -16,18 +16,20 @@ def answer_requests(
 ) -> StreamingQuery:
     """Log each request with the features that were live at its own time, however late it arrives.
 
-    ``status`` is 'hit', or says why there are none: 'no_key', 'no_history' or 'expired'. A batch reads only
-    the history within reach of its requests; each entity's first stamp, found once at the start, is enough
-    to tell the last two apart.
+    ``status`` is 'hit', or says why there are none: 'no_key', 'no_history' or 'expired'. A batch reads only the
+    history within reach of its requests. Each entity's first stamp, found once at the start, is enough to tell
+    the last two apart.
     """
-    first_stamps = materialize(aggregate(view.conform(history), [view.key], f"min({STAMP}) AS first_stamp"))
-    status = f"""CASE WHEN {view.key} IS NULL OR {REQUEST_TIME} IS NULL THEN 'no_key'
-                      WHEN {STAMP} IS NOT NULL THEN 'hit'
-                      WHEN first_stamp <= {REQUEST_TIME} THEN 'expired'
-                      ELSE 'no_history' END"""
+    first_stamps = materialize(view.conform(history).groupBy(view.key).agg(F.min(STAMP).alias("first_stamp")))
+    status = (
+        F.when(F.isnull(view.key) | F.isnull(REQUEST_TIME), "no_key")
+        .when(F.isnotnull(STAMP), "hit")
+        .when(F.col("first_stamp") <= F.col(REQUEST_TIME), "expired")
+        .otherwise("no_history")
+    )
 
     def answer(batch: DataFrame) -> DataFrame:
-        served = lookup(view_features(batch, view, history), first_stamps, [view.key])
-        return served.selectExpr(*batch.columns, f"{status} AS status", STAMP, *view.features)
+        served = view_features(batch, view, history).join(first_stamps, view.key, "left")
+        return served.select(*batch.columns, status.alias("status"), STAMP, *view.features)
 
-    return append_batches(requests, StoredTable(requests.sparkSession, path), answer, every)
+    return append_batches(requests, StoredTable(requests.sparkSession, path, by_month(REQUEST_TIME)), answer, every)

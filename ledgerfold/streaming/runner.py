@@ -1,18 +1,24 @@
-"""Starting streams from Parquet feeds and running them to the end of what has arrived."""
+"""Reading feeds, and writing micro-batches to stored tables exactly once.
+
+Every stream takes ``every``, an interval such as '1 minute'. Without one it works off what has arrived and stops.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from ledgerfold.operators.relational import no_rows
+from ledgerfold.sources.stored import StoredTable
 
-from ledgerfold.sources.stored import StoredTable, no_rows
+Transform = Callable[[DataFrame], DataFrame]
 
 # Bounds a micro-batch, so that a long backlog is worked off in steps that survive a stop.
 MAX_BATCH_BYTES = 1024**4
 
 
 def batch_limit(files_per_batch: int | None) -> dict[str, int]:
-    """The file source option that bounds a micro-batch, by files if given and otherwise by bytes."""
+    """The file source option that bounds a micro-batch: by files if a number is given, otherwise by bytes."""
     return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
 
 
@@ -20,52 +26,49 @@ def read_feed(spark: SparkSession, path: str, schema: str, files_per_batch: int
     """A stream of the Parquet files that arrive in a folder, or of a single file."""
     reader = spark.readStream.schema(schema).options(**batch_limit(files_per_batch))
     # A plain path would have to be a folder; as a glob pattern it may match a file as well.
-    parent, _, name = str(path).rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent or '.'}/{{{name}}}")
+    parent, slash, name = str(path).rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
-def for_each_batch(
-    stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], every: str | None
+def stream_writer(stream: DataFrame, folder: str, every: str | None) -> DataStreamWriter:
+    """A writer that keeps its checkpoint in ``folder``, so that starting it again resumes the stream."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return stream.writeStream.trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoint")
+
+
+def for_each_new_batch(
+    stream: DataFrame, table: StoredTable, store: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
-    """Start a stream with its checkpoint in ``folder``.
+    """Start a stream that hands ``store`` the batches the table lacks; it must record their ``batch_id``.
 
-    It runs at the interval ``every``, such as '1 minute', or without one until the backlog is done.
+    After a stop, Spark repeats the last batch even if the table already has it.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
-    return writer.start(checkpointLocation=f"{folder}/checkpoint")
 
+    def store_if_new(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > table.progress().get("batch_id", -1):
+            store(batch, batch_id)
 
-def is_new_batch(table: StoredTable, batch_id: int) -> bool:
-    """False for a batch that the table already holds, which Spark hands over again after a stop."""
-    return batch_id > table.progress().get("batch_id", -1)
+    return stream_writer(stream, table.path, every).foreachBatch(store_if_new).start()
 
 
-def maintain(
-    stream: DataFrame,
-    table: StoredTable,
-    summarize: Callable[[DataFrame], DataFrame],
-    reduce: Callable[[DataFrame], DataFrame],
-    every: str | None,
+def merge_batches(
+    stream: DataFrame, table: StoredTable, summarize: Transform, combine: Transform, every: str | None
 ) -> StreamingQuery:
-    """Keep a table of aggregates current: summarize each batch and merge that into it, exactly once."""
+    """Keep a table of aggregates current: ``summarize`` each batch, and ``combine`` that with the stored rows."""
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if is_new_batch(table, batch_id):
-            table.merge(summarize(batch), reduce, batch_id=batch_id)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(summarize(batch), combine, batch_id=batch_id)
 
     table.create(summarize(no_rows(table.spark, stream.schema)).schema)
-    return for_each_batch(stream, table.path, merge_batch, every)
+    return for_each_new_batch(stream, table, merge, every)
 
 
-def append_batches(
-    stream: DataFrame, table: StoredTable, transform: Callable[[DataFrame], DataFrame], every: str | None
-) -> StreamingQuery:
-    """Transform each batch and append it to a table, exactly once."""
+def append_batches(stream: DataFrame, table: StoredTable, transform: Transform, every: str | None) -> StreamingQuery:
+    """Keep a log current: ``transform`` each batch and append it."""
 
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        if is_new_batch(table, batch_id):
-            table.append(transform(batch), batch_id=batch_id)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        table.append(transform(batch), batch_id=batch_id)
+        table.compact()
 
     table.create(transform(no_rows(table.spark, stream.schema)).schema)
-    return for_each_batch(stream, table.path, append_batch, every)
+    return for_each_new_batch(stream, table, append, every)

@@ -3,91 +3,95 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerfold.functions.dates import utc_day
-from ledgerfold.operators.relational import aggregate, stack
-from ledgerfold.operators.running import running
-from ledgerfold.session import materialize
-from ledgerfold.sources.bank import typed
-from ledgerfold.sources.layouts import IS_CREDIT, IS_DEBIT
-from ledgerfold.sources.stored import StoredTable, by_month, no_rows
-from ledgerfold.streaming.runner import for_each_batch, is_new_batch
+from ledgerfold.functions.codes import is_credit, is_debit
+from ledgerfold.functions.dates import microseconds
+from ledgerfold.operators.relational import not_null, skew_join, union_all
+from ledgerfold.operators.running import running_min, with_running
+from ledgerfold.scratch import materialize
+from ledgerfold.sources.stored import StoredTable, by_month
+from ledgerfold.streaming.runner import for_each_new_batch
 
 TOLERANCE = timedelta(hours=1)
+# Legs are stored by month, and a batch looks no further than the neighbouring ones.
+MAX_TOLERANCE = timedelta(days=28)
 
 _TRANSFER = ["payer", "payee", "amount"]
 _LEG = ["trans_id", *_TRANSFER, "posted_at", "is_debit"]
 
 
 def transfer_legs(transactions: DataFrame) -> DataFrame:
-    """The debits and credits of internal transfers, both described by payer, payee and amount."""
-    complete = "account_id IS NOT NULL AND partner_id IS NOT NULL AND amount IS NOT NULL"
-    return transactions.where(f"{complete} AND ({IS_DEBIT} OR {IS_CREDIT})").selectExpr(
+    """The debits and credits of transfers inside the bank, both described by payer, payee and amount."""
+    own, other = F.col("account_id"), F.col("partner_id")
+    return not_null(transactions, "account_id", "partner_id", "amount").where(is_debit() | is_credit()).select(
         "trans_id",
-        f"if({IS_DEBIT}, account_id, partner_id) AS payer",
-        f"if({IS_DEBIT}, partner_id, account_id) AS payee",
+        F.when(is_debit(), own).otherwise(other).alias("payer"),
+        F.when(is_debit(), other).otherwise(own).alias("payee"),
         "amount",
         "posted_at",
-        f"{IS_DEBIT} AS is_debit",
+        is_debit().alias("is_debit"),
     )
 
 
 def match_legs(legs: DataFrame, tolerance: timedelta = TOLERANCE) -> DataFrame:
-    """Add to each debit the lowest id of the same transfer's credits posted within the tolerance of it.
+    """Add to each debit the lowest id among the same transfer's credits posted within the tolerance of it.
 
-    Debits aren't paired with credits, which would be quadratic for a burst of equal transfers. Time is cut
-    into slots as long as a debit's range, so that every range is the end of one slot and the start of the
-    next. A running minimum through each slot, backwards and forwards, then answers all debits at once.
+    Debits aren't paired with credits, which would be quadratic for a burst of equal transfers. Time is cut into
+    slots as long as a debit's range, so that every range is the end of one slot and the start of the next. A
+    running minimum through each slot, backwards and forwards, then answers all debits at once.
     """
-    reach = tolerance // timedelta(microseconds=1)
-    both_ways = legs.selectExpr("*", "explode(array(1, -1)) AS direction")
-    moment = f"(unix_micros(posted_at) + if(is_debit, direction * {reach}L, 0))"
-    placed = both_ways.selectExpr(
-        "*", f"{moment} - pmod({moment}, {2 * reach + 1}L) AS slot", f"direction * {moment} AS position"
+    reach, debit, direction = microseconds(tolerance), F.col("is_debit"), F.col("direction")
+    # A credit stands at its own time, and a debit at the end of its range that the scan reaches last.
+    moment = F.unix_micros("posted_at") + F.when(debit, direction.cast("bigint") * reach).otherwise(0)
+    placed = legs.withColumn("direction", F.explode(F.lit([1, -1]))).withColumns(
+        {"slot": moment - F.pmod(moment, 2 * reach + 1), "position": direction * moment}
     )
-    scanned = running(
+    scanned = with_running(
         placed,
         [*_TRANSFER, "slot", "direction"],
         ["position", "is_debit", "trans_id"],
-        {"lowest": ("min", "if(is_debit, NULL, trans_id)")},
+        {"lowest_credit": running_min(F.when(~debit, F.col("trans_id")))},
     )
-    return aggregate(scanned, _LEG, "min(if(is_debit, lowest, NULL)) AS credit_trans_id")
+    return _best_matches(scanned.withColumn("credit_trans_id", F.when(debit, F.col("lowest_credit"))))
 
 
 class TransferMatcher:
     """Keeps every leg in one table by posting month, each debit with the best credit seen so far.
 
-    A debit is stored at once, unmatched if need be, and revised when a better credit arrives. Nothing waits
-    for a watermark, so no leg is lost for being late and none is held back at the end of the stream.
+    A debit is stored at once, unmatched if need be, and revised when a better credit arrives. Nothing waits for a
+    watermark, so no leg is lost for being late and none is held back at the end of the stream.
     """
 
     def __init__(self, spark: SparkSession, path: str, tolerance: timedelta = TOLERANCE):
-        self.table = StoredTable(spark, path, by_month(utc_day("posted_at")))
+        if not timedelta(0) <= tolerance <= MAX_TOLERANCE:
+            raise ValueError(f"The tolerance must lie between 0 and {MAX_TOLERANCE}, not {tolerance}")
+        self.table = StoredTable(spark, path, by_month("posted_at"))
         self.tolerance = tolerance
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        legs = transfer_legs(typed(feed, "trans"))
-        unmatched = no_rows(self.table.spark, legs.schema).selectExpr("*", "bigint(NULL) AS credit_trans_id")
-        self.table.create(unmatched.schema)
-        return for_each_batch(legs, self.table.path, self._add_batch, every)
+        """Start, or resume, matching the transfers of a transaction feed."""
+        legs = transfer_legs(feed)
+        self.table.create(legs.withColumn("credit_trans_id", F.lit(None).cast("bigint")).schema)
+        return for_each_new_batch(legs, self.table, self._add_batch, every)
 
     def debits(self) -> DataFrame:
         """Every debit so far with its ``credit_trans_id``, which is null while no credit matches."""
-        columns = ("trans_id AS debit_trans_id", "payer AS account_id", "payee AS partner_id", "amount")
-        return self.table.read().where("is_debit").selectExpr(*columns, "credit_trans_id")
+        debits = self.table.read().where("is_debit").drop("posted_at", "is_debit")
+        return debits.withColumnsRenamed({"trans_id": "debit_trans_id", "payer": "account_id", "payee": "partner_id"})
 
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if not is_new_batch(self.table, batch_id):
-            return
-        legs = batch
-        if self.table.partitions():
-            shift = f"INTERVAL {self.tolerance // timedelta(microseconds=1)} MICROSECONDS"
-            nearby = batch.selectExpr(f"explode(array(posted_at - {shift}, posted_at, posted_at + {shift})) AS posted_at")
-            stored = self.table.read(self.table.partitions_of(nearby))
-            legs = stack(batch, stored.join(batch.select(*_TRANSFER).distinct(), _TRANSFER).select(*_LEG))
-        self.table.merge(
-            match_legs(materialize(legs.distinct()), self.tolerance),
-            lambda both: aggregate(both, _LEG, "min(credit_trans_id) AS credit_trans_id"),
-            batch_id=batch_id,
-        )
+        legs = union_all(batch, self._stored_legs_near(batch)) if self.table.partitions() else batch
+        self.table.merge(match_legs(materialize(legs.distinct()), self.tolerance), _best_matches, batch_id=batch_id)
+
+    def _stored_legs_near(self, batch: DataFrame) -> DataFrame:
+        """The stored legs of the batch's transfers, from the months that its ranges reach into."""
+        posted, reach = F.unix_micros("posted_at"), microseconds(self.tolerance)
+        ends = F.array(*(F.timestamp_micros(posted + shift) for shift in (-reach, 0, reach)))
+        stored = self.table.read(self.table.partitions_of(batch.select(F.explode(ends).alias("posted_at"))))
+        return skew_join(stored, batch.select(_TRANSFER).distinct(), _TRANSFER, "inner").select(_LEG)
+
+
+def _best_matches(candidates: DataFrame) -> DataFrame:
+    return candidates.groupBy(_LEG).agg(F.min("credit_trans_id").alias("credit_trans_id"))
