@@ -94,4 +94,4 @@ def _code_number(value: Column, codes: Sequence[str]) -> Column:
 
 
 def _purpose_name(number: Column) -> Column:
-    return F.element_at(F.lit(PURPOSES), number)
+    return F.get(F.lit(PURPOSES), number - 1)

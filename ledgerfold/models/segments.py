@@ -44,9 +44,11 @@ def fit_segments(customers: DataFrame, model_folder: str, segments: int = 6) ->
     offsets, factors = _fit_scaling(customers)
     points = _scaled(customers, offsets, factors)
     centres = [[0.0] * len(FEATURES)]
-    if any(factors):
+    # The solver fails if it is asked for more centres than there are points. The sketch is exact for so few.
+    different_points = points.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*FEATURES)))).first()[0]
+    if different_points > 1:
         vectors = points.select(input_vector([F.col(name) for name in FEATURES]))
-        fitted = KMeans(k=segments, seed=0, maxIter=100, tol=1e-3).fit(vectors)
+        fitted = KMeans(k=min(segments, different_points), seed=0, maxIter=100, tol=1e-3).fit(vectors)
         centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
     found = dict(_with_segment(points, centres).groupBy("segment").agg(F.array(*map(F.avg, FEATURES))).collect())
     means = [found.get(segment, centre) for segment, centre in enumerate(centres)]

@@ -33,15 +33,15 @@ def all_queries() -> dict[str, Query]:
 
 
 def expected_sql(query: Query) -> str | None:
-    """The DuckDB statement for a query's result over views named like the Parquet files; None if it has none.
-
-    In the files, ``$name`` stands for the statement in ``name.sql``, which becomes a subquery.
-    """
-    own_files = (Path(inspect.getfile(query)).parent / "sql").glob("*.sql")
-    files = {path.stem: path for path in (*Path(__file__).parents[1].glob("*/sql/*.sql"), *own_files)}
-
-    def expand(name: str) -> str:
-        template = Template(files[name].read_text(encoding="utf-8"))
-        return template.substitute({part: f"(\n{expand(part)})" for part in template.get_identifiers()})
-
-    return expand(query.__name__) if query.__name__ in files else None
+    """The DuckDB statement for a query's result over views named like the Parquet files; None if it has none."""
+    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+    return expand_sql(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def expand_sql(statement: str) -> str:
+    """Replace each ``$name`` by the statement in the library's file ``name.sql``, as a subquery."""
+    template, subqueries = Template(statement), {}
+    for name in template.get_identifiers():
+        [path] = Path(__file__).parents[1].glob(f"*/sql/{name}.sql")
+        subqueries[name] = "(\n" + expand_sql(path.read_text(encoding="utf-8")) + ")"
+    return template.substitute(subqueries)

@@ -3,6 +3,7 @@
 import logging
 import uuid
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,7 +30,7 @@ class Database:
         if not spark.catalog.databaseExists(_quoted(name)):
             placed = " LOCATION :location" if location else ""
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name)}{placed}", {"location": location})
-        self.location: str = spark.catalog.getDatabase(_quoted(name)).locationUri
+        self.location = unquote(spark.catalog.getDatabase(_quoted(name)).locationUri)
         self._journal = Journal(spark, f"{self.location}/journal")
         self._register_recorded_tables()
 

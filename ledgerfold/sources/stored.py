@@ -116,22 +116,18 @@ class StoredTable:
 
         The rows may bring new columns, which are null in the partitions that stay.
         """
-        state = self._journal.latest()
-        self._check_columns(state, rows)
         dropped = set(partitions)
-        folders = {label: kept for label, kept in state.get("folders", {}).items() if label not in dropped}
-        for label, folder in self._write(rows).items():
-            folders[label] = [*folders.get(label, []), folder]
-        self._commit(state, rows.schema, folders, progress)
+        self._change(dropped, rows if len(dropped) == 1 else self._gathered(rows), progress)
 
     def append(self, rows: DataFrame, **progress) -> None:
-        """Add rows, leaving all stored files as they are."""
-        self.replace([], rows, **progress)
+        """Add rows without shuffling them, and leave all stored files as they are."""
+        self._change(set(), rows, progress)
 
     def overwrite(self, rows: DataFrame, **progress) -> None:
         """Replace the whole table, schema included."""
         state = self._journal.latest()
-        self._commit(state, rows.schema, {label: [folder] for label, folder in self._write(rows).items()}, progress)
+        written = self._write(self._gathered(rows))
+        self._commit(state, rows.schema, {label: [folder] for label, folder in written.items()}, progress)
 
     def upsert(
         self,
@@ -146,11 +142,11 @@ class StoredTable:
         replace, and returns what to store in their place.
         """
         keys, changes = list(keys), materialize(changes)
-        self.create(changes.schema)
         losing = self.partitions_of(self.read().join(changes, keys, "left_semi"))
         stored = self.read(losing)
         new_rows = revise(changes, stored.join(changes, keys, "left_semi")) if revise else changes
-        self.replace(losing, stored.join(changes, keys, "left_anti").unionByName(new_rows), **progress)
+        kept = stored.join(changes, keys, "left_anti").select(stored.columns)
+        self._change(set(losing), kept.unionByName(self._gathered(new_rows)), progress)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress) -> None:
         """Fold changes, one per key, into the partitions they belong to. Other partitions aren't read.
@@ -167,9 +163,9 @@ class StoredTable:
     def compact(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
         """Rewrite the partitions that many small appends have scattered."""
         folders = self._journal.latest().get("folders", {})
-        scattered = [label for label in folders if len(folders[label]) > max_folders]
+        scattered = {label for label in folders if len(folders[label]) > max_folders}
         if scattered:
-            self.replace(scattered, self.read(scattered))
+            self._change(scattered, self._gathered(self.read(scattered)), {})
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced rows and stopped runs. They stay for running readers until you remove them."""
@@ -177,6 +173,20 @@ class StoredTable:
         used = {f"{self._data.path}/{folder}" for folders in current for folder in folders}
         return [entry.path for entry in self._data.matching("write=*/*=*") if entry.path not in used]
 
+    def _change(self, dropped: set[str], rows: DataFrame, progress: dict) -> None:
+        state = self._journal.latest()
+        self._check_columns(state, rows)
+        folders = {label: kept for label, kept in state.get("folders", {}).items() if label not in dropped}
+        for label, folder in self._write(rows).items():
+            folders[label] = [*folders.get(label, []), folder]
+        self._commit(state, rows.schema, folders, progress)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows shuffled so that a small partition gets one file, and a large one is split over many tasks."""
+        if self.partitioning == UNPARTITIONED:
+            return rows
+        return rows.withColumn("_label", self.partitioning.label(rows)).hint("rebalance", "_label").drop("_label")
+
     def _check_columns(self, state: dict, rows: DataFrame) -> None:
         given = dict(rows.dtypes)
         for field in StructType.fromJson(state["schema"]) if state else []:
@@ -187,9 +197,6 @@ class StoredTable:
         """Write the rows to a new folder, and return the subfolder of each partition."""
         column = self.partitioning.folder_column
         labelled = rows.withColumn(column, self.partitioning.label(rows))
-        if self.partitioning != UNPARTITIONED:
-            # Gathers a small partition into one file, and splits a large one over many tasks.
-            labelled = labelled.hint("rebalance", column)
         target = f"write={uuid.uuid4().hex}"
         labelled.write.partitionBy(column).parquet(f"{self._data.path}/{target}")
         labels = [entry.path.rpartition("=")[2] for entry in self._data.matching(f"{target}/{column}=*")]

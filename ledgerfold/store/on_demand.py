@@ -34,7 +34,7 @@ def features_at_request_time(
         # Postings have no request id, which sorts them before the marks of the same instant.
         ["moment", "request_id", "trans_id"],
         {
-            "entries": running_sum(F.when(F.isnotnull("trans_id"), 1)),
+            "entries": running_sum("entry"),
             "credits": running_sum("credit_cents"),
             "debits": running_sum("debit_cents"),
             "newest": running_max(F.when(F.isnotnull("balance"), F.struct("trans_id", "balance"))),
@@ -58,6 +58,7 @@ def _postings(transactions: DataFrame) -> DataFrame:
         "account_id",
         F.unix_micros("posted_at").alias("moment"),
         "trans_id",
+        F.lit(1).alias("entry"),
         F.when(is_credit(), cents).alias("credit_cents"),
         F.when(is_debit(), cents).alias("debit_cents"),
         "balance",

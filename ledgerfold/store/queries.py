@@ -1,15 +1,16 @@
 """Ready-made queries that declare, retrieve, serve and maintain features."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.metrics.activity import largest_debits, transaction_counts
-from ledgerfold.metrics.build import backfill, metric_table, metric_tables
+from ledgerfold.metrics.build import CUSTOMERS, backfill, metric_table, metric_tables
 from ledgerfold.metrics.rules import HISTORICAL
 from ledgerfold.plans.calendar import AS_OF, MONTHLY_SNAPSHOTS
 from ledgerfold.scratch import scratch_path
 from ledgerfold.sources.bank import Bank, read_requests
+from ledgerfold.store.comparison import changed_values, compare_with_history
 from ledgerfold.store.definitions import ACTIVITY_VIEW, BANK_SERVICE, CUSTOMER_VIEW
 from ledgerfold.store.history import add_features, expire_history, store_activity, store_history
 from ledgerfold.store.on_demand import features_at_request_time
@@ -78,6 +79,22 @@ def online_batch_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.drop("client_id", "account_id", "loan_id", "event_timestamp")
 
 
+def serving_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the account activity in mid-December, and check on the as-of date what is still right to serve."""
+    history = store_activity(Bank.in_folder(spark, data_dir), scratch_path(spark, "history")).read()
+    serving = ServingTables(spark, scratch_path(spark, "serving"), FeatureService("activity", (ACTIVITY_VIEW,)))
+    serving.publish({ACTIVITY_VIEW.source: history}, None, SERVING_END)
+    return compare_with_history(ACTIVITY_VIEW, serving.table(ACTIVITY_VIEW.name).read(), history, AS_OF)
+
+
+def changed_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer features that changed overnight, as the key-value rows that an online store needs."""
+    days = (AS_OF - timedelta(1), AS_OF)
+    stored = backfill(spark, Bank.in_folder(spark, data_dir), scratch_path(spark, "history"), days, [CUSTOMERS])
+    earlier, later = (CUSTOMER_VIEW.conform(stored[CUSTOMERS].read([day.isoformat()])) for day in days)
+    return changed_values(CUSTOMER_VIEW, earlier, later)
+
+
 def request_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each request's account features from the transactions posted by its exact instant."""
     return features_at_request_time(read_requests(spark, data_dir), Bank.in_folder(spark, data_dir).transactions)

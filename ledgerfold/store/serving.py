@@ -25,8 +25,8 @@ def latest_rows(view: FeatureView, source: DataFrame, start: Moment | None, end:
     return latest_per_key(not_null(view.conform(in_range), view.key), [view.key], [STAMP, *view.features])
 
 
-def key_values(view: FeatureView, rows: DataFrame) -> DataFrame:
-    """A view's rows as one row per entity and feature, with the value in the column for its type."""
+def key_values(view: FeatureView, rows: DataFrame, *kept: str) -> DataFrame:
+    """A view's rows as one row per entity and feature, with the value in the column for its type, and ``kept``."""
     no_int, no_float = F.lit(None).cast("bigint"), F.lit(None).cast("float")
     cells = []
     for name, kind in view.features.items():
@@ -38,6 +38,7 @@ def key_values(view: FeatureView, rows: DataFrame) -> DataFrame:
         F.lit(view.name).alias("view_name"),
         F.col(view.key).alias("entity_id"),
         F.stack(F.lit(len(view.features)), *cells).alias("feature", STAMP, "int_value", "float_value"),
+        *kept,
     )
 
 
