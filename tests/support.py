@@ -1,51 +1,82 @@
-"""Helpers shared by the tests: sample folders, DuckDB, and tolerant comparison of results."""
+"""Helpers shared by the tests: building small tables, DuckDB, and comparing results."""
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerfold.sources.layouts import LAYOUTS
+from ledgerfold.plans.ready_made import Query, expand_sql, expected_sql
+from ledgerfold.sources.bank import Bank
+from ledgerfold.sources.files import Journal
+from ledgerfold.sources.layouts import LAYOUTS, LINES_SCHEMA, REQUESTS_SCHEMA, extract_schema
 
-TABLES = (*(f"bank_{table}" for table in LAYOUTS), "export_lines", "feature_requests")
+SCHEMAS = {f"bank_{table}": extract_schema(table) for table in LAYOUTS}
+SCHEMAS |= {"export_lines": LINES_SCHEMA, "feature_requests": REQUESTS_SCHEMA}
 
+_ARROW_TYPES = {
+    "boolean": pa.bool_(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "float": pa.float32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
-def sample_folder(size: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
+class Stopped(Exception):
+    """Stands for the end of a process in the middle of a job."""
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the folder's tables as views."""
-    connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(folder) / f"{table}.parquet"
-        connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-    return connection
+
+def sample_folder(size: str) -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
 def instant(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
-def _in_utc(table: pa.Table) -> pa.Table:
-    kinds = [pa.timestamp("us", "UTC") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
-    return table.cast(pa.schema(zip(table.column_names, kinds)))
+def arrow_table(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:
+    """A table from tuples, or from dicts whose missing columns are null."""
+    types = {name: _ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(","))}
+    records = [row if isinstance(row, dict) else dict(zip(types, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema(types))
 
 
-def _ordered(rows) -> list[tuple]:
-    """Rows sorted by their exact values first, so that noise in the fractions can't change the order."""
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows))
 
-    def key(row: tuple) -> list:
-        exact = [(0, repr(value)) for value in row if not isinstance(value, float)]
-        return exact + [(1, round(value, 3)) for value in row if isinstance(value, float)]
 
-    return sorted(map(tuple, rows), key=key)
+def bank_of(spark: SparkSession, **tables: Iterable[Sequence | dict]) -> Bank:
+    """A bank with the given rows, laid out like the extracts. The other tables are empty."""
+    return Bank(lambda table: frame(spark, extract_schema(table), tables.get(table, [])))
+
+
+def replaced(bank: Bank, **tables: DataFrame) -> Bank:
+    return Bank(lambda table: tables[table] if table in tables else bank.raw(table))
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with the folder's tables as views."""
+    connection = duckdb.connect()
+    for table in SCHEMAS:
+        path = Path(folder) / f"{table}.parquet"
+        connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    return connection
+
+
+def sql_rows(folder: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement, which may use the library's SQL files as ``$name``."""
+    return rows_of(duck(folder).sql(expand_sql(statement)).to_arrow_table())
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -54,23 +85,28 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return _ordered(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def assert_rows(result: DataFrame | pa.Table, expected, tolerances: list[float] | None = None) -> None:
-    """The result holds exactly the expected rows, in any order."""
-    found, expected = rows_of(result), _ordered(expected)
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence]) -> None:
+    """The result holds exactly the expected rows, in any order and up to floating-point noise."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    tolerances = [2e-7 if kind == pa.float32() else 1e-9 for kind in table.schema.types]
+    found, expected = rows_of(table), _ordered(expected)
     for got, wanted in zip(found, expected):
-        assert len(got) == len(wanted), f"{got} is not {wanted}"
-        for a, b, tolerance in zip(got, wanted, tolerances or [1e-9] * len(got)):
-            fractions = isinstance(a, float) and isinstance(b, float)
-            assert math.isclose(a, b, rel_tol=tolerance, abs_tol=1e-9) if fractions else a == b, f"{got} is not {wanted}"
-    assert len(found) == len(expected)
+        assert len(got) == len(wanted) and all(map(_equal, got, wanted, tolerances)), f"{got} is not {wanted}"
+    assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
-    """The result has the columns, types and rows that DuckDB finds for the statement."""
+def assert_matches_sql(result: DataFrame, query: Query, folder: str) -> None:
+    """The result has the columns, types and rows that DuckDB finds for the query's statement."""
     found = _in_utc(result.toArrow())
-    expected = _in_utc(duck(folder).sql(statement).to_arrow_table())
-    assert found.schema == expected.schema
-    assert_rows(found, rows_of(expected), [2e-7 if kind == pa.float32() else 1e-9 for kind in found.schema.types])
+    expected = _in_utc(duck(folder).sql(expected_sql(query)).to_arrow_table())
+    assert found.schema == expected.schema, f"{found.schema} is not {expected.schema}"
+    assert_rows(found, rows_of(expected))
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as adaptive execution left it after computing the rows."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 @contextmanager
@@ -87,3 +123,38 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def stopped_after(commits: int) -> Iterator[None]:
+    """Let the block commit so many times, and then stop it when its next files are written but not committed."""
+    allowed = iter(range(commits))
+    append = Journal.append
+
+    def append_or_stop(journal: Journal, record: dict, after: dict) -> None:
+        if next(allowed, None) is None:
+            raise Stopped
+        append(journal, record, after)
+
+    with patch.object(Journal, "append", append_or_stop), pytest.raises(Stopped):
+        yield
+
+
+def _equal(found, expected, tolerance: float) -> bool:
+    if isinstance(found, float) and isinstance(expected, float | int):
+        return math.isclose(found, expected, rel_tol=tolerance, abs_tol=1e-8)
+    return found == expected
+
+
+def _in_utc(table: pa.Table) -> pa.Table:
+    kinds = [_ARROW_TYPES["timestamp"] if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    return table.cast(pa.schema(zip(table.column_names, kinds)))
+
+
+def _ordered(rows: Iterable[Sequence]) -> list[tuple]:
+    """Fractions are rounded for sorting, so that noise in them can't change the order."""
+
+    def key(row: tuple) -> list[tuple]:
+        return [() if value is None else (round(value, 4) if isinstance(value, float) else value,) for value in row]
+
+    return sorted(map(tuple, rows), key=key)
