@@ -11,6 +11,9 @@ from ledgerfold.functions.dates import microseconds
 from ledgerfold.operators.relational import not_null, union_all
 from ledgerfold.operators.running import running_max, with_running
 
+# Up to this many requests may be broadcast, as two 8-byte hashes each.
+MAX_BROADCAST_REQUESTS = 1_000_000
+
 
 def as_of_join(
     requests: DataFrame,
@@ -20,7 +23,8 @@ def as_of_join(
     stamp: str,
     ttl: timedelta | None = None,
     *,
-    sample_from: DataFrame | None = None,
+    like: DataFrame | None = None,
+    request_count: int | None = None,
 ) -> DataFrame:
     """Give each request the columns of its key's latest history row stamped at or before its time.
 
@@ -29,18 +33,25 @@ def as_of_join(
     wins, which makes the result repeatable.
 
     Both sides are merged into one timeline per key, in one shuffle and without fan-out. A key that is hot on
-    either side is split. ``sample_from`` may name a cheaper frame with the keys and times of ``requests``.
+    either side is split. If ``request_count`` shows the requests to be few, only the history near them is
+    shuffled. ``like`` may name a frame with the same keys and times as ``requests`` that is cheaper to read.
     """
     values = [stamp, *(column for column in history.columns if column not in (key, stamp))]
+    taken = [column for column in values if column in requests.columns]
+    if taken:
+        raise ValueError(f"The requests already have the column {', '.join(taken)}")
+    asked = _placed(requests if like is None else like, key, request_time)
     rows = not_null(history, key, stamp).select(
         F.col(key).alias("_entity"), F.col(stamp).alias("_time"), F.struct(*values).alias("_row")
     )
+    are_few = request_count is not None and request_count <= MAX_BROADCAST_REQUESTS
+    candidates = _near_requests(rows, asked, ttl) if are_few and ttl is not None else rows
     timeline = with_running(
-        union_all(_placed(requests, key, request_time), rows),
+        union_all(_placed(requests, key, request_time), candidates),
         ["_entity"],
         ["_time", "_request"],
         {"_latest": running_max("_row")},
-        sample_from=None if sample_from is None else union_all(_placed(sample_from, key, request_time), rows),
+        sample_from=union_all(asked, rows),
     )
     found = F.col("_latest")
     if ttl is not None:
@@ -60,6 +71,15 @@ def _placed(requests: DataFrame, key: str, request_time: str) -> DataFrame:
     return requests.withColumns({"_entity": F.col(key), "_time": F.col(request_time), "_request": spread})
 
 
+def _near_requests(rows: DataFrame, asked: DataFrame, ttl: timedelta) -> DataFrame:
+    """The history rows that may be live for a request: those in its own period of length ``ttl`` or the one before."""
+    length, moment = max(microseconds(ttl), 1), F.unix_micros("_time")
+    entity, period = F.col("_entity").try_cast(rows.schema["_entity"].dataType), moment - F.pmod(moment, length)
+    own, previous = F.xxhash64(entity, period), F.xxhash64(entity, period - length)
+    wanted = not_null(asked, "_entity", "_time").select(F.explode(F.array(own, previous)).alias("_wanted"))
+    return rows.join(F.broadcast(wanted), own == F.col("_wanted"), "left_semi")
+
+
 def totals_after(
     probes: DataFrame, daily: DataFrame, keys: Sequence[str], day: str, totals: Mapping[str, Column]
 ) -> DataFrame:

@@ -29,13 +29,18 @@ def totals_per_entity(entities: DataFrame, facts: DataFrame, keys: Sequence[str]
 
 
 def skew_join(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows whose keys may be badly skewed to values that were just aggregated by those keys.
+    """Join rows whose keys may be badly skewed to values that have few rows per key.
 
-    Adaptive execution broadcasts the values if it measures them to be small, and otherwise splits the
-    oversized partitions of ``rows``. It splits only when both sides come straight from a shuffle, so the
-    values' keys are restated as expressions, which hides their partitioning and gives them that shuffle.
+    Adaptive execution broadcasts the values if it measures them to be small, and otherwise splits the oversized
+    partitions of ``rows``. It won't split a join that shares its partitioning with an aggregation before or
+    after it, so the join is set apart from both.
     """
-    return rows.join(values.withColumns({key: F.greatest(key, key) for key in keys}), list(keys), how)
+    return _hide_partitioning(rows.join(_hide_partitioning(values, keys), list(keys), how), keys)
+
+
+def _hide_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, with the keys restated by an expression that the optimizer doesn't see through."""
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})
 
 
 def without_keys(rows: DataFrame, present: DataFrame, keys: Sequence[str]) -> DataFrame:

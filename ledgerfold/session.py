@@ -20,7 +20,8 @@ SESSION_DEFAULTS = {
     # Joins leave it to adaptive execution to broadcast what it measures as small and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A run has more than the default hundred pieces of generated code, and batches and iterations reuse them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes building a plan five times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

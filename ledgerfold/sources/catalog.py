@@ -14,14 +14,16 @@ from ledgerfold.sources.files import Folder, Journal
 
 log = logging.getLogger(__name__)
 
+_VERSIONS = "versions"
+
 
 class Database:
     """A catalog database, which is created, at ``location`` if that is given, when it is missing.
 
     Spark's own overwrite drops a table before its successor is complete. Here new tables are written to new
-    folders first, and the catalog is pointed at them only when all are there. The database's journal records
-    that switch, so a run that stops in the middle of it is completed when the database is next opened, and
-    the tables come back in a catalog that doesn't outlive its session.
+    folders, one journal record makes all of them current, and then the catalog is pointed at them. Reading a
+    table brings its catalog entry up to the journal, which completes a switch that was stopped halfway, and
+    restores the tables in a catalog that doesn't outlive its session.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
@@ -32,14 +34,16 @@ class Database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name)}{placed}", {"location": location})
         self.location = unquote(spark.catalog.getDatabase(_quoted(name)).locationUri)
         self._journal = Journal(spark, f"{self.location}/journal")
-        self._register_recorded_tables()
 
     def table(self, table: str) -> DataFrame:
         """The rows of a table."""
+        self._refresh(table)
         return self.spark.table(_quoted(self.name, table))
 
     def use(self) -> None:
         """Let SQL statements name the tables without the database."""
+        for table in self._journal.latest():
+            self._refresh(table)
         self.spark.catalog.setCurrentDatabase(_quoted(self.name))
 
     def overwrite(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -47,7 +51,7 @@ class Database:
 
         Rows are counted from the written Parquet footers, which spares running each query a second time.
         """
-        version = f"versions/{uuid.uuid4().hex}"
+        version = f"{_VERSIONS}/{uuid.uuid4().hex}"
 
         def write(table: str) -> int:
             return materialize(tables[table], f"{self.location}/{version}/{table}").count()
@@ -56,36 +60,40 @@ class Database:
         written = {
             table: {"folder": f"{version}/{table}", "schema": rows.schema.jsonValue()} for table, rows in tables.items()
         }
-        record = self._journal.latest()
-        self._journal.append({"tables": record.get("tables", {}) | written, "switching": list(tables)}, after=record)
-        self._register_recorded_tables()
+        current = self._journal.latest()
+        self._journal.append(current | written, after=current)
         for table, row_count in row_counts.items():
+            self._point_catalog(table, **written[table])
             log.info("%s.%s now holds %d rows", self.name, table, row_count)
         return row_counts
 
     def table_folders(self) -> dict[str, str]:
         """The folder of each table written by ``overwrite``, within the database's. Every write has a new one."""
-        return {table: entry["folder"] for table, entry in self._journal.latest().get("tables", {}).items()}
+        return {table: entry["folder"] for table, entry in self._journal.latest().items()}
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced tables and stopped runs. They stay for running readers until you remove them."""
         root = Folder(self.spark, self.location)
         used = {f"{root.path}/{folder}" for folder in self.table_folders().values()}
-        return [entry.path for entry in root.matching("versions/*/*") if entry.path not in used]
-
-    def _register_recorded_tables(self) -> None:
-        record = self._journal.latest()
-        for table, entry in record.get("tables", {}).items():
-            name = _quoted(self.name, table)
-            listed = self.spark.catalog.tableExists(name)
-            if listed and table not in record["switching"]:
-                continue
-            if listed:
-                self.spark.sql(f"DROP TABLE {name}")
-            schema = StructType.fromJson(entry["schema"])
-            self.spark.catalog.createTable(name, f"{self.location}/{entry['folder']}", "parquet", schema)
-        if record.get("switching"):
-            self._journal.append(record | {"switching": []}, after=record)
+        return [entry.path for entry in root.matching(f"{_VERSIONS}/*/*") if entry.path not in used]
+
+    def _refresh(self, table: str) -> None:
+        """Update a missing or outdated catalog entry. One that something else has put there is left alone."""
+        entry, name = self._journal.latest().get(table), _quoted(self.name, table)
+        if not entry:
+            return
+        if self.spark.catalog.tableExists(name):
+            listed_folder = self.spark.catalog.getTable(name).description or ""
+            if listed_folder == entry["folder"] or not listed_folder.startswith(f"{_VERSIONS}/"):
+                return
+        self._point_catalog(table, **entry)
+
+    def _point_catalog(self, table: str, folder: str, schema: dict) -> None:
+        name = _quoted(self.name, table)
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"DROP TABLE {name}")
+        path = f"{self.location}/{folder}"
+        self.spark.catalog.createTable(name, path, "parquet", StructType.fromJson(schema), description=folder)
 
 
 def scratch_database(spark: SparkSession) -> Database:

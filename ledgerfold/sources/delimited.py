@@ -47,8 +47,8 @@ class Delivery:
         Missing, empty and unreadable fields are null, surplus ones are dropped, and text is never trimmed.
         ``line_order`` sorts rows like the lines they came from, also when a file is split over several tasks.
         """
-        paths = [entry.path for entry in self.files([table])[table]]
-        text = self.spark.read.schema(_text_schema(table)).options(**_CSV_OPTIONS).csv(paths)
+        reader = self.spark.read.schema(_text_schema(table)).options(**_CSV_OPTIONS)
+        text = reader.csv(f"{self.folder.path}/{_file_pattern(table)}")
         line_order = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
         return text.select(*self._typed_columns(table), line_order.alias("line_order"))
 

@@ -18,9 +18,8 @@ def view_features(
     requests: DataFrame, view: FeatureView, source: DataFrame, request_time: str = REQUEST_TIME
 ) -> DataFrame:
     """Each request with ``feature_timestamp`` and the features of one view, all null where no row is live."""
-    timed = _timed(requests, [view.key], request_time)
-    history = _within_reach(view, source, *_time_span(timed))
-    return as_of_join(timed, history, view.key, _ASKED_AT, STAMP, view.ttl).drop(_ASKED_AT)
+    asked = _Requests(requests, [view.key], request_time)
+    return asked.attach(asked.rows, view, source, renamed={}).drop(_ASKED_AT)
 
 
 def service_features(
@@ -30,14 +29,11 @@ def service_features(
 
     ``sources`` holds each view's source table by name. A feature whose name is taken gets its view's as a prefix.
     """
-    timed = _timed(requests, [view.key for view in service.views], request_time)
-    first, last = _time_span(timed)
-    answered = timed
+    asked = _Requests(requests, [view.key for view in service.views], request_time)
+    answered = asked.rows
     for view in service.views:
-        names = service.renamed_on_clash(view, requests.columns) | {STAMP: "_stamp"}
-        history = _within_reach(view, sources[view.source], first, last).withColumnsRenamed(names)
-        answered = as_of_join(answered, history, view.key, _ASKED_AT, "_stamp", view.ttl, sample_from=timed)
-        answered = answered.drop("_stamp")
+        renamed = service.renamed_on_clash(view, requests.columns) | {STAMP: "_stamp"}
+        answered = asked.attach(answered, view, sources[view.source], renamed).drop("_stamp")
     return answered.drop(_ASKED_AT)
 
 
@@ -48,21 +44,23 @@ def require_columns(requests: DataFrame, columns: Iterable[str]) -> None:
         raise ValueError(f"The requests lack the column {', '.join(missing)}")
 
 
-def _timed(requests: DataFrame, keys: list[str], request_time: str) -> DataFrame:
-    require_columns(requests, [*keys, request_time])
-    kind = dict(requests.dtypes)[request_time]
-    if kind not in TIME_TYPES:
-        raise ValueError(f"The request time {request_time} must be a timestamp or a date, not {kind}")
-    return requests.withColumn(_ASKED_AT, as_instant(requests, request_time))
-
-
-def _time_span(timed: DataFrame) -> tuple[int, int]:
-    """The first and the last request time in microseconds."""
-    asked_at = F.unix_micros(_ASKED_AT)
-    return tuple(timed.agg(F.zeroifnull(F.min(asked_at)), F.zeroifnull(F.max(asked_at))).first())
-
-
-def _within_reach(view: FeatureView, source: DataFrame, first: int, last: int) -> DataFrame:
-    """The view's rows that some request can be served. The rest of a long history isn't read."""
-    start, end = (F.timestamp_micros(F.lit(moment)) for moment in (first - microseconds(view.ttl), last))
-    return view.conform(view.stamped_between(source, start, end))
+class _Requests:
+    """Checked requests, with their number and their first and last time in microseconds."""
+
+    def __init__(self, requests: DataFrame, keys: list[str], request_time: str):
+        require_columns(requests, [*keys, request_time])
+        kind = dict(requests.dtypes)[request_time]
+        if kind not in TIME_TYPES:
+            raise ValueError(f"The request time {request_time} must be a timestamp or a date, not {kind}")
+        self.rows = requests.withColumn(_ASKED_AT, as_instant(requests, request_time))
+        ends = [F.zeroifnull(F.unix_micros(extreme(_ASKED_AT))) for extreme in (F.min, F.max)]
+        self.count, self.first, self.last = self.rows.agg(F.count("*"), *ends).first()
+
+    def attach(self, answered: DataFrame, view: FeatureView, source: DataFrame, renamed: dict[str, str]) -> DataFrame:
+        """Add a view's columns to the answers so far. History that no request can reach isn't read."""
+        start, end = (F.timestamp_micros(F.lit(at)) for at in (self.first - microseconds(view.ttl), self.last))
+        history = view.conform(view.stamped_between(source, start, end)).withColumnsRenamed(renamed)
+        stamp = renamed.get(STAMP, STAMP)
+        return as_of_join(
+            answered, history, view.key, _ASKED_AT, stamp, view.ttl, like=self.rows, request_count=self.count
+        )

@@ -81,13 +81,12 @@ def sql_rows(folder: str, statement: str) -> list[tuple]:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows in a fixed order, with timestamps in UTC."""
-    table = _in_utc(result.toArrow() if isinstance(result, DataFrame) else result)
-    return _ordered(zip(*(column.to_pylist() for column in table.columns)))
+    return _ordered(zip(*(column.to_pylist() for column in _in_utc(result).columns)))
 
 
 def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence]) -> None:
     """The result holds exactly the expected rows, in any order and up to floating-point noise."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _in_utc(result)
     tolerances = [2e-7 if kind == pa.float32() else 1e-9 for kind in table.schema.types]
     found, expected = rows_of(table), _ordered(expected)
     for got, wanted in zip(found, expected):
@@ -95,9 +94,9 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, query: Query, folder: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, query: Query, folder: str) -> None:
     """The result has the columns, types and rows that DuckDB finds for the query's statement."""
-    found = _in_utc(result.toArrow())
+    found = _in_utc(result)
     expected = _in_utc(duck(folder).sql(expected_sql(query)).to_arrow_table())
     assert found.schema == expected.schema, f"{found.schema} is not {expected.schema}"
     assert_rows(found, rows_of(expected))
@@ -146,7 +145,8 @@ def _equal(found, expected, tolerance: float) -> bool:
     return found == expected
 
 
-def _in_utc(table: pa.Table) -> pa.Table:
+def _in_utc(result: DataFrame | pa.Table) -> pa.Table:
+    table = result.toArrow() if isinstance(result, DataFrame) else result
     kinds = [_ARROW_TYPES["timestamp"] if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
     return table.cast(pa.schema(zip(table.column_names, kinds)))
 

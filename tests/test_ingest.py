@@ -134,8 +134,9 @@ def test_corrections_apply_whole_and_only_once(spark, tmp_path):
 
     with stopped_after(0):
         corrections.correct_transactions(table, lines)
-    assert_rows(stored(), [(1, date(2025, 12, 1), 1000, "kept"), (2, date(2025, 12, 2), 500, "kept")])
-    expected = [(1, date(2025, 11, 30), None, "replaced"), (2, date(2025, 12, 2), 500, "kept"), (3, None, 9, "inserted")]
+    untouched = (2, date(2025, 12, 2), 500, "kept")
+    assert_rows(stored(), [(1, date(2025, 12, 1), 1000, "kept"), untouched])
+    expected = [(1, date(2025, 11, 30), None, "replaced"), untouched, (3, None, 9, "inserted")]
     for _ in range(2):
         corrections.correct_transactions(table, lines)
         assert_rows(stored(), expected)

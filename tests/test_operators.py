@@ -7,7 +7,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerfold.operators.as_of import as_of_join, range_join
+from ledgerfold.operators.as_of import MAX_BROADCAST_REQUESTS, as_of_join, range_join
 from ledgerfold.operators.graphs import connected_components, nearest_sources, pagerank
 from ledgerfold.operators.relational import latest_per_key, skew_join, totals_per_entity
 from ledgerfold.operators.running import MIN_BLOCK_ROWS_SETTING, running_max, running_min, running_sum, with_running
@@ -52,8 +52,10 @@ def test_a_hot_key_is_scanned_by_many_tasks(spark):
         assert largest_task_share(with_running(rows, ["key"], ["id"], {"total": running_sum("id")})) < 0.2
 
 
-@pytest.mark.parametrize("ttl", [None, timedelta(hours=3)])
-def test_as_of_join_equals_a_search_of_all_history(spark, ttl):
+@pytest.mark.parametrize(
+    ("ttl", "request_count"), [(None, 300), (timedelta(hours=3), None), (timedelta(hours=3), 300), (timedelta(0), 300)]
+)
+def test_as_of_join_equals_a_search_of_all_history(spark, ttl, request_count):
     rng = random.Random(2)
 
     def key_and_time():
@@ -75,6 +77,7 @@ def test_as_of_join_equals_a_search_of_all_history(spark, ttl):
         "at",
         "stamp",
         ttl,
+        request_count=request_count,
     )
     assert dict(joined.dtypes)["key"] == "int"
     assert_rows(joined, expected)
@@ -90,6 +93,14 @@ def test_a_burst_of_requests_for_one_key_and_instant_is_split(spark, key):
     assert_rows(joined.groupBy("stamp").count(), [(START if key else None, 4000)])
 
 
+@pytest.mark.parametrize("request_count", [MAX_BROADCAST_REQUESTS, MAX_BROADCAST_REQUESTS + 1])
+def test_requests_are_broadcast_only_up_to_the_limit(spark, request_count):
+    requests = frame(spark, "key int, at timestamp", [(1, START)])
+    history = frame(spark, "key int, stamp timestamp", [(1, START)])
+    joined = as_of_join(requests, history, "key", "at", "stamp", timedelta(1), request_count=request_count)
+    assert ("Broadcast" in executed_plan(joined)) == (request_count <= MAX_BROADCAST_REQUESTS)
+
+
 def test_range_join_finds_each_containing_range_once(spark):
     rng = random.Random(3)
     days = [date(1969, 12, 1) + timedelta(n) for n in range(70)]
@@ -117,7 +128,7 @@ def test_skew_join_lets_adaptive_execution_split_a_hot_key(spark):
     with settings(spark, no_broadcast_and_tiny_tasks):
         counts = rows.groupBy("key").count()
         assert "skew=true" not in executed_plan(rows.join(counts, "key", "left"))
-        assert "skew=true" in executed_plan(skew_join(rows, counts, ["key"]))
+        assert "skew=true" in executed_plan(skew_join(rows, counts, ["key"]).distinct())
 
 
 def test_latest_per_key_reduces_before_the_shuffle(spark):

@@ -4,6 +4,7 @@ import json
 import logging
 from datetime import date
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,24 +105,20 @@ def test_catalog_tables_are_replaced_together_or_not_at_all(spark):
     assert len(database.unused_folders()) == 2
 
 
-def test_an_interrupted_switch_is_completed_when_the_database_is_opened(spark, monkeypatch):
+def test_an_interrupted_switch_is_completed_when_the_tables_are_read(spark):
     database = scratch_database(spark)
     database.overwrite({"a": spark.range(1), "b": spark.range(1)})
-
-    def stop(*_):
-        raise Stopped
-
-    with monkeypatch.context() as patched, pytest.raises(Stopped):
-        patched.setattr(spark.catalog, "createTable", stop)
+    with patch.object(spark.catalog, "createTable", side_effect=Stopped), pytest.raises(Stopped):
         database.overwrite({"a": spark.range(2), "b": spark.range(2)})
     reopened = Database(spark, database.name)
     assert [reopened.table(name).count() for name in ("a", "b")] == [2, 2]
 
 
-def test_tables_come_back_in_a_catalog_that_has_never_seen_them(spark, tmp_path):
+def test_another_catalog_finds_the_tables_and_follows_their_changes(spark, tmp_path):
     location = str(tmp_path / "bank's tables")
-    Database(spark, "first_catalog", location).overwrite({"numbers": spark.range(4)})
-    assert Database(spark, "second_catalog", location).table("numbers").count() == 4
+    for row_count in (4, 5):
+        Database(spark, "first_catalog", location).overwrite({"numbers": spark.range(row_count)})
+        assert Database(spark, "second_catalog", location).table("numbers").count() == row_count
     assert (tmp_path / "bank's tables" / "versions").is_dir()
 
 

@@ -128,5 +128,8 @@ def test_files_are_ingested_once_across_restarts(spark, tmp_path, path):
     for name, text in arrivals.items():
         (tmp_path / "inbox" / name).write_text(text)
         ingest_arriving_files(spark, str(tmp_path / "inbox"), path).awaitTermination()
-    expected = [("trans_1.csv", 2, 0, 0, date(2025, 1, 1), date(2025, 1, 3), 5), ("trans_2.csv", 1, 1, 1, None, None, 0)]
+    expected = [
+        ("trans_1.csv", 2, 0, 0, date(2025, 1, 1), date(2025, 1, 3), 5),
+        ("trans_2.csv", 1, 1, 1, None, None, 0),
+    ]
     assert_rows(file_summary(read_ingested(spark, path)), expected)
