@@ -9,7 +9,7 @@ from ledgerfold.days import month_start, whole_year
 from ledgerfold.functions.codes import defaulted, has_purpose, is_active_loan, is_credit, is_debit, is_owner
 from ledgerfold.functions.dates import month_number
 from ledgerfold.functions.totals import round_to_cents, total, totals
-from ledgerfold.operators.as_of import totals_after
+from ledgerfold.operators.ranges import totals_after
 from ledgerfold.operators.relational import not_null, skew_join, union_all
 from ledgerfold.sources.bank import Bank, once_each
 

@@ -7,7 +7,7 @@ from ledgerfold.functions.codes import defaulted
 from ledgerfold.functions.dates import utc_day
 from ledgerfold.functions.totals import totals
 from ledgerfold.metrics.activity import flows
-from ledgerfold.operators.as_of import range_join
+from ledgerfold.operators.ranges import range_join
 from ledgerfold.operators.relational import not_null, skew_join, union_all
 from ledgerfold.sources.bank import Bank, once_each
 

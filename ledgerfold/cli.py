@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from ledgerfold.days import every_day, month_starts
 from ledgerfold.ingest.files import ingest_files
+from ledgerfold.ingest.lines import sort_out_lines
 from ledgerfold.metrics.build import build_tables
 from ledgerfold.plans.end_to_end import serve_from_files
 from ledgerfold.plans.ready_made import all_queries
@@ -18,6 +19,7 @@ from ledgerfold.session import build_session, read_settings
 from ledgerfold.sources.adhoc import run_statement
 from ledgerfold.sources.bank import Bank
 from ledgerfold.sources.catalog import Database
+from ledgerfold.sources.delimited import Delivery
 from ledgerfold.store.feature_store import FeatureStore
 
 log = logging.getLogger(__name__)
@@ -42,7 +44,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load a folder of delimited files into the eight source tables."""
-    ingest_files(spark, args.folder, args.database, newest_only=args.newest_only)
+    if args.quarantine:
+        sort_out_lines(Delivery(spark, args.folder).lines(), Database(spark, args.database))
+    else:
+        ingest_files(spark, args.folder, args.database, newest_only=args.newest_only)
 
 
 def check(spark: SparkSession, args: Namespace) -> int:
@@ -128,52 +133,72 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
     parser.set_defaults(location=None)
     commands = parser.add_subparsers(required=True, metavar="command")
+    _add_loading_commands(commands)
+    _add_building_commands(commands)
+    _add_store_commands(commands)
+    return parser
 
-    def add(command: Command, in_database: bool = True) -> argparse.ArgumentParser:
-        added = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
-        added.set_defaults(command=command)
-        if in_database:
-            added.add_argument("--database", required=True)
-            added.add_argument("--location", help="the database's folder, if the catalog doesn't know it yet")
-        return added
 
-    day, moment = {"type": date.fromisoformat}, {"type": datetime.fromisoformat}
-    as_of = {**day, "default": datetime.now(UTC).date(), "help": "yyyy-mm-dd; today in UTC by default"}
-    history = {"action": "store_true", "help": "read the backfilled snapshots instead of the current tables"}
-    settings = {"metavar": "FILE", "help": "JSON settings"}
+def _add(commands, command: Command, in_database: bool = True) -> argparse.ArgumentParser:
+    options = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+    options.set_defaults(command=command)
+    if in_database:
+        options.add_argument("--database", required=True)
+        options.add_argument("--location", help="the database's folder, if the catalog doesn't know it yet")
+    return options
 
-    options = add(ingest)
+
+def _add_loading_commands(commands) -> None:
+    settings = {"metavar": "FILE", "help": "JSON settings"}
+    options = _add(commands, ingest)
     options.add_argument("folder")
-    options.add_argument("--newest-only", action="store_true", help="keep only the last line of each id")
-    add(check).add_argument("--settings", **settings)
-    options = add(sql)
+    modes = options.add_mutually_exclusive_group()
+    modes.add_argument("--newest-only", action="store_true", help="keep only the last line of each id")
+    modes.add_argument("--quarantine", action="store_true", help="set faulty lines aside instead of nulling fields")
+
+    _add(commands, check).add_argument("--settings", **settings)
+
+    options = _add(commands, sql)
     options.add_argument("statement")
     options.add_argument("--settings", **settings)
     options.add_argument("--show", type=int, metavar="ROWS", help="also print so many rows")
-    add(build).add_argument("--as-of", **as_of)
-    options = add(backfill)
-    options.add_argument("first", **day)
-    options.add_argument("last", **day)
+
+
+def _add_building_commands(commands) -> None:
+    as_of = {"type": date.fromisoformat, "default": datetime.now(UTC).date(), "help": "today in UTC by default"}
+    _add(commands, build).add_argument("--as-of", **as_of)
+
+    options = _add(commands, backfill)
+    options.add_argument("first", type=date.fromisoformat)
+    options.add_argument("last", type=date.fromisoformat)
     options.add_argument("--monthly", action="store_true", help="only the first of each month")
     options.add_argument("--recompute", action="store_true", help="replace the dates that are already stored")
-    add(apply).add_argument("--history", **history)
-    add(views)
-    options = add(retrieve)
+
+    options = _add(commands, run)
+    options.add_argument("folder")
+    options.add_argument("--as-of", **as_of)
+
+    options = _add(commands, query, in_database=False)
+    options.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
+    options.add_argument("data_dir")
+    options.add_argument("--output", help="a new folder for the result; without it, the first rows are printed")
+
+
+def _add_store_commands(commands) -> None:
+    history = {"action": "store_true", "help": "read the backfilled snapshots instead of the current tables"}
+    moment = {"type": datetime.fromisoformat, "help": "ISO date or time, in UTC unless it has a zone"}
+    _add(commands, apply).add_argument("--history", **history)
+    _add(commands, views)
+
+    options = _add(commands, retrieve)
     options.add_argument("requests")
     options.add_argument("output")
     options.add_argument("--history", **history)
-    options = add(publish)
-    options.add_argument("--start", **moment, help="ISO date or time; an incremental run starts where the last ended")
-    options.add_argument("--end", **moment, required=True, help="ISO date or time, in UTC unless it has a zone")
+
+    options = _add(commands, publish)
+    options.add_argument("--start", **moment)
+    options.add_argument("--end", **moment, required=True)
     options.add_argument("--history", **history)
     modes = options.add_mutually_exclusive_group()
-    modes.add_argument("--incremental", action="store_true", help="upsert only what is new since the last run")
+    modes.add_argument("--incremental", action="store_true", help="start where the last run ended, and upsert")
     modes.add_argument("--key-values", action="store_true", help="write one row per entity and feature")
-    options = add(run)
-    options.add_argument("folder")
-    options.add_argument("--as-of", **as_of)
-    options = add(query, in_database=False)
-    options.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
-    options.add_argument("data_dir")
-    options.add_argument("--output", help="a new folder for the result; without it, the first rows are printed")
-    return parser

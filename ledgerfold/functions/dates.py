@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+TIME_TYPES = ("date", "timestamp", "timestamp_ntz")
 
 # The bank writes a day as yyMMdd and an instant as yyMMdd HH:mm:ss. These patterns match real ones only.
 _UP_TO_THE_28TH = "(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])"
@@ -26,19 +27,29 @@ def is_instant(text: Column) -> Column:
 
 
 def parse_day(text: Column, pivot: int | None = None) -> Column:
-    """The date that yyMMdd text names, else null. Years are 20yy, or 19yy from ``pivot`` on.
+    """The date that yyMMdd text names, else null. Years are 20yy, or 19yy from ``pivot`` on."""
+    return F.when(is_day(text), day_of_digits(text, pivot))
 
-    This is on the path of every ledger row, where it is about three times as fast as ``try_to_date``.
+
+def day_of_digits(text: Column, pivot: int | None = None) -> Column:
+    """The date of text that is known to pass ``is_day``. Other text gives some date or null, but no error.
+
+    This is on the path of every ledger row, where arithmetic is several times as fast as ``try_to_date``.
     """
     if pivot is not None and not 1 <= pivot <= 99:
         raise ValueError(f"The century pivot must lie between 1 and 99, not {pivot}")
-    return F.when(is_day(text), _leading_day(text, pivot))
+    number = text.try_cast("int")
+    year, month, day = (number / 10_000).cast("int"), (number / 100).cast("int") % 100, number % 100
+    if pivot is not None:
+        year = F.when(year >= pivot, year - 100).otherwise(year)
+    return F.date_add(F.add_months(F.lit(date(2000, 1, 1)), year * 12 + month - 1), day - 1)
 
 
 def parse_instant(text: Column) -> Column:
     """The UTC timestamp that yyMMdd HH:mm:ss text names, else null."""
     time_of_day = _two_digits(text, 8) * 3600 + _two_digits(text, 11) * 60 + _two_digits(text, 14)
-    return F.when(is_instant(text), F.timestamp_seconds(_seconds_until(_leading_day(text)) + time_of_day))
+    day = day_of_digits(text.substr(1, 6))
+    return F.when(is_instant(text), F.timestamp_seconds(_seconds_until(day) + time_of_day))
 
 
 def as_day(rows: DataFrame, name: str) -> Column:
@@ -97,11 +108,5 @@ def _two_digits(text: Column, position: int) -> Column:
     return text.substr(position, 2).try_cast("int")
 
 
-def _leading_day(text: Column, pivot: int | None = None) -> Column:
-    year = _two_digits(text, 1)
-    century = 2000 if pivot is None else F.when(year >= pivot, 1900).otherwise(2000)
-    return F.make_date(year + century, _two_digits(text, 3), _two_digits(text, 5))
-
-
 def _seconds_until(day: Column | str) -> Column:
     return F.unix_date(day).cast("bigint") * SECONDS_PER_DAY

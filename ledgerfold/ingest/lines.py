@@ -1,13 +1,12 @@
-"""Validating a delivery that is archived as one row per line."""
+"""Validating a delivery that is given as one row per line, from ``Delivery.lines`` or from an archive."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.fields import parse_field, split_fields
 from ledgerfold.operators.relational import latest_per_key, not_null, union_all, with_columns_once
-from ledgerfold.session import run_concurrently
+from ledgerfold.sources.catalog import Database
 from ledgerfold.sources.layouts import LAYOUTS, id_column
-from ledgerfold.sources.stored import StoredTable
 
 QUARANTINE = "quarantine"
 QUARANTINE_COLUMNS = ("line_id", "table_name", "file_name", "line_no", "reason", "column_name", "line")
@@ -42,14 +41,12 @@ def check_lines(lines: DataFrame, table: str) -> DataFrame:
     return checked.withColumns({"reason": F.get("fault", 0), "column_name": F.get("fault", 1)}).drop("fault")
 
 
-def sort_out_lines(lines: DataFrame, folder: str) -> dict[str, StoredTable]:
-    """Store sound lines as typed rows, one table each, and the faulty ones in the table ``quarantine``."""
+def sort_out_lines(lines: DataFrame, database: Database) -> dict[str, int]:
+    """Replace the source tables by the sound lines and ``quarantine`` by the faulty ones; return the row counts."""
     checked = {table: check_lines(lines, table) for table in LAYOUTS}
     rows = {QUARANTINE: union_all(*(not_null(part, "reason").select(*QUARANTINE_COLUMNS) for part in checked.values()))}
     rows |= {table: checked[table].where(F.isnull("reason")).select(*LAYOUTS[table]) for table in LAYOUTS}
-    tables = {name: StoredTable(lines.sparkSession, f"{folder}/{name}") for name in rows}
-    run_concurrently(lines.sparkSession, lambda name: tables[name].overwrite(rows[name]), tables)
-    return tables
+    return database.overwrite(rows)
 
 
 def delivered_changes(lines: DataFrame, table: str) -> DataFrame:

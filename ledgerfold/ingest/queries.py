@@ -10,6 +10,7 @@ from ledgerfold.plans.calendar import AS_OF
 from ledgerfold.scratch import scratch_path
 from ledgerfold.sources.adhoc import run_statement
 from ledgerfold.sources.bank import Bank, read_lines
+from ledgerfold.sources.catalog import scratch_database
 
 # Totalled per account before the join, so that the busiest account reaches it as a few rows.
 LOAD_CHECK_STATEMENT = """
@@ -33,7 +34,9 @@ def adhoc_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sound lines of a delivery as typed tables, and return the faulty ones with their reason."""
-    return sort_out_lines(read_lines(spark, data_dir), scratch_path(spark, "lines"))[QUARANTINE].read()
+    database = scratch_database(spark)
+    sort_out_lines(read_lines(spark, data_dir), database)
+    return database.table(QUARANTINE)
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ class TransactionTables:
         """
         self.create(backlog)
         months = StoredTable(self.spark, scratch_path(self.spark, "backlog"), by_month("posted_at"))
-        months.overwrite(backlog)
+        months.append(backlog)
         by_delivery = months.read().groupBy(months.partitioning.label(backlog).alias("month"))
         for extent in sorted(by_delivery.agg(*_extent()).collect()):
             self._add(months.read([extent.month]), extent, name=f"{extent.month} ({extent.row_count} rows)")

@@ -1,13 +1,17 @@
-"""Joins along time that never pair a key's requests with all of its history."""
+"""The point-in-time join, which never pairs a key's requests with all of its history.
 
-from collections.abc import Mapping, Sequence
+Both sides are merged into one timeline per key, in one shuffle and without fan-out, and each request takes the
+last history row before it. A key that is hot on either side is split.
+"""
+
+from copy import copy
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from ledgerfold.functions.dates import microseconds
+from ledgerfold.functions.dates import TIME_TYPES, as_instant, microseconds
 from ledgerfold.operators.relational import not_null, union_all
 from ledgerfold.operators.running import running_max, with_running
 
@@ -15,60 +19,62 @@ from ledgerfold.operators.running import running_max, with_running
 MAX_BROADCAST_REQUESTS = 1_000_000
 
 
-def as_of_join(
-    requests: DataFrame,
-    history: DataFrame,
-    key: str,
-    request_time: str,
-    stamp: str,
-    ttl: timedelta | None = None,
-    *,
-    like: DataFrame | None = None,
-    request_count: int | None = None,
-) -> DataFrame:
-    """Give each request the columns of its key's latest history row stamped at or before its time.
-
-    They are all null if there is no such row, or if it is more than ``ttl`` older than the request. A row is
-    taken whole, so a null in it is never filled from an older one. Of rows with the same stamp the greatest
-    wins, which makes the result repeatable.
-
-    Both sides are merged into one timeline per key, in one shuffle and without fan-out. A key that is hot on
-    either side is split. If ``request_count`` shows the requests to be few, only the history near them is
-    shuffled. ``like`` may name a frame with the same keys and times as ``requests`` that is cheaper to read.
-    """
-    values = [stamp, *(column for column in history.columns if column not in (key, stamp))]
-    taken = [column for column in values if column in requests.columns]
-    if taken:
-        raise ValueError(f"The requests already have the column {', '.join(taken)}")
-    asked = _placed(requests if like is None else like, key, request_time)
-    rows = not_null(history, key, stamp).select(
-        F.col(key).alias("_entity"), F.col(stamp).alias("_time"), F.struct(*values).alias("_row")
-    )
-    are_few = request_count is not None and request_count <= MAX_BROADCAST_REQUESTS
-    candidates = _near_requests(rows, asked, ttl) if are_few and ttl is not None else rows
-    timeline = with_running(
-        union_all(_placed(requests, key, request_time), candidates),
-        ["_entity"],
-        ["_time", "_request"],
-        {"_latest": running_max("_row")},
-        sample_from=union_all(asked, rows),
-    )
-    found = F.col("_latest")
-    if ttl is not None:
-        found = F.when(F.unix_micros("_time") - F.unix_micros(found[stamp]) <= microseconds(ttl), found)
-    answered = timeline.where(F.isnotnull("_request")).withColumn("_latest", found).select("*", "_latest.*")
-    return answered.drop("_entity", "_time", "_request", "_row", "_latest")
-
-
-def _placed(requests: DataFrame, key: str, request_time: str) -> DataFrame:
-    """Put requests on the timeline.
-
-    ``_request`` is null for history rows, which sorts them before the requests of the same instant. Being a
-    hash, it also lets a burst of requests for one key and instant be split.
-    """
-    fields = [field for field in requests.schema if isinstance(field.dataType, AtomicType)]
-    spread = F.hash(*(f"`{field.name}`" for field in fields))
-    return requests.withColumns({"_entity": F.col(key), "_time": F.col(request_time), "_request": spread})
+class AsOfRequests:
+    """Requests to which histories are joined, one after another. They are counted right away, and only once."""
+
+    def __init__(self, requests: DataFrame, time_column: str):
+        kind = dict(requests.dtypes)[time_column]
+        if kind not in TIME_TYPES:
+            raise ValueError(f"The request time {time_column} must be a timestamp or a date, not {kind}")
+        hashable = [f"`{field.name}`" for field in requests.schema if isinstance(field.dataType, AtomicType)]
+        # History rows have no _request, which sorts them before the requests of the same instant. Being a hash, it
+        # also lets a burst of requests for one key and instant be split.
+        self._asked = requests.withColumns({"_time": as_instant(requests, time_column), "_request": F.hash(*hashable)})
+        self._answered = self._asked
+        ends = [F.zeroifnull(F.unix_micros(extreme("_time"))) for extreme in (F.min, F.max)]
+        self._count, self._first, self._last = self._asked.agg(F.count("*"), *ends).first()
+
+    def rows(self) -> DataFrame:
+        """The requests with all that has been joined to them."""
+        return self._answered.drop("_time", "_request")
+
+    def reach(self, ttl: timedelta) -> tuple[Column, Column]:
+        """The first and the last stamp that any request can be served. History outside them needn't be read."""
+        return F.timestamp_micros(F.lit(self._first - microseconds(ttl))), F.timestamp_micros(F.lit(self._last))
+
+    def join(
+        self, history: DataFrame, key: str, stamp: str, ttl: timedelta | None = None, *, daily: bool = False
+    ) -> "AsOfRequests":
+        """Give each request the columns of its key's latest history row stamped at or before its time.
+
+        They are all null if there is no such row, or if it is more than ``ttl`` older than the request. A row is
+        taken whole, so a null in it is never filled from an older one. Of rows with the same stamp the greatest
+        wins, which makes the result repeatable. ``daily`` says that the history has at most one row per key and
+        day, so that it needn't be searched for hot keys.
+        """
+        values = [stamp, *(column for column in history.columns if column not in (key, stamp))]
+        taken = [column for column in values if column in self._answered.columns]
+        if taken:
+            raise ValueError(f"The requests already have the column {', '.join(taken)}")
+        rows = not_null(history, key, stamp).select(
+            F.col(key).alias("_entity"), F.col(stamp).alias("_time"), F.struct(*values).alias("_row")
+        )
+        asked, answered = (requests.withColumn("_entity", F.col(key)) for requests in (self._asked, self._answered))
+        can_prune = ttl is not None and self._count <= MAX_BROADCAST_REQUESTS
+        timeline = with_running(
+            union_all(answered, _near_requests(rows, asked, ttl) if can_prune else rows),
+            ["_entity"],
+            ["_time", "_request"],
+            {"_latest": running_max("_row")},
+            sample_from=asked if daily else union_all(asked, rows),
+        )
+        latest = F.col("_latest")
+        if ttl is not None:
+            latest = F.when(F.unix_micros("_time") - F.unix_micros(latest[stamp]) <= microseconds(ttl), latest)
+        answers = not_null(timeline, "_request").withColumn("_latest", latest).select("*", "_latest.*")
+        joined = copy(self)
+        joined._answered = answers.drop("_entity", "_row", "_latest")
+        return joined
 
 
 def _near_requests(rows: DataFrame, asked: DataFrame, ttl: timedelta) -> DataFrame:
@@ -78,36 +84,3 @@ def _near_requests(rows: DataFrame, asked: DataFrame, ttl: timedelta) -> DataFra
     own, previous = F.xxhash64(entity, period), F.xxhash64(entity, period - length)
     wanted = not_null(asked, "_entity", "_time").select(F.explode(F.array(own, previous)).alias("_wanted"))
     return rows.join(F.broadcast(wanted), own == F.col("_wanted"), "left_semi")
-
-
-def totals_after(
-    probes: DataFrame, daily: DataFrame, keys: Sequence[str], day: str, totals: Mapping[str, Column]
-) -> DataFrame:
-    """For each distinct key and day of ``probes``, aggregates over the key's rows of ``daily`` on later days.
-
-    ``daily`` has one row per key and day, so the calendar bounds each timeline however hot its key is.
-    """
-    marks = not_null(probes, *keys, day).select(*keys, day).distinct().withColumn("_probed", F.lit(True))
-    later_days = (
-        Window.partitionBy(*keys).orderBy(F.unix_date(day).desc()).rangeBetween(Window.unboundedPreceding, -1)
-    )
-    timeline = union_all(marks, daily).withColumns({name: total.over(later_days) for name, total in totals.items()})
-    return timeline.where("_probed").select(*keys, day, *totals)
-
-
-def range_join(
-    points: DataFrame, ranges: DataFrame, key: str, day: str, bounds: tuple[str, str], bin_days: int
-) -> DataFrame:
-    """Match each point with the ranges of its key that contain its day, both bounds included.
-
-    The calendar is cut into bins that become part of the join key, so a point is compared only with the
-    ranges that reach into its own bin. Bins as long as a typical range work best.
-    """
-    first, last = map(F.col, bounds)
-
-    def bin_of(column: Column) -> Column:
-        return F.floor(F.unix_date(column) / bin_days)
-
-    spread = ranges.where(first <= last).withColumn("_bin", F.explode(F.sequence(bin_of(first), bin_of(last))))
-    matched = points.withColumn("_bin", bin_of(F.col(day))).join(spread, [key, "_bin"])
-    return matched.where(F.col(day).between(first, last)).drop("_bin")

@@ -5,16 +5,15 @@ strategy from the real sizes, and means that a lost executor costs at most the i
 """
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.totals import total
-from ledgerfold.operators.relational import skew_join, union_all
-from ledgerfold.scratch import materialize
-
-# A search keeps this many levels as separate tables before it merges them into one.
-MAX_SEPARATE_LEVELS = 16
+from ledgerfold.operators.relational import skew_join, without_keys
+from ledgerfold.scratch import materialize, scratch_path
+from ledgerfold.sources.files import Folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -83,19 +82,21 @@ def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``node`` that a source reaches: the fewest ``hops``, and the lowest ``source`` that is so near.
 
     ``sources`` has a column ``node``, and ``edges`` lead from ``src`` to ``dst``. The search advances from all
-    sources at once, one level at a time, until a level is empty.
+    sources at once, one level at a time, until a level is empty. Each node is written once.
     """
+    spark = edges.sparkSession
     edges = materialize(edges.withColumnRenamed("src", "node"))
-    frontier = materialize(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")).distinct())
-    levels = [frontier]
-    while not frontier.isEmpty():
-        if len(levels) > MAX_SEPARATE_LEVELS:
-            levels = [materialize(union_all(*levels))]
+    levels = Folder(spark, scratch_path(spark, "levels"))
+    level = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")).distinct()
+    reader = spark.read.schema(level.schema)
+    for hops in count():
+        level.write.partitionBy("hops").parquet(levels.path, mode="append")
+        reached = reader.parquet(levels.path)
+        if not levels.exists(f"hops={hops}"):
+            return reached.select("node", "hops", "source")
         neighbours = (
-            frontier.join(edges, "node")
+            edges.join(reached.where(F.col("hops") == hops), "node")
             .groupBy(F.col("dst").alias("node"))
             .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
         )
-        frontier = materialize(neighbours.join(union_all(*levels), "node", "left_anti"))
-        levels.append(frontier)
-    return union_all(*levels)
+        level = without_keys(neighbours, reached, ["node"])

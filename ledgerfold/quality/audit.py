@@ -4,21 +4,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.totals import round_to_cents
+from ledgerfold.metrics.build import CUSTOMERS
 from ledgerfold.scratch import materialize
-from ledgerfold.sources.stored import StoredTable
+from ledgerfold.sources.catalog import Database
 
+HELD_BACK = f"{CUSTOMERS}_quarantine"
 
-def publish_audited(customers: DataFrame, published: StoredTable, quarantine: StoredTable) -> DataFrame:
-    """Publish the customer rows that break no rule, quarantine the others, and return what those broke.
 
-    The rows are checked in scratch space and both tables are written from that one copy, so readers never see
-    an unchecked row and each client ends up in exactly one table.
+def publish_audited(customers: DataFrame, database: Database) -> DataFrame:
+    """Publish the rows that break no rule as the customer metrics, quarantine the others, and return what they broke.
+
+    The rows are checked in scratch space, and both tables are replaced together from that one copy. Readers
+    therefore never see an unchecked row, and each client is always in exactly one of the tables.
     """
     checked = materialize(customers.withColumn("findings", _findings()))
     is_plausible = F.size("findings") == 0
-    quarantine.overwrite(checked.where(~is_plausible))
-    published.overwrite(checked.where(is_plausible).drop("findings"))
-    return quarantine.read().select("client_id", F.inline("findings"))
+    published, held_back = checked.where(is_plausible).drop("findings"), checked.where(~is_plausible)
+    database.overwrite({CUSTOMERS: published, HELD_BACK: held_back})
+    return database.table(HELD_BACK).select("client_id", F.inline("findings"))
 
 
 def _findings() -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.dates import microseconds, utc_day
 from ledgerfold.functions.totals import round_to_cents, total
 from ledgerfold.metrics.activity import ACCOUNT_DAY, flows, trailing_days
-from ledgerfold.operators.as_of import as_of_join
+from ledgerfold.operators.as_of import AsOfRequests
 from ledgerfold.operators.relational import not_null, union_all
 from ledgerfold.sources.bank import Bank
 from ledgerfold.store.retrieval import REQUEST_TIME, require_columns
@@ -23,7 +23,7 @@ def coverage_by_ttl(requests: DataFrame, view: FeatureView, source: DataFrame, t
     """
     require_columns(requests, [view.key, REQUEST_TIME])
     stamps = view.only().conform(source)
-    matched = as_of_join(requests, stamps, view.key, REQUEST_TIME, STAMP)
+    matched = AsOfRequests(requests, REQUEST_TIME).join(stamps, view.key, STAMP, daily=view.is_daily(source)).rows()
     has_key = F.isnotnull(view.key) & F.isnotnull(REQUEST_TIME)
     age = F.unix_micros(REQUEST_TIME) - F.unix_micros(STAMP)
 

@@ -16,11 +16,11 @@ from ledgerfold.quality.expectations import check_expectations, find_orphans
 from ledgerfold.quality.freshness import coverage_by_ttl, monthly_snapshot_error
 from ledgerfold.quality.ledger import posting_delays, reconcile_balances
 from ledgerfold.quality.profile import profile_columns
-from ledgerfold.scratch import materialize, scratch_path
+from ledgerfold.scratch import materialize
 from ledgerfold.session import read_settings
 from ledgerfold.sources.bank import Bank, read_requests
+from ledgerfold.sources.catalog import scratch_database
 from ledgerfold.sources.layouts import LAYOUTS
-from ledgerfold.sources.stored import StoredTable
 from ledgerfold.store.definitions import ACTIVITY_VIEW, CUSTOMER_FEATURES
 
 CANDIDATE_TTL_DAYS = (1, 7, 30, 90)
@@ -55,14 +55,13 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the plausible customer rows, hold back the others, and list the rules they broke."""
-    published, quarantine = (StoredTable(spark, scratch_path(spark, name)) for name in ("published", "quarantine"))
-    return publish_audited(customer_metrics(spark, data_dir), published, quarantine)
+    return publish_audited(customer_metrics(spark, data_dir), scratch_database(spark))
 
 
 def feature_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many requests would find live account features under four times-to-live."""
-    stamps = materialize(activity_history(Bank.in_folder(spark, data_dir)).select("account_id", "feature_date"))
-    return coverage_by_ttl(read_requests(spark, data_dir), ACTIVITY_VIEW, stamps, CANDIDATE_TTL_DAYS)
+    history = activity_history(Bank.in_folder(spark, data_dir))
+    return coverage_by_ttl(read_requests(spark, data_dir), ACTIVITY_VIEW, history, CANDIDATE_TTL_DAYS)
 
 
 def feature_staleness_error(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.days import Span, every_day
-from ledgerfold.functions.dates import as_day, as_instant, is_day
+from ledgerfold.functions.dates import as_day, as_instant, day_of_digits, is_day
 from ledgerfold.sources.catalog import Database
 from ledgerfold.sources.layouts import LAYOUTS, LINES_SCHEMA, REQUESTS_SCHEMA, extract_schema
 
@@ -107,11 +107,12 @@ def ledger(trans: DataFrame, *spans: Span) -> DataFrame:
     The spans are tested on the stored column, so that they reach the scan and only surviving rows are parsed.
     """
     if dict(trans.dtypes)["date"] == "string":
+        day = day_of_digits(F.col("date"))
         dated = _text_within(spans) if spans else is_day(F.col("date"))
     else:
         day = as_day(trans, "date")
         dated = reduce(or_, (day.between(*span) for span in spans)) if spans else day.isNotNull()
-    return typed(trans.where(F.isnotnull("account_id") & dated), "trans")
+    return typed(trans.where(F.isnotnull("account_id") & dated).withColumn("date", day), "trans")
 
 
 def once_each(transactions: DataFrame, *columns: Column | str) -> DataFrame:

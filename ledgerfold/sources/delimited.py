@@ -7,12 +7,16 @@ Fields are read as text and converted afterwards. Schema inference would read ev
 leading zero of early dates, and let a single dirty value change a column's type.
 """
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.fields import QUOTE, SEPARATOR, parse_field
+from ledgerfold.operators.relational import union_all
+from ledgerfold.operators.running import running_sum, with_running
+from ledgerfold.scratch import materialize
 from ledgerfold.sources.files import Entry, Folder
 from ledgerfold.sources.layouts import LAYOUTS
 
@@ -47,23 +51,52 @@ class Delivery:
         Missing, empty and unreadable fields are null, surplus ones are dropped, and text is never trimmed.
         ``line_order`` sorts rows like the lines they came from, also when a file is split over several tasks.
         """
-        reader = self.spark.read.schema(_text_schema(table)).options(**_CSV_OPTIONS)
-        text = reader.csv(f"{self.folder.path}/{_file_pattern(table)}")
-        line_order = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-        return text.select(*self._typed_columns(table), line_order.alias("line_order"))
+        paths = _paths(self.files([table])[table])
+        text = self.spark.read.schema(_text_schema(table)).options(**_CSV_OPTIONS).csv(paths)
+        return text.select(*self._typed_columns(table), _line_order())
 
     def watch(self, table: str, **source_options) -> DataFrame:
         """The same rows, without ``line_order``, as a stream of the files that arrive."""
         reader = self.spark.readStream.schema(_text_schema(table)).options(**_CSV_OPTIONS, **source_options)
         return reader.csv(f"{self.folder.path}/{_file_pattern(table)}").select(self._typed_columns(table))
 
+    def lines(self, tables: Iterable[str] = LAYOUTS) -> DataFrame:
+        """Every line of the tables' files as it is, for validating them or for applying them as corrections.
+
+        ``line_no`` counts from 1 in each file or part, and ``line_id`` through the whole delivery.
+        """
+        texts = [
+            self.spark.read.text(_paths(files)).select(
+                F.lit(table).alias("table_name"), self._file_name(table), F.col("value").alias("line"), _line_order()
+            )
+            for table, files in self.files(tables).items()
+        ]
+        origin = {"delivery": F.lit(self.folder.path), "path": F.col("line_order.file_path")}
+        numbered = text = materialize(union_all(*texts)).withColumns(origin)
+        for number, within in (("line_id", "delivery"), ("line_no", "path")):
+            count = {number: running_sum(F.lit(1))}
+            numbered = with_running(numbered, [within], ["line_order"], count, sample_from=text)
+        return numbered.select("line_id", "table_name", "file_name", "line_no", "line")
+
     def _typed_columns(self, table: str) -> list[Column]:
+        fields = [parse_field(F.col(name), kind).alias(name) for name, kind in LAYOUTS[table].items()]
+        return [self._file_name(table), *fields]
+
+    def _file_name(self, table: str) -> Column:
         in_folder = rf"\Q{self.folder.uri_path()}\E/(?:{table}/)?([^/]+)"
         encoded_name = F.regexp_extract("_metadata.file_path", in_folder, 1)
         # URL decoding would take a plus for a space.
-        file_name = F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
-        fields = [parse_field(F.col(name), kind).alias(name) for name, kind in LAYOUTS[table].items()]
-        return [file_name.alias("file_name"), *fields]
+        return F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def _paths(files: list[Entry]) -> list[str]:
+    """The paths, escaped because Spark takes each for a glob pattern."""
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", entry.path) for entry in files]
+
+
+def _line_order() -> Column:
+    serial = F.monotonically_increasing_id().alias("serial")
+    return F.struct("_metadata.file_path", "_metadata.file_block_start", serial).alias("line_order")
 
 
 def _file_pattern(table: str) -> str:

@@ -54,9 +54,12 @@ def feature_service_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def materialize_online_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each entity's latest monthly snapshot within the serving range as key-value rows."""
+    """Publish each entity's latest monthly snapshot within the serving range as key-value rows.
+
+    A snapshot has every entity of the one before it, so only the last one in the range needs to be computed.
+    """
     in_range = [day for day in MONTHLY_SNAPSHOTS if SERVING_START <= day <= SERVING_END]
-    sources = metric_tables(Bank.in_folder(spark, data_dir), in_range, rules=HISTORICAL)
+    sources = metric_tables(Bank.in_folder(spark, data_dir), in_range[-1:], rules=HISTORICAL)
     serving = ServingTables(spark, scratch_path(spark, "serving"), BANK_SERVICE)
     return serving.publish_key_values(sources, SERVING_START, SERVING_END)
 

@@ -3,23 +3,19 @@
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgerfold.functions.dates import as_instant, microseconds
-from ledgerfold.operators.as_of import as_of_join
-from ledgerfold.store.views import STAMP, TIME_TYPES, FeatureService, FeatureView
+from ledgerfold.operators.as_of import AsOfRequests
+from ledgerfold.store.views import STAMP, FeatureService, FeatureView
 
 REQUEST_TIME = "event_timestamp"
 
-_ASKED_AT = "_asked_at"
-
 
 def view_features(
     requests: DataFrame, view: FeatureView, source: DataFrame, request_time: str = REQUEST_TIME
 ) -> DataFrame:
     """Each request with ``feature_timestamp`` and the features of one view, all null where no row is live."""
-    asked = _Requests(requests, [view.key], request_time)
-    return asked.attach(asked.rows, view, source, renamed={}).drop(_ASKED_AT)
+    require_columns(requests, [view.key, request_time])
+    return _join_view(AsOfRequests(requests, request_time), view, source, renamed={}).rows()
 
 
 def service_features(
@@ -29,12 +25,13 @@ def service_features(
 
     ``sources`` holds each view's source table by name. A feature whose name is taken gets its view's as a prefix.
     """
-    asked = _Requests(requests, [view.key for view in service.views], request_time)
-    answered = asked.rows
-    for view in service.views:
-        renamed = service.renamed_on_clash(view, requests.columns) | {STAMP: "_stamp"}
-        answered = asked.attach(answered, view, sources[view.source], renamed).drop("_stamp")
-    return answered.drop(_ASKED_AT)
+    require_columns(requests, [*(view.key for view in service.views), request_time])
+    answered = AsOfRequests(requests, request_time)
+    stamps = [f"_stamp_{position}" for position in range(len(service.views))]
+    for view, stamp in zip(service.views, stamps):
+        renamed = service.renamed_on_clash(view, requests.columns) | {STAMP: stamp}
+        answered = _join_view(answered, view, sources[view.source], renamed)
+    return answered.rows().drop(*stamps)
 
 
 def require_columns(requests: DataFrame, columns: Iterable[str]) -> None:
@@ -44,23 +41,6 @@ def require_columns(requests: DataFrame, columns: Iterable[str]) -> None:
         raise ValueError(f"The requests lack the column {', '.join(missing)}")
 
 
-class _Requests:
-    """Checked requests, with their number and their first and last time in microseconds."""
-
-    def __init__(self, requests: DataFrame, keys: list[str], request_time: str):
-        require_columns(requests, [*keys, request_time])
-        kind = dict(requests.dtypes)[request_time]
-        if kind not in TIME_TYPES:
-            raise ValueError(f"The request time {request_time} must be a timestamp or a date, not {kind}")
-        self.rows = requests.withColumn(_ASKED_AT, as_instant(requests, request_time))
-        ends = [F.zeroifnull(F.unix_micros(extreme(_ASKED_AT))) for extreme in (F.min, F.max)]
-        self.count, self.first, self.last = self.rows.agg(F.count("*"), *ends).first()
-
-    def attach(self, answered: DataFrame, view: FeatureView, source: DataFrame, renamed: dict[str, str]) -> DataFrame:
-        """Add a view's columns to the answers so far. History that no request can reach isn't read."""
-        start, end = (F.timestamp_micros(F.lit(at)) for at in (self.first - microseconds(view.ttl), self.last))
-        history = view.conform(view.stamped_between(source, start, end)).withColumnsRenamed(renamed)
-        stamp = renamed.get(STAMP, STAMP)
-        return as_of_join(
-            answered, history, view.key, _ASKED_AT, stamp, view.ttl, like=self.rows, request_count=self.count
-        )
+def _join_view(requests: AsOfRequests, view: FeatureView, source: DataFrame, renamed: dict[str, str]) -> AsOfRequests:
+    history = view.conform(view.stamped_between(source, *requests.reach(view.ttl))).withColumnsRenamed(renamed)
+    return requests.join(history, view.key, renamed.get(STAMP, STAMP), view.ttl, daily=view.is_daily(source))

@@ -7,11 +7,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.dates import as_instant, utc_day
+from ledgerfold.functions.dates import TIME_TYPES, as_instant, utc_day
 
 STAMP = "feature_timestamp"
 
-TIME_TYPES = ("date", "timestamp", "timestamp_ntz")
 _WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
 _NUMBERS = (*_WHOLE_NUMBERS, "float", "double", "decimal")
 # The types a feature can be declared with, and the source types each may be made from.
@@ -87,11 +86,15 @@ class FeatureView:
         """The event time of the source's rows as a timestamp; a date means its midnight in UTC."""
         return as_instant(source, self.event_time)
 
+    def is_daily(self, source: DataFrame) -> bool:
+        """Whether the source's event time is a date."""
+        return dict(source.dtypes)[self.event_time] == "date"
+
     def stamped_between(self, source: DataFrame, start: Column | None, end: Column) -> DataFrame:
         """The source's rows stamped from the timestamp ``start``, if there is one, through ``end``."""
         self.check(source)
         rows = source.where(self.stamp(source) <= end if start is None else self.stamp(source).between(start, end))
-        if dict(source.dtypes)[self.event_time] != "date":
+        if not self.is_daily(source):
             return rows
         # Said once more in terms of the stored column, so that the scan can skip partitions and row groups.
         day = F.col(self.event_time)

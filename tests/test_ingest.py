@@ -55,14 +55,14 @@ def test_damaged_lines_keep_their_readable_fields(spark, tmp_path):
         "x;2;250229;CREDIT;;n/a",
         "3;;;;;;;;;;;250101;surplus",
     ]
-    (tmp_path / "trans_a b+c%.csv").write_text("\n".join(lines), encoding="utf-8", newline="\r\n")
+    (tmp_path / "trans_a b+c%[1].csv").write_text("\n".join(lines), encoding="utf-8", newline="\r\n")
     posted = instant("2025-01-01 10:00")
     expected = [
         (1, 2, date(2003, 5, 6), "DEBIT ", None, 1.5, -2, None, None, "a\\", " ž; 🙂 ", posted),
         (None, 2, None, "CREDIT", *[None] * 8),
         (3, *[None] * 11),
     ]
-    assert_rows(read_transactions(spark, str(tmp_path)), [("trans_a b+c%.csv", *row) for row in expected])
+    assert_rows(read_transactions(spark, str(tmp_path)), [("trans_a b+c%[1].csv", *row) for row in expected])
 
 
 def test_line_order_holds_when_a_file_is_split_over_tasks(spark, tmp_path):
@@ -72,6 +72,15 @@ def test_line_order_holds_when_a_file_is_split_over_tasks(spark, tmp_path):
     assert [client.client_id for client in clients] == list(range(300))
 
 
+def test_lines_are_numbered_within_their_file_and_through_the_delivery(spark, tmp_path):
+    files = {"loan_1.csv": ["header", "", *map(str, range(200))], "loan_2.csv": ["header", " last "]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n", newline="\r\n")
+    in_order = [("loan", name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        assert_rows(Delivery(spark, tmp_path).lines(["loan"]), [(n, *line) for n, line in enumerate(in_order, 1)])
+
+
 def test_newest_only_keeps_the_last_line_of_each_id(spark, tmp_path):
     folder, database = write_files(tmp_path / "files"), scratch_database(spark)
     (tmp_path / "files" / "order_2.csv").write_text("header\n1;10;X;1;\n1;10;Y;2;\n;10;Z;3;\n")
@@ -92,12 +101,12 @@ def test_the_first_fault_of_a_line_is_reported(spark):
     assert_rows(checked.select("line", "reason", "column_name"), [(line, *fault) for line, fault in faults.items()])
 
 
-def test_each_line_is_either_accepted_or_quarantined(spark, tmp_path):
+def test_each_line_is_either_accepted_or_quarantined(spark):
     lines = lines_of(spark, "account", '1;2;"a;b";030506', "2;x;;").union(lines_of(spark, "unknown", "1"))
-    tables = sort_out_lines(lines, str(tmp_path))
-    assert_rows(tables["account"].read(), [(1, 2, "a;b", date(2003, 5, 6))])
-    assert_rows(tables["quarantine"].read(), [(3, "account", "account.csv", 3, "bad_number", "district_id", "2;x;;")])
-    assert_rows(tables["loan"].read(), [])
+    database = scratch_database(spark)
+    assert sort_out_lines(lines, database) == dict.fromkeys(TABLES, 0) | {"account": 1, "quarantine": 1}
+    assert_rows(database.table("account"), [(1, 2, "a;b", date(2003, 5, 6))])
+    assert_rows(database.table("quarantine"), [(3, "account", "account.csv", 3, "bad_number", "district_id", "2;x;;")])
 
 
 def test_a_copy_is_recognised_in_any_later_delivery(spark, tmp_path):

@@ -7,14 +7,16 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerfold.operators.as_of import MAX_BROADCAST_REQUESTS, as_of_join, range_join
+from ledgerfold.operators.as_of import AsOfRequests
 from ledgerfold.operators.graphs import connected_components, nearest_sources, pagerank
+from ledgerfold.operators.ranges import range_join
 from ledgerfold.operators.relational import latest_per_key, skew_join, totals_per_entity
 from ledgerfold.operators.running import MIN_BLOCK_ROWS_SETTING, running_max, running_min, running_sum, with_running
 from ledgerfold.scratch import materialize
 from tests.support import assert_rows, executed_plan, frame, instant, rows_of, settings
 
 SIXTEEN_TASKS = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+BROADCAST_LIMIT = "ledgerfold.operators.as_of.MAX_BROADCAST_REQUESTS"
 START = instant("2025-03-08")
 
 
@@ -53,9 +55,10 @@ def test_a_hot_key_is_scanned_by_many_tasks(spark):
 
 
 @pytest.mark.parametrize(
-    ("ttl", "request_count"), [(None, 300), (timedelta(hours=3), None), (timedelta(hours=3), 300), (timedelta(0), 300)]
+    ("ttl", "broadcast_limit"), [(None, 300), (timedelta(hours=3), 0), (timedelta(hours=3), 300), (timedelta(0), 300)]
 )
-def test_as_of_join_equals_a_search_of_all_history(spark, ttl, request_count):
+def test_as_of_join_equals_a_search_of_all_history(spark, monkeypatch, ttl, broadcast_limit):
+    monkeypatch.setattr(BROADCAST_LIMIT, broadcast_limit)
     rng = random.Random(2)
 
     def key_and_time():
@@ -70,15 +73,8 @@ def test_as_of_join_equals_a_search_of_all_history(spark, ttl, request_count):
         live = [(stamp, value) for stamp, value in known if ttl is None or at - stamp <= ttl]
         latest = max(live, key=lambda row: (row[0], -1 if row[1] is None else row[1]), default=(None, None))
         expected.append((request, key, at, *latest))
-    joined = as_of_join(
-        frame(spark, "request int, key int, at timestamp", requests),
-        frame(spark, "key bigint, stamp timestamp, value int", history),
-        "key",
-        "at",
-        "stamp",
-        ttl,
-        request_count=request_count,
-    )
+    asked = AsOfRequests(frame(spark, "request int, key int, at timestamp", requests), "at")
+    joined = asked.join(frame(spark, "key bigint, stamp timestamp, value int", history), "key", "stamp", ttl).rows()
     assert dict(joined.dtypes)["key"] == "int"
     assert_rows(joined, expected)
 
@@ -88,17 +84,18 @@ def test_a_burst_of_requests_for_one_key_and_instant_is_split(spark, key):
     requests = frame(spark, "request int, key int, at timestamp", [(n, key, START) for n in range(4000)])
     history = frame(spark, "key int, stamp timestamp", [(1, START)])
     with settings(spark, SIXTEEN_TASKS):
-        joined = as_of_join(requests, history, "key", "at", "stamp")
+        joined = AsOfRequests(requests, "at").join(history, "key", "stamp", daily=True).rows()
         assert largest_task_share(joined) < 0.2
     assert_rows(joined.groupBy("stamp").count(), [(START if key else None, 4000)])
 
 
-@pytest.mark.parametrize("request_count", [MAX_BROADCAST_REQUESTS, MAX_BROADCAST_REQUESTS + 1])
-def test_requests_are_broadcast_only_up_to_the_limit(spark, request_count):
-    requests = frame(spark, "key int, at timestamp", [(1, START)])
+@pytest.mark.parametrize("request_count", [2, 3])
+def test_requests_are_broadcast_only_up_to_the_limit(spark, monkeypatch, request_count):
+    monkeypatch.setattr(BROADCAST_LIMIT, 2)
+    requests = frame(spark, "key int, at timestamp", [(1, START)] * request_count)
     history = frame(spark, "key int, stamp timestamp", [(1, START)])
-    joined = as_of_join(requests, history, "key", "at", "stamp", timedelta(1), request_count=request_count)
-    assert ("Broadcast" in executed_plan(joined)) == (request_count <= MAX_BROADCAST_REQUESTS)
+    joined = AsOfRequests(requests, "at").join(history, "key", "stamp", timedelta(1)).rows()
+    assert ("Broadcast" in executed_plan(joined)) == (request_count <= 2)
 
 
 def test_range_join_finds_each_containing_range_once(spark):
@@ -163,8 +160,7 @@ def test_pagerank_spreads_the_score_of_nodes_without_edges(spark):
     assert_rows(pagerank(nodes, edges, iterations=1, damping=0.8), expected)
 
 
-def test_nearest_sources_follows_direction_and_prefers_the_lowest_source(spark, monkeypatch):
-    monkeypatch.setattr("ledgerfold.operators.graphs.MAX_SEPARATE_LEVELS", 2)
+def test_nearest_sources_follows_direction_and_prefers_the_lowest_source(spark):
     edges = [(1, 3), (2, 3), (3, 4), (4, 5), (5, 3), (5, 6), (6, 2), (2, 7), (3, 7), (9, 1)]
     reached = nearest_sources(frame(spark, "node bigint", [(2,), (1,)]), frame(spark, "src bigint, dst bigint", edges))
     assert_rows(reached, [(1, 0, 1), (2, 0, 2), (3, 1, 1), (4, 2, 1), (5, 3, 1), (6, 4, 1), (7, 1, 2)])

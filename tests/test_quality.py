@@ -7,13 +7,13 @@ import pytest
 from ledgerfold.metrics.build import CUSTOMERS, metric_table
 from ledgerfold.metrics.queries import customer_metrics
 from ledgerfold.plans.ready_made import expected_sql
-from ledgerfold.quality.audit import publish_audited
+from ledgerfold.quality.audit import HELD_BACK, publish_audited
 from ledgerfold.quality.distributions import correlations, estimate_quantiles, population_stability
 from ledgerfold.quality.expectations import check_expectations
 from ledgerfold.quality.ledger import reconcile_balances
 from ledgerfold.quality.profile import profile_columns, summarize_features
 from ledgerfold.quality.queries import approx_feature_quantiles
-from ledgerfold.sources.stored import StoredTable
+from ledgerfold.sources.catalog import scratch_database
 from tests.small_bank import AS_OF, TABLES
 from tests.support import assert_rows, bank_of, duck, frame, rows_of, sample_folder
 
@@ -49,14 +49,14 @@ def test_only_entries_that_dont_add_up_are_reported(spark):
     assert_rows(reconcile_balances(bank_of(spark, **TABLES)), [(12, 10, 11, 9999, 11249, -1250)])
 
 
-def test_every_client_is_either_published_or_held_back(spark, tmp_path):
-    published, quarantine = StoredTable(spark, tmp_path / "published"), StoredTable(spark, tmp_path / "quarantine")
+def test_every_client_is_either_published_or_held_back(spark):
+    database = scratch_database(spark)
     customers = metric_table(bank_of(spark, **TABLES), [AS_OF], CUSTOMERS)
-    findings = publish_audited(customers, published, quarantine)
+    findings = publish_audited(customers, database)
     assert_rows(findings, [(1, "untyped_amount", 50), (2, "untyped_amount", 50), (3, "negative_age", -28)])
-    assert_rows(quarantine.read().select("client_id"), [(1,), (2,), (3,)])
-    assert_rows(published.read().select("client_id"), [(4,), (5,)])
-    assert published.read().columns == customers.columns
+    assert_rows(database.table(HELD_BACK).select("client_id"), [(1,), (2,), (3,)])
+    assert_rows(database.table(CUSTOMERS).select("client_id"), [(4,), (5,)])
+    assert database.table(CUSTOMERS).columns == customers.columns
 
 
 def test_only_a_shifted_feature_drifts(spark):

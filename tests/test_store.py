@@ -102,6 +102,12 @@ def test_requests_without_a_key_or_time_column_are_rejected(spark, history, colu
         service_features(requests_of(spark).drop(column), SERVICE, {VIEW.source: history})
 
 
+def test_each_entity_is_published_with_its_own_latest_row_in_the_range(history, serving):
+    published = serving.publish_key_values({VIEW.source: history}, date(2025, 3, 1), date(2025, 5, 1))
+    expected = [(1, instant("2025-05-01"), None), (2, instant("2025-04-01"), 16_777_216)]
+    assert_rows(published.select("entity_id", "feature_timestamp", "float_value"), expected)
+
+
 def test_a_stopped_publication_leaves_the_previous_table(spark, history, serving):
     sources = {VIEW.source: history}
     published = rows_of(serving.publish_key_values(sources, date(2025, 4, 2), date(2025, 5, 1)))
