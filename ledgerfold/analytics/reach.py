@@ -19,6 +19,8 @@ from ledgerfold.sources.stored import StoredTable
 SKETCH_BITS = 14
 # A frequent-items sketch of m counters is off by at most 3.5 / m of the rows.
 FREQUENT_ITEMS_ERROR = 3.5
+# The tasks' sketches are merged in this many groups first, so that no one task has to read them all.
+MERGE_GROUPS = 256
 
 
 def active_clients(bank: Bank, first: date, last: date) -> DataFrame:
@@ -59,7 +61,7 @@ def add_partner_sketches(table: StoredTable, ledger: DataFrame) -> None:
     dated = not_null(ledger, "partner_ref").withColumn("month", F.trunc("trans_date", "month"))
     # Hashed first, because the sketch would skip an empty string.
     sketches = dated.groupBy(key).agg(F.hll_sketch_agg(F.xxhash64("partner_ref"), SKETCH_BITS).alias("partners"))
-    table.merge(sketches, lambda rows: rows.groupBy(key).agg(F.hll_union_agg("partners").alias("partners")))
+    table.merge(sketches, key, lambda rows: rows.groupBy(key).agg(F.hll_union_agg("partners").alias("partners")))
 
 
 def partner_counts(sketches: DataFrame) -> DataFrame:
@@ -77,8 +79,17 @@ def heavy_partners(bank: Bank, share: float = 0.005, error: float = 0.0005) -> D
     """
     if not 0 < 2 * error < share:
         raise ValueError("The error must be positive and below half the share")
-    most, counters = ceil(1 / (share - 2 * error)), ceil(FREQUENT_ITEMS_ERROR / error)
-    top = F.call_function("approx_top_k", "partner_ref", F.lit(most), F.lit(max(counters, most)))
-    sketched = not_null(bank.transactions, "partner_ref").agg(F.count("*").alias("all_rows"), top.alias("top"))
-    heavy = sketched.select("all_rows", F.inline("top")).where(F.col("count") >= F.col("all_rows") * (share - error))
+    counters = F.lit(ceil(FREQUENT_ITEMS_ERROR / error))
+    sketch = F.call_function("approx_top_k_accumulate", "partner_ref", counters)
+    merged = (
+        not_null(bank.transactions, "partner_ref")
+        .select("partner_ref", (F.spark_partition_id() % MERGE_GROUPS).alias("group"))
+        .groupBy("group")
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        # Without a key, a task that has no rows would emit an empty sketch, which Spark fails to serialize.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("rows"), F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"))
+    )
+    tracked = merged.select("rows", F.inline(F.call_function("approx_top_k_estimate", "sketch", counters)))
+    heavy = tracked.where(F.col("count") >= F.col("rows") * (share - error))
     return heavy.select(F.col("item").alias("partner_ref"), F.col("count").alias("txn_count"))

@@ -3,6 +3,8 @@
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -64,13 +66,22 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._child(old), target):
             raise FileExistsError(f"Could not create {self.path}/{new}; is another writer at work?")
 
-    def temporary_subfolder(self, prefix: str) -> str:
+    def application_subfolder(self, prefix: str) -> str:
         """Create a uniquely named subfolder that is removed again when this application ends."""
         created = self._child(f"{prefix}-{uuid.uuid4().hex}")
         self._fs.mkdirs(created)
         self._fs.deleteOnExit(created)
         return created.toString()
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """A uniquely named subfolder to write to, which is removed again at the end of the block."""
+        created = self._child(f"temporary-{uuid.uuid4().hex}")
+        try:
+            yield created.toString()
+        finally:
+            self._fs.delete(created, True)
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

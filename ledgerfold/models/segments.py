@@ -6,10 +6,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.folders import Folder
 from ledgerfold.functions.totals import signed_log
 from ledgerfold.models.classifier import input_vector
 from ledgerfold.scratch import materialize
-from ledgerfold.sources.files import Folder
 
 FEATURES = (
     "customer_avg_account_balance_30d",

@@ -10,10 +10,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.folders import Folder
 from ledgerfold.functions.totals import total
 from ledgerfold.operators.relational import skew_join, without_keys
 from ledgerfold.scratch import materialize, scratch_path
-from ledgerfold.sources.files import Folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from ledgerfold.folders import Journal
 from ledgerfold.ingest.files import ingest_files
 from ledgerfold.metrics.build import build_tables
 from ledgerfold.sources.delimited import Delivery
-from ledgerfold.sources.files import Journal
 from ledgerfold.store.feature_store import FeatureStore
 
 log = logging.getLogger(__name__)

@@ -3,12 +3,11 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.totals import total
 from ledgerfold.operators.melt import melt_numbers, numbered
-from ledgerfold.operators.relational import not_null, union_all
+from ledgerfold.operators.relational import not_null
 from ledgerfold.operators.running import cumulative_counts
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -47,32 +46,39 @@ def population_stability(baseline: DataFrame, current: DataFrame, features: Sequ
     The index is 0 for an unchanged feature; above 0.25 is commonly read as a major shift. The baseline is read
     twice, so pass a stored table.
     """
-    cells = {"baseline": melt_numbers(baseline, features), "current": melt_numbers(current, features)}
+    before, after = melt_numbers(baseline, features), melt_numbers(current, features)
+    # One row per feature.
+    edges = F.broadcast(_exact_edges(before))
+    all_bins = numbered(baseline.sparkSession, feature=features).withColumn(
+        "bin", F.explode(F.sequence(F.lit(0), F.lit(NULL_BIN)))
+    )
+    bins = (
+        all_bins.join(_histogram(before, edges, "baseline"), ["number", "bin"], "left")
+        .join(_histogram(after, edges, "current"), ["number", "bin"], "left")
+        .withColumns({"was": _smoothed_share("baseline_rows"), "now": _smoothed_share("current_rows")})
+    )
+    was, now = F.col("was"), F.col("now")
+    return bins.groupBy("feature").agg(
+        F.sum((now - was) * F.ln(now / was)).alias("psi"),
+        F.try_divide(F.sum("baseline_sum"), F.sum("baseline_values")).alias("baseline_mean"),
+        F.try_divide(F.sum("current_sum"), F.sum("current_values")).alias("current_mean"),
+    )
+
+
+def _histogram(cells: DataFrame, edges: DataFrame, name: str) -> DataFrame:
+    """Per feature and bin: its rows, and the number and sum of their values. Without edges, all are in the last."""
     value = F.col("value")
     edges_below = sum((value - F.get("edges", k) > EDGE_TOLERANCE).cast("int") for k in range(DRIFT_BINS - 1))
     bin_number = F.when(value.isNull(), NULL_BIN).otherwise(F.coalesce(edges_below, F.lit(DRIFT_BINS - 1)))
-    # One row per feature.
-    edges = F.broadcast(_exact_edges(cells["baseline"]))
-    both = union_all(*(rows.withColumn("side", F.lit(side)) for side, rows in cells.items()))
-    binned = both.join(edges, "number", "left").select("number", "side", "value", bin_number.alias("bin"))
-
-    labels = numbered(baseline.sparkSession, feature=features)
-    empty_bins = labels.select("number", F.explode(F.sequence(F.lit(0), F.lit(NULL_BIN))).alias("bin"))
-    per_bin, shares, means = [], {}, []
-    for side in cells:
-        of_side = F.col("side") == side
-        per_bin += [
-            (F.count_if(of_side) + BIN_SMOOTHING).alias(side),
-            total(value, of_side).alias(f"{side}_sum"),
-            F.count_if(of_side & value.isNotNull()).alias(f"{side}_values"),
-        ]
-        shares[side] = F.col(side) / F.sum(side).over(Window.partitionBy("number"))
-        means.append(F.try_divide(F.sum(f"{side}_sum"), F.sum(f"{side}_values")).alias(f"{side}_mean"))
-    bins = union_all(binned, empty_bins).groupBy("number", "bin").agg(*per_bin).withColumns(shares)
-
-    before, after = map(F.col, cells)
-    stability = bins.groupBy("number").agg(F.sum((after - before) * F.ln(after / before)).alias("psi"), *means)
-    return labels.join(stability, "number").drop("number")
+    by_bin = cells.join(edges, "number", "left").groupBy("number", bin_number.alias("bin"))
+    return by_bin.agg(
+        F.count("*").alias(f"{name}_rows"), F.count(value).alias(f"{name}_values"), F.sum(value).alias(f"{name}_sum")
+    )
+
+
+def _smoothed_share(rows: str) -> Column:
+    smoothed = F.zeroifnull(rows) + BIN_SMOOTHING
+    return smoothed / F.sum(smoothed).over(Window.partitionBy("feature"))
 
 
 def _exact_edges(cells: DataFrame) -> DataFrame:

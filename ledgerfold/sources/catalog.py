@@ -8,9 +8,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerfold.folders import Folder, Journal
 from ledgerfold.scratch import materialize, scratch_path
 from ledgerfold.session import run_concurrently
-from ledgerfold.sources.files import Folder, Journal
 
 log = logging.getLogger(__name__)
 

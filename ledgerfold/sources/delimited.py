@@ -13,11 +13,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfold.folders import Entry, Folder
 from ledgerfold.functions.fields import QUOTE, SEPARATOR, parse_field
 from ledgerfold.operators.relational import union_all
 from ledgerfold.operators.running import running_sum, with_running
 from ledgerfold.scratch import materialize
-from ledgerfold.sources.files import Entry, Folder
 from ledgerfold.sources.layouts import LAYOUTS
 
 _CSV_OPTIONS = {

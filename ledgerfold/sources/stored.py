@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerfold.folders import Folder, Journal
 from ledgerfold.functions.dates import as_day
-from ledgerfold.operators.relational import no_rows, union_all
-from ledgerfold.scratch import materialize
-from ledgerfold.sources.files import Folder, Journal
+from ledgerfold.operators.relational import no_rows
+from ledgerfold.scratch import temporary_copy
+
+Revision = Callable[[DataFrame, DataFrame], DataFrame]
 
 # Appending leaves one folder per write in a partition; beyond this many, compaction rewrites it as one.
 MAX_FOLDERS_PER_PARTITION = 100
@@ -129,36 +131,30 @@ class StoredTable:
         written = self._write(self._gathered(rows))
         self._commit(state, rows.schema, {label: [folder] for label, folder in written.items()}, progress)
 
-    def upsert(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        revise: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-        **progress,
-    ) -> None:
+    def upsert(self, changes: DataFrame, keys: Sequence[str], revise: Revision | None = None, **progress) -> None:
         """Replace or insert whole rows, one per key. Only partitions that lose a row are rewritten.
 
-        A row may move to another partition. ``revise`` gets the changes and the stored rows that they
-        replace, and returns what to store in their place.
+        A row may move to another partition, so all stored keys are searched. ``revise`` gets the changes and the
+        stored rows that they replace, and returns what to store in their place.
         """
-        keys, changes = list(keys), materialize(changes)
-        losing = self.partitions_of(self.read().join(changes, keys, "left_semi"))
-        stored = self.read(losing)
-        new_rows = revise(changes, stored.join(changes, keys, "left_semi")) if revise else changes
-        kept = stored.join(changes, keys, "left_anti").select(stored.columns)
-        self._change(set(losing), kept.unionByName(self._gathered(new_rows)), progress)
+        with temporary_copy(changes) as staged:
+            losing = self.partitions_of(self.read().join(staged, list(keys), "left_semi"))
+            self._rewrite(losing, staged, list(keys), revise, progress)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress) -> None:
+    def merge(
+        self, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], **progress
+    ) -> None:
         """Fold changes, one per key, into the partitions they belong to. Other partitions aren't read.
 
-        ``combine`` turns stored rows and changes together into one row per key again. A key must always
-        belong to the same partition.
+        ``combine`` turns the changes and the stored rows of their keys into one row per key again. A key must
+        always belong to the same partition.
         """
-        touched = set(self.partitions())
-        if touched:
-            changes = materialize(changes)
-            touched &= set(self.partitions_of(changes))
-        self.replace(touched, combine(union_all(self.read(touched), changes)) if touched else changes, **progress)
+        if not self.partitions():
+            self.replace([], changes, **progress)
+            return
+        with temporary_copy(changes) as staged:
+            touched = self.partitions_of(staged)
+            self._rewrite(touched, staged, list(keys), lambda new, old: combine(new.unionByName(old)), progress)
 
     def compact(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
         """Rewrite the partitions that many small appends have scattered."""
@@ -173,6 +169,15 @@ class StoredTable:
         used = {f"{self._data.path}/{folder}" for folders in current for folder in folders}
         return [entry.path for entry in self._data.matching("write=*/*=*") if entry.path not in used]
 
+    def _rewrite(
+        self, partitions: list[str], changes: DataFrame, keys: list[str], revise: Revision | None, progress: dict
+    ) -> None:
+        """If Spark measures the changes to be small, the rows that stay are copied without being shuffled."""
+        stored = self.read(partitions)
+        new_rows = revise(changes, stored.join(changes, keys, "left_semi")) if revise else changes
+        kept = stored.join(changes, keys, "left_anti").select(stored.columns)
+        self._change(set(partitions), kept.unionByName(self._gathered(new_rows)), progress)
+
     def _change(self, dropped: set[str], rows: DataFrame, progress: dict) -> None:
         state = self._journal.latest()
         self._check_columns(state, rows)

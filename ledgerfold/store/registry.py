@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerfold.sources.files import Journal
+from ledgerfold.folders import Journal
 from ledgerfold.store.views import Entity, FeatureService, FeatureView
 
 

@@ -91,6 +91,7 @@ class ServingTables:
             start = saved + timedelta(microseconds=1) if saved else None
             self.table(view.name).merge(
                 _taken_rows(view, sources[view.source], start, end),
+                [view.key],
                 lambda rows: latest_per_key(rows, [view.key], [STAMP]),
                 taken_through=in_utc(end).isoformat(),
             )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerfold.functions.totals import round_to_cents, totals
-from ledgerfold.metrics.activity import account_days, combine_account_days, flows
+from ledgerfold.metrics.activity import ACCOUNT_DAY, account_days, combine_account_days, flows
 from ledgerfold.metrics.holders import account_holders, to_holders
 from ledgerfold.operators.relational import latest_per_key, not_null
 from ledgerfold.sources.bank import ledger
@@ -21,7 +21,7 @@ def daily_account_totals(feed: DataFrame, path: str, every: str | None = None) -
 
     entries = ledger(feed).select("account_id", "trans_date", "trans_id", "type", "amount", "balance")
     table = StoredTable(feed.sparkSession, path, by_month("trans_date"))
-    return merge_batches(entries, table, summarize, combine_account_days, every)
+    return merge_batches(entries, table, ACCOUNT_DAY, summarize, combine_account_days, every)
 
 
 def sliding_activity(
@@ -34,10 +34,10 @@ def sliding_activity(
     if window_days % slide_days:
         raise ValueError("The window must be a whole number of slides")
     slide, length = f"{slide_days} days", f"{window_days} days"
+    key = ["account_id", "window_start", "window_end"]
 
     def combine(parts: DataFrame) -> DataFrame:
-        windows = parts.groupBy("account_id", "window_start", "window_end")
-        return windows.agg(*totals("txn_count", "amount_sum"), F.max("max_amount").alias("max_amount"))
+        return parts.groupBy(key).agg(*totals("txn_count", "amount_sum"), F.max("max_amount").alias("max_amount"))
 
     def summarize(batch: DataFrame) -> DataFrame:
         slides = (
@@ -50,7 +50,7 @@ def sliding_activity(
 
     entries = not_null(feed, "account_id").select("account_id", "posted_at", "amount")
     table = StoredTable(feed.sparkSession, path, by_month("window_start"))
-    return merge_batches(entries, table, summarize, combine, every)
+    return merge_batches(entries, table, key, summarize, combine, every)
 
 
 def latest_balances(feed: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -61,7 +61,7 @@ def latest_balances(feed: DataFrame, path: str, every: str | None = None) -> Str
 
     entries = not_null(ledger(feed), "balance").select("account_id", "trans_id", "trans_date", "balance", "posted_at")
     table = StoredTable(feed.sparkSession, path, by_hash(feed.sparkSession, "account_id"))
-    return merge_batches(entries, table, newest, newest, every)
+    return merge_batches(entries, table, ["account_id"], newest, newest, every)
 
 
 def client_cashflow(feed: DataFrame, dispositions: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -69,11 +69,11 @@ def client_cashflow(feed: DataFrame, dispositions: DataFrame, path: str, every:
 
     A batch is totalled per account before it is repeated for the holders.
     """
-    measures = ("txn_count", "credit_amount", "debit_amount", "salary_inflow")
+    key, measures = ["client_id", "month"], ("txn_count", "credit_amount", "debit_amount", "salary_inflow")
     holders = account_holders(dispositions)
 
     def combine(parts: DataFrame) -> DataFrame:
-        months = parts.groupBy("client_id", "month").agg(*totals(*measures))
+        months = parts.groupBy(key).agg(*totals(*measures))
         return months.withColumn("net_cashflow", round_to_cents(F.col("credit_amount") - F.col("debit_amount")))
 
     def summarize(batch: DataFrame) -> DataFrame:
@@ -81,4 +81,5 @@ def client_cashflow(feed: DataFrame, dispositions: DataFrame, path: str, every:
 
     month = F.trunc("trans_date", "month").alias("month")
     entries = ledger(feed).select("account_id", month, "type", "k_symbol", "amount")
-    return merge_batches(entries, StoredTable(feed.sparkSession, path, by_month("month")), summarize, combine, every)
+    table = StoredTable(feed.sparkSession, path, by_month("month"))
+    return merge_batches(entries, table, key, summarize, combine, every)

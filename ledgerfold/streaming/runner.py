@@ -3,7 +3,7 @@
 Every stream takes ``every``, an interval such as '1 minute'. Without one it works off what has arrived and stops.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -52,12 +52,17 @@ def for_each_new_batch(
 
 
 def merge_batches(
-    stream: DataFrame, table: StoredTable, summarize: Transform, combine: Transform, every: str | None
+    stream: DataFrame,
+    table: StoredTable,
+    keys: Sequence[str],
+    summarize: Transform,
+    combine: Transform,
+    every: str | None,
 ) -> StreamingQuery:
-    """Keep a table of aggregates current: ``summarize`` each batch, and ``combine`` that with the stored rows."""
+    """Keep a table of aggregates current: ``summarize`` each batch by key, and ``combine`` that with what is stored."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(summarize(batch), combine, batch_id=batch_id)
+        table.merge(summarize(batch), keys, combine, batch_id=batch_id)
 
     table.create(summarize(no_rows(table.spark, stream.schema)).schema)
     return for_each_new_batch(stream, table, merge, every)

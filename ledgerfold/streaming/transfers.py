@@ -10,7 +10,7 @@ from ledgerfold.functions.codes import is_credit, is_debit
 from ledgerfold.functions.dates import microseconds
 from ledgerfold.operators.relational import not_null, skew_join, union_all
 from ledgerfold.operators.running import running_min, with_running
-from ledgerfold.scratch import materialize
+from ledgerfold.scratch import temporary_copy
 from ledgerfold.sources.stored import StoredTable, by_month
 from ledgerfold.streaming.runner import for_each_new_batch
 
@@ -83,7 +83,8 @@ class TransferMatcher:
 
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
         legs = union_all(batch, self._stored_legs_near(batch)) if self.table.partitions() else batch
-        self.table.merge(match_legs(materialize(legs.distinct()), self.tolerance), _best_matches, batch_id=batch_id)
+        with temporary_copy(legs.distinct()) as staged:
+            self.table.merge(match_legs(staged, self.tolerance), ["trans_id"], _best_matches, batch_id=batch_id)
 
     def _stored_legs_near(self, batch: DataFrame) -> DataFrame:
         """The stored legs of the batch's transfers, from the months that its ranges reach into."""

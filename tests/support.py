@@ -13,9 +13,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerfold.folders import Journal
 from ledgerfold.plans.ready_made import Query, expand_sql, expected_sql
 from ledgerfold.sources.bank import Bank
-from ledgerfold.sources.files import Journal
 from ledgerfold.sources.layouts import LAYOUTS, LINES_SCHEMA, REQUESTS_SCHEMA, extract_schema
 
 SCHEMAS = {f"bank_{table}": extract_schema(table) for table in LAYOUTS}

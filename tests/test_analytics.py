@@ -8,7 +8,7 @@ import pytest
 from ledgerfold.analytics import balances, payments, queries, reach
 from ledgerfold.analytics.origination import origination_features
 from ledgerfold.sources.stored import StoredTable, by_month
-from tests.support import assert_rows, bank_of, instant, rows_of, sample_folder, sql_rows
+from tests.support import assert_rows, bank_of, instant, rows_of, sample_folder, settings, sql_rows
 
 
 def entries(columns: str, rows, **shared) -> list[dict]:
@@ -70,7 +70,8 @@ def test_heavy_partners_are_found_in_a_long_tail(spark):
     assert found == pytest.approx({"heavy": 5000, "just heavy": 200}, abs=len(partners) * 0.0005)
 
 
-def test_heavy_partners_are_compared_exactly(spark, odd_folder):
+def test_heavy_partners_are_compared_exactly_and_tasks_may_be_empty(spark, odd_folder):
     counts = "SELECT partner_ref, count(*) FROM bank_trans WHERE partner_ref IS NOT NULL GROUP BY partner_ref"
-    assert_rows(queries.approx_heavy_partners(spark, odd_folder), sql_rows(odd_folder, counts))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_rows(queries.approx_heavy_partners(spark, odd_folder), sql_rows(odd_folder, counts))
     assert_rows(reach.heavy_partners(bank_of(spark)), [])

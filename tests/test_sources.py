@@ -3,17 +3,19 @@
 import json
 import logging
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerfold.scratch import scratch_path
+from ledgerfold.folders import Journal
+from ledgerfold.scratch import scratch_path, temporary_copy
 from ledgerfold.sources.adhoc import run_statement
 from ledgerfold.sources.bank import FIRST_DAY
 from ledgerfold.sources.catalog import Database, scratch_database
-from ledgerfold.sources.files import Journal
 from ledgerfold.sources.stored import StoredTable, by_date, by_month
 from tests.support import Stopped, assert_rows, executed_plan, frame, replaced, rows_of, settings, stopped_after
 
@@ -63,7 +65,7 @@ def test_upsert_moves_a_row_and_leaves_other_partitions_alone(spark, table):
 def test_merge_combines_changes_with_the_stored_rows(spark, table):
     untouched = table.read(["2025-02"]).inputFiles()
     changes = frame(spark, SCHEMA, [(1, JANUARY, 1), (5, MARCH, 5)])
-    table.merge(changes, lambda rows: rows.groupBy("id", "day").agg(F.sum("n").alias("n")))
+    table.merge(changes, ["id"], lambda rows: rows.groupBy("id", "day").agg(F.sum("n").alias("n")))
     assert_rows(table.read(), [(1, JANUARY, 11), *ROWS[1:], (5, MARCH, 5)])
     assert table.read(["2025-02"]).inputFiles() == untouched
 
@@ -152,6 +154,13 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_path(spark, "test")
 
 
+def test_a_temporary_copy_is_gone_after_its_block(spark):
+    with temporary_copy(spark.range(3)) as rows:
+        folder = Path(urlparse(rows.inputFiles()[0]).path).parent
+        assert rows.count() == 3
+    assert folder.parent.exists() and not folder.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

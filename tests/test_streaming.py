@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerfold.folders import Journal
 from ledgerfold.ingest.transactions import TransactionTables
-from ledgerfold.sources.files import Journal
 from ledgerfold.sources.stored import StoredTable
 from ledgerfold.store.definitions import ACTIVITY_VIEW
 from ledgerfold.store.history import store_activity
