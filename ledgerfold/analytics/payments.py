@@ -16,8 +16,9 @@ from ledgerfold.sources.bank import FIRST_DAY, Bank, once_each
 
 def salary_patterns(bank: Bank, as_of: date) -> DataFrame:
     """How steadily each account receives a salary: pay days, the gaps between them, payers and mean pay."""
-    salaries = bank.ledger((FIRST_DAY, as_of)).where(has_purpose("SALARY"))
-    pay_days = once_each(salaries, *ACCOUNT_DAY, "amount").groupBy(*ACCOUNT_DAY).agg(F.sum("amount").alias("pay"))
+    entries = bank.ledger((FIRST_DAY, as_of)).where(has_purpose("SALARY"))
+    salaries = once_each(entries, *ACCOUNT_DAY, "amount", "partner_ref")
+    pay_days = salaries.groupBy(*ACCOUNT_DAY).agg(F.sum("amount").alias("pay"))
     previous = F.lag("trans_date").over(Window.partitionBy("account_id").orderBy("trans_date"))
     rhythm = (
         pay_days.withColumn("gap", F.datediff("trans_date", previous))

@@ -6,6 +6,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from ledgerfold.days import every_day, month_starts
@@ -37,7 +38,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         Database(spark, args.database, args.location)
     try:
         return args.command(spark, args) or 0
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         log.error("%s", error)
         return 2
 
@@ -108,6 +109,12 @@ def publish(spark: SparkSession, args: Namespace) -> None:
         store.publish(args.start, args.end)
 
 
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of replaced tables, which you can remove while no job is using the database."""
+    for folder in FeatureStore(spark, args.database).unused_folders():
+        print(folder)
+
+
 def run(spark: SparkSession, args: Namespace) -> None:
     """Go from a folder of delimited files to served features; a restart completes a stopped run."""
     serve_from_files(spark, args.folder, args.database, args.as_of)
@@ -189,6 +196,7 @@ def _add_store_commands(commands) -> None:
     moment = {"type": datetime.fromisoformat, "help": "ISO date or time, in UTC unless it has a zone"}
     _add(commands, apply).add_argument("--history", **history)
     _add(commands, views)
+    _add(commands, unused)
 
     options = _add(commands, retrieve)
     options.add_argument("requests")

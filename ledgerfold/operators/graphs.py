@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.folders import Folder
 from ledgerfold.functions.totals import total
+from ledgerfold.operators.edges import EdgesBySource
 from ledgerfold.operators.relational import skew_join, without_keys
 from ledgerfold.scratch import materialize, scratch_path
 
@@ -70,11 +71,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
 
     received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
     score = F.lit(1 / node_count)
-    for _ in range(iterations):
-        passed = shares.join(received, "node", "left").groupBy(F.col("dst").alias("node"))
-        received = materialize(passed.agg(F.sum(score * F.col("share")).alias("received")))
-        common = (1 - received.select(total("received")).first()[0]) / node_count
-        score = F.zeroifnull("received") + common
+    with EdgesBySource(shares) as by_source:
+        for _ in range(iterations):
+            passed = by_source.join(received, "left").groupBy(F.col("dst").alias("node"))
+            received = materialize(passed.agg(F.sum(score * F.col("share")).alias("received")))
+            common = (1 - received.select(total("received")).first()[0]) / node_count
+            score = F.zeroifnull("received") + common
     return nodes.join(received, "node", "left").select("node", score.alias("score"))
 
 
@@ -85,18 +87,19 @@ def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     sources at once, one level at a time, until a level is empty. Each node is written once.
     """
     spark = edges.sparkSession
-    edges = materialize(edges.withColumnRenamed("src", "node"))
     levels = Folder(spark, scratch_path(spark, "levels"))
     level = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")).distinct()
     reader = spark.read.schema(level.schema)
-    for hops in count():
-        level.write.partitionBy("hops").parquet(levels.path, mode="append")
-        reached = reader.parquet(levels.path)
-        if not levels.exists(f"hops={hops}"):
-            return reached.select("node", "hops", "source")
-        neighbours = (
-            edges.join(reached.where(F.col("hops") == hops), "node")
-            .groupBy(F.col("dst").alias("node"))
-            .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
-        )
-        level = without_keys(neighbours, reached, ["node"])
+    with EdgesBySource(materialize(edges.withColumnRenamed("src", "node"))) as by_source:
+        for hops in count():
+            level.write.partitionBy("hops").parquet(levels.path, mode="append")
+            reached = reader.parquet(levels.path)
+            if not levels.exists(f"hops={hops}"):
+                break
+            neighbours = (
+                by_source.join(reached.where(F.col("hops") == hops), "inner")
+                .groupBy(F.col("dst").alias("node"))
+                .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
+            )
+            level = without_keys(neighbours, reached, ["node"])
+    return reached.select("node", "hops", "source")

@@ -97,7 +97,7 @@ class Database:
 
 
 def scratch_database(spark: SparkSession) -> Database:
-    """A new database whose tables lie in scratch space."""
+    """A new database whose tables lie in scratch space. A metastore would go on listing it after they are gone."""
     return Database(spark, f"ledgerfold_{uuid.uuid4().hex}", scratch_path(spark, "database"))
 
 

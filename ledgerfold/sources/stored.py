@@ -119,6 +119,7 @@ class StoredTable:
         The rows may bring new columns, which are null in the partitions that stay.
         """
         dropped = set(partitions)
+        # Rows that all go to one partition gain nothing from a shuffle.
         self._change(dropped, rows if len(dropped) == 1 else self._gathered(rows), progress)
 
     def append(self, rows: DataFrame, **progress) -> None:
@@ -200,6 +201,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write the rows to a new folder, and return the subfolder of each partition."""
+        if {"write", "part"} & set(rows.columns):
+            raise ValueError("The column names write and part are reserved for a stored table's folders")
         column = self.partitioning.folder_column
         labelled = rows.withColumn(column, self.partitioning.label(rows))
         target = f"write={uuid.uuid4().hex}"

@@ -5,9 +5,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerfold.folders import Folder
 from ledgerfold.metrics.build import backfill, snapshot_table
 from ledgerfold.sources.bank import Bank
 from ledgerfold.sources.catalog import Database
+from ledgerfold.sources.stored import StoredTable
 from ledgerfold.store.definitions import BANK_SERVICE
 from ledgerfold.store.registry import Registry
 from ledgerfold.store.retrieval import REQUEST_TIME, service_features
@@ -59,3 +61,9 @@ class FeatureStore:
     def catch_up(self, end: Moment) -> None:
         """Bring the serving tables up to ``end``, taking only the rows that are new since their last run."""
         self.serving.catch_up(self.sources(), end)
+
+    def unused_folders(self) -> list[str]:
+        """The folders that no catalog, history or serving table uses any more."""
+        stored = Folder(self.spark, self.database.location).matching("{history,serving}/*")
+        tables = [self.database, *(StoredTable(self.spark, entry.path) for entry in stored)]
+        return [folder for table in tables for folder in table.unused_folders()]

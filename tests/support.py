@@ -3,8 +3,9 @@
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
 
@@ -102,10 +103,16 @@ def assert_matches_sql(result: DataFrame | pa.Table, query: Query, folder: str)
     assert_rows(found, rows_of(expected))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as adaptive execution left it after computing the rows."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(rows).split("== Initial Plan ==")[0]
 
 
 @contextmanager

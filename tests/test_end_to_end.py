@@ -43,7 +43,7 @@ def test_the_commands_lead_from_files_to_retrieved_and_served_features(spark, tm
     def command(*arguments: str) -> int:
         return main([*arguments, "--database", "by_command", "--location", str(tmp_path / "bank")], spark)
 
-    assert command("ingest", str(tmp_path / "nowhere")) == 2
+    assert command("ingest", str(tmp_path / "nowhere")) == command("build") == 2
     assert command("ingest", write_files(tmp_path / "files")) == 0
     assert command("check") == 1
     assert command("build", "--as-of", "2026-01-01") == 0
@@ -64,6 +64,10 @@ def test_the_commands_lead_from_files_to_retrieved_and_served_features(spark, tm
     assert command("publish", "--end", "2026-01-01", "--incremental") == 0
     assert_rows(served_accounts(FeatureStore(spark, "by_command")), ACCOUNT_FEATURES)
 
+    assert command("unused") == 0
+    unused = capsys.readouterr().out.splitlines()
+    assert unused and all("/serving/" in folder for folder in unused)
+
 
 def test_a_ready_made_query_can_be_written_out(spark, odd_bank, odd_folder, tmp_path):
     output = str(tmp_path / "loans")

@@ -1,4 +1,4 @@
-"""The column functions, against Python's own calendar and hand-written cases."""
+"""The column functions, against Python's own calendar and hand-written cases. All junk text is made up."""
 
 from datetime import date, datetime, timedelta, timezone
 

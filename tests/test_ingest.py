@@ -1,4 +1,4 @@
-"""Loading files, validating lines, and adding and correcting transactions."""
+"""Loading files, validating lines, and adding and correcting transactions. All lines are made up."""
 
 from datetime import date
 

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerfold.operators.as_of import AsOfRequests
+from ledgerfold.operators.edges import EdgesBySource
 from ledgerfold.operators.graphs import connected_components, nearest_sources, pagerank
 from ledgerfold.operators.ranges import range_join
 from ledgerfold.operators.relational import latest_per_key, skew_join, totals_per_entity
 from ledgerfold.operators.running import MIN_BLOCK_ROWS_SETTING, running_max, running_min, running_sum, with_running
 from ledgerfold.scratch import materialize
-from tests.support import assert_rows, executed_plan, frame, instant, rows_of, settings
+from tests.support import assert_rows, executed_plan, frame, instant, physical_plan, rows_of, settings
 
 SIXTEEN_TASKS = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 BROADCAST_LIMIT = "ledgerfold.operators.as_of.MAX_BROADCAST_REQUESTS"
@@ -152,6 +153,19 @@ def test_a_long_chain_is_contracted_in_few_iterations(spark, monkeypatch):
     assert len(written) < 40
 
 
+def test_edges_are_shuffled_once_and_a_hub_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr("ledgerfold.operators.edges.EDGES_PER_TASK", 500)
+    monkeypatch.setattr("ledgerfold.operators.edges.MIN_HUB_EDGES", 1)
+    source = F.when(F.col("id") % 2 == 0, F.col("id") % 1000).otherwise(0)
+    edges = spark.range(8000).select(source.alias("node"), F.col("id").alias("dst"))
+    values = spark.range(1000).select(F.col("id").alias("node"), (F.col("id") + 1).alias("value"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), EdgesBySource(edges) as by_source:
+        joined = by_source.join(values, "left")
+        assert physical_plan(joined).count("ENSURE_REQUIREMENTS") == 1
+        assert largest_task_share(joined) < 0.2
+        assert_rows(joined, [(node, dst, node + 1) for node, dst in edges.collect()])
+
+
 def test_pagerank_spreads_the_score_of_nodes_without_edges(spark):
     nodes = frame(spark, "node bigint", [(1,), (2,), (3,), (4,)])
     edges = frame(spark, "src bigint, dst bigint, weight double", [(1, 2, 3.0), (1, 3, 1.0), (2, 1, 5.0)])

@@ -82,6 +82,11 @@ def test_rows_may_not_drop_or_retype_a_column(spark, table):
         table.append(frame(spark, "id bigint, day date, n string", []))
 
 
+def test_a_column_may_not_be_named_like_the_folders(spark, table):
+    with pytest.raises(ValueError, match="reserved"):
+        table.append(frame(spark, f"{SCHEMA}, part int", []))
+
+
 def test_a_filter_on_the_date_prunes_partitions(spark, tmp_path):
     by_day = StoredTable(spark, tmp_path, by_date("day"))
     by_day.overwrite(frame(spark, SCHEMA, ROWS[:3]))

@@ -119,6 +119,7 @@ def test_a_table_is_readable_before_anything_has_arrived(spark, tmp_path, path):
 
 
 def test_files_are_ingested_once_across_restarts(spark, tmp_path, path):
+    # The files, and the damage in the last one, are made up for the test.
     arrivals = {
         "loan_1.csv": "header\n1;1;250101;9;9;9;A\n",
         "trans_1.csv": "header\n1;1;250101;;;2.5\n1;1;250103;;;2.5\n",
