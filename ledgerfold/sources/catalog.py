@@ -62,8 +62,8 @@ class Database:
         }
         current = self._journal.latest()
         self._journal.append(current | written, after=current)
+        run_concurrently(self.spark, lambda table: self._point_catalog(table, **written[table]), written)
         for table, row_count in row_counts.items():
-            self._point_catalog(table, **written[table])
             log.info("%s.%s now holds %d rows", self.name, table, row_count)
         return row_counts
 

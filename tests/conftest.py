@@ -17,8 +17,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "2",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "3g",
-        # The tables are too small for the optimizing compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # The tables are too small for the optimizing compiler and for large memory pages to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
         # A zone with daylight saving time, far from UTC, shows any result that depends on the session's.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         # Small enough for the hot keys of the test tables to be split.
