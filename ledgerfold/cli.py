@@ -100,6 +100,8 @@ def retrieve(spark: SparkSession, args: Namespace) -> None:
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish each entity's latest features to the serving tables."""
+    if args.incremental and args.start:
+        raise ValueError("An incremental run starts where the last one ended, so it takes no --start")
     store = FeatureStore(spark, args.database, from_history=args.history)
     if args.incremental:
         store.catch_up(args.end)

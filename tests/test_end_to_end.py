@@ -6,7 +6,9 @@ import pytest
 
 from ledgerfold.cli import main
 from ledgerfold.plans.end_to_end import serve_from_files
+from ledgerfold.sources.catalog import Database
 from ledgerfold.sources.layouts import REQUESTS_SCHEMA
+from ledgerfold.sources.stored import StoredTable
 from ledgerfold.store.feature_store import FeatureStore
 from tests.small_bank import ACCOUNT_FEATURES, AS_OF, write_files
 from tests.support import Stopped, assert_rows, frame, instant
@@ -61,14 +63,23 @@ def test_the_commands_lead_from_files_to_retrieved_and_served_features(spark, tm
     assert_rows(retrieved, [(1000, 334, None)])
 
     assert command("publish", "--end", "2025-12-15", "--history") == 0
+    assert command("publish", "--end", "2026-01-01", "--incremental", "--start", "2025-01-01") == 2
     assert command("publish", "--end", "2026-01-01", "--incremental") == 0
     assert_rows(served_accounts(FeatureStore(spark, "by_command")), ACCOUNT_FEATURES)
+    assert command("publish", "--end", "2026-01-01T01:00+01:00", "--key-values") == 0
+    assert StoredTable(spark, tmp_path / "bank/serving/key_values").read().count() == 5 * 20 + 3 * 5 + 4 * 5
 
     assert command("unused") == 0
     unused = capsys.readouterr().out.splitlines()
     assert unused and all("/serving/" in folder for folder in unused)
 
 
+def test_a_strict_load_sets_the_lines_with_impossible_dates_aside(spark, tmp_path):
+    assert main(["ingest", write_files(tmp_path / "files"), "--quarantine", "--database", "strict"], spark) == 0
+    faulty = Database(spark, "strict").table("quarantine").select("file_name", "line_no", "reason")
+    assert_rows(faulty, [("account.csv", 4, "bad_date"), ("card.csv", 3, "bad_date"), ("loan.csv", 4, "bad_date")])
+
+
 def test_a_ready_made_query_can_be_written_out(spark, odd_bank, odd_folder, tmp_path):
     output = str(tmp_path / "loans")
     assert main(["query", "loan_metrics", odd_folder, "--output", output], spark) == 0

@@ -58,6 +58,20 @@ def test_a_source_that_lacks_a_column_is_rejected_and_nothing_is_registered(spar
     assert registry.views() == {}
 
 
+@pytest.mark.parametrize(
+    ("declare", "complaint"),
+    [
+        (lambda: replace(VIEW, ttl=timedelta(-1)), "negative time-to-live"),
+        (lambda: VIEW.extended(history="array<int>"), "unsupported type"),
+        (lambda: VIEW.extended(level="double"), "already has level"),
+        (lambda: FeatureService("doubled", (VIEW, VIEW)), "lists a view twice"),
+    ],
+)
+def test_an_unsound_declaration_is_rejected(declare, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        declare()
+
+
 def test_applying_again_records_only_what_changed(spark, history, tmp_path):
     sources = {VIEW.source: history}
     assert Registry(spark, tmp_path).apply(SERVICE, sources) == ["levels", "scoring"]
@@ -117,6 +131,15 @@ def test_a_stopped_publication_leaves_the_previous_table(spark, history, serving
     assert_rows(StoredTable(spark, f"{serving.folder}/key_values").read(), published)
 
 
+def test_a_view_that_isnt_online_is_neither_published_nor_looked_up(spark, history, tmp_path):
+    service = FeatureService("mixed", (VIEW, replace(VIEW, name="offline", online=False)))
+    serving = ServingTables(spark, tmp_path, service)
+    serving.publish({VIEW.source: history}, None, date(2026, 1, 1))
+    assert [path.name for path in tmp_path.iterdir()] == ["levels"]
+    with pytest.raises(ValueError, match="isn't served"):
+        serving.lookup(requests_of(spark), [("offline", "level")])
+
+
 def test_catching_up_resumes_and_never_goes_back(history, serving):
     sources, april, june = {VIEW.source: history}, date(2025, 4, 1), date(2025, 6, 1)
     serving.catch_up(sources, april)

@@ -112,10 +112,20 @@ def test_legs_in_different_batches_match_across_the_end_of_a_month(spark, tmp_pa
     assert_rows(matcher.debits(), [(10, 1, 2, 5.0, 7)])
 
 
-def test_a_table_is_readable_before_anything_has_arrived(spark, tmp_path, path):
+def test_a_running_stream_is_readable_from_the_start_and_takes_up_new_files(spark, tmp_path, path):
     (tmp_path / "feed").mkdir()
-    aggregates.latest_balances(read_feed(spark, tmp_path / "feed", SCHEMAS["bank_trans"]), path).awaitTermination()
-    assert_rows(StoredTable(spark, path).read(), [])
+    entry = {"trans_id": 1, "account_id": 2, "date": "250101", "balance": 3.0}
+    pq.write_table(arrow_table(SCHEMAS["bank_trans"], [entry]), tmp_path / "upload.parquet")
+    stream = aggregates.latest_balances(read_feed(spark, tmp_path / "feed", SCHEMAS["bank_trans"]), path, "1 second")
+    try:
+        assert_rows(StoredTable(spark, path).read(), [])
+        (tmp_path / "upload.parquet").rename(tmp_path / "feed" / "arrived.parquet")
+        # The first call may return on a look at the folder that began before the file was there.
+        for _ in range(2):
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_rows(StoredTable(spark, path).read(), [(2, 1, date(2025, 1, 1), 3.0, None)])
 
 
 def test_files_are_ingested_once_across_restarts(spark, tmp_path, path):
