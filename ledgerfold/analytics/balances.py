@@ -5,13 +5,14 @@ The windows here run over days or months that are already aggregated, so the cal
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerfold.functions.codes import is_active_loan, is_booked_by_bank
 from ledgerfold.functions.dates import month_number
 from ledgerfold.functions.totals import total
 from ledgerfold.metrics.activity import WINDOW_DAYS, account_days, flows
-from ledgerfold.operators.relational import not_null
+from ledgerfold.operators.relational import not_null, totals_per_entity, union_all
 from ledgerfold.sources.bank import FIRST_DAY, Bank, once_each
 
 
@@ -47,11 +48,10 @@ def carried_balances(bank: Bank, as_of: date, days: int = WINDOW_DAYS) -> DataFr
 def monthly_statements(bank: Bank) -> DataFrame:
     """Turnover and opening and closing balance for every month from an account's first entry to its last."""
     turnover = ("txn_count", "credit_amount", "debit_amount")
-    position = F.when(F.isnotnull("balance"), F.struct("trans_date", "trans_id"))
     months = (
         once_each(bank.ledger(), "account_id", "trans_date", "type", "amount", "balance")
         .groupBy("account_id", F.trunc("trans_date", "month").alias("month"))
-        .agg(*flows(*turnover), F.max_by("balance", position).alias("last_balance"))
+        .agg(*flows(*turnover), _last_balance())
     )
     by_month = Window.partitionBy("account_id").orderBy("month")
     known_balance = F.last("last_balance", ignorenulls=True)
@@ -90,3 +90,35 @@ def overdrafts(bank: Bank) -> DataFrame:
     )
     length = F.datediff("end_date", "start_date").alias("length_days")
     return spells.select("account_id", "start_date", "end_date", length, "lowest_balance")
+
+
+def dormancy(bank: Bank, as_of: date, quiet_days: int = 90) -> DataFrame:
+    """The accounts that their holders haven't used for more than ``quiet_days``, and what is still tied to them.
+
+    The 30-day features can't show this: they are 0 after one quiet month, and interest and fees keep them above 0
+    for ever. An account that was never used has been idle since it opened; if that day is unknown too, it is
+    listed without ``idle_days``.
+    """
+    facts = union_all(
+        bank.ledger((FIRST_DAY, as_of)),
+        bank.loans.where(is_active_loan()).select("account_id", "loan_id"),
+        bank.orders.select("account_id", "order_id"),
+    )
+    last_used = F.max(F.when(~is_booked_by_bank(), F.col("trans_date")))
+    accounts = totals_per_entity(
+        bank.accounts,
+        facts,
+        ["account_id"],
+        last_used.alias("last_used"),
+        F.datediff(F.lit(as_of), F.coalesce(last_used, F.max("opened_date"))).alias("idle_days"),
+        _last_balance(),
+        F.count("loan_id").alias("active_loans"),
+        (F.count("order_id") > 0).alias("has_standing_orders"),
+    )
+    return accounts.where(F.isnull("idle_days") | (F.col("idle_days") > quiet_days))
+
+
+def _last_balance() -> Column:
+    """The aggregate for the last known balance: of the latest day, and within it of the highest id."""
+    position = F.when(F.isnotnull("balance"), F.struct("trans_date", "trans_id"))
+    return F.max_by("balance", position).alias("last_balance")

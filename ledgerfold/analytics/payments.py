@@ -13,6 +13,9 @@ from ledgerfold.metrics.activity import ACCOUNT_DAY
 from ledgerfold.operators.relational import not_null, skew_join, with_columns_once
 from ledgerfold.sources.bank import FIRST_DAY, Bank, once_each
 
+# What makes two debits, or a debit and a standing order, the same payment.
+_PAYMENT = ["account_id", "partner_ref", "amount"]
+
 
 def salary_patterns(bank: Bank, as_of: date) -> DataFrame:
     """How steadily each account receives a salary: pay days, the gaps between them, payers and mean pay."""
@@ -38,24 +41,20 @@ def salary_patterns(bank: Bank, as_of: date) -> DataFrame:
 def missed_orders(bank: Bank, year: int) -> DataFrame:
     """The months of a year in which no debit carried out a standing order, and the run of misses up to each.
 
-    An order is expected from the month after its account opened. The months in which a payment was made are
-    the bits of one integer, so an order meets one row however often it was paid.
+    An order is expected from the month after its account opened.
     """
-    payment = ["account_id", "partner_ref", "amount"]
-    debits = not_null(bank.ledger(whole_year(year)), *payment).where(is_debit())
-    month_bit = F.call_function("shiftleft", F.lit(1), F.month("trans_date"))
-    paid = debits.groupBy(payment).agg(F.bit_or(month_bit).alias("paid_months"))
     accounts = not_null(bank.accounts, "opened_date").select(
         "account_id", (month_number("opened_date") - year * 12 + 1).alias("opening_month")
     )
-    orders = not_null(bank.orders, *payment).select("order_id", *payment).distinct().join(accounts, "account_id")
+    orders = not_null(bank.orders, *_PAYMENT).select("order_id", *_PAYMENT).distinct().join(accounts, "account_id")
 
     def is_settled(month: Column) -> Column:
-        return (month <= F.col("opening_month")) | (F.bit_get(F.zeroifnull("paid_months"), month) == 1)
+        return (month <= F.col("opening_month")) | (F.bit_get(F.zeroifnull("month_bits"), month) == 1)
 
     month = F.col("month")
     last_settled = F.zeroifnull(F.array_max(F.filter(F.sequence(F.lit(1), month), is_settled)))
-    months = skew_join(orders, paid, payment).withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    paid = skew_join(orders, _payments(bank, year), _PAYMENT)
+    months = paid.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
     return months.where(~is_settled(month)).select(
         "order_id",
         F.make_date(F.lit(year), month, F.lit(1)).alias("month"),
@@ -65,6 +64,27 @@ def missed_orders(bank: Bank, year: int) -> DataFrame:
     )
 
 
+def recurring_debits(bank: Bank, year: int, min_months: int = 3) -> DataFrame:
+    """The payments to outside partners that recur in a year, and whether a standing order makes them.
+
+    Those without one are commitments that the standing order features miss.
+    """
+    recurring = _payments(bank, year).select(*_PAYMENT, F.bit_count("month_bits").alias("paid_months"), "last_paid")
+    ordered = bank.orders.select(_PAYMENT).distinct().withColumn("has_standing_order", F.lit(True))
+    return (
+        recurring.where((F.col("amount") > 0) & (F.col("paid_months") >= min_months))
+        .join(ordered, _PAYMENT, "left")
+        .fillna({"has_standing_order": False})
+    )
+
+
+def _payments(bank: Bank, year: int) -> DataFrame:
+    """One row per payment made in a year, however often: its last day, and a bit for each of its months."""
+    debits = not_null(bank.ledger(whole_year(year)), *_PAYMENT).where(is_debit())
+    month_bit = F.call_function("shiftleft", F.lit(1), F.month("trans_date"))
+    return debits.groupBy(_PAYMENT).agg(F.bit_or(month_bit).alias("month_bits"), F.max("trans_date").alias("last_paid"))
+
+
 def outlying_debits(
     bank: Bank, baseline_days: int = 90, min_count: int = 10, min_stddev: float = 1.0, min_z_score: float = 3.0
 ) -> DataFrame:

@@ -29,6 +29,11 @@ def overdraft_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.overdrafts(Bank.in_folder(spark, data_dir))
 
 
+def dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts unused for more than ninety days, with the balance, loans and orders still tied to them."""
+    return balances.dormancy(Bank.in_folder(spark, data_dir), AS_OF)
+
+
 def client_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's birth date and age, also for birth numbers with a raised month."""
     return clients.birth_dates(Bank.in_folder(spark, data_dir), AS_OF)
@@ -64,6 +69,11 @@ def missed_standing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.missed_orders(Bank.in_folder(spark, data_dir), REPORT_YEAR)
 
 
+def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The debits that recur in at least three months of the report year, with or without a standing order."""
+    return payments.recurring_debits(Bank.in_folder(spark, data_dir), REPORT_YEAR)
+
+
 def unusual_debits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The debits far above what the same account spent in the preceding ninety days."""
     return payments.outlying_debits(Bank.in_folder(spark, data_dir))

@@ -23,6 +23,11 @@ def has_purpose(*purposes: str) -> Column:
     return F.col("k_symbol").isin(*purposes)
 
 
+def is_booked_by_bank() -> Column:
+    """Whether the bank made the entry itself, as it does for interest and fees. Never null."""
+    return F.col("operation").eqNullSafe("BANK")
+
+
 def is_owner() -> Column:
     """Whether a disposition makes its client the owner of the account."""
     return F.col("type") == "OWNER"

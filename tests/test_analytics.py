@@ -29,6 +29,20 @@ def test_an_overdraft_lasts_until_a_day_closes_at_zero_or_more(spark):
     assert_rows(spells, [(1, date(2025, 1, 5), date(2025, 1, 20), 15, -7), (1, date(2025, 2, 1), None, None, -1)])
 
 
+def test_interest_doesnt_keep_an_account_from_being_dormant(spark):
+    booked = [(1, "251002", "CARD", 5), (1, "251231", "BANK", 6), (1, "260102", "CARD", 7), (2, "251003", None, 8)]
+    accounts = [{"account_id": n, "date": day} for n, day in enumerate(["200101", "200101", "251201", "?"], 1)]
+    bank = bank_of(spark, account=accounts, trans=entries("account_id date operation balance", booked))
+    expected = [(1, date(2025, 10, 2), 91, 6, 0, False), (4, None, None, None, 0, False)]
+    assert_rows(balances.dormancy(bank, date(2026, 1, 1)), expected)
+
+
+def test_a_payment_recurs_by_its_months_and_not_by_its_number(spark):
+    paid = [("rent", day) for day in ("250105", "250205", "251205")] + [("coffee", "250105")] * 5
+    bank = bank_of(spark, trans=entries("partner_ref date", paid, type="DEBIT", amount=9))
+    assert_rows(payments.recurring_debits(bank, 2025), [(1, "rent", 9, 3, date(2025, 12, 5), False)])
+
+
 def test_a_baseline_of_large_similar_amounts_keeps_its_spread(spark):
     amounts = [1e9 + n for n in range(12)]
     days = [(f"2501{n // 2 + 1:02}", amount) for n, amount in enumerate(amounts)] + [("250201", 1e9 + 30)]
