@@ -50,11 +50,15 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: dict) -> None:
-        """Create a small JSON file that appears whole or not at all. Fails if the name is taken."""
+        """Create a small JSON file, like ``create_file``."""
+        self.create_file(name, json.dumps(content, indent=1).encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all. Fails if the name is taken."""
         draft = f"draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._child(draft), False)
         try:
-            stream.write(bytearray(json.dumps(content, indent=1).encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.rename(draft, name)

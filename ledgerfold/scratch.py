@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerfold.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # This application's subfolder of each shared folder.
 _own_folders: dict[str, str] = {}
@@ -31,6 +32,20 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_alone(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, and free the shuffle files behind the copy at once, not at some later garbage collection.
+
+    A job with several large shuffles then needs disk for the largest and not for their sum.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(FREE_SHUFFLES_SETTING)
+    settings.set(FREE_SHUFFLES_SETTING, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(FREE_SHUFFLES_SETTING, before)
+
+
 @contextmanager
 def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
     """Materialize the rows for the length of a block, so that a stream's batches don't fill up scratch space."""
