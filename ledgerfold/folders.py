@@ -1,14 +1,19 @@
 """Folder listings and small JSON records on any file system that Spark can reach."""
 
 import json
+import time
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# The subfolders that this application has made for its own writes. Nothing outside them can be reclaimed.
+_own_subfolders: set[str] = set()
+
 
 class Entry(NamedTuple):
     """A file or folder found by a listing."""
@@ -18,6 +23,13 @@ class Entry(NamedTuple):
     modified: int
 
 
+class Usage(NamedTuple):
+    """A number of files and their bytes."""
+
+    files: int
+    size: int
+
+
 class Folder:
     """A folder addressed through Hadoop's file system API, so it may be local, on HDFS or in a bucket."""
 
@@ -41,6 +53,11 @@ class Folder:
         found = self._fs.globStatus(self._child(pattern)) or []
         return sorted(Entry(item.getPath().toString(), item.getLen(), item.getModificationTime()) for item in found)
 
+    def usage(self, pattern: str) -> Usage:
+        """The files in the entries that match a glob pattern, at any depth."""
+        found = [self._fs.getContentSummary(item.getPath()) for item in self._fs.globStatus(self._child(pattern)) or []]
+        return Usage(sum(summary.getFileCount() for summary in found), sum(summary.getLength() for summary in found))
+
     def read_json(self, name: str) -> dict:
         """The object in a small JSON file."""
         stream = self._fs.open(self._child(name))
@@ -61,14 +78,26 @@ class Folder:
             stream.write(bytearray(content))
         finally:
             stream.close()
-        self.rename(draft, name)
-
-    def rename(self, old: str, new: str) -> None:
-        """Give an entry a new name without ever replacing another one."""
-        target = self._child(new)
-        self._fs.mkdirs(target.getParent())
-        if self._fs.exists(target) or not self._fs.rename(self._child(old), target):
-            raise FileExistsError(f"Could not create {self.path}/{new}; is another writer at work?")
+        target = self._child(name)
+        if self._fs.exists(target) or not self._fs.rename(self._child(draft), target):
+            raise FileExistsError(f"Could not create {self.path}/{name}; is another writer at work?")
+
+    def own_subfolder(self, prefix: str = "") -> str:
+        """A new, unique name for a subfolder that this application will write, and may ``reclaim`` later."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        _own_subfolders.add(f"{self.path}/{name}")
+        return name
+
+    def reclaim(self, paths: Iterable[str]) -> list[str]:
+        """Remove those of the folders that this application wrote into an ``own_subfolder``, and return the others."""
+        others = []
+        for path in paths:
+            parent = path.rpartition("/")[0]
+            if parent in _own_subfolders and parent.startswith(f"{self.path}/"):
+                self._fs.delete(self._hadoop_path(path), True)
+            else:
+                others.append(path)
+        return others
 
     def application_subfolder(self, prefix: str) -> str:
         """Create a uniquely named subfolder that is removed again when this application ends."""
@@ -101,6 +130,15 @@ class Journal:
         """The current record, empty if there is none."""
         return self._current()[1]
 
+    def recent(self, period: timedelta) -> list[dict]:
+        """The records that have been current at any time within the last ``period``, newest first."""
+        number, record = self._current()
+        records, since = [record], 1000 * (time.time() - period.total_seconds())
+        while period and number > 1 and self._folder.matching(_record_name(number))[0].modified > since:
+            number -= 1
+            records.append(self._folder.read_json(_record_name(number)))
+        return records
+
     def append(self, record: dict, after: dict) -> None:
         """Make ``record`` the current one, unless someone else has replaced ``after`` in the meantime."""
         number, current = self._current()

@@ -14,6 +14,11 @@ _DECIMAL_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 _FIELD = '"?((?<=")[^"]*+(?=";)|[^;]*+)"?;'
 
 
+def is_blank(line: Column | str) -> Column:
+    """Whether a line is empty or only spaces. Any other line, even a lone tab, is data."""
+    return F.trim(line) == ""
+
+
 def split_fields(line: Column | str) -> Column:
     """The line's fields as an array, unquoted and untrimmed. A separator inside quotes is data."""
     return F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(_FIELD), 1)

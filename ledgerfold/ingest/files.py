@@ -1,36 +1,100 @@
 """Loading a folder of delimited files into catalog tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
 
-from ledgerfold.operators.relational import latest_per_key, not_null
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerfold.functions.totals import total
+from ledgerfold.operators.relational import latest_per_key, not_null, union_all
 from ledgerfold.quality.profile import profile_columns
 from ledgerfold.sources.catalog import Database
-from ledgerfold.sources.delimited import Delivery
+from ledgerfold.sources.delimited import UNKNOWN_COLUMNS, Delivery
 from ledgerfold.sources.layouts import LAYOUTS, id_column
 
+log = logging.getLogger(__name__)
+
+_FILE_COLUMN = ["table_name", "file_name", "column_name"]
 
-def ingest_files(spark: SparkSession, folder: str, database: str, *, newest_only: bool = False) -> dict[str, int]:
+
+def ingest_files(
+    spark: SparkSession, folder: str, database: str, *, newest_only: bool = False, by_header: bool = False
+) -> dict[str, int]:
     """Overwrite the eight source tables of a database from their files, and return their row counts.
 
     Nothing is written unless every table has files, and the tables are replaced together. With
     ``newest_only``, rows without an id are dropped and an id that was sent several times keeps its last line.
+
+    Fields are taken by position. ``by_header`` takes them by the names in each file's header instead, and keeps with
+    each row its ``file_name`` and, as text, its ``unknown_columns``.
     """
     delivery = Delivery(spark, folder)
     tables = {}
     for table in delivery.files():
-        rows = delivery.read(table)
+        rows = delivery.read(table, by_header)
         if newest_only:
             rows = latest_per_key(not_null(rows, id_column(table)), [id_column(table)], ["line_order"])
-        tables[table] = rows.drop("file_name", "line_order")
+        tables[table] = rows.drop("line_order") if by_header else rows.select(*LAYOUTS[table])
     return Database(spark, database).overwrite(tables)
 
 
 def load_report(spark: SparkSession, database: str) -> DataFrame:
     """The rows, nulls and distinct values of every column of the eight loaded tables."""
     loaded = Database(spark, database)
-    return profile_columns({table: loaded.table(table) for table in LAYOUTS}).drop("blank_count", "max_length")
+    tables = {table: loaded.table(table).select(*LAYOUTS[table]) for table in LAYOUTS}
+    return profile_columns(tables).drop("blank_count", "max_length")
+
+
+def compare_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    """For each column of a file's header or of its table: the ``field_no`` in the header, and the ``status``.
+
+    That is 'same', 'moved', 'missing' from the file, or 'extra'.
+    """
+    expected = F.create_map(*(F.lit(part) for table in LAYOUTS for part in (table, list(LAYOUTS[table]))))
+    files = Delivery(spark, folder).headers().groupBy("table_name", "file_name")
+    columns = (
+        files.agg(F.min_by("header", "path").alias("header"))
+        .withColumn("expected", expected[F.col("table_name")])
+        .withColumn("column_name", F.explode(F.array_union("header", "expected")))
+    )
+    found, wanted = (F.array_position(names, F.col("column_name")) for names in ("header", "expected"))
+    status = F.when(found == 0, "missing").when(wanted == 0, "extra").when(found != wanted, "moved").otherwise("same")
+    return columns.select(*_FILE_COLUMN, F.nullifzero(found).cast("int").alias("field_no"), status.alias("status"))
+
+
+def warn_of_other_layouts(spark: SparkSession, folder: str) -> None:
+    """Log, for each table, the files whose headers aren't the expected ones; loading by position may misread them."""
+    departures = compare_layouts(spark, folder).where(F.col("status") != "same").groupBy("table_name")
+    example = F.min(F.struct("file_name", "column_name", "status"))
+    for table, files, first in sorted(departures.agg(F.count_distinct("file_name"), example).collect()):
+        log.warning("%d files of %s have another header than expected; in %s, %s is %s", files, table, *first)
+
+
+def layout_report(spark: SparkSession, folder: str, database: str) -> DataFrame:
+    """``compare_layouts`` for files that were loaded by header, with the rows, nulls and distinct values they gave."""
+    loaded = Database(spark, database)
+    cells = union_all(*(_cells(loaded.table(table), table) for table in LAYOUTS))
+    values = cells.groupBy(*_FILE_COLUMN, "value").count()
+    measured = values.groupBy(_FILE_COLUMN).agg(
+        F.sum("count").alias("row_count"),
+        total("count", F.isnull("value")).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+    )
+    return compare_layouts(spark, folder).join(measured, _FILE_COLUMN, "left").fillna(0, measured.columns[3:])
 
 
 def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The typed rows of the transaction files, damaged and repeated ones included, with their file's name."""
     return Delivery(spark, folder).read("trans").drop("line_order").withColumnRenamed("date", "trans_date")
+
+
+def _cells(rows: DataFrame, table: str) -> DataFrame:
+    def as_text(name: str, kind: str) -> Column:
+        """Equal for equal values only. Adding 0 turns a negative zero into a plain one."""
+        value = F.unix_micros(name) if kind == "timestamp" else F.col(name) + 0 if kind == "double" else F.col(name)
+        return value.cast("string")
+
+    layout = LAYOUTS[table]
+    known = F.map_from_arrays(F.lit(list(layout)), F.array(*map(as_text, layout, layout.values())))
+    cells = F.explode(F.map_concat(known, UNKNOWN_COLUMNS)).alias("column_name", "value")
+    return rows.select(F.lit(table).alias("table_name"), "file_name", cells)

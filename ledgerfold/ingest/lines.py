@@ -1,10 +1,13 @@
 """Validating a delivery that is given as one row per line, from ``Delivery.lines`` or from an archive."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.fields import parse_field, split_fields
+from ledgerfold.functions.fields import is_blank, parse_field, split_fields
 from ledgerfold.operators.relational import latest_per_key, not_null, union_all, with_columns_once
+from ledgerfold.scratch import temporary_copy
 from ledgerfold.sources.catalog import Database
 from ledgerfold.sources.layouts import LAYOUTS, id_column
 
@@ -20,33 +23,38 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
 
     ``is_complete`` says whether a line has as many fields as the table has columns.
     """
-    is_data = (F.col("table_name") == table) & (F.col("line_no") != 1) & (F.trim("line") != "")
-    values = {name: parse_field(text, LAYOUTS[table][name]) for name, text in _field_texts(table).items()}
-    values["is_complete"] = F.size("fields") == len(LAYOUTS[table])
-    return with_columns_once(lines.where(is_data).withColumn("fields", split_fields("line")), values)
+    values = _values(table) | {"is_complete": F.size("fields") == len(LAYOUTS[table])}
+    return with_columns_once(_data_lines(lines, [table]), values)
 
 
-def check_lines(lines: DataFrame, table: str) -> DataFrame:
-    """The parsed lines with the ``reason`` and ``column_name`` of their first fault, both null for a sound one.
+def check_lines(lines: DataFrame, tables: Iterable[str] = LAYOUTS) -> DataFrame:
+    """The tables' lines with their ``fields``, and the ``reason`` and ``column_name`` of their first fault, if any.
 
     The reasons, in the order they are tested, are field_count, missing_id, bad_number and bad_date.
     """
-    texts, key = _field_texts(table), id_column(table)
-    fault = F.when(~F.col("is_complete"), F.lit(["field_count", None]))
-    fault = fault.when(texts[key] == "", F.lit(["missing_id", key]))
-    for reason, kinds in _UNREADABLE.items():
-        for name in (name for name, kind in LAYOUTS[table].items() if kind in kinds):
-            fault = fault.when(F.isnull(name) & (texts[name] != ""), F.lit([reason, name]))
-    checked = parse_lines(lines, table).withColumn("fault", fault)
+    fault = F.coalesce(*(F.when(F.col("table_name") == table, _first_fault(table)) for table in tables))
+    checked = with_columns_once(_data_lines(lines, tables), {"fault": fault})
     return checked.withColumns({"reason": F.get("fault", 0), "column_name": F.get("fault", 1)}).drop("fault")
 
 
 def sort_out_lines(lines: DataFrame, database: Database) -> dict[str, int]:
-    """Replace the source tables by the sound lines and ``quarantine`` by the faulty ones; return the row counts."""
-    checked = {table: check_lines(lines, table) for table in LAYOUTS}
-    rows = {QUARANTINE: union_all(*(not_null(part, "reason").select(*QUARANTINE_COLUMNS) for part in checked.values()))}
-    rows |= {table: checked[table].where(F.isnull("reason")).select(*LAYOUTS[table]) for table in LAYOUTS}
-    return database.overwrite(rows)
+    """Replace the source tables by the sound lines and ``quarantine`` by the faulty ones; return the row counts.
+
+    One pass splits and checks the lines and sets them apart, so that each table then reads only its own.
+    """
+    is_faulty = F.isnotnull("reason")
+    checked = check_lines(lines).withColumns(
+        {
+            "destination": F.when(is_faulty, QUARANTINE).otherwise(F.col("table_name")),
+            "line": F.when(is_faulty, F.col("line")),
+            "fields": F.when(~is_faulty, F.col("fields")),
+        }
+    )
+    with temporary_copy(checked, partition_by=["destination"]) as staged:
+        wanted = {table: [value.alias(name) for name, value in _values(table).items()] for table in LAYOUTS}
+        wanted[QUARANTINE] = QUARANTINE_COLUMNS
+        parts = {name: staged.where(F.col("destination") == name).select(*columns) for name, columns in wanted.items()}
+        return database.overwrite(parts)
 
 
 def delivered_changes(lines: DataFrame, table: str) -> DataFrame:
@@ -56,5 +64,24 @@ def delivered_changes(lines: DataFrame, table: str) -> DataFrame:
     return latest_per_key(usable, [key], ["line_id"]).select(*LAYOUTS[table])
 
 
+def _data_lines(lines: DataFrame, tables: Iterable[str]) -> DataFrame:
+    is_data = F.col("table_name").isin(*tables) & (F.col("line_no") != 1) & ~is_blank("line")
+    return lines.where(is_data).withColumn("fields", split_fields("line"))
+
+
+def _first_fault(table: str) -> Column:
+    texts, values, key = _field_texts(table), _values(table), id_column(table)
+    fault = F.when(F.size("fields") != len(texts), F.lit(["field_count", None]))
+    fault = fault.when(texts[key] == "", F.lit(["missing_id", key]))
+    for reason, kinds in _UNREADABLE.items():
+        for name in (name for name, kind in LAYOUTS[table].items() if kind in kinds):
+            fault = fault.when((texts[name] != "") & values[name].isNull(), F.lit([reason, name]))
+    return fault
+
+
+def _values(table: str) -> dict[str, Column]:
+    return {name: parse_field(text, LAYOUTS[table][name]) for name, text in _field_texts(table).items()}
+
+
 def _field_texts(table: str) -> dict[str, Column]:
     return {name: F.get("fields", position) for position, name in enumerate(LAYOUTS[table])}

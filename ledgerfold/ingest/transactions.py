@@ -40,16 +40,18 @@ class TransactionTables:
     def load_by_posting_month(self, backlog: DataFrame) -> None:
         """Work off a backlog as one delivery per UTC month of posting, oldest first.
 
-        Each table records the deliveries it has finished, so a restart resumes with the next one. A month that
-        has grown since counts as a new delivery. The backlog is split up in one pass, so that no delivery has
-        to read the others.
+        Each table records the deliveries it has finished, so a restart resumes with the next one. A delivery is
+        known by its content, so a month with any other rows is a new one. The backlog is split up in one pass, so
+        that no delivery has to read the others.
         """
         self.create(backlog)
         months = StoredTable(self.spark, scratch_path(self.spark, "backlog"), by_month("posted_at"))
         months.append(backlog)
         by_delivery = months.read().groupBy(months.partitioning.label(backlog).alias("month"))
-        for extent in sorted(by_delivery.agg(*_extent()).collect()):
-            self._add(months.read([extent.month]), extent, name=f"{extent.month} ({extent.row_count} rows)")
+        checksum = F.sum(F.xxhash64("trans_id", "posted_at").cast("decimal(20, 0)")).alias("checksum")
+        for extent in sorted(by_delivery.agg(*_extent(), checksum).collect()):
+            name = f"{extent.month} ({extent.row_count} rows, checksum {extent.checksum})"
+            self._add(months.read([extent.month]), extent, name)
 
     def summary(self) -> DataFrame:
         """Per booking month, and for the rejects: rows, amount, rows posted in a later month, and the highest id."""

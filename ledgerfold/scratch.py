@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +21,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows to a new folder, by default in scratch space, and read them back.
 
     The copy has no lineage, survives lost executors, and tells the optimizer its real size.
     """
     spark = rows.sparkSession
     path = path or scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -47,11 +47,11 @@ def materialize_alone(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
+def temporary_copy(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Materialize the rows for the length of a block, so that a stream's batches don't fill up scratch space."""
     spark = rows.sparkSession
     with Folder(spark, _own_folder(spark)).temporary_subfolder() as path:
-        yield materialize(rows, path)
+        yield materialize(rows, path, partition_by)
 
 
 def _own_folder(spark: SparkSession) -> str:
@@ -66,7 +66,6 @@ def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if shared:
         return shared
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerfold-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"

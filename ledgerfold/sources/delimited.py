@@ -1,33 +1,37 @@
 """The bank's semicolon-delimited files, read in a batch or as they arrive.
 
-A table's files are ``<table>.csv``, ``<table>_*.csv`` and whatever lies in the subfolder ``<table>``. A large
-one may be a folder of parts. Every file or part starts with a header, and names sort in order of delivery.
+A table's files are ``<table>.csv``, ``<table>_*.csv``, whatever lies in the subfolder ``<table>``, or the folders
+``table_name=<table>/file_name=<name>`` that Spark writes. A large one may be a folder of parts. Every file or part
+starts with a header. Names sort in order of delivery, with numbers by their value: ``loan_10`` is after ``loan_2``.
 
-Fields are read as text and converted afterwards. Schema inference would read everything twice, drop the
-leading zero of early dates, and let a single dirty value change a column's type.
+Files are read as plain text and split by the same rules as archived lines. Spark's CSV reader would drop lines that
+hold only control characters, and its schema inference would let a single dirty value change a column's type.
 """
 
+import logging
 import re
 from collections.abc import Iterable
+from contextlib import suppress
+from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.folders import Entry, Folder
-from ledgerfold.functions.fields import QUOTE, SEPARATOR, parse_field
-from ledgerfold.operators.relational import union_all
+from ledgerfold.functions.fields import is_blank, parse_field, split_fields
+from ledgerfold.operators.relational import no_rows, union_all
 from ledgerfold.operators.running import running_sum, with_running
 from ledgerfold.scratch import materialize
 from ledgerfold.sources.layouts import LAYOUTS
 
-_CSV_OPTIONS = {
-    "header": True,
-    "sep": SEPARATOR,
-    "quote": QUOTE,
-    "escape": QUOTE,
-    "encoding": "UTF-8",
-    "mode": "PERMISSIVE",
-}
+log = logging.getLogger(__name__)
+
+UNKNOWN_COLUMNS = "unknown_columns"
+
+# The lower bits of ``monotonically_increasing_id`` count the rows of a task.
+_ROWS_PER_TASK = 1 << 33
+_NUMBER_WIDTH = 20
 
 
 class Delivery:
@@ -38,70 +42,126 @@ class Delivery:
         self.folder = Folder(spark, folder)
 
     def files(self, tables: Iterable[str] = LAYOUTS) -> dict[str, list[Entry]]:
-        """The files of each table. Raises, naming all of them, if any table has none."""
+        """The files of each table. Raises, naming all of them, if any table has none or Spark would skip any."""
         found = {table: self.folder.matching(_file_pattern(table)) for table in tables}
+        hidden = [path for table in found for path in self._hidden_files(table)]
+        if hidden:
+            raise ValueError(f"Spark skips files whose names start with _ or a dot; rename {', '.join(hidden)}")
         missing = [table for table, entries in found.items() if not entries]
         if missing:
             raise FileNotFoundError(f"{self.folder.path} has no files for: {', '.join(missing)}")
         return found
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, by_header: bool = False) -> DataFrame:
         """One typed row per line that isn't a header or blank, with its ``file_name`` and ``line_order``.
 
         Missing, empty and unreadable fields are null, surplus ones are dropped, and text is never trimmed.
         ``line_order`` sorts rows like the lines they came from, also when a file is split over several tasks.
+
+        Fields map onto columns by position, or ``by_header``: by the names in each file's own header, in any case.
+        The text of the fields with other names then goes to the map ``unknown_columns``.
         """
-        paths = _paths(self.files([table])[table])
-        text = self.spark.read.schema(_text_schema(table)).options(**_CSV_OPTIONS).csv(paths)
-        return text.select(*self._typed_columns(table), _line_order())
+        self.files([table])
+        lines = self._text(table)
+        if not by_header:
+            return typed_rows(lines, table, "line_order")
+
+        def position(name: Column | str) -> Column:
+            return F.array_position("header", name).cast("int") - 1
+
+        unknown = F.array_except("header", F.lit(list(LAYOUTS[table])))
+        layouts = self.headers([table]).select(
+            "path",
+            F.array(*map(position, LAYOUTS[table])).alias("positions"),
+            F.map_from_arrays(unknown, F.transform(unknown, position)).alias("unknown"),
+        )
+        texts = F.transform_values("unknown", lambda _, place: parse_field(F.get("fields", place), "string"))
+        # One row per file, like the listing that Spark holds anyway.
+        placed = lines.join(F.broadcast(layouts), "path")
+        return typed_rows(placed, table, texts.alias(UNKNOWN_COLUMNS), "line_order", positions=F.col("positions"))
+
+    def headers(self, tables: Iterable[str] = LAYOUTS) -> DataFrame:
+        """The ``table_name``, ``file_name`` and ``path`` of each file or part, and its ``header`` in lower case."""
+        first_lines = union_all(*map(self._text, self.files(tables))).where("is_header")
+        return first_lines.select("table_name", "file_name", "path", split_fields(F.lower("line")).alias("header"))
 
     def watch(self, table: str, **source_options) -> DataFrame:
-        """The same rows, without ``line_order``, as a stream of the files that arrive."""
-        reader = self.spark.readStream.schema(_text_schema(table)).options(**_CSV_OPTIONS, **source_options)
-        return reader.csv(f"{self.folder.path}/{_file_pattern(table)}").select(self._typed_columns(table))
+        """A stream of the lines of the files that arrive. Pass each batch through ``with_line_order`` first."""
+        for path in self._hidden_files(table):
+            log.warning("%s won't be read until its name starts with neither _ nor a dot", path)
+        return self._scan(self._session.readStream.options(**source_options), table)
 
     def lines(self, tables: Iterable[str] = LAYOUTS) -> DataFrame:
         """Every line of the tables' files as it is, for validating them or for applying them as corrections.
 
         ``line_no`` counts from 1 in each file or part, and ``line_id`` through the whole delivery.
         """
-        texts = [
-            self.spark.read.text(_paths(files)).select(
-                F.lit(table).alias("table_name"), self._file_name(table), F.col("value").alias("line"), _line_order()
-            )
-            for table, files in self.files(tables).items()
-        ]
-        origin = {"delivery": F.lit(self.folder.path), "path": F.col("line_order.file_path")}
-        numbered = text = materialize(union_all(*texts)).withColumns(origin)
+        stored = materialize(union_all(*map(self._text, self.files(tables))))
+        numbered = text = stored.withColumn("delivery", F.lit(self.folder.path))
         for number, within in (("line_id", "delivery"), ("line_no", "path")):
             count = {number: running_sum(F.lit(1))}
             numbered = with_running(numbered, [within], ["line_order"], count, sample_from=text)
         return numbered.select("line_id", "table_name", "file_name", "line_no", "line")
 
-    def _typed_columns(self, table: str) -> list[Column]:
-        fields = [parse_field(F.col(name), kind).alias(name) for name, kind in LAYOUTS[table].items()]
-        return [self._file_name(table), *fields]
-
-    def _file_name(self, table: str) -> Column:
-        in_folder = rf"\Q{self.folder.uri_path()}\E/(?:{table}/)?([^/]+)"
-        encoded_name = F.regexp_extract("_metadata.file_path", in_folder, 1)
-        # URL decoding would take a plus for a space.
-        return F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name")
-
-
-def _paths(files: list[Entry]) -> list[str]:
-    """The paths, escaped because Spark takes each for a glob pattern."""
-    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", entry.path) for entry in files]
-
-
-def _line_order() -> Column:
-    serial = F.monotonically_increasing_id().alias("serial")
-    return F.struct("_metadata.file_path", "_metadata.file_block_start", serial).alias("line_order")
+    @cached_property
+    def _session(self) -> SparkSession:
+        """The caller's settings, but a task reads just one split of one file, so that a header is its first row."""
+        session, settings = self.spark.newSession(), self.spark.conf.getAll
+        for name, value in settings.items() - session.conf.getAll.items():
+            # Those that can't be set belong to the application, which both sessions share.
+            with suppress(AnalysisException):
+                session.conf.set(name, value)
+        session.conf.set("spark.sql.files.openCostInBytes", session.conf.get("spark.sql.files.maxPartitionBytes"))
+        session.conf.unset("spark.sql.files.maxPartitionNum")
+        return session
+
+    def _text(self, table: str) -> DataFrame:
+        lines = with_line_order(self._scan(self._session.read, table))
+        # The union belongs to the caller's session, while the scan keeps the settings of its own.
+        return no_rows(self.spark, lines.schema).union(lines)
+
+    def _scan(self, reader, table: str) -> DataFrame:
+        literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.folder.path)
+        lines = reader.text(f"{literal_folder}/{_file_pattern(table)}", recursiveFileLookup=True)
+        path = _unescape(F.regexp_extract("_metadata.file_path", rf"\Q{self.folder.uri_path()}\E/(.*)", 1))
+        name = F.regexp_extract("path", f"^(?:{table}/|table_name={table}/(?:file_name=)?)?([^/]+)", 1)
+        name = F.when(F.col("path").startswith("table_name="), _unescape(name)).otherwise(name)
+        columns = (F.lit(table).alias("table_name"), path.alias("path"), "_metadata.file_block_start")
+        return lines.select(*columns, F.col("value").alias("line")).withColumn("file_name", name)
+
+    def _hidden_files(self, table: str) -> list[str]:
+        folders = (table, f"{table}/*", f"table_name={table}")
+        patterns = (f"[_.]{table}.csv", f"[_.]{table}_*.csv", *(f"{folder}/[_.]*" for folder in folders))
+        found = self.folder.matching("{" + ",".join(patterns) + "}")
+        return [entry.path for entry in found if not entry.path.endswith(("/_SUCCESS", ".crc"))]
+
+
+def with_line_order(lines: DataFrame) -> DataFrame:
+    """Add ``line_order`` and ``is_header`` to lines just as a ``Delivery`` has scanned them."""
+    padded = F.regexp_replace("path", "[0-9]+", "0" * _NUMBER_WIDTH + "$0")
+    by_value = F.regexp_replace(padded, f"0*([0-9]{{{_NUMBER_WIDTH},}})", "$1").alias("sorted_path")
+    return lines.withColumn("serial", F.monotonically_increasing_id()).withColumns(
+        {
+            "line_order": F.struct(by_value, F.hash("path").alias("file"), "file_block_start", "serial"),
+            "is_header": (F.col("file_block_start") == 0) & (F.col("serial") % _ROWS_PER_TASK == 0),
+        }
+    )
+
+
+def typed_rows(lines: DataFrame, table: str, *others: Column | str, positions: Column | None = None) -> DataFrame:
+    """The ``file_name`` and the table's columns for each line that is neither a header nor blank."""
+    columns = [
+        parse_field(F.get("fields", number if positions is None else positions[number]), kind).alias(name)
+        for number, (name, kind) in enumerate(LAYOUTS[table].items())
+    ]
+    data = lines.where(~F.col("is_header") & ~is_blank("line"))
+    return data.withColumn("fields", split_fields("line")).select("file_name", *columns, *others)
+
+
+def _unescape(text: Column) -> Column:
+    """Undo percent-encoding. URL decoding alone would take a plus for a space."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def _file_pattern(table: str) -> str:
-    return f"{{{table}.csv,{table}_*.csv,{table}/*}}"
-
-
-def _text_schema(table: str) -> str:
-    return ", ".join(f"{name} string" for name in LAYOUTS[table])
+    return f"{{{table}.csv,{table}_*.csv,{table}/[^_.]*,table_name={table}}}"

@@ -6,11 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerfold.functions.totals import total
 from ledgerfold.ingest.transactions import TransactionTables
-from ledgerfold.sources.delimited import Delivery
-from ledgerfold.sources.layouts import LAYOUTS
-from ledgerfold.streaming.runner import batch_limit, stream_writer
-
-INGESTED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ({"file_name": "string"} | LAYOUTS["trans"]).items())
+from ledgerfold.sources.delimited import Delivery, typed_rows, with_line_order
+from ledgerfold.sources.stored import StoredTable
+from ledgerfold.streaming.runner import append_batches, batch_limit, stream_writer
 
 
 def ingest_arriving_files(
@@ -18,15 +16,16 @@ def ingest_arriving_files(
 ) -> StreamingQuery:
     """Watch a folder and append the typed rows of each transaction file, with its name, to a Parquet table.
 
-    Spark's file sink logs the files of every finished batch, so a restart loses and doubles nothing.
+    Each batch is committed with its number, so a restart loses and doubles nothing.
     """
-    rows = Delivery(spark, folder).watch("trans", **batch_limit(files_per_batch))
-    return stream_writer(rows, path, every).format("parquet").start(f"{path}/rows")
+    lines = Delivery(spark, folder).watch("trans", **batch_limit(files_per_batch))
+    table = StoredTable(spark, path)
+    return append_batches(lines, table, lambda batch: typed_rows(with_line_order(batch), "trans"), every)
 
 
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the batches that ``ingest_arriving_files`` has finished."""
-    return spark.read.schema(INGESTED_SCHEMA).parquet(f"{path}/rows")
+    return StoredTable(spark, path).read()
 
 
 def file_summary(ingested: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerfold.ingest import corrections
-from ledgerfold.ingest.files import ingest_files, load_report, read_transactions
+from ledgerfold.ingest.files import ingest_files, layout_report, load_report, read_transactions, warn_of_other_layouts
 from ledgerfold.ingest.lines import check_lines, sort_out_lines
 from ledgerfold.ingest.transactions import TransactionTables
 from ledgerfold.sources.catalog import Database, scratch_database
@@ -88,6 +88,74 @@ def test_newest_only_keeps_the_last_line_of_each_id(spark, tmp_path):
     assert_rows(database.table("order").select("order_id", "amount"), [(1, 2), (2, 50), (3, 25)])
 
 
+def test_files_are_ordered_by_the_value_of_their_numbers(spark, tmp_path):
+    folder, database = write_files(tmp_path / "files"), scratch_database(spark)
+    for number in (2, 10, 9):
+        (tmp_path / "files" / f"loan_{number}.csv").write_text(f"header\n1000;10;250705;{number}\n")
+    ingest_files(spark, folder, database.name, newest_only=True)
+    assert_rows(database.table("loan").where("loan_id = 1000").select("amount"), [(10,)])
+
+
+def test_every_line_that_isnt_blank_gives_a_row_and_is_accepted_or_quarantined(spark, tmp_path):
+    # The damage is made up for the test.
+    lines = ["header", "1;700101;1", "\t", "", "  ", "\x01", "header", "#2;700101;1", ";;"]
+    for number in range(6):
+        (tmp_path / f"client_{number}.csv").write_text("\n".join(lines), newline="\r\n")
+    delivery = Delivery(spark, tmp_path)
+    rows = delivery.read("client")
+    assert rows.sparkSession is spark and rows.count() == 6 * 6
+    counts = sort_out_lines(delivery.lines(["client"]), scratch_database(spark))
+    assert (counts["client"], counts["quarantine"]) == (6 * 1, 6 * 5)
+
+
+@pytest.mark.parametrize("name", ["_trans_2.csv", ".trans.csv", "trans/_late", "trans/large.csv/.part-1"])
+def test_a_file_that_spark_would_skip_stops_the_load(spark, tmp_path, name):
+    (tmp_path / "trans" / "large.csv").mkdir(parents=True)
+    for harmless in ("trans_1.csv", "trans/_SUCCESS"):
+        (tmp_path / harmless).write_text("")
+    read_transactions(spark, tmp_path)
+    (tmp_path / name).write_text("header\n1\n")
+    with pytest.raises(ValueError, match=name):
+        read_transactions(spark, tmp_path)
+
+
+def test_folders_are_read_as_spark_writes_them(spark, tmp_path):
+    names = ["_trans_2.csv", ".a b+c%=[1]:é.csv"]
+    files = frame(spark, "table_name string, file_name string, text string", [("trans", n, "header\n7") for n in names])
+    files.write.partitionBy("table_name", "file_name").text(str(tmp_path / "files"))
+    loaded = read_transactions(spark, tmp_path / "files")
+    assert_rows(loaded.select("file_name", "trans_id"), [(name, 7) for name in names])
+
+
+def test_columns_are_found_by_each_files_own_header(spark, tmp_path, caplog):
+    folder, database = write_files(tmp_path / "files"), scratch_database(spark)
+    other = 'AMOUNT;"Order_Id";account_to;account_id;k_symbol\n2.5;7;87144583;10;\n-0;8;;10;FEE;surplus\n0;9\n'
+    (tmp_path / "files" / "order_2.csv").write_text(other)
+    (tmp_path / "files" / "client_2.csv").write_text("client_id\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "70"}):
+        ingest_files(spark, folder, database.name, by_header=True)
+    assert sorted(database.table("order").where("order_id > 2").collect(), key=lambda row: row.order_id) == [
+        ("order.csv", 3, 12, "AB-3", 25, None, {}),
+        ("order_2.csv", 7, 10, None, 2.5, None, {"account_to": "87144583"}),
+        ("order_2.csv", 8, 10, None, 0, "FEE", {"account_to": None}),
+        ("order_2.csv", 9, None, None, 0, None, {"account_to": None}),
+    ]
+    report = layout_report(spark, folder, database.name).where(F.col("file_name").endswith("_2.csv"))
+    expected = [
+        ("amount", 1, "moved", 3, 0, 2),
+        ("order_id", 2, "moved", 3, 0, 3),
+        ("account_to", 3, "extra", 3, 2, 1),
+        ("account_id", 4, "moved", 3, 1, 1),
+        ("k_symbol", 5, "same", 3, 2, 1),
+        ("partner_ref", None, "missing", 3, 3, 0),
+        ("client_id", 1, "same", 0, 0, 0),
+        *((name, None, "missing", 0, 0, 0) for name in ("birth_number", "district_id")),
+    ]
+    assert_rows(report.drop("table_name", "file_name"), expected)
+    warn_of_other_layouts(spark, folder)
+    assert caplog.text.count("another header") == 2 and "in order_2.csv, account_id is moved" in caplog.text
+
+
 def test_the_first_fault_of_a_line_is_reported(spark):
     # The damage is made up for the test.
     faults = {
@@ -97,7 +165,7 @@ def test_the_first_fault_of_a_line_is_reported(spark):
         "1;2;?;1;1e2; 1;A": ("bad_number", "duration"),
         "1;;250229;;;;": ("bad_date", "date"),
     }
-    checked = check_lines(lines_of(spark, "loan", *faults, "  "), "loan")
+    checked = check_lines(lines_of(spark, "loan", *faults, "  "))
     assert_rows(checked.select("line", "reason", "column_name"), [(line, *fault) for line, fault in faults.items()])
 
 
@@ -128,12 +196,24 @@ def test_a_stopped_backlog_resumes_and_a_month_that_grew_is_loaded_again(spark,
     tables = TransactionTables(spark, tmp_path)
     tables.load_by_posting_month(delivery_of(spark, *backlog))
     assert_rows(tables.summary(), [("2025-01", 2, 20, 1, 2), ("rejected", 1, 10, 0, 3)])
-    assert tables.accepted.progress()["deliveries"] == ["2025-01 (1 rows)", "2025-02 (2 rows)"]
+    finished = [name.partition(",")[0] for name in tables.accepted.progress()["deliveries"]]
+    assert finished == ["2025-01 (1 rows", "2025-02 (2 rows"]
 
     tables.load_by_posting_month(delivery_of(spark, *backlog, (4, "250220", "2025-02-20")))
     assert_rows(tables.accepted.read().select("trans_id"), [(1,), (2,), (4,)])
 
 
+def test_deliveries_of_the_same_month_and_size_are_both_loaded_and_a_replay_is_not(spark, tmp_path):
+    tables = TransactionTables(spark, tmp_path)
+    first, second = (delivery_of(spark, *((n, "250305", "2025-03-05") for n in ids)) for ids in ((1, 2), (3, 4)))
+    tables.load_by_posting_month(first)
+    tables.load_by_posting_month(second)
+    assert_rows(tables.accepted.read().select("trans_id"), [(1,), (2,), (3,), (4,)])
+    files, progress = tables.accepted.read().inputFiles(), tables.accepted.progress()
+    tables.load_by_posting_month(first)
+    assert (tables.accepted.read().inputFiles(), tables.accepted.progress()) == (files, progress)
+
+
 def test_corrections_apply_whole_and_only_once(spark, tmp_path):
     table = corrections.store_transactions(bank_of(spark, trans=TABLES["trans"][:2] * 2), str(tmp_path))
     lines = lines_of(spark, "trans", "1;10;251201;;;7;;;;;;", "1;10;251130;;;;;;;;;", "3;10;?;;;9;;;;;;", "2;10;250101")
