@@ -26,17 +26,18 @@ MONEY_UNIT = 10_000
 WEIGHT_DECIMALS = 4
 
 
-def forecast_outflows(bank: Bank, month: date) -> Scored:
+def forecast_outflows(bank: Bank, month: date, history_months: int = HISTORY_MONTHS) -> Scored:
     """Forecast every account's debits in a month from the earlier ones, next to the previous and the actual figure.
 
-    The model learns how the month before followed from its own past. Monthly debits have a heavy tail, so it is
-    fitted with a loss close to the absolute error, which aims at a typical month and not at the mean.
+    The model learns how the month before followed from its own past, of which it sees ``history_months``. Monthly
+    debits have a heavy tail, so it is fitted with a loss close to the absolute error, which aims at a typical month
+    and not at the mean.
     """
-    accounts = materialize(_monthly_outflows(bank, month))
+    accounts = materialize(_monthly_outflows(bank, month, history_months))
     inputs = _inputs()
-    weights = _fit_weights(_with_past(accounts.where(F.col("age_months") >= 1), months_back=1), inputs)
+    weights = _fit_weights(_with_past(accounts.where(F.col("age_months") >= 1), history_months, months_back=1), inputs)
     forecast = sum(F.zeroifnull(value) * weight for value, weight in zip(inputs, weights))
-    rows = _with_past(accounts, months_back=0).select(
+    rows = _with_past(accounts, history_months, months_back=0).select(
         "account_id",
         F.get("outflows", 1).alias("previous_outflow"),
         F.col("outflow").alias("actual_outflow"),
@@ -49,13 +50,13 @@ def forecast_outflows(bank: Bank, month: date) -> Scored:
     return Scored(rows, report)
 
 
-def _monthly_outflows(bank: Bank, month: date) -> DataFrame:
+def _monthly_outflows(bank: Bank, month: date, history_months: int) -> DataFrame:
     """Per account: ``age_months``, its standing ``orders``, and its ``outflows`` from ``month`` backwards."""
 
     def months_back(day: str) -> Column:
         return month_number(F.lit(month)) - month_number(day)
 
-    oldest = HISTORY_MONTHS + 1
+    oldest = history_months + 1
     debits = bank.ledger((month_start(month, -oldest), month_start(month, 1) - timedelta(1))).where(is_debit())
     facts = union_all(
         bank.orders.select("order_id", "account_id", F.col("amount").alias("order_amount")).distinct(),
@@ -72,9 +73,9 @@ def _monthly_outflows(bank: Bank, month: date) -> DataFrame:
     )
 
 
-def _with_past(accounts: DataFrame, months_back: int) -> DataFrame:
+def _with_past(accounts: DataFrame, history_months: int, months_back: int) -> DataFrame:
     """Add one month's ``outflow``, and as its ``past`` the earlier ones since the account opened, newest first."""
-    known_months = F.greatest(F.least(F.col("age_months") - months_back, F.lit(HISTORY_MONTHS)), F.lit(0))
+    known_months = F.greatest(F.least(F.col("age_months") - months_back, F.lit(history_months)), F.lit(0))
     past = F.slice("outflows", F.lit(months_back + 2), known_months)
     return accounts.withColumns({"outflow": F.get("outflows", months_back), "past": past})
 

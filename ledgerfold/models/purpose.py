@@ -8,6 +8,7 @@ aggregation and predicting is a few joins, so the number of partners is no limit
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,13 +73,17 @@ def fit_purposes(examples: DataFrame, model_path: str) -> None:
 def apply_purposes(entries: DataFrame, model_path: str) -> DataFrame:
     """Add ``predicted``, from the saved rules, to entries that have the ``traits``."""
     rules = entries.sparkSession.read.schema(RULES_SCHEMA).parquet(model_path)
-    matched, verdicts = entries, []
-    for level, context in enumerate(_contexts()):
-        verdicts.append(f"verdict_{level}")
-        of_level = rules.where(F.col("level") == level).select("context", F.col("purpose").alias(verdicts[-1]))
+    verdicts = [f"verdict_{level}" for level in range(len(_contexts()))]
+
+    def with_verdict(rows: DataFrame, level: int) -> DataFrame:
+        of_level = rules.where(F.col("level") == level).select("context", F.col("purpose").alias(verdicts[level]))
         # Only the partners' rules grow with the data; kinds and bands make 3,600 contexts at most.
         of_level = F.broadcast(of_level) if level else of_level
-        matched = matched.withColumn("context", context).join(of_level, "context", "left")
+        return rows.withColumn("context", _contexts()[level]).join(of_level, "context", "left")
+
+    # Entries without a partner pass by the only join that may shuffle.
+    matched = union_all(with_verdict(not_null(entries, "partner"), 0), entries.where(F.isnull("partner")))
+    matched = reduce(with_verdict, range(1, len(verdicts)), matched)
     return matched.select(*entries.columns, _purpose_name(F.coalesce(*verdicts, F.lit(1))).alias("predicted"))
 
 

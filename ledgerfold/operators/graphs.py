@@ -5,16 +5,18 @@ strategy from the real sizes, and means that a lost executor costs at most the i
 """
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.folders import Folder
 from ledgerfold.functions.totals import total
 from ledgerfold.operators.edges import EdgesBySource
-from ledgerfold.operators.relational import skew_join, without_keys
-from ledgerfold.scratch import materialize, scratch_path
+from ledgerfold.operators.relational import skew_join, union_all
+from ledgerfold.operators.tiers import settled_runs
+from ledgerfold.scratch import materialize
+
+MAX_BROADCAST_NODES = 1_000_000
+MAX_STORED_RUNS = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -84,22 +86,41 @@ def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``node`` that a source reaches: the fewest ``hops``, and the lowest ``source`` that is so near.
 
     ``sources`` has a column ``node``, and ``edges`` lead from ``src`` to ``dst``. The search advances from all
-    sources at once, one level at a time, until a level is empty. Each node is written once.
+    sources at once and stores, hop by hop, the *offers* that the newly reached nodes make to their neighbours. It ends
+    when there are none, and each node takes its best offer.
     """
-    spark = edges.sparkSession
-    levels = Folder(spark, scratch_path(spark, "levels"))
-    level = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")).distinct()
-    reader = spark.read.schema(level.schema)
+    offers = materialize(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")).distinct())
+    earlier: list[tuple[int, DataFrame]] = []
     with EdgesBySource(materialize(edges.withColumnRenamed("src", "node"))) as by_source:
-        for hops in count():
-            level.write.partitionBy("hops").parquet(levels.path, mode="append")
-            reached = reader.parquet(levels.path)
-            if not levels.exists(f"hops={hops}"):
-                break
-            neighbours = (
-                by_source.join(reached.where(F.col("hops") == hops), "inner")
-                .groupBy(F.col("dst").alias("node"))
-                .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
-            )
-            level = without_keys(neighbours, reached, ["node"])
-    return reached.select("node", "hops", "source")
+        while size := offers.count():
+            frontier = first_offers(offers, size, _together(earlier)) if earlier else offers
+            earlier = _kept_short([*earlier, (size, offers)])
+            onward = by_source.join(frontier, "inner").groupBy(F.col("dst").alias("node"))
+            offers = materialize(onward.agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source")))
+    best = _together([*earlier, (0, offers)]).groupBy("node").agg(F.min(F.struct("hops", "source")).alias("best"))
+    return best.select("node", "best.*")
+
+
+def first_offers(offers: DataFrame, size: int, earlier: DataFrame) -> DataFrame:
+    """Those of the ``size`` offers whose ``node`` has had no earlier one.
+
+    Few offers are broadcast to pick their nodes out of the earlier ones, so a long tail of small hops never shuffles
+    what has been reached.
+    """
+    if size > MAX_BROADCAST_NODES:
+        return offers.join(earlier, "node", "left_anti")
+    known = earlier.select("node").join(F.broadcast(offers.select("node")), "node", "left_semi").distinct()
+    return offers.join(F.broadcast(known), "node", "left_anti")
+
+
+def _kept_short(runs: list[tuple[int, DataFrame]]) -> list[tuple[int, DataFrame]]:
+    """Stored rows with their counts, the small ones merged if there are many, so that plans stay short."""
+    if len(runs) <= MAX_STORED_RUNS:
+        return runs
+    sizes = [size for size, _ in runs]
+    settled = settled_runs(sizes)
+    return [*runs[:settled], (sum(sizes[settled:]), materialize(_together(runs[settled:]).hint("rebalance")))]
+
+
+def _together(runs: list[tuple[int, DataFrame]]) -> DataFrame:
+    return union_all(*(rows for _, rows in runs))
