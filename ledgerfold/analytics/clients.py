@@ -16,7 +16,7 @@ from ledgerfold.metrics.holders import per_client
 from ledgerfold.operators.relational import not_null, skew_join
 from ledgerfold.operators.running import cumulative_counts
 from ledgerfold.scratch import materialize
-from ledgerfold.sources.bank import Bank
+from ledgerfold.sources.bank import LAST_DAY, Bank
 
 CASHFLOW_WINDOWS = (7, 30, 90, 365)
 SPENDING_PURPOSES = ("HOUSEHOLD", "INSURANCE", "LEASING", "LOAN", "SHOPPING")
@@ -117,3 +117,10 @@ def peer_ranks(bank: Bank, as_of: date) -> DataFrame:
         (not_above / peers).alias("peer_share"),
         "district_median",
     )
+
+
+def inactive_clients(bank: Bank, since: date) -> DataFrame:
+    """The ``client_id`` of each client who has no account with a transaction dated on or after ``since``."""
+    used = bank.ledger((since, LAST_DAY)).select("account_id").distinct()
+    active = skew_join(bank.dispositions, used, ["account_id"], "inner").select("client_id").distinct()
+    return bank.clients.select("client_id").join(active, "client_id", "left_anti")

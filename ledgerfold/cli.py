@@ -4,23 +4,26 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from ledgerfold.days import every_day, month_starts
-from ledgerfold.ingest.files import ingest_files
+from ledgerfold.ingest.files import ingest_files, warn_of_other_layouts
 from ledgerfold.ingest.lines import sort_out_lines
 from ledgerfold.metrics.build import build_tables
 from ledgerfold.plans.end_to_end import serve_from_files
 from ledgerfold.plans.ready_made import all_queries
 from ledgerfold.quality.expectations import check_expectations
 from ledgerfold.session import build_session, read_settings
-from ledgerfold.sources.adhoc import run_statement
 from ledgerfold.sources.bank import Bank
 from ledgerfold.sources.catalog import Database
 from ledgerfold.sources.delimited import Delivery
+from ledgerfold.sources.upkeep import maintain
+from ledgerfold.store.declarations import Declarations, read_declarations
+from ledgerfold.store.definitions import BANK_SERVICE
+from ledgerfold.store.erasure import erase_clients
 from ledgerfold.store.feature_store import FeatureStore
 
 log = logging.getLogger(__name__)
@@ -45,10 +48,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load a folder of delimited files into the eight source tables."""
+    if args.quarantine and args.by_header:
+        raise ValueError("A strict load expects the usual layout, so it takes no --by-header")
+    if not args.by_header:
+        warn_of_other_layouts(spark, args.folder)
     if args.quarantine:
         sort_out_lines(Delivery(spark, args.folder).lines(), Database(spark, args.database))
     else:
-        ingest_files(spark, args.folder, args.database, newest_only=args.newest_only)
+        ingest_files(spark, args.folder, args.database, newest_only=args.newest_only, by_header=args.by_header)
 
 
 def check(spark: SparkSession, args: Namespace) -> int:
@@ -60,9 +67,8 @@ def check(spark: SparkSession, args: Namespace) -> int:
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a SQL statement against the database's tables, and report its columns."""
-    Database(spark, args.database).use()
-    result = run_statement(spark, args.statement, settings_file=args.settings)
+    """Run a SQL statement against the source, metric, history and serving tables, and report its columns."""
+    result = FeatureStore(spark, args.database).sql(args.statement, args.settings)
     if args.show:
         result.show(args.show, truncate=False)
 
@@ -80,13 +86,17 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def apply(spark: SparkSession, args: Namespace) -> None:
     """Check the feature views against their sources and register them."""
-    changed = FeatureStore(spark, args.database, from_history=args.history).apply()
+    declarations = read_declarations(args.file) if args.file else Declarations.of(BANK_SERVICE)
+    changed = FeatureStore(spark, args.database, from_history=args.history, private=args.private).apply(declarations)
     print(f"Applied {', '.join(changed)}" if changed else "Nothing has changed")
 
 
 def views(spark: SparkSession, args: Namespace) -> None:
-    """List the registered views with their features."""
-    for view in FeatureStore(spark, args.database).registry.views().values():
+    """List the applied services, and the applied views with their features."""
+    registry = FeatureStore(spark, args.database, private=args.private).registry
+    for service, members in registry.services().items():
+        print(f"service {service}: {', '.join(members)}")
+    for view in registry.views().values():
         print(f"{view.name}: key {view.key}, time-to-live {view.ttl}, online {view.online}, tags {view.tags}")
         for feature, kind in view.features.items():
             print(f"  {feature} {kind}")
@@ -94,7 +104,7 @@ def views(spark: SparkSession, args: Namespace) -> None:
 
 def retrieve(spark: SparkSession, args: Namespace) -> None:
     """Give each request in a Parquet table its point-in-time features, and write them to a new folder."""
-    store = FeatureStore(spark, args.database, from_history=args.history)
+    store = FeatureStore(spark, args.database, args.name, args.history, args.private)
     store.historical_features(spark.read.parquet(args.requests)).write.parquet(args.output)
 
 
@@ -102,7 +112,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish each entity's latest features to the serving tables."""
     if args.incremental and args.start:
         raise ValueError("An incremental run starts where the last one ended, so it takes no --start")
-    store = FeatureStore(spark, args.database, from_history=args.history)
+    store = FeatureStore(spark, args.database, args.name, args.history, args.private)
     if args.incremental:
         store.catch_up(args.end)
     elif args.key_values:
@@ -117,6 +127,19 @@ def unused(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of the history and serving tables, and list the expired folders for you to remove."""
+    for table in FeatureStore(spark, args.database).stored_tables().values():
+        for folder in maintain(table, timedelta(hours=args.retain_hours)).left_to_remove:
+            print(folder)
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase the clients in a Parquet table, and list the replaced folders that you must remove to complete that."""
+    for folder in erase_clients(spark, args.database, spark.read.parquet(args.clients)).left_to_remove:
+        print(folder)
+
+
 def run(spark: SparkSession, args: Namespace) -> None:
     """Go from a folder of delimited files to served features; a restart completes a stopped run."""
     serve_from_files(spark, args.folder, args.database, args.as_of)
@@ -145,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_loading_commands(commands)
     _add_building_commands(commands)
     _add_store_commands(commands)
+    _add_upkeep_commands(commands)
     return parser
 
 
@@ -161,6 +185,7 @@ def _add_loading_commands(commands) -> None:
     settings = {"metavar": "FILE", "help": "JSON settings"}
     options = _add(commands, ingest)
     options.add_argument("folder")
+    options.add_argument("--by-header", action="store_true", help="find columns by their names in each file")
     modes = options.add_mutually_exclusive_group()
     modes.add_argument("--newest-only", action="store_true", help="keep only the last line of each id")
     modes.add_argument("--quarantine", action="store_true", help="set faulty lines aside instead of nulling fields")
@@ -194,21 +219,35 @@ def _add_building_commands(commands) -> None:
 
 
 def _add_store_commands(commands) -> None:
-    history = {"action": "store_true", "help": "read the backfilled snapshots instead of the current tables"}
-    moment = {"type": datetime.fromisoformat, "help": "ISO date or time, in UTC unless it has a zone"}
-    _add(commands, apply).add_argument("--history", **history)
-    _add(commands, views)
-    _add(commands, unused)
-
-    options = _add(commands, retrieve)
+    shared = {
+        "--private": {"metavar": "FOLDER", "help": "use a registry and serving tables of your own"},
+        "--history": {"action": "store_true", "help": "read the backfilled snapshots instead of the current tables"},
+        "--name": {"default": BANK_SERVICE.name, "help": "an applied service or view; %(default)s by default"},
+    }
+
+    def add(command: Command, *flags: str) -> argparse.ArgumentParser:
+        options = _add(commands, command)
+        for flag in flags:
+            options.add_argument(flag, **shared[flag])
+        return options
+
+    add(apply, "--private", "--history").add_argument("--file", help="TOML declarations; the built-in ones by default")
+    add(views, "--private")
+
+    options = add(retrieve, *shared)
     options.add_argument("requests")
     options.add_argument("output")
-    options.add_argument("--history", **history)
 
-    options = _add(commands, publish)
+    moment = {"type": datetime.fromisoformat, "help": "ISO date or time, in UTC unless it has a zone"}
+    options = add(publish, *shared)
     options.add_argument("--start", **moment)
     options.add_argument("--end", **moment, required=True)
-    options.add_argument("--history", **history)
     modes = options.add_mutually_exclusive_group()
     modes.add_argument("--incremental", action="store_true", help="start where the last run ended, and upsert")
     modes.add_argument("--key-values", action="store_true", help="write one row per entity and feature")
+
+
+def _add_upkeep_commands(commands) -> None:
+    _add(commands, unused)
+    _add(commands, compact).add_argument("--retain-hours", type=float, default=24, help="for running readers")
+    _add(commands, erase).add_argument("clients", help="a Parquet table with a column client_id")

@@ -2,10 +2,14 @@
 
 from collections.abc import Iterable
 from datetime import date, timedelta
+from itertools import pairwise
 
 # A first and a last day, both included.
 Span = tuple[date, date]
 
+# A filter with this many ranges is still cheap to plan and to push down.
+MAX_SPANS = 32
+
 
 def every_day(first: date, last: date) -> list[date]:
     """Every day from ``first`` through ``last``."""
@@ -37,3 +41,13 @@ def trailing_spans(dates: Iterable[date], days: int) -> list[Span]:
             first = spans.pop()[0]
         spans.append((first, last))
     return spans
+
+
+def covering_spans(days: Iterable[int], before: int, after: int) -> list[tuple[int, int]]:
+    """At most ``MAX_SPANS`` spans of day numbers that cover each day with its margins, and skip the widest gaps."""
+    days = sorted(days)
+    gaps = [(day + after, following - before) for day, following in pairwise(days)]
+    gaps = [(last, first) for last, first in gaps if first > last + 1]
+    skipped = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_SPANS - 1])
+    ends = [days[0] - before, *(end for gap in skipped for end in gap), days[-1] + after] if days else []
+    return list(zip(ends[::2], ends[1::2]))

@@ -1,6 +1,9 @@
 """Days and instants in the bank's text formats, and calendar arithmetic in UTC."""
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,6 +90,23 @@ def midnight(day: Column | str) -> Column:
     return F.timestamp_seconds(_seconds_until(day))
 
 
+def days_of(instant: Column | str) -> Column:
+    """An aggregate: the numbers, from 1970, of the UTC days on which the timestamps fall. The calendar bounds them."""
+    return F.collect_set(F.unix_date(utc_day(instant)))
+
+
+def whole_days(first: int, last: int) -> tuple[Column, Column]:
+    """The first and the last instant of a span of numbered days."""
+    day = SECONDS_PER_DAY * 1_000_000
+    return F.timestamp_micros(F.lit(first * day)), F.timestamp_micros(F.lit((last + 1) * day - 1))
+
+
+def within_any(value: Column, ranges: Iterable[tuple[Column | None, Column]]) -> Column:
+    """Whether a value lies in one of the ranges, which include both ends and may lack a start."""
+    tests = (value <= end if start is None else value.between(start, end) for start, end in ranges)
+    return reduce(or_, tests, F.lit(False))
+
+
 def month_number(day: Column | str) -> Column:
     """Calendar months counted from January of year 0, so that a difference is a number of months."""
     return F.year(day) * 12 + F.month(day) - 1

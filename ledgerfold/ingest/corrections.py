@@ -28,10 +28,10 @@ def correct_transactions(table: StoredTable, lines: DataFrame) -> None:
     _upsert(table, typed(delivered_changes(lines, "trans"), "trans"), "trans_id")
 
 
-def store_loan_metrics(bank: Bank, path: str, as_of: date) -> StoredTable:
+def store_loan_metrics(bank: Bank, path: str, as_of: date, buckets: int | None = None) -> StoredTable:
     """Store the loan metrics of one date as the target of later corrections."""
     rows = loan_features(bank.loans, [as_of]).withColumn("action", F.lit("kept"))
-    table = StoredTable(rows.sparkSession, path, by_hash(rows.sparkSession, "loan_id"))
+    table = StoredTable(rows.sparkSession, path, by_hash(rows.sparkSession, "loan_id", buckets))
     table.overwrite(rows, as_of=as_of.isoformat())
     return table
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.totals import totals
-from ledgerfold.metrics.activity import FLOWS, account_days, in_windows, window_ledger
+from ledgerfold.metrics.activity import FLOWS, account_days, account_days_as_posted, in_windows, window_ledger
 from ledgerfold.metrics.rules import CURRENT, MetricRules
 from ledgerfold.operators.relational import union_all
+from ledgerfold.operators.snapshots import on_dates
 from ledgerfold.sources.bank import Bank
 
 
@@ -22,17 +23,18 @@ def account_totals(bank: Bank, dates: Sequence[date], rules: MetricRules = CURRE
     accounts = bank.accounts.select("account_id", "opened_date", F.lit(True).alias("listed"))
     orders = bank.orders.groupBy("account_id").agg(F.sum("amount").alias("order_amount"))
     standing = union_all(rules.seen_from(accounts, "opened_date"), orders)
-    return (
-        in_windows(account_days(window_ledger(bank, dates)), standing, dates)
-        .groupBy("account_id", "feature_date")
-        .agg(
-            F.max("listed").alias("listed"),
-            F.min("opened_date").alias("opened_date"),
-            F.sum("closing_balance").alias("balance_sum"),
-            F.count("closing_balance").alias("balance_days"),
-            F.max("closing_balance").alias("max_balance"),
-            *totals(*FLOWS, "order_amount"),
-        )
+    ledger = window_ledger(bank, dates)
+    if rules.hide_unposted:
+        facts = union_all(account_days_as_posted(ledger, dates), on_dates(standing, dates))
+    else:
+        facts = in_windows(account_days(ledger), standing, dates)
+    return facts.groupBy("account_id", "feature_date").agg(
+        F.max("listed").alias("listed"),
+        F.min("opened_date").alias("opened_date"),
+        F.sum("closing_balance").alias("balance_sum"),
+        F.count("closing_balance").alias("balance_days"),
+        F.max("closing_balance").alias("max_balance"),
+        *totals(*FLOWS, "order_amount"),
     )
 
 

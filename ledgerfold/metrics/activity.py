@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from ledgerfold.days import trailing_spans
 from ledgerfold.functions.codes import has_purpose, is_credit, is_debit
+from ledgerfold.functions.dates import utc_day
 from ledgerfold.functions.totals import total, totals
-from ledgerfold.operators.relational import union_all
+from ledgerfold.operators.relational import not_null, union_all
 from ledgerfold.operators.snapshots import counted_for, on_dates
 from ledgerfold.sources.bank import Bank
 
@@ -59,10 +60,19 @@ def account_days(ledger: DataFrame, measures: Sequence[str] = FLOWS) -> DataFram
     return ledger.groupBy(*ACCOUNT_DAY).agg(*flows(*measures), *closing_entry())
 
 
-def combine_account_days(parts: DataFrame) -> DataFrame:
-    """Combine account-days that were computed from separate deliveries."""
+def combine_account_days(parts: DataFrame, *keys: str) -> DataFrame:
+    """Combine account-days that were computed from separate deliveries, for each value of any further ``keys``."""
     measures = [name for name in FLOWS if name in parts.columns]
-    return parts.groupBy(*ACCOUNT_DAY).agg(*totals(*measures), *closing_entry("closing_trans_id", "closing_balance"))
+    closing = closing_entry("closing_trans_id", "closing_balance")
+    return parts.groupBy(*ACCOUNT_DAY, *keys).agg(*totals(*measures), *closing)
+
+
+def account_days_as_posted(ledger: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """For each ``feature_date``, the account-days of its window, from the transactions posted by its end."""
+    posted = not_null(ledger, "posted_at").withColumn("known_from", F.greatest(utc_day("posted_at"), "trans_date"))
+    parts = posted.groupBy(*ACCOUNT_DAY, "known_from").agg(*flows(*FLOWS), *closing_entry())
+    in_window = on_dates(counted_for(parts, "trans_date", WINDOW_DAYS).repartition("account_id"), dates)
+    return combine_account_days(in_window.where(F.col("known_from") <= F.col("feature_date")), "feature_date")
 
 
 def in_windows(days: DataFrame, other_facts: DataFrame, dates: Sequence[date]) -> DataFrame:

@@ -16,12 +16,14 @@ class MetricRules:
     Attributes:
         hide_later: A date doesn't see the accounts, cards and loans that came after it, as a backfill needs.
             Those of unknown date are always seen.
+        hide_unposted: A date sees only the transactions that were posted by its end, as on the day itself.
         birth_pivot: The first two-digit birth year that belongs to the 1900s.
         raised_birth_months: Birth numbers whose month is raised by 50 get an age too, instead of null.
         active_statuses: The loans that count towards a customer's debt.
     """
 
     hide_later: bool = False
+    hide_unposted: bool = False
     birth_pivot: int = BIRTH_PIVOT
     raised_birth_months: bool = False
     active_statuses: tuple[str, ...] = ACTIVE_STATUSES

@@ -4,15 +4,17 @@ Both sides are merged into one timeline per key, in one shuffle and without fan-
 last history row before it. A key that is hot on either side is split.
 """
 
+import math
+from collections.abc import Sequence
 from copy import copy
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
-from ledgerfold.functions.dates import TIME_TYPES, as_instant, microseconds
-from ledgerfold.operators.relational import not_null, union_all
+from ledgerfold.days import covering_spans
+from ledgerfold.functions.dates import TIME_TYPES, as_instant, days_of, microseconds, whole_days
+from ledgerfold.operators.relational import not_null, row_hash, union_all
 from ledgerfold.operators.running import running_max, with_running
 
 # Up to this many requests may be broadcast, as two 8-byte hashes each.
@@ -26,31 +28,36 @@ class AsOfRequests:
         kind = dict(requests.dtypes)[time_column]
         if kind not in TIME_TYPES:
             raise ValueError(f"The request time {time_column} must be a timestamp or a date, not {kind}")
-        hashable = [f"`{field.name}`" for field in requests.schema if isinstance(field.dataType, AtomicType)]
         # History rows have no _request, which sorts them before the requests of the same instant. Being a hash, it
         # also lets a burst of requests for one key and instant be split.
-        self._asked = requests.withColumns({"_time": as_instant(requests, time_column), "_request": F.hash(*hashable)})
+        self._asked = requests.withColumns({"_time": as_instant(requests, time_column), "_request": row_hash(requests)})
         self._answered = self._asked
-        ends = [F.zeroifnull(F.unix_micros(extreme("_time"))) for extreme in (F.min, F.max)]
-        self._count, self._first, self._last = self._asked.agg(F.count("*"), *ends).first()
+        self._count, self._days = self._asked.agg(F.count("*"), days_of("_time")).first()
 
     def rows(self) -> DataFrame:
         """The requests with all that has been joined to them."""
         return self._answered.drop("_time", "_request")
 
-    def reach(self, ttl: timedelta) -> tuple[Column, Column]:
-        """The first and the last stamp that any request can be served. History outside them needn't be read."""
-        return F.timestamp_micros(F.lit(self._first - microseconds(ttl))), F.timestamp_micros(F.lit(self._last))
+    def reach(self, ttl: timedelta) -> list[tuple[Column, Column]]:
+        """The periods from which any request can be served. History outside them needn't be read."""
+        return [whole_days(*span) for span in covering_spans(self._days, math.ceil(ttl / timedelta(1)), 0)]
 
     def join(
-        self, history: DataFrame, key: str, stamp: str, ttl: timedelta | None = None, *, daily: bool = False
+        self,
+        history: DataFrame,
+        key: str,
+        stamp: str,
+        ttl: timedelta | None = None,
+        *,
+        daily: bool = False,
+        hidden: Sequence[str] = (),
     ) -> "AsOfRequests":
         """Give each request the columns of its key's latest history row stamped at or before its time.
 
         They are all null if there is no such row, or if it is more than ``ttl`` older than the request. A row is
         taken whole, so a null in it is never filled from an older one. Of rows with the same stamp the greatest
         wins, which makes the result repeatable. ``daily`` says that the history has at most one row per key and
-        day, so that it needn't be searched for hot keys.
+        day, so that it needn't be searched for hot keys. The ``hidden`` columns only help to decide between rows.
         """
         values = [stamp, *(column for column in history.columns if column not in (key, stamp))]
         taken = [column for column in values if column in self._answered.columns]
@@ -59,21 +66,24 @@ class AsOfRequests:
         rows = not_null(history, key, stamp).select(
             F.col(key).alias("_entity"), F.col(stamp).alias("_time"), F.struct(*values).alias("_row")
         )
-        asked, answered = (requests.withColumn("_entity", F.col(key)) for requests in (self._asked, self._answered))
+        # A request without a key gets a timeline to itself, so that these don't gather in one task.
+        timeline_key = {"_entity": F.col(key), "_stray": F.when(F.isnull(key), F.col("_request"))}
+        asked, answered = (requests.withColumns(timeline_key) for requests in (self._asked, self._answered))
         can_prune = ttl is not None and self._count <= MAX_BROADCAST_REQUESTS
         timeline = with_running(
             union_all(answered, _near_requests(rows, asked, ttl) if can_prune else rows),
-            ["_entity"],
+            list(timeline_key),
             ["_time", "_request"],
             {"_latest": running_max("_row")},
             sample_from=asked if daily else union_all(asked, rows),
+            row_count=self._count if daily else None,
         )
         latest = F.col("_latest")
         if ttl is not None:
             latest = F.when(F.unix_micros("_time") - F.unix_micros(latest[stamp]) <= microseconds(ttl), latest)
         answers = not_null(timeline, "_request").withColumn("_latest", latest).select("*", "_latest.*")
         joined = copy(self)
-        joined._answered = answers.drop("_entity", "_row", "_latest")
+        joined._answered = answers.drop(*timeline_key, "_row", "_latest", *hidden)
         return joined
 
 

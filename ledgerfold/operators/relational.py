@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -38,6 +38,22 @@ def skew_join(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str
     return _hide_partitioning(rows.join(_hide_partitioning(values, keys), list(keys), how), keys)
 
 
+def lookup_join(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """A left join on a whole-number key that is often null, to values that have one row per key.
+
+    A shuffle would send all rows without a key to one task. They travel under a hash of their content instead.
+    """
+    scattered = F.coalesce(F.col(key).cast("bigint"), F.xxhash64(F.spark_partition_id(), row_hash(rows)))
+    matches = (F.col("_route") == F.col("_key")) & F.isnotnull(key)
+    joined = rows.withColumn("_route", scattered).join(values.withColumnRenamed(key, "_key"), matches, "left")
+    return joined.drop("_route", "_key")
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns that aren't nested. It is never null."""
+    return F.hash(*(f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, AtomicType)))
+
+
 def _hide_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, with the keys restated by an expression that the optimizer doesn't see through."""
     return rows.withColumns({key: F.greatest(key, key) for key in keys})

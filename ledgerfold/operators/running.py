@@ -54,14 +54,15 @@ def with_running(
     *,
     include_current: bool = True,
     sample_from: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add to each row aggregates over the earlier rows of its key, and by default over the row itself.
 
     Rows that tie in ``order`` stay in one block, so end the order with something nearly unique. Finding the
     hot keys takes two light passes right away; ``sample_from`` may name a frame for them that is cheaper to
-    read than ``rows`` and has about the same keys and order.
+    read than ``rows`` and has about the same keys and order. Its rough ``row_count``, if known, saves the first.
     """
-    cuts = _choose_cuts(rows if sample_from is None else sample_from, keys, order)
+    cuts = _choose_cuts(rows if sample_from is None else sample_from, keys, order, row_count)
     blocked = rows.withColumn("_block", F.lit(0)) if cuts is None else cuts.number_blocks(rows, "left")
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
@@ -112,7 +113,7 @@ class _Cuts(NamedTuple):
         return self.table.select("_first_block", F.explode(F.sequence("_first_block", last_block)).alias("_block"))
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None) -> _Cuts | None:
     """Cuts for the keys that have more rows than a block should; None if there is no such key.
 
     The sample is bounded by the number of blocks and not by the data. The cuts are fetched once, so that
@@ -120,7 +121,7 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """
     spark = rows.sparkSession
     blocks = min(int(spark.conf.get("spark.sql.shuffle.partitions")) * BLOCKS_PER_PARTITION, MAX_BLOCKS)
-    row_count = rows.count()
+    row_count = rows.count() if row_count is None else row_count
     block_rows = max(row_count // blocks, int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS))), 1)
     if row_count <= block_rows:
         return None

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from ledgerfold.metrics.activity import activity_history
 from ledgerfold.metrics.build import CUSTOMERS, metric_table
 from ledgerfold.metrics.queries import customer_metrics
-from ledgerfold.plans.calendar import AS_OF
+from ledgerfold.metrics.rules import HISTORICAL
+from ledgerfold.plans.calendar import AS_OF, MONTHLY_SNAPSHOTS
 from ledgerfold.quality.audit import publish_audited
 from ledgerfold.quality.distributions import correlations, estimate_quantiles, population_stability
 from ledgerfold.quality.expectations import check_expectations, find_orphans
 from ledgerfold.quality.freshness import coverage_by_ttl, monthly_snapshot_error
 from ledgerfold.quality.ledger import posting_delays, reconcile_balances
 from ledgerfold.quality.profile import profile_columns
+from ledgerfold.quality.signal import default_signal
 from ledgerfold.scratch import materialize
 from ledgerfold.session import read_settings
 from ledgerfold.sources.bank import Bank, read_requests
@@ -25,6 +27,8 @@ from ledgerfold.store.definitions import ACTIVITY_VIEW, CUSTOMER_FEATURES
 
 CANDIDATE_TTL_DAYS = (1, 7, 30, 90)
 DRIFT_BASELINE = date(2025, 7, 1)
+# These depend on the present status of loans, and so give their outcome away.
+OUTCOME_FEATURES = ("customer_loan_count_active", "customer_total_loan_amount_active")
 
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +89,10 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate seven quantiles of every customer feature."""
     return estimate_quantiles(customer_metrics(spark, data_dir), list(CUSTOMER_FEATURES))
+
+
+def feature_default_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well each customer feature of the monthly snapshot before a loan tells whether it will default."""
+    bank = Bank.in_folder(spark, data_dir)
+    features = [name for name in CUSTOMER_FEATURES if name not in OUTCOME_FEATURES]
+    return default_signal(bank, metric_table(bank, MONTHLY_SNAPSHOTS, CUSTOMERS, HISTORICAL), features)

@@ -2,7 +2,8 @@
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 from ledgerfold.folders import Folder, Journal
 from ledgerfold.scratch import materialize, scratch_path
 from ledgerfold.session import run_concurrently
+from ledgerfold.sources.catalog_views import has_columns, quoted
 
 log = logging.getLogger(__name__)
 
@@ -24,34 +26,43 @@ class Database:
     folders, one journal record makes all of them current, and then the catalog is pointed at them. Reading a
     table brings its catalog entry up to the journal, which completes a switch that was stopped halfway, and
     restores the tables in a catalog that doesn't outlive its session.
+
+    The catalog itself switches one table at a time. Whoever reads it without this class may thus for a moment see
+    tables of two versions, or miss a table whose columns are changing.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark = spark
         self.name = name
-        if not spark.catalog.databaseExists(_quoted(name)):
+        if not spark.catalog.databaseExists(quoted(name)):
             placed = " LOCATION :location" if location else ""
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name)}{placed}", {"location": location})
-        self.location = unquote(spark.catalog.getDatabase(_quoted(name)).locationUri)
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)}{placed}", {"location": location})
+        self.location = unquote(spark.catalog.getDatabase(quoted(name)).locationUri)
         self._journal = Journal(spark, f"{self.location}/journal")
+        self._folder = Folder(spark, self.location)
 
     def table(self, table: str) -> DataFrame:
         """The rows of a table."""
         self._refresh(table)
-        return self.spark.table(_quoted(self.name, table))
-
-    def use(self) -> None:
-        """Let SQL statements name the tables without the database."""
-        for table in self._journal.latest():
-            self._refresh(table)
-        self.spark.catalog.setCurrentDatabase(_quoted(self.name))
+        return self.spark.table(quoted(self.name, table))
+
+    @contextmanager
+    def in_use(self) -> Iterator[None]:
+        """Let the SQL statements of a block name the tables without the database."""
+        self._refresh_all()
+        before = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(quoted(self.name))
+        try:
+            yield
+        finally:
+            self.spark.catalog.setCurrentDatabase(before)
 
     def overwrite(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
         """Replace the named tables together, and return their row counts.
 
         Rows are counted from the written Parquet footers, which spares running each query a second time.
         """
-        version = f"{_VERSIONS}/{uuid.uuid4().hex}"
+        version = self._folder.own_subfolder(f"{_VERSIONS}/")
 
         def write(table: str) -> int:
             return materialize(tables[table], f"{self.location}/{version}/{table}").count()
@@ -73,34 +84,42 @@ class Database:
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced tables and stopped runs. They stay for running readers until you remove them."""
-        root = Folder(self.spark, self.location)
-        used = {f"{root.path}/{folder}" for folder in self.table_folders().values()}
-        return [entry.path for entry in root.matching(f"{_VERSIONS}/*/*") if entry.path not in used]
+        used = {f"{self._folder.path}/{folder}" for folder in self.table_folders().values()}
+        return [entry.path for entry in self._folder.matching(f"{_VERSIONS}/*/*") if entry.path not in used]
+
+    def reclaim(self) -> list[str]:
+        """Remove the ``unused_folders`` that this application wrote, and return those of earlier runs."""
+        self._refresh_all()
+        return self._folder.reclaim(self.unused_folders())
+
+    def _refresh_all(self) -> None:
+        for table in self._journal.latest():
+            self._refresh(table)
 
     def _refresh(self, table: str) -> None:
         """Update a missing or outdated catalog entry. One that something else has put there is left alone."""
-        entry, name = self._journal.latest().get(table), _quoted(self.name, table)
-        if not entry:
+        entry, name = self._journal.latest().get(table), quoted(self.name, table)
+        if not entry or (self.spark.catalog.tableExists(name) and self._listed_folder(name) in (entry["folder"], None)):
             return
-        if self.spark.catalog.tableExists(name):
-            listed_folder = self.spark.catalog.getTable(name).description or ""
-            if listed_folder == entry["folder"] or not listed_folder.startswith(f"{_VERSIONS}/"):
-                return
         self._point_catalog(table, **entry)
 
     def _point_catalog(self, table: str, folder: str, schema: dict) -> None:
-        name = _quoted(self.name, table)
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"DROP TABLE {name}")
-        path = f"{self.location}/{folder}"
-        self.spark.catalog.createTable(name, path, "parquet", StructType.fromJson(schema), description=folder)
+        spark, name = self.spark, quoted(self.name, table)
+        path, columns = f"{self.location}/{folder}", StructType.fromJson(schema)
+        if spark.catalog.tableExists(name):
+            if self._listed_folder(name) and has_columns(spark, name, columns):
+                spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": path})
+                spark.sql(f"COMMENT ON TABLE {name} IS :folder", {"folder": folder})
+                return
+            spark.sql(f"DROP TABLE {name}")
+        spark.catalog.createTable(name, path, "parquet", columns, description=folder)
+
+    def _listed_folder(self, name: str) -> str | None:
+        """The folder of a catalog entry; None if something else has put the entry there."""
+        description = self.spark.catalog.getTable(name).description or ""
+        return description if description.startswith(f"{_VERSIONS}/") else None
 
 
 def scratch_database(spark: SparkSession) -> Database:
     """A new database whose tables lie in scratch space. A metastore would go on listing it after they are gone."""
     return Database(spark, f"ledgerfold_{uuid.uuid4().hex}", scratch_path(spark, "database"))
-
-
-def _quoted(*names: str) -> str:
-    """A database or table name, quoted so that words such as ``order`` are safe in SQL."""
-    return ".".join("`" + name.replace("`", "``") + "`" for name in names)

@@ -6,23 +6,27 @@ of each partition. The record also carries the job's progress, so that data and
 table takes one writer at a time.
 """
 
-import uuid
 from collections.abc import Callable, Iterable, Sequence
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerfold.folders import Folder, Journal
+from ledgerfold.folders import Folder, Journal, Usage
 from ledgerfold.functions.dates import as_day
 from ledgerfold.operators.relational import no_rows
+from ledgerfold.operators.tiers import settled_runs
 from ledgerfold.scratch import temporary_copy
+from ledgerfold.sources.catalog_views import FolderView, quoted
 
 Revision = Callable[[DataFrame, DataFrame], DataFrame]
 
-# Appending leaves one folder per write in a partition; beyond this many, compaction rewrites it as one.
-MAX_FOLDERS_PER_PARTITION = 100
+# Appending leaves one folder per write in a partition; beyond this many, compaction merges the small ones.
+MAX_FOLDERS_PER_PARTITION = 32
+
+_WRITTEN, _COMPACTED = "write=", "write=compacted-"
 
 
 class Partitioning(NamedTuple):
@@ -61,23 +65,41 @@ def by_month(column: str) -> Partitioning:
     return Partitioning("month", column)
 
 
-def by_hash(spark: SparkSession, column: str) -> Partitioning:
-    """Partitions by the hash of a key, one for each core of the cluster that creates the table."""
-    return Partitioning("hash", column, spark.sparkContext.defaultParallelism)
+def by_hash(spark: SparkSession, column: str, buckets: int | None = None) -> Partitioning:
+    """Partitions by the hash of a key, by default one for each core. ``repartition`` changes the number later."""
+    return Partitioning("hash", column, buckets or spark.sparkContext.defaultParallelism)
+
+
+class Folding(NamedTuple):
+    """How the rows of a key add up to one: a SQL aggregate for each column but the ``keys``."""
+
+    keys: Sequence[str]
+    aggregates: dict[str, str]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """One row per key."""
+        return rows.groupBy(*self.keys).agg(*(F.expr(sql).alias(name) for name, sql in self.aggregates.items()))
 
 
 class StoredTable:
-    """A table in a folder. ``partitioning`` applies when it is created; later the recorded one is used.
+    """A table in a folder. ``partitioning`` and ``folding`` apply when it is created; later the recorded ones do.
+
+    A table with a folding takes changes as further rows, which reading and compacting fold into one row per key. A
+    key must then always belong to the same partition.
 
     Every method that changes the table takes keyword arguments, which it records as progress.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning = UNPARTITIONED):
+    def __init__(
+        self, spark: SparkSession, path: str, partitioning: Partitioning = UNPARTITIONED, folding: Folding | None = None
+    ):
         self.spark = spark
         self.path = str(path)
         self._data = Folder(spark, f"{path}/data")
         self._journal = Journal(spark, f"{path}/journal")
-        self.partitioning = Partitioning(*self._journal.latest().get("partitioning", partitioning))
+        state = self._journal.latest()
+        self.partitioning = Partitioning(*state.get("partitioning", partitioning))
+        self.folding = Folding(*state["folding"]) if state.get("folding") else folding
 
     def exists(self) -> bool:
         """Whether anything, if only a schema, has been written."""
@@ -95,18 +117,34 @@ class StoredTable:
         """What the writers have recorded about their work so far."""
         return self._journal.latest().get("progress", {})
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The table, or some of its partitions, as it is now. Later changes don't affect the result."""
-        state = self._journal.latest()
-        if not state:
-            raise FileNotFoundError(f"There is no table at {self.path}")
-        schema, folders = StructType.fromJson(state["schema"]), state["folders"]
-        labels = folders if partitions is None else folders.keys() & set(partitions)
-        paths = [f"{self._data.path}/{folder}" for label in sorted(labels) for folder in folders[label]]
-        if not paths:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(StructType(list(schema)).add("write", "string"))
-        return reader.option("basePath", self._data.path).parquet(*paths).to(schema)
+    def read(self, partitions: Iterable[str] | None = None, folded: bool = True) -> DataFrame:
+        """The table, or some of its partitions, as it is now. Later changes don't affect the result.
+
+        Only partitions that changed since they were last merged need folding. Unless ``folded``, that is left out.
+        """
+        state = self._state()
+        labels = state["folders"] if partitions is None else state["folders"].keys() & set(partitions)
+        plain, pending = [], []
+        for folders in map(state["folders"].get, sorted(labels)):
+            (pending if self.folding and folded and len(folders) > 1 else plain).extend(folders)
+        rows = self._scan(state, plain)
+        return rows.unionByName(self.folding.apply(self._scan(state, pending))) if pending else rows
+
+    def read_all_files(self) -> DataFrame:
+        """Every row on disk, replaced and uncommitted ones included, for measuring or auditing the storage."""
+        return self._scan(self._state(), self._folders_on_disk())
+
+    def is_exposed(self) -> bool:
+        """Whether the table has been given a catalog view."""
+        return "view" in self._journal.latest()
+
+    def expose_as(self, database: str, name: str) -> None:
+        """Let SQL read the table as a catalog view, which from now on follows every change."""
+        state = self._state()
+        exposed = state | {"view": [database, name]}
+        if exposed != state:
+            self._journal.append(exposed, after=state)
+        self._update_view(exposed)
 
     def create(self, schema: StructType) -> None:
         """Make the table readable, and empty, unless it exists."""
@@ -132,6 +170,19 @@ class StoredTable:
         written = self._write(self._gathered(rows))
         self._commit(state, rows.schema, {label: [folder] for label, folder in written.items()}, progress)
 
+    def repartition(self, partitioning: Partitioning) -> None:
+        """Rewrite the table with another partitioning, such as more buckets once it has grown."""
+        rearranged = StoredTable(self.spark, self.path)
+        rearranged.partitioning = partitioning
+        rearranged.overwrite(self.read())
+        self.partitioning = partitioning
+
+    def fold_in(self, changes: DataFrame, **progress) -> None:
+        """Add changes, one per key, to a table that has a folding. No stored row is read or rewritten."""
+        if not self.folding:
+            raise ValueError(f"{self.path} was created without a folding")
+        self._change(set(), self._gathered(changes), progress)
+
     def upsert(self, changes: DataFrame, keys: Sequence[str], revise: Revision | None = None, **progress) -> None:
         """Replace or insert whole rows, one per key. Only partitions that lose a row are rewritten.
 
@@ -158,17 +209,64 @@ class StoredTable:
             self._rewrite(touched, staged, list(keys), lambda new, old: combine(new.unionByName(old)), progress)
 
     def compact(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
-        """Rewrite the partitions that many small appends have scattered."""
-        folders = self._journal.latest().get("folders", {})
-        scattered = {label for label in folders if len(folders[label]) > max_folders}
-        if scattered:
-            self._change(scattered, self._gathered(self.read(scattered)), {})
-
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced rows and stopped runs. They stay for running readers until you remove them."""
-        current = self._journal.latest().get("folders", {}).values()
-        used = {f"{self._data.path}/{folder}" for folders in current for folder in folders}
-        return [entry.path for entry in self._data.matching("write=*/*=*") if entry.path not in used]
+        """In the partitions that many appends have scattered, merge the recent, small folders."""
+        scattered = {}
+        for label, folders in self._state()["folders"].items():
+            if len(folders) > max_folders:
+                scattered[label] = folders[settled_runs([self._data.usage(folder).size for folder in folders]) :]
+        self._merge_folders(scattered)
+
+    def merge_small_files(self, small_bytes: int) -> None:
+        """Rewrite as one folder each partition that has several, or that has several files smaller on average."""
+
+        def is_scattered(folder: str) -> bool:
+            files, size = self._data.usage(folder)
+            return files > 1 and size < files * small_bytes and not folder.startswith(_COMPACTED)
+
+        stored = self._state()["folders"]
+        self._merge_folders({label: own for label, own in stored.items() if len(own) > 1 or is_scattered(own[0])})
+
+    def usage(self) -> Usage:
+        """The data files on disk, replaced ones included."""
+        return self._data.usage(f"{_WRITTEN}*/*=*")
+
+    def unused_folders(self, retain: timedelta = timedelta(0)) -> list[str]:
+        """The folders of stopped runs, and of rows that were replaced at least ``retain`` ago."""
+        used = {folder for state in self._journal.recent(retain) for folder in _all_folders(state)}
+        return [f"{self._data.path}/{folder}" for folder in self._folders_on_disk() if folder not in used]
+
+    def reclaim(self, retain: timedelta) -> list[str]:
+        """Remove the ``unused_folders`` that this application wrote, and return those of earlier runs."""
+        self._update_view(self._state())
+        return self._data.reclaim(self.unused_folders(retain))
+
+    def _state(self) -> dict:
+        state = self._journal.latest()
+        if not state:
+            raise FileNotFoundError(f"There is no table at {self.path}")
+        return state
+
+    def _folders_on_disk(self) -> list[str]:
+        return ["/".join(entry.path.split("/")[-2:]) for entry in self._data.matching(f"{_WRITTEN}*/*=*")]
+
+    def _scan(self, state: dict, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(state["schema"])
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(StructType(list(schema)).add("write", "string"))
+        paths = [f"{self._data.path}/{folder}" for folder in folders]
+        return reader.option("basePath", self._data.path).parquet(*paths).to(schema)
+
+    def _merge_folders(self, chosen: dict[str, list[str]]) -> None:
+        if not chosen:
+            return
+        state = self._state()
+        rows = self._scan(state, [folder for folders in chosen.values() for folder in folders])
+        written = self._write(self._gathered(self.folding.apply(rows) if self.folding else rows), _COMPACTED)
+        folders = dict(state["folders"])
+        for label, merged in chosen.items():
+            folders[label] = [*(folder for folder in folders[label] if folder not in merged), written[label]]
+        self._commit(state, rows.schema, folders, {})
 
     def _rewrite(
         self, partitions: list[str], changes: DataFrame, keys: list[str], revise: Revision | None, progress: dict
@@ -199,13 +297,13 @@ class StoredTable:
             if given.get(field.name) != field.dataType.simpleString():
                 raise ValueError(f"{self.path} needs a column {field.name} {field.dataType.simpleString()}")
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, prefix: str = _WRITTEN) -> dict[str, str]:
         """Write the rows to a new folder, and return the subfolder of each partition."""
         if {"write", "part"} & set(rows.columns):
             raise ValueError("The column names write and part are reserved for a stored table's folders")
         column = self.partitioning.folder_column
         labelled = rows.withColumn(column, self.partitioning.label(rows))
-        target = f"write={uuid.uuid4().hex}"
+        target = self._data.own_subfolder(prefix)
         labelled.write.partitionBy(column).parquet(f"{self._data.path}/{target}")
         labels = [entry.path.rpartition("=")[2] for entry in self._data.matching(f"{target}/{column}=*")]
         return {label: f"{target}/{column}={label}" for label in labels}
@@ -213,8 +311,21 @@ class StoredTable:
     def _commit(self, state: dict, schema: StructType, folders: dict[str, list[str]], progress: dict) -> None:
         record = {
             "partitioning": self.partitioning,
+            "folding": self.folding,
             "progress": state.get("progress", {}) | progress,
             "folders": folders,
             "schema": schema.toNullable().jsonValue(),
         }
-        self._journal.append(record, after=state)
+        self._journal.append(state | record, after=state)
+        self._update_view(state | record)
+
+    def _update_view(self, state: dict) -> None:
+        if "view" in state and self.spark.catalog.databaseExists(quoted(state["view"][0])):
+            view = FolderView(self.spark, *state["view"], self._data.path, self.partitioning.folder_column)
+            folders = _all_folders(state)
+            aggregates = self.folding.aggregates if self.folding and len(folders) > len(state["folders"]) else {}
+            view.point_at(folders, StructType.fromJson(state["schema"]), aggregates)
+
+
+def _all_folders(state: dict) -> list[str]:
+    return [folder for folders in state.get("folders", {}).values() for folder in folders]

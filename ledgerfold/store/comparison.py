@@ -36,10 +36,12 @@ def changed_values(view: FeatureView, earlier: DataFrame, later: DataFrame) -> D
     """The key-value rows that bring a store holding ``earlier`` up to ``later``, two snapshots of the view.
 
     Most features stay the same from one day to the next, so this is far less to load than a whole snapshot. A
-    new entity gets all its features, and a value that became null is a change too.
+    new entity gets all its features, and a value that became null is a change too. The features of an entity that
+    has vanished are marked ``removed``, and have neither a value nor a stamp.
     """
     previous = earlier.select(view.key, F.struct(*view.features).alias("previous"))
-    old = F.col("previous")
-    changed = [F.when(old.isNull() | ~old[name].eqNullSafe(F.col(name)), name) for name in view.features]
-    compared = later.join(previous, view.key, "left").withColumn("changed", F.array(changed))
-    return key_values(view, compared, "changed").where(F.array_contains("changed", F.col("feature"))).drop("changed")
+    old, removed = F.col("previous"), F.isnull(STAMP)
+    changed = [F.when(old.isNull() | removed | ~old[name].eqNullSafe(F.col(name)), name) for name in view.features]
+    compared = later.join(previous, view.key, "full").withColumns({"changed": F.array(changed), "removed": removed})
+    cells = key_values(view, compared, "removed", "changed")
+    return cells.where(F.array_contains("changed", F.col("feature"))).drop("changed")

@@ -6,10 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.folders import Folder
-from ledgerfold.metrics.build import backfill, snapshot_table
+from ledgerfold.metrics.build import METRIC_TABLES, backfill, snapshot_table
+from ledgerfold.metrics.rules import HISTORICAL, MetricRules
+from ledgerfold.sources.adhoc import run_statement
 from ledgerfold.sources.bank import Bank
 from ledgerfold.sources.catalog import Database
 from ledgerfold.sources.stored import StoredTable
+from ledgerfold.store.declarations import Declarations, Source
 from ledgerfold.store.definitions import BANK_SERVICE
 from ledgerfold.store.registry import Registry
 from ledgerfold.store.retrieval import REQUEST_TIME, service_features
@@ -18,52 +21,108 @@ from ledgerfold.store.views import FeatureService
 
 
 class FeatureStore:
-    """Everything that consumers of a service need, kept in the database's folder.
+    """Everything that the consumers of a service, or of a single view, need. They get it as it was last applied.
 
-    The views read the database's metric tables, which hold one date. With ``from_history`` they read the
-    snapshots that ``backfill`` has stored instead.
+    Views on the metric tables read the database's, which hold one date, or ``from_history`` the snapshots that
+    ``backfill`` has stored. SQL sees these as ``<table>_history``, and the serving tables as ``<view>_serving``.
+
+    The registry and the serving tables are those that the database's users share. With a ``private`` folder they lie
+    there instead, so that declarations can be tried out without affecting anyone.
     """
 
     def __init__(
-        self, spark: SparkSession, database: str, service: FeatureService = BANK_SERVICE, from_history: bool = False
+        self,
+        spark: SparkSession,
+        database: str,
+        name: str = BANK_SERVICE.name,
+        from_history: bool = False,
+        private: str | None = None,
     ):
         self.spark = spark
         self.database = Database(spark, database)
-        self.service = service
+        self.name = name
         self.from_history = from_history
         self.history_folder = f"{self.database.location}/history"
-        self.registry = Registry(spark, f"{self.database.location}/registry")
-        self.serving = ServingTables(spark, f"{self.database.location}/serving", service)
+        self._folder = private or self.database.location
+        self.registry = Registry(spark, f"{self._folder}/registry")
+
+    @property
+    def service(self) -> FeatureService:
+        """The applied definition. Raises if there is none."""
+        return self.registry.service(self.name)
+
+    @property
+    def serving(self) -> ServingTables:
+        """The serving tables of the applied definition."""
+        return ServingTables(self.spark, f"{self._folder}/serving", self.service)
 
     def sources(self) -> dict[str, DataFrame]:
         """The source table of each view, by name."""
-        names = [view.source for view in self.service.views]
-        if self.from_history:
-            return {name: snapshot_table(self.spark, self.history_folder, name).read() for name in names}
-        return {name: self.database.table(name) for name in names}
+        return {view.source: self._read(self.registry.source(view.source)) for view in self.service.views}
 
-    def apply(self) -> list[str]:
+    def apply(self, declarations: Declarations = Declarations.of(BANK_SERVICE)) -> list[str]:
         """Check the views against their sources and register them. Returns the names that changed."""
-        return self.registry.apply(self.service, self.sources())
+        return self.registry.apply(declarations, self._read)
 
-    def backfill(self, dates: Sequence[date], recompute: bool = False) -> None:
-        """Add snapshots of the three metric tables to the history, from the database's source tables."""
-        backfill(self.spark, Bank(self.database.table), self.history_folder, dates, recompute=recompute)
+    def backfill(
+        self,
+        dates: Sequence[date],
+        recompute: bool = False,
+        *,
+        bank: Bank | None = None,
+        names: Sequence[str] = METRIC_TABLES,
+        rules: MetricRules = HISTORICAL,
+    ) -> None:
+        """Add snapshots of the metric tables to the history, by default from the database's source tables."""
+        bank = bank or Bank(self.database.table)
+        backfill(self.spark, bank, self.history_folder, dates, names, rules=rules, recompute=recompute)
+        self._expose_new_tables()
 
-    def historical_features(self, requests: DataFrame, request_time: str = REQUEST_TIME) -> DataFrame:
-        """Each request with all the service's features as they were at its time."""
-        return service_features(requests, self.service, self.sources(), request_time)
+    def historical_features(
+        self, requests: DataFrame, request_time: str = REQUEST_TIME, full_names: bool = False
+    ) -> DataFrame:
+        """Each request with all the features as they were at its time; with ``full_names``, as ``view__feature``."""
+        return service_features(requests, self.service, self.sources(), request_time, full_names)
 
     def publish(self, start: Moment | None, end: Moment) -> None:
         """Replace the serving tables by each entity's latest row in the range."""
         self.serving.publish(self.sources(), start, end)
+        self._expose_new_tables()
 
     def catch_up(self, end: Moment) -> None:
         """Bring the serving tables up to ``end``, taking only the rows that are new since their last run."""
         self.serving.catch_up(self.sources(), end)
+        self._expose_new_tables()
+
+    def sql(self, statement: str, settings_file: str | None = None) -> DataFrame:
+        """The result of a statement that names source, metric, history and serving tables without their database.
+
+        The catalog is brought up to date first, in case it didn't outlive the session that changed the tables.
+        """
+        for name, table in self.stored_tables().items():
+            table.expose_as(self.database.name, name)
+        with self.database.in_use():
+            return run_statement(self.spark, statement, settings_file=settings_file)
+
+    def stored_tables(self) -> dict[str, StoredTable]:
+        """The history and the shared serving tables, by the names under which SQL sees them."""
+        tables = {}
+        for entry in Folder(self.spark, self.database.location).matching("{history,serving}/*"):
+            kind, name = entry.path.split("/")[-2:]
+            tables[f"{name}_{kind}"] = StoredTable(self.spark, entry.path)
+        return {name: table for name, table in tables.items() if table.exists()}
 
     def unused_folders(self) -> list[str]:
         """The folders that no catalog, history or serving table uses any more."""
-        stored = Folder(self.spark, self.database.location).matching("{history,serving}/*")
-        tables = [self.database, *(StoredTable(self.spark, entry.path) for entry in stored)]
+        tables = [self.database, *self.stored_tables().values()]
         return [folder for table in tables for folder in table.unused_folders()]
+
+    def _read(self, source: Source) -> DataFrame:
+        if self.from_history and source == Source(source.name) and source.name in METRIC_TABLES:
+            return snapshot_table(self.spark, self.history_folder, source.name).read()
+        return source.read(self.spark, self.database)
+
+    def _expose_new_tables(self) -> None:
+        for name, table in self.stored_tables().items():
+            if not table.is_exposed():
+                table.expose_as(self.database.name, name)

@@ -1,6 +1,6 @@
 """Stored feature histories: writing one, expiring what no request can reach, and adding features."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +28,13 @@ def store_activity(bank: Bank, path: str, view: FeatureView = ACTIVITY_VIEW) ->
     return store_history(view, activity_history(bank), path)
 
 
-def expire_history(view: FeatureView, table: StoredTable, cutoff: date) -> DataFrame:
+def expire_history(view: FeatureView, table: StoredTable, cutoff: date, retain: timedelta | None = None) -> DataFrame:
     """Remove the rows that no request at or after ``cutoff`` can be served, and report on each entity.
 
     What stays is everything stamped after the cut-off, and each entity's last row up to it if that is still
     live then. Partitions out of reach are dropped whole, and those after the cut-off aren't touched, so only
-    one time-to-live's worth of rows is rewritten.
+    one time-to-live's worth of rows is rewritten. Given how long to ``retain`` replaced files, the table also
+    reclaims their storage.
     """
     if table.partitioning.kind not in ("date", "month") or table.partitioning.column != view.event_time:
         raise ValueError(f"{table.path} must be stored by the date or month of {view.event_time}")
@@ -48,11 +49,15 @@ def expire_history(view: FeatureView, table: StoredTable, cutoff: date) -> DataF
     table.replace(old, union_all(last_live, in_reach.where(stamp > end)))
 
     both = union_all(before.select(view.key, stamp.alias("had")), table.read().select(view.key, stamp.alias("kept")))
-    return both.groupBy(view.key).agg(
+    report = both.groupBy(view.key).agg(
         F.count("kept").alias("kept_rows"),
         (F.count("had") - F.count("kept")).alias("removed_rows"),
         F.min("kept").alias("oldest_kept"),
     )
+    if retain is not None:
+        report = materialize(report)
+        table.reclaim(retain)
+    return report
 
 
 def add_features(view: FeatureView, table: StoredTable, values: DataFrame, **features: str) -> FeatureView:

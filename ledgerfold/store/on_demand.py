@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.codes import is_credit, is_debit
 from ledgerfold.functions.dates import microseconds
-from ledgerfold.functions.totals import round_to_cents, total
+from ledgerfold.functions.totals import total
 from ledgerfold.metrics.activity import WINDOW_DAYS
+from ledgerfold.operators.as_of import MAX_BROADCAST_REQUESTS
 from ledgerfold.operators.relational import not_null, union_all
 from ledgerfold.operators.running import running_max, running_sum, with_running
 from ledgerfold.store.retrieval import REQUEST_TIME, require_columns
@@ -26,7 +27,11 @@ def features_at_request_time(
     transactions. Requests without an account or a time get nulls.
     """
     require_columns(requests, ["request_id", "account_id", REQUEST_TIME])
-    postings, marks = _postings(transactions), _marks(requests, window)
+    marks = _marks(requests, window)
+    mark_count, last_mark = marks.agg(F.count("*"), F.zeroifnull(F.max("moment"))).first()
+    postings = _postings(transactions.where(F.col("posted_at") <= F.timestamp_micros(F.lit(last_mark))))
+    if mark_count <= 2 * MAX_BROADCAST_REQUESTS:
+        postings = _asked_about(postings, marks)
     sign = F.col("sign")
     timeline = with_running(
         union_all(postings.distinct(), marks),
@@ -40,11 +45,13 @@ def features_at_request_time(
             "newest": running_max(F.when(F.isnotnull("balance"), F.struct("trans_id", "balance"))),
         },
         sample_from=union_all(postings, marks),
+        # An upper bound that Parquet knows without reading a column.
+        row_count=transactions.count() + mark_count,
     )
     answers = not_null(timeline, "request_id").groupBy("request_id").agg(
         total(sign * F.col("entries")).alias("txn_count"),
-        round_to_cents(total(sign * F.col("credits")) / 100).alias("credit_amount"),
-        round_to_cents(total(sign * F.col("debits")) / 100).alias("debit_amount"),
+        (total(sign * F.col("credits")).cast("double") / 100).alias("credit_amount"),
+        (total(sign * F.col("debits")).cast("double") / 100).alias("debit_amount"),
         F.max(F.when(sign == 1, F.col("newest.balance"))).alias("last_balance"),
     )
     unanswerable = requests.where(F.isnull("account_id") | F.isnull(REQUEST_TIME))
@@ -52,8 +59,8 @@ def features_at_request_time(
 
 
 def _postings(transactions: DataFrame) -> DataFrame:
-    # Running totals grow far beyond a window's. In cents they are whole numbers, which doubles add exactly.
-    cents = F.col("amount") * 100
+    # Running totals grow far beyond a window's. As whole cents in 38 digits, they stay exact.
+    cents = F.rint(F.col("amount") * 100).try_cast("decimal(28, 0)")
     return not_null(transactions, "account_id", "posted_at").select(
         "account_id",
         F.unix_micros("posted_at").alias("moment"),
@@ -65,6 +72,12 @@ def _postings(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _asked_about(postings: DataFrame, marks: DataFrame) -> DataFrame:
+    """The postings up to their account's last request, picked before any shuffle."""
+    last_marks = F.broadcast(marks.groupBy("account_id").agg(F.max("moment").alias("last_mark")))
+    return postings.join(last_marks, "account_id").where(F.col("moment") <= F.col("last_mark")).drop("last_mark")
+
+
 def _marks(requests: DataFrame, window: timedelta) -> DataFrame:
     end = F.unix_micros(REQUEST_TIME)
     before_start = end - microseconds(window) - 1

@@ -1,17 +1,30 @@
 """Ready-made queries that declare, retrieve, serve and maintain features."""
 
 from datetime import date, timedelta
+from itertools import pairwise
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerfold.analytics.clients import inactive_clients
+from ledgerfold.functions.totals import round_to_cents
 from ledgerfold.metrics.activity import largest_debits, transaction_counts
-from ledgerfold.metrics.build import CUSTOMERS, backfill, metric_table, metric_tables
-from ledgerfold.metrics.rules import HISTORICAL
+from ledgerfold.metrics.build import ACCOUNTS, CUSTOMERS, backfill, build_tables, metric_table, metric_tables
+from ledgerfold.metrics.rules import CURRENT, MetricRules
+from ledgerfold.metrics.turnover import add_postings, turnover_table
 from ledgerfold.plans.calendar import AS_OF, MONTHLY_SNAPSHOTS
-from ledgerfold.scratch import scratch_path
+from ledgerfold.scratch import materialize, scratch_path
 from ledgerfold.sources.bank import Bank, read_requests
+from ledgerfold.sources.catalog import scratch_database
+from ledgerfold.sources.layouts import LAYOUTS
+from ledgerfold.sources.upkeep import maintain
 from ledgerfold.store.comparison import changed_values, compare_with_history
-from ledgerfold.store.definitions import ACTIVITY_VIEW, BANK_SERVICE, CUSTOMER_VIEW
+from ledgerfold.store.declarations import Declarations, read_declarations
+from ledgerfold.store.definitions import ACCOUNT_VIEW, ACTIVITY_VIEW, BANK_SERVICE, CUSTOMER_VIEW
+from ledgerfold.store.erasure import ERASED_BY, erase_clients
+from ledgerfold.store.feature_store import FeatureStore
 from ledgerfold.store.history import add_features, expire_history, store_activity, store_history
 from ledgerfold.store.on_demand import features_at_request_time
 from ledgerfold.store.registry import Registry
@@ -28,6 +41,22 @@ SCORING_FEATURES = (
     ("account_metrics", "account_avg_balance_30d"),
     ("loan_metrics", "loan_paid_installment_ratio"),
 )
+RESTATED_FROM = INACTIVE_SINCE = date(2025, 10, 1)
+EXAMPLE_DECLARATIONS = Path(__file__).parent / "examples" / "latest_entries.toml"
+
+# What is known per account is joined first, so that the much larger history takes part in one join only.
+REGIONAL_ACTIVITY_STATEMENT = """
+WITH accounts AS (
+    SELECT account_id, a3 AS region, account_txn_count_30d AS served_txn_count
+    FROM account
+    LEFT JOIN account_metrics_serving USING (account_id)
+    LEFT JOIN district ON district_id = a1
+)
+SELECT feature_date, region, count(*) AS account_count, sum(account_txn_count_30d) AS txn_count,
+       avg(account_avg_balance_30d) AS avg_balance, sum(served_txn_count) AS served_txn_count
+FROM account_metrics_history JOIN accounts USING (account_id)
+GROUP BY feature_date, region
+"""
 
 
 def apply_feature_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +64,7 @@ def apply_feature_views(spark: SparkSession, data_dir: str) -> DataFrame:
     bank = Bank.in_folder(spark, data_dir)
     sources = {view.source: metric_table(bank, [AS_OF], view.source) for view in BANK_SERVICE.views}
     registry = Registry(spark, scratch_path(spark, "registry"))
-    registry.apply(BANK_SERVICE, sources)
+    registry.apply(Declarations.of(BANK_SERVICE), lambda source: sources[source.name])
     view = registry.views()[CUSTOMER_VIEW.name]
     return view.conform(sources[view.source])
 
@@ -48,18 +77,12 @@ def historical_account_features(spark: SparkSession, data_dir: str) -> DataFrame
 
 def feature_service_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each request all thirty features as of its time, from a stored year of monthly snapshots."""
-    stored = backfill(spark, Bank.in_folder(spark, data_dir), scratch_path(spark, "history"), MONTHLY_SNAPSHOTS)
-    sources = {name: table.read() for name, table in stored.items()}
-    return service_features(read_requests(spark, data_dir), BANK_SERVICE, sources)
+    return service_features(read_requests(spark, data_dir), BANK_SERVICE, _monthly_history(spark, data_dir))
 
 
 def materialize_online_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each entity's latest monthly snapshot within the serving range as key-value rows.
-
-    A snapshot has every entity of the one before it, so only the last one in the range needs to be computed.
-    """
-    in_range = [day for day in MONTHLY_SNAPSHOTS if SERVING_START <= day <= SERVING_END]
-    sources = metric_tables(Bank.in_folder(spark, data_dir), in_range[-1:], rules=HISTORICAL)
+    """Store a year of monthly snapshots, and publish each entity's latest in the serving range as key-value rows."""
+    sources = _monthly_history(spark, data_dir)
     serving = ServingTables(spark, scratch_path(spark, "serving"), BANK_SERVICE)
     return serving.publish_key_values(sources, SERVING_START, SERVING_END)
 
@@ -106,7 +129,7 @@ def request_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def expire_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the stored account activity that no request from the cut-off on can reach."""
     history = store_activity(Bank.in_folder(spark, data_dir), scratch_path(spark, "history"))
-    return expire_history(ACTIVITY_VIEW, history, RETENTION_CUTOFF)
+    return expire_history(ACTIVITY_VIEW, history, RETENTION_CUTOFF, retain=timedelta(0))
 
 
 def extend_feature_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +139,66 @@ def extend_feature_view(spark: SparkSession, data_dir: str) -> DataFrame:
     history = store_history(view, transaction_counts(bank, MONTHLY_SNAPSHOTS[-4:]), scratch_path(spark, "history"))
     extended = add_features(view, history, largest_debits(bank, MONTHLY_SNAPSHOTS[-2:]), account_max_debit_30d="float")
     return extended.conform(history.read(), "feature_date").drop(STAMP)
+
+
+def user_view_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply a user's views, edit them once for everyone and once privately, and retrieve the shared version."""
+    database, declared = scratch_database(spark).name, read_declarations(EXAMPLE_DECLARATIONS, data_dir)
+    shared = FeatureStore(spark, database, "latest_entries")
+    shared.apply(declared)
+    declared = declared.edited("last_entry", features={"amount": "float", "balance": "float"}, ttl=timedelta(7))
+    shared.apply(declared)
+    trial = declared.edited("last_entry", ttl=timedelta(1)).edited("last_loan", ttl=timedelta(1))
+    FeatureStore(spark, database, private=scratch_path(spark, "private")).apply(trial)
+
+    requests = read_requests(spark, data_dir).drop("client_id", "loan_id")
+    return shared.historical_features(requests, full_names=True).drop("account_id", "event_timestamp")
+
+
+def sql_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and serve account snapshots as they were known, restate the recent ones, and report by region in SQL."""
+    bank, database = Bank.in_folder(spark, data_dir), scratch_database(spark)
+    database.overwrite({table: bank.raw(table) for table in ("account", "district")})
+    store = FeatureStore(spark, database.name, ACCOUNT_VIEW.name, from_history=True)
+    store.backfill(MONTHLY_SNAPSHOTS, bank=bank, names=[ACCOUNTS], rules=MetricRules(hide_unposted=True))
+    store.apply(Declarations((ACCOUNT_VIEW,)))
+    store.publish(None, AS_OF)
+
+    restated = [day for day in MONTHLY_SNAPSHOTS if day >= RESTATED_FROM]
+    store.backfill(restated, recompute=True, bank=bank, names=[ACCOUNTS], rules=CURRENT)
+    store.publish(None, AS_OF)
+    return store.sql(REGIONAL_ACTIVITY_STATEMENT)
+
+
+def compact_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the daily turnover by four upserts, maintain the table, and count each month's live and stored rows."""
+    bank, table = Bank.in_folder(spark, data_dir), turnover_table(spark, scratch_path(spark, "turnover"))
+    for start, end in pairwise([None, *INCREMENTAL_RUN_ENDS, None]):
+        add_postings(table, bank, start, end)
+
+    month = F.trunc("trans_date", "month").alias("month")
+    before = materialize(table.read_all_files().groupBy(month).agg(F.count("*").alias("rows_before")))
+    maintain(table, retain=timedelta(0))
+    after = table.read_all_files().groupBy(month).agg(F.count("*").alias("rows_after"))
+    sums = F.sum("txn_count").alias("txn_count"), round_to_cents(F.sum("amount_sum")).alias("amount_sum")
+    live = table.read().groupBy(month).agg(F.count("*").alias("live_rows"), *sums)
+    return live.join(before, "month").join(after, "month")
+
+
+def erase_client_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the source and metric tables, erase the long inactive clients, and count what each table lost and kept."""
+    bank, database = Bank.in_folder(spark, data_dir), scratch_database(spark)
+    database.overwrite({table: bank.raw(table) for table in ERASED_BY if table in LAYOUTS})
+    build_tables(spark, database.name, AS_OF)
+    erased = erase_clients(spark, database.name, inactive_clients(bank, INACTIVE_SINCE))
+    report = {
+        "table_name": [f"bank_{table}" if table in LAYOUTS else table for table in erased.kept_rows],
+        "removed_rows": list(erased.removed_rows.values()),
+        "kept_rows": list(erased.kept_rows.values()),
+    }
+    return spark.createDataFrame(pa.table(report))
+
+
+def _monthly_history(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    stored = backfill(spark, Bank.in_folder(spark, data_dir), scratch_path(spark, "history"), MONTHLY_SNAPSHOTS)
+    return {name: table.read() for name, table in stored.items()}

@@ -1,33 +1,44 @@
-"""The record of which declarations have been checked and applied, shared by a team."""
+"""The record of which declarations have been checked and applied. Consumers get these, and nothing else."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import asdict
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.folders import Journal
+from ledgerfold.store.declarations import Declarations, Source
 from ledgerfold.store.views import Entity, FeatureService, FeatureView
 
 
 class Registry:
-    """Applied views and services, kept as JSON in a shared folder with all their earlier versions."""
+    """Applied sources, views and services, kept as JSON in a folder with all their earlier versions."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._journal = Journal(spark, path)
 
-    def apply(self, service: FeatureService, sources: Mapping[str, DataFrame]) -> list[str]:
-        """Check the service's views against their sources, record them, and return the names that changed.
+    def apply(self, declarations: Declarations, read: Callable[[Source], DataFrame]) -> list[str]:
+        """Check the views against their sources, record the declarations, and return the names that changed.
 
-        Nothing is recorded if any view is rejected, or if all declarations are as before.
+        Views that were applied earlier are checked again if their source is declared anew. Nothing is recorded if
+        any view is rejected, or if all declarations are as before.
         """
-        for view in service.views:
-            view.check(sources[view.source])
         applied = self._journal.latest()
         declared = {
-            "views": {view.name: _to_json(view) for view in service.views},
-            "services": {service.name: [view.name for view in service.views]},
+            "sources": {source.name: _source_to_json(source) for source in declarations.sources},
+            "views": {view.name: _view_to_json(view) for view in declarations.views},
+            "services": {service.name: [view.name for view in service.views] for service in declarations.services},
         }
+        merged = {kind: applied.get(kind, {}) | entries for kind, entries in declared.items()}
+        unknown = {view for views in declared["services"].values() for view in views} - merged["views"].keys()
+        if unknown:
+            raise ValueError(f"A service lists the undeclared view {', '.join(sorted(unknown))}")
+        read = cache(read)
+        for view in map(_view_from_json, merged["views"].values()):
+            if view.name in declared["views"] or view.source in declared["sources"]:
+                view.check(read(_source(merged, view.source)))
+
         changed = [
             name
             for kind, entries in declared.items()
@@ -35,29 +46,45 @@ class Registry:
             if applied.get(kind, {}).get(name) != entry
         ]
         if changed:
-            self._journal.append({kind: applied.get(kind, {}) | new for kind, new in declared.items()}, after=applied)
+            self._journal.append(merged, after=applied)
         return changed
 
     def views(self) -> dict[str, FeatureView]:
         """The applied views by name."""
-        return {name: _from_json(entry) for name, entry in self._journal.latest().get("views", {}).items()}
+        return {name: _view_from_json(entry) for name, entry in self._journal.latest().get("views", {}).items()}
+
+    def services(self) -> dict[str, list[str]]:
+        """The names of each applied service's views."""
+        return dict(self._journal.latest().get("services", {}))
 
     def service(self, name: str) -> FeatureService:
-        """An applied service, with its views as they were last applied."""
-        services = self._journal.latest().get("services", {})
-        if name not in services:
-            raise ValueError(f"No service {name} has been applied")
+        """An applied service, or else the view of that name as one, with the views as they were last applied."""
         views = self.views()
-        return FeatureService(name, tuple(views[view] for view in services[name]))
+        members = ({view: [view] for view in views} | self.services()).get(name)
+        if members is None:
+            raise ValueError(f"No service or view {name} has been applied")
+        return FeatureService(name, tuple(views[view] for view in members))
+
+    def source(self, name: str) -> Source:
+        """The source that views know by this name."""
+        return _source(self._journal.latest(), name)
+
+
+def _source(applied: dict, name: str) -> Source:
+    return Source(**applied.get("sources", {}).get(name, {"name": name}))
+
+
+def _source_to_json(source: Source) -> dict:
+    return asdict(source) | {"day_columns": list(source.day_columns)}
 
 
-def _to_json(view: FeatureView) -> dict:
+def _view_to_json(view: FeatureView) -> dict:
     # Features are kept as a list, because a change of their order is a change of the view.
     features = [[name, kind] for name, kind in view.features.items()]
     return asdict(view) | {"features": features, "ttl": view.ttl.total_seconds()}
 
 
-def _from_json(entry: dict) -> FeatureView:
+def _view_from_json(entry: dict) -> FeatureView:
     parts = {
         "entity": Entity(**entry["entity"]),
         "features": dict(entry["features"]),

@@ -5,7 +5,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 
 from ledgerfold.operators.as_of import AsOfRequests
-from ledgerfold.store.views import STAMP, FeatureService, FeatureView
+from ledgerfold.sources.catalog_views import quoted
+from ledgerfold.store.views import STAMP, TIE, FeatureService, FeatureView
 
 REQUEST_TIME = "event_timestamp"
 
@@ -19,19 +20,28 @@ def view_features(
 
 
 def service_features(
-    requests: DataFrame, service: FeatureService, sources: Mapping[str, DataFrame], request_time: str = REQUEST_TIME
+    requests: DataFrame,
+    service: FeatureService,
+    sources: Mapping[str, DataFrame],
+    request_time: str = REQUEST_TIME,
+    full_names: bool = False,
 ) -> DataFrame:
     """Each request with the features of all the service's views, which are looked up independently.
 
-    ``sources`` holds each view's source table by name. A feature whose name is taken gets its view's as a prefix.
+    ``sources`` holds each view's source table by name. A feature gets its view's name as a prefix if its own is
+    taken, and always with ``full_names``.
     """
     require_columns(requests, [*(view.key for view in service.views), request_time])
+    renamed = {
+        view.name: service.renamed_on_clash(view, view.features if full_names else requests.columns)
+        for view in service.views
+    }
     answered = AsOfRequests(requests, request_time)
-    stamps = [f"_stamp_{position}" for position in range(len(service.views))]
-    for view, stamp in zip(service.views, stamps):
-        renamed = service.renamed_on_clash(view, requests.columns) | {STAMP: stamp}
-        answered = _join_view(answered, view, sources[view.source], renamed)
-    return answered.rows().drop(*stamps)
+    # Requests carry what they have been given through the later shuffles, so the widest view comes last.
+    for position, view in enumerate(sorted(service.views, key=lambda view: len(view.features))):
+        answered = _join_view(answered, view, sources[view.source], renamed[view.name] | {STAMP: f"_stamp_{position}"})
+    features = [renamed[view.name].get(name, name) for view in service.views for name in view.features]
+    return answered.rows().select(*map(quoted, [*requests.columns, *features]))
 
 
 def require_columns(requests: DataFrame, columns: Iterable[str]) -> None:
@@ -42,5 +52,6 @@ def require_columns(requests: DataFrame, columns: Iterable[str]) -> None:
 
 
 def _join_view(requests: AsOfRequests, view: FeatureView, source: DataFrame, renamed: dict[str, str]) -> AsOfRequests:
-    history = view.conform(view.stamped_between(source, *requests.reach(view.ttl))).withColumnsRenamed(renamed)
-    return requests.join(history, view.key, renamed.get(STAMP, STAMP), view.ttl, daily=view.is_daily(source))
+    history = view.ranked(view.stamped_within(source, requests.reach(view.ttl))).withColumnsRenamed(renamed)
+    daily = view.is_daily(source) and not view.tie_breaker
+    return requests.join(history, view.key, renamed.get(STAMP, STAMP), view.ttl, daily=daily, hidden=[TIE])

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.dates import in_utc
-from ledgerfold.operators.relational import latest_per_key, not_null, union_all
+from ledgerfold.operators.relational import latest_per_key, lookup_join, not_null, union_all
 from ledgerfold.session import run_concurrently
 from ledgerfold.sources.stored import StoredTable, by_hash
 from ledgerfold.store.retrieval import require_columns
-from ledgerfold.store.views import STAMP, FeatureService, FeatureView
+from ledgerfold.store.views import STAMP, TIE, FeatureService, FeatureView
 
 # A date stands for its midnight, and a datetime without a zone for UTC.
 Moment = date | datetime
@@ -22,7 +22,8 @@ def latest_rows(view: FeatureView, source: DataFrame, start: Moment | None, end:
     if start and in_utc(start) > in_utc(end):
         raise ValueError(f"The range starts at {start}, after its end {end}")
     in_range = view.stamped_between(source, F.lit(in_utc(start)) if start else None, F.lit(in_utc(end)))
-    return latest_per_key(not_null(view.conform(in_range), view.key), [view.key], [STAMP, *view.features])
+    ranked = not_null(view.ranked(in_range), view.key)
+    return latest_per_key(ranked, [view.key], ranked.columns[1:]).drop(TIE)
 
 
 def key_values(view: FeatureView, rows: DataFrame, *kept: str) -> DataFrame:
@@ -45,13 +46,15 @@ def key_values(view: FeatureView, rows: DataFrame, *kept: str) -> DataFrame:
 class ServingTables:
     """The serving tables of a service, in a folder. A stopped run leaves each of them as it was.
 
-    The methods that publish take ``sources``, each view's source table by name.
+    The methods that publish take ``sources``, each view's source table by name. A new table gets ``buckets``
+    partitions, by default one for each core.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, service: FeatureService):
+    def __init__(self, spark: SparkSession, folder: str, service: FeatureService, buckets: int | None = None):
         self.spark = spark
         self.folder = folder
         self.service = service
+        self.buckets = buckets
         self.views = [view for view in service.views if view.online]
 
     def table(self, view_name: str) -> StoredTable:
@@ -59,7 +62,7 @@ class ServingTables:
         view = self.service.view(view_name)
         if not view.online:
             raise ValueError(f"View {view_name} isn't served")
-        return StoredTable(self.spark, f"{self.folder}/{view_name}", by_hash(self.spark, view.key))
+        return StoredTable(self.spark, f"{self.folder}/{view_name}", by_hash(self.spark, view.key, self.buckets))
 
     def publish(self, sources: Mapping[str, DataFrame], start: Moment | None, end: Moment) -> None:
         """Replace each view's table by the latest rows stamped in the range."""
@@ -117,7 +120,7 @@ class ServingTables:
             served = self.table(view.name).read().select(view.key, *view.features)
             served = served.withColumnsRenamed(wanted.renamed_on_clash(view, entities.columns))
             values += served.columns[1:]
-            found = found.join(served.withColumn(flags[-1], F.lit(True)), view.key, "left")
+            found = lookup_join(found, served.withColumn(flags[-1], F.lit(True)), view.key)
         return found.select(*entities.columns, *(F.isnotnull(flag).alias(flag) for flag in flags), *values)
 
 

@@ -1,4 +1,4 @@
--- The customer features that differ between the as-of date and the day before.
+-- The customer features that differ between the as-of date and the day before. Both have the same clients.
 WITH dates AS (
     SELECT unnest([DATE '2025-12-31', DATE '2026-01-01']) AS feature_date, feature_date AS horizon
 ), cells AS (
@@ -7,6 +7,7 @@ WITH dates AS (
     FROM $customer_view UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS('customer_')))
 )
 SELECT 'customer_metrics' AS view_name, client_id AS entity_id, feature, feature_timestamp,
-       if(is_whole, value, NULL)::BIGINT AS int_value, if(is_whole, NULL, value)::FLOAT AS float_value
+       if(is_whole, value, NULL)::BIGINT AS int_value, if(is_whole, NULL, value)::FLOAT AS float_value,
+       false AS removed
 FROM cells
 WHERE feature_timestamp = DATE '2026-01-01' AND value IS DISTINCT FROM previous

@@ -1,15 +1,16 @@
 """Feature views and services: what consumers may rely on, whatever else the metric tables hold."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.dates import TIME_TYPES, as_instant, utc_day
+from ledgerfold.functions.dates import TIME_TYPES, as_instant, utc_day, within_any
 
 STAMP = "feature_timestamp"
+TIE = "_tie_breaker"
 
 _WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
 _NUMBERS = (*_WHOLE_NUMBERS, "float", "double", "decimal")
@@ -37,7 +38,8 @@ class Entity:
 class FeatureView:
     """Features of an entity, by name and type, as found in the table ``source``.
 
-    A row describes its entity from ``event_time`` on, for at most ``ttl``. Views that are ``online`` are
+    A row describes its entity from ``event_time`` on, for at most ``ttl``. Of rows with the same time, the one with
+    the highest ``tie_breaker`` counts, and then the one with the greatest features. Views that are ``online`` are
     published to the serving tables.
     """
 
@@ -49,6 +51,7 @@ class FeatureView:
     event_time: str = "feature_date"
     online: bool = True
     tags: Mapping[str, str] = field(default_factory=dict)
+    tie_breaker: str | None = None
 
     def __post_init__(self):
         if self.ttl < timedelta(0):
@@ -67,6 +70,7 @@ class FeatureView:
         found = {name: kind.split("(")[0] for name, kind in source.dtypes}
         needed = {self.key: _WHOLE_NUMBERS, self.event_time: TIME_TYPES}
         needed |= {feature: _SOURCE_TYPES[kind] for feature, kind in self.features.items()}
+        needed = ({self.tie_breaker: (*_NUMBERS, *TIME_TYPES, "string")} if self.tie_breaker else {}) | needed
         unfit = [name for name, fit in needed.items() if found.get(name) not in fit]
         if unfit:
             faults = ", ".join(f"{name} is {found.get(name, 'missing')}" for name in unfit)
@@ -82,6 +86,16 @@ class FeatureView:
             *(F.col(feature).cast(kind) for feature, kind in self.features.items()),
         )
 
+    def ranked(self, source: DataFrame) -> DataFrame:
+        """The conformed rows, of which the greatest in the columns after the key is an entity's latest.
+
+        The tie breaker, if any, is among them as ``TIE``, to be dropped afterwards.
+        """
+        if not self.tie_breaker:
+            return self.conform(source)
+        rows = self.conform(source.withColumn(TIE, F.col(self.tie_breaker)), TIE)
+        return rows.select(self.key, STAMP, TIE, *self.features)
+
     def stamp(self, source: DataFrame) -> Column:
         """The event time of the source's rows as a timestamp; a date means its midnight in UTC."""
         return as_instant(source, self.event_time)
@@ -92,13 +106,17 @@ class FeatureView:
 
     def stamped_between(self, source: DataFrame, start: Column | None, end: Column) -> DataFrame:
         """The source's rows stamped from the timestamp ``start``, if there is one, through ``end``."""
+        return self.stamped_within(source, [(start, end)])
+
+    def stamped_within(self, source: DataFrame, periods: Sequence[tuple[Column | None, Column]]) -> DataFrame:
+        """The source's rows stamped in any of several such periods."""
         self.check(source)
-        rows = source.where(self.stamp(source) <= end if start is None else self.stamp(source).between(start, end))
+        rows = source.where(within_any(self.stamp(source), periods))
         if not self.is_daily(source):
             return rows
         # Said once more in terms of the stored column, so that the scan can skip partitions and row groups.
-        day = F.col(self.event_time)
-        return rows.where(day <= utc_day(end) if start is None else day.between(utc_day(start), utc_day(end)))
+        days = [(None if start is None else utc_day(start), utc_day(end)) for start, end in periods]
+        return rows.where(within_any(F.col(self.event_time), days))
 
     def only(self, *features: str) -> "FeatureView":
         """The view narrowed to some of its features."""

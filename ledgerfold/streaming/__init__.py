@@ -2,6 +2,6 @@
 
 A transaction may be handed over weeks after its booking day and must still count, so no stream here drops rows
 behind a watermark, and Spark's state store would grow without end. The stored table is the state instead: each
-micro-batch reads only the partitions it touches, and commits its changes together with its batch number, which
-makes a replay harmless.
+micro-batch writes only the keys that it changes, and commits them together with its batch number, which makes a
+replay harmless. Readers, and now and then a compaction, fold the changes of a key into one row.
 """

@@ -1,27 +1,27 @@
 """Aggregates of the transaction feed. Each function starts a stream that maintains the table at ``path``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerfold.functions.totals import round_to_cents, totals
-from ledgerfold.metrics.activity import ACCOUNT_DAY, account_days, combine_account_days, flows
+from ledgerfold.metrics.activity import ACCOUNT_DAY, account_days, flows
 from ledgerfold.metrics.holders import account_holders, to_holders
 from ledgerfold.operators.relational import latest_per_key, not_null
 from ledgerfold.sources.bank import ledger
-from ledgerfold.sources.stored import StoredTable, by_hash, by_month
-from ledgerfold.streaming.runner import merge_batches
+from ledgerfold.sources.stored import Folding, StoredTable, by_hash, by_month
+from ledgerfold.streaming.runner import fold_batches
 
 
 def daily_account_totals(feed: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Per account and booking day: turnover and closing balance. A late row revises its day, however old."""
-
-    def summarize(batch: DataFrame) -> DataFrame:
-        return account_days(batch, ["txn_count", "amount_sum", "credit_amount", "debit_amount"])
-
+    measures = ("txn_count", "amount_sum", "credit_amount", "debit_amount")
+    closing = _latest(("closing_trans_id", "closing_balance"), by="closing_trans_id")
+    folding = Folding(ACCOUNT_DAY, _sums(measures) | closing)
     entries = ledger(feed).select("account_id", "trans_date", "trans_id", "type", "amount", "balance")
-    table = StoredTable(feed.sparkSession, path, by_month("trans_date"))
-    return merge_batches(entries, table, ACCOUNT_DAY, summarize, combine_account_days, every)
+    table = StoredTable(feed.sparkSession, path, by_month("trans_date"), folding)
+    return fold_batches(entries, table, lambda batch: account_days(batch, measures), every)
 
 
 def sliding_activity(
@@ -35,9 +35,7 @@ def sliding_activity(
         raise ValueError("The window must be a whole number of slides")
     slide, length = f"{slide_days} days", f"{window_days} days"
     key = ["account_id", "window_start", "window_end"]
-
-    def combine(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(key).agg(*totals("txn_count", "amount_sum"), F.max("max_amount").alias("max_amount"))
+    folding = Folding(key, _sums(("txn_count", "amount_sum")) | {"max_amount": "max(max_amount)"})
 
     def summarize(batch: DataFrame) -> DataFrame:
         slides = (
@@ -46,22 +44,21 @@ def sliding_activity(
             .agg(*flows("txn_count", "amount_sum"), F.max("amount").alias("max_amount"))
             .withColumn("span", F.window("slide_start", length, slide))
         )
-        return combine(slides.withColumns({"window_start": F.col("span.start"), "window_end": F.col("span.end")}))
+        ends = {"window_start": F.col("span.start"), "window_end": F.col("span.end")}
+        return folding.apply(slides.withColumns(ends))
 
     entries = not_null(feed, "account_id").select("account_id", "posted_at", "amount")
-    table = StoredTable(feed.sparkSession, path, by_month("window_start"))
-    return merge_batches(entries, table, key, summarize, combine, every)
+    table = StoredTable(feed.sparkSession, path, by_month("window_start"), folding)
+    return fold_batches(entries, table, summarize, every)
 
 
-def latest_balances(feed: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+def latest_balances(feed: DataFrame, path: str, every: str | None = None, buckets: int | None = None) -> StreamingQuery:
     """Each account's newest balance by booking day and id. An older entry that arrives later changes nothing."""
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, ["account_id"], ["trans_date", "trans_id"])
-
-    entries = not_null(ledger(feed), "balance").select("account_id", "trans_id", "trans_date", "balance", "posted_at")
-    table = StoredTable(feed.sparkSession, path, by_hash(feed.sparkSession, "account_id"))
-    return merge_batches(entries, table, ["account_id"], newest, newest, every)
+    key, values, order = ["account_id"], ("trans_id", "trans_date", "balance", "posted_at"), ("trans_date", "trans_id")
+    folding = Folding(key, _latest(values, by=f"struct({', '.join(order)})"))
+    entries = not_null(ledger(feed), "balance").select(*key, *values)
+    table = StoredTable(feed.sparkSession, path, by_hash(feed.sparkSession, "account_id", buckets), folding)
+    return fold_batches(entries, table, lambda batch: latest_per_key(batch, key, order), every)
 
 
 def client_cashflow(feed: DataFrame, dispositions: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -71,15 +68,21 @@ def client_cashflow(feed: DataFrame, dispositions: DataFrame, path: str, every:
     """
     key, measures = ["client_id", "month"], ("txn_count", "credit_amount", "debit_amount", "salary_inflow")
     holders = account_holders(dispositions)
-
-    def combine(parts: DataFrame) -> DataFrame:
-        months = parts.groupBy(key).agg(*totals(*measures))
-        return months.withColumn("net_cashflow", round_to_cents(F.col("credit_amount") - F.col("debit_amount")))
+    net_in_cents = "rint((sum(credit_amount) - sum(debit_amount)) * 100)"
+    folding = Folding(key, _sums(measures) | {"net_cashflow": f"{net_in_cents} / 100 + 0"})
 
     def summarize(batch: DataFrame) -> DataFrame:
-        return combine(to_holders(batch.groupBy("account_id", "month").agg(*flows(*measures)), holders))
+        return folding.apply(to_holders(batch.groupBy("account_id", "month").agg(*flows(*measures)), holders))
 
     month = F.trunc("trans_date", "month").alias("month")
     entries = ledger(feed).select("account_id", month, "type", "k_symbol", "amount")
-    table = StoredTable(feed.sparkSession, path, by_month("month"))
-    return merge_batches(entries, table, key, summarize, combine, every)
+    table = StoredTable(feed.sparkSession, path, by_month("month"), folding)
+    return fold_batches(entries, table, summarize, every)
+
+
+def _sums(columns: Sequence[str]) -> dict[str, str]:
+    return {column: f"sum({column})" for column in columns}
+
+
+def _latest(columns: Sequence[str], by: str) -> dict[str, str]:
+    return {column: f"max_by({column}, {by})" for column in columns}

@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from ledgerfold.scratch import materialize
-from ledgerfold.sources.stored import StoredTable, by_month
+from ledgerfold.operators.relational import skew_join, union_all
+from ledgerfold.scratch import scratch_path, temporary_copy
+from ledgerfold.sources.stored import StoredTable, by_hash, by_month
 from ledgerfold.store.retrieval import REQUEST_TIME, view_features
 from ledgerfold.store.views import STAMP, FeatureView
-from ledgerfold.streaming.runner import append_batches
+from ledgerfold.streaming.runner import for_each_new_batch
+
+# What a request without live features can cost in reading: the first stamps behind this many rows of history.
+HISTORY_ROWS_PER_BUCKET = 50_000_000
 
 
 def answer_requests(
@@ -17,19 +22,33 @@ def answer_requests(
     """Log each request with the features that were live at its own time, however late it arrives.
 
     ``status`` is 'hit', or says why there are none: 'no_key', 'no_history' or 'expired'. A batch reads only the
-    history within reach of its requests. Each entity's first stamp, found once at the start, is enough to tell
-    the last two apart.
+    periods of history that its requests reach. Each entity's first stamp, stored once at the start, tells the last
+    two apart, and is looked up for those requests alone.
     """
-    first_stamps = materialize(view.conform(history).groupBy(view.key).agg(F.min(STAMP).alias("first_stamp")))
-    status = (
-        F.when(F.isnull(view.key) | F.isnull(REQUEST_TIME), "no_key")
-        .when(F.isnotnull(STAMP), "hit")
-        .when(F.col("first_stamp") <= F.col(REQUEST_TIME), "expired")
-        .otherwise("no_history")
-    )
-
-    def answer(batch: DataFrame) -> DataFrame:
-        served = view_features(batch, view, history).join(first_stamps, view.key, "left")
-        return served.select(*batch.columns, status.alias("status"), STAMP, *view.features)
-
-    return append_batches(requests, StoredTable(requests.sparkSession, path, by_month(REQUEST_TIME)), answer, every)
+    first_stamps = _store_first_stamps(view, history)
+    answers = StoredTable(requests.sparkSession, path, by_month(REQUEST_TIME))
+    served = view.conform(history).select(F.lit("hit").alias("status"), STAMP, *view.features)
+    schema = StructType([*requests.schema, *served.schema])
+    answers.create(schema)
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        status = F.when(F.isnull(view.key) | F.isnull(REQUEST_TIME), "no_key").when(F.isnotnull(STAMP), "hit")
+        with temporary_copy(view_features(batch, view, history).withColumn("status", status)) as rows:
+            misses = _explain_misses(rows.where(F.isnull("status")), view.key, first_stamps)
+            answers.append(union_all(rows.where(F.isnotnull("status")), misses).select(schema.names), batch_id=batch_id)
+
+    return for_each_new_batch(requests, answers, answer, every)
+
+
+def _store_first_stamps(view: FeatureView, history: DataFrame) -> StoredTable:
+    spark, buckets = history.sparkSession, history.count() // HISTORY_ROWS_PER_BUCKET + 1
+    table = StoredTable(spark, scratch_path(spark, "first-stamps"), by_hash(spark, view.key, buckets))
+    table.overwrite(view.conform(history).groupBy(view.key).agg(F.min(STAMP).alias("first_stamp")))
+    return table
+
+
+def _explain_misses(misses: DataFrame, key: str, first_stamps: StoredTable) -> DataFrame:
+    entities = misses.select(F.col(key).cast("bigint")).distinct()
+    stamps = first_stamps.read(first_stamps.partitions_of(entities)).join(entities, key, "left_semi")
+    status = F.when(F.col("first_stamp") <= F.col(REQUEST_TIME), "expired").otherwise("no_history")
+    return skew_join(misses, stamps, [key]).withColumn("status", status)

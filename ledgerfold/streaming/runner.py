@@ -3,7 +3,7 @@
 Every stream takes ``every``, an interval such as '1 minute'. Without one it works off what has arrived and stops.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -47,33 +47,18 @@ def for_each_new_batch(
     def store_if_new(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.progress().get("batch_id", -1):
             store(batch, batch_id)
+            table.compact()
 
     return stream_writer(stream, table.path, every).foreachBatch(store_if_new).start()
 
 
-def merge_batches(
-    stream: DataFrame,
-    table: StoredTable,
-    keys: Sequence[str],
-    summarize: Transform,
-    combine: Transform,
-    every: str | None,
-) -> StreamingQuery:
-    """Keep a table of aggregates current: ``summarize`` each batch by key, and ``combine`` that with what is stored."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(summarize(batch), keys, combine, batch_id=batch_id)
-
+def fold_batches(stream: DataFrame, table: StoredTable, summarize: Transform, every: str | None) -> StreamingQuery:
+    """Keep a table with a folding current: ``summarize`` each batch by key, and write just those rows."""
     table.create(summarize(no_rows(table.spark, stream.schema)).schema)
-    return for_each_new_batch(stream, table, merge, every)
+    return for_each_new_batch(stream, table, lambda batch, n: table.fold_in(summarize(batch), batch_id=n), every)
 
 
 def append_batches(stream: DataFrame, table: StoredTable, transform: Transform, every: str | None) -> StreamingQuery:
     """Keep a log current: ``transform`` each batch and append it."""
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        table.append(transform(batch), batch_id=batch_id)
-        table.compact()
-
     table.create(transform(no_rows(table.spark, stream.schema)).schema)
-    return for_each_new_batch(stream, table, append, every)
+    return for_each_new_batch(stream, table, lambda batch, n: table.append(transform(batch), batch_id=n), every)

@@ -1,17 +1,19 @@
 """Matching the debit and credit entries of transfers inside the bank as they arrive."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerfold.days import covering_spans
 from ledgerfold.functions.codes import is_credit, is_debit
-from ledgerfold.functions.dates import microseconds
+from ledgerfold.functions.dates import days_of, microseconds, whole_days, within_any
 from ledgerfold.operators.relational import not_null, skew_join, union_all
 from ledgerfold.operators.running import running_min, with_running
 from ledgerfold.scratch import temporary_copy
-from ledgerfold.sources.stored import StoredTable, by_month
+from ledgerfold.sources.stored import Folding, StoredTable, by_month
 from ledgerfold.streaming.runner import for_each_new_batch
 
 TOLERANCE = timedelta(hours=1)
@@ -20,6 +22,7 @@ MAX_TOLERANCE = timedelta(days=28)
 
 _TRANSFER = ["payer", "payee", "amount"]
 _LEG = ["trans_id", *_TRANSFER, "posted_at", "is_debit"]
+_BEST_MATCH = Folding(_LEG, {"credit_trans_id": "min(credit_trans_id)"})
 
 
 def transfer_legs(transactions: DataFrame) -> DataFrame:
@@ -54,7 +57,7 @@ def match_legs(legs: DataFrame, tolerance: timedelta = TOLERANCE) -> DataFrame:
         ["position", "is_debit", "trans_id"],
         {"lowest_credit": running_min(F.when(~debit, F.col("trans_id")))},
     )
-    return _best_matches(scanned.withColumn("credit_trans_id", F.when(debit, F.col("lowest_credit"))))
+    return _BEST_MATCH.apply(scanned.withColumn("credit_trans_id", F.when(debit, F.col("lowest_credit"))))
 
 
 class TransferMatcher:
@@ -67,7 +70,7 @@ class TransferMatcher:
     def __init__(self, spark: SparkSession, path: str, tolerance: timedelta = TOLERANCE):
         if not timedelta(0) <= tolerance <= MAX_TOLERANCE:
             raise ValueError(f"The tolerance must lie between 0 and {MAX_TOLERANCE}, not {tolerance}")
-        self.table = StoredTable(spark, path, by_month("posted_at"))
+        self.table = StoredTable(spark, path, by_month("posted_at"), _BEST_MATCH)
         self.tolerance = tolerance
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -82,17 +85,26 @@ class TransferMatcher:
         return debits.withColumnsRenamed({"trans_id": "debit_trans_id", "payer": "account_id", "payee": "partner_id"})
 
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        legs = union_all(batch, self._stored_legs_near(batch)) if self.table.partitions() else batch
-        with temporary_copy(legs.distinct()) as staged:
-            self.table.merge(match_legs(staged, self.tolerance), ["trans_id"], _best_matches, batch_id=batch_id)
+        """Write the legs that are new, and the stored debits for which the batch has a better credit."""
+        if not self.table.partitions():
+            with temporary_copy(batch.distinct()) as legs:
+                self.table.fold_in(match_legs(legs, self.tolerance), batch_id=batch_id)
+            return
+        with temporary_copy(batch) as arrived, temporary_copy(self._stored_legs_near(arrived)) as stored:
+            matched = match_legs(union_all(arrived, stored.select(_LEG)).distinct(), self.tolerance)
+            self.table.fold_in(matched.subtract(stored), batch_id=batch_id)
 
     def _stored_legs_near(self, batch: DataFrame) -> DataFrame:
-        """The stored legs of the batch's transfers, from the months that its ranges reach into."""
-        posted, reach = F.unix_micros("posted_at"), microseconds(self.tolerance)
+        """The stored legs of the batch's transfers that were posted about then. Other days' files are skipped."""
+        reach = microseconds(self.tolerance)
+        margin = math.ceil(self.tolerance / timedelta(1))
+        spans = covering_spans(batch.agg(days_of("posted_at")).first()[0], margin, margin)
+        posted = F.unix_micros("posted_at")
         ends = F.array(*(F.timestamp_micros(posted + shift) for shift in (-reach, 0, reach)))
-        stored = self.table.read(self.table.partitions_of(batch.select(F.explode(ends).alias("posted_at"))))
-        return skew_join(stored, batch.select(_TRANSFER).distinct(), _TRANSFER, "inner").select(_LEG)
+        reached = batch.select(*_TRANSFER, F.explode(ends).alias("posted_at"))
 
-
-def _best_matches(candidates: DataFrame) -> DataFrame:
-    return candidates.groupBy(_LEG).agg(F.min("credit_trans_id").alias("credit_trans_id"))
+        stored = self.table.read(self.table.partitions_of(reached), folded=False)
+        stored = stored.where(within_any(F.col("posted_at"), (whole_days(*span) for span in spans)))
+        slot, keys = posted - F.pmod(posted, 2 * reach + 1), [*_TRANSFER, "slot"]
+        wanted = reached.withColumn("slot", slot).select(keys).distinct()
+        return _BEST_MATCH.apply(skew_join(stored.withColumn("slot", slot), wanted, keys, "inner"))

@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
@@ -13,6 +14,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerfold.folders import Journal
 from ledgerfold.plans.ready_made import Query, expand_sql, expected_sql
@@ -22,6 +24,9 @@ from ledgerfold.sources.layouts import LAYOUTS, LINES_SCHEMA, REQUESTS_SCHEMA, e
 SCHEMAS = {f"bank_{table}": extract_schema(table) for table in LAYOUTS}
 SCHEMAS |= {"export_lines": LINES_SCHEMA, "feature_requests": REQUESTS_SCHEMA}
 
+SIXTEEN_TASKS = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+PLAIN_SHUFFLES = SIXTEEN_TASKS | {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {
     "boolean": pa.bool_(),
     "int": pa.int32(),
@@ -39,6 +44,8 @@ class Stopped(Exception):
 
 
 def sample_folder(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
@@ -103,6 +110,11 @@ def assert_matches_sql(result: DataFrame | pa.Table, query: Query, folder: str)
     assert_rows(found, rows_of(expected))
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         rows.explain()

@@ -69,7 +69,11 @@ def test_the_commands_lead_from_files_to_retrieved_and_served_features(spark, tm
     assert command("publish", "--end", "2026-01-01T01:00+01:00", "--key-values") == 0
     assert StoredTable(spark, tmp_path / "bank/serving/key_values").read().count() == 5 * 20 + 3 * 5 + 4 * 5
 
-    assert command("unused") == 0
+    joined = "account_metrics_history h JOIN account_metrics_serving s USING (account_id)"
+    assert command("sql", f"SELECT count(*), sum(s.account_txn_count_30d) FROM {joined}", "--show", "1") == 0
+    assert "|6       |10 " in capsys.readouterr().out
+
+    assert command("compact") == command("unused") == 0
     unused = capsys.readouterr().out.splitlines()
     assert unused and all("/serving/" in folder for folder in unused)
 

@@ -7,25 +7,32 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerfold.days import MAX_SPANS, covering_spans
 from ledgerfold.operators.as_of import AsOfRequests
 from ledgerfold.operators.edges import EdgesBySource
-from ledgerfold.operators.graphs import connected_components, nearest_sources, pagerank
+from ledgerfold.operators.graphs import MAX_STORED_RUNS, connected_components, first_offers, nearest_sources, pagerank
 from ledgerfold.operators.ranges import range_join
 from ledgerfold.operators.relational import latest_per_key, skew_join, totals_per_entity
 from ledgerfold.operators.running import MIN_BLOCK_ROWS_SETTING, running_max, running_min, running_sum, with_running
+from ledgerfold.operators.tiers import settled_runs
 from ledgerfold.scratch import materialize
-from tests.support import assert_rows, executed_plan, frame, instant, physical_plan, rows_of, settings
+from tests.support import (
+    PLAIN_SHUFFLES,
+    SIXTEEN_TASKS,
+    assert_rows,
+    executed_plan,
+    frame,
+    instant,
+    largest_task_share,
+    physical_plan,
+    rows_of,
+    settings,
+)
 
-SIXTEEN_TASKS = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 BROADCAST_LIMIT = "ledgerfold.operators.as_of.MAX_BROADCAST_REQUESTS"
 START = instant("2025-03-08")
 
 
-def largest_task_share(rows) -> float:
-    sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
-    return max(sizes.values()) / sizes.total()
-
-
 @pytest.mark.parametrize(("include_current", "block_rows"), [(True, 1), (False, 1), (True, 10_000)])
 def test_running_aggregates_equal_a_plain_scan(spark, include_current, block_rows):
     rng = random.Random(1)
@@ -178,3 +185,52 @@ def test_nearest_sources_follows_direction_and_prefers_the_lowest_source(spark):
     edges = [(1, 3), (2, 3), (3, 4), (4, 5), (5, 3), (5, 6), (6, 2), (2, 7), (3, 7), (9, 1)]
     reached = nearest_sources(frame(spark, "node bigint", [(2,), (1,)]), frame(spark, "src bigint, dst bigint", edges))
     assert_rows(reached, [(1, 0, 1), (2, 0, 2), (3, 1, 1), (4, 2, 1), (5, 3, 1), (6, 4, 1), (7, 1, 2)])
+
+
+def test_a_long_tail_never_shuffles_what_has_been_reached(spark, monkeypatch):
+    plans = []
+
+    def noting_plan(offers, size, earlier):
+        plans.append((size, physical_plan(frontier := first_offers(offers, size, earlier))))
+        return frontier
+
+    monkeypatch.setattr("ledgerfold.operators.graphs.MAX_BROADCAST_NODES", 100)
+    monkeypatch.setattr("ledgerfold.operators.graphs.first_offers", noting_plan)
+    crowd, tail = range(1000, 4000), range(1, MAX_STORED_RUNS + 4)
+    edges = [*((0, node) for node in crowd), *((node - 1, node) for node in tail), *((node, 1000) for node in tail)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        reached = nearest_sources(frame(spark, "node bigint", [(0,)]), frame(spark, "src bigint, dst bigint", edges))
+    assert_rows(reached, [(0, 0, 0), *((node, 1, 0) for node in crowd), *((node, node, 0) for node in tail)])
+
+    small_hops = [plan for size, plan in plans if size <= 100]
+    assert len(small_hops) == len(tail)
+    for plan in small_hops:
+        below_the_filter = plan[plan.index("LeftSemi") :]
+        assert "hashpartitioning" not in below_the_filter and "SortMergeJoin" not in plan
+        assert plan.count("LeftSemi") <= MAX_STORED_RUNS
+
+
+def test_merging_small_runs_rewrites_each_row_only_a_few_times():
+    runs, rewritten = [], 0
+    for _ in range(5000):
+        runs.append(1)
+        if len(runs) > 16:
+            settled = settled_runs(runs)
+            runs[settled:] = [sum(runs[settled:])]
+            rewritten += runs[-1]
+    assert rewritten < 5000 * 8
+
+
+def test_spans_cover_their_days_and_skip_the_widest_gaps():
+    assert covering_spans([], 1, 1) == []
+    assert covering_spans([100, 10, 13, 10], before=2, after=0) == [(8, 13), (98, 100)]
+    days = [n * n for n in range(100)]
+    spans = covering_spans(days, 0, 0)
+    assert spans == [(0, days[-MAX_SPANS]), *((day, day) for day in days[1 - MAX_SPANS :])]
+
+
+def test_requests_without_a_key_are_spread_without_any_cuts(spark):
+    requests = frame(spark, "request int, key int, at timestamp", [(n, None, START) for n in range(2000)])
+    history = frame(spark, "key int, stamp timestamp", [(1, START)])
+    with settings(spark, PLAIN_SHUFFLES | {MIN_BLOCK_ROWS_SETTING: "50000"}):
+        assert largest_task_share(AsOfRequests(requests, "at").join(history, "key", "stamp").rows()) < 0.2

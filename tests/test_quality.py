@@ -13,6 +13,7 @@ from ledgerfold.quality.expectations import check_expectations
 from ledgerfold.quality.ledger import reconcile_balances
 from ledgerfold.quality.profile import profile_columns, summarize_features
 from ledgerfold.quality.queries import approx_feature_quantiles
+from ledgerfold.quality.signal import area_under_curve
 from ledgerfold.sources.catalog import scratch_database
 from tests.small_bank import AS_OF, TABLES
 from tests.support import assert_rows, bank_of, duck, frame, rows_of, sample_folder
@@ -82,3 +83,11 @@ def test_estimated_quantiles_are_within_a_thousandth_of_their_rank(spark):
         first, last = bisect_left(values, quantile - 1e-6) + 1, bisect_right(values, quantile + 1e-6)
         assert count == len(values) and first <= last
         assert first - count / 1000 - 1 <= count * percentile / 100 <= last + count / 1000 + 1
+
+
+def test_the_area_under_the_curve_counts_ties_half_and_needs_both_outcomes(spark):
+    rows = [(True, 3.0, 1.0, 1.0, None), (True, 1.001, 1.0, 2.0, None)]
+    rows += [(False, 1.0, 1.0, None, None), (False, 2.0, 1.0, None, None)]
+    table = frame(spark, "bad boolean, a double, b double, c double, d double", rows)
+    expected = [("a", 4, 2, 2.5 / 4), ("b", 4, 2, 0.5), ("c", 2, 2, None), ("d", 0, 0, None)]
+    assert_rows(area_under_curve(table, list("abcd"), "bad"), expected)

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
@@ -16,7 +16,8 @@ from ledgerfold.scratch import scratch_path, temporary_copy
 from ledgerfold.sources.adhoc import run_statement
 from ledgerfold.sources.bank import FIRST_DAY
 from ledgerfold.sources.catalog import Database, scratch_database
-from ledgerfold.sources.stored import StoredTable, by_date, by_month
+from ledgerfold.sources.stored import Folding, StoredTable, by_date, by_hash, by_month
+from ledgerfold.sources.upkeep import maintain
 from tests.support import Stopped, assert_rows, executed_plan, frame, replaced, rows_of, settings, stopped_after
 
 JANUARY, FEBRUARY, MARCH = date(2025, 1, 31), date(2025, 2, 1), date(2025, 3, 5)
@@ -77,6 +78,65 @@ def test_compaction_gathers_appends_without_changing_rows(spark, table):
     assert_rows(table.read(), [*ROWS, (5, JANUARY, 50)])
 
 
+def test_folded_changes_add_up_for_readers_and_compaction_spares_the_large_folder(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, by_month("day"), Folding(["id", "day"], {"n": "sum(n)"}))
+    table.fold_in(frame(spark, SCHEMA, [(n, JANUARY, 1) for n in range(5000)]))
+    large, database = table.read().inputFiles(), scratch_database(spark).name
+    table.expose_as(database, "totals")
+    for _ in range(3):
+        table.fold_in(frame(spark, SCHEMA, [(0, JANUARY, 10), (0, MARCH, 1)]))
+        table.compact(max_folders=2)
+    for rows in (StoredTable(spark, tmp_path).read(), spark.table(f"{database}.totals")):
+        assert_rows(rows.where("id < 2"), [(0, JANUARY, 31), (0, MARCH, 3), (1, JANUARY, 1)])
+    assert set(large) < set(table.read().inputFiles()) and len(table.read().inputFiles()) == 3
+
+
+def test_a_table_can_get_more_buckets(spark, table):
+    table.repartition(by_hash(spark, "id", buckets=1000))
+    reopened = StoredTable(spark, table.path)
+    assert reopened.partitioning.buckets == 1000 and len(reopened.partitions()) == 4
+    assert_rows(reopened.read(), ROWS)
+
+
+def test_a_catalog_view_follows_every_change_and_hides_replaced_rows(spark, table):
+    database = scratch_database(spark).name
+    table.expose_as(database, "current")
+    other_writer = StoredTable(spark, table.path)
+    other_writer.upsert(frame(spark, SCHEMA, [(1, MARCH, 11)]), ["id"])
+    assert_rows(spark.table(f"{database}.current"), [(1, MARCH, 11), *ROWS[1:]])
+    other_writer.replace(table.partitions()[:3], frame(spark, f"{SCHEMA}, note string", [(5, MARCH, 5, "a")]))
+    assert_rows(spark.table(f"{database}.current"), [(4, None, 40, None), (5, MARCH, 5, "a")])
+    other_writer.overwrite(frame(spark, SCHEMA, []))
+    assert_rows(spark.table(f"{database}.current"), [])
+    assert table.read_all_files().count() == 7
+
+
+def test_upkeep_reclaims_replaced_rows_once_they_have_expired(spark, table):
+    table.upsert(frame(spark, SCHEMA, ROWS[:1]), ["id"])
+    table.append(frame(spark, SCHEMA, [(5, FEBRUARY, 50)]))
+    live, opened = [*ROWS, (5, FEBRUARY, 50)], table.read()
+    (notes := Path(table.path, "data", "notes.txt")).write_text("not the table's")
+    with stopped_after(0):
+        maintain(table, timedelta(0))
+    assert_rows(table.read(), live)
+
+    maintain(table, timedelta(hours=1))
+    assert_rows(opened, live)
+    report = maintain(table, timedelta(0))
+    assert report.after.files == 3 and report.after.size < report.before.size and not report.left_to_remove
+    assert_rows(table.read_all_files(), live)
+    files = table.read().inputFiles()
+    assert maintain(table, timedelta(0)) == (report.after, report.after, [])
+    assert table.read().inputFiles() == files and notes.exists()
+
+
+def test_upkeep_only_reports_what_an_earlier_run_wrote(spark, table, monkeypatch):
+    monkeypatch.setattr("ledgerfold.folders._own_subfolders", set())
+    table.overwrite(frame(spark, SCHEMA, []))
+    assert len(maintain(table, timedelta(0)).left_to_remove) == 3
+    assert_rows(table.read_all_files(), ROWS)
+
+
 def test_rows_may_not_drop_or_retype_a_column(spark, table):
     with pytest.raises(ValueError, match="n bigint"):
         table.append(frame(spark, "id bigint, day date, n string", []))
@@ -115,12 +175,23 @@ def test_catalog_tables_are_replaced_together_or_not_at_all(spark):
 def test_an_interrupted_switch_is_completed_when_the_tables_are_read(spark):
     database = scratch_database(spark)
     database.overwrite({"a": spark.range(1), "b": spark.range(1)})
-    with patch.object(spark.catalog, "createTable", side_effect=Stopped), pytest.raises(Stopped):
+    with patch.object(Database, "_point_catalog", side_effect=Stopped), pytest.raises(Stopped):
         database.overwrite({"a": spark.range(2), "b": spark.range(2)})
     reopened = Database(spark, database.name)
     assert [reopened.table(name).count() for name in ("a", "b")] == [2, 2]
 
 
+def test_a_table_that_keeps_its_columns_never_leaves_the_catalog(spark):
+    database = scratch_database(spark)
+    database.overwrite({"a": spark.range(1)})
+    assert spark.table(f"{database.name}.a").count() == 1
+    with patch.object(spark.catalog, "createTable", side_effect=Stopped):
+        database.overwrite({"a": spark.range(2)})
+    assert spark.table(f"{database.name}.a").count() == 2
+    database.overwrite({"a": spark.range(1).toDF("renamed")})
+    assert spark.table(f"{database.name}.a").columns == ["renamed"]
+
+
 def test_another_catalog_finds_the_tables_and_follows_their_changes(spark, tmp_path):
     location = str(tmp_path / "bank's tables")
     for row_count in (4, 5):

@@ -6,9 +6,11 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerfold.operators.running import MIN_BLOCK_ROWS_SETTING
 from ledgerfold.sources.layouts import REQUESTS_SCHEMA
 from ledgerfold.sources.stored import StoredTable
 from ledgerfold.store.comparison import changed_values, compare_with_history
+from ledgerfold.store.declarations import Declarations
 from ledgerfold.store.definitions import ACCOUNT, CLIENT
 from ledgerfold.store.history import add_features, expire_history, store_history
 from ledgerfold.store.on_demand import features_at_request_time
@@ -16,10 +18,22 @@ from ledgerfold.store.registry import Registry
 from ledgerfold.store.retrieval import service_features, view_features
 from ledgerfold.store.serving import ServingTables
 from ledgerfold.store.views import FeatureService, FeatureView
-from tests.support import assert_rows, bank_of, executed_plan, frame, instant, rows_of, settings, stopped_after
+from tests.support import (
+    PLAIN_SHUFFLES,
+    assert_rows,
+    bank_of,
+    executed_plan,
+    frame,
+    instant,
+    largest_task_share,
+    rows_of,
+    settings,
+    stopped_after,
+)
 
 VIEW = FeatureView("levels", ACCOUNT, "level_history", {"level": "float"}, timedelta(30), tags={"team": "risk"})
 SERVICE = FeatureService("scoring", (VIEW,))
+DECLARED = Declarations.of(SERVICE)
 
 
 def history_of(spark, *rows):
@@ -52,9 +66,9 @@ def test_a_view_exposes_only_what_it_declares_in_the_declared_types(history):
 def test_a_source_that_lacks_a_column_is_rejected_and_nothing_is_registered(spark, history, tmp_path, column):
     registry = Registry(spark, tmp_path)
     with pytest.raises(ValueError, match=f"{column} is missing"):
-        registry.apply(SERVICE, {VIEW.source: history.drop(column)})
+        registry.apply(DECLARED, lambda _: history.drop(column))
     with pytest.raises(ValueError, match=f"{column} is string"):
-        registry.apply(SERVICE, {VIEW.source: history.withColumn(column, F.lit("text"))})
+        registry.apply(DECLARED, lambda _: history.withColumn(column, F.lit("text")))
     assert registry.views() == {}
 
 
@@ -73,14 +87,15 @@ def test_an_unsound_declaration_is_rejected(declare, complaint):
 
 
 def test_applying_again_records_only_what_changed(spark, history, tmp_path):
-    sources = {VIEW.source: history}
-    assert Registry(spark, tmp_path).apply(SERVICE, sources) == ["levels", "scoring"]
+    def apply(declarations: Declarations) -> list[str]:
+        return Registry(spark, tmp_path).apply(declarations, lambda _: history)
+
+    assert apply(DECLARED) == ["levels", "scoring"]
     files = sorted(tmp_path.iterdir())
-    assert Registry(spark, tmp_path).apply(SERVICE, sources) == []
+    assert apply(DECLARED) == []
     assert sorted(tmp_path.iterdir()) == files
     assert Registry(spark, tmp_path).service("scoring") == SERVICE
-    shorter = FeatureService("scoring", (replace(VIEW, ttl=timedelta(hours=1)),))
-    assert Registry(spark, tmp_path).apply(shorter, sources) == ["levels"]
+    assert apply(DECLARED.edited("levels", ttl=timedelta(hours=1))) == ["levels"]
 
 
 def test_both_ends_of_the_time_to_live_are_included(spark, history):
@@ -101,6 +116,13 @@ def test_retrieval_reads_only_the_history_that_requests_can_reach(spark, history
     assert "GreaterThanOrEqual(feature_date,2025-04-10), LessThanOrEqual(feature_date,2025-05-10)" in plan
 
 
+def test_a_late_request_adds_only_its_own_period_to_the_scan(spark, history, tmp_path):
+    stored = store_history(VIEW, history, tmp_path).read()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(view_features(requests_of(spark, (1, "2025-05-10"), (1, "2024-01-31")), VIEW, stored))
+    assert "LessThanOrEqual(feature_date,2024-01-31)),And(GreaterThanOrEqual(feature_date,2025-04-10)" in plan
+
+
 def test_a_service_looks_views_up_independently_and_renames_clashes(spark, history):
     clients = FeatureView("people", CLIENT, "people", {"level": "bigint"}, timedelta(hours=1), event_time="seen_at")
     people = frame(spark, "client_id bigint, seen_at timestamp, level int", [(7, instant("2025-06-15 09:30"), 70)])
@@ -159,6 +181,15 @@ def test_a_lookup_tells_a_null_feature_from_an_entity_that_isnt_served(spark, hi
     assert_rows(found, [(1, True, None), (3, False, None), (None, False, None)])
 
 
+def test_a_lookup_spreads_the_entities_without_a_key(spark, history, serving):
+    serving.publish({VIEW.source: history}, None, date(2026, 1, 1))
+    entities = spark.range(3000).withColumn("account_id", F.when(F.col("id") % 3 == 2, F.col("id")))
+    with settings(spark, PLAIN_SHUFFLES):
+        found = serving.lookup(entities, [("levels", "level")])
+        assert largest_task_share(found) < 0.2
+    assert_rows(found.groupBy("account_found").count(), [(True, 1), (False, 2999)])
+
+
 @pytest.mark.parametrize("wanted", [("unknown", "level"), ("levels", "unknown")])
 def test_a_lookup_of_an_unknown_name_is_rejected(spark, serving, wanted):
     with pytest.raises(ValueError, match="unknown"):
@@ -174,11 +205,11 @@ def test_serving_is_compared_with_what_retrieval_would_give(spark):
     assert_rows(compared.select("account_id", "status"), enumerate(statuses, 1))
 
 
-def test_nulls_and_new_entities_count_as_changes(spark):
-    earlier = history_of(spark, (1, "2025-05-01", 1.0), (2, "2025-05-01", None), (3, "2025-05-01", 1.0))
+def test_nulls_and_new_and_vanished_entities_count_as_changes(spark):
+    earlier = history_of(spark, *((n, "2025-05-01", 1.0) for n in (1, 3)), *((n, "2025-05-01", None) for n in (2, 5)))
     later = history_of(spark, (1, "2025-05-02", 1.0), *((n, "2025-05-02", None) for n in (2, 3, 4)))
     changes = changed_values(VIEW, VIEW.conform(earlier), VIEW.conform(later))
-    assert_rows(changes.select("entity_id", "float_value"), [(3, None), (4, None)])
+    assert_rows(changes.select("entity_id", "float_value", "removed"), [(n, None, n == 5) for n in (3, 4, 5)])
 
 
 def test_expiry_changes_no_answer_from_the_cutoff_on(spark, tmp_path):
@@ -206,12 +237,16 @@ def test_a_new_feature_rewrites_only_the_dates_it_covers(spark, history, tmp_pat
     assert set(older) < set(table.read().inputFiles())
 
 
-def test_a_huge_earlier_amount_costs_a_later_window_no_cent(spark):
-    entries = [(9e12 + 0.01, "2025-01-01"), (0.07, "2025-06-01"), (0.29, "2025-07-01"), (5, "2025-07-01 00:00:01")]
+@pytest.mark.parametrize(("block_rows", "broadcast_limit"), [(1, 0), (1, 10), (10_000, 10)])
+def test_a_huge_earlier_total_costs_a_later_window_no_cent(spark, monkeypatch, block_rows, broadcast_limit):
+    monkeypatch.setattr("ledgerfold.store.on_demand.MAX_BROADCAST_REQUESTS", broadcast_limit)
+    entries = [(5e13 + 0.01, "2025-01-01")] * 20
+    entries += [(0.07, "2025-06-01"), (0.29, "2025-07-01"), (5, "2025-07-01 00:00:01")]
     trans = [
         {"trans_id": n, "account_id": 1, "type": "CREDIT", "amount": amount, "balance": n, "posted_at": instant(posted)}
         for n, (amount, posted) in enumerate(entries)
     ]
-    requests = frame(spark, REQUESTS_SCHEMA, [(1, None, 1, None, instant("2025-07-01"))])
-    features = features_at_request_time(requests, bank_of(spark, trans=trans * 2).transactions)
-    assert rows_of(features) == [(1, 2, 0.36, 0.0, 2.0)]
+    requests = frame(spark, REQUESTS_SCHEMA, [(n, None, 1, None, instant(f"2025-0{n}-01")) for n in (6, 7)])
+    with settings(spark, {MIN_BLOCK_ROWS_SETTING: str(block_rows)}):
+        features = features_at_request_time(requests, bank_of(spark, trans=trans * 2).transactions)
+    assert rows_of(features) == [(6, 1, 0.07, 0.0, 20.0), (7, 2, 0.36, 0.0, 21.0)]

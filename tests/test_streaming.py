@@ -1,6 +1,6 @@
 """Streams give the batch result whatever the order of arrival, and however they are stopped."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from unittest.mock import patch
 
@@ -19,7 +19,7 @@ from ledgerfold.streaming.ingest import deduplicate_feed, file_summary, ingest_a
 from ledgerfold.streaming.requests import answer_requests
 from ledgerfold.streaming.runner import read_feed
 from ledgerfold.streaming.transfers import TransferMatcher
-from tests.support import SCHEMAS, Stopped, arrow_table, assert_matches_sql, assert_rows, instant
+from tests.support import SCHEMAS, Stopped, arrow_table, assert_matches_sql, assert_rows, bank_of, instant
 
 BATCHES = 3
 
@@ -74,6 +74,32 @@ def test_client_cashflow(spark, odd_bank, odd_folder, feed, path):
     assert_matches_sql(StoredTable(spark, path).read(), queries.stream_client_cashflow, odd_folder)
 
 
+@pytest.mark.parametrize("stream", ["daily", "sliding", "balances", "cashflow", "transfers"])
+def test_a_small_batch_writes_about_as_many_rows_as_it_holds(spark, tmp_path, path, stream):
+    accounts = 6000
+    holders = bank_of(spark, disp=[(n, n, n, "OWNER") for n in range(accounts)]).dispositions
+    start = {
+        "daily": aggregates.daily_account_totals,
+        "sliding": aggregates.sliding_activity,
+        "balances": aggregates.latest_balances,
+        "cashflow": lambda feed, path: aggregates.client_cashflow(feed, holders, path),
+        "transfers": lambda feed, path: TransferMatcher(spark, path).start(feed),
+    }[stream]
+
+    def deliver(ids: range) -> int:
+        entry = {"date": "250105", "type": "DEBIT", "amount": 1.0, "balance": 1.0, "partner_id": -1}
+        posted = (instant("2025-01-05") + timedelta(seconds=n) for n in ids)
+        rows = [entry | {"trans_id": n, "account_id": n % accounts, "posted_at": at} for n, at in zip(ids, posted)]
+        pq.write_table(arrow_table(SCHEMAS["bank_trans"], rows), tmp_path / "feed" / f"{ids.start}.parquet")
+        start(read_feed(spark, tmp_path / "feed", SCHEMAS["bank_trans"]), path).awaitTermination()
+        return StoredTable(spark, path).read_all_files().count()
+
+    (tmp_path / "feed").mkdir()
+    stored = deliver(range(accounts))
+    assert stored >= accounts
+    assert 200 <= deliver(range(accounts, accounts + 200)) - stored <= 3 * 200
+
+
 def test_deduplication_puts_every_transaction_into_exactly_one_table(spark, odd_bank, odd_folder, feed, path):
     run_with_a_stop(lambda: deduplicate_feed(feed, path))
     tables = TransactionTables(spark, path)
@@ -133,7 +159,7 @@ def test_files_are_ingested_once_across_restarts(spark, tmp_path, path):
     arrivals = {
         "loan_1.csv": "header\n1;1;250101;9;9;9;A\n",
         "trans_1.csv": "header\n1;1;250101;;;2.5\n1;1;250103;;;2.5\n",
-        "trans_2.csv": "header\n\n;1;?\n",
+        "trans_2.csv": "header\n\n;1;?\n\t\n",
     }
     (tmp_path / "inbox").mkdir()
     for name, text in arrivals.items():
@@ -141,6 +167,15 @@ def test_files_are_ingested_once_across_restarts(spark, tmp_path, path):
         ingest_arriving_files(spark, str(tmp_path / "inbox"), path).awaitTermination()
     expected = [
         ("trans_1.csv", 2, 0, 0, date(2025, 1, 1), date(2025, 1, 3), 5),
-        ("trans_2.csv", 1, 1, 1, None, None, 0),
+        ("trans_2.csv", 2, 2, 2, None, None, 0),
     ]
     assert_rows(file_summary(read_ingested(spark, path)), expected)
+
+
+def test_a_batch_of_several_files_skips_each_header_and_hidden_files_are_reported(spark, tmp_path, path, caplog):
+    (tmp_path / "inbox").mkdir()
+    for name in (*(f"trans_{n}.csv" for n in range(9)), "_trans_9.csv"):
+        (tmp_path / "inbox" / name).write_text("header\n1\n")
+    ingest_arriving_files(spark, str(tmp_path / "inbox"), path).awaitTermination()
+    assert_rows(read_ingested(spark, path).select("trans_id"), [(1,)] * 9)
+    assert "_trans_9.csv won't be read" in caplog.text
