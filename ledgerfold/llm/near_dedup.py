@@ -5,8 +5,8 @@ the connected groups without listing the pairs of a bucket:
 
 1. Each node is tested against one *pivot*, the most central node of the buckets that it is in. Confirmed links form
    trees, and a large group of near copies usually ends up in one, at one test per member.
-2. In a bucket that still holds several trees, every pair from different trees is compared, by sketch, in *tiles* of
-   bounded size. A tile confirms only as many links as join its trees. Pairs within a tree can add nothing.
+2. In the buckets that still hold several trees, ``bucket_tiles`` settles every pair from different trees. Pairs
+   within a tree can add nothing.
 3. Connected components of the trees give the groups.
 """
 
@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.llm import ragged
+from ledgerfold.llm.bucket_tiles import BLOCK_BYTES, BUCKET, links_between_trees
 from ledgerfold.llm.documents import ADDRESS, addressed, doc_id, one_at_each
 from ledgerfold.llm.set_sketch import REGISTER_TYPE, sketch
 from ledgerfold.llm.shingles import Similarity
@@ -28,14 +28,6 @@ from ledgerfold.operators.graphs import connected_components
 from ledgerfold.operators.relational import skew_join
 from ledgerfold.scratch import materialize, materialize_alone
 
-# A tile has two blocks of about this many bytes of text, where a node counts for at least NODE_BYTES.
-BLOCK_BYTES = 4 << 20
-NODE_BYTES = 16 << 10
-
-_BUCKET = ("band", "bucket")
-_TILE = (*_BUCKET, "tile")
-_PAIRS_AT_ONCE = 1 << 13
-
 
 def group_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
@@ -71,7 +63,7 @@ def _groups(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFr
     )
     candidates = _candidates(nodes, docs, similarity)
     trees = _follow_to_roots(_link_to_pivots(candidates, similarity))
-    links = _link_trees(_tiles(candidates, trees, block_bytes), candidates, similarity)
+    links = links_between_trees(candidates, trees, similarity, block_bytes)
 
     joined = skew_join(trees, connected_components(links).toDF("tree", "component"), ["tree"])
     members = candidates.select("node", "digest", "document").join(joined, "node")
@@ -98,16 +90,16 @@ def _candidates(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> Da
     """The nodes that share ``buckets``, with their texts. Their ``centrality`` is the total size of those buckets."""
     width = similarity.band_registers * REGISTER_TYPE.itemsize
     keys = [F.xxhash64(F.substring("registers", band * width + 1, width)) for band in range(similarity.bands)]
-    entries = nodes.select("node", F.posexplode(F.array(*keys)).alias(*_BUCKET))
-    shared = entries.groupBy(*_BUCKET).count().where(F.col("count") > 1)
+    entries = nodes.select("node", F.posexplode(F.array(*keys)).alias(*BUCKET))
+    shared = entries.groupBy(*BUCKET).count().where(F.col("count") > 1)
     sharing = materialize_alone(
-        skew_join(entries, shared, _BUCKET, "inner")
+        skew_join(entries, shared, BUCKET, "inner")
         .groupBy("node")
-        .agg(F.collect_list(F.struct(*_BUCKET)).alias("buckets"), F.sum("count").alias("centrality"))
+        .agg(F.collect_list(F.struct(*BUCKET)).alias("buckets"), F.sum("count").alias("centrality"))
     )
     chosen = nodes.join(sharing, "node").select("*", *(F.col("document")[name].alias(name) for name in ADDRESS))
     with_texts = addressed(docs).dropDuplicates(ADDRESS).join(chosen, list(ADDRESS)).drop(*ADDRESS)
-    return materialize_alone(with_texts.withColumn("load", F.greatest(F.octet_length("text"), F.lit(NODE_BYTES))))
+    return materialize_alone(with_texts.withColumn("text_bytes", F.octet_length("text")))
 
 
 def _link_to_pivots(candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -116,8 +108,8 @@ def _link_to_pivots(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     A pivot always outranks its node, so the links have no cycles.
     """
     entries = candidates.select(F.inline("buckets"), F.struct("centrality", "node").alias("rank"))
-    pivots = entries.groupBy(*_BUCKET).agg(F.max("rank").alias("pivot"))
-    offers = skew_join(entries, pivots, _BUCKET, "inner").where(F.col("pivot") != F.col("rank"))
+    pivots = entries.groupBy(*BUCKET).agg(F.max("rank").alias("pivot"))
+    offers = skew_join(entries, pivots, BUCKET, "inner").where(F.col("pivot") != F.col("rank"))
     votes = offers.groupBy(F.col("rank.node").alias("node"), "pivot").count()
     choices = votes.groupBy("node").agg(F.max(F.struct("count", "pivot"))["pivot"]["node"].alias("pivot"))
 
@@ -148,89 +140,3 @@ def _follow_to_roots(parents: DataFrame) -> DataFrame:
         parents = stepped.select("node", F.col("onward").alias("tree"))
         if stepped.where("moved").isEmpty():
             return parents
-
-
-def _tiles(candidates: DataFrame, trees: DataFrame, block_bytes: int) -> DataFrame:
-    """The members of the tiles that cover each bucket's pairs from different trees.
-
-    The nodes outside a bucket's largest tree fill its first blocks, and those inside the rest. There is a tile for
-    each of the first blocks with itself and with every later one, and none within the largest tree.
-    """
-    entries = candidates.select("node", "load", "buckets").join(trees, "node")
-    entries = entries.select("node", "tree", "load", F.inline("buckets"))
-    loads = entries.groupBy(*_BUCKET, "tree").agg(F.sum("load").alias("load"))
-    largest = F.max(F.struct("load", "tree"))
-    divided = loads.groupBy(*_BUCKET).agg(
-        largest["tree"].alias("largest"),
-        F.ceil(largest["load"] / block_bytes).alias("inside"),
-        F.ceil((F.sum("load") - largest["load"]) / block_bytes).alias("outside"),
-    )
-    inside, outside, block, other = map(F.col, ("inside", "outside", "block", "other"))
-    in_largest, draw = F.col("tree") == F.col("largest"), F.xxhash64("node")
-    placed = skew_join(entries, divided.where(outside > 0), _BUCKET, "inner").select(
-        *_BUCKET,
-        "node",
-        "tree",
-        F.when(in_largest, outside + F.pmod(draw, inside)).otherwise(F.pmod(draw, outside)).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.when(in_largest, outside).otherwise(outside + inside) - 1)).alias("other"),
-    )
-    return placed.withColumn("tile", F.array(F.least(block, other), F.greatest(block, other))).drop("other")
-
-
-def _link_trees(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Confirmed links between trees. Texts travel only to the tiles where their sketches have found a partner."""
-
-    def gather(members: DataFrame, *fields: str) -> DataFrame:
-        stored = candidates.select("node", *(name for name in fields if name not in members.columns))
-        listed = F.sort_array(F.collect_list(F.struct(*fields)))
-        return members.join(stored, "node").groupBy(*_TILE).agg(listed.alias("members"))
-
-    sketches = gather(tiles, "block", "node", "tree", "n_shingles", "registers")
-    schema = "band int, bucket long, tile array<long>, node long, tree long, partners array<long>"
-    suspects = map_batches(sketches, schema, partial(map, partial(_compare_sketches, similarity)))
-    texts = gather(suspects, "node", "tree", "partners", "text")
-    return map_batches(texts, "src long, dst long", partial(_confirm_links, similarity))
-
-
-def _compare_sketches(similarity: Similarity, tiles: pa.RecordBatch) -> Columns:
-    """The members of plausible pairs, each with its later ``partners``. A pair is left to the first band it shares."""
-    members, offsets = ragged.from_lists(tiles["members"])
-    block, node, tree, sizes = (members.field(name).to_numpy() for name in ("block", "node", "tree", "n_shingles"))
-    sketches, owner = similarity.read_sketches(members.field("registers")), ragged.owners(offsets)
-    band = tiles["band"].to_numpy()[owner]
-    lower, upper = tiles["tile"].flatten().to_numpy().reshape(-1, 2)[owner].T
-    blocks = ragged.run_offsets(owner, block)
-    first_partner = np.where(lower == upper, np.arange(len(members)) + 1, np.repeat(blocks[1:], np.diff(blocks)))
-    partner_counts = offsets[owner + 1] - first_partner
-
-    found = [np.empty((2, 0), np.int64)]
-    for part in ragged.slices(partner_counts, _PAIRS_AT_ONCE):
-        pair_offsets = ragged.offsets_of(partner_counts[part])
-        left = part.start + ragged.owners(pair_offsets)
-        pairs = np.array([left, first_partner[left] + ragged.places(pair_offsets)])
-        pairs = pairs[:, tree[pairs[0]] != tree[pairs[1]]]
-        pairs = pairs[:, similarity.may_be_linked(sketches, sizes, *pairs)]
-        found.append(pairs[:, similarity.first_shared_band(*sketches[pairs]) == band[pairs[0]]])
-
-    left, right = np.concatenate(found, axis=1)
-    involved = np.union1d(left, right)
-    partners = ragged.to_lists(node[right], np.append(np.searchsorted(left, involved), len(left)))
-    keys = {name: tiles[name].take(owner[involved]) for name in _TILE}
-    return keys | {"node": node[involved], "tree": tree[involved], "partners": partners}
-
-
-def _confirm_links(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for tiles in batches:
-        links = [link for tile in tiles["members"] for link in _spanning_links(similarity, tile.values)]
-        yield {"src": [link[0] for link in links], "dst": [link[1] for link in links]}
-
-
-def _spanning_links(similarity: Similarity, members: pa.StructArray) -> Iterator[tuple[int, int]]:
-    """Test a tile's plausible pairs on their whole sets, unless their trees are already joined."""
-    nodes, trees = members.field("node").to_numpy(), members.field("tree").to_numpy().copy()
-    sets = similarity.shingle_sets(members.field("text"))
-    for member, partners in enumerate(members.field("partners")):
-        for partner in np.searchsorted(nodes, partners.values.to_numpy()):
-            if trees[member] != trees[partner] and similarity.are_linked(sets[member], sets[partner]):
-                yield trees[member], trees[partner]
-                trees[trees == trees[partner]] = trees[member]
