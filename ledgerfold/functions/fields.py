@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.dates import is_instant, parse_day, parse_instant
 
 SEPARATOR = ";"
-QUOTE = '"'
 
 _WHOLE_NUMBER = r"\A-?[0-9]+\z"
 _DECIMAL_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.fields import is_blank, parse_field, split_fields
-from ledgerfold.operators.relational import latest_per_key, not_null, union_all, with_columns_once
+from ledgerfold.operators.relational import latest_per_key, not_null, with_columns_once
 from ledgerfold.scratch import temporary_copy
 from ledgerfold.sources.catalog import Database
 from ledgerfold.sources.layouts import LAYOUTS, id_column

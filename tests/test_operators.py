@@ -1,7 +1,6 @@
 """The generic operators against brute force, and their behaviour when one key is hot."""
 
 import random
-from collections import Counter
 from datetime import date, timedelta
 
 import pytest
