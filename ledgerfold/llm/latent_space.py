@@ -39,6 +39,7 @@ class Passages:
     """Some texts cut into overlapping passages of terms: runs of letters and digits, in lower case.
 
     ``terms`` has a row of features for each passage, ``owners`` its text, and ``first_words`` its place in ``words``.
+    A term counts once per stride, so that one word said over and over can't drown out its neighbours.
     """
 
     def __init__(self, texts: pa.Array):
@@ -47,6 +48,8 @@ class Passages:
         self._strides = np.full((offsets[-1], STRIDE_WORDS), _BLANK, np.int32)
         slots = np.repeat(offsets[:-1] * STRIDE_WORDS - words.offsets[:-1], words.counts) + np.arange(len(words))
         self._strides.put(slots, (words.hashes % FEATURES).astype(np.int32))
+        self._strides.sort()
+        self._strides[:, 1:][self._strides[:, 1:] == self._strides[:, :-1]] = _BLANK
 
         owner = ragged.owners(offsets)
         self._first_strides = np.flatnonzero(owner[:-1] == owner[1:])
