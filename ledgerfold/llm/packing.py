@@ -9,7 +9,7 @@ rest nearly fills one. The sequences that are still open at the end of a task ar
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -18,8 +18,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerfold.llm import ragged
 from ledgerfold.llm.documents import doc_id, text
@@ -126,19 +127,20 @@ def _pour_together(pieces: list[Piece], layout: Layout) -> Iterator[list[Piece]]
         yield sequence
 
 
-def _pack(docs: DataFrame, tokenizer_file: str | Path, layout: Layout, schema: str, to_rows) -> DataFrame:
+def _pack(docs: DataFrame, tokenizer_file: str | Path, layout: Layout, schema: str, to_rows: Callable) -> DataFrame:
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         sequences = harmonic_sequences(_tokenize(definition, layout.end_id, batches), layout)
-        first_id = TaskContext.get().partitionId() << 32
+        done = 0
         while some := list(islice(sequences, _TOKENS_PER_BATCH // layout.capacity + 1)):
-            yield to_rows(first_id + np.arange(len(some)), some)
-            first_id += len(some)
+            yield to_rows(done + np.arange(len(some)), some)
+            done += len(some)
 
     # In a fixed order, a task that is run again builds the same sequences.
     ordered = docs.select(doc_id(), text()).sortWithinPartitions("doc_id", "text")
-    return map_batches(ordered, schema, pack_partition)
+    first_id = F.shiftleft(F.spark_partition_id().cast("long"), 32)
+    return map_batches(ordered, schema, pack_partition).withColumn("sequence_id", first_id + F.col("sequence_id"))
 
 
 def _tokenize(definition: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:

@@ -72,3 +72,8 @@ def test_pieces_put_the_documents_and_the_sequences_back_together(spark):
         padding = [-1] * (0 if filled in (1, 2, 4, 8, 16, 32, 64) else 96 - filled)
         assert sequence.input_ids == [token for offset in offsets for token in pieces[offset]] + padding
     assert not sequences
+
+
+def test_sequence_ids_stay_apart_when_one_task_runs_several_partitions(spark):
+    docs = spark.range(4, numPartitions=4).selectExpr("id AS doc_id", "'' AS text")
+    assert len({piece.sequence_id for piece in pack_pieces(docs, tokenizer_file()).coalesce(1).collect()}) == 4
