@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfold.folders import Folder
 from ledgerfold.llm.decontamination import find_leaks
 from ledgerfold.llm.language_id import fit_language_model, identify_languages
 from ledgerfold.llm.line_dedup import drop_common_lines
@@ -34,6 +35,9 @@ URL_RULES = (
 QUALITY_TEST_FOLD = (1, 3)
 LANGUAGE_TEST_FOLD = (2, 4)
 
+MIN_TASK_BYTES = 2 << 20
+SMALL_FILE_BYTES = 128 << 20
+
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule and verdict of the standard policy for each page."""
@@ -99,7 +103,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main language and number of languages, and whether it was held out."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(*LANGUAGE_TEST_FOLD)
+    docs, held_out = read_documents(spark, data_dir), _held_out(*LANGUAGE_TEST_FOLD)
     identified = identify_languages(docs.select("doc_id", "text"), fit_language_model(docs.where(~held_out)))
     return identified.select("doc_id", held_out, "lang_pred", "score", F.size("languages").alias("n_languages"))
 
@@ -123,6 +127,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. A small table in a few files is dealt out over the cores, which its scan would leave idle."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    files, size = Folder(spark, data_dir).usage("documents.parquet")
+    tasks = min(size // MIN_TASK_BYTES, cores)
+    return docs.repartition(tasks) if files < tasks and size < files * SMALL_FILE_BYTES else docs
+
+
 def quality_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``doc_id`` and quality ``label`` of the labelled documents that aren't held out."""
     labels = read_table(spark, data_dir, "labels").where(~_held_out(*QUALITY_TEST_FOLD))
@@ -135,7 +147,7 @@ def tokenizer_file(folder: str | None = None) -> Path:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return read_documents(spark, data_dir).select("doc_id", "text")
 
 
 def _held_out(fold: int, folds: int) -> Column:
