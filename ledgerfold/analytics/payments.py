@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerfold.days import whole_year
 from ledgerfold.functions.codes import has_purpose, is_debit
 from ledgerfold.functions.dates import month_number
-from ledgerfold.functions.totals import total
+from ledgerfold.functions.totals import in_cents, total
 from ledgerfold.metrics.activity import ACCOUNT_DAY
 from ledgerfold.operators.relational import not_null, skew_join, with_columns_once
 from ledgerfold.sources.bank import FIRST_DAY, Bank, once_each
@@ -108,26 +108,30 @@ def outlying_debits(
 def _daily_baselines(debits: DataFrame, baseline_days: int, min_count: int) -> DataFrame:
     """The baseline of each account-day that has enough earlier debits and one above their mean.
 
-    The spread is pooled from each earlier day's own mean and squared deviations. A running sum of squares would
-    be cheaper, but loses all precision when the amounts are large and alike.
+    A baseline's count, sum and sum of squares are differences of running totals. These are kept in exact cents, since
+    doubles would lose the whole spread when the amounts are large and alike.
     """
+    cents = in_cents(F.col("amount"))
     days = debits.groupBy(*ACCOUNT_DAY).agg(
-        F.count("*").alias("n"),
-        F.avg("amount").alias("mean"),
-        F.var_pop("amount").alias("variance"),
+        F.count("*").alias("count"),
+        F.sum(cents).alias("sum"),
+        F.try_sum(F.try_multiply(cents, cents)).alias("squares"),
         F.max("amount").alias("largest"),
     )
-    before = Window.partitionBy("account_id").orderBy(F.unix_date("trans_date")).rangeBetween(-baseline_days, -1)
-    count, mean = F.col("baseline_count"), F.col("baseline_mean")
-    pooled = days.withColumns(
-        {
-            "baseline_count": F.sum("n").over(before),
-            "baseline_sum": F.sum(F.col("n") * F.col("mean")).over(before),
-            "earlier_days": F.collect_list(F.struct("n", "mean", "variance")).over(before),
-        }
-    ).withColumn("baseline_mean", F.col("baseline_sum") / count)
-    squares = F.aggregate(
-        "earlier_days", F.lit(0.0), lambda so_far, day: so_far + day.n * (day.variance + (day.mean - mean) ** 2)
-    )
-    candidates = pooled.where((count >= min_count) & (F.col("largest") > mean))
-    return with_columns_once(candidates, {"baseline_stddev": F.sqrt(F.try_divide(squares, count - 1))})
+    by_day = Window.partitionBy("account_id").orderBy(F.unix_date("trans_date"))
+
+    def until(name: str, days_back: int) -> Column:
+        return F.zeroifnull(F.try_sum(name).over(by_day.rangeBetween(Window.unboundedPreceding, -days_back)))
+
+    moments = {
+        f"baseline_{name}": until(name, 1) - until(name, baseline_days + 1) for name in ("count", "sum", "squares")
+    }
+    count, summed, squares = map(F.col, moments)
+    mean = F.try_divide(summed.cast("double"), count)
+    pooled = days.withColumns(moments).withColumn("baseline_mean", mean / 100)
+    # The squared deviations from a whole number near the mean are exact, and the rest is too small to cancel.
+    centre = mean.cast("decimal(28, 0)")
+    rest = summed - centre * count
+    deviations = (squares - F.try_multiply(centre, summed + rest)).cast("double") - rest.cast("double") ** 2 / count
+    candidates = pooled.where((count >= min_count) & (F.col("largest") > F.col("baseline_mean")))
+    return with_columns_once(candidates, {"baseline_stddev": F.sqrt(F.try_divide(deviations, count - 1)) / 100})

@@ -26,6 +26,11 @@ def round_to_cents(amount: Column) -> Column:
     return F.rint(amount * 100) / 100 + 0.0
 
 
+def in_cents(amount: Column) -> Column:
+    """An amount as whole cents, whose sums stay exact where those of doubles wouldn't."""
+    return F.rint(amount * 100).try_cast("decimal(28, 0)")
+
+
 def signed_log(value: Column) -> Column:
     """Compress amounts that span orders of magnitude, keeping their sign."""
     return F.signum(value) * F.log1p(F.abs(value))

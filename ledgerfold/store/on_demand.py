@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.codes import is_credit, is_debit
 from ledgerfold.functions.dates import microseconds
-from ledgerfold.functions.totals import total
+from ledgerfold.functions.totals import in_cents, total
 from ledgerfold.metrics.activity import WINDOW_DAYS
 from ledgerfold.operators.as_of import MAX_BROADCAST_REQUESTS
 from ledgerfold.operators.relational import not_null, union_all
@@ -59,8 +59,8 @@ def features_at_request_time(
 
 
 def _postings(transactions: DataFrame) -> DataFrame:
-    # Running totals grow far beyond a window's. As whole cents in 38 digits, they stay exact.
-    cents = F.rint(F.col("amount") * 100).try_cast("decimal(28, 0)")
+    # Running totals grow far beyond a window's, so their difference needs every digit.
+    cents = in_cents(F.col("amount"))
     return not_null(transactions, "account_id", "posted_at").select(
         "account_id",
         F.unix_micros("posted_at").alias("moment"),
