@@ -33,8 +33,8 @@ def expire_history(view: FeatureView, table: StoredTable, cutoff: date, retain:
 
     What stays is everything stamped after the cut-off, and each entity's last row up to it if that is still
     live then. Partitions out of reach are dropped whole, and those after the cut-off aren't touched, so only
-    one time-to-live's worth of rows is rewritten. Given how long to ``retain`` replaced files, the table also
-    reclaims their storage.
+    one time-to-live's worth of rows is rewritten. Given how long to ``retain`` replaced files, those that this
+    application wrote are also deleted.
     """
     if table.partitioning.kind not in ("date", "month") or table.partitioning.column != view.event_time:
         raise ValueError(f"{table.path} must be stored by the date or month of {view.event_time}")

@@ -228,6 +228,15 @@ def test_expiry_changes_no_answer_from_the_cutoff_on(spark, tmp_path):
     assert_rows(expire_history(VIEW, table, cutoff).agg(F.sum("removed_rows")), [(0,)])
 
 
+def test_expiry_frees_storage_only_when_asked_to(history, tmp_path):
+    table = store_history(VIEW, history, tmp_path)
+    expire_history(VIEW, table, date(2025, 4, 15))
+    assert table.read_all_files().count() > 3
+    report = expire_history(VIEW, table, date(2025, 5, 15), retain=timedelta(0))
+    assert_rows(report.drop("oldest_kept"), [(1, 1, 0), (2, 0, 1)])
+    assert_rows(table.read_all_files(), [(1, date(2025, 5, 1), None)])
+
+
 def test_a_new_feature_rewrites_only_the_dates_it_covers(spark, history, tmp_path):
     table = store_history(VIEW, history, tmp_path)
     older = table.read(["2025-03", "2025-04"]).inputFiles()
