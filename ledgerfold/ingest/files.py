@@ -53,7 +53,7 @@ def compare_layouts(spark: SparkSession, folder: str) -> DataFrame:
     expected = F.create_map(*(F.lit(part) for table in LAYOUTS for part in (table, list(LAYOUTS[table]))))
     files = Delivery(spark, folder).headers().groupBy("table_name", "file_name")
     columns = (
-        files.agg(F.min_by("header", "path").alias("header"))
+        files.agg(F.min_by("header", "file_path").alias("header"))
         .withColumn("expected", expected[F.col("table_name")])
         .withColumn("column_name", F.explode(F.array_union("header", "expected")))
     )

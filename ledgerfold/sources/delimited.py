@@ -15,12 +15,13 @@ from contextlib import suppress
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ledgerfold.folders import Entry, Folder
 from ledgerfold.functions.fields import is_blank, parse_field, split_fields
-from ledgerfold.operators.relational import no_rows, union_all
+from ledgerfold.operators.relational import no_rows, union_all, with_columns_once
 from ledgerfold.operators.running import running_sum, with_running
 from ledgerfold.scratch import materialize
 from ledgerfold.sources.layouts import LAYOUTS
@@ -71,25 +72,26 @@ class Delivery:
 
         unknown = F.array_except("header", F.lit(list(LAYOUTS[table])))
         layouts = self.headers([table]).select(
-            "path",
+            "file_path",
             F.array(*map(position, LAYOUTS[table])).alias("positions"),
             F.map_from_arrays(unknown, F.transform(unknown, position)).alias("unknown"),
         )
         texts = F.transform_values("unknown", lambda _, place: parse_field(F.get("fields", place), "string"))
-        # One row per file, like the listing that Spark holds anyway.
-        placed = lines.join(F.broadcast(layouts), "path")
+        # One row per file, like the listing.
+        placed = lines.join(F.broadcast(layouts), "file_path")
         return typed_rows(placed, table, texts.alias(UNKNOWN_COLUMNS), "line_order", positions=F.col("positions"))
 
     def headers(self, tables: Iterable[str] = LAYOUTS) -> DataFrame:
-        """The ``table_name``, ``file_name`` and ``path`` of each file or part, and its ``header`` in lower case."""
+        """The ``table_name``, ``file_name`` and ``file_path`` of each file or part, and its lower-case ``header``."""
         first_lines = union_all(*map(self._text, self.files(tables))).where("is_header")
-        return first_lines.select("table_name", "file_name", "path", split_fields(F.lower("line")).alias("header"))
+        return first_lines.select("table_name", "file_name", "file_path", split_fields(F.lower("line")).alias("header"))
 
     def watch(self, table: str, **source_options) -> DataFrame:
-        """A stream of the lines of the files that arrive. Pass each batch through ``with_line_order`` first."""
+        """A stream of the lines of the files that arrive. Pass each batch through ``mark_headers`` first."""
         for path in self._hidden_files(table):
             log.warning("%s won't be read until its name starts with neither _ nor a dot", path)
-        return self._scan(self._session.readStream.options(**source_options), table)
+        lines = self._scan(self._session.readStream.options(**source_options), table)
+        return lines.withColumn("file_name", self._file_name(table))
 
     def lines(self, tables: Iterable[str] = LAYOUTS) -> DataFrame:
         """Every line of the tables' files as it is, for validating them or for applying them as corrections.
@@ -98,9 +100,9 @@ class Delivery:
         """
         stored = materialize(union_all(*map(self._text, self.files(tables))))
         numbered = text = stored.withColumn("delivery", F.lit(self.folder.path))
-        for number, within in (("line_id", "delivery"), ("line_no", "path")):
+        for number, within in (("line_id", "delivery"), ("line_no", "file_path")):
             count = {number: running_sum(F.lit(1))}
-            numbered = with_running(numbered, [within], ["line_order"], count, sample_from=text)
+            numbered = with_running(numbered, [within], ["table_name", "line_order"], count, sample_from=text)
         return numbered.select("line_id", "table_name", "file_name", "line_no", "line")
 
     @cached_property
@@ -116,18 +118,39 @@ class Delivery:
         return session
 
     def _text(self, table: str) -> DataFrame:
-        lines = with_line_order(self._scan(self._session.read, table))
+        lines = mark_headers(self._scan(self._session.read, table))
         # The union belongs to the caller's session, while the scan keeps the settings of its own.
-        return no_rows(self.spark, lines.schema).union(lines)
+        lines = no_rows(self.spark, lines.schema).union(lines)
+        placed = lines.join(F.broadcast(self._listing(table)), "file_path", "left")
+        return placed.withColumn("line_order", F.struct("file_number", "file_block_start", "serial"))
 
-    def _scan(self, reader, table: str) -> DataFrame:
-        literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.folder.path)
-        lines = reader.text(f"{literal_folder}/{_file_pattern(table)}", recursiveFileLookup=True)
-        path = _unescape(F.regexp_extract("_metadata.file_path", rf"\Q{self.folder.uri_path()}\E/(.*)", 1))
-        name = F.regexp_extract("path", f"^(?:{table}/|table_name={table}/(?:file_name=)?)?([^/]+)", 1)
-        name = F.when(F.col("path").startswith("table_name="), _unescape(name)).otherwise(name)
-        columns = (F.lit(table).alias("table_name"), path.alias("path"), "_metadata.file_block_start")
-        return lines.select(*columns, F.col("value").alias("line")).withColumn("file_name", name)
+    def _listing(self, table: str) -> DataFrame:
+        """One row per file, like the listing that Spark holds anyway, with its name and its number in the delivery.
+
+        No file is opened. Since the paths are known to be distinct, the optimizer drops a join that uses nothing.
+        """
+        files = self.spark.read.load(self._pattern(table), "binaryFile", recursiveFileLookup=True)
+        padded = F.regexp_replace(self._relative_path(), "[0-9]+", "0" * _NUMBER_WIDTH + "$0")
+        by_value = F.regexp_replace(padded, f"0*([0-9]{{{_NUMBER_WIDTH},}})", "$1")
+        ordered = files.select("_metadata.file_path").coalesce(1).sortWithinPartitions(by_value, "file_path")
+        columns = {"file_name": self._file_name(table), "file_number": F.monotonically_increasing_id()}
+        return ordered.withColumns(columns).dropDuplicates(["file_path"])
+
+    def _scan(self, reader: DataFrameReader | DataStreamReader, table: str) -> DataFrame:
+        lines = reader.text(self._pattern(table), recursiveFileLookup=True)
+        origin = (F.lit(table).alias("table_name"), "_metadata.file_path", "_metadata.file_block_start")
+        return lines.select(*origin, F.col("value").alias("line"))
+
+    def _pattern(self, table: str) -> str:
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.folder.path) + "/" + _file_pattern(table)
+
+    def _relative_path(self) -> Column:
+        return _unescape(F.regexp_extract("file_path", rf"\Q{self.folder.uri_path()}\E/(.*)", 1))
+
+    def _file_name(self, table: str) -> Column:
+        path = self._relative_path()
+        name = F.regexp_extract(path, f"^(?:{table}/|table_name={table}/(?:file_name=)?)?([^/]+)", 1)
+        return F.when(path.startswith("table_name="), _unescape(name)).otherwise(name)
 
     def _hidden_files(self, table: str) -> list[str]:
         folders = (table, f"{table}/*", f"table_name={table}")
@@ -136,16 +159,10 @@ class Delivery:
         return [entry.path for entry in found if not entry.path.endswith(("/_SUCCESS", ".crc"))]
 
 
-def with_line_order(lines: DataFrame) -> DataFrame:
-    """Add ``line_order`` and ``is_header`` to lines just as a ``Delivery`` has scanned them."""
-    padded = F.regexp_replace("path", "[0-9]+", "0" * _NUMBER_WIDTH + "$0")
-    by_value = F.regexp_replace(padded, f"0*([0-9]{{{_NUMBER_WIDTH},}})", "$1").alias("sorted_path")
-    return lines.withColumn("serial", F.monotonically_increasing_id()).withColumns(
-        {
-            "line_order": F.struct(by_value, F.hash("path").alias("file"), "file_block_start", "serial"),
-            "is_header": (F.col("file_block_start") == 0) & (F.col("serial") % _ROWS_PER_TASK == 0),
-        }
-    )
+def mark_headers(lines: DataFrame) -> DataFrame:
+    """Add a ``serial`` number and ``is_header`` to lines just as a ``Delivery`` has scanned them."""
+    is_first = (F.col("file_block_start") == 0) & (F.col("serial") % _ROWS_PER_TASK == 0)
+    return lines.withColumn("serial", F.monotonically_increasing_id()).withColumn("is_header", is_first)
 
 
 def typed_rows(lines: DataFrame, table: str, *others: Column | str, positions: Column | None = None) -> DataFrame:
@@ -155,7 +172,7 @@ def typed_rows(lines: DataFrame, table: str, *others: Column | str, positions: C
         for number, (name, kind) in enumerate(LAYOUTS[table].items())
     ]
     data = lines.where(~F.col("is_header") & ~is_blank("line"))
-    return data.withColumn("fields", split_fields("line")).select("file_name", *columns, *others)
+    return with_columns_once(data, {"fields": split_fields("line")}).select("file_name", *columns, *others)
 
 
 def _unescape(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerfold.functions.totals import total
 from ledgerfold.ingest.transactions import TransactionTables
-from ledgerfold.sources.delimited import Delivery, typed_rows, with_line_order
+from ledgerfold.sources.delimited import Delivery, mark_headers, typed_rows
 from ledgerfold.sources.stored import StoredTable
 from ledgerfold.streaming.runner import append_batches, batch_limit, stream_writer
 
@@ -20,7 +20,7 @@ def ingest_arriving_files(
     """
     lines = Delivery(spark, folder).watch("trans", **batch_limit(files_per_batch))
     table = StoredTable(spark, path)
-    return append_batches(lines, table, lambda batch: typed_rows(with_line_order(batch), "trans"), every)
+    return append_batches(lines, table, lambda batch: typed_rows(mark_headers(batch), "trans"), every)
 
 
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:

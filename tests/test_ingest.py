@@ -13,7 +13,7 @@ from ledgerfold.sources.catalog import Database, scratch_database
 from ledgerfold.sources.delimited import Delivery
 from ledgerfold.sources.layouts import LINES_SCHEMA
 from tests.small_bank import AS_OF, TABLES, write_files
-from tests.support import assert_rows, bank_of, frame, instant, rows_of, settings, stopped_after
+from tests.support import assert_rows, bank_of, frame, instant, physical_plan, rows_of, settings, stopped_after
 
 
 def lines_of(spark, table: str, *lines: str):
@@ -72,6 +72,11 @@ def test_line_order_holds_when_a_file_is_split_over_tasks(spark, tmp_path):
     assert [client.client_id for client in clients] == list(range(300))
 
 
+def test_a_plain_load_is_one_scan_without_a_join_or_a_shuffle(spark, tmp_path):
+    plan = physical_plan(Delivery(spark, write_files(tmp_path / "files")).read("loan").drop("file_name", "line_order"))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
 def test_lines_are_numbered_within_their_file_and_through_the_delivery(spark, tmp_path):
     files = {"loan_1.csv": ["header", "", *map(str, range(200))], "loan_2.csv": ["header", " last "]}
     for name, lines in files.items():
