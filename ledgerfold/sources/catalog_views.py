@@ -28,8 +28,13 @@ class FolderView:
         self._spark, self._path, self._column = spark, path, column
         self._view, self._files = quoted(database, name), quoted(database, f"{name}_files")
 
-    def point_at(self, folders: Iterable[str], schema: StructType, aggregates: dict[str, str]) -> None:
-        """Show the folders' rows. If ``aggregates`` has SQL for some columns, the rows are grouped by the others."""
+    def point_at(
+        self, folders: Iterable[str], schema: StructType, aggregates: dict[str, str], expired: Iterable[str] = ()
+    ) -> None:
+        """Show the folders' rows. If ``aggregates`` has SQL for some columns, the rows are grouped by the others.
+
+        Earlier folders stay partitions until they have ``expired``, for the statements that are still reading them.
+        """
         spark, current = self._spark, set(folders)
         self._declare_files(schema)
         listed = {partition for (partition,) in spark.sql(f"SHOW PARTITIONS {self._files}").collect()}
@@ -40,8 +45,8 @@ class FolderView:
         verb = "ALTER" if spark.catalog.tableExists(self._view) else "CREATE"
         rows = f"{self._files} WHERE {self._is_among(current)}{' GROUP BY ALL' if aggregates else ''}"
         spark.sql(f"{verb} VIEW {self._view} AS SELECT {columns} FROM {rows}")
-        if listed - current:
-            spark.sql(f"ALTER TABLE {self._files} DROP {', '.join(map(self._partition, listed - current))}")
+        if gone := listed.intersection(expired):
+            spark.sql(f"ALTER TABLE {self._files} DROP {', '.join(map(self._partition, gone))}")
 
     def _declare_files(self, schema: StructType) -> None:
         """The table is external, so dropping it or its partitions leaves all files where they are."""

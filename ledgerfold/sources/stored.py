@@ -196,7 +196,7 @@ class StoredTable:
     def merge(
         self, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], **progress
     ) -> None:
-        """Fold changes, one per key, into the partitions they belong to. Other partitions aren't read.
+        """Rewrite the partitions to which the changes, one per key, belong. Other partitions aren't read.
 
         ``combine`` turns the changes and the stored rows of their keys into one row per key again. A key must
         always belong to the same partition.
@@ -232,13 +232,20 @@ class StoredTable:
 
     def unused_folders(self, retain: timedelta = timedelta(0)) -> list[str]:
         """The folders of stopped runs, and of rows that were replaced at least ``retain`` ago."""
-        used = {folder for state in self._journal.recent(retain) for folder in _all_folders(state)}
-        return [f"{self._data.path}/{folder}" for folder in self._folders_on_disk() if folder not in used]
+        return self._paths(self._expired(retain))
 
     def reclaim(self, retain: timedelta) -> list[str]:
         """Remove the ``unused_folders`` that this application wrote, and return those of earlier runs."""
-        self._update_view(self._state())
-        return self._data.reclaim(self.unused_folders(retain))
+        expired = self._expired(retain)
+        self._update_view(self._state(), expired)
+        return self._data.reclaim(self._paths(expired))
+
+    def _expired(self, retain: timedelta) -> list[str]:
+        used = {folder for state in self._journal.recent(retain) for folder in _all_folders(state)}
+        return [folder for folder in self._folders_on_disk() if folder not in used]
+
+    def _paths(self, folders: list[str]) -> list[str]:
+        return [f"{self._data.path}/{folder}" for folder in folders]
 
     def _state(self) -> dict:
         state = self._journal.latest()
@@ -254,8 +261,7 @@ class StoredTable:
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(StructType(list(schema)).add("write", "string"))
-        paths = [f"{self._data.path}/{folder}" for folder in folders]
-        return reader.option("basePath", self._data.path).parquet(*paths).to(schema)
+        return reader.option("basePath", self._data.path).parquet(*self._paths(folders)).to(schema)
 
     def _merge_folders(self, chosen: dict[str, list[str]]) -> None:
         if not chosen:
@@ -319,12 +325,12 @@ class StoredTable:
         self._journal.append(state | record, after=state)
         self._update_view(state | record)
 
-    def _update_view(self, state: dict) -> None:
+    def _update_view(self, state: dict, expired: Sequence[str] = ()) -> None:
         if "view" in state and self.spark.catalog.databaseExists(quoted(state["view"][0])):
             view = FolderView(self.spark, *state["view"], self._data.path, self.partitioning.folder_column)
             folders = _all_folders(state)
             aggregates = self.folding.aggregates if self.folding and len(folders) > len(state["folders"]) else {}
-            view.point_at(folders, StructType.fromJson(state["schema"]), aggregates)
+            view.point_at(folders, StructType.fromJson(state["schema"]), aggregates, expired)
 
 
 def _all_folders(state: dict) -> list[str]:

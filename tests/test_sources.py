@@ -101,9 +101,10 @@ def test_a_table_can_get_more_buckets(spark, table):
 def test_a_catalog_view_follows_every_change_and_hides_replaced_rows(spark, table):
     database = scratch_database(spark).name
     table.expose_as(database, "current")
-    other_writer = StoredTable(spark, table.path)
+    other_writer, opened = StoredTable(spark, table.path), spark.table(f"{database}.current")
     other_writer.upsert(frame(spark, SCHEMA, [(1, MARCH, 11)]), ["id"])
     assert_rows(spark.table(f"{database}.current"), [(1, MARCH, 11), *ROWS[1:]])
+    assert_rows(opened, ROWS)
     other_writer.replace(table.partitions()[:3], frame(spark, f"{SCHEMA}, note string", [(5, MARCH, 5, "a")]))
     assert_rows(spark.table(f"{database}.current"), [(4, None, 40, None), (5, MARCH, 5, "a")])
     other_writer.overwrite(frame(spark, SCHEMA, []))
