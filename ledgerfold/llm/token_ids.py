@@ -12,7 +12,7 @@ from ledgerfold.llm import ragged
 from ledgerfold.llm.words import WHITESPACE, text_bytes
 
 ID_TYPE = np.dtype("<u4")
-MAX_CACHED_WORDS = 600_000
+MAX_CACHED_WORDS = 300_000
 
 _WORDS_PER_CALL = 256
 _MARKER = "\x01"
@@ -49,7 +49,9 @@ class TokenEncoder:
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         if len(self._cache) > MAX_CACHED_WORDS:
-            self._cache.clear()
+            # The newest go, since frequent words tend to be met early.
+            for _ in range(len(self._cache) - 3 * MAX_CACHED_WORDS // 4):
+                self._cache.popitem()
         new = [word for word in words if word not in self._cache]
         for first in range(0, len(new), _WORDS_PER_CALL):
             some = new[first : first + _WORDS_PER_CALL]
