@@ -5,14 +5,12 @@ rank alone, and the matrix of passages is only ever multiplied by, in the tasks
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +30,7 @@ _TERM_BYTES = bytes(byte > 127 or chr(byte) in string.ascii_letters + string.dig
 # The punctuation and spaces of Latin-1, of the General Punctuation block and of East Asian text.
 _OTHER_PUNCTUATION = r"[\x{a0}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}\x{ff01}-\x{ff0f}\x{ff1a}-\x{ff1f}]"
 _STRIDES_AT_ONCE = 512
-_FEATURES_PER_SLAB = 256
+_ROWS_PER_SLAB = 64
 
 
 class Passages:
@@ -113,14 +111,18 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
 def fit_latent_space(texts: DataFrame, idf: np.ndarray, rank: int, power_iterations: int = 0) -> LatentSpace:
     """The ``rank`` leading directions of the passages of each ``text``, whose squares count ``weight`` times.
 
-    Every pass multiplies a thin matrix by the passages' Gram matrix. The first, on random columns, finds the range;
-    the last gives the Gram matrix within that range, whose eigenvectors rotate it to the singular vectors.
+    Multiplying random columns by the passages' Gram matrix finds the range. A last pass gives the small Gram matrix
+    within that range, whose eigenvectors rotate it to the singular vectors. One thin matrix is reused throughout.
     """
     basis = np.random.default_rng(0).standard_normal((FEATURES + 1, rank + OVERSAMPLING), np.float32)
     for _ in range(power_iterations + 1):
-        basis = _orthonormal(_times_gram_matrix(texts, idf, basis))
-    _, rotation = np.linalg.eigh(basis.T @ _times_gram_matrix(texts, idf, basis))
-    return LatentSpace(idf, idf[:, None] * (basis @ rotation[:, : -rank - 1 : -1]))
+        basis *= idf[:, None]
+        _sum_over_tasks(texts, _times_gram_matrix, LatentSpace(idf, basis), into=basis)
+        _make_orthonormal(basis)
+    basis *= idf[:, None]
+    gram_matrix = np.empty((basis.shape[1],) * 2, np.float32)
+    _sum_over_tasks(texts, _gram_matrix_within, LatentSpace(idf, basis), into=gram_matrix)
+    return LatentSpace(idf, basis @ np.linalg.eigh(gram_matrix).eigenvectors[:, : -rank - 1 : -1])
 
 
 def _count_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -133,39 +135,49 @@ def _count_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     yield {"feature": np.flatnonzero(counts), "passages": counts[counts > 0]}
 
 
-def _orthonormal(columns: np.ndarray) -> np.ndarray:
-    """Orthonormal columns with the same span, and zeros for the rest. Twice is enough against rounding."""
+def _make_orthonormal(columns: np.ndarray) -> None:
+    """Turn the columns into orthonormal ones with the same span, and zeros. Twice is enough against rounding."""
     for _ in range(2):
         values, vectors = np.linalg.eigh((columns.T @ columns).astype(np.float64))
         spanned = values > 1e-6 * values[-1]
-        columns = columns @ (vectors * spanned / np.sqrt(np.where(spanned, values, 1))).astype(np.float32)
-    return columns
+        whitening = (vectors * spanned / np.sqrt(np.where(spanned, values, 1))).astype(np.float32)
+        for first in range(0, len(columns), _ROWS_PER_SLAB):
+            columns[first : first + _ROWS_PER_SLAB] @= whitening
 
 
-def _times_gram_matrix(texts: DataFrame, idf: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """Each task computes the product for its passages, and these are added up in slabs of rows."""
-    space = texts.sparkSession.sparkContext.broadcast(LatentSpace(idf, idf[:, None] * matrix))
+def _sum_over_tasks(texts: DataFrame, compute: Callable[..., np.ndarray], space: LatentSpace, into: np.ndarray) -> None:
+    """Let each task compute a matrix from its passages, and add these up in slabs of rows."""
+    shared = texts.sparkSession.sparkContext.broadcast(space)
+
+    def slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        weighted = ((Passages(docs["text"]), docs["weight"].to_numpy()) for docs in small_batches(batches))
+        matrix = compute(shared.value, weighted)
+        for first in range(0, len(matrix), _ROWS_PER_SLAB):
+            yield {"first": [first], "rows": [matrix[first : first + _ROWS_PER_SLAB].tobytes()]}
+
     schema = "first long, rows binary"
-    slabs = map_groups(map_batches(texts, schema, partial(_partial_product, space)), "first", schema, _add_slabs)
-    product = np.zeros_like(matrix)
-    for first, rows in slabs.collect():
-        product[first : first + _FEATURES_PER_SLAB] = np.frombuffer(rows, np.float32).reshape(-1, matrix.shape[1])
-    space.destroy()
-    return product
+    into.fill(0)
+    for first, rows in map_groups(map_batches(texts, schema, slabs), "first", schema, _add_slabs).collect():
+        into[first : first + _ROWS_PER_SLAB] = np.frombuffer(rows, np.float32).reshape(-1, into.shape[1])
+    shared.destroy()
 
 
-def _partial_product(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    space: LatentSpace = shared.value
+def _times_gram_matrix(space: LatentSpace, weighted: Iterator[tuple[Passages, np.ndarray]]) -> np.ndarray:
     product = np.zeros(space.loadings.T.shape, np.float32)
-    for docs in small_batches(batches):
-        passages = Passages(docs["text"])
+    for passages, weights in weighted:
         passage, feature, count = passages.counts()
-        scale = docs["weight"].to_numpy()[passages.owners] / passages.norms(space.idf)
-        entries = count * space.idf[feature] * scale[passage]
+        entries = count * space.idf[feature] * (weights[passages.owners] / passages.norms(space.idf))[passage]
         for column, coordinates in zip(product, space.embed(passages).T.copy()):
             column += np.bincount(feature, entries * coordinates[passage], FEATURES + 1)
-    for first in range(0, FEATURES, _FEATURES_PER_SLAB) if product.any() else ():
-        yield {"first": [first], "rows": [product[:, first : first + _FEATURES_PER_SLAB].T.tobytes()]}
+    return product.T
+
+
+def _gram_matrix_within(space: LatentSpace, weighted: Iterator[tuple[Passages, np.ndarray]]) -> np.ndarray:
+    product = np.zeros((space.loadings.shape[1],) * 2, np.float32)
+    for passages, weights in weighted:
+        coordinates = space.embed(passages)
+        product += (coordinates.T * weights[passages.owners]) @ coordinates
+    return product
 
 
 def _add_slabs(slabs: pa.RecordBatch) -> Columns:
