@@ -1,7 +1,8 @@
 """Token ids of texts, from a tokenizer file of the ``tokenizers`` library."""
 
+import os
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,16 +10,56 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ledgerfold.llm import ragged
-from ledgerfold.llm.words import WHITESPACE, text_bytes
+from ledgerfold.llm.words import WHITESPACE
 
 ID_TYPE = np.dtype("<u4")
-MAX_CACHED_WORDS = 300_000
+# A word with its ids takes about 35 bytes.
+MAX_CACHE_BYTES = 32 << 20
 
+_ID_LISTS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 256
 _MARKER = "\x01"
 _PROBE_WORDS = ("It's", "Déjà-vu,", "12", "34", "...", "(again)", "x")
 
 
+class WordCache:
+    """The ids of the words met so far, in Arrow arrays. When it is full, the words met least often go."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], max_bytes: int):
+        self._encode, self._max_bytes = encode, max_bytes
+        self._entries = pa.schema({"word": pa.string(), "ids": _ID_LISTS}).empty_table()
+        self._uses = np.zeros(0, np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        """The size of the words and ids that it holds."""
+        return self._entries.nbytes
+
+    def ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of some distinct words."""
+        words = words.cast(pa.string())
+        # Searching in this direction builds a hash table of the given words only, and none of the whole cache.
+        matches = pc.index_in(self._entries["word"], words)
+        is_wanted, known = matches.is_valid(), matches.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        new_words = words.take(unknown)
+        new_ids = self._encode(new_words)
+        found = pa.concat_arrays([*self._entries["ids"].filter(is_wanted).chunks, new_ids])
+
+        self._uses = np.append(self._uses + is_wanted.to_numpy(), np.ones(len(unknown), np.int32))
+        if len(unknown):
+            self._entries = pa.concat_tables([self._entries, pa.table({"word": new_words, "ids": new_ids})])
+        while len(self._entries) and self.nbytes > self._max_bytes:
+            self._keep_frequent_half()
+        return found.take(np.argsort(np.concatenate([known, unknown])))
+
+    def _keep_frequent_half(self) -> None:
+        """Among equally frequent words the newer ones stay, so that the cache follows a change of language."""
+        kept = np.ones(len(self._uses), bool)
+        kept[np.argsort(self._uses, kind="stable")[: (len(kept) + 1) // 2]] = False
+        self._entries, self._uses = self._entries.filter(kept), (self._uses[kept] + 2) // 2
+
+
 class TokenEncoder:
     """Encodes whole texts, without special tokens, truncation or padding.
 
@@ -26,53 +67,48 @@ class TokenEncoder:
     then encoded once and remembered, which is many times faster. Any other tokenizer gets the texts as they are.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, max_cache_bytes: int = MAX_CACHE_BYTES):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[str, bytes] = {}
-        apart = b"".join(self._encode(list(_PROBE_WORDS)))
-        together = self._encode([space + space.join(_PROBE_WORDS) + 2 * space for space in WHITESPACE])
-        self.drops_whitespace = set(together) == {apart}
+        self._cache = WordCache(self._encode_words, max_cache_bytes)
+        self._marker = self._ids(_MARKER)
+        apart = [token for word in _PROBE_WORDS for token in self._ids(word)]
+        together = (self._ids(space + space.join(_PROBE_WORDS) + 2 * space) for space in WHITESPACE)
+        self.drops_whitespace = all(ids == apart for ids in together)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text. A null text has none."""
-        if self.drops_whitespace:
-            words, word_offsets = ragged.from_lists(pc.ascii_split_whitespace(texts))
-            numbered = words.dictionary_encode()
-            distinct = self._encode_words(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
-            data, offsets = text_bytes(pa.array(distinct, pa.large_binary()).take(numbered.indices))
-            offsets = offsets[word_offsets]
-        else:
-            data, offsets = text_bytes(pa.array(self._encode(texts.fill_null("").to_pylist()), pa.large_binary()))
-        return np.split(data.view(ID_TYPE), offsets[1:] // ID_TYPE.itemsize)[:-1]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        if len(self._cache) > MAX_CACHED_WORDS:
-            # The newest go, since frequent words tend to be met early.
-            for _ in range(len(self._cache) - 3 * MAX_CACHED_WORDS // 4):
-                self._cache.popitem()
-        new = [word for word in words if word not in self._cache]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            self._cache.update(zip(some, self._encode_together(some), strict=True))
-        return [self._cache[word] for word in words]
-
-    def _encode_together(self, words: list[str]) -> list[bytes]:
+        if not self.drops_whitespace:
+            return [np.array(self._ids(text or ""), ID_TYPE) for text in texts.to_pylist()]
+        words, word_offsets = ragged.from_lists(pc.ascii_split_whitespace(texts))
+        numbered = words.dictionary_encode()
+        ids, offsets = ragged.from_lists(self._cache.ids_of(numbered.dictionary).take(numbered.indices))
+        return np.split(ids.to_numpy(), offsets[word_offsets[1:]])[:-1]
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        parts = (listed[first : first + _WORDS_PER_CALL] for first in range(0, len(listed), _WORDS_PER_CALL))
+        return pa.chunked_array(map(self._encode_together, parts), _ID_LISTS).combine_chunks()
+
+    def _encode_together(self, words: list[str]) -> pa.ListArray:
         """One call for all words, cut at a marker's id. If that id turns up elsewhere too, they get a call each."""
-        marker, encoded = self._encode([_MARKER, f" {_MARKER} ".join([*words, ""])])
-        found = np.flatnonzero(np.isin(np.frombuffer(encoded, ID_TYPE), np.frombuffer(marker, ID_TYPE)))
-        if len(marker) != ID_TYPE.itemsize or len(found) != len(words):
-            return self._encode(words)
-        ends = [-len(marker), *(found * ID_TYPE.itemsize).tolist()]
-        return [encoded[before + len(marker) : end] for before, end in pairwise(ends)]
+        if len(self._marker) == 1:
+            ids = np.array(self._ids(f" {_MARKER} ".join([*words, ""])), ID_TYPE)
+            is_marker = ids == self._marker[0]
+            ends = np.flatnonzero(is_marker)
+            if len(ends) == len(words):
+                return ragged.to_lists(ids[~is_marker], np.append(0, ends - np.arange(len(words))))
+        return pa.array(map(self._ids, words), _ID_LISTS)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encode = self._tokenizer.encode
-        return [np.array(encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes() for text in texts]
+    def _ids(self, text: str) -> list[int]:
+        """The batch call is the only one that doesn't also work out each token's place in the text."""
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> TokenEncoder:
     """One encoder per Python worker, so that its tasks share the words that it knows."""
+    # A task has one core, so the tokenizer needs no threads of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TokenEncoder(definition)

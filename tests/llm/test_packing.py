@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from ledgerfold.llm.packing import Layout, Piece, harmonic_sequences, pack_pieces, pack_sequences
 from ledgerfold.llm.queries import tokenizer_file
-from ledgerfold.llm.token_ids import TokenEncoder
+from ledgerfold.llm.token_ids import TokenEncoder, WordCache
 from tests.llm.corpus import documents, odd_documents
 
 
@@ -21,16 +21,36 @@ def whole(lengths: list[int]) -> list[Piece]:
 
 
 @pytest.mark.parametrize(("name", "drops_whitespace"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
-def test_the_ids_are_those_of_encoding_each_whole_text(name, drops_whitespace, monkeypatch):
-    monkeypatch.setattr("ledgerfold.llm.token_ids.MAX_CACHED_WORDS", 100)
+@pytest.mark.parametrize("cache_bytes", [0, 3000, 1 << 20])
+def test_the_ids_are_those_of_encoding_each_whole_text(name, drops_whitespace, cache_bytes):
     definition, rng = tokenizer_file().with_name(name).read_text(encoding="utf-8"), random.Random(0)
-    encoder, tokenizer = TokenEncoder(definition), Tokenizer.from_str(definition)
+    encoder, tokenizer = TokenEncoder(definition, cache_bytes), Tokenizer.from_str(definition)
     assert encoder.drops_whitespace == drops_whitespace
     pieces = ["It", "'s", "ΑΣ", "e", "\u0301", "12", "!?", "🙂", "<|endoftext|>", " ", " ", "\n", "\u00a0", "\x1c"]
     for extra in ("", "", "\x01"):
         texts = [None, "", *("".join(rng.choices([*pieces, extra], k=30)) for _ in range(100))]
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
         assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
+    for nothing in ([], [None], ["", " "]):
+        assert [len(ids) for ids in encoder.encode(pa.array(nothing, pa.string()))] == [
+            len(tokenizer.encode(text or "", add_special_tokens=False)) for text in nothing
+        ]
+
+
+def test_the_word_cache_stays_within_its_size_and_keeps_frequent_words():
+    encoded = Counter()
+
+    def spell(words: pa.Array) -> pa.ListArray:
+        encoded.update(words.to_pylist())
+        return pa.array([list(word.encode()) for word in words.to_pylist()], pa.list_(pa.uint32()))
+
+    cache = WordCache(spell, max_bytes=4000)
+    for batch in range(50):
+        words = [*(f"rare{batch}.{n}" for n in range(10)), "frequent"]
+        assert cache.ids_of(pa.array(words)).to_pylist() == [list(word.encode()) for word in words]
+        assert cache.nbytes <= 4000
+    assert encoded["frequent"] == 1
+    assert cache.ids_of(pa.array(["x" * 5000])).to_pylist() == [[ord("x")] * 5000] and cache.nbytes <= 4000
 
 
 def test_a_sequence_takes_as_many_whole_documents_as_their_class_says():
