@@ -15,6 +15,7 @@ from ledgerfold.metrics.activity import flow_values, flows, window_ledger
 from ledgerfold.metrics.holders import per_client
 from ledgerfold.operators.relational import not_null, skew_join
 from ledgerfold.operators.running import cumulative_counts
+from ledgerfold.operators.salting import HotKeys, salted_join
 from ledgerfold.scratch import materialize
 from ledgerfold.sources.bank import LAST_DAY, Bank
 
@@ -111,7 +112,8 @@ def peer_ranks(bank: Bank, as_of: date) -> DataFrame:
     peers, not_above = F.col("group_size"), F.col("not_above")
     in_the_middle = levels.where((peers / 2).between(not_above - F.col("tied"), not_above))
     medians = in_the_middle.groupBy("district_id").agg(F.avg("credit_amount").alias("district_median"))
-    return skew_join(inflows.join(levels, ["district_id", "credit_amount"]), medians, ["district_id"]).select(
+    ranked = salted_join(inflows, levels, ["district_id", "credit_amount"], "inner")
+    return HotKeys(inflows, ["district_id"]).join(ranked, medians).select(
         *inflows.columns,
         (peers - not_above + 1).alias("district_rank"),
         (not_above / peers).alias("peer_share"),

@@ -10,6 +10,7 @@ from ledgerfold.functions.totals import totals
 from ledgerfold.metrics.activity import flows, window_ledger
 from ledgerfold.operators.graphs import connected_components
 from ledgerfold.operators.relational import skew_join, union_all
+from ledgerfold.operators.salting import salted_join
 from ledgerfold.scratch import materialize
 from ledgerfold.sources.bank import Bank
 
@@ -25,7 +26,7 @@ def households(bank: Bank) -> DataFrame:
     links = skew_join(holders, lowest, ["account_id"], "inner").withColumnRenamed("client_id", "src")
     members = materialize(connected_components(links).withColumnRenamed("node", "client_id"))
     named = members.groupBy("component").agg(F.min("client_id").alias("lowest"), F.count("*").alias("size"))
-    return bank.clients.join(skew_join(members, named, ["component"]), "client_id", "left").select(
+    return bank.clients.join(salted_join(members, named, ["component"]), "client_id", "left").select(
         "client_id",
         F.coalesce("lowest", "client_id").alias("household_id"),
         F.coalesce("size", F.lit(1)).alias("household_size"),

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.codes import defaulted, is_debit
 from ledgerfold.operators.graphs import nearest_sources, pagerank
+from ledgerfold.operators.salting import HotKeys
+from ledgerfold.scratch import materialize
 from ledgerfold.sources.bank import Bank, once_each
 
 
@@ -30,7 +32,11 @@ def _transfers(bank: Bank) -> DataFrame:
 
 
 def _between_accounts(bank: Bank, edges: DataFrame) -> DataFrame:
-    return edges.join(_accounts_as(bank, "src"), "src").join(_accounts_as(bank, "dst"), "dst")
+    known = stored = materialize(edges)
+    edge_count = stored.count()
+    for end in ("src", "dst"):
+        known = HotKeys(stored, [end], edge_count).join(known, _accounts_as(bank, end), "inner")
+    return known
 
 
 def _accounts_as(bank: Bank, name: str) -> DataFrame:

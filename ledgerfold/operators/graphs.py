@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.totals import total
 from ledgerfold.operators.edges import EdgesBySource
-from ledgerfold.operators.relational import skew_join, union_all
+from ledgerfold.operators.relational import union_all
+from ledgerfold.operators.salting import HotKeys, salted_join
 from ledgerfold.operators.tiers import settled_runs
 from ledgerfold.scratch import materialize
 
@@ -29,9 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges: list[DataFrame] = []
     edges = _simple_graph(edges)
-    while not merges or not edges.isEmpty():
+    while (edge_count := edges.count()) or not merges:
         merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
-        edges = _simple_graph(_contract(edges, merges[-1]))
+        edges = _simple_graph(_contract(edges, edge_count, merges[-1]))
     return reduce(_follow_merges, reversed(merges))
 
 
@@ -47,14 +48,15 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("offered", F.xxhash64("offered", salt)).alias("component"))
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    for end in ("src", "dst"):
-        edges = edges.join(merges.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("component", end)
+def _contract(edges: DataFrame, edge_count: int, merges: DataFrame) -> DataFrame:
+    hubs_at = {end: HotKeys(edges, [end], edge_count) for end in ("src", "dst")}
+    for end, hubs in hubs_at.items():
+        edges = hubs.join(edges, merges.toDF(end, "component"), "inner").drop(end).withColumnRenamed("component", end)
     return edges
 
 
 def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    followed = earlier.join(later.toDF("component", "onward"), "component", "left")
+    followed = salted_join(earlier, later.toDF("component", "onward"), ["component"])
     return followed.select("node", F.coalesce("onward", "component").alias("component"))
 
 
@@ -69,7 +71,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     edges = materialize(edges.withColumnRenamed("src", "node"))
     outgoing = edges.groupBy("node").agg(F.sum("weight").alias("outgoing"))
     share = damping * F.col("weight") / F.col("outgoing")
-    shares = materialize(skew_join(edges, outgoing, ["node"]).select("node", "dst", share.alias("share")))
+    shares = materialize(salted_join(edges, outgoing, ["node"]).select("node", "dst", share.alias("share")))
 
     received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
     score = F.lit(1 / node_count)

@@ -14,14 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.operators.relational import skew_join, union_all
+from ledgerfold.operators.salting import SAMPLES_PER_BLOCK, rows_per_block
 from ledgerfold.scratch import materialize
 
-MIN_BLOCK_ROWS_SETTING = "spark.ledgerfold.minBlockRows"
-DEFAULT_MIN_BLOCK_ROWS = 50_000
-BLOCKS_PER_PARTITION = 4
-MAX_BLOCKS = 50_000
-SAMPLES_PER_BLOCK = 20
-
 
 class Running(NamedTuple):
     """What to aggregate, with which function, and how to combine the results of two stretches of rows."""
@@ -120,9 +115,8 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row
     every branch of the plan and every retried task sees the same ones.
     """
     spark = rows.sparkSession
-    blocks = min(int(spark.conf.get("spark.sql.shuffle.partitions")) * BLOCKS_PER_PARTITION, MAX_BLOCKS)
     row_count = rows.count() if row_count is None else row_count
-    block_rows = max(row_count // blocks, int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS))), 1)
+    block_rows = rows_per_block(rows, row_count)
     if row_count <= block_rows:
         return None
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerfold.operators.running import MIN_BLOCK_ROWS_SETTING
+from ledgerfold.operators.salting import MIN_BLOCK_ROWS_SETTING
 from ledgerfold.session import build_session
 from ledgerfold.sources.bank import Bank
 from tests.odd_bank import write_odd_bank

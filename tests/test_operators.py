@@ -12,7 +12,8 @@ from ledgerfold.operators.edges import EdgesBySource
 from ledgerfold.operators.graphs import MAX_STORED_RUNS, connected_components, first_offers, nearest_sources, pagerank
 from ledgerfold.operators.ranges import range_join
 from ledgerfold.operators.relational import latest_per_key, skew_join, totals_per_entity
-from ledgerfold.operators.running import MIN_BLOCK_ROWS_SETTING, running_max, running_min, running_sum, with_running
+from ledgerfold.operators.running import running_max, running_min, running_sum, with_running
+from ledgerfold.operators.salting import MIN_BLOCK_ROWS_SETTING, salted_join
 from ledgerfold.operators.tiers import settled_runs
 from ledgerfold.scratch import materialize
 from tests.support import (
@@ -135,6 +136,34 @@ def test_skew_join_lets_adaptive_execution_split_a_hot_key(spark):
         assert "skew=true" in executed_plan(skew_join(rows, counts, ["key"]).distinct())
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("block_rows", [1, 10_000])
+def test_a_salted_join_equals_a_plain_one(spark, how, block_rows):
+    rng = random.Random(3)
+    keys = [rng.choice([(1, "a"), (1, "a"), (2, "a"), (None, "a"), (1, None), (n, "b")]) for n in range(600)]
+    rows = frame(spark, "key int, kind string, item int", [(*key, n % 3) for n, key in enumerate(keys)]).repartition(5)
+    known = [(1, "a", 10), (1, "a", 11), (None, "a", 12), (-1, "c", 13), *((n, "b", n) for n in range(300))]
+    values = frame(spark, "key bigint, kind string, value int", known)
+    with settings(spark, PLAIN_SHUFFLES | {MIN_BLOCK_ROWS_SETTING: str(block_rows)}):
+        salted, plain = salted_join(rows, values, ["key", "kind"], how), rows.join(values, ["key", "kind"], how)
+        assert ("_salt" in physical_plan(salted)) == (block_rows == 1) and salted.columns == plain.columns
+        assert_rows(salted, rows_of(plain))
+
+
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, hot_key):
+    key = F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(hot_key)
+    rows, values = spark.range(16_000, numPartitions=32).select(key.alias("key")), spark.range(100).toDF("key")
+    with settings(spark, PLAIN_SHUFFLES):
+        assert largest_task_share(rows.join(values, "key", "left")) > 0.5
+        assert largest_task_share(salted_join(rows, values, ["key"])) < 0.2
+
+
+def test_joins_that_would_repeat_the_copies_are_not_salted(spark):
+    with pytest.raises(ValueError, match="left and inner"):
+        salted_join(spark.range(1), spark.range(1), ["id"], "full")
+
+
 def test_latest_per_key_reduces_before_the_shuffle(spark):
     latest = latest_per_key(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], ["id"])
     assert executed_plan(latest).count("WindowGroupLimit") == 2

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerfold.operators.running import MIN_BLOCK_ROWS_SETTING
+from ledgerfold.operators.salting import MIN_BLOCK_ROWS_SETTING
 from ledgerfold.sources.layouts import REQUESTS_SCHEMA
 from ledgerfold.sources.stored import StoredTable
 from ledgerfold.store.comparison import changed_values, compare_with_history
