@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerfold.llm import ragged
 from ledgerfold.llm.shingles import Similarity
 from ledgerfold.llm.tasks import Columns, map_batches, small_batches
-from ledgerfold.operators.relational import skew_join
+from ledgerfold.operators.salting import HotKeys, salted_join
 from ledgerfold.scratch import materialize, materialize_alone
 
 # A tile has two blocks of about this many bytes of text, where a node counts for at least NODE_BYTES.
@@ -41,7 +41,8 @@ def links_between_trees(candidates: DataFrame, trees: DataFrame, similarity: Sim
         listed = F.sort_array(F.collect_list(F.struct(*fields)))
         return members.join(stored, "node").groupBy(*_TILE).agg(listed.alias("members"))
 
-    tiles = _tiles(*_unsettled_buckets(candidates, trees, similarity, block_bytes))
+    hot_buckets = HotKeys(candidates.select(F.inline("buckets")), BUCKET)
+    tiles = _tiles(*_unsettled_buckets(candidates, trees, hot_buckets, similarity, block_bytes), hot_buckets)
     sketches = gather(tiles, "block", "node", "tree", "n_shingles", "registers")
     schema = "band int, bucket long, tile array<long>, node long, tree long, partners array<long>"
     suspects = map_batches(sketches, schema, partial(map, partial(_compare_sketches, similarity)))
@@ -50,7 +51,7 @@ def links_between_trees(candidates: DataFrame, trees: DataFrame, similarity: Sim
 
 
 def _unsettled_buckets(
-    candidates: DataFrame, trees: DataFrame, similarity: Similarity, block_bytes: int
+    candidates: DataFrame, trees: DataFrame, hot_buckets: HotKeys, similarity: Similarity, block_bytes: int
 ) -> tuple[DataFrame, DataFrame]:
     """The nodes in each bucket, and the buckets that hold several trees."""
     load = F.greatest("text_bytes", F.lit(NODE_BYTES)).alias("load")
@@ -59,7 +60,7 @@ def _unsettled_buckets(
     crowded = divided.where(F.col("outside") > MAX_UNSCREENED_BLOCKS).select(*BUCKET, F.lit(True).alias("crowded"))
     if crowded.isEmpty():
         return entries, divided
-    entries = skew_join(entries, crowded, BUCKET)
+    entries = hot_buckets.join(entries, crowded)
     crowd = entries.where("crowded").select("node", "tree").distinct().join(candidates, "node")
     entries = entries.join(_loners(crowd, similarity).withColumn("loner", F.lit(True)), "node", "left")
     entries = materialize_alone(entries.where(F.isnull("crowded") | F.isnull("loner")).drop("crowded", "loner"))
@@ -88,7 +89,7 @@ def _loners(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     listed = materialize(map_batches(texts, schema, partial(_list_shingles, similarity)))
     shingles = listed.withColumn("shingle", F.explode("shingles")).drop("shingles")
     private = shingles.groupBy("shingle").agg((F.min("tree") == F.max("tree")).alias("private")).where("private")
-    counts = skew_join(shingles, private, ["shingle"], "inner").groupBy("node", "n_shingles").count()
+    counts = salted_join(shingles, private, ["shingle"], "inner").groupBy("node", "n_shingles").count()
     return counts.where(100 * F.col("count") > (100 - similarity.min_percent) * F.col("n_shingles")).select("node")
 
 
@@ -98,7 +99,7 @@ def _list_shingles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) ->
         yield nodes.append_column("shingles", pa.array(sets))
 
 
-def _tiles(entries: DataFrame, divided: DataFrame) -> DataFrame:
+def _tiles(entries: DataFrame, divided: DataFrame, hot_buckets: HotKeys) -> DataFrame:
     """The members of the tiles that cover each bucket's pairs from different trees.
 
     The nodes outside a bucket's largest tree fill its first blocks, and those inside the rest. There is a tile for
@@ -106,7 +107,7 @@ def _tiles(entries: DataFrame, divided: DataFrame) -> DataFrame:
     """
     inside, outside, block, other = map(F.col, ("inside", "outside", "block", "other"))
     in_largest, draw = F.col("tree") == F.col("largest"), F.xxhash64("node")
-    placed = skew_join(entries, divided, BUCKET, "inner").select(
+    placed = hot_buckets.join(entries, divided, "inner").select(
         *BUCKET,
         "node",
         "tree",

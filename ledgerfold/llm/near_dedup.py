@@ -25,7 +25,7 @@ from ledgerfold.llm.set_sketch import REGISTER_TYPE, sketch
 from ledgerfold.llm.shingles import Similarity
 from ledgerfold.llm.tasks import Columns, map_batches, small_batches, with_results
 from ledgerfold.operators.graphs import connected_components
-from ledgerfold.operators.relational import skew_join
+from ledgerfold.operators.salting import salted_join
 from ledgerfold.scratch import materialize, materialize_alone
 
 
@@ -65,14 +65,14 @@ def _groups(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFr
     trees = _follow_to_roots(_link_to_pivots(candidates, similarity))
     links = links_between_trees(candidates, trees, similarity, block_bytes)
 
-    joined = skew_join(trees, connected_components(links).toDF("tree", "component"), ["tree"])
+    joined = salted_join(trees, connected_components(links).toDF("tree", "component"), ["tree"])
     members = candidates.select("node", "digest", "document").join(joined, "node")
-    members = members.select("digest", "document", F.coalesce("component", "tree").alias("component"))
+    members = materialize(members.select("digest", "document", F.coalesce("component", "tree").alias("component")))
     firsts = members.groupBy("component").agg(F.min("document").alias("first"))
-    of_linked = skew_join(members, firsts, ["component"]).select("digest", "first")
+    of_linked = salted_join(members, firsts, ["component"]).select("digest", "first")
     of_nodes = nodes.select("digest", F.col("document").alias("first")).union(of_linked)
     by_digest = of_nodes.groupBy("digest").agg(F.min("first").alias("first"))
-    grouped = skew_join(sketched.drop("registers"), by_digest, ["digest"])
+    grouped = salted_join(sketched.drop("registers"), by_digest, ["digest"])
     return grouped.withColumn("first", F.coalesce("first", "document"))
 
 
@@ -93,7 +93,7 @@ def _candidates(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> Da
     entries = nodes.select("node", F.posexplode(F.array(*keys)).alias(*BUCKET))
     shared = entries.groupBy(*BUCKET).count().where(F.col("count") > 1)
     sharing = materialize_alone(
-        skew_join(entries, shared, BUCKET, "inner")
+        salted_join(entries, shared, BUCKET, "inner")
         .groupBy("node")
         .agg(F.collect_list(F.struct(*BUCKET)).alias("buckets"), F.sum("count").alias("centrality"))
     )
@@ -109,14 +109,14 @@ def _link_to_pivots(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """
     entries = candidates.select(F.inline("buckets"), F.struct("centrality", "node").alias("rank"))
     pivots = entries.groupBy(*BUCKET).agg(F.max("rank").alias("pivot"))
-    offers = skew_join(entries, pivots, BUCKET, "inner").where(F.col("pivot") != F.col("rank"))
+    offers = salted_join(entries, pivots, BUCKET, "inner").where(F.col("pivot") != F.col("rank"))
     votes = offers.groupBy(F.col("rank.node").alias("node"), "pivot").count()
     choices = votes.groupBy("node").agg(F.max(F.struct("count", "pivot"))["pivot"]["node"].alias("pivot"))
 
     evidence = ("text", "registers", "n_shingles")
     own = candidates.select("node", *evidence)
     of_pivot = own.toDF("pivot", *(f"pivot_{name}" for name in evidence))
-    pairs = skew_join(choices, of_pivot, ["pivot"], "inner").join(own, "node")
+    pairs = salted_join(materialize_alone(choices), of_pivot, ["pivot"], "inner").join(own, "node")
     inputs = map(F.col, own.columns[1:] + of_pivot.columns[1:])
     tested = with_results(pairs, "linked boolean", partial(_test_pairs, similarity), *inputs)
     parents = candidates.select("node").join(tested.where("linked").select("node", "pivot"), "node", "left")
@@ -135,7 +135,7 @@ def _test_pairs(similarity: Similarity, *sides: pa.Array) -> Columns:
 def _follow_to_roots(parents: DataFrame) -> DataFrame:
     """Each ``node`` with the root of its ``tree``. Every step halves the distance."""
     while True:
-        stepped = skew_join(parents, parents.toDF("tree", "onward"), ["tree"], "inner")
+        stepped = salted_join(parents, parents.toDF("tree", "onward"), ["tree"], "inner")
         stepped = materialize(stepped.select("node", "onward", (F.col("onward") != F.col("tree")).alias("moved")))
         parents = stepped.select("node", F.col("onward").alias("tree"))
         if stepped.where("moved").isEmpty():

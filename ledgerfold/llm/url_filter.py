@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.tasks import Columns, map_batches, shuffle_partitions, with_results
-from ledgerfold.operators.relational import skew_join, union_all
+from ledgerfold.operators.relational import union_all
+from ledgerfold.operators.salting import salted_join
 from ledgerfold.scratch import materialize
 
 VERDICTS = ("allow", "block")
@@ -56,7 +57,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         "verdict": F.coalesce("winner.verdict", F.lit(default)),
     }
     others = {name: F.col("page")[name] for name in pages.columns if name.lower() not in results}
-    judged = skew_join(located, winners, ["host", "path"])
+    judged = salted_join(located, winners, ["host", "path"])
     return judged.select(*(value.alias(name) for name, value in (others | results).items()))
 
 
