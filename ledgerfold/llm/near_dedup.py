@@ -89,8 +89,10 @@ def _sketch_documents(similarity: Similarity, batches: Iterator[pa.RecordBatch])
 def _candidates(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes that share ``buckets``, with their texts. Their ``centrality`` is the total size of those buckets."""
     width = similarity.band_registers * REGISTER_TYPE.itemsize
-    keys = [F.xxhash64(F.substring("registers", band * width + 1, width)) for band in range(similarity.bands)]
-    entries = nodes.select("node", F.posexplode(F.array(*keys)).alias(*BUCKET))
+    # One expression serves all bands. With one for each, the generated code would grow with their number.
+    bands = nodes.withColumn("band", F.explode(F.lit(list(range(similarity.bands)))))
+    bucket = F.xxhash64(F.substring("registers", F.col("band") * width + 1, width))
+    entries = bands.select("node", "band", bucket.alias("bucket"))
     shared = entries.groupBy(*BUCKET).count().where(F.col("count") > 1)
     sharing = materialize_alone(
         salted_join(entries, shared, BUCKET, "inner")
