@@ -26,6 +26,7 @@ from ledgerfold.llm.latent_space import (
     Passages,
     fit_latent_space,
     inverse_frequencies,
+    principal_axes,
     terms_of,
 )
 from ledgerfold.llm.tasks import Columns, unique_name, with_results
@@ -34,7 +35,8 @@ from ledgerfold.operators.relational import union_all
 from ledgerfold.scratch import materialize
 
 _LEAKS = "array<struct<item_id: long, cosine: double, lcs_share: double, has_answer: boolean>>"
-_SAMPLE_BYTES_PER_TASK = 2 << 20
+# Even the shortest text makes a passage, and so weighs as much as about this many bytes of a long one.
+_PASSAGE_BYTES = 100
 _PASSAGES_AT_ONCE = 1024
 
 
@@ -42,8 +44,8 @@ _PASSAGES_AT_ONCE = 1024
 class Retrieval:
     """How candidates are found.
 
-    The idf comes from all documents, and all are searched. The latent space of ``rank`` dimensions is fitted on one
-    block of about ``block_bytes`` of the benchmark and on about ``sample_documents`` documents, both with equal weight.
+    The idf and the SVD come from all documents, and all are searched. The latent space of ``rank`` dimensions is that
+    SVD updated with one block of about ``block_bytes`` of the benchmark, which weighs as much as all the documents.
     A passage is a candidate from ``min_cosine`` times the cosine that the item's own passage gets. A scan broadcasts
     the indexes of ``blocks_per_scan`` blocks, of 128 KB per dimension each.
     """
@@ -51,7 +53,6 @@ class Retrieval:
     rank: int = 128
     block_bytes: int = 128 << 10
     blocks_per_scan: int = 8
-    sample_documents: int = 2_000
     min_cosine: float = 0.2
 
 
@@ -174,15 +175,14 @@ class _Indexer:
     def __init__(self, docs: DataFrame, retrieval: Retrieval, evidence: Evidence):
         self._spark, self._retrieval, self._evidence = docs.sparkSession, retrieval, evidence
         self._idf = inverse_frequencies(docs)
-        self._sample = _sample(docs, retrieval.sample_documents)
-        self._sample_size = max(_size(self._sample), 1)
+        texts = docs.select(text())
+        size = texts.select(F.sum(F.greatest(F.octet_length("text"), F.lit(_PASSAGE_BYTES)))).first()[0] or 1
+        self._axes = principal_axes(texts.withColumn("weight", F.lit(1 / size)), self._idf, retrieval.rank)
 
     def broadcast(self, block: pa.Table) -> Broadcast:
         """The block's index, for the executors."""
         own = self._spark.createDataFrame(block.select(["text"])).withColumn("weight", F.lit(1 / block["text"].nbytes))
-        training = self._sample.withColumn("weight", F.lit(1 / self._sample_size)).union(own)
-        tasks = self._sample_size // _SAMPLE_BYTES_PER_TASK + 1
-        space = fit_latent_space(training.repartition(tasks), self._idf, self._retrieval.rank)
+        space = fit_latent_space(own.coalesce(1), self._idf, self._retrieval.rank, axes=self._axes)
         index = BenchmarkIndex(block, space, self._retrieval.min_cosine, self._evidence)
         return self._spark.sparkContext.broadcast(index)
 
@@ -219,12 +219,6 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     return [items.where(F.pmod(F.xxhash64("*"), F.lit(count)) == number).distinct() for number in range(count)]
 
 
-def _sample(docs: DataFrame, size: int) -> DataFrame:
-    """About ``size`` distinct texts, chosen by their hash."""
-    one_in = max(-(-docs.count() // size), 1)
-    return materialize(docs.select(text()).where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0).distinct())
-
-
 def _size(texts: DataFrame) -> int:
     return texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
 

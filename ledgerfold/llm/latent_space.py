@@ -31,6 +31,7 @@ _TERM_BYTES = bytes(byte > 127 or chr(byte) in string.ascii_letters + string.dig
 _OTHER_PUNCTUATION = r"[\x{a0}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}\x{ff01}-\x{ff0f}\x{ff1a}-\x{ff1f}]"
 _STRIDES_AT_ONCE = 512
 _ROWS_PER_SLAB = 64
+_NO_AXES = np.zeros((FEATURES + 1, 0), np.float32)
 
 
 class Passages:
@@ -79,6 +80,22 @@ class Passages:
                 sums[part] += matrix.take(features, axis=0)
         return sums[self._first_strides] + sums[self._first_strides + 1]
 
+    def add_transposed_times(self, matrix: np.ndarray, into: np.ndarray) -> None:
+        """Add the transposed term counts multiplied by a matrix with a row per passage.
+
+        The features that stand in equally many strides are summed together.
+        """
+        per_stride = np.zeros((len(self._strides), matrix.shape[1]), np.float32)
+        per_stride[self._first_strides] = matrix
+        per_stride[self._first_strides + 1] += matrix
+        features = self._strides.ravel().astype(np.min_scalar_type(_BLANK))
+        strides = np.argsort(features, kind="stable") // STRIDE_WORDS
+        counts = np.bincount(features, minlength=FEATURES)[:_BLANK]
+        offsets = ragged.offsets_of(counts)
+        for count in np.unique(counts[counts > 0]):
+            alike = np.flatnonzero(counts == count)
+            into[alike] += per_stride.take(strides[offsets[alike] + np.arange(count)[:, None]], axis=0).sum(axis=0)
+
 
 @dataclass(frozen=True)
 class LatentSpace:
@@ -108,21 +125,45 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     return idf.astype(np.float32)
 
 
-def fit_latent_space(texts: DataFrame, idf: np.ndarray, rank: int, power_iterations: int = 0) -> LatentSpace:
+def fit_latent_space(
+    texts: DataFrame, idf: np.ndarray, rank: int, power_iterations: int = 0, axes: np.ndarray = _NO_AXES
+) -> LatentSpace:
     """The ``rank`` leading directions of the passages of each ``text``, whose squares count ``weight`` times.
 
-    Multiplying random columns by the passages' Gram matrix finds the range. A last pass gives the small Gram matrix
-    within that range, whose eigenvectors rotate it to the singular vectors. One thin matrix is reused throughout.
+    Further texts take part through their ``principal_axes``, without being read again.
+    """
+    directions, _ = _decompose(texts, idf, rank, power_iterations, axes)
+    directions *= idf[:, None]
+    return LatentSpace(idf, directions)
+
+
+def principal_axes(texts: DataFrame, idf: np.ndarray, rank: int) -> np.ndarray:
+    """The ``rank`` leading directions of all weighted passages, each as long as its singular value."""
+    directions, squares = _decompose(texts, idf, rank, 0, _NO_AXES)
+    directions *= np.sqrt(np.maximum(squares, 0))
+    return directions
+
+
+def _decompose(
+    texts: DataFrame, idf: np.ndarray, rank: int, power_iterations: int, axes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The leading right singular vectors of the passages and the axes, and the squares of their singular values.
+
+    Multiplying random columns by the Gram matrix finds the range. A last pass gives the small Gram matrix within that
+    range, whose eigenvectors rotate it to the singular vectors.
     """
     basis = np.random.default_rng(0).standard_normal((FEATURES + 1, rank + OVERSAMPLING), np.float32)
     for _ in range(power_iterations + 1):
+        along_axes = axes.T @ basis
         basis *= idf[:, None]
         _sum_over_tasks(texts, _times_gram_matrix, LatentSpace(idf, basis), into=basis)
+        basis += axes @ along_axes
         _make_orthonormal(basis)
-    basis *= idf[:, None]
+    along_axes = axes.T @ basis
     gram_matrix = np.empty((basis.shape[1],) * 2, np.float32)
-    _sum_over_tasks(texts, _gram_matrix_within, LatentSpace(idf, basis), into=gram_matrix)
-    return LatentSpace(idf, basis @ np.linalg.eigh(gram_matrix).eigenvectors[:, : -rank - 1 : -1])
+    _sum_over_tasks(texts, _gram_matrix_within, LatentSpace(idf, basis * idf[:, None]), into=gram_matrix)
+    squares, rotation = np.linalg.eigh(gram_matrix + along_axes.T @ along_axes)
+    return basis @ rotation[:, : -rank - 1 : -1], squares[: -rank - 1 : -1]
 
 
 def _count_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -146,14 +187,18 @@ def _make_orthonormal(columns: np.ndarray) -> None:
 
 
 def _sum_over_tasks(texts: DataFrame, compute: Callable[..., np.ndarray], space: LatentSpace, into: np.ndarray) -> None:
-    """Let each task compute a matrix from its passages, and add these up in slabs of rows."""
-    shared = texts.sparkSession.sparkContext.broadcast(space)
+    """Let each task compute a matrix from its passages, and add these up in slabs of rows.
+
+    A matrix has the same size however many passages went into it, so each core streams its share into just one.
+    """
+    context = texts.sparkSession.sparkContext
+    texts, shared = texts.coalesce(context.defaultParallelism), context.broadcast(space)
 
     def slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         weighted = ((Passages(docs["text"]), docs["weight"].to_numpy()) for docs in small_batches(batches))
         matrix = compute(shared.value, weighted)
         for first in range(0, len(matrix), _ROWS_PER_SLAB):
-            yield {"first": [first], "rows": [matrix[first : first + _ROWS_PER_SLAB].tobytes()]}
+            yield {"first": [first], "rows": [matrix[first : first + _ROWS_PER_SLAB].astype(np.float32).tobytes()]}
 
     schema = "first long, rows binary"
     into.fill(0)
@@ -163,17 +208,16 @@ def _sum_over_tasks(texts: DataFrame, compute: Callable[..., np.ndarray], space:
 
 
 def _times_gram_matrix(space: LatentSpace, weighted: Iterator[tuple[Passages, np.ndarray]]) -> np.ndarray:
-    product = np.zeros(space.loadings.T.shape, np.float32)
+    product = np.zeros(space.loadings.shape)
     for passages, weights in weighted:
-        passage, feature, count = passages.counts()
-        entries = count * space.idf[feature] * (weights[passages.owners] / passages.norms(space.idf))[passage]
-        for column, coordinates in zip(product, space.embed(passages).T.copy()):
-            column += np.bincount(feature, entries * coordinates[passage], FEATURES + 1)
-    return product.T
+        scales = (weights[passages.owners] / passages.norms(space.idf) ** 2).astype(np.float32)
+        passages.add_transposed_times(passages.times(space.loadings) * scales[:, None], into=product)
+    product *= space.idf[:, None]
+    return product
 
 
 def _gram_matrix_within(space: LatentSpace, weighted: Iterator[tuple[Passages, np.ndarray]]) -> np.ndarray:
-    product = np.zeros((space.loadings.shape[1],) * 2, np.float32)
+    product = np.zeros((space.loadings.shape[1],) * 2)
     for passages, weights in weighted:
         coordinates = space.embed(passages)
         product += (coordinates.T * weights[passages.owners]) @ coordinates

@@ -1,20 +1,22 @@
 """Leaks that are planted in made-up prose, and the parts of the search against brute force."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerfold.llm import latent_space
 from ledgerfold.llm.decontamination import Retrieval, common_subsequence_length, drop_contaminated, find_leaks
-from ledgerfold.llm.latent_space import Passages, fit_latent_space, inverse_frequencies
+from ledgerfold.llm.latent_space import Passages, fit_latent_space, inverse_frequencies, principal_axes
 from tests.llm.corpus import documents, made_up_words, odd_documents, prose
 from tests.support import assert_rows, frame
 
 BENCHMARK = "item_id bigint, text string"
 SMALL = Retrieval(rank=24)
-IN_TWO_SCANS = Retrieval(rank=64, block_bytes=25_000, blocks_per_scan=2, sample_documents=50)
+IN_TWO_SCANS = Retrieval(rank=64, block_bytes=25_000, blocks_per_scan=2)
 
 
 def leaked(docs, benchmark, retrieval=SMALL):
@@ -82,3 +84,23 @@ def test_a_loose_paraphrase_counts_only_together_with_the_answer(spark):
 def test_items_without_words_match_nothing(spark):
     docs = documents(spark, [(1, "?!"), (2, None)])
     assert_rows(leaked(docs, frame(spark, BENCHMARK, [(1, "?!"), (2, None)])), [])
+
+
+def test_the_latent_space_is_fitted_on_every_document(spark):
+    rng = random.Random(4)
+    docs = documents(spark, [(n, " ".join(made_up_words(rng, 8))) for n in range(5000)])
+    with patch.object(latent_space, "_sum_over_tasks", wraps=latent_space._sum_over_tasks) as passes:
+        find_leaks(docs, frame(spark, BENCHMARK, [(1, prose(rng, 30))]), SMALL)
+    assert [call.args[0].count() for call in passes.call_args_list] == [5000, 5000, 1, 1]
+
+
+def test_principal_axes_stand_for_their_texts_in_a_later_fit(spark):
+    rng = random.Random(5)
+    words = made_up_words(rng, 60)
+    texts = [" ".join(rng.choices(words, k=45)) for _ in range(6)]
+    docs = documents(spark, enumerate(texts)).withColumn("weight", F.col("doc_id") + 1.0)
+    idf, passages = inverse_frequencies(docs), Passages(pa.array(texts))
+    axes = principal_axes(docs.where("doc_id < 4"), idf, rank=8)
+    spaces = fit_latent_space(docs.where("doc_id >= 4"), idf, rank=8, axes=axes), fit_latent_space(docs, idf, rank=8)
+    in_steps, at_once = (np.abs(space.embed(passages)) for space in spaces)
+    assert in_steps == pytest.approx(at_once, abs=1e-3)
