@@ -3,6 +3,7 @@
 import hashlib
 import zlib
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -10,10 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerfold.llm import queries
+from ledgerfold.llm import latent_space, queries
 from ledgerfold.plans.ready_made import expected_sql
 from ledgerfold.scratch import materialize
-from tests.llm.corpus import FOOTER, SCHEMAS, odd_tables, write_tables
+from tests.llm.corpus import FOOTER, SCHEMAS, documents, odd_tables, write_tables
 from tests.support import assert_rows, rows_of, sample_folder
 
 WITH_SQL = (queries.url_verdicts, queries.repeated_passages, queries.common_lines, queries.near_duplicate_groups)
@@ -137,3 +138,10 @@ def test_each_stage_of_the_pipeline_takes_effect_and_keeps_the_columns(spark, od
     assert texts["near_dedup"].keys() - texts["decontamination"].keys() == {200, 201}
     assert all(row.n_chars == (row.text and len(row.text)) for row in rows if row.text != "")
     assert_rows(pack(spark, docs, odd_corpus).where("start = 0").select("doc_id"), [row[:1] for row in rows])
+
+
+def test_the_pipeline_fits_its_search_for_leaks_on_every_document(spark, odd_corpus):
+    docs = documents(spark, [(n, f"text number {n}") for n in range(2500)])
+    with patch.object(latent_space, "_sum_over_tasks", wraps=latent_space._sum_over_tasks) as passes:
+        assert corpus_pipeline.decontaminate(spark, docs, odd_corpus).count() == 2500
+    assert passes.call_args_list[0].args[0].count() == 2500
