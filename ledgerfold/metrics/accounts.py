@@ -27,7 +27,7 @@ def account_totals(bank: Bank, dates: Sequence[date], rules: MetricRules = CURRE
     if rules.hide_unposted:
         facts = union_all(account_days_as_posted(ledger, dates), on_dates(standing, dates))
     else:
-        facts = in_windows(account_days(ledger), standing, dates)
+        facts = in_windows(account_days(ledger), standing, dates, bank.accounts)
     return facts.groupBy("account_id", "feature_date").agg(
         F.max("listed").alias("listed"),
         F.min("opened_date").alias("opened_date"),

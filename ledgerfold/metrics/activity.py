@@ -15,7 +15,7 @@ from ledgerfold.functions.codes import has_purpose, is_credit, is_debit
 from ledgerfold.functions.dates import utc_day
 from ledgerfold.functions.totals import total, totals
 from ledgerfold.operators.relational import not_null, union_all
-from ledgerfold.operators.snapshots import counted_for, on_dates
+from ledgerfold.operators.snapshots import counted_for, on_dates, spread_on_dates
 from ledgerfold.sources.bank import Bank
 
 # A "30d" feature covers its date and the 30 days before it, which makes 31 calendar days.
@@ -75,19 +75,20 @@ def account_days_as_posted(ledger: DataFrame, dates: Sequence[date]) -> DataFram
     return combine_account_days(in_window.where(F.col("known_from") <= F.col("feature_date")), "feature_date")
 
 
-def in_windows(days: DataFrame, other_facts: DataFrame, dates: Sequence[date]) -> DataFrame:
+def in_windows(days: DataFrame, other_facts: DataFrame, dates: Sequence[date], accounts: DataFrame) -> DataFrame:
     """Account-days repeated for the dates whose window holds them, with other facts on their own dates.
 
     Both must have a bounded number of rows per account. They are shuffled by account before they are
     repeated, so the shuffle doesn't grow with the number of dates, and grouping the result needs no other.
+    The ``accounts`` only decide over how many tasks.
     """
     facts = union_all(counted_for(days, "trans_date", WINDOW_DAYS), other_facts)
-    return on_dates(facts.repartition("account_id"), dates)
+    return spread_on_dates(facts.repartition("account_id"), dates, "account_id", accounts)
 
 
 def account_windows(accounts: DataFrame, days: DataFrame, dates: Sequence[date], *features: Column) -> DataFrame:
     """One row per account and ``feature_date``, with aggregates over the rows of ``days`` in that date's window."""
-    facts = in_windows(days, accounts.select("account_id", F.lit(True).alias("listed")), dates)
+    facts = in_windows(days, accounts.select("account_id", F.lit(True).alias("listed")), dates, accounts)
     windows = facts.groupBy("account_id", "feature_date").agg(F.max("listed").alias("listed"), *features)
     return windows.where("listed").drop("listed")
 

@@ -45,7 +45,7 @@ def metric_tables(
 
 
 def metric_table(bank: Bank, dates: Sequence[date], name: str, rules: MetricRules = CURRENT) -> DataFrame:
-    """One metric table. Nothing is computed until it is used."""
+    """One metric table. Until it is used, nothing is computed but the counts that size its tasks."""
     return metric_tables(bank, dates, [name], rules)[name]
 
 

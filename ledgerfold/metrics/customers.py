@@ -12,7 +12,7 @@ from ledgerfold.functions.totals import pooled_mean, total
 from ledgerfold.metrics.holders import account_holders, to_holders
 from ledgerfold.metrics.rules import CURRENT, MetricRules
 from ledgerfold.operators.relational import totals_per_entity, union_all
-from ledgerfold.operators.snapshots import on_dates
+from ledgerfold.operators.snapshots import spread_on_dates
 from ledgerfold.sources.bank import Bank
 
 
@@ -25,9 +25,9 @@ def customer_features(
     """
     holders = account_holders(bank.dispositions)
     held = to_holders(union_all(per_account, _active_loans(bank, dates, rules)), holders)
-    facts = union_all(held, on_dates(_cards(bank, rules), dates))
+    facts = union_all(held, spread_on_dates(_cards(bank, rules), dates, "client_id", bank.cards))
     features = [value.alias(name) for name, value in _features().items()]
-    clients = on_dates(_profiles(bank, holders, rules), dates)
+    clients = spread_on_dates(_profiles(bank, holders, rules), dates, "client_id", bank.clients)
     return totals_per_entity(clients, facts, ["client_id", "feature_date"], *features)
 
 
@@ -78,5 +78,5 @@ def _cards(bank: Bank, rules: MetricRules) -> DataFrame:
 
 def _active_loans(bank: Bank, dates: Sequence[date], rules: MetricRules) -> DataFrame:
     active = rules.seen_from(bank.loans.where(F.col("status").isin(*rules.active_statuses)), "start_date")
-    per_date = on_dates(active, dates).groupBy("account_id", "feature_date")
+    per_date = spread_on_dates(active, dates, "account_id", bank.loans).groupBy("account_id", "feature_date")
     return per_date.agg(F.count("*").alias("loan_count"), F.sum("amount").alias("loan_amount"))

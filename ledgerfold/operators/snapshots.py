@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.operators.sizing import spread
+
 
 def counted_from(facts: DataFrame, day: str) -> DataFrame:
     """Make each fact count from its day on. A fact whose day is unknown counts on every date."""
@@ -28,3 +30,12 @@ def on_dates(facts: DataFrame, dates: Sequence[date]) -> DataFrame:
     if "_through" in facts.columns:
         dated = dated.where(F.isnull("_through") | (F.col("_through") >= F.col("feature_date")))
     return dated.drop("_from", "_through")
+
+
+def spread_on_dates(facts: DataFrame, dates: Sequence[date], key: str, entities: DataFrame) -> DataFrame:
+    """Like ``on_dates``, for facts that are grouped by ``key`` and date next. ``entities`` has about a row per key.
+
+    For several dates the entities are counted right away, and the facts are shuffled before they are repeated, so that
+    the groups of a task grow neither with the entities nor with the dates.
+    """
+    return on_dates(spread(facts, key, entities.count() * len(dates)) if len(dates) > 1 else facts, dates)
