@@ -9,6 +9,7 @@ from ledgerfold.metrics.queries import backfill_customer_metrics
 from ledgerfold.operators.sizing import TASK_ROWS_SETTING
 from ledgerfold.plans.calendar import MONTHLY_SNAPSHOTS
 from ledgerfold.plans.ready_made import Query
+from ledgerfold.quality.queries import feature_default_signal
 from tests.support import assert_matches_sql, settings
 
 TASKS = 24
@@ -47,3 +48,7 @@ def assert_spread(spark, odd_folder):
 
 def test_customer_snapshots_are_spread_by_clients_times_dates(odd_bank, assert_spread):
     assert_spread(backfill_customer_metrics, odd_bank.clients.count() * len(MONTHLY_SNAPSHOTS))
+
+
+def test_the_snapshots_behind_the_default_signal_are_spread_too(odd_bank, assert_spread):
+    assert_spread(feature_default_signal, odd_bank.clients.count() * len(MONTHLY_SNAPSHOTS))
