@@ -4,6 +4,9 @@ Spark sizes a task by the compressed bytes that it reads. That says little about
 or if it repeats them before it groups them.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS_SETTING = "spark.ledgerfold.taskRows"
@@ -20,6 +23,32 @@ def spread(rows: DataFrame, key: str, held_rows: int) -> DataFrame:
     return rows.repartition(tasks, key) if tasks > 1 else rows.repartition(key)
 
 
+@contextmanager
+def sized_tasks(spark: SparkSession, held_rows: int) -> Iterator[None]:
+    """Let the jobs that run within a block scan and shuffle with enough tasks for ``held_rows``.
+
+    Unlike ``spread`` this adds no shuffle, so that an aggregation still reduces its hot keys before its own.
+    """
+    tasks, values = _task_count(spark, held_rows), {}
+    if tasks > spark.sparkContext.defaultParallelism:
+        values = {
+            "spark.sql.files.minPartitionNum": str(tasks),
+            "spark.sql.shuffle.partitions": str(tasks),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def _task_count(spark: SparkSession, held_rows: int) -> int:
     """Rows that need more than one task get at least one for each core."""
     needed = -(-held_rows // int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))

@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.totals import total
 from ledgerfold.operators.melt import melt_numbers, numbered
 from ledgerfold.operators.relational import union_all
+from ledgerfold.operators.sizing import sized_tasks
+from ledgerfold.scratch import materialize
 
 # Every value is carried in the one of these columns that suits its type.
 _SLOTS = {"whole": "bigint", "fraction": "double", "text": "string"}
+# About so many counted cells take the memory of one row of features.
+_CELLS_PER_ROW = 12
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, nulls and the exact number of distinct values; for text, blanks and length.
 
     Cells are counted per value first, which shrinks repetitive columns before the shuffle and spreads the
-    others over all tasks.
+    others over all tasks. There are as many tasks as the cells need, and the statistics are computed right away.
     """
     columns, cells = [], []
     for table, rows in tables.items():
@@ -37,6 +41,9 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.max(F.length("text")).alias("max_length"),
         )
     )
+    cell_count = sum(rows.count() * len(rows.columns) for rows in tables.values())
+    with sized_tasks(statistics.sparkSession, cell_count // _CELLS_PER_ROW):
+        statistics = materialize(statistics)
     table_names, column_names, is_text = zip(*columns)
     labels = numbered(statistics.sparkSession, table_name=table_names, column_name=column_names, is_text=is_text)
     return labels.join(statistics, "number", "left").select(

@@ -9,7 +9,7 @@ from ledgerfold.metrics.queries import backfill_customer_metrics
 from ledgerfold.operators.sizing import TASK_ROWS_SETTING
 from ledgerfold.plans.calendar import MONTHLY_SNAPSHOTS
 from ledgerfold.plans.ready_made import Query
-from ledgerfold.quality.queries import feature_default_signal
+from ledgerfold.quality.queries import feature_default_signal, source_column_profile
 from tests.support import assert_matches_sql, settings
 
 TASKS = 24
@@ -52,3 +52,9 @@ def test_customer_snapshots_are_spread_by_clients_times_dates(odd_bank, assert_s
 
 def test_the_snapshots_behind_the_default_signal_are_spread_too(odd_bank, assert_spread):
     assert_spread(feature_default_signal, odd_bank.clients.count() * len(MONTHLY_SNAPSHOTS))
+
+
+def test_a_profile_is_spread_by_its_cells_and_leaves_the_settings_alone(spark, odd_bank, assert_spread):
+    before = spark.conf.getAll
+    assert_spread(source_column_profile, odd_bank.transactions.count())
+    assert spark.conf.getAll == before
