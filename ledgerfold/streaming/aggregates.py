@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerfold.metrics.activity import ACCOUNT_DAY, account_days, flows
 from ledgerfold.metrics.holders import account_holders, to_holders
 from ledgerfold.operators.relational import latest_per_key, not_null
+from ledgerfold.operators.sizing import spread
 from ledgerfold.sources.bank import ledger
 from ledgerfold.sources.stored import Folding, StoredTable, by_hash, by_month
 from ledgerfold.streaming.runner import fold_batches
@@ -29,11 +30,12 @@ def sliding_activity(
 ) -> StreamingQuery:
     """Per account and sliding window of posting time: count, sum and largest amount.
 
-    Rows are totalled per slide first, and only those totals are repeated for the overlapping windows.
+    Rows are totalled per slide first, and only those totals are repeated for the overlapping windows. They are
+    shuffled by account before that, over as many tasks as the batch needs, so that a task finishes its own windows.
     """
     if window_days % slide_days:
         raise ValueError("The window must be a whole number of slides")
-    slide, length = f"{slide_days} days", f"{window_days} days"
+    slide = f"{slide_days} days"
     key = ["account_id", "window_start", "window_end"]
     folding = Folding(key, _sums(("txn_count", "amount_sum")) | {"max_amount": "max(max_amount)"})
 
@@ -42,10 +44,10 @@ def sliding_activity(
             batch.withColumn("slide_start", F.window("posted_at", slide).start)
             .groupBy("account_id", "slide_start")
             .agg(*flows("txn_count", "amount_sum"), F.max("amount").alias("max_amount"))
-            .withColumn("span", F.window("slide_start", length, slide))
         )
-        ends = {"window_start": F.col("span.start"), "window_end": F.col("span.end")}
-        return folding.apply(slides.withColumns(ends))
+        starts = [F.col("slide_start") - _utc_days(days) for days in range(0, window_days, slide_days)]
+        windows = spread(slides, "account_id", batch.count()).withColumn("window_start", F.explode(F.array(*starts)))
+        return folding.apply(windows.withColumn("window_end", F.col("window_start") + _utc_days(window_days)))
 
     entries = not_null(feed, "account_id").select("account_id", "posted_at", "amount")
     table = StoredTable(feed.sparkSession, path, by_month("window_start"), folding)
@@ -80,6 +82,11 @@ def client_cashflow(feed: DataFrame, dispositions: DataFrame, path: str, every:
     return fold_batches(entries, table, summarize, every)
 
 
+def _utc_days(count: int) -> Column:
+    """An interval in hours, which unlike days are equally long in every time zone."""
+    return F.make_interval(hours=F.lit(24 * count))
+
+
 def _sums(columns: Sequence[str]) -> dict[str, str]:
     return {column: f"sum({column})" for column in columns}
 

@@ -10,7 +10,11 @@ from ledgerfold.operators.sizing import TASK_ROWS_SETTING
 from ledgerfold.plans.calendar import MONTHLY_SNAPSHOTS
 from ledgerfold.plans.ready_made import Query
 from ledgerfold.quality.queries import feature_default_signal, source_column_profile
-from tests.support import assert_matches_sql, settings
+from ledgerfold.sources.stored import StoredTable
+from ledgerfold.streaming.aggregates import sliding_activity
+from ledgerfold.streaming.queries import stream_sliding_activity
+from ledgerfold.streaming.runner import read_feed
+from tests.support import SCHEMAS, assert_matches_sql, settings
 
 TASKS = 24
 
@@ -58,3 +62,12 @@ def test_a_profile_is_spread_by_its_cells_and_leaves_the_settings_alone(spark, o
     before = spark.conf.getAll
     assert_spread(source_column_profile, odd_bank.transactions.count())
     assert spark.conf.getAll == before
+
+
+def test_sliding_windows_are_spread_by_the_size_of_the_batch(spark, odd_bank, odd_folder, tmp_path):
+    with room_for(spark, odd_bank.ledger().count()):
+        feed = read_feed(spark, f"{odd_folder}/bank_trans.parquet", SCHEMAS["bank_trans"])
+        stream = sliding_activity(feed, str(tmp_path))
+        stream.awaitTermination()
+    assert max(stage_widths(spark, str(stream.runId))) >= TASKS
+    assert_matches_sql(StoredTable(spark, str(tmp_path)).read(), stream_sliding_activity, odd_folder)
