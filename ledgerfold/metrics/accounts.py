@@ -10,7 +10,7 @@ from ledgerfold.functions.totals import totals
 from ledgerfold.metrics.activity import FLOWS, account_days, account_days_as_posted, in_windows, window_ledger
 from ledgerfold.metrics.rules import CURRENT, MetricRules
 from ledgerfold.operators.relational import union_all
-from ledgerfold.operators.snapshots import on_dates
+from ledgerfold.operators.snapshots import spread_on_dates
 from ledgerfold.sources.bank import Bank
 
 
@@ -25,7 +25,8 @@ def account_totals(bank: Bank, dates: Sequence[date], rules: MetricRules = CURRE
     standing = union_all(rules.seen_from(accounts, "opened_date"), orders)
     ledger = window_ledger(bank, dates)
     if rules.hide_unposted:
-        facts = union_all(account_days_as_posted(ledger, dates), on_dates(standing, dates))
+        dated = spread_on_dates(standing, dates, "account_id", bank.accounts)
+        facts = union_all(account_days_as_posted(ledger, dates), dated)
     else:
         facts = in_windows(account_days(ledger), standing, dates, bank.accounts)
     return facts.groupBy("account_id", "feature_date").agg(

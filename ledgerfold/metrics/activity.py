@@ -15,6 +15,7 @@ from ledgerfold.functions.codes import has_purpose, is_credit, is_debit
 from ledgerfold.functions.dates import utc_day
 from ledgerfold.functions.totals import total, totals
 from ledgerfold.operators.relational import not_null, union_all
+from ledgerfold.operators.sizing import spread
 from ledgerfold.operators.snapshots import counted_for, on_dates, spread_on_dates
 from ledgerfold.sources.bank import Bank
 
@@ -71,7 +72,8 @@ def account_days_as_posted(ledger: DataFrame, dates: Sequence[date]) -> DataFram
     """For each ``feature_date``, the account-days of its window, from the transactions posted by its end."""
     posted = not_null(ledger, "posted_at").withColumn("known_from", F.greatest(utc_day("posted_at"), "trans_date"))
     parts = posted.groupBy(*ACCOUNT_DAY, "known_from").agg(*flows(*FLOWS), *closing_entry())
-    in_window = on_dates(counted_for(parts, "trans_date", WINDOW_DAYS).repartition("account_id"), dates)
+    held_rows = round(ledger.count() * _windows_per_day(dates))
+    in_window = on_dates(spread(counted_for(parts, "trans_date", WINDOW_DAYS), "account_id", held_rows), dates)
     return combine_account_days(in_window.where(F.col("known_from") <= F.col("feature_date")), "feature_date")
 
 
@@ -124,3 +126,9 @@ def largest_debits(bank: Bank, dates: Sequence[date]) -> DataFrame:
     """Each account's largest debit in the 30-day window of the dates, 0 if it has none."""
     days = window_ledger(bank, dates).where(is_debit()).groupBy(*ACCOUNT_DAY).agg(F.max("amount").alias("amount"))
     return account_windows(bank.accounts, days, dates, F.zeroifnull(F.max("amount")).alias("account_max_debit_30d"))
+
+
+def _windows_per_day(dates: Sequence[date]) -> float:
+    """In how many of the dates' windows a day lies on average, if it lies in any."""
+    covered = sum((last - first).days + 1 for first, last in trailing_spans(dates, WINDOW_DAYS))
+    return len(dates) * (WINDOW_DAYS + 1) / max(covered, 1)

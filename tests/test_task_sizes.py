@@ -5,12 +5,14 @@ from collections.abc import Callable
 
 import pytest
 
+from ledgerfold.metrics.activity import account_days_as_posted, window_ledger
 from ledgerfold.metrics.queries import backfill_customer_metrics
 from ledgerfold.operators.sizing import TASK_ROWS_SETTING
 from ledgerfold.plans.calendar import MONTHLY_SNAPSHOTS
 from ledgerfold.plans.ready_made import Query
 from ledgerfold.quality.queries import feature_default_signal, source_column_profile
 from ledgerfold.sources.stored import StoredTable
+from ledgerfold.store.queries import sql_feature_tables
 from ledgerfold.streaming.aggregates import sliding_activity
 from ledgerfold.streaming.queries import stream_sliding_activity
 from ledgerfold.streaming.runner import read_feed
@@ -71,3 +73,10 @@ def test_sliding_windows_are_spread_by_the_size_of_the_batch(spark, odd_bank, od
         stream.awaitTermination()
     assert max(stage_widths(spark, str(stream.runId))) >= TASKS
     assert_matches_sql(StoredTable(spark, str(tmp_path)).read(), stream_sliding_activity, odd_folder)
+
+
+def test_snapshots_as_they_were_known_are_spread_by_their_transactions(spark, odd_bank, assert_spread):
+    ledger = window_ledger(odd_bank, MONTHLY_SNAPSHOTS)
+    with room_for(spark, ledger.count()):
+        assert most_tasks(spark, account_days_as_posted(ledger, MONTHLY_SNAPSHOTS).collect) >= TASKS
+    assert_spread(sql_feature_tables, ledger.count())
