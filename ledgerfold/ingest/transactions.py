@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.dates import as_day, utc_day
 from ledgerfold.functions.totals import total
 from ledgerfold.operators.relational import union_all, without_keys
+from ledgerfold.operators.sizing import sized_tasks
 from ledgerfold.scratch import scratch_path
 from ledgerfold.session import run_concurrently
 from ledgerfold.sources.bank import ledger
@@ -15,6 +16,9 @@ from ledgerfold.sources.stored import StoredTable, by_month
 
 log = logging.getLogger(__name__)
 
+# A task that splits up a backlog writes a file for each month, so it takes this many times the usual rows.
+_BACKLOG_TASK_FACTOR = 3
+
 
 class TransactionTables:
     """The table ``accepted``, stored by booking month, and the table ``rejected``, stored by posting month.
@@ -42,11 +46,13 @@ class TransactionTables:
 
         Each table records the deliveries it has finished, so a restart resumes with the next one. A delivery is
         known by its content, so a month with any other rows is a new one. The backlog is split up in one pass, so
-        that no delivery has to read the others.
+        that no delivery has to read the others. Each task of that pass sorts its rows by month, so they are counted
+        first to choose the number of tasks.
         """
         self.create(backlog)
         months = StoredTable(self.spark, scratch_path(self.spark, "backlog"), by_month("posted_at"))
-        months.append(backlog)
+        with sized_tasks(backlog.sparkSession, backlog.count() // _BACKLOG_TASK_FACTOR):
+            months.append(backlog)
         by_delivery = months.read().groupBy(months.partitioning.label(backlog).alias("month"))
         checksum = F.sum(F.xxhash64("trans_id", "posted_at").cast("decimal(20, 0)")).alias("checksum")
         for extent in sorted(by_delivery.agg(*_extent(), checksum).collect()):

@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 import pytest
 
+from ledgerfold.ingest.queries import incremental_trans_load
 from ledgerfold.metrics.activity import account_days_as_posted, window_ledger
 from ledgerfold.metrics.queries import backfill_customer_metrics
 from ledgerfold.operators.sizing import TASK_ROWS_SETTING
@@ -80,3 +81,8 @@ def test_snapshots_as_they_were_known_are_spread_by_their_transactions(spark, od
     with room_for(spark, ledger.count()):
         assert most_tasks(spark, account_days_as_posted(ledger, MONTHLY_SNAPSHOTS).collect) >= TASKS
     assert_spread(sql_feature_tables, ledger.count())
+
+
+def test_a_backlog_is_sorted_into_months_by_many_tasks(spark, odd_bank, assert_spread):
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        assert_spread(incremental_trans_load, odd_bank.transactions.count() // 4)
