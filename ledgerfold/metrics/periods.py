@@ -5,8 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.metrics.activity import WINDOW_DAYS
+from ledgerfold.metrics.activity import ACCOUNT_DAY, WINDOW_DAYS
 from ledgerfold.operators.relational import union_all
+from ledgerfold.operators.sizing import spread
 from ledgerfold.sources.bank import Bank
 
 
@@ -14,19 +15,20 @@ def txn_count_periods(bank: Bank, first: date, last: date) -> DataFrame:
     """Per account, the longest runs of days with the same 30-day transaction count, covering the range.
 
     The count changes only when a transaction enters the window or leaves it. The periods follow from a running
-    sum of those steps, at most one a day, and the daily snapshots are never built.
+    sum of those steps, at most one a day, and the daily snapshots are never built. The transactions are counted right
+    away, to choose over how many tasks the account-days are shuffled before they become steps.
     """
+    ledger = bank.ledger((first - timedelta(WINDOW_DAYS), last))
+    # Every listed account has a period from the first day on, even if nothing happens then.
+    openings = bank.accounts.select("account_id", F.lit(0).alias("count"), F.lit(True).alias("listed"))
+    days = spread(union_all(ledger.groupBy(*ACCOUNT_DAY).count(), openings), "account_id", ledger.count())
+    # An opening has no date, so it enters on the first day and never leaves.
     enters = F.greatest("trans_date", F.lit(first))
     leaves = F.date_add("trans_date", WINDOW_DAYS + 1)
-    steps = bank.ledger((first - timedelta(WINDOW_DAYS), last)).select(
-        "account_id", F.stack(F.lit(2), enters, F.lit(1), leaves, F.lit(-1)).alias("valid_from", "step")
-    )
-    # Every listed account has a period from the first day on, even if nothing happens then.
-    openings = bank.accounts.select(
-        "account_id", F.lit(first).alias("valid_from"), F.lit(0).alias("step"), F.lit(True).alias("listed")
-    )
+    steps = F.stack(F.lit(2), enters, F.col("count"), leaves, -F.col("count")).alias("valid_from", "step")
     changes = (
-        union_all(steps.where(F.col("valid_from") <= last), openings)
+        days.select("account_id", "listed", steps)
+        .where(F.col("valid_from") <= last)
         .groupBy("account_id", "valid_from")
         .agg(F.sum("step").alias("step"), F.max("listed").alias("listed"))
         .where(F.col("listed") | (F.col("step") != 0))

@@ -7,7 +7,7 @@ import pytest
 
 from ledgerfold.ingest.queries import incremental_trans_load
 from ledgerfold.metrics.activity import account_days_as_posted, window_ledger
-from ledgerfold.metrics.queries import backfill_customer_metrics
+from ledgerfold.metrics.queries import backfill_customer_metrics, feature_validity_intervals
 from ledgerfold.operators.sizing import TASK_ROWS_SETTING
 from ledgerfold.plans.calendar import MONTHLY_SNAPSHOTS
 from ledgerfold.plans.ready_made import Query
@@ -86,3 +86,7 @@ def test_snapshots_as_they_were_known_are_spread_by_their_transactions(spark, od
 def test_a_backlog_is_sorted_into_months_by_many_tasks(spark, odd_bank, assert_spread):
     with settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
         assert_spread(incremental_trans_load, odd_bank.transactions.count() // 4)
+
+
+def test_periods_are_spread_by_their_transactions(odd_bank, assert_spread):
+    assert_spread(feature_validity_intervals, window_ledger(odd_bank, MONTHLY_SNAPSHOTS).count())
