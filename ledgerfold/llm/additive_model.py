@@ -2,12 +2,24 @@
 
 The log odds are a sum of lookup tables, one for each feature and one for each of a few pairs of features. The tables
 are learned by cyclic boosting: in turn, each gets a small share of a shallow tree over its own features alone.
+
+That takes about a thousand steps in a row, too many for a Spark job each. So a table is dealt into parts of bounded
+size, which boost the same tables over the same bins side by side, and their tables are averaged.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerfold.llm import ragged
+from ledgerfold.llm.tasks import Columns, map_groups
+from ledgerfold.scratch import temporary_copy
 
 BINS = 256
 # In the table of a pair, this many neighbouring bins of a feature share a cell.
@@ -15,8 +27,11 @@ PAIR_BIN_WIDTH = 8
 TREE_DEPTH = 2
 LEARNING_RATE = 0.1
 LEAF_PENALTY = 2.0
+PART_ROWS = 50_000
 
 Term = tuple[int, ...]
+# Computes a fixed number of values from features and their labels.
+Statistic = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass
@@ -46,22 +61,86 @@ def fit_additive_model(features: np.ndarray, labels: np.ndarray, cycles: int = 4
 
     Without rows the model says 0.5 for everything.
     """
-    intercept = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
-    model = AdditiveModel([_cuts(values) for values in features.T], intercept)
-    bins = model.bins(features)
-    _boost(model, bins, labels, [(feature,) for feature in range(len(bins))], cycles)
+    model = AdditiveModel([_cuts(values) for values in features.T], _intercept(labels.sum(), len(labels)))
+    return _fit_tables(model, lambda statistic: statistic(features, labels), cycles, pairs)
 
-    predicted = _logistic(model.log_odds(bins))
 
-    def gain(pair: Term) -> float:
-        residuals, weights = _histograms(_cells(bins, pair), _shape(pair), labels, predicted)
-        return (residuals * _shallow_tree(residuals, weights, TREE_DEPTH)).sum()
+def fit_in_parts(
+    rows: DataFrame, width: int, part_rows: int = PART_ROWS, cycles: int = 40, pairs: int = 8
+) -> AdditiveModel:
+    """Like ``fit_additive_model``, from all rows of a table with an ``id``, ``width`` ``features`` and a ``label``.
 
-    strongest = sorted(combinations(range(len(bins)), 2), key=gain, reverse=True)[:pairs]
-    _boost(model, bins, labels, strongest, cycles)
+    A hash of its id deals each row into one part of about ``part_rows`` at most. A task holds one part at a time, and
+    only the model is collected.
+    """
+    with temporary_copy(rows.select("id", "features", "label")) as stored:
+        count, positives = stored.agg(F.count("*"), F.count_if("label")).first()
+        if not count:
+            return fit_additive_model(np.zeros((0, width)), np.zeros(0, bool), cycles, pairs)
+        parts = -(-count // part_rows)
+        dealt = stored.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts))).repartition(parts, "part")
+        model = AdditiveModel(_common_cuts(dealt), _intercept(positives, count))
+        return _fit_tables(model, partial(_mean_over_parts, dealt, count), cycles, pairs)
+
+
+def _fit_tables(
+    model: AdditiveModel, evaluate: Callable[[Statistic], np.ndarray], cycles: int, pairs: int
+) -> AdditiveModel:
+    def add_tables(terms: list[Term]) -> None:
+        if terms:
+            tables = evaluate(partial(_boost, model, terms, cycles))
+            model.tables |= zip(terms, tables.reshape(len(terms), *_shape(terms[0])))
+
+    add_tables([(feature,) for feature in range(len(model.cuts))])
+    candidates = list(combinations(range(len(model.cuts)), 2))
+    gains = evaluate(partial(_gains, model, candidates))
+    add_tables([candidates[number] for number in np.argsort(-gains, kind="stable")[:pairs]])
     return model
 
 
+def _mean_over_parts(dealt: DataFrame, count: int, statistic: Statistic) -> np.ndarray:
+    """Parts weigh by their rows. Their values are added in order of size, so that every run rounds alike."""
+
+    def weighted(part: pa.RecordBatch) -> Columns:
+        values = statistic(*_examples(part)).ravel() * (len(part) / count)
+        return {"place": np.arange(len(values)), "value": values}
+
+    total = F.aggregate(F.sort_array(F.collect_list("value")), F.lit(0.0), lambda so_far, value: so_far + value)
+    means = map_groups(dealt, "part", "place long, value double", weighted).groupBy("place").agg(total.alias("mean"))
+    return means.toArrow().sort_by("place")["mean"].to_numpy()
+
+
+def _examples(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The features and labels, in an order that doesn't depend on how they arrived."""
+    features = part["features"].flatten().to_numpy().reshape(len(part), -1)
+    labels = part["label"].to_numpy(zero_copy_only=False)
+    order = np.lexsort([labels, *features.T[::-1], part["id"].to_numpy(zero_copy_only=False)])
+    return features[order], labels[order]
+
+
+def _common_cuts(dealt: DataFrame) -> list[np.ndarray]:
+    """For each feature the cuts of all parts, or their quantiles if they are too many."""
+
+    def of_part(part: pa.RecordBatch) -> Columns:
+        cuts = [_cuts(values) for values in _examples(part)[0].T]
+        return {"feature": np.arange(len(cuts)), "cuts": cuts}
+
+    def merged(feature: pa.RecordBatch) -> Columns:
+        cuts = feature["cuts"].flatten().to_numpy()
+        if len(np.unique(cuts)) >= BINS:
+            cuts = np.quantile(cuts, np.arange(1, BINS) / BINS, method="lower")
+        return {"feature": feature["feature"][:1], "cuts": [np.unique(cuts)]}
+
+    schema = f"feature long, cuts {dict(dealt.dtypes)['features']}"
+    rows = map_groups(map_groups(dealt, "part", schema, of_part), "feature", schema, merged).toArrow()
+    cuts, offsets = ragged.from_lists(rows.sort_by("feature")["cuts"].combine_chunks())
+    return np.split(cuts.to_numpy(), offsets[1:-1])
+
+
+def _intercept(positives: int, count: int) -> float:
+    return float(np.log((positives + 1) / (count - positives + 1)))
+
+
 def _cuts(values: np.ndarray) -> np.ndarray:
     """Cuts near the quantiles, halfway between neighbouring values."""
     distinct = np.unique(values)
@@ -82,15 +161,26 @@ def _cells(bins: list[np.ndarray], term: Term) -> np.ndarray:
     return np.ravel_multi_index([bins[feature] // PAIR_BIN_WIDTH for feature in term], _shape(term))
 
 
-def _boost(model: AdditiveModel, bins: list[np.ndarray], labels: np.ndarray, terms: list[Term], cycles: int) -> None:
-    log_odds = model.log_odds(bins)
-    cells = {term: _cells(bins, term) for term in terms}
-    model.tables |= {term: np.zeros(_shape(term)) for term in terms}
-    for term in terms * cycles:
-        residuals, weights = _histograms(cells[term], _shape(term), labels, _logistic(log_odds))
-        step = LEARNING_RATE * _shallow_tree(residuals, weights, TREE_DEPTH)
-        model.tables[term] += step
-        log_odds += step.take(cells[term])
+def _boost(
+    model: AdditiveModel, terms: list[Term], cycles: int, features: np.ndarray, labels: np.ndarray
+) -> np.ndarray:
+    """The tables of further terms of one shape, for what the model leaves unexplained."""
+    bins, shape = model.bins(features), _shape(terms[0])
+    log_odds, cells = model.log_odds(bins), [_cells(bins, term) for term in terms]
+    tables = np.zeros((len(terms), *shape))
+    for table, own_cells in list(zip(tables, cells)) * cycles:
+        step = LEARNING_RATE * _shallow_tree(*_histograms(own_cells, shape, labels, _logistic(log_odds)), TREE_DEPTH)
+        table += step
+        log_odds += step.take(own_cells)
+    return tables
+
+
+def _gains(model: AdditiveModel, terms: list[Term], features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """How much of what the model leaves unexplained one tree over each term would explain."""
+    bins = model.bins(features)
+    predicted = _logistic(model.log_odds(bins))
+    histograms = (_histograms(_cells(bins, term), _shape(term), labels, predicted) for term in terms)
+    return np.array([(errors * _shallow_tree(errors, weights, TREE_DEPTH)).sum() for errors, weights in histograms])
 
 
 def _histograms(cells: np.ndarray, shape: tuple, labels: np.ndarray, predicted: np.ndarray) -> list[np.ndarray]:

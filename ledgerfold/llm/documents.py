@@ -54,15 +54,20 @@ def one_at_each(docs: DataFrame, addresses: DataFrame) -> DataFrame:
     return latest_per_key(docs, keys, keys).join(addresses.select(*ADDRESS).toDF(*keys), keys, "semi").drop(*keys)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """The ``doc_id``, ``text`` and boolean ``label`` of the documents of up to ``size`` ids, chosen by hash.
+def clear_labels(labels: DataFrame) -> DataFrame:
+    """One boolean ``label`` per ``doc_id``.
 
     ``labels`` has ``doc_id`` and ``label``, 0 or 1. Other values and nulls are ignored, and so are ids whose labels
     contradict each other.
     """
     known = labels.select(doc_id(), F.col("label").cast("int")).where(F.isnotnull("doc_id") & F.col("label").isin(0, 1))
     agreed = known.groupBy("doc_id").agg(F.avg("label").alias("label")).where(F.col("label").isin(0, 1))
-    chosen = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size).withColumn("label", F.col("label") == 1)
+    return agreed.withColumn("label", F.col("label") == 1)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """The ``doc_id``, ``text`` and ``label`` of the documents of up to ``size`` ``clear_labels``, chosen by hash."""
+    chosen = clear_labels(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
     return docs.select(doc_id(), "text").join(F.broadcast(chosen), "doc_id").select("doc_id", text(), "label")
 
 

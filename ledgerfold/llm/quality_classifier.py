@@ -10,25 +10,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerfold.llm import ragged
-from ledgerfold.llm.additive_model import AdditiveModel, fit_additive_model
-from ledgerfold.llm.documents import labelled_sample, text, where_text
+from ledgerfold.llm.additive_model import PART_ROWS, AdditiveModel, fit_in_parts
+from ledgerfold.llm.documents import clear_labels, doc_id, text, where_text
 from ledgerfold.llm.signals import SIGNALS, measure
 from ledgerfold.llm.tasks import Columns, with_results
 
-MAX_TRAINING_ROWS = 50_000
 
-
-def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> AdditiveModel:
-    """Learn from the texts of at most ``max_rows`` labelled documents, chosen by a hash of their ids.
+def fit_quality_model(docs: DataFrame, labels: DataFrame, part_rows: int = PART_ROWS) -> AdditiveModel:
+    """Learn from the texts of all labelled documents, of which a task holds the signals of about ``part_rows``.
 
     ``labels`` has ``doc_id`` and ``label``, 1 for good and 0 for bad; null and contradicting labels are ignored.
-    Only the signals of the sample are collected. The terms of the model are numbered like ``SIGNALS``. With no
-    labelled document, it scores everything 0.5.
+    Texts are measured before they meet their labels, so that none is shuffled. The terms of the model are numbered
+    like ``SIGNALS``. With no labelled document, it scores everything 0.5.
     """
-    sample = with_results(labelled_sample(docs, labels, max_rows), "signals array<float>", _signal_lists, text())
-    rows = sample.select("doc_id", "signals", "label").orderBy("doc_id", "signals").limit(max_rows).toArrow()
-    signals = rows["signals"].combine_chunks().flatten().to_numpy().reshape(-1, len(SIGNALS))
-    return fit_additive_model(signals, rows["label"].to_numpy())
+    measured = with_results(docs.select(doc_id(), "text"), "features array<float>", _signal_lists, text())
+    labelled = measured.drop("text").join(clear_labels(labels), "doc_id").withColumnRenamed("doc_id", "id")
+    return fit_in_parts(labelled, len(SIGNALS), part_rows)
 
 
 def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
@@ -46,4 +43,4 @@ def _is_good(model: AdditiveModel, min_score: float, texts: pa.Array) -> np.ndar
 
 
 def _signal_lists(texts: pa.Array) -> Columns:
-    return {"signals": ragged.to_lists(measure(texts).ravel(), np.arange(len(texts) + 1) * len(SIGNALS))}
+    return {"features": ragged.to_lists(measure(texts).ravel(), np.arange(len(texts) + 1) * len(SIGNALS))}

@@ -6,9 +6,10 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ledgerfold.llm.additive_model import fit_additive_model
+from ledgerfold.llm.additive_model import fit_additive_model, fit_in_parts
 from ledgerfold.llm.documents import labelled_sample
 from ledgerfold.llm.line_crf import LineModel, fit_line_model, marginals
 from ledgerfold.llm.quality_classifier import fit_quality_model, keep_good_documents, score_quality
@@ -43,6 +44,18 @@ def test_only_a_pair_of_features_explains_an_exclusive_or():
     assert (1, 3) in with_pair.tables and accuracies[0] < 0.6 and accuracies[1] > 0.97
 
 
+def test_a_fit_in_parts_is_repeatable_and_as_accurate_as_a_fit_in_one_piece(spark):
+    features = np.random.default_rng(5).normal(size=(8000, 4))
+    labels = (features[:, 1] > 0) != (features[:, 3] > 0)
+    examples = pa.table({"id": range(8000), "features": list(features), "label": labels})
+    rows, unseen = spark.createDataFrame(examples[:6000]), features[6000:]
+    expected = fit_additive_model(features[:6000], labels[:6000], pairs=1).probability(unseen)
+    assert fit_in_parts(rows, 4, pairs=1).probability(unseen).tolist() == expected.tolist()
+    first, second = (fit_in_parts(rows.repartition(n), 4, 1500, pairs=1).probability(unseen) for n in (1, 3))
+    assert first.tolist() == second.tolist()
+    assert np.mean((first > 0.5) == labels[6000:]) >= np.mean((expected > 0.5) == labels[6000:]) > 0.95
+
+
 def test_the_classifier_keeps_good_documents_that_it_has_not_seen(docs, half_the_labels):
     kept = keep_good_documents(docs.selectExpr("*", "'mine' AS score"), fit_quality_model(docs, half_the_labels))
     assert_rows(kept, [(doc_id, text, "mine") for doc_id, text, _, good in LABELLED if good])

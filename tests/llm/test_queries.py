@@ -1,6 +1,7 @@
 """The ready-made reports and the pipeline: against SQL, on held-out samples, and on odd and empty tables."""
 
 import hashlib
+import math
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 from unittest.mock import patch
@@ -145,3 +146,14 @@ def test_the_pipeline_fits_its_search_for_leaks_on_every_document(spark, odd_cor
     with patch.object(latent_space, "_sum_over_tasks", wraps=latent_space._sum_over_tasks) as passes:
         assert corpus_pipeline.decontaminate(spark, docs, odd_corpus).count() == 2500
     assert passes.call_args_list[0].args[0].count() == 2500
+
+
+def test_the_pipeline_learns_quality_from_every_labelled_document(spark):
+    rows = spark.range(60_000).selectExpr("id AS doc_id", "if(id < 45000, 'Fine words.', '#') AS text")
+    labels = rows.selectExpr("doc_id", "int(doc_id < 45000) AS label")
+    with (
+        patch.object(corpus_pipeline, "quality_training_labels", return_value=labels),
+        patch.object(corpus_pipeline, "keep_good_documents", wraps=corpus_pipeline.keep_good_documents) as keep,
+    ):
+        assert corpus_pipeline.filter_quality(spark, rows, "").count() == 45_000
+    assert keep.call_args.args[1].intercept == pytest.approx(math.log(45_001 / 15_001), rel=1e-12)
