@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.totals import totals
-from ledgerfold.metrics.activity import FLOWS, account_days, account_days_as_posted, in_windows, window_ledger
+from ledgerfold.metrics.activity import FLOWS, account_days_as_posted, account_days_for, in_windows, window_ledger
 from ledgerfold.metrics.rules import CURRENT, MetricRules
 from ledgerfold.operators.relational import union_all
 from ledgerfold.operators.snapshots import spread_on_dates
@@ -28,7 +28,7 @@ def account_totals(bank: Bank, dates: Sequence[date], rules: MetricRules = CURRE
         dated = spread_on_dates(standing, dates, "account_id", bank.accounts)
         facts = union_all(account_days_as_posted(ledger, dates), dated)
     else:
-        facts = in_windows(account_days(ledger), standing, dates, bank.accounts)
+        facts = in_windows(account_days_for(ledger, dates), standing, dates, bank.accounts)
     return facts.groupBy("account_id", "feature_date").agg(
         F.max("listed").alias("listed"),
         F.min("opened_date").alias("opened_date"),

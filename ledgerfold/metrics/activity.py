@@ -61,6 +61,15 @@ def account_days(ledger: DataFrame, measures: Sequence[str] = FLOWS) -> DataFram
     return ledger.groupBy(*ACCOUNT_DAY).agg(*flows(*measures), *closing_entry())
 
 
+def account_days_for(ledger: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The ``account_days`` behind the snapshots of the dates.
+
+    The windows of several dates can cover most of the ledger, and a scan would hold nearly a group per row that it
+    reads. These rows are counted right away and shuffled first, which still deals a busy account out over its days.
+    """
+    return account_days(spread(ledger, ACCOUNT_DAY, ledger.count()) if len(dates) > 1 else ledger)
+
+
 def combine_account_days(parts: DataFrame, *keys: str) -> DataFrame:
     """Combine account-days that were computed from separate deliveries, for each value of any further ``keys``."""
     measures = [name for name in FLOWS if name in parts.columns]

@@ -4,7 +4,7 @@ Spark sizes a task by the compressed bytes that it reads. That says little about
 or if it repeats them before it groups them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +14,13 @@ DEFAULT_TASK_ROWS = 250_000
 MAX_TASKS = 50_000
 
 
-def spread(rows: DataFrame, key: str, held_rows: int) -> DataFrame:
+def spread(rows: DataFrame, key: str | Sequence[str], held_rows: int) -> DataFrame:
     """Shuffle by a key that isn't hot, over enough tasks for the ``held_rows`` that they will hold between them.
 
     If one task could hold them all, their number is left to adaptive execution.
     """
-    tasks = _task_count(rows.sparkSession, held_rows)
-    return rows.repartition(tasks, key) if tasks > 1 else rows.repartition(key)
+    tasks, columns = _task_count(rows.sparkSession, held_rows), [key] if isinstance(key, str) else key
+    return rows.repartition(tasks, *columns) if tasks > 1 else rows.repartition(*columns)
 
 
 @contextmanager

@@ -10,6 +10,7 @@ from ledgerfold.metrics.activity import activity_history
 from ledgerfold.metrics.build import CUSTOMERS, metric_table
 from ledgerfold.metrics.queries import customer_metrics
 from ledgerfold.metrics.rules import HISTORICAL
+from ledgerfold.operators.sizing import sized_tasks
 from ledgerfold.plans.calendar import AS_OF, MONTHLY_SNAPSHOTS
 from ledgerfold.quality.audit import publish_audited
 from ledgerfold.quality.distributions import correlations, estimate_quantiles, population_stability
@@ -95,4 +96,5 @@ def feature_default_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each customer feature of the monthly snapshot before a loan tells whether it will default."""
     bank = Bank.in_folder(spark, data_dir)
     features = [name for name in CUSTOMER_FEATURES if name not in OUTCOME_FEATURES]
-    return default_signal(bank, metric_table(bank, MONTHLY_SNAPSHOTS, CUSTOMERS, HISTORICAL), features)
+    with sized_tasks(spark, bank.clients.count() * len(MONTHLY_SNAPSHOTS)):
+        return default_signal(bank, metric_table(bank, MONTHLY_SNAPSHOTS, CUSTOMERS, HISTORICAL), features)

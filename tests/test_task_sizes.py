@@ -1,11 +1,13 @@
 """Jobs that hold many rows take more tasks, so that no task's memory grows with the tables."""
 
+import re
 import uuid
 from collections.abc import Callable
 
 import pytest
 
 from ledgerfold.ingest.queries import incremental_trans_load
+from ledgerfold.metrics.accounts import account_totals
 from ledgerfold.metrics.activity import account_days_as_posted, window_ledger
 from ledgerfold.metrics.queries import backfill_customer_metrics, feature_validity_intervals
 from ledgerfold.operators.sizing import TASK_ROWS_SETTING
@@ -61,6 +63,14 @@ def test_the_snapshots_behind_the_default_signal_are_spread_too(odd_bank, assert
     assert_spread(feature_default_signal, odd_bank.clients.count() * len(MONTHLY_SNAPSHOTS))
 
 
+def test_the_ledger_is_spread_by_its_rows_before_account_days_are_grouped(spark, odd_bank, capsys):
+    with room_for(spark, window_ledger(odd_bank, MONTHLY_SNAPSHOTS).count()):
+        account_totals(odd_bank, MONTHLY_SNAPSHOTS).explain()
+    plan = capsys.readouterr().out
+    shuffle = re.search(r"Exchange hashpartitioning\(account_id#\w+, trans_date#\w+, (\d+)\)(.*?)FileScan", plan, re.S)
+    assert int(shuffle[1]) >= TASKS and "Aggregate" not in shuffle[2]
+
+
 def test_a_profile_is_spread_by_its_cells_and_leaves_the_settings_alone(spark, odd_bank, assert_spread):
     before = spark.conf.getAll
     assert_spread(source_column_profile, odd_bank.transactions.count())
