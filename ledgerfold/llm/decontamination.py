@@ -19,18 +19,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.llm import ragged
 from ledgerfold.llm.documents import ADDRESS, addressed, apply_findings, text
 from ledgerfold.llm.latent_space import (
     STRIDE_WORDS,
     LatentSpace,
     Passages,
+    encode_texts,
     fit_latent_space,
     inverse_frequencies,
     principal_axes,
     terms_of,
 )
 from ledgerfold.llm.tasks import Columns, unique_name, with_results
-from ledgerfold.llm.words import Words
+from ledgerfold.llm.words import Words, mix, within
 from ledgerfold.operators.relational import union_all
 from ledgerfold.scratch import materialize
 
@@ -38,6 +40,9 @@ _LEAKS = "array<struct<item_id: long, cosine: double, lcs_share: double, has_ans
 # Even the shortest text makes a passage, and so weighs as much as about this many bytes of a long one.
 _PASSAGE_BYTES = 100
 _PASSAGES_AT_ONCE = 1024
+_STRETCH_WORDS_AT_ONCE = 1 << 16
+_WORD_SLOTS = 1 << 18
+_PLACE_BITS = 64
 
 
 @dataclass(frozen=True)
@@ -112,6 +117,7 @@ class Item:
         self._answer = answer.tobytes() or closing.tobytes()
         self._enough_with_answer = len(closing) + evidence.min_share_with_answer * (len(words) - len(closing))
         self.reach = len(words) + len(answer)
+        self.shortest_paraphrase = min(int(evidence.min_share * len(words)), self._enough_with_answer)
         self._places: dict[int, int] = {}
         for place, word in enumerate(words.tolist()):
             self._places[word] = self._places.get(word, 0) | 1 << place
@@ -141,7 +147,10 @@ class BenchmarkIndex:
         passages = Passages(block["text"].combine_chunks())
         contents = map(_word_lists, (passages.words, terms_of(block["answer"].combine_chunks())))
         self._items = [Item(*item, evidence) for item in zip(block["item_id"].to_pylist(), *contents)]
-        self._space, self._owners = space, passages.owners
+        self._reaches = np.array([item.reach for item in self._items])
+        self._shortest_paraphrases = np.array([item.shortest_paraphrase for item in self._items])
+        self._lengths, self._places = passages.words.counts, _place_bits(passages.words)
+        self._space, self._owners, self._evidence = space, passages.owners, evidence
         coordinates = space.embed(passages)
         own_cosines = np.maximum(np.linalg.norm(coordinates, axis=1), 1e-6)
         self._directions, self._thresholds = coordinates.T / own_cosines, min_cosine * own_cosines
@@ -149,24 +158,49 @@ class BenchmarkIndex:
     def search(self, passages: Passages) -> list[list[tuple]]:
         """The leaks of each text, each with its strongest evidence."""
         words, found = passages.words, [{} for _ in passages.words.counts]
-        for passage, number, cosine in self._candidates(passages):
-            item, owner, first = self._items[number], passages.owners[passage], passages.first_words[passage]
-            start = max(first - item.reach, words.offsets[owner])
-            end = min(first + 2 * STRIDE_WORDS + item.reach, words.offsets[owner + 1])
-            if outcome := item.check(words.hashes[start:end]):
+        for owner, number, cosine, start, end in self._stretches(passages):
+            if outcome := self._items[number].check(words.hashes[start:end]):
                 found[owner][number] = max(found[owner].get(number, ()), (*outcome, cosine))
         return [
             [(self._items[number].item_id, cosine, share, answer) for number, (share, answer, cosine) in leaks.items()]
             for leaks in found
         ]
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
+    def _stretches(self, passages: Passages) -> Iterator[tuple[int, int, float, int, int]]:
+        """The text, item, cosine and surrounding words of the candidates that are worth checking."""
+        words = passages.words
+        for rows, numbers, cosines in self._candidates(passages):
+            owners, firsts, reaches = passages.owners[rows], passages.first_words[rows], self._reaches[numbers]
+            starts = np.maximum(firsts - reaches, words.offsets[owners])
+            ends = np.minimum(firsts + 2 * STRIDE_WORDS + reaches, words.offsets[owners + 1])
+            for part in ragged.slices(ends - starts, _STRETCH_WORDS_AT_ONCE):
+                kept = self._may_leak(words.hashes, numbers[part], starts[part], ends[part])
+                yield from zip(*(column[part][kept].tolist() for column in (owners, numbers, cosines, starts, ends)))
+
+    def _may_leak(self, hashes: np.ndarray, numbers: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Which stretches have enough of their item's words for a paraphrase, or enough in a row for a verbatim run.
+
+        No other can pass the item's check. Words that collide in a slot only let more stretches through.
+        """
+        lengths = ends - starts
+        offsets = ragged.offsets_of(lengths)
+        places = np.arange(offsets[-1])
+        words = hashes.take(np.repeat(starts - offsets[:-1], lengths) + places)
+        bits = self._places.take(_slots(words + np.repeat(mix(numbers), lengths)))
+        found = np.unpackbits(np.bitwise_or.reduceat(bits, offsets[:-1]).view(np.uint8)).reshape(-1, _PLACE_BITS)
+        most_in_common = found.sum(axis=1, dtype=np.int64) + np.maximum(self._lengths[numbers] - _PLACE_BITS, 0)
+        follows = bits & np.roll(bits << 1 | bits >> _PLACE_BITS - 1, 1)
+        in_a_row = places + 1 - np.maximum.accumulate(np.where(follows, 0, places))
+        has_run = ragged.sums(in_a_row >= self._evidence.verbatim_words, offsets) > 0
+        return has_run | (most_in_common >= self._shortest_paraphrases[numbers])
+
+    def _candidates(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The cosine is that between a passage's TF-IDF vector and an item's passage as the latent space renders it."""
         coordinates = self._space.embed(passages)
         for first in range(0, len(passages), _PASSAGES_AT_ONCE):
             cosines = coordinates[first : first + _PASSAGES_AT_ONCE] @ self._directions
             rows, columns = np.divmod(np.flatnonzero(cosines >= self._thresholds), max(cosines.shape[1], 1))
-            yield from zip((first + rows).tolist(), self._owners[columns].tolist(), cosines[rows, columns].tolist())
+            yield first + rows, self._owners[columns], cosines[rows, columns]
 
 
 class _Indexer:
@@ -174,10 +208,11 @@ class _Indexer:
 
     def __init__(self, docs: DataFrame, retrieval: Retrieval, evidence: Evidence):
         self._spark, self._retrieval, self._evidence = docs.sparkSession, retrieval, evidence
-        self._idf = inverse_frequencies(docs)
-        texts = docs.select(text())
-        size = texts.select(F.sum(F.greatest(F.octet_length("text"), F.lit(_PASSAGE_BYTES)))).first()[0] or 1
-        self._axes = principal_axes(texts.withColumn("weight", F.lit(1 / size)), self._idf, retrieval.rank)
+        texts = docs.select(text()).withColumn("size", F.greatest(F.octet_length("text"), F.lit(_PASSAGE_BYTES)))
+        encoded = materialize(encode_texts(texts))
+        self._idf = inverse_frequencies(encoded)
+        weight = F.lit(1 / (encoded.select(F.sum("size")).first()[0] or 1))
+        self._axes = principal_axes(encoded.select("strides", weight.alias("weight")), self._idf, retrieval.rank)
 
     def broadcast(self, block: pa.Table) -> Broadcast:
         """The block's index, for the executors."""
@@ -223,6 +258,17 @@ def _size(texts: DataFrame) -> int:
     return texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def _place_bits(words: Words) -> np.ndarray:
+    """In the slot of each item and word, a bit for each of the word's places. Those of a long item wrap around."""
+    table, places = np.zeros(_WORD_SLOTS, np.uint64), (ragged.places(words.offsets) % _PLACE_BITS).astype(np.uint64)
+    np.bitwise_or.at(table, _slots(within(words.owners, words.hashes)), np.uint64(1) << places)
+    return table
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return hashes.view(np.int64) & (_WORD_SLOTS - 1)
+
+
 def _word_lists(words: Words) -> list[np.ndarray]:
     return [words.hashes[first:end] for first, end in pairwise(words.offsets)]
 

@@ -7,6 +7,8 @@ rank alone, and the matrix of passages is only ever multiplied by, in the tasks
 import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.llm import ragged
 from ledgerfold.llm.documents import text
-from ledgerfold.llm.tasks import Columns, map_batches, map_groups, small_batches
+from ledgerfold.llm.tasks import SLICE_BYTES, Columns, map_batches, map_groups, small_batches, text_slices, with_results
 from ledgerfold.llm.words import Words, text_bytes
 
 FEATURES = 1 << 15
@@ -26,38 +28,48 @@ OVERSAMPLING = 8
 
 # A further feature, of weight 0, pads short passages.
 _BLANK = FEATURES
+_STORED_FEATURE = np.dtype("<u2")
+_STRIDE_BYTES = STRIDE_WORDS * _STORED_FEATURE.itemsize
 _TERM_BYTES = bytes(byte > 127 or chr(byte) in string.ascii_letters + string.digits for byte in range(256))
 # The punctuation and spaces of Latin-1, of the General Punctuation block and of East Asian text.
 _OTHER_PUNCTUATION = r"[\x{a0}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}\x{ff01}-\x{ff0f}\x{ff1a}-\x{ff1f}]"
-_STRIDES_AT_ONCE = 512
+# So many rows of a matrix stay in the processor's cache between being gathered and being added up.
+_GATHERED_ROWS = 256
 _ROWS_PER_SLAB = 64
 _NO_AXES = np.zeros((FEATURES + 1, 0), np.float32)
 
 
-class Passages:
-    """Some texts cut into overlapping passages of terms: runs of letters and digits, in lower case.
+class TermCounts:
+    """The sparse matrix of passages and features, from the features of all strides and their offsets by text.
 
-    ``terms`` has a row of features for each passage, ``owners`` its text, and ``first_words`` its place in ``words``.
-    A term counts once per stride, so that one word said over and over can't drown out its neighbours.
+    ``terms`` has a row of features for each passage, and ``owners`` its text.
     """
 
-    def __init__(self, texts: pa.Array):
-        self.words = words = terms_of(texts)
-        offsets = ragged.offsets_of(np.where(words.counts > 0, np.maximum(-(-words.counts // STRIDE_WORDS), 2), 0))
-        self._strides = np.full((offsets[-1], STRIDE_WORDS), _BLANK, np.int32)
-        slots = np.repeat(offsets[:-1] * STRIDE_WORDS - words.offsets[:-1], words.counts) + np.arange(len(words))
-        self._strides.put(slots, (words.hashes % FEATURES).astype(np.int32))
-        self._strides.sort()
-        self._strides[:, 1:][self._strides[:, 1:] == self._strides[:, :-1]] = _BLANK
-
+    def __init__(self, strides: np.ndarray, offsets: np.ndarray):
         owner = ragged.owners(offsets)
+        self._strides, self._offsets = strides, offsets
         self._first_strides = np.flatnonzero(owner[:-1] == owner[1:])
         self.owners = owner[self._first_strides]
-        self.first_words = words.offsets[self.owners] + STRIDE_WORDS * ragged.places(offsets)[self._first_strides]
-        self.terms = np.sort(np.hstack([self._strides[self._first_strides], self._strides[self._first_strides + 1]]))
 
     def __len__(self) -> int:
-        return len(self.terms)
+        return len(self.owners)
+
+    @staticmethod
+    def decode(encoded: pa.Array) -> "TermCounts":
+        """The inverse of ``encode``."""
+        data, offsets = text_bytes(encoded)
+        strides = data.view(_STORED_FEATURE).astype(np.int32).reshape(-1, STRIDE_WORDS)
+        return TermCounts(strides, offsets // _STRIDE_BYTES)
+
+    def encode(self) -> list[bytes]:
+        """The strides of each text, in two bytes per word."""
+        strides = self._strides.astype(_STORED_FEATURE)
+        return [strides[first:end].tobytes() for first, end in pairwise(self._offsets.tolist())]
+
+    @cached_property
+    def terms(self) -> np.ndarray:
+        """The sorted features of each passage."""
+        return np.sort(np.hstack([self._strides[:-1], self._strides[1:]]).take(self._first_strides, axis=0))
 
     def counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sparse matrix of term counts: a passage, a feature and a count for each entry."""
@@ -67,18 +79,19 @@ class Passages:
         return entries // (2 * STRIDE_WORDS), self.terms.take(entries), np.diff(entries, append=self.terms.size)
 
     def norms(self, idf: np.ndarray) -> np.ndarray:
-        """The length of each passage's TF-IDF vector."""
-        passage, feature, count = self.counts()
-        return np.sqrt(np.bincount(passage, (count * idf[feature]) ** 2, len(self))).astype(np.float32)
+        """The length of each passage's TF-IDF vector. A term that is in both strides has four times its square."""
+        squares = np.square(idf).take(self.terms)
+        doubled = np.einsum("ij,ij->i", squares[:, 1:], self.terms[:, 1:] == self.terms[:, :-1])
+        return np.sqrt(np.einsum("ij->i", squares) + 2 * doubled).astype(np.float32)
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The term counts multiplied by a matrix with a row per feature. Overlapping passages share the work."""
-        sums = np.zeros((len(self._strides), matrix.shape[1]), np.float32)
-        for start in range(0, len(sums), _STRIDES_AT_ONCE):
-            part = slice(start, start + _STRIDES_AT_ONCE)
-            for features in self._strides[part].T:
-                sums[part] += matrix.take(features, axis=0)
-        return sums[self._first_strides] + sums[self._first_strides + 1]
+        sums, step = np.empty((len(self._strides), matrix.shape[1]), np.float32), _GATHERED_ROWS // STRIDE_WORDS
+        for start in range(0, len(sums), step):
+            part = slice(start, start + step)
+            np.add.reduce(matrix.take(self._strides[part].T, axis=0), out=sums[part])
+        sums[:-1] += sums[1:]
+        return sums.take(self._first_strides, axis=0)
 
     def add_transposed_times(self, matrix: np.ndarray, into: np.ndarray) -> None:
         """Add the transposed term counts multiplied by a matrix with a row per passage.
@@ -86,15 +99,41 @@ class Passages:
         The features that stand in equally many strides are summed together.
         """
         per_stride = np.zeros((len(self._strides), matrix.shape[1]), np.float32)
-        per_stride[self._first_strides] = matrix
-        per_stride[self._first_strides + 1] += matrix
+        per_stride[self._first_strides + 1] = matrix
+        per_stride[:-1] += per_stride[1:]
         features = self._strides.ravel().astype(np.min_scalar_type(_BLANK))
         strides = np.argsort(features, kind="stable") // STRIDE_WORDS
         counts = np.bincount(features, minlength=FEATURES)[:_BLANK]
         offsets = ragged.offsets_of(counts)
-        for count in np.unique(counts[counts > 0]):
-            alike = np.flatnonzero(counts == count)
-            into[alike] += per_stride.take(strides[offsets[alike] + np.arange(count)[:, None]], axis=0).sum(axis=0)
+        present = np.flatnonzero(counts)
+        present = present[np.argsort(counts[present], kind="stable")]
+        for first, end in pairwise(ragged.run_offsets(counts[present])):
+            alike, count = present[first:end], int(counts[present[first]])
+            holders, step = strides[offsets[alike] + np.arange(count)[:, None]], max(_GATHERED_ROWS // count, 1)
+            for start in range(0, len(alike), step):
+                part = slice(start, start + step)
+                rows = into.take(alike[part], axis=0)
+                rows += np.add.reduce(per_stride.take(holders[:, part], axis=0))
+                into[alike[part]] = rows
+
+
+class Passages(TermCounts):
+    """Some texts cut into overlapping passages of terms: runs of letters and digits, in lower case.
+
+    ``first_words`` has each passage's place in ``words``. A term counts once per stride, so that one word said over
+    and over can't drown out its neighbours.
+    """
+
+    def __init__(self, texts: pa.Array):
+        self.words = words = terms_of(texts)
+        offsets = ragged.offsets_of(np.where(words.counts > 0, np.maximum(-(-words.counts // STRIDE_WORDS), 2), 0))
+        strides = np.full((offsets[-1], STRIDE_WORDS), _BLANK, np.int32)
+        slots = np.repeat(offsets[:-1] * STRIDE_WORDS - words.offsets[:-1], words.counts) + np.arange(len(words))
+        strides.put(slots, (words.hashes % FEATURES).astype(np.int32))
+        strides.sort()
+        strides[:, 1:][strides[:, 1:] == strides[:, :-1]] = _BLANK
+        super().__init__(strides, offsets)
+        self.first_words = words.offsets[self.owners] + STRIDE_WORDS * ragged.places(offsets)[self._first_strides]
 
 
 @dataclass(frozen=True)
@@ -104,9 +143,11 @@ class LatentSpace:
     idf: np.ndarray
     loadings: np.ndarray
 
-    def embed(self, passages: Passages) -> np.ndarray:
+    def embed(self, passages: TermCounts) -> np.ndarray:
         """The coordinates of each passage's TF-IDF vector of length 1."""
-        return passages.times(self.loadings) / passages.norms(self.idf)[:, None]
+        coordinates = passages.times(self.loadings)
+        coordinates /= passages.norms(self.idf)[:, None]
+        return coordinates
 
 
 def terms_of(texts: pa.Array) -> Words:
@@ -114,9 +155,16 @@ def terms_of(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(pc.replace_substring_regex(texts, _OTHER_PUNCTUATION, " ")), _TERM_BYTES)
 
 
+def encode_texts(docs: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``strides``. Every fit takes these instead, and so needn't split the texts again."""
+    encoded = with_results(docs, "strides binary", lambda texts: {"strides": Passages(texts).encode()}, text())
+    return encoded.drop("text")
+
+
 def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     """The smoothed idf of each feature, from all passages of all documents."""
-    counted = map_batches(docs.select(text()), "feature long, passages long", _count_passages)
+    texts = docs.select("strides" if _is_encoded(docs.columns) else text())
+    counted = map_batches(texts, "feature long, passages long", _count_passages)
     totals = counted.groupBy("feature").agg(F.sum("passages").alias("passages")).toArrow()
     counts = np.zeros(FEATURES + 1)
     counts[totals["feature"].to_numpy()] = totals["passages"].to_numpy()
@@ -166,11 +214,24 @@ def _decompose(
     return basis @ rotation[:, : -rank - 1 : -1], squares[: -rank - 1 : -1]
 
 
+def _is_encoded(columns: list[str]) -> bool:
+    return "strides" in columns and "text" not in columns
+
+
+def _with_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, TermCounts]]:
+    """Small batches of plain or encoded texts, each with its passages."""
+    for batch in batches:
+        if _is_encoded(batch.column_names):
+            parts = (batch[part] for part in text_slices(batch["strides"], SLICE_BYTES // 2))
+            yield from ((docs, TermCounts.decode(docs["strides"])) for docs in parts)
+        else:
+            yield from ((docs, Passages(docs["text"])) for docs in small_batches([batch]))
+
+
 def _count_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """The passages that hold each feature. The blank feature stands for all passages."""
     counts = np.zeros(FEATURES + 1, np.int64)
-    for docs in small_batches(batches):
-        passages = Passages(docs["text"])
+    for _, passages in _with_passages(batches):
         counts[:_BLANK] += np.bincount(passages.counts()[1], minlength=FEATURES + 1)[:_BLANK]
         counts[_BLANK] += len(passages)
     yield {"feature": np.flatnonzero(counts), "passages": counts[counts > 0]}
@@ -195,7 +256,7 @@ def _sum_over_tasks(texts: DataFrame, compute: Callable[..., np.ndarray], space:
     texts, shared = texts.coalesce(context.defaultParallelism), context.broadcast(space)
 
     def slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        weighted = ((Passages(docs["text"]), docs["weight"].to_numpy()) for docs in small_batches(batches))
+        weighted = ((passages, docs["weight"].to_numpy()) for docs, passages in _with_passages(batches))
         matrix = compute(shared.value, weighted)
         for first in range(0, len(matrix), _ROWS_PER_SLAB):
             yield {"first": [first], "rows": [matrix[first : first + _ROWS_PER_SLAB].astype(np.float32).tobytes()]}
@@ -207,20 +268,22 @@ def _sum_over_tasks(texts: DataFrame, compute: Callable[..., np.ndarray], space:
     shared.destroy()
 
 
-def _times_gram_matrix(space: LatentSpace, weighted: Iterator[tuple[Passages, np.ndarray]]) -> np.ndarray:
+def _times_gram_matrix(space: LatentSpace, weighted: Iterator[tuple[TermCounts, np.ndarray]]) -> np.ndarray:
     product = np.zeros(space.loadings.shape)
     for passages, weights in weighted:
-        scales = (weights[passages.owners] / passages.norms(space.idf) ** 2).astype(np.float32)
-        passages.add_transposed_times(passages.times(space.loadings) * scales[:, None], into=product)
+        coordinates = passages.times(space.loadings)
+        coordinates *= (weights[passages.owners] / passages.norms(space.idf) ** 2).astype(np.float32)[:, None]
+        passages.add_transposed_times(coordinates, into=product)
     product *= space.idf[:, None]
     return product
 
 
-def _gram_matrix_within(space: LatentSpace, weighted: Iterator[tuple[Passages, np.ndarray]]) -> np.ndarray:
+def _gram_matrix_within(space: LatentSpace, weighted: Iterator[tuple[TermCounts, np.ndarray]]) -> np.ndarray:
     product = np.zeros((space.loadings.shape[1],) * 2)
     for passages, weights in weighted:
-        coordinates = space.embed(passages)
-        product += (coordinates.T * weights[passages.owners]) @ coordinates
+        coordinates = passages.times(space.loadings)
+        coordinates *= (np.sqrt(weights)[passages.owners] / passages.norms(space.idf)).astype(np.float32)[:, None]
+        product += coordinates.T @ coordinates
     return product
 
 

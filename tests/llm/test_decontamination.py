@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerfold.llm import latent_space
+from ledgerfold.llm import decontamination, latent_space
 from ledgerfold.llm.decontamination import Retrieval, common_subsequence_length, drop_contaminated, find_leaks
 from ledgerfold.llm.latent_space import Passages, fit_latent_space, inverse_frequencies, principal_axes
 from tests.llm.corpus import documents, made_up_words, odd_documents, prose
@@ -104,3 +104,45 @@ def test_principal_axes_stand_for_their_texts_in_a_later_fit(spark):
     spaces = fit_latent_space(docs.where("doc_id >= 4"), idf, rank=8, axes=axes), fit_latent_space(docs, idf, rank=8)
     in_steps, at_once = (np.abs(space.embed(passages)) for space in spaces)
     assert in_steps == pytest.approx(at_once, abs=1e-3)
+
+
+@pytest.mark.parametrize("lengths", [[], [0], [0, 1, 16, 17, 33, 9000]])
+def test_norms_and_products_equal_those_of_the_dense_matrix(lengths):
+    rng, numbers = random.Random(6), np.random.default_rng(6)
+    words = made_up_words(rng, 2000) + ["the"] * 500
+    passages = Passages(pa.array([" ".join(rng.choices(words, k=length)) for length in lengths], pa.string()))
+    passage, feature, count = passages.counts()
+    used, column = np.unique(feature, return_inverse=True)
+    dense = np.zeros((len(passages), len(used)))
+    dense[passage, column] = count * (feature < latent_space.FEATURES)
+    right, left = (numbers.random((rows, 3), np.float32) for rows in (latent_space.FEATURES + 1, len(passages)))
+    right[-1], total = 0, np.ones(right.shape)
+    passages.add_transposed_times(left, into=total)
+    assert passages.norms(right[:, 0]) == pytest.approx(np.linalg.norm(dense * right[used, 0], axis=1), rel=1e-5)
+    assert passages.times(right) == pytest.approx(dense @ right[used], rel=1e-5)
+    assert total[used] == pytest.approx(1 + dense.T @ left, rel=1e-5)
+
+
+def test_hopeless_candidates_are_not_checked_and_no_leak_is_lost():
+    rng, evidence = random.Random(7), decontamination.Evidence()
+    items = [made_up_words(rng, rng.randrange(5, 33)) for _ in range(40)]
+    texts = [" ".join(word for word in items[n % 40] if rng.random() < 0.65) for n in range(400)]
+    texts += [" ".join(item[1:end]) for item in items for end in (13, 14)]
+    block = pa.table({"item_id": range(40), "text": list(map(" ".join, items)), "answer": [""] * 40})
+    # In a space of one dimension, every passage is a candidate for every item.
+    ones = np.ones(latent_space.FEATURES + 1, np.float32)
+    index = decontamination.BenchmarkIndex(block, latent_space.LatentSpace(ones, ones[:, None]), 0.0, evidence)
+    stretches = [latent_space.terms_of(pa.array([text])).hashes for text in texts]
+    expected = [[item.item_id for item in index._items if item.check(stretch)] for stretch in stretches]
+    with patch.object(decontamination, "common_subsequence_length", wraps=common_subsequence_length) as checks:
+        assert [[leak[0] for leak in leaks] for leaks in index.search(Passages(pa.array(texts)))] == expected
+    assert 100 < sum(map(len, expected)) <= checks.call_count <= len(texts)
+
+
+def test_encoded_texts_give_the_same_fit_as_plain_ones(spark):
+    rng = random.Random(8)
+    rows = [*enumerate(prose(rng, 20 + 9 * n) for n in range(20)), (20, None), (21, "?!")]
+    docs = documents(spark, rows).withColumn("weight", F.lit(1.0))
+    encoded, idf = latent_space.encode_texts(docs), inverse_frequencies(docs)
+    assert inverse_frequencies(encoded).tolist() == idf.tolist()
+    assert np.allclose(*(np.abs(principal_axes(texts, idf, rank=4)) for texts in (encoded, docs)), atol=1e-4)
